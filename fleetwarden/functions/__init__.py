@@ -1,5 +1,11 @@
 """Column expressions for text, paths, time and HTTP responses. All run inside the JVM."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+
+
+def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(value) if isinstance(value, str) else value

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwarden.functions import ColumnOrName
+from fleetwarden.functions import ColumnOrName, as_column
 
 
 def base_name(path: ColumnOrName) -> Column:
@@ -13,7 +13,9 @@ def base_name(path: ColumnOrName) -> Column:
 
 def parent(path: ColumnOrName) -> Column:
     """The text before the last slash; empty without one."""
-    return F.substring(path, 1, F.length(path) - F.length(base_name(path)) - 1)
+    # Cutting by bytes spares three walks over the characters.
+    n_bytes = F.octet_length(path) - F.octet_length(base_name(path)) - 1
+    return F.substring(as_column(path).cast("binary"), 1, n_bytes).cast("string")
 
 
 def child(folder: ColumnOrName, name: str) -> Column:
@@ -45,6 +47,6 @@ def explode_ancestors(rows: DataFrame, path: ColumnOrName, name: str) -> DataFra
 
 def folder_name(value: ColumnOrName) -> Column:
     """A folder name for a value: the value itself if every file system takes it, else its hash."""
-    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    text = as_column(value).cast("string")
     is_portable = text.rlike(r"\A[a-z0-9][a-z0-9._-]{0,119}\z")
     return F.when(is_portable, text).otherwise(F.concat(F.lit("-"), F.sha2(text, 256)))

@@ -4,12 +4,13 @@ import operator
 import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from os.path import commonprefix
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetwarden.functions import ColumnOrName
+from fleetwarden.functions import ColumnOrName, as_column
 
 # Up to this many literals, plain substring searches beat one regular expression.
 _FEW_LITERALS = 16
@@ -29,8 +30,9 @@ def trim_blanks(text: ColumnOrName) -> Column:
 
 
 def lines(text: ColumnOrName) -> Column:
-    """Split at line feeds, dropping one carriage return from the end of each line."""
-    return F.split(text, r"\r?\n|\r\z")
+    """The lines, each less one trailing carriage return, followed by an empty piece."""
+    terminated = F.concat(text, F.lit("\n"))
+    return F.split(F.replace(terminated, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def one_line(text: ColumnOrName) -> Column:
@@ -45,7 +47,10 @@ def matches(text: ColumnOrName, pattern: str) -> Column:
 
 def mentions(text: ColumnOrName, *words: str) -> Column:
     """Whether any of the words occurs in the text, in any ASCII case."""
-    return matches(text, "(?i)" + "|".join(map(re.escape, words)))
+    # The matcher is several times faster if it need not try every word at every position.
+    stem = commonprefix(words)
+    endings = "|".join(re.escape(word.removeprefix(stem)) for word in words)
+    return matches(text, f"(?i){re.escape(stem)}(?:{endings})")
 
 
 def contains_any(text: ColumnOrName, literals: Sequence[str]) -> Column:
@@ -65,6 +70,11 @@ def first_match(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
+def null_if_empty(found: Column) -> Column:
+    """An array of matches, or null if it is empty. Unlike `nullif`, it searches only once."""
+    return F.get(F.filter(F.array(found), lambda matched: F.size(matched) > 0), 0)
+
+
 def names_of_false(conditions: dict[str, Column]) -> Column:
     """The names whose condition is false, in order, separated by spaces."""
     return F.concat_ws(" ", *[F.when(~holds, name) for name, holds in conditions.items()])
@@ -72,8 +82,7 @@ def names_of_false(conditions: dict[str, Column]) -> Column:
 
 def digest(*values: ColumnOrName) -> Column:
     """A hex SHA-256 that identifies a tuple of values."""
-    fields = [(F.col(value) if isinstance(value, str) else value) for value in values]
-    return F.sha2(F.to_json(F.array(*[field.cast("string") for field in fields])), 256)
+    return F.sha2(F.to_json(F.array(*[as_column(value).cast("string") for value in values])), 256)
 
 
 def fingerprint(text: ColumnOrName) -> Column:

@@ -17,26 +17,29 @@ def finding(
     rule: Column | str,
     severity: Column | str,
     *,
-    ord: Column | int = 0,
+    position: Column | int = 0,
     subject: Column | str | None = None,
     detail: Column | None = None,
 ) -> Column:
     """One result. `subject` is what was judged, such as a cookie; `detail` is what was seen."""
-    return F.struct(*map(F.lit, (rule, ord, severity, subject, detail))).cast(FINDING)
+    return F.struct(*map(F.lit, (rule, position, severity, subject, detail))).cast(FINDING)
 
 
 @dataclass(frozen=True)
 class Check:
-    """A judgement of single responses.
+    """What to take from some of the responses, and how to judge each by it.
 
-    `judge` builds an array of findings from the columns `method`, `raw_headers` and `body`. It is
-    also asked about requests that have no capture, with both texts null. `path_ords` names the
-    default paths that the check is about; without it, the check is about all paths.
+    `read` builds the few facts that the check needs from a capture's `raw_headers` and `body`. It
+    runs in the scan. `judge` turns those facts into an array of findings once they have met their
+    request; the facts are null for a request without a capture. A check without `judge` only feeds
+    a rule about the whole site. `path_ords` limits a check to some of the default paths.
     """
 
-    judge: Callable[[], Column]
+    name: str
+    read: Callable[[], Column]
+    judge: Callable[[Column], Column] | None
     methods: tuple[str, ...]
-    path_ords: tuple[int, ...] | None = None
+    path_ords: tuple[int, ...] = ()
 
     def covers_request(self) -> Column:
         """Whether a planned request is one of this check's."""
@@ -49,4 +52,8 @@ class Check:
         if not self.path_ords:
             return by_method
         path = F.substr("url", F.length("target") + 1)
-        return by_method & path.isin(*[DEFAULT_PATHS[ord] for ord in self.path_ords])
+        return by_method & path.isin(*[DEFAULT_PATHS[number] for number in self.path_ords])
+
+    def facts(self) -> Column:
+        """This check's part of a row's `reading`."""
+        return F.col(f"reading.{self.name}")

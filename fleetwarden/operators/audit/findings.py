@@ -1,15 +1,13 @@
-"""Applying checks to all audits, one check at a time or as a whole rule profile."""
+"""Applying a rule profile to all audits, and totalling the findings."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.text import any_of
-from fleetwarden.operators.audit import header_checks, page_checks
-from fleetwarden.operators.audit.checks import ERROR, FAIL, INFO, PASS, WARN, Check, finding
+from fleetwarden.operators.audit.checks import ERROR, FAIL, PASS, WARN, finding
+from fleetwarden.operators.audit.page_checks import TRACKER, TRACKER_SCRIPT, tracker_script_url
+from fleetwarden.operators.audit.profiles import STANDARD, Profile
 from fleetwarden.operators.audit.requests import (
     AUDIT,
     REQUEST,
@@ -18,211 +16,71 @@ from fleetwarden.operators.audit.requests import (
     with_reachability,
     with_reading,
 )
-
-
-@dataclass(frozen=True)
-class Profile:
-    """A rule set: its checks, whether it looks into pages, and what reaching a site counts as."""
-
-    checks: tuple[Check, ...]
-    judges_pages: bool = False
-    reachable_is: str = PASS
-
-
-STANDARD = Profile(
-    (
-        header_checks.BANNERS,
-        header_checks.COOKIES,
-        header_checks.SENSITIVE_CACHE,
-        header_checks.PUBLIC_CACHE,
-        header_checks.SECURITY_HEADERS,
-        page_checks.JS_COOKIES,
-    ),
-    judges_pages=True,
-)
-WINDOWS = Profile(
-    (
-        header_checks.WINDOWS_BANNERS,
-        header_checks.WINDOWS_COOKIES,
-        header_checks.WINDOWS_SENSITIVE_CACHE,
-        header_checks.WINDOWS_PUBLIC_CACHE,
-        header_checks.SECURITY_HEADERS,
-    ),
-    reachable_is=INFO,
-)
-PROFILES = {"standard": STANDARD, "windows": WINDOWS}
-
-
-def _judge(checks: Sequence[Check]) -> Column:
-    """The findings of all checks that apply to a row's method and url."""
-    results = [F.when(check.covers_capture(), check.judge()) for check in checks]
-    return F.concat(*[F.coalesce(result, F.array()) for result in results])
-
-
-def _page_notes() -> list[Column]:
-    return [
-        page_checks.tracker_on_page().alias("tracker"),
-        page_checks.tracker_in_script().alias("tracker_script"),
-        page_checks.form_tracking_on_page().alias("form"),
-    ]
+from fleetwarden.operators.audit.site_rules import on_page
 
 
 def read_captures(captures: DataFrame, profile: Profile) -> DataFrame:
     """Reduce each capture to all that the profile needs of it, in one pass without a shuffle."""
-    notes = _page_notes() if profile.judges_pages else []
-    reading = F.struct(_judge(profile.checks).alias("findings"), *notes)
-    return captures.select(*REQUEST, "capture_id", "ok", reading.alias("reading"))
-
-
-def _latest(read: DataFrame, profile: Profile) -> DataFrame:
-    relevant = read.where(any_of([check.covers_capture() for check in profile.checks]))
-    return latest_readings(relevant, F.col("reading"))
-
-
-def _responses(audits: DataFrame, readings: DataFrame, profile: Profile) -> DataFrame:
-    """The profile's requests in reachable audits, each with its reading."""
-    requests = planned_requests(audits.where("reachable"))
-    covered = requests.where(any_of([check.covers_request() for check in profile.checks]))
-    return with_reading(covered, readings)
-
-
-def _per_response(responses: DataFrame, profile: Profile) -> DataFrame:
-    no_text = F.lit(None).cast("string")
-    findings = F.coalesce("reading.findings", _judge(profile.checks))
-    return responses.withColumns({"raw_headers": no_text, "body": no_text}).select(
-        *AUDIT, "path_ord", F.inline(findings)
-    )
-
-
-def _first_page(note: str) -> Column:
-    """Aggregate an audit's responses to the first one, in path order, that has this note."""
-    noted = F.col("reading")[note]
-    page = F.struct("path_ord", "method", noted.alias("note"))
-    return F.min_by(page, F.when(noted.isNotNull(), F.col("path_ord"))).alias(note)
-
-
-def _saw(rule: str) -> Column:
-    return F.coalesce(F.bool_or(F.array_contains("reading.findings.rule", rule)), F.lit(False))
-
-
-def _with_tracker_script(sites: DataFrame, readings: DataFrame) -> DataFrame:
-    """Add the `url` and `reading` of each site's tracker script.
-
-    The method is the page's own and not a literal, which would be pushed into a second scan of the
-    captures. This way the join reuses the shuffle that the pages' readings went through.
-    """
-    url = page_checks.tracker_script_url(F.col("tracker.note"))
-    return with_reading(sites.withColumns({"method": F.col("tracker.method"), "url": url}), readings)
-
+    return captures.select(*REQUEST, "capture_id", "ok", profile.reading.alias("reading"))
 
-def _site_finding(applies: Column, result: Column, path_ord: Column | int = 0) -> Column:
-    return F.when(applies, F.struct(F.lit(path_ord).alias("path_ord"), result.alias("finding")))
 
-
-def _tracker_finding() -> Column:
-    tracker = F.col("tracker")
-    severity = page_checks.tracker_severity(tracker["note"], F.col("reading.tracker_script"))
-    result = finding("sourcebuster", severity, subject=F.col("url"))
-    return _site_finding(tracker.isNotNull(), result, tracker["path_ord"])
-
-
-def _form_finding() -> Column:
-    form = F.col("form")
-    result = finding("wpforms", form["note"]["severity"], detail=form["note"]["evidence"])
-    return _site_finding(form.isNotNull(), result, form["path_ord"])
-
-
-def _gap_findings(profile: Profile) -> list[Column]:
-    gaps = [_site_finding(~F.col("saw_cookie"), finding("no_cookies", WARN))]
-    if profile.judges_pages:
-        silent = ~F.col("saw_js_cookie") & F.col("tracker").isNull() & F.col("form").isNull()
-        gaps.append(_site_finding(silent, finding("no_client_cookies", WARN)))
-    return gaps
-
-
-def _sites(responses: DataFrame, profile: Profile) -> DataFrame:
-    """One row per audit with what the rules about a whole site need."""
-    first_pages = map(_first_page, ["tracker", "form"] if profile.judges_pages else [])
-    return responses.groupBy(*AUDIT).agg(
-        _saw("cookie_get").alias("saw_cookie"), _saw("js_cookie").alias("saw_js_cookie"), *first_pages
-    )
+def reachability_severity(profile: Profile = STANDARD) -> Column:
+    """The severity of an audit's `reachable` flag."""
+    return F.when(F.col("reachable"), profile.reachable_is).otherwise(ERROR)
 
 
-def _per_site(sites: DataFrame, findings: Sequence[Column]) -> DataFrame:
+def _per_site(sites: DataFrame, results: Column) -> DataFrame:
     return (
-        sites.select(*AUDIT, F.inline(F.array(*findings)))
+        sites.select(*AUDIT, F.inline(results))
         .where(F.col("path_ord").isNotNull())
         .select(*AUDIT, "path_ord", "finding.*")
     )
 
 
-def reachability_severity(profile: Profile = STANDARD) -> Column:
-    """The severity of an audit's `reachable` flag."""
-    return F.when(F.col("reachable"), profile.reachable_is).otherwise(ERROR)
+def _site_findings(responses: DataFrame, readings: DataFrame, profile: Profile) -> DataFrame:
+    """Apply the site rules.
+
+    Rows are never filtered by method here. Such a filter would be pushed into a second scan of the
+    captures' texts, whereas this way all joins reuse the one shuffle of their readings.
+    """
+    of_gets = responses.withColumn("reading", F.when(F.col("method") == "GET", F.col("reading")))
+    sites = of_gets.groupBy(*AUDIT).agg(*profile.first_pages)
+    if TRACKER_SCRIPT in profile.checks:
+        page = F.col(TRACKER.name)
+        script = {"method": page["method"], "url": tracker_script_url(page["facts"])}
+        scripts = readings.where(TRACKER_SCRIPT.facts().isNotNull())
+        sites = with_reading(sites.withColumns(script), scripts)
+    return _per_site(sites, profile.site_findings)
 
 
 def judge_audits(audits: DataFrame, read: DataFrame, profile: Profile) -> DataFrame:
     """All findings of the audits, from captures reduced by `read_captures` with the same profile.
 
-    An unreachable audit has its ERROR and nothing else. Equal findings are never merged.
+    An unreachable audit is not judged any further. Equal findings are never merged.
     """
     audits = with_reachability(audits, read)
-    readings = _latest(read, profile)
-    responses = _responses(audits, readings, profile)
-    sites, about_site = _sites(responses, profile), _gap_findings(profile)
-    if profile.judges_pages:
-        sites = _with_tracker_script(sites, readings)
-        about_site += [_tracker_finding(), _form_finding()]
-    answered = _site_finding(F.lit(True), finding("reachable", reachability_severity(profile)))
-    parts = [
-        _per_site(audits, [answered]),
-        _per_response(responses, profile),
-        _per_site(sites, about_site),
-    ]
+    readings = latest_readings(read.where(profile.covers_capture), F.col("reading"))
+    requests = planned_requests(audits.where("reachable")).where(profile.covers_request)
+    responses = with_reading(requests, readings)
+
+    parts = []
+    if profile.reachable_is:
+        answered = on_page(0, finding("reachable", reachability_severity(profile)))
+        parts.append(_per_site(audits, F.array(answered)))
+    if profile.response_findings is not None:
+        parts.append(responses.select(*AUDIT, "path_ord", F.inline(profile.response_findings)))
+    if profile.site_rules:
+        parts.append(_site_findings(responses, readings, profile))
     return reduce(DataFrame.unionByName, parts)
 
 
-def audit_findings(audits: DataFrame, captures: DataFrame, profile: Profile = STANDARD) -> DataFrame:
+def audit_findings(
+    audits: DataFrame, captures: DataFrame, profile: Profile = STANDARD
+) -> DataFrame:
     """The whole audit: scan_id, target, path_ord, rule, ord, severity, subject and detail."""
     return judge_audits(audits, read_captures(captures, profile), profile)
 
 
-def check_findings(audits: DataFrame, captures: DataFrame, check: Check) -> DataFrame:
-    """The findings of a single check, reading only the captures and columns that it needs."""
-    profile = Profile((check,))
-    readings = _latest(read_captures(captures, profile), profile)
-    return _per_response(_responses(with_reachability(audits, captures), readings, profile), profile)
-
-
-def _noted_pages(audits: DataFrame, captures: DataFrame, *notes: Column) -> tuple[DataFrame, ...]:
-    is_get = F.col("method") == "GET"
-    readings = latest_readings(captures.where(is_get), F.struct(*notes))
-    pages = planned_requests(with_reachability(audits, captures).where("reachable")).where(is_get)
-    return with_reading(pages, readings), readings
-
-
-def sourcebuster_findings(audits: DataFrame, captures: DataFrame) -> DataFrame:
-    """The verdict on the first page of each site that mentions the tracker, and on its script."""
-    on_page, in_script, _ = _page_notes()
-    pages, readings = _noted_pages(audits, captures, on_page, in_script)
-    sites = pages.groupBy(*AUDIT).agg(_first_page("tracker")).where(F.col("tracker").isNotNull())
-    return _per_site(_with_tracker_script(sites, readings), [_tracker_finding()])
-
-
-def wpforms_findings(audits: DataFrame, captures: DataFrame) -> DataFrame:
-    """The verdict on the first page of each site that shows form tracking."""
-    pages, _ = _noted_pages(audits, captures, page_checks.form_tracking_on_page().alias("form"))
-    return _per_site(pages.groupBy(*AUDIT).agg(_first_page("form")), [_form_finding()])
-
-
-def coverage_gaps(audits: DataFrame, captures: DataFrame) -> DataFrame:
-    """Warnings for audits that saw no cookies or no cookie code, so that silence is no pass."""
-    profile = Profile((header_checks.COOKIES, page_checks.JS_COOKIES), judges_pages=True)
-    readings = _latest(read_captures(captures, profile), profile)
-    responses = _responses(with_reachability(audits, captures), readings, profile)
-    return _per_site(_sites(responses, profile), _gap_findings(profile))
-
-
 def compliance_summary(findings: DataFrame) -> DataFrame:
     """Each audit's totals. It passes if the site was reachable and nothing failed."""
     severity = F.col("severity")

@@ -3,6 +3,8 @@
 Every hop of a redirect chain counts. A response that is missing is judged as one without headers.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column
@@ -33,7 +35,7 @@ from fleetwarden.operators.audit.requests import (
 SERVER_DETAILS = r"[0-9]\.[0-9]|ubuntu|debian|centos|fedora|win|microsoft|php"
 WINDOWS_SERVER_DETAILS = r"[0-9]\.[0-9]|ubuntu|debian|centos|win|microsoft"
 # How a cookie line must show its Secure flag.
-SECURE_FLAG = "(?i); *+secure"
+SECURE_FLAG = "(?i); *secure"
 WINDOWS_SECURE_FLAG = "(?i)secure"
 # What the Cache-Control header of a sensitive page must say.
 NO_CACHING = ("no-store", "no-cache", "private")
@@ -47,8 +49,6 @@ SECURITY_HEADER_NAMES = (
     "permissions-policy",
 )
 
-COOKIE_LINE = LINE_START + "set-cookie:"
-
 
 def _value(*names: str) -> Column:
     return header_value("raw_headers", *names)
@@ -56,22 +56,25 @@ def _value(*names: str) -> Column:
 
 def _line_naming(name: str) -> Column:
     """The first whole line that has a header's name and a colon anywhere in it."""
-    return first_match("raw_headers", rf"{LINE_START}(.*?{name}:.*?)\r?$")
+    return first_match("raw_headers", rf"{LINE_START}(?=.*{name}:)(.*?)\r?$")
 
 
-def _per_line(pattern: str, judge) -> Column:
-    """One finding per header line that matches, made by `judge` from the line and its number."""
-    judged = F.transform(
-        lines("raw_headers"), lambda line, line_no: F.when(line.rlike(pattern), judge(line, line_no))
-    )
-    return F.array_compact(judged)
+def _lines_starting(pattern: str, take: Callable[[Column], list[Column]]) -> Column:
+    """The `line_no` and taken facts of each header line that starts with a pattern, if any does."""
+
+    def facts(line: Column, line_no: Column) -> Column:
+        is_wanted = line.rlike(rf"(?id)\A{pattern}")
+        return F.when(is_wanted, F.struct(line_no.alias("line_no"), *take(line)))
+
+    found = F.array_compact(F.transform(lines("raw_headers"), facts))
+    return F.when(matches("raw_headers", LINE_START + pattern), found)
 
 
 def _unwanted(rule: str, value: Column, severity: Column | str) -> Column:
     return finding(rule, F.when(value.isNull(), PASS).otherwise(severity), detail=value)
 
 
-def _wanted(rule: str, value: Column, **fields) -> Column:
+def _wanted(rule: str, value: Column, **fields: int | str) -> Column:
     return finding(rule, F.when(value.isNull(), WARN).otherwise(PASS), detail=value, **fields)
 
 
@@ -79,92 +82,136 @@ def _pass_unless(missing: Column) -> Column:
     return F.when(missing == "", PASS).otherwise(FAIL)
 
 
-def _banners() -> Column:
-    is_detailed = matches("raw_headers", f"{LINE_START}server:.*?(?:{SERVER_DETAILS})")
+def _read_banners() -> Column:
+    return F.struct(
+        _value("x-powered-by").alias("powered_by"),
+        _value("server").alias("server"),
+        matches("raw_headers", f"{LINE_START}server:.*?(?:{SERVER_DETAILS})").alias("is_detailed"),
+        _value("x-aspnet-version", "x-aspnetmvc-version").alias("aspnet"),
+        _value("x-generator").alias("generator"),
+    )
+
+
+def _judge_banners(seen: Column) -> Column:
     return F.array(
-        _unwanted("x_powered_by", _value("x-powered-by"), FAIL),
-        _unwanted("server", _value("server"), F.when(is_detailed, FAIL).otherwise(WARN)),
-        _unwanted("aspnet_version", _value("x-aspnet-version", "x-aspnetmvc-version"), FAIL),
-        _unwanted("x_generator", _value("x-generator"), WARN),
+        _unwanted("x_powered_by", seen["powered_by"], FAIL),
+        _unwanted("server", seen["server"], F.when(seen["is_detailed"], FAIL).otherwise(WARN)),
+        _unwanted("aspnet_version", seen["aspnet"], FAIL),
+        _unwanted("x_generator", seen["generator"], WARN),
+    )
+
+
+def _read_windows_banners() -> Column:
+    detailed = f"server:.*?(?:{WINDOWS_SERVER_DETAILS})"
+    return F.struct(
+        _line_naming("x-powered-by").alias("powered_by"),
+        _value("server").alias("server"),
+        _lines_starting(detailed, lambda line: [line.alias("line")]).alias("detailed"),
+        _line_naming("x-generator").alias("generator"),
     )
 
 
-def _windows_banners() -> Column:
-    detailed = f"{LINE_START}server:.*?(?:{WINDOWS_SERVER_DETAILS})"
-    failures = _per_line(detailed, lambda line, no: finding("server", FAIL, ord=no, detail=line))
-    server = F.when(matches("raw_headers", detailed), failures).otherwise(
-        F.array(_unwanted("server", _value("server"), WARN))
+def _judge_windows_banners(seen: Column) -> Column:
+    per_detailed_line = F.transform(
+        seen["detailed"],
+        lambda found: finding("server", FAIL, position=found["line_no"], detail=found["line"]),
     )
+    server = F.coalesce(per_detailed_line, F.array(_unwanted("server", seen["server"], WARN)))
     others = F.array(
-        _unwanted("x_powered_by", _line_naming("x-powered-by"), FAIL),
-        _unwanted("x_generator", _line_naming("x-generator"), WARN),
+        _unwanted("x_powered_by", seen["powered_by"], FAIL),
+        _unwanted("x_generator", seen["generator"], WARN),
     )
     return F.concat(server, others)
 
 
-def _cookies(secure_flag: str) -> Column:
-    rule = F.when(F.col("method") == "POST", "cookie_post").otherwise("cookie_get")
+def _read_cookies(secure_flag: str) -> Column:
+    """Each cookie's name and missing flags. Its value, which may be a session key, is dropped."""
 
-    def judge(line: Column, line_no: Column) -> Column:
+    def name_and_missing(line: Column) -> list[Column]:
         name = F.substring_index(trim_blanks(F.substr(line, F.instr(line, ":") + 1)), "=", 1)
-        missing = names_of_false(
-            {
-                "HttpOnly": mentions(line, "httponly"),
-                "Secure": line.rlike(secure_flag),
-                "SameSite": mentions(line, "samesite"),
-            }
+        flags = {
+            "HttpOnly": mentions(line, "httponly"),
+            "Secure": line.rlike(secure_flag),
+            "SameSite": mentions(line, "samesite"),
+        }
+        return [name.alias("name"), names_of_false(flags).alias("missing")]
+
+    return _lines_starting("set-cookie:", name_and_missing)
+
+
+def _judge_cookies(cookies: Column) -> Column:
+    def judge(cookie: Column) -> Column:
+        return finding(
+            F.when(F.col("method") == "POST", "cookie_post").otherwise("cookie_get"),
+            _pass_unless(cookie["missing"]),
+            position=cookie["line_no"],
+            subject=cookie["name"],
+            detail=cookie["missing"],
         )
-        return finding(rule, _pass_unless(missing), ord=line_no, subject=name, detail=missing)
 
-    return F.when(matches("raw_headers", COOKIE_LINE), _per_line(COOKIE_LINE, judge))
+    return F.transform(cookies, judge)
 
 
-def _forbids_caching(policy: Column, excused_as: Column) -> Column:
-    missing = names_of_false({word: mentions(policy, word) for word in NO_CACHING})
-    severity = F.coalesce(excused_as, _pass_unless(missing))
-    detail = F.when(excused_as.isNull(), missing)
-    return F.array(finding("cache_sensitive", severity, detail=detail))
+def _read_sensitive_cache() -> Column:
+    status, policy = final_status("raw_headers"), _value("cache-control")
+    return F.struct(status.alias("status"), policy.alias("policy"))
 
 
-def _sensitive_cache() -> Column:
-    status = final_status("raw_headers")
-    excused_as = F.when(status == 404, INFO).when(status == 403, WARN)
-    return _forbids_caching(_value("cache-control"), excused_as)
+def _read_windows_sensitive_cache() -> Column:
+    """Any line with both `404` and `HTTP` counts as "not found", and no other status counts."""
+    status = F.when(matches("raw_headers", "(?dm)^(?=.*404).*HTTP"), 404)
+    return F.struct(status.alias("status"), _line_naming("cache-control").alias("policy"))
 
 
-def _windows_sensitive_cache() -> Column:
-    not_found = matches("raw_headers", "(?dm)^(?=.*?404).*?HTTP")
-    return _forbids_caching(_line_naming("cache-control"), F.when(not_found, INFO))
+def _judge_sensitive_cache(seen: Column) -> Column:
+    excused_as = F.when(seen["status"] == 404, INFO).when(seen["status"] == 403, WARN)
+    missing = names_of_false({word: mentions(seen["policy"], word) for word in NO_CACHING})
+    severity = F.coalesce(excused_as, _pass_unless(missing))
+    detail = F.when(excused_as.isNull(), missing)
+    return F.array(finding("cache_sensitive", severity, detail=detail))
 
 
-def _public_cache() -> Column:
-    return F.array(_wanted("cache_public", _value("cache-control")))
+def _judge_public_cache(policy: Column) -> Column:
+    return F.array(_wanted("cache_public", policy))
 
 
-def _windows_public_cache() -> Column:
-    return F.array(_wanted("cache_public", _line_naming("cache-control")))
+def _read_security_headers() -> Column:
+    return F.array(*map(_value, SECURITY_HEADER_NAMES))
 
 
-def _security_headers() -> Column:
+def _judge_security_headers(values: Column) -> Column:
     return F.array(
         *[
-            _wanted("security_header", _value(name), ord=position, subject=name)
+            _wanted("security_header", F.get(values, position), position=position, subject=name)
             for position, name in enumerate(SECURITY_HEADER_NAMES)
         ]
     )
 
 
-BANNERS = Check(_banners, ("HEAD",), (HOME,))
-COOKIES = Check(partial(_cookies, SECURE_FLAG), ("GET", "POST"))
-SENSITIVE_CACHE = Check(_sensitive_cache, ("HEAD",), SENSITIVE)
-PUBLIC_CACHE = Check(_public_cache, ("HEAD",), PUBLIC)
-SECURITY_HEADERS = Check(_security_headers, ("HEAD",), (HOME,))
+_HEAD = ("HEAD",)
+
+BANNERS = Check("banners", _read_banners, _judge_banners, _HEAD, (HOME,))
+COOKIES = Check("cookies", partial(_read_cookies, SECURE_FLAG), _judge_cookies, ("GET", "POST"))
+SENSITIVE_CACHE = Check(
+    "sensitive_cache", _read_sensitive_cache, _judge_sensitive_cache, _HEAD, SENSITIVE
+)
+PUBLIC_CACHE = Check(
+    "public_cache", partial(_value, "cache-control"), _judge_public_cache, _HEAD, PUBLIC
+)
+SECURITY_HEADERS = Check(
+    "security_headers", _read_security_headers, _judge_security_headers, _HEAD, (HOME,)
+)
 
-WINDOWS_BANNERS = Check(_windows_banners, ("HEAD",), (HOME,))
-WINDOWS_COOKIES = Check(
-    partial(_cookies, WINDOWS_SECURE_FLAG), ("GET",), (LOGIN, CART, CHECKOUT, ACCOUNT)
+WINDOWS_BANNERS = replace(BANNERS, read=_read_windows_banners, judge=_judge_windows_banners)
+WINDOWS_COOKIES = replace(
+    COOKIES,
+    read=partial(_read_cookies, WINDOWS_SECURE_FLAG),
+    methods=("GET",),
+    path_ords=(LOGIN, CART, CHECKOUT, ACCOUNT),
 )
-WINDOWS_SENSITIVE_CACHE = Check(
-    _windows_sensitive_cache, ("HEAD",), (LOGIN, ADMIN, CART, CHECKOUT, ACCOUNT)
+WINDOWS_SENSITIVE_CACHE = replace(
+    SENSITIVE_CACHE,
+    read=_read_windows_sensitive_cache,
+    path_ords=(LOGIN, ADMIN, CART, CHECKOUT, ACCOUNT),
 )
-WINDOWS_PUBLIC_CACHE = Check(_windows_public_cache, ("HEAD",), PUBLIC)
+WINDOWS_PUBLIC_CACHE = replace(PUBLIC_CACHE, read=partial(_line_naming, "cache-control"))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.http import resolve_url, script_sources
-from fleetwarden.functions.text import matches, mentions
+from fleetwarden.functions.http import LINE_START, resolve_url, script_sources
+from fleetwarden.functions.text import matches, mentions, null_if_empty
 from fleetwarden.operators.audit.checks import FAIL, PASS, WARN, Check, finding
-from fleetwarden.operators.audit.header_checks import COOKIE_LINE, SECURE_FLAG
+from fleetwarden.operators.audit.header_checks import SECURE_FLAG
 
 # The limits that define these rules.
 MIN_PAGE_CHARS = 500
@@ -17,86 +17,102 @@ TRACKER_SCRIPT_BYTES = 100_000
 # What the rules search for. No match runs over a line feed.
 _SPACE = r"[ \t\r\f\x0B]*+"
 COOKIE_WRITE = rf"(?i)document\.cookie{_SPACE}=[^;<\n]{{5,150}}"
-TRACKER_NAME = "(?i)s(?:ourcebuster|bjs)"
-TRACKER_SET_SECURE = (
-    rf"(?i)sbjs\.init{_SPACE}\({_SPACE}\{{[^}}\n]*secure{_SPACE}:{_SPACE}true"
-    rf"""|["']secure["']{_SPACE}:{_SPACE}true"""
-)
+TRACKER_NAMES = ("sourcebuster", "sbjs")
+TRACKER_STARTED_SECURE = rf"(?i)sbjs\.init{_SPACE}\({_SPACE}\{{[^}}\n]*secure{_SPACE}:{_SPACE}true"
+SECURE_OPTION = rf"""(?i)["']secure["']{_SPACE}:{_SPACE}true"""
 FORM_COOKIE = "_wpfuuid"
 FORM_SCRIPT = "wpforms-tracking"
 NOT_CODE = r"src=|/\*|<!--"
 
 
 def is_page() -> Column:
-    """Whether a capture's body is long enough to be judged. Long ones need no counting."""
-    is_long = (F.octet_length("body") >= 4 * MIN_PAGE_CHARS) | (F.length("body") >= MIN_PAGE_CHARS)
-    return (F.col("method") == "GET") & is_long
+    """Whether a GET's body is long enough to be judged. A long one needs no counting."""
+    return (F.octet_length("body") >= 4 * MIN_PAGE_CHARS) | (F.length("body") >= MIN_PAGE_CHARS)
 
 
-def _cookie_writes() -> Column:
+def _read_cookie_writes() -> Column:
+    writes = F.regexp_extract_all("body", F.lit(COOKIE_WRITE), 0)
+    return F.when(is_page(), null_if_empty(F.slice(writes, 1, COOKIE_WRITES_PER_PAGE)))
+
+
+def _judge_cookie_writes(writes: Column) -> Column:
     """A match ends before a semicolon, so a Secure flag that follows one goes unseen."""
 
     def judge(write: Column, position: Column) -> Column:
         severity = F.when(mentions(write, "secure"), PASS).otherwise(FAIL)
         evidence = F.substring(write, 1, EVIDENCE_CHARS)
-        return finding("js_cookie", severity, ord=position, detail=evidence)
+        return finding("js_cookie", severity, position=position, detail=evidence)
 
-    writes = F.regexp_extract_all("body", F.lit(COOKIE_WRITE), 0)
-    return F.when(is_page(), F.transform(F.slice(writes, 1, COOKIE_WRITES_PER_PAGE), judge))
+    return F.transform(writes, judge)
 
 
-JS_COOKIES = Check(_cookie_writes, ("GET",))
+def _asks_for_secure_cookies(text: Column) -> Column:
+    return matches(text, TRACKER_STARTED_SECURE) | matches(text, SECURE_OPTION)
 
 
-def _tracker_setting(text: Column, side: int) -> Column:
-    """Whether a text configures the tracker securely, and the edge of it where it meets another.
+def _tracker_setting(text: Column, side: int) -> list[Column]:
+    """Whether a text configures the tracker securely, and its edge where it meets another text.
 
     A page and its tracker script are judged as one joined text. A match has no line feed or closing
     brace in it, so one that runs across the seam lies within these two edges.
     """
     edge = F.substring_index(F.substring_index(text, "\n", side), "}", side)
-    return F.struct(text.rlike(TRACKER_SET_SECURE).alias("is_secure"), edge.alias("edge"))
+    return [_asks_for_secure_cookies(text).alias("is_secure"), edge.alias("edge")]
 
 
-def tracker_on_page() -> Column:
+def _read_tracker() -> Column:
     """What a page shows of the Sourcebuster tracker; null if it does not mention it."""
-    src = F.get(F.filter(script_sources("body"), lambda src: src.rlike(TRACKER_NAME)), 0)
-    shown = F.struct(src.alias("src"), _tracker_setting(F.col("body"), -1).alias("setting"))
-    return F.when(is_page() & F.col("body").rlike(TRACKER_NAME), shown)
+    src = F.get(F.filter(script_sources("body"), lambda src: mentions(src, *TRACKER_NAMES)), 0)
+    shown = F.struct(src.alias("src"), *_tracker_setting(F.col("body"), -1))
+    return F.when(is_page() & mentions("body", *TRACKER_NAMES), shown)
 
 
-def tracker_in_script() -> Column:
+def _read_tracker_script() -> Column:
     """The tracker's setting in a capture that may be its script; null for other captures."""
     text = F.substring(F.col("body").cast("binary"), 1, TRACKER_SCRIPT_BYTES).cast("string")
-    return F.when(F.col("url").rlike(TRACKER_NAME), _tracker_setting(text, 1))
+    return F.when(mentions("url", *TRACKER_NAMES), F.struct(*_tracker_setting(text, 1)))
 
 
-def tracker_script_url(tracker: Column) -> Column:
+def tracker_script_url(page: Column) -> Column:
     """The address of the script that a page loads the tracker from; null if it names none."""
-    return resolve_url(tracker["src"], "target")
+    return resolve_url(page["src"], "target")
 
 
-def tracker_severity(tracker: Column, script: Column) -> Column:
+def judge_tracker(page: Column, script: Column) -> Column:
     """PASS if the page, its script or the seam between them asks for secure cookies."""
-    page = tracker["setting"]
-    at_seam = matches(F.concat(page["edge"], script["edge"]), TRACKER_SET_SECURE)
-    return F.when(page["is_secure"] | script["is_secure"] | at_seam, PASS).otherwise(FAIL)
+    at_seam = _asks_for_secure_cookies(F.concat(page["edge"], script["edge"]))
+    severity = F.when(page["is_secure"] | script["is_secure"] | at_seam, PASS).otherwise(FAIL)
+    return finding("sourcebuster", severity, subject=tracker_script_url(page))
 
 
-def form_tracking_on_page() -> Column:
+def _read_form_tracking() -> Column:
     """A page's strongest evidence of WPForms tracking, with its severity; null without any."""
 
-    def shown(evidence: str, severity: str) -> Column:
+    def shown(evidence: str, severity: Column | str) -> Column:
         return F.struct(F.lit(evidence).alias("evidence"), F.lit(severity).alias("severity"))
 
-    cookie_line = f"{COOKIE_LINE}(?=.*?{FORM_COOKIE})"
+    cookie_line = f"{LINE_START}set-cookie:(?=.*{FORM_COOKIE})"
+    is_secure = matches("raw_headers", f"{cookie_line}.*{SECURE_FLAG}")
+    by_cookie = shown("cookie", F.when(is_secure, WARN).otherwise(FAIL))
     loads_script = F.exists(script_sources("body"), lambda src: mentions(src, FORM_SCRIPT))
-    in_code = matches("body", f"(?idm)^(?=.*?{FORM_COOKIE})(?!.*?(?:{NOT_CODE}))")
-    in_body = F.when(loads_script, shown("script", WARN)).when(in_code, shown("inline", WARN))
+    in_code = matches("body", f"{LINE_START}(?=.*{FORM_COOKIE})(?!.*(?:{NOT_CODE}))")
+    by_body = F.when(loads_script, shown("script", WARN)).when(in_code, shown("inline", WARN))
     return F.when(
         is_page(),
-        F.when(matches("raw_headers", f"{cookie_line}.*?{SECURE_FLAG}"), shown("cookie", WARN))
-        .when(matches("raw_headers", cookie_line), shown("cookie", FAIL))
+        F.when(matches("raw_headers", cookie_line), by_cookie)
         # Both names contain these letters, so one quick search rules out most pages.
-        .when(mentions("body", "wpf"), in_body),
+        .when(mentions("body", "wpf"), by_body),
     )
+
+
+def judge_form_tracking(page: Column) -> Column:
+    """The finding for a page that shows form tracking, which is never a PASS."""
+    return finding("wpforms", page["severity"], detail=page["evidence"])
+
+
+_GET = ("GET",)
+
+JS_COOKIES = Check("cookie_writes", _read_cookie_writes, _judge_cookie_writes, _GET)
+TRACKER = Check("tracker", _read_tracker, None, _GET)
+TRACKER_SCRIPT = Check("tracker_script", _read_tracker_script, None, _GET)
+FORM_TRACKING = Check("form_tracking", _read_form_tracking, None, _GET)

@@ -77,18 +77,23 @@ def planned_requests(audits: DataFrame) -> DataFrame:
     )
 
 
+def _with_sort_key(requests: DataFrame) -> DataFrame:
+    """Add a hash to sort by first. Scan ids and URLs all begin alike, which makes sorts slow."""
+    return requests.withColumn("_hash", F.xxhash64(*REQUEST))
+
+
 def latest_readings(captures: DataFrame, reading: Column) -> DataFrame:
     """The `reading` of each request's last capture, even if that one failed."""
     return (
-        captures.select(*REQUEST, "capture_id", reading.alias("reading"))
-        .groupBy(*REQUEST)
+        _with_sort_key(captures.select(*REQUEST, "capture_id", reading.alias("reading")))
+        .groupBy("_hash", *REQUEST)
         .agg(F.max_by("reading", "capture_id").alias("reading"))
     )
 
 
 def with_reading(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """Add to each request its `reading`, null if nothing was captured for it."""
-    return requests.join(readings, REQUEST, "left")
+    return _with_sort_key(requests).join(readings, ["_hash", *REQUEST], "left").drop("_hash")
 
 
 def audit_plan(audits: DataFrame, captures: DataFrame) -> DataFrame:

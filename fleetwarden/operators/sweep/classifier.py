@@ -40,17 +40,19 @@ def _with_features(php: DataFrame) -> DataFrame:
     return hashing.transform(php.withColumn("words", tokens("content")))
 
 
+def _has_both_labels(examples: DataFrame) -> bool:
+    return bool(examples.select(F.min("label") != F.max("label")).first()[0])
+
+
 def train_model(php: DataFrame, labels: DataFrame) -> LogisticRegressionModel | None:
     """Fit a model to the contents of the training files; none if they lack either verdict."""
     labelled = php.join(labels.where(F.col("split") == TRAIN), ENTRY).distinct()
-    examples = _with_features(labelled).select("features", F.col("label").cast("double")).cache()
-    try:
-        if examples.select("label").distinct().count() < 2:
-            return None
-        # Without standardization the penalty keeps rare words, such as random names, near zero.
-        return LogisticRegression(regParam=0.01, standardization=False, maxIter=30).fit(examples)
-    finally:
-        examples.unpersist()
+    examples = _with_features(labelled).select("features", F.col("label").cast("double"))
+    examples = materialize(examples, "examples")
+    if not _has_both_labels(examples):
+        return None
+    # Without standardization the penalty keeps rare words, such as random names, near zero.
+    return LogisticRegression(regParam=0.01, standardization=False, maxIter=30).fit(examples)
 
 
 def score_files(
@@ -75,7 +77,7 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
     held_out = scores.where(F.col("split") == TEST)
     label, flagged = F.col("label"), F.col("score") > NO_OPINION
     area = None
-    if held_out.select("label").distinct().count() == 2:
+    if _has_both_labels(held_out):
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
         area = evaluator.evaluate(held_out.select("score", label.cast("double")))
     return held_out.agg(

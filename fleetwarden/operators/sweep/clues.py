@@ -11,16 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.paths import base_name, explode_ancestors, relative_to
-from fleetwarden.functions.text import any_of, contains_any
+from fleetwarden.functions.text import any_of, contains_any, matches, mentions
 from fleetwarden.operators.sweep.sites import is_file, is_php_file, is_site_config
 from fleetwarden.operators.sweep.threats import (
-    BLOCKCHAIN_LOOKUP,
+    BLOCKCHAIN_WORDS,
     DROPPER_FILE,
     LOADER_CALL,
     MAX_CONFIG_BYTES,
     MODULE_CLASS_FILE,
     MODULE_DIR,
     PLUGINS_DIR,
+    SMART_CONTRACT,
     Threats,
     signature_pattern,
 )
@@ -45,7 +46,7 @@ def config_tests(threats: Threats) -> dict[str, Column]:
     """The four independent signs that a configuration file is infected, in order of name."""
     return {
         "config_c2": contains_any("content", threats.c2_domains),
-        "config_chain": F.col("content").rlike(BLOCKCHAIN_LOOKUP),
+        "config_chain": mentions("content", *BLOCKCHAIN_WORDS) | matches("content", SMART_CONTRACT),
         "config_marker": contains_any("content", [LOADER_CALL, MODULE_DIR]),
         "config_size": F.col("size_bytes") > MAX_CONFIG_BYTES,
     }

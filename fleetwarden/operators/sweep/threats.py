@@ -17,7 +17,8 @@ MODULE_DIR = "wpos-analytics"
 MODULE_CLASS_FILE = "class-anylc-admin.php"
 LOADER_CALL = "wpos_analytics_anl"
 LOADER_COMMENT = "Plugin Wpos Analytics Data Starts"
-BLOCKCHAIN_LOOKUP = r"(?i)eth_call|ethereum|smart[^\n]?contract"
+BLOCKCHAIN_WORDS = ("eth_call", "ethereum")
+SMART_CONTRACT = r"(?i)smart[^\n]?contract"
 MAX_CONFIG_BYTES = 8000
 PATCHED_VERSION = "2.6.9.1"
 ATTACK_START = datetime(2026, 4, 6, tzinfo=UTC)

@@ -5,12 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetwarden.functions.paths import folder_name
 from fleetwarden.operators.audit.advice import with_advice
-from fleetwarden.operators.audit.findings import (
-    STANDARD,
-    Profile,
-    audit_findings,
-    compliance_summary,
-)
+from fleetwarden.operators.audit.findings import audit_findings, compliance_summary
+from fleetwarden.operators.audit.profiles import STANDARD, Profile
 from fleetwarden.operators.audit.requests import REQUEST, rejected_requests, requested_audits
 from fleetwarden.operators.audit.trends import ISSUE, advance_issues, failures_per_audit
 from fleetwarden.sources.fleet import SCHEMAS

@@ -9,12 +9,14 @@ from fleetwarden.operators.audit import (
     findings,
     header_checks,
     page_checks,
+    profiles,
     requests,
     responses,
     scripts,
     trends,
 )
 from fleetwarden.operators.audit.checks import Check
+from fleetwarden.operators.audit.profiles import STANDARD, WINDOWS, Profile
 from fleetwarden.operators.audit.requests import AUDIT
 from fleetwarden.plans.audit import run_audit, update_issue_register
 from fleetwarden.sources.fleet import Fleet
@@ -27,15 +29,15 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return requests.requested_audits(fleet["scan_targets"]), fleet["http_captures"]
 
 
-def _all_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return findings.audit_findings(*_inputs(spark, data_dir))
+def _findings(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
+    return findings.audit_findings(*_inputs(spark, data_dir), profile)
 
 
 def _findings_of(check: Check, spark: SparkSession, data_dir: str) -> DataFrame:
-    return findings.check_findings(*_inputs(spark, data_dir), check)
+    return _findings(spark, data_dir, Profile((check,)))
 
 
-def _written_findings(profile: findings.Profile, spark: SparkSession, data_dir: str) -> DataFrame:
+def _written_findings(profile: Profile, spark: SparkSession, data_dir: str) -> DataFrame:
     fleet, output = Fleet(spark, data_dir), scratch_folder(spark, "audit")
     tables = run_audit(fleet["scan_targets"], fleet["http_captures"], output, profile)
     return tables.findings.read().drop("subject", "detail")
@@ -43,12 +45,12 @@ def _written_findings(profile: findings.Profile, spark: SparkSession, data_dir:
 
 def http_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding of every audit, with advice, as the audit job writes it."""
-    return _written_findings(findings.STANDARD, spark, data_dir)
+    return _written_findings(STANDARD, spark, data_dir)
 
 
 def http_audit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finding under the smaller and looser rule profile for Windows."""
-    return _written_findings(findings.WINDOWS, spark, data_dir).drop("advice")
+    return _written_findings(WINDOWS, spark, data_dir).drop("advice")
 
 
 def audit_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,32 +120,31 @@ def js_cookie_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sourcebuster_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a site's visitor-source tracker is told to set secure cookies."""
-    return findings.sourcebuster_findings(*_inputs(spark, data_dir)).selectExpr(
+    return _findings(spark, data_dir, profiles.SOURCEBUSTER_ONLY).selectExpr(
         *AUDIT, "rule", "path_ord", "subject as script_url", "severity"
     )
 
 
 def wpforms_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that track form visitors, and whether a cookie, a script or code shows it."""
-    return findings.wpforms_findings(*_inputs(spark, data_dir)).selectExpr(
+    return _findings(spark, data_dir, profiles.WPFORMS_ONLY).selectExpr(
         *AUDIT, "rule", "path_ord", "detail as evidence", "severity"
     )
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audits that saw no cookies or no cookie code, and so prove nothing about them."""
-    return findings.coverage_gaps(*_inputs(spark, data_dir)).select(*AUDIT, "rule", "severity")
+    return _findings(spark, data_dir, profiles.GAPS_ONLY).select(*AUDIT, "rule", "severity")
 
 
 def compliance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audit's numbers of PASS, FAIL and WARN, and whether the site passed."""
-    return findings.compliance_summary(_all_findings(spark, data_dir))
+    return findings.compliance_summary(_findings(spark, data_dir))
 
 
 def compliance_summary_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each audit's totals under the rule profile for Windows."""
-    audited = findings.audit_findings(*_inputs(spark, data_dir), findings.WINDOWS)
-    return findings.compliance_summary(audited)
+    return findings.compliance_summary(_findings(spark, data_dir, WINDOWS))
 
 
 def compliance_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,13 +157,13 @@ def compliance_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """What broke, worsened, improved or was fixed on each site from one scan to the next."""
-    return trends.audit_drift(_all_findings(spark, data_dir))
+    return trends.audit_drift(_findings(spark, data_dir))
 
 
 def issue_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of open and closed issues after all scans have been merged into it."""
     output = scratch_folder(spark, "issues")
-    return update_issue_register(_all_findings(spark, data_dir), output).read()
+    return update_issue_register(_findings(spark, data_dir), output).read()
 
 
 def rule_failure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +184,7 @@ def software_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to eight clusters of sites that fail much the same rules."""
-    return clusters.audit_profile_clusters(_all_findings(spark, data_dir))
+    return clusters.audit_profile_clusters(_findings(spark, data_dir))
 
 
 def script_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwarden.operators.audit.findings import (
-    STANDARD,
-    Profile,
     compliance_summary,
     judge_audits,
     read_captures,
     unanswered_summary,
 )
+from fleetwarden.operators.audit.profiles import STANDARD, Profile
 from fleetwarden.operators.audit.requests import AUDIT, requested_audits
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.plans.audit import TOTALS
