@@ -1,10 +1,12 @@
 """The scripts that sites load: directly, through other scripts, and from whom."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.http import resolve_url, script_sources, url_host
-from fleetwarden.functions.text import mentions
+from fleetwarden.functions.text import digest, mentions
 from fleetwarden.operators.audit.page_checks import is_page
 from fleetwarden.operators.audit.requests import (
     AUDIT,
@@ -18,6 +20,7 @@ from fleetwarden.operators.audit.requests import (
 )
 from fleetwarden.operators.graphs import hops_from
 from fleetwarden.sources.scratch import materialize
+from fleetwarden.tasks import run_together
 
 # 2 ** 14 registers give a standard error of 0.8%; small counts are all but exact.
 _SKETCH_BITS = 14
@@ -97,25 +100,26 @@ def script_host_reach(references: DataFrame) -> DataFrame:
 def script_load_closure(audits: DataFrame, captures: DataFrame) -> DataFrame:
     """All scripts that each audit's pages load, at any depth, and whether they were captured."""
     script = [*AUDIT, "url"]
-    # Only an address with ".js" in it can be loaded, which leaves the pages out of the search.
+    # Only an address with ".js" in it can be loaded, which leaves the pages out of the graph.
     is_script = (F.col("method") == "GET") & mentions("url", ".js")
     reading = F.struct("ok", _urls(script_sources("body")).alias("loads"))
     scripts = latest_readings(captures.where(is_script), reading).select(*script, "reading.*")
-    scripts = materialize(scripts, "scripts")
-    direct = materialize(script_references(audits, captures).select(*script).distinct(), "direct")
-    loaders = scripts.where(F.array_size("loads") > 0)
-
-    def loaded_by(frontier: DataFrame) -> DataFrame:
-        reached = loaders.join(frontier, script, "left_semi")
-        return reached.select(*AUDIT, F.explode("loads").alias("url"))
-
-    # Most scripts load nothing. Starting from the others keeps every step of the search small.
-    deeper = hops_from(direct.join(loaders, script, "left_semi"), loaded_by)
+    direct = script_references(audits, captures).select(*script).distinct()
+    scripts, direct = run_together(
+        audits.sparkSession,
+        partial(materialize, scripts, "scripts"),
+        partial(materialize, direct, "direct-scripts"),
+    )
+    node = digest(*script).alias("node")
+    edges = scripts.select(*AUDIT, node, F.explode("loads").alias("url")).withColumn("neighbor", node)
+    # Most scripts load nothing, and the search need not start from those.
+    seeds = direct.join(scripts.where(F.array_size("loads") > 0), script).select(node)
+    indirect = edges.join(hops_from(seeds, edges, together_by=AUDIT), "node")
     return (
-        direct.withColumn("hops", F.lit(0))
-        .unionByName(deeper)
+        direct.withColumn("depth", F.lit(1))
+        .union(indirect.select(*script, F.col("hops") + 2))
         .groupBy(*script)
-        .agg((F.min("hops") + 1).alias("depth"))
+        .agg(F.min("depth").alias("depth"))
         .join(scripts, script, "left")
         .select(*script, "depth", F.coalesce("ok", F.lit(False)).alias("captured"))
     )

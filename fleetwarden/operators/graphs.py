@@ -1,6 +1,13 @@
-"""Breadth-first search and connected components. Both run until done, with no limit on depth."""
+"""Shortest paths and connected components over edges of `node` and `neighbor`, both strings.
 
-from collections.abc import Callable, Iterator
+Moving one hop per Spark job would take as many jobs as the graph is deep. Here each pass shuffles
+related edges together, lets every task solve the part of the graph that it holds, and merges the
+results per node. Passes repeat until nothing changes, so depth and size have no limit.
+"""
+
+import heapq
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,30 +20,82 @@ from fleetwarden.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# After this many levels, the visited nodes are rewritten as one table to keep plans short.
-_LEVELS_PER_MERGE = 16
-# The most edges that a task holds in memory at once.
+# About the most edges that a task holds in memory at once.
 EDGES_IN_MEMORY = 500_000
 
 
-def hops_from(seeds: DataFrame, neighbors: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Every node that can be reached from the seeds, with its least number of `hops`.
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge and its reverse."""
+    pairs = edges.select(F.stack(F.lit(2), "node", "neighbor", "neighbor", "node"))
+    return pairs.toDF("node", "neighbor")
+
 
-    A node is a row with the seeds' columns. `neighbors` maps nodes to those one hop on, repeats
-    allowed. Each step works on the newly found nodes only and writes only them.
+def _solve_in_blocks(
+    edges: DataFrame,
+    together_by: Sequence[str],
+    solve: Callable[[pd.DataFrame], pd.DataFrame],
+    schema: str,
+    edges_in_memory: int,
+) -> DataFrame:
+    def solve_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block: list[pd.DataFrame] = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= edges_in_memory:
+                yield solve(pd.concat(block))
+                block = []
+        if block:
+            yield solve(pd.concat(block))
+
+    # Unlike a repartition, a rebalance splits the partition of a key with very many edges.
+    together = edges.hint("rebalance", *together_by).sortWithinPartitions(*together_by)
+    return together.mapInPandas(solve_partition, schema)
+
+
+def _relax(edges: pd.DataFrame) -> pd.DataFrame:
+    """The fewest hops to each node along these edges, from the nodes whose `hops` are known."""
+    neighbors = defaultdict(list)
+    for node, neighbor in zip(edges["node"], edges["neighbor"]):
+        neighbors[node].append(neighbor)
+    known = edges.dropna().drop_duplicates("node")
+    queue = sorted(zip(known["hops"].astype(int), known["node"]))
+    fewest: dict[str, int] = {}
+    while queue:
+        hops, node = heapq.heappop(queue)
+        if node not in fewest:
+            fewest[node] = hops
+            for neighbor in neighbors[node]:
+                heapq.heappush(queue, (hops + 1, neighbor))
+    return pd.DataFrame(fewest.items(), columns=["node", "hops"])
+
+
+def hops_from(
+    seeds: DataFrame,
+    edges: DataFrame,
+    together_by: Sequence[str] = ("node",),
+    edges_in_memory: int = EDGES_IN_MEMORY,
+) -> DataFrame:
+    """Every `node` that directed edges lead to from the seed nodes, with its fewest `hops`.
+
+    A pass follows a path for as long as its edges agree in the columns `together_by`, and always
+    for at least one hop. The edges are read once per pass, so they should be materialized.
     """
-    node = seeds.columns
-    frontier = materialize(seeds.distinct(), "frontier")
-    visited = frontier.withColumn("hops", F.lit(0))
-    hops = 0
-    while not frontier.isEmpty():
-        hops += 1
-        found = neighbors(frontier).distinct().join(visited, node, "left")
-        frontier = materialize(found.where(F.col("hops").isNull()).select(*node), "frontier")
-        visited = visited.unionByName(frontier.withColumn("hops", F.lit(hops)))
-        if hops % _LEVELS_PER_MERGE == 0:
-            visited = materialize(visited, "visited")
-    return visited
+    reached = seeds.select("node", F.lit(0).alias("hops")).distinct()
+    while True:
+        labelled = lookup_join(edges, reached, ["node"], "left", spread_by=["neighbor"])
+        offered = _solve_in_blocks(
+            labelled, together_by, _relax, "node string, hops int", edges_in_memory
+        )
+        merged = (
+            reached.withColumn("before", F.col("hops"))
+            .unionByName(offered, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("before").alias("before"))
+        )
+        merged = materialize(merged, "hops")
+        reached = merged.drop("before")
+        if merged.where(~F.col("hops").eqNullSafe(F.col("before"))).isEmpty():
+            return reached
 
 
 def _stars(edges: pd.DataFrame) -> pd.DataFrame:
@@ -52,39 +111,19 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
-def _local_stars(edges: DataFrame, edges_in_memory: int) -> DataFrame:
-    """Connect what each task can see. A node whose edges span tasks gets a root from each."""
-
-    def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= edges_in_memory:
-                yield _stars(pd.concat(held))
-                held = []
-        if held:
-            yield _stars(pd.concat(held))
-
-    both_ways = edges.select(F.stack(F.lit(2), "node", "neighbor", "neighbor", "node"))
-    return (
-        both_ways.toDF("node", "neighbor")
-        # Unlike a repartition, a rebalance splits the partition of a node with very many edges.
-        .hint("rebalance", "node")
-        .sortWithinPartitions("node")
-        .mapInPandas(connect, "node string, root string")
-    )
-
-
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
-    """Label each `node` of the undirected edges (`node`, `neighbor`) with its `component`.
+    """Label each `node` of the undirected edges with its `component`, the least node in it.
 
-    Each pass merges every node with the least node near it and leaves a graph of just those roots.
-    Nodes should be hashes: in random order, even a long chain loses a constant share of its nodes
-    per pass, so the passes grow with the logarithm of a component's size and not with its diameter.
+    A node whose edges lie in several blocks gets a root from each, and the next pass connects just
+    those roots. Nodes should be hashes: in random order even a long chain loses a constant share
+    of its nodes per pass, so the passes grow with the logarithm of a component's size.
     """
     merges = []
     while not merges or not edges.isEmpty():
-        stars = materialize(_local_stars(edges, edges_in_memory), "stars")
+        stars = _solve_in_blocks(
+            both_ways(edges), ["node"], _stars, "node string, root string", edges_in_memory
+        )
+        stars = materialize(stars, "stars")
         merged = stars.groupBy("node").agg(F.min("root").alias("component"))
         merges.append(merged)
         between_roots = (

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.sources.scratch import materialize
 
-# Each pass offers about this many times more partners per element than the one before.
-WIDENING = 32
+# About how many partners per element the first pass offers, and by what factor each pass widens.
+FIRST_OFFER = 3
+WIDENING = 128
 
 
 def _in_rarest_first_order(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -89,7 +90,7 @@ def similar_partners(sets: DataFrame, threshold: Fraction, widening: int = WIDEN
         F.col("id").alias("partner"),
         F.col("size").alias("partner_size"),
         F.col("left").alias("partner_left"),
-        F.floor(F.log(float(widening), F.greatest(place, F.lit(1)))).alias("turn"),
+        F.ceil(F.log(float(widening), F.greatest(place / FIRST_OFFER, F.lit(1)))).alias("turn"),
     )
     found = None
     for turn in range((offers.agg(F.max("turn")).first()[0] or 0) + 1):

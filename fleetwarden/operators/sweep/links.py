@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.text import ascii_lower, digest, fingerprint, first_match
-from fleetwarden.operators.graphs import connected_components, hops_from
+from fleetwarden.operators.graphs import both_ways, connected_components, hops_from
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.operators.sweep.sites import ENTRY, SITE, discover_sites, is_php_file
 from fleetwarden.operators.sweep.threats import Threats
@@ -80,18 +80,16 @@ def c2_related_hosts(files: DataFrame, threats: Threats) -> DataFrame:
         .agg(F.count("*").alias("n_files"))
     )
     host_sets = materialize(host_sets, "host-sets")
-    set_id = fingerprint(F.array_join("hosts", " "))
+    # No host name has a "#" in it, so the sets' nodes are told from those of hosts.
+    set_id = F.concat(F.lit("#"), F.sha2(F.array_join("hosts", " "), 256))
     memberships = (
         host_sets.where(F.size("hosts") > 1)
-        .select(set_id.alias("set_id"), "hosts")
+        .select("hosts")
         .distinct()
-        .select("set_id", F.explode("hosts").alias("host"))
+        .withColumn("node", set_id)
+        .select("node", F.explode("hosts").alias("neighbor"))
     )
-    memberships = materialize(memberships, "host-memberships")
-
-    def named_with(frontier: DataFrame) -> DataFrame:
-        touched = lookup_join(memberships, frontier, ["host"], "left_semi", spread_by=["set_id"])
-        return memberships.join(touched.select("set_id"), "set_id", "left_semi").select("host")
+    edges = both_ways(memberships).withColumn("set_id", F.least("node", "neighbor"))
 
     mentions = host_sets.select("server", "n_files", F.explode("hosts").alias("host"))
     dotted = F.concat(F.lit("."), "host")
@@ -100,5 +98,7 @@ def c2_related_hosts(files: DataFrame, threats: Threats) -> DataFrame:
     spread = mentions.groupBy("host").agg(
         F.sum("n_files").alias("n_files"), F.count_distinct("server").alias("n_servers")
     )
-    related = hops_from(attackers.select("host"), named_with)
-    return related.withColumnRenamed("hops", "distance").join(spread, "host")
+    seeds = attackers.select(F.col("host").alias("node"))
+    related = hops_from(seeds, materialize(edges, "host-edges"), together_by=["set_id"])
+    links = (F.col("hops") / 2).cast("int")
+    return related.select(F.col("node").alias("host"), links.alias("distance")).join(spread, "host")

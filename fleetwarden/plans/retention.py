@@ -44,27 +44,30 @@ def store_inventory(files: DataFrame, output: str) -> None:
 
 
 def run_retention(
-    servers: DataFrame, output: str, retention: Retention, dry_run: bool = False
+    files: DataFrame, servers: DataFrame, output: str, retention: Retention, dry_run: bool = False
 ) -> DataFrame:
     """Write the manifest of expired backups, apply it unless `dry_run`, and return the outcomes.
 
+    The job works on the stored copy of the inventory; `files` is used only while there is none.
     Run again with the same time and days, it reports the same manifest and removes nothing more.
     """
     tables = RetentionTables(servers.sparkSession, output)
-    if not tables.inventory.exists():
-        raise FileNotFoundError(f"No inventory is stored in {output}")
     run = f"{stamp(retention.as_of)}-{retention.days}d-{'dry' if dry_run else 'applied'}"
+    if not dry_run and not tables.inventory.exists():
+        store_inventory(files, output)
+    listed = tables.inventory.read([_BACKUPS]) if tables.inventory.exists() else files
 
-    listed = tables.inventory.read([_BACKUPS])
     expired = expired_backups(listed, retention).withColumn("run", F.lit(run))
     tables.manifests.replace(expired, label=run)
     manifest = tables.manifests.read([run])
-    kept = listed.distinct().join(manifest.select(*ENTRY, "run"), ENTRY, "left")
-    kept = kept.where(F.col("run").isNull())
+    # An anti join would be moved before the `distinct`, and so shuffle every repeated row.
+    marked = listed.drop("content").distinct().join(manifest.select(*ENTRY, "run"), ENTRY, "left")
+    kept = marked.where(F.col("run").isNull())
     if not dry_run:
         tables.inventory.replace(kept, partitions=[_BACKUPS], label=run)
         kept = tables.inventory.read([_BACKUPS])
 
     left = kept.where(in_backup_folder(retention.root)).withColumn("expired", F.lit(False))
-    entries = left.unionByName(manifest.withColumn("expired", F.lit(True)), allowMissingColumns=True)
+    gone = manifest.withColumn("expired", F.lit(True))
+    entries = left.unionByName(gone, allowMissingColumns=True)
     return retention_outcomes(entries, servers, retention.root)

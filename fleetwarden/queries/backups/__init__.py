@@ -9,7 +9,7 @@ from fleetwarden.operators.backups.databases import DATABASE
 from fleetwarden.operators.backups.retention import Retention
 from fleetwarden.plans.backup import run_backup, write_orphan_manifest
 from fleetwarden.plans.exports import ExportStore
-from fleetwarden.plans.retention import run_retention, store_inventory
+from fleetwarden.plans.retention import run_retention
 from fleetwarden.plans.table_exports import TableExportStore
 from fleetwarden.sources.fleet import DEFAULT_AS_OF, Fleet
 from fleetwarden.sources.jdbc import DatabaseSource
@@ -89,8 +89,7 @@ def backup_retention_run(
 ) -> DataFrame:
     """Each server's outcome of a clean-up that is applied to a stored copy of the inventory."""
     fleet, output = Fleet(spark, data_dir), scratch_folder(spark, "retention")
-    store_inventory(fleet["file_entries"], output)
-    return run_retention(fleet["fleet_servers"], output, Retention(as_of))
+    return run_retention(fleet["file_entries"], fleet["fleet_servers"], output, Retention(as_of))
 
 
 def retention_summary(

@@ -15,7 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._locate = spark._jvm.org.apache.hadoop.fs.Path
+        self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._locate(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def find(self, pattern: str) -> list[str]:

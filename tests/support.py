@@ -83,7 +83,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, free: Sequence[str] = ()) -> int:

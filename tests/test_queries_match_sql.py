@@ -3,6 +3,7 @@
 import pytest
 
 from fleetwarden.queries import audit, backups, monitor, overview, sweep
+from fleetwarden.queries.catalog import all_queries
 from fleetwarden.queries.statements import statement, statement_names
 from tests.support import assert_matches_sql
 
@@ -21,12 +22,7 @@ DIFFERENTLY_NAMED = [
     (backups.export_databases, "export_outcomes", ["error"]),
     (backups.backup_retention_run, "retention_summary", []),
 ]
-SAME_NAME = [
-    (getattr(module, name), name, [])
-    for module in (audit, sweep, monitor, backups, overview)
-    for name in statement_names()
-    if getattr(getattr(module, name, None), "__module__", None) == module.__name__
-]
+SAME_NAME = [(query, name, []) for name, query in all_queries().items() if name in statement_names()]
 each_query = pytest.mark.parametrize(
     ("query", "name", "free"),
     [pytest.param(*case, id=case[0].__name__) for case in SAME_NAME + DIFFERENTLY_NAMED],
