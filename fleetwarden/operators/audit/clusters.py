@@ -25,8 +25,11 @@ def audit_profile_clusters(findings: DataFrame, n_clusters: int = 8, seed: int =
     failed = {rule: F.array_contains(F.split("profile", " "), rule).cast("double") for rule in RULES}
     profiles = materialize(targets.groupBy("profile").agg(F.count("*").alias("weight")), "profiles")
     points = profiles.withColumn("features", array_to_vector(F.array(*failed.values())))
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster", F.lit(0))
+    few = sorted(row.profile for row in profiles.take(n_clusters + 1))
+    if len(few) <= n_clusters:
+        # Each profile can have a cluster to itself, and k-means needs more points than clusters.
+        position = F.array_position(F.lit(few).cast("array<string>"), F.col("profile"))
+        assigned = profiles.withColumn("cluster", position.cast("int") - 1)
     else:
         k_means = KMeans(k=n_clusters, seed=seed, weightCol="weight", predictionCol="cluster")
         assigned = k_means.fit(points).transform(points)

@@ -1,27 +1,19 @@
-"""Files and sites that stand out from the rest of the fleet, without any list of indicators."""
+"""Files that stand out from the rest of the fleet, without any list of indicators."""
 
-from datetime import datetime
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.paths import base_name, explode_ancestors, parent, relative_to
+from fleetwarden.functions.paths import base_name, parent, relative_to
 from fleetwarden.functions.text import fingerprint, first_match, shingles, tokens
-from fleetwarden.functions.times import instant
 from fleetwarden.operators.keyed import lookup_join
-from fleetwarden.operators.ordered import ChunkedOrder
 from fleetwarden.operators.similarity import similar_partners
-from fleetwarden.operators.sweep.sites import ENTRY, SITE, is_php_file
-from fleetwarden.operators.sweep.threats import ATTACK_START, CONFIG_FILE
-from fleetwarden.operators.sweep.verdicts import CLEAN
+from fleetwarden.operators.sweep.sites import ENTRY, SITE, in_sites, is_php_file
+from fleetwarden.operators.sweep.threats import CONFIG_FILE
 from fleetwarden.sources.scratch import materialize
 
 
-def _in_sites(entries: DataFrame, sites: DataFrame, spread_by: str) -> DataFrame:
-    return lookup_join(entries, sites.select(*SITE), SITE, spread_by=[spread_by], salts=2)
-
-
 def rare_core_files(files: DataFrame, sites: DataFrame, one_in: int = 10) -> DataFrame:
     """Core files whose content at most one in `one_in` of the sites with that file share."""
     # No site lies below a core folder, so the first one in a path is the only one that can count.
@@ -33,7 +25,7 @@ def rare_core_files(files: DataFrame, sites: DataFrame, one_in: int = 10) -> Dat
         .withColumn("site_dir", site_dir)
         .select(*SITE, relative_to("path", "site_dir").alias("rel_path"), "content_id")
     )
-    core = materialize(_in_sites(candidates, sites, "rel_path"), "core-files")
+    core = materialize(in_sites(candidates, sites, "rel_path"), "core-files")
     variant = ["rel_path", "content_id"]
     variants = core.groupBy(*variant).agg(F.count("*").alias("n_same"))
     spread = core.groupBy("rel_path").agg(F.count("*").alias("n_sites"))
@@ -67,7 +59,7 @@ def lookalike_files(files: DataFrame, sites: DataFrame) -> DataFrame:
     entries = files.where(is_php_file()).select(
         "server", parent("path").alias("site_dir"), base_name("path").alias("name")
     )
-    in_roots = materialize(_in_sites(entries.distinct(), sites, "name"), "root-files")
+    in_roots = materialize(in_sites(entries.distinct(), sites, "name"), "root-files")
     names = in_roots.groupBy("name").agg(F.count("*").alias("n_sites"))
     is_common = F.col("n_sites") * 2 > sites.select(F.count("*")).scalar()
     hole = ["before", "after"]
@@ -114,80 +106,3 @@ def dropper_near_copies(
             "similarity",
         )
     )
-
-
-def _traits(attack_start: datetime) -> dict[str, Column]:
-    """What makes one PHP file of a site worth a look."""
-    place, n_sites = F.col("rel_path"), F.col("n_fleet")
-    in_core = place.rlike(r"\A(?:wp-admin/|wp-includes/|[^/]+\z)")
-    is_variant = F.col("n_same") * 10 <= F.col("n_at_place")
-    return {
-        "code_among_uploads": place.startswith("wp-content/uploads/"),
-        "loose_in_content": place.rlike(r"\Awp-content/(?!index\.php\z)[^/]+\z"),
-        "hidden": place.rlike(r"(?:\A|/)\."),
-        "changed_since_attack": F.col("mtime") >= instant(attack_start),
-        "unreadable": F.col("content_id").isNull(),
-        "foreign_to_core": in_core & (F.col("n_at_place") * 10 <= n_sites),
-        "altered_core": in_core & is_variant & (place != CONFIG_FILE),
-    }
-
-
-def unusual_site_ranking(
-    files: DataFrame, verdicts: DataFrame, attack_start: datetime = ATTACK_START
-) -> DataFrame:
-    """Rank the clean sites by how unusual their PHP files are, as a queue for a manual search.
-
-    Each file belongs to its innermost site. A trait adds to a site's `score` its rarity in bits,
-    measured over all sites, times the logarithm of how many files show it. `reasons` names the
-    traits with their file counts, and equal scores share a `rank`.
-    """
-    php = (
-        files.where(is_php_file())
-        .select(*ENTRY, "mtime", fingerprint("content").alias("content_id"))
-        .distinct()
-    )
-    sites = materialize(verdicts.select(*SITE, "verdict"), "sites")
-    owned = (
-        _in_sites(explode_ancestors(php, "path", "site_dir"), sites, "path")
-        .groupBy(*php.columns)
-        .agg(F.max(F.length("site_dir")).alias("depth"))
-        .withColumn("site_dir", F.left("path", "depth"))
-        .select(*SITE, relative_to("path", "site_dir").alias("rel_path"), "mtime", "content_id")
-    )
-    owned = materialize(owned, "site-files")
-    n_fleet = sites.count()
-    places = owned.groupBy("rel_path").agg(F.count("*").alias("n_at_place"))
-    variants = owned.groupBy("rel_path", "content_id").agg(F.count("*").alias("n_same"))
-    compared = lookup_join(owned, places, ["rel_path"], spread_by=SITE)
-    compared = lookup_join(compared, variants, ["rel_path", "content_id"], "left", spread_by=SITE)
-
-    traits = _traits(attack_start)
-    counts = (
-        compared.withColumn("n_fleet", F.lit(n_fleet))
-        .groupBy(*SITE)
-        .agg(
-            F.count("*").alias("n_php_files"),
-            *[F.count_if(shown).alias(name) for name, shown in traits.items()],
-        )
-    )
-    counts = materialize(sites.join(counts, SITE, "left").fillna(0), "site-traits")
-    n_showing = counts.select(*[F.count_if(F.col(name) > 0).alias(name) for name in traits]).first()
-    score = sum(
-        F.log2(F.lit((n_fleet + 1) / (n_showing[name] + 1))) * F.log2(F.col(name) + 1)
-        for name in traits
-    )
-    reasons = [F.when(F.col(name) > 0, F.format_string(f"{name}=%d", name)) for name in traits]
-    scored = counts.where(F.col("verdict") == CLEAN).select(
-        *SITE, F.round(score, 3).alias("score"), "n_php_files", F.concat_ws(" ", *reasons).alias("reasons")
-    )
-    return _with_rank(scored).select("rank", *scored.columns)
-
-
-def _with_rank(scored: DataFrame) -> DataFrame:
-    """Rank by descending score from the count of each score, so that no task sorts all sites."""
-    tallies = scored.groupBy("score").agg(F.count("*").alias("n"))
-    by_score = ChunkedOrder([], ["score"], F.floor("score"))
-    ranks = by_score.running(tallies, "n_from_top", "sum", F.col("n"), backwards=True).select(
-        "score", (F.col("n_from_top") - F.col("n") + 1).alias("rank")
-    )
-    return lookup_join(scored, ranks, ["score"], spread_by=SITE)

@@ -13,6 +13,7 @@ from fleetwarden.functions.text import tokens
 from fleetwarden.functions.times import instant
 from fleetwarden.operators.keyed import latest
 from fleetwarden.operators.sweep.sites import ENTRY, is_php_file
+from fleetwarden.sources.scratch import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 NO_OPINION = 0.5
@@ -52,7 +53,7 @@ def train_model(php: DataFrame, labels: DataFrame) -> LogisticRegressionModel |
     if not _has_both_labels(examples):
         return None
     # Without standardization the penalty keeps rare words, such as random names, near zero.
-    return LogisticRegression(regParam=0.01, standardization=False, maxIter=30).fit(examples)
+    return LogisticRegression(regParam=0.01, standardization=False, maxIter=10).fit(examples)
 
 
 def score_files(

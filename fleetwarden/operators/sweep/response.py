@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.paths import base_name, child, parent
+from fleetwarden.functions.paths import child, parent
 from fleetwarden.functions.text import (
     VERSION_NUMBER,
     contains_any,

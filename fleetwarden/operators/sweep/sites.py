@@ -49,6 +49,11 @@ def discover_sites(files: DataFrame, servers: DataFrame, **facts: Column) -> Dat
     return with_vhosts_root(configs.distinct(), servers).drop("vhosts_root")
 
 
+def in_sites(entries: DataFrame, sites: DataFrame, spread_by: str) -> DataFrame:
+    """Keep the rows whose `site_dir` is a site, spreading a large site by the named column."""
+    return lookup_join(entries, sites.select(*SITE), SITE, spread_by=[spread_by], salts=2)
+
+
 def unlisted_roots(files: DataFrame, servers: DataFrame) -> DataFrame:
     """The servers whose vhosts root is no directory of the inventory, so was not looked into."""
     roots = servers.select("server", F.col("vhosts_root").alias("path"))

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwarden.operators.backups.retention import Retention
-from fleetwarden.operators.sweep import anomalies, evidence, links, response, sites, verdicts
+from fleetwarden.operators.sweep import (
+    anomalies,
+    evidence,
+    links,
+    ranking,
+    response,
+    sites,
+    verdicts,
+)
 from fleetwarden.operators.sweep.clues import COMPROMISING, STRUCTURE
 from fleetwarden.operators.sweep.report import report_sections
 from fleetwarden.operators.sweep.threats import Threats
@@ -168,7 +176,7 @@ def dropper_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_site_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that the sweep calls clean, ranked by how unusual their PHP files are."""
     files = Fleet(spark, data_dir)["file_entries"]
-    return anomalies.unusual_site_ranking(files, site_verdicts(spark, data_dir))
+    return ranking.unusual_site_ranking(files, site_verdicts(spark, data_dir))
 
 
 def shared_secret_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fleetwarden.queries import audit, backups, monitor, overview, sweep
+from fleetwarden.queries import audit, backups, monitor, sweep
 from fleetwarden.queries.catalog import all_queries
 from fleetwarden.queries.statements import statement, statement_names
 from tests.support import assert_matches_sql
