@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetwarden.functions.text import fingerprint
 from fleetwarden.operators.backups.databases import DATABASE
-from fleetwarden.operators.keyed import lookup_join
+from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
 
 TABLE = [*DATABASE, "table_name"]
 ROW = [*TABLE, "row_id"]
@@ -36,8 +36,8 @@ def expected_outcomes(databases: DataFrame, rows: DataFrame) -> DataFrame:
 
 def rows_of(rows: DataFrame, databases: DataFrame) -> DataFrame:
     """The rows that match all columns of `databases`. A very large database is split over tasks."""
-    key = databases.columns
-    return lookup_join(rows, databases, key, "left_semi", spread_by=["table_name", "row_id"])
+    key, row = databases.columns, ["table_name", "row_id"]
+    return lookup_join(rows, databases, key, "left_semi", spread_by=row, salts=MANY_SALTS)
 
 
 def export_outcomes(checked: DataFrame, exported: DataFrame) -> DataFrame:

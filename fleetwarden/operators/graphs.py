@@ -127,7 +127,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
         merged = stars.groupBy("node").agg(F.min("root").alias("component"))
         merges.append(merged)
         between_roots = (
-            lookup_join(stars, merged, ["node"], spread_by=["root"], salts=2)
+            stars.join(merged, "node")
             .where(F.col("root") != F.col("component"))
             .select(F.col("root").alias("node"), F.col("component").alias("neighbor"))
         )

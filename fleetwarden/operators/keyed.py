@@ -10,7 +10,7 @@ from fleetwarden.functions import ColumnOrName
 # For a lookup side that is tiny next to the rows, such as one row per server.
 MANY_SALTS = 32
 # For a lookup side that may be nearly as long as the rows, where each copy of it costs.
-FEW_SALTS = 4
+FEW_SALTS = 8
 
 
 def latest(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> DataFrame:

@@ -73,7 +73,7 @@ def poll_gaps(
     )
     rejected = rejected_polls(polls).withColumn("slice", slice_no)
     beside_spans = (
-        lookup_join(rejected, spans, in_slice, "left", spread_by=["seq"], salts=2)
+        rejected.join(spans, in_slice, "left")
         .where(F.col("first_ts").isNull() | ~ts.between(F.col("first_ts"), F.col("last_ts")))
         .groupBy(*in_slice, (ts < F.col("first_ts")).alias("precedes"))
         .agg(F.min("ts").alias("at"), F.count("*").alias("n"), F.count_if(ts < now).alias("n_past"))

@@ -38,7 +38,7 @@ def _site_files(files: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(F.max(F.length("site_dir")).alias("site_length"))
     )
     return (
-        lookup_join(php, owners, ["server", "folder"], spread_by=["path"], salts=2)
+        lookup_join(php, owners, ["server", "folder"], spread_by=["path"])
         .withColumn("site_dir", F.left("path", "site_length"))
         .withColumn("rel_path", relative_to("path", "site_dir"))
         .select(*SITE, "rel_path", "mtime", "content_id", "calls")

@@ -51,7 +51,7 @@ def discover_sites(files: DataFrame, servers: DataFrame, **facts: Column) -> Dat
 
 def in_sites(entries: DataFrame, sites: DataFrame, spread_by: str) -> DataFrame:
     """Keep the rows whose `site_dir` is a site, spreading a large site by the named column."""
-    return lookup_join(entries, sites.select(*SITE), SITE, spread_by=[spread_by], salts=2)
+    return lookup_join(entries, sites.select(*SITE), SITE, spread_by=[spread_by])
 
 
 def unlisted_roots(files: DataFrame, servers: DataFrame) -> DataFrame:
