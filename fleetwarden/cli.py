@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from fleetwarden.functions.times import in_utc, stamp
 from fleetwarden.operators.audit.profiles import PROFILES
 from fleetwarden.operators.backups.retention import VHOSTS_ROOT, Retention
+from fleetwarden.operators.monitor.polls import setting_transitions
+from fleetwarden.operators.sweep.known_threats import KNOWN_THREATS
 from fleetwarden.operators.sweep.threats import Threats
 from fleetwarden.operators.sweep.verdicts import COMPROMISED
 from fleetwarden.plans import audit, backup, monitor, retention, scorecard, scoring, sweep
@@ -52,6 +54,9 @@ DATA = _option("--data", "the folder of the fleet's tables", required=True)
 OUTPUT = _option("--output", "the folder of the job's results and state", required=True)
 AS_OF = _option("--as-of", "the time of the run in ISO form; by default now", type=_moment)
 PROFILE = _option("--profile", "the rule profile", choices=PROFILES, default="standard")
+THREATS = _option(
+    "--known-threats", "use the built-in indicators, not the threat list", action="store_true"
+)
 
 
 def _job(name: str, *options: tuple[str, dict]) -> Callable[[Job], Job]:
@@ -64,6 +69,10 @@ def _job(name: str, *options: tuple[str, dict]) -> Callable[[Job], Job]:
     return register
 
 
+def _threats(fleet: Fleet, args: Namespace) -> Threats:
+    return KNOWN_THREATS if args.known_threats else Threats.from_table(fleet["threat_list"])
+
+
 def _print_counts(rows: DataFrame, column: str) -> dict:
     """Print and return how many rows have each value of a status column."""
     counts = dict(rows.groupBy(column).count().collect())
@@ -106,17 +115,25 @@ def _inventory(spark: SparkSession, args: Namespace) -> None:
     _print_counts(sweep.take_inventory(roots.fillna("", ["prefix"]), args.output).read(), "kind")
 
 
-@_job("sweep", DATA, OUTPUT, AS_OF)
+@_job("sweep", DATA, OUTPUT, THREATS, AS_OF)
 def _sweep(spark: SparkSession, args: Namespace) -> bool:
     """Sweep all sites and write the reports. Trouble: a compromised site or a missing root."""
     fleet = Fleet(spark, args.data)
-    threats = Threats.from_table(fleet["threat_list"])
-    tables = sweep.run_sweep(fleet["file_entries"], fleet["fleet_servers"], threats, args.output)
+    inputs = fleet["file_entries"], fleet["fleet_servers"], _threats(fleet, args)
+    tables = sweep.run_sweep(*inputs, args.output)
     print("reports:", sweep.write_reports(tables, args.output, args.as_of))
     errors = _print_counts(tables.errors.read(), "error")
     return COMPROMISED in _print_counts(tables.verdicts.read(), "verdict") or bool(errors)
 
 
+@_job("worklist", DATA, OUTPUT, THREATS)
+def _worklist(spark: SparkSession, args: Namespace) -> None:
+    """Write the list of files and folders to restore, delete or inspect."""
+    fleet = Fleet(spark, args.data)
+    inputs = fleet["file_entries"], fleet["fleet_servers"], _threats(fleet, args)
+    _print_counts(sweep.write_worklist(*inputs, args.output).read(), "action")
+
+
 @_job(
     "score",
     *(DATA, OUTPUT),
@@ -138,11 +155,23 @@ def _monitor(spark: SparkSession, args: Namespace) -> bool:
     return "REJECTED" in _print_counts(tables.decisions.read([stamp(args.as_of)]), "action")
 
 
+@_job("replay", DATA, OUTPUT)
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Work through the poll history: file its polls, queue its messages and store its state."""
+    fleet = Fleet(spark, args.data)
+    polls = fleet["setting_polls"]
+    monitor.sort_polls(polls, args.output)
+    outbox = monitor.queue_messages(setting_transitions(polls), fleet["watchlist"], args.output)
+    monitor.update_state(polls, args.output)
+    _print_counts(outbox.read(), "action")
+
+
 @_job("snapshot", DATA, OUTPUT, AS_OF)
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Store the day's snapshot of the control-panel tables."""
     fleet, day = Fleet(spark, args.data), args.as_of.date()
-    table = monitor.snapshot_panels(fleet["panel_domains"], fleet["panel_hosting"], args.output, day)
+    inputs = fleet["panel_domains"], fleet["panel_hosting"]
+    table = monitor.snapshot_panels(*inputs, args.output, day)
     _print_counts(table.read([day.isoformat()]), "link")
 
 
@@ -171,7 +200,7 @@ def _backup(spark: SparkSession, args: Namespace) -> bool:
 @_job(
     "live-backup",
     *(OUTPUT, AS_OF),
-    _option("--servers", "a JSON list of name, platform and JDBC options", type=Path, required=True),
+    _option("--servers", "a JSON list of name, platform and options", type=Path, required=True),
 )
 def _live_backup(spark: SparkSession, args: Namespace) -> bool:
     """Export the databases of live MySQL servers. Trouble: a failed export or listing."""
@@ -225,7 +254,7 @@ def _scorecard(spark: SparkSession, args: Namespace) -> None:
 @_job(
     "stream",
     _option("name", "what to keep current", choices=["alerts", "health", "compliance", "verdicts"]),
-    *(DATA, OUTPUT, PROFILE),
+    *(DATA, OUTPUT, PROFILE, THREATS),
     _option("--every", "seconds between batches; without it, catch up and end", type=float),
     _option("--files-per-batch", "the most new files in one batch", type=_whole_number),
 )
@@ -245,7 +274,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         targets, profile = fleet["scan_targets"], PROFILES[args.profile]
         stream = track_compliance(arriving("http_captures"), targets, output, profile, every)
     else:
-        servers, threats = fleet["fleet_servers"], Threats.from_table(fleet["threat_list"])
+        servers, threats = fleet["fleet_servers"], _threats(fleet, args)
         stream = track_verdicts(arriving("file_entries"), servers, threats, output, every)
     stream.awaitTermination()
 

@@ -29,10 +29,11 @@ def finding(
 class Check:
     """What to take from some of the responses, and how to judge each by it.
 
-    `read` builds the few facts that the check needs from a capture's `raw_headers` and `body`. It
-    runs in the scan. `judge` turns those facts into an array of findings once they have met their
-    request; the facts are null for a request without a capture. A check without `judge` only feeds
-    a rule about the whole site. `path_ords` limits a check to some of the default paths.
+    `read` runs in the scan, and builds the few facts that the check needs from a capture's `url`,
+    `raw_headers`, `body` and `page`, which is the body if that counts as a page. `judge` turns the
+    facts into an array of findings once they have met their request; they are null for a request
+    without a capture. A check without `judge` only feeds a rule about the whole site. `path_ords`
+    limits a check to some of the default paths.
     """
 
     name: str
@@ -51,8 +52,7 @@ class Check:
         by_method = F.col("method").isin(*self.methods)
         if not self.path_ords:
             return by_method
-        path = F.substr("url", F.length("target") + 1)
-        return by_method & path.isin(*[DEFAULT_PATHS[number] for number in self.path_ords])
+        return by_method & F.col("path").isin(*[DEFAULT_PATHS[n] for n in self.path_ords])
 
     def facts(self) -> Column:
         """This check's part of a row's `reading`."""

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwarden.operators.audit.advice import RULES
@@ -11,6 +11,29 @@ from fleetwarden.operators.keyed import latest
 from fleetwarden.sources.scratch import materialize
 
 
+def _coordinates() -> list[Column]:
+    """A profile as a vector, with 1 for each rule that it fails."""
+    return [F.array_contains(F.split("profile", " "), rule).cast("double") for rule in RULES]
+
+
+def _assign(profiles: DataFrame, n_clusters: int, seed: int) -> DataFrame:
+    few = sorted(row.profile for row in profiles.take(n_clusters + 1))
+    if len(few) <= n_clusters:
+        # Each profile can have a cluster to itself, and k-means needs more points than clusters.
+        position = F.array_position(F.lit(few).cast("array<string>"), F.col("profile"))
+        return profiles.withColumn("cluster", position.cast("int") - 1)
+    points = profiles.withColumn("features", array_to_vector(F.array(*_coordinates())))
+    k_means = KMeans(k=n_clusters, seed=seed, weightCol="weight", predictionCol="cluster")
+    return k_means.fit(points).transform(points)
+
+
+def _distance_to_mean() -> Column:
+    """Measured from the members' true mean, which the last centers of k-means only approach."""
+    cluster, weight = Window.partitionBy("cluster"), F.col("weight")
+    size = F.sum(weight).over(cluster)
+    return sum((x - F.sum(x * weight).over(cluster) / size) ** 2 for x in _coordinates())
+
+
 def audit_profile_clusters(findings: DataFrame, n_clusters: int = 8, seed: int = 1) -> DataFrame:
     """Cluster targets by the rules that their latest reachable audit fails.
 
@@ -21,21 +44,9 @@ def audit_profile_clusters(findings: DataFrame, n_clusters: int = 8, seed: int =
     profile = F.array_join(F.sort_array(F.map_keys("failures")), " ")
     targets = latest(failures_per_audit(findings), ["target"], "scan_id")
     targets = materialize(targets.select("target", "scan_id", profile.alias("profile")), "targets")
-
-    failed = {rule: F.array_contains(F.split("profile", " "), rule).cast("double") for rule in RULES}
     profiles = materialize(targets.groupBy("profile").agg(F.count("*").alias("weight")), "profiles")
-    points = profiles.withColumn("features", array_to_vector(F.array(*failed.values())))
-    few = sorted(row.profile for row in profiles.take(n_clusters + 1))
-    if len(few) <= n_clusters:
-        # Each profile can have a cluster to itself, and k-means needs more points than clusters.
-        position = F.array_position(F.lit(few).cast("array<string>"), F.col("profile"))
-        assigned = profiles.withColumn("cluster", position.cast("int") - 1)
-    else:
-        k_means = KMeans(k=n_clusters, seed=seed, weightCol="weight", predictionCol="cluster")
-        assigned = k_means.fit(points).transform(points)
-
-    cluster = Window.partitionBy("cluster")
-    size = F.sum("weight").over(cluster)
-    distance = sum((x - F.sum(x * F.col("weight")).over(cluster) / size) ** 2 for x in failed.values())
-    placed = assigned.select("profile", "cluster", distance.alias("distance"))
-    return targets.join(F.broadcast(placed), "profile").select(*targets.columns, "cluster", "distance")
+    placed = _assign(profiles, n_clusters, seed).select(
+        "profile", "cluster", _distance_to_mean().alias("distance")
+    )
+    joined = targets.join(F.broadcast(placed), "profile")
+    return joined.select(*targets.columns, "cluster", "distance")

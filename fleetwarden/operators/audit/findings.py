@@ -6,10 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.operators.audit.checks import ERROR, FAIL, PASS, WARN, finding
-from fleetwarden.operators.audit.page_checks import TRACKER, TRACKER_SCRIPT, tracker_script_url
+from fleetwarden.operators.audit.page_checks import (
+    TRACKER,
+    TRACKER_SCRIPT,
+    page_text,
+    tracker_script_url,
+)
 from fleetwarden.operators.audit.profiles import STANDARD, Profile
 from fleetwarden.operators.audit.requests import (
     AUDIT,
+    HOME,
     REQUEST,
     latest_readings,
     planned_requests,
@@ -21,7 +27,9 @@ from fleetwarden.operators.audit.site_rules import on_page
 
 def read_captures(captures: DataFrame, profile: Profile) -> DataFrame:
     """Reduce each capture to all that the profile needs of it, in one pass without a shuffle."""
-    return captures.select(*REQUEST, "capture_id", "ok", profile.reading.alias("reading"))
+    path = F.substr("url", F.length("target") + 1)
+    prepared = captures.withColumns({"path": path, "page": page_text()})
+    return prepared.select(*REQUEST, "path", "capture_id", "ok", profile.reading.alias("reading"))
 
 
 def reachability_severity(profile: Profile = STANDARD) -> Column:
@@ -44,7 +52,9 @@ def _site_findings(responses: DataFrame, readings: DataFrame, profile: Profile)
     captures' texts, whereas this way all joins reuse the one shuffle of their readings.
     """
     of_gets = responses.withColumn("reading", F.when(F.col("method") == "GET", F.col("reading")))
-    sites = of_gets.groupBy(*AUDIT).agg(*profile.first_pages)
+    # The home page's rows keep a site that shows nothing at all in the result.
+    telling = of_gets.where(profile.tells_about_site | (F.col("path_ord") == HOME))
+    sites = telling.groupBy(*AUDIT).agg(*profile.first_pages)
     if TRACKER_SCRIPT in profile.checks:
         page = F.col(TRACKER.name)
         script = {"method": page["method"], "url": tracker_script_url(page["facts"])}

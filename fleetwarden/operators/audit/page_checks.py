@@ -25,14 +25,15 @@ FORM_SCRIPT = "wpforms-tracking"
 NOT_CODE = r"src=|/\*|<!--"
 
 
-def is_page() -> Column:
-    """Whether a GET's body is long enough to be judged. A long one needs no counting."""
-    return (F.octet_length("body") >= 4 * MIN_PAGE_CHARS) | (F.length("body") >= MIN_PAGE_CHARS)
+def page_text() -> Column:
+    """The body of a GET if it is long enough to be judged. A long one needs no counting."""
+    is_long = (F.octet_length("body") >= 4 * MIN_PAGE_CHARS) | (F.length("body") >= MIN_PAGE_CHARS)
+    return F.when((F.col("method") == "GET") & is_long, F.col("body"))
 
 
 def _read_cookie_writes() -> Column:
-    writes = F.regexp_extract_all("body", F.lit(COOKIE_WRITE), 0)
-    return F.when(is_page(), null_if_empty(F.slice(writes, 1, COOKIE_WRITES_PER_PAGE)))
+    writes = F.regexp_extract_all("page", F.lit(COOKIE_WRITE), 0)
+    return null_if_empty(F.slice(writes, 1, COOKIE_WRITES_PER_PAGE))
 
 
 def _judge_cookie_writes(writes: Column) -> Column:
@@ -62,9 +63,9 @@ def _tracker_setting(text: Column, side: int) -> list[Column]:
 
 def _read_tracker() -> Column:
     """What a page shows of the Sourcebuster tracker; null if it does not mention it."""
-    src = F.get(F.filter(script_sources("body"), lambda src: mentions(src, *TRACKER_NAMES)), 0)
-    shown = F.struct(src.alias("src"), *_tracker_setting(F.col("body"), -1))
-    return F.when(is_page() & mentions("body", *TRACKER_NAMES), shown)
+    src = F.get(F.filter(script_sources("page"), lambda src: mentions(src, *TRACKER_NAMES)), 0)
+    shown = F.struct(src.alias("src"), *_tracker_setting(F.col("page"), -1))
+    return F.when(mentions("page", *TRACKER_NAMES), shown)
 
 
 def _read_tracker_script() -> Column:
@@ -94,14 +95,14 @@ def _read_form_tracking() -> Column:
     cookie_line = f"{LINE_START}set-cookie:(?=.*{FORM_COOKIE})"
     is_secure = matches("raw_headers", f"{cookie_line}.*{SECURE_FLAG}")
     by_cookie = shown("cookie", F.when(is_secure, WARN).otherwise(FAIL))
-    loads_script = F.exists(script_sources("body"), lambda src: mentions(src, FORM_SCRIPT))
-    in_code = matches("body", f"{LINE_START}(?=.*{FORM_COOKIE})(?!.*(?:{NOT_CODE}))")
+    loads_script = F.exists(script_sources("page"), lambda src: mentions(src, FORM_SCRIPT))
+    in_code = matches("page", f"{LINE_START}(?=.*{FORM_COOKIE})(?!.*(?:{NOT_CODE}))")
     by_body = F.when(loads_script, shown("script", WARN)).when(in_code, shown("inline", WARN))
     return F.when(
-        is_page(),
+        F.col("page").isNotNull(),
         F.when(matches("raw_headers", cookie_line), by_cookie)
         # Both names contain these letters, so one quick search rules out most pages.
-        .when(mentions("body", "wpf"), by_body),
+        .when(mentions("page", "wpf"), by_body),
     )
 
 

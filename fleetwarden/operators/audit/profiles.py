@@ -44,6 +44,11 @@ class Profile:
         judged = [F.when(c.covers_request(), c.judge(c.facts())) for c in self.checks if c.judge]
         return F.concat(*[F.coalesce(part, F.array()) for part in judged]) if judged else None
 
+    @cached_property
+    def tells_about_site(self) -> Column:
+        """Whether a `reading` has any of the facts that the site rules look for."""
+        return any_of([c.facts().isNotNull() for rule in self.site_rules for c in rule.needs])
+
     @cached_property
     def first_pages(self) -> list[Column]:
         """The aggregates over an audit's GETs that the site rules need."""

@@ -61,8 +61,10 @@ def planned_requests(audits: DataFrame) -> DataFrame:
     paths = F.concat(F.lit(list(DEFAULT_PATHS)), F.coalesce(extra, F.array()))
     path_ord = F.col("path_ord")
     is_extra = path_ord >= len(DEFAULT_PATHS)
-    methods = F.slice(
-        F.lit(["GET", "HEAD", "POST"]), 1, F.when(is_extra, 1).when(path_ord == AJAX, 3).otherwise(2)
+    methods = (
+        F.when(is_extra, F.lit(["GET"]))
+        .when(path_ord == AJAX, F.lit(["GET", "HEAD", "POST"]))
+        .otherwise(F.lit(["GET", "HEAD"]))
     )
     path_class = (
         F.when(is_extra, "extra").when(path_ord.isin(*PUBLIC), "public").otherwise("sensitive")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwarden.functions.http import resolve_url, script_sources, url_host
 from fleetwarden.functions.text import digest, mentions
-from fleetwarden.operators.audit.page_checks import is_page
+from fleetwarden.operators.audit.page_checks import page_text
 from fleetwarden.operators.audit.requests import (
     AUDIT,
     CART,
@@ -33,7 +33,7 @@ def _pages(audits: DataFrame, captures: DataFrame, *path_ords: int) -> DataFrame
         urls = [F.concat("target", F.lit(DEFAULT_PATHS[ord])) for ord in path_ords]
         is_capture &= F.col("url").isin(*urls)
         is_request &= F.col("path_ord").isin(*path_ords)
-    sources = latest_readings(captures.where(is_capture), F.when(is_page(), script_sources("body")))
+    sources = latest_readings(captures.where(is_capture), script_sources(page_text()))
     requests = planned_requests(with_reachability(audits, captures).where("reachable"))
     return (
         with_reading(requests.where(is_request), sources)
@@ -111,7 +111,8 @@ def script_load_closure(audits: DataFrame, captures: DataFrame) -> DataFrame:
         partial(materialize, direct, "direct-scripts"),
     )
     node = digest(*script).alias("node")
-    edges = scripts.select(*AUDIT, node, F.explode("loads").alias("url")).withColumn("neighbor", node)
+    loads = scripts.select(*AUDIT, node, F.explode("loads").alias("url"))
+    edges = loads.withColumn("neighbor", digest(*script))
     # Most scripts load nothing, and the search need not start from those.
     seeds = direct.join(scripts.where(F.array_size("loads") > 0), script).select(node)
     indirect = edges.join(hops_from(seeds, edges, together_by=AUDIT), "node")

@@ -60,9 +60,10 @@ def dump_files(files: DataFrame, servers: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("dump_dir", parent("path"))
     )
-    folders = servers.select("server", "dump_dir", "platform")
+    folder = ["server", "dump_dir"]
+    folders = servers.select(*folder, "platform")
     return (
-        lookup_join(candidates, folders, ["server", "dump_dir"], spread_by=["path"], salts=MANY_SALTS)
+        lookup_join(candidates, folders, folder, spread_by=["path"], salts=MANY_SALTS)
         .where(_on_windows() | name.endswith(".sql"))
         .withColumn("db_name", F.left(name, F.length(name) - len(".sql")))
         .withColumn("name_key", _comparable_name())

@@ -27,7 +27,9 @@ def check_readable(databases: DataFrame, rows: DataFrame) -> DataFrame:
 
 def expected_outcomes(databases: DataFrame, rows: DataFrame) -> DataFrame:
     """Whether each database's export would succeed, and with how many rows, without making it."""
-    counts = rows.groupBy(*DATABASE).agg(F.count("*").alias("n"), F.count("payload").alias("n_read"))
+    counts = rows.groupBy(*DATABASE).agg(
+        F.count("*").alias("n"), F.count("payload").alias("n_read")
+    )
     ok = F.col("n").eqNullSafe(F.col("n_read"))
     n_rows = F.coalesce(F.when(ok, F.col("n")), F.lit(0))
     counted = databases.join(counts, DATABASE, "left")
@@ -90,6 +92,8 @@ def describe_tables(rows: DataFrame, declared: DataFrame | None = None) -> DataF
         .groupBy(*TABLE)
         .agg(F.schema_of_variant_agg("value").alias("shape"), F.count("value").alias("n"), n_rows)
     )
-    as_type = F.regexp_replace(F.regexp_replace("shape", "OBJECT<", "STRUCT<"), "VOID(?=[,>])", "STRING")
+    as_struct = F.regexp_replace("shape", "OBJECT<", "STRUCT<")
+    # A field that is null in every row has no type of its own.
+    as_type = F.regexp_replace(as_struct, "VOID(?=[,>])", "STRING")
     is_tabular = F.col("shape").startswith("OBJECT<") & (F.col("n") == F.col("n_rows"))
     return shapes.select(*TABLE, F.when(is_tabular, as_type).alias("schema"), "n_rows")

@@ -40,7 +40,7 @@ def _below_vhost(root: str) -> str:
 
 
 def vhost_of(path: ColumnOrName, root: str = VHOSTS_ROOT) -> Column:
-    """The name of the vhost folder that a path lies below; null for hidden folders and elsewhere."""
+    """The vhost folder that a path lies below; null for hidden folders and elsewhere."""
     return first_match(path, _below_vhost(root))
 
 

@@ -31,7 +31,8 @@ def subscriptions(watchlist: DataFrame) -> DataFrame:
     """One row per domain and recipient, with the least sender named for them or the default."""
     named_sender = F.min(F.nullif("sender", F.lit("")))
     sender = F.coalesce(named_sender, F.concat(F.lit("monitor@"), "domain"))
-    return watchlist.where(has_recipient()).groupBy(*DOMAIN, "recipient").agg(sender.alias("sender"))
+    addressed = watchlist.where(has_recipient())
+    return addressed.groupBy(*DOMAIN, "recipient").agg(sender.alias("sender"))
 
 
 def address_messages(transitions: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def link_panel_tables(domains: DataFrame, hosting: DataFrame) -> DataFrame:
 
 
 def domain_settings(watchlist: DataFrame, domains: DataFrame, hosting: DataFrame) -> DataFrame:
-    """The current raw setting of each watched domain. Of a name hosted twice, the higher id wins."""
+    """Each watched domain's current raw setting. Of a name hosted twice, the higher id wins."""
     current = (
         domains.select("server", F.col("id").alias("dom_id"), F.col("name").alias("domain"))
         .join(hosting, _PANEL_KEY)

@@ -9,17 +9,19 @@ from fleetwarden.functions.paths import base_name, parent, relative_to
 from fleetwarden.functions.text import fingerprint, first_match, shingles, tokens
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.operators.similarity import similar_partners
-from fleetwarden.operators.sweep.sites import ENTRY, SITE, in_sites, is_php_file
-from fleetwarden.operators.sweep.threats import CONFIG_FILE
+from fleetwarden.operators.sweep.sites import ENTRY, SITE, in_sites, is_php_file, readable_php
+from fleetwarden.operators.sweep.threats import CONFIG_FILE, CORE_FOLDERS
 from fleetwarden.sources.scratch import materialize
 
 
 def rare_core_files(files: DataFrame, sites: DataFrame, one_in: int = 10) -> DataFrame:
     """Core files whose content at most one in `one_in` of the sites with that file share."""
     # No site lies below a core folder, so the first one in a path is the only one that can count.
-    site_dir = F.coalesce(first_match("path", r"(?s)\A(.*?)/wp-(?:admin|includes)/"), parent("path"))
+    above_core = F.least(*[F.substring_index("path", f"/{name}/", 1) for name in CORE_FOLDERS])
+    site_dir = F.when(above_core != F.col("path"), above_core).otherwise(parent("path"))
     candidates = (
-        files.where(is_php_file() & F.col("content").isNotNull() & (base_name("path") != CONFIG_FILE))
+        readable_php(files)
+        .where(base_name("path") != CONFIG_FILE)
         .select(*ENTRY, fingerprint("content").alias("content_id"))
         .distinct()
         .withColumn("site_dir", site_dir)
@@ -80,7 +82,7 @@ def dropper_near_copies(
 
     `droppers` has server, path and content. Identical texts are compared only once.
     """
-    php = files.where(is_php_file() & F.col("content").isNotNull())
+    php = readable_php(files)
     droppers = materialize(droppers.select(*ENTRY, "content"), "droppers")
 
     def shingled(texts: DataFrame, is_known: bool) -> DataFrame:
@@ -95,7 +97,7 @@ def dropper_near_copies(
         F.min(F.struct(*ENTRY)).alias("dropper")
     )
     matches = lookup_join(partners, examples, ["partner"], spread_by=["id"])
-    copies = php.select(*ENTRY, fingerprint("content").alias("id")).distinct()
+    copies = php.select(*ENTRY, fingerprint("content").alias("id"))
     return (
         lookup_join(copies, matches, ["id"], spread_by=ENTRY)
         .join(droppers, ENTRY, "left_anti")
@@ -105,4 +107,5 @@ def dropper_near_copies(
             F.col("dropper.path").alias("dropper_path"),
             "similarity",
         )
+        .distinct()
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetwarden.functions.text import tokens
 from fleetwarden.functions.times import instant
 from fleetwarden.operators.keyed import latest
-from fleetwarden.operators.sweep.sites import ENTRY, is_php_file
+from fleetwarden.operators.sweep.sites import ENTRY
 from fleetwarden.sources.scratch import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
@@ -21,11 +21,6 @@ NO_OPINION = 0.5
 _N_FEATURES = 1 << 16
 
 
-def readable_php(files: DataFrame) -> DataFrame:
-    """Server, path and content of the PHP files that could be read. Repeated entries stay."""
-    return files.where(is_php_file() & F.col("content").isNotNull()).select(*ENTRY, "content")
-
-
 def file_labels(reviews: DataFrame, test_from: datetime) -> DataFrame:
     """Each file's latest decided verdict. Those given from `test_from` on are held out."""
     decided = reviews.where(F.col("malicious").isNotNull())
@@ -37,7 +32,9 @@ def file_labels(reviews: DataFrame, test_from: datetime) -> DataFrame:
 
 def _with_features(php: DataFrame) -> DataFrame:
     """Which words a text has. Presence and not frequency, so a long file cannot bury a payload."""
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=_N_FEATURES, binary=True
+    )
     return hashing.transform(php.withColumn("words", tokens("content")))
 
 

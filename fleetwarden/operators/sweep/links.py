@@ -1,6 +1,6 @@
 """How far a compromise reaches: through shared secrets, and through hosts named together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.text import ascii_lower, digest, fingerprint, first_match
@@ -15,17 +15,18 @@ SECRET_NAMES = ("DB_PASSWORD", "AUTH_KEY")
 _HOST_IN_URL = "(?i)https?://([a-z0-9.-]+)"
 
 
+def _hashed_secret(name: str) -> Column:
+    """A hash of the first value that a configuration defines under a name; null if it is empty."""
+    value = first_match("content", rf"define\( *'{name}' *, *'([^'\n]*)'")
+    return fingerprint(F.nullif(value, F.lit("")))
+
+
 def _secret_links(files: DataFrame, servers: DataFrame) -> DataFrame:
     """An edge from each site to one chosen holder of each secret that it has; never all pairs.
 
     Secrets are hashed where they are read, and the edges name sites only.
     """
-    secrets = F.array(
-        *[
-            fingerprint(F.nullif(first_match("content", rf"define\( *'{name}' *, *'([^'\n]*)'"), F.lit("")))
-            for name in SECRET_NAMES
-        ]
-    )
+    secrets = F.array(*map(_hashed_secret, SECRET_NAMES))
     secret = ["name_no", "hash"]
     holdings = (
         discover_sites(files, servers, secrets=secrets)

@@ -99,7 +99,7 @@ def unusual_site_ranking(
     """Rank the clean sites by how unusual their PHP files are next to those of all sites.
 
     A trait adds to a site's `score` its rarity among the sites, in bits, times the logarithm of how
-    often the site shows it. `reasons` lists the traits with those counts. Equal scores share a rank.
+    often the site shows it. `reasons` lists traits and counts. Equal scores share a rank.
     """
     sites = materialize(verdicts.select(*SITE, "verdict"), "sites")
     n_sites = sites.count()

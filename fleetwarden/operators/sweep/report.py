@@ -72,7 +72,11 @@ def _lines(
 
 
 def report_lines(
-    verdicts: DataFrame, evidence: DataFrame, totals: DataFrame, scanned_at: datetime
+    verdicts: DataFrame,
+    evidence: DataFrame,
+    totals: DataFrame,
+    errors: DataFrame,
+    scanned_at: datetime,
 ) -> DataFrame:
     """Every line of every server's report, to be sorted by `LINE_ORDER`. No file content shows."""
     blank, section = F.lit(""), child("site_dir", CONFIG_FILE)
@@ -81,6 +85,7 @@ def report_lines(
         F.format_string("Server: %s", "server"),
         F.lit(f"Scan time: {in_utc(scanned_at):%Y-%m-%d %H:%M:%S} UTC"),
     ]
+    warning = F.format_string("Error: %s (%s)", "error", "vhosts_root")
     around_evidence = {
         0: blank,
         1: F.concat(F.lit(_HEADING), "site_dir", F.lit(" ===")),
@@ -101,6 +106,7 @@ def report_lines(
     ]
     parts = [
         _lines(totals, 0, blank, dict(enumerate(opening)), blank),
+        _lines(errors, 0, blank, {len(opening): warning}, blank),
         _lines(verdicts, 1, section, around_evidence, blank),
         _lines(evidence, 1, section, {2: evidence_line}, F.col("path")),
         _lines(totals, 2, blank, dict(enumerate(closing)), blank),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 # Where WordPress keeps things.
 CONFIG_FILE = "wp-config.php"
 SETTINGS_FILE = "wp-settings.php"
+CORE_FOLDERS = ("wp-admin", "wp-includes")
 PLUGINS_DIR = "wp-content/plugins"
 
 # The names, markers and dates of the attack.

@@ -9,7 +9,7 @@ from fleetwarden.operators.audit.findings import audit_findings, compliance_summ
 from fleetwarden.operators.audit.profiles import STANDARD, Profile
 from fleetwarden.operators.audit.requests import REQUEST, rejected_requests, requested_audits
 from fleetwarden.operators.audit.trends import ISSUE, advance_issues, failures_per_audit
-from fleetwarden.sources.fleet import SCHEMAS
+from fleetwarden.sources.fleet import Fleet
 from fleetwarden.sources.scratch import materialize
 from fleetwarden.sources.store import Table
 from fleetwarden.tasks import run_together
@@ -68,8 +68,7 @@ def run_audit(
 
 def current_captures(spark: SparkSession, output: str) -> Table:
     """The table that holds the latest response to each request."""
-    schema = SCHEMAS["http_captures"]
-    return Table(spark, f"{output}/captures", schema, key=REQUEST, partition_by="scan_id")
+    return Fleet(spark, output).loaded("http_captures", key=REQUEST)
 
 
 def ingest_captures(delivery: DataFrame, output: str) -> Table:

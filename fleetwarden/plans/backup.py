@@ -11,12 +11,12 @@ from fleetwarden.operators.backups.databases import (
     user_databases,
 )
 from fleetwarden.plans.exports import ExportStore
+from fleetwarden.sources.fleet import Fleet
 from fleetwarden.sources.scratch import materialize
 from fleetwarden.sources.server_files import read_database_listings
 from fleetwarden.sources.store import Table
 from fleetwarden.tasks import run_together
 
-CATALOG = "server string, db_name string, listed boolean, error string"
 SKIPPED = "server string, db_name string"
 ORPHANS = "server string, path string, db_name string, size_bytes bigint"
 RUN_TOTALS = (
@@ -30,7 +30,6 @@ class BackupTables:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.exports = ExportStore(spark, folder)
-        self.catalog = Table(spark, f"{folder}/catalog", CATALOG)
         self.skipped = Table(spark, f"{folder}/skipped_databases", SKIPPED)
         self.orphans = Table(spark, f"{folder}/orphan_dumps", ORPHANS)
         self.totals = Table(spark, f"{folder}/run_totals", RUN_TOTALS)
@@ -40,9 +39,10 @@ class BackupTables:
         return self.totals.read().where(F.col("status") != "OK").count()
 
 
-def load_catalog(listings_folder: str, servers: DataFrame, folder: str) -> Table:
-    """Read the servers' text listings into the catalogue. A missing listing becomes an error row."""
-    catalog = BackupTables(servers.sparkSession, folder).catalog
+def load_catalog(listings_folder: str, servers: DataFrame, output: str) -> Table:
+    """Read text listings as the catalogue of the fleet in `output`; a missing one is an error."""
+    fleet = Fleet(servers.sparkSession, output)
+    catalog = fleet.loaded("db_catalog", "listed boolean", "error string")
     error = F.when(~F.col("listed"), "the server delivered no listing")
     catalog.replace(read_database_listings(listings_folder, servers).withColumn("error", error))
     return catalog

@@ -61,7 +61,7 @@ class ExportStore:
         self.published.upsert_newer(succeeded, "run", label=str(run))
 
     def restorable(self, databases: DataFrame) -> DataFrame:
-        """The `run` that each database would be restored from, if any, and the rows it would get."""
+        """The `run` that each database would be restored from, if any, and its number of rows."""
         counts = self.restore_all().groupBy(*DATABASE).agg(F.count("*").alias("n_rows"))
         runs = self.published.read().select(*DATABASE, "run")
         return totals_for(databases.select(*DATABASE), counts).join(runs, DATABASE, "left")

@@ -60,9 +60,7 @@ def run_retention(
     expired = expired_backups(listed, retention).withColumn("run", F.lit(run))
     tables.manifests.replace(expired, label=run)
     manifest = tables.manifests.read([run])
-    # An anti join would be moved before the `distinct`, and so shuffle every repeated row.
-    marked = listed.drop("content").distinct().join(manifest.select(*ENTRY, "run"), ENTRY, "left")
-    kept = marked.where(F.col("run").isNull())
+    kept = listed.drop("content").distinct().join(manifest, ENTRY, "left_anti")
     if not dry_run:
         tables.inventory.replace(kept, partitions=[_BACKUPS], label=run)
         kept = tables.inventory.read([_BACKUPS])

@@ -6,6 +6,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwarden.operators.sweep import classifier
+from fleetwarden.operators.sweep.sites import readable_php
 from fleetwarden.sources.store import Commits, Table
 
 SCORES = "server string, path string, split string, label boolean, score double"
@@ -38,7 +39,7 @@ def run_scoring(
 ) -> ScoringOutput:
     """Learn from the verdicts given before `test_from`, score all files, and test on the rest."""
     result = ScoringOutput(files.sparkSession, output)
-    php, labels = classifier.readable_php(files), classifier.file_labels(reviews, test_from)
+    php, labels = readable_php(files), classifier.file_labels(reviews, test_from)
     model = classifier.train_model(php, labels)
     if model is not None:
         result.save_model(model)

@@ -41,7 +41,8 @@ class TableExportStore(ExportStore):
             self.routines.replace(routines.withColumn("run", of_run), label=name)
         self.publish(run)
 
-        n_routines = self.routines.read([name]).groupBy(*DATABASE).agg(F.count("*").alias("n_routines"))
+        stored_routines = self.routines.read([name])
+        n_routines = stored_routines.groupBy(*DATABASE).agg(F.count("*").alias("n_routines"))
         per_database = outcomes.select(*DATABASE, "ok", "error").join(n_routines, DATABASE, "left")
         listed = self.tables.read([name])
         tableless = per_database.join(listed.select(*DATABASE).distinct(), DATABASE, "left_anti")
@@ -66,4 +67,5 @@ class TableExportStore(ExportStore):
         payloads = self.rows.read(run).where(is_wanted).select("payload")
         if table.schema is None:
             return payloads
-        return payloads.select(F.inline(F.array(F.from_json("payload", table.schema, JSON_OPTIONS))))
+        parsed = F.from_json("payload", table.schema, JSON_OPTIONS)
+        return payloads.select(parsed.alias("row")).select("row.*")

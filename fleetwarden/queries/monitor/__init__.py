@@ -38,7 +38,7 @@ def setting_monitor_run(
         as_of,
     )
     queued = tables.outbox.read().groupBy(*DOMAIN).agg(F.count("*").alias("n_messages"))
-    decided = tables.decisions.read().select(*DOMAIN, "raw_value", "prev_status", "status", "action")
+    decided = tables.decisions.read().drop("run", "run_at", "ts", "seq")
     return decided.join(queued, DOMAIN, "left").fillna(0, ["n_messages"])
 
 

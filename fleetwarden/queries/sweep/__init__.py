@@ -197,5 +197,5 @@ def malicious_php_scores(
 ) -> DataFrame:
     """A score from 0 to 1 for every readable PHP file, learned from analysts' verdicts."""
     fleet, output = Fleet(spark, data_dir), scratch_folder(spark, "scoring")
-    test_from = as_of - HELD_OUT_PERIOD
-    return run_scoring(fleet["file_entries"], fleet["file_reviews"], output, test_from).scores.read()
+    files, reviews = fleet["file_entries"], fleet["file_reviews"]
+    return run_scoring(files, reviews, output, as_of - HELD_OUT_PERIOD).scores.read()

@@ -1,11 +1,13 @@
 """The input tables of a fleet and their declared schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwarden.sources.folders import escape_glob
+from fleetwarden.sources.store import Table
 
 # The instant that ages and gaps are measured against where a caller names none.
 DEFAULT_AS_OF = datetime(2026, 4, 20, tzinfo=UTC)
@@ -37,19 +39,33 @@ SCHEMAS = {
         "payload string"
     ),
 }
+# The tables that have a loading job, with the column that each is partitioned by.
+LOADED = {"file_entries": None, "http_captures": "scan_id", "db_catalog": None}
 
 
 @dataclass(frozen=True)
 class Fleet:
-    """A folder that holds each table as `<name>.parquet`, a single file or a folder of files."""
+    """A folder that holds each table as `<name>.parquet`, a single file or a folder of files.
+
+    Where a loading job has stored a table in this folder, that is read instead.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in LOADED:
+            loaded = self.loaded(name)
+            if loaded.exists():
+                return loaded.read()
         path = f"{escape_glob(str(self.data_dir))}/{name}.parquet"
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    def loaded(self, name: str, *more_columns: str, key: Sequence[str] = ()) -> Table:
+        """The stored table that a loading job writes, with any columns that only it knows."""
+        path, schema = f"{self.data_dir}/{name}", ", ".join([SCHEMAS[name], *more_columns])
+        return Table(self.spark, path, schema, key=key, partition_by=LOADED[name])
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first; by default all new files at once."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

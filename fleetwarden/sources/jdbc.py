@@ -14,7 +14,7 @@ from logging import getLogger
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -53,7 +53,8 @@ class Dialect:
 
     def quoted(self, *names: str) -> str:
         """A qualified name that is safe to put into SQL."""
-        return ".".join(self.quote + n.replace(self.quote, self.quote * 2) + self.quote for n in names)
+        quote = self.quote
+        return ".".join(quote + name.replace(quote, quote * 2) + quote for name in names)
 
 
 MYSQL = Dialect(
@@ -108,7 +109,7 @@ class LiveServer:
 
 @dataclass(frozen=True)
 class DatabaseSource:
-    """All that an export needs. Without `schemas`, each table's schema is inferred from its rows."""
+    """All that an export needs. Without `schemas`, they are inferred from the rows."""
 
     servers: DataFrame
     catalog: DataFrame
@@ -163,13 +164,15 @@ class _Fetch:
         by_database = defaultdict(list)
         for table in found:
             by_database[table.db_name].append(table.table_name)
-        schemas = [s for db, names in by_database.items() for s in self._database(server, db, names)]
+        schemas = []
+        for db_name, table_names in by_database.items():
+            schemas += self._database(server, db_name, table_names)
         self.schemas.add(self.spark.createDataFrame(schemas, TABLE_SCHEMAS).coalesce(1))
 
     def _database(self, server: LiveServer, db_name: str, table_names: list[str]) -> list[tuple]:
         """Stage a database's rows and return its tables' schemas; if that fails, one null row."""
 
-        def as_rows(table_name: str, table: DataFrame, payload) -> DataFrame:
+        def as_rows(table_name: str, table: DataFrame, payload: Column) -> DataFrame:
             return table.select(
                 F.lit(server.name).alias("server"),
                 F.lit(db_name).alias("db_name"),

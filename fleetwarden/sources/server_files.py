@@ -55,11 +55,11 @@ def read_database_listings(folder: str, servers: DataFrame) -> DataFrame:
     A server without a listing gets one row with `listed` false, and one with an empty listing a
     row with `listed` true; `db_name` is null in both.
     """
-    lines = read_server_files(folder, servers).groupBy("server", "line").agg(F.count("*").alias("n"))
+    lines = read_server_files(folder, servers).groupBy("server", "line").count()
     line = F.col("line")
     # The title accounts for one occurrence of its text; a second one is a database of that name.
-    is_name = (line != "") & ((line != LISTING_TITLE) | (F.col("n") > 1))
-    named = lines.where(is_name).select("server", line.alias("db_name"), F.lit(True).alias("listed"))
+    is_name = (line != "") & ((line != LISTING_TITLE) | (F.col("count") > 1))
+    named = lines.where(is_name).selectExpr("server", "line as db_name", "true as listed")
     listings = lines.groupBy("server").agg(F.bool_or(is_name).alias("has_names"))
     nameless = (
         servers.join(listings, "server", "left")

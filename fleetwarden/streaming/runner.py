@@ -20,11 +20,11 @@ def start_stream(
     lies in `output`, because it and those labels are only valid together. Without `every`, the
     stream handles what has arrived and then ends.
     """
-    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, batch_id: apply(batch, f"batch{batch_id}"))
         .option("checkpointLocation", f"{output}/checkpoint")
-        .trigger(**trigger)
-        .start()
     )
+    if every is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()

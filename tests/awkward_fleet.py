@@ -7,6 +7,7 @@ from datetime import timedelta
 from itertools import count
 from random import Random
 
+from fleetwarden.functions.times import DAY
 from fleetwarden.operators.audit.requests import DEFAULT_PATHS
 from tests.support import NOW, ROOT
 
@@ -52,6 +53,7 @@ CODE = [
     "",
     "\r",
 ]
+PLUGINS = ["bad-slider", "bad.faq", "badxfaq", "Bad-slider", "x/bad.faq"]
 VERSIONS = ["2.6.9", "2.6.9.1", "\t2.6.10", "3", "02.06.09.00.1", "2.6.9.", "x", "1" + "0" * 30]
 SITE_DIRS = [
     "",
@@ -111,6 +113,8 @@ AGES = [
     timedelta(days=21000, seconds=0.5),
 ]
 
+BASES = ["https://shop.example", "HTTPS://A.example:8/x", "https://a.example?", "b.example/", "x"]
+EXTRA_PATHS = [None, [], ["/", None, "", "/more", "/more"], ["/a.js", "/cart/"]]
 STATUS_LINES = [
     "HTTP/1.1 200 OK",
     "HTTP/2 200",
@@ -233,12 +237,14 @@ def _file_entries(rng: Random) -> list[tuple]:
                 f"define( '{name}' ,'{rng.choice(['', *range(60)])}');\n"
                 for name in rng.choices(["DB_PASSWORD", "AUTH_KEY", "db_password"], k=3)
             )
-            add(server, f"{site}/wp-config.php", content=secrets + code(rng.choice([0, 0, 0, 1, 3])))
+            injected = code(rng.choice([0, 0, 0, 1, 3]))
+            add(server, f"{site}/wp-config.php", content=secrets + injected)
             for name in SITE_FILES:
                 add(server, f"{site}/{name}", content=code(1) if rng.random() < 0.04 else name)
             for name in rng.sample(ODD_SITE_FILES, rng.choice([0, 0, 2, 6])):
-                add(server, f"{site}/{name}", content=rng.choice([near_copy(), near_copy(), code(1)]))
-            for slug in rng.sample(["bad-slider", "bad.faq", "badxfaq", "Bad-slider", "x/bad.faq"], 2):
+                content = rng.choice([near_copy(), near_copy(), code(1)])
+                add(server, f"{site}/{name}", content=content)
+            for slug in rng.sample(PLUGINS, 2):
                 plugin = f"{site}/wp-content/plugins/{slug}"
                 parts = {
                     plugin: None,
@@ -274,12 +280,11 @@ def _scans(rng: Random) -> tuple[list[tuple], list[tuple]]:
         text += rng.choice(["", "", "Sbjs.init ( {a: 1, sec"])
         return rng.choice([None, text, *[text.rjust(n, "😀") for n in (499, 500, 500, 500, 600)]])
 
-    bases = ["https://shop.example", "HTTPS://A.example:8/x", "https://a.example?", "b.example/", "x"]
     for scan_id in ["scan-1", "scan-10", "scan-2", "Scan/ü 3", ""]:
         targets += [(next(ids), scan_id, nameless, None, "web") for nameless in (None, "", "/")]
-        for base in rng.sample(bases, 4):
+        for base in rng.sample(BASES, 4):
             for _ in range(rng.choice([0, 1, 1, 1, 1, 2, 2])):
-                extra = rng.choice([None, [], ["/", None, "", "/more", "/more"], ["/a.js", "/cart/"]])
+                extra = rng.choice(EXTRA_PATHS)
                 typed = base + ("/" if base.endswith("/") else rng.choice(["", "/"]))
                 targets.append((next(ids), scan_id, typed, extra, rng.choice(["web", "win", None])))
             is_bare = rng.random() < 0.15
@@ -324,7 +329,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "file_entries": entries,
         "file_reviews": [
-            (n, *entry[:2], NOW - timedelta(days=rng.randint(3, 6)), rng.choice([True, False, None]))
+            (n, *entry[:2], NOW - rng.randint(3, 6) * DAY, rng.choice([True, False, None]))
             for n, entry in enumerate(rng.choices(entries[:150], k=200))
         ],
         "scan_targets": targets,

@@ -62,7 +62,7 @@ def test_fewest_hops_in_a_graph_with_circles(spark):
 
 
 def test_a_very_deep_chain_is_followed_to_its_end(spark):
-    edges = spark.range(3000).selectExpr("string(id) as node", "string(id + 1) as neighbor", "0 as site")
+    edges = spark.range(3000).selectExpr("string(id) node", "string(id + 1) neighbor", "0 site")
     found = hops_from(edges.where("node = '0'"), edges, together_by=["site"])
     assert dict(rows_of(found)) == {str(n): n for n in range(3001)}
 

@@ -8,7 +8,8 @@ from tests.support import NOW, Stopped, frame, rows_of, stopping_before_commit_o
 
 
 def home(capture_id, scan_id, target, ok=True):
-    return (capture_id, scan_id, target, "GET", target + "/", NOW, ok, "HTTP/2 200", f"{capture_id}")
+    body = f"page {capture_id}"
+    return (capture_id, scan_id, target, "GET", target + "/", NOW, ok, "HTTP/2 200", body)
 
 
 def test_a_rerun_replaces_only_its_own_scan(spark, tmp_path):
@@ -43,7 +44,7 @@ def test_the_issue_register_goes_on_after_a_stop(spark, tmp_path):
     history = ["FAIL", "PASS", None, "FAIL", "FAIL", "WARN", "PASS"]
     rows = [(f"s{n}", "a", "reachable", "PASS" if s else "ERROR") for n, s in enumerate(history)]
     rows += [(f"s{n}", "a", "server", s) for n, s in enumerate(history) if s]
-    findings = spark.createDataFrame(rows, "scan_id string, target string, rule string, severity string")
+    findings = spark.createDataFrame(rows, ["scan_id", "target", "rule", "severity"])
 
     register = update_issue_register(findings.where("scan_id <= 's3'"), tmp_path)
     reopened = [("a", "server", "s0", "s3", 2, 1, "OPEN", None)]

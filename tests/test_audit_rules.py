@@ -72,7 +72,7 @@ CASES = {
     "not found": (cart("HTTP/2 404"), "cache_sensitive", 5, "INFO", "INFO"),
     "forbidden": (cart("HTTP/2 403"), "cache_sensitive", 5, "WARN", "FAIL"),
     "not captured": ({("HEAD", "/cart/"): None}, "cache_sensitive", 5, "FAIL", "FAIL"),
-    "public not found": ({("HEAD", "/shop/"): reply("HTTP/2 404")}, "cache_public", 4, "WARN", "WARN"),
+    "no shop": ({("HEAD", "/shop/"): reply("HTTP/2 404")}, "cache_public", 4, "WARN", "WARN"),
     "report only": (
         home("Content-Security-Policy-Report-Only: x", "Referrer-Policy:"),
         *("security_header", 0, *["WARN WARN WARN WARN PASS WARN"] * 2),
@@ -134,7 +134,8 @@ def findings(spark):
 def test_severities(findings, case):
     _, rule, path_ord, *expected = CASES[case]
     for profile, severities in zip(("standard", "windows"), expected, strict=True):
-        found = [f for f in findings[profile] if (f.target, f.rule, f.path_ord) == (case, rule, path_ord)]
+        of_site = [f for f in findings[profile] if f.target == case]
+        found = [f for f in of_site if (f.rule, f.path_ord) == (rule, path_ord)]
         assert [f.severity for f in sorted(found, key=lambda f: f.ord)] == severities.split()
 
 

@@ -41,6 +41,8 @@ def run(spark, tmp_path, capsys):
         ("audit {io} --profile windows --scan s1", 1, "passed False: 1"),
         ("sweep {io}", 1, "verdict ACTIVELY COMPROMISED: 1"),
         ("monitor {io}", 0, "action ALERT: 1"),
+        ("worklist {io}", 0, "action RESTORE_CONFIG: 1"),
+        ("replay {io}", 0, ""),
         ("snapshot {io}", 0, "link BOTH: 1"),
         ("retention {io} --as-of 2026-04-20 --days 30 --dry-run", 0, "outcome EXPIRED: 1"),
         ("retention {io} --as-of 2026-04-20 --refresh", 0, "outcome NOTHING_EXPIRED: 1"),
@@ -61,6 +63,16 @@ def test_a_backup_can_be_restored(spark, run, tmp_path):
     assert rows_of(restored) == [("web", "shop", "t", 1, NOW, "{}")]
 
 
+def test_a_listed_tree_is_what_the_next_sweep_reads(run, tmp_path):
+    site = tmp_path / "mount/vhosts/b"
+    (site / "wp-content/plugins/sp-faq/wpos-analytics").mkdir(parents=True)
+    (site / "wp-config.php").touch()
+    (tmp_path / "roots.csv").write_text(f"server,root,prefix\nweb,{tmp_path}/mount,/var/www/\n")
+    run("inventory --roots {tmp}/roots.csv --output {data}")
+    status, output = run("sweep {io} --known-threats")
+    assert (status, output.splitlines()[1:]) == (0, ["verdict BACKDOOR PRESENT: 1"])
+
+
 @pytest.mark.parametrize("days", ["-1", "1.5", "many"])
 def test_wrong_days_are_refused(run, days):
     with pytest.raises(SystemExit) as refusal:

@@ -55,7 +55,8 @@ def test_config_size_quantiles_are_within_one_percent_of_rank(spark, data_dir):
         sizes = sorted(groups[level, server])
         assert (n, n_over_limit) == (len(sizes), sum(size > 8000 for size in sizes))
         for q, value in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert value in sizes[max(math.floor((q - 0.01) * n) - 1, 0) : math.ceil((q + 0.01) * n)]
+            first, last = max(math.floor((q - 0.01) * n), 1), math.ceil((q + 0.01) * n)
+            assert value in sizes[first - 1 : last]
 
 
 def test_near_copies_are_those_that_comparing_all_pairs_finds(spark, data_dir):
@@ -69,8 +70,9 @@ def test_clusters_explain_much_of_how_profiles_differ(spark, data_dir):
     failed = defaultdict(set)
     for row in exact("audit_findings", data_dir):
         if row["severity"] != "ERROR":
-            failed[row["target"], row["scan_id"]].update([row["rule"]] * (row["severity"] == "FAIL"))
-    latest = {target: (scan, " ".join(sorted(failed[target, scan]))) for target, scan in sorted(failed)}
+            rules = failed[row["target"], row["scan_id"]]
+            rules |= {row["rule"]} if row["severity"] == "FAIL" else set()
+    latest = {site: (scan, " ".join(sorted(failed[site, scan]))) for site, scan in sorted(failed)}
     result = audit.audit_profile_clusters(spark, data_dir).toPandas()
     assert sorted(zip(result.target, zip(result.scan_id, result.profile))) == sorted(latest.items())
 
@@ -125,7 +127,7 @@ def test_sites_with_planted_files_rank_first(spark, tmp_path):
     sites[0] |= {"wp-content/uploads/.x.php": "x", "wp-admin/b.php": "function a() { odd(); }"}
     sites[1] |= {"helper.php": None}
     sites[2] |= {"wp-comments-posts.php": "x"}
-    files = [file(f"{ROOT}/{n}/{name}", text) for n, s in enumerate(sites) for name, text in s.items()]
+    files = [file(f"{ROOT}/{n}/{name}", s[name]) for n, s in enumerate(sites) for name in s]
     data_dir = write_fleet(tmp_path, file_entries=files * 2, fleet_servers=[LINUX])
     ranking = rows_of(sweep.unusual_site_ranking(spark, data_dir), "rank", "site_dir", "reasons")
     assert ranking[:2] == [

@@ -50,7 +50,8 @@ def server_with(spark, tmp_path):
 
 
 def test_live_tables_come_back_with_their_own_types(spark, server_with, tmp_path):
-    windows, linux = server_with("win", "windows", CONTENT), server_with("web", "linux", CONTENT[2:4])
+    windows = server_with("win", "windows", CONTENT)
+    linux = server_with("web", "linux", CONTENT[2:4])
     down = LiveServer("down", "linux", {"url": "jdbc:derby:memory:missing"}, DERBY)
     source = fetch_databases(spark, [windows, linux, down], NOW)
     store = TableExportStore(spark, tmp_path / "exports")
@@ -63,14 +64,16 @@ def test_live_tables_come_back_with_their_own_types(spark, server_with, tmp_path
         ("win", "shop", "empty", 0, 1, True),
     ]
     assert source.catalog.where("server = 'down'").isEmpty()
-    live, restored = windows.read_table(spark, "shop", ORDERS), store.restore_table("win", "shop", ORDERS)
+    live = windows.read_table(spark, "shop", ORDERS)
+    restored = store.restore_table("win", "shop", ORDERS)
     assert restored.dtypes == live.dtypes
     assert rows_of(restored) == rows_of(live)
     assert store.restore_table("web", "shop", "empty").dtypes == [("flag", "boolean")]
 
 
 def test_a_large_table_is_read_in_ranges_without_losing_rows(spark, server_with):
-    table = server_with("web", "linux", CONTENT[:2]).read_table(spark, "shop", ORDERS, rows_per_task=1)
+    server = server_with("web", "linux", CONTENT[:2])
+    table = server.read_table(spark, "shop", ORDERS, rows_per_task=1)
     assert table.rdd.getNumPartitions() > 1
     assert rows_of(table, "id", "total") == [(None, 0), (1, Decimal("9.95")), (50, None)]
 

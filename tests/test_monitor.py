@@ -23,7 +23,8 @@ WATCHLIST = [
 
 
 def polls_of(domain, values, first_seq=1):
-    return [(n, "web", domain, NOW - (99 - n) * QUARTER, v) for n, v in enumerate(values, first_seq)]
+    numbered = enumerate(values, first_seq)
+    return [(seq, "web", domain, NOW - (99 - seq) * QUARTER, value) for seq, value in numbered]
 
 
 def test_transitions(spark):
@@ -126,4 +127,7 @@ def test_a_snapshot_replaces_only_its_date(spark, tmp_path):
     for day, name in [(1, "first"), (2, "wrong"), (2, "second")]:
         domains = frame(spark, "panel_domains", [("web", 1, name)])
         table = snapshot_panels(domains, hosting, tmp_path, date(2026, 4, day))
-    assert rows_of(table.read(), "name", "link") == [("first", "NO_HOSTING"), ("second", "NO_HOSTING")]
+    assert rows_of(table.read(), "name", "link") == [
+        ("first", "NO_HOSTING"),
+        ("second", "NO_HOSTING"),
+    ]

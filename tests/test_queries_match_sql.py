@@ -22,7 +22,9 @@ DIFFERENTLY_NAMED = [
     (backups.export_databases, "export_outcomes", ["error"]),
     (backups.backup_retention_run, "retention_summary", []),
 ]
-SAME_NAME = [(query, name, []) for name, query in all_queries().items() if name in statement_names()]
+SAME_NAME = [
+    (query, name, []) for name, query in all_queries().items() if name in statement_names()
+]
 each_query = pytest.mark.parametrize(
     ("query", "name", "free"),
     [pytest.param(*case, id=case[0].__name__) for case in SAME_NAME + DIFFERENTLY_NAMED],

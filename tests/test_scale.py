@@ -70,4 +70,5 @@ def test_a_domain_with_a_long_history_is_ordered_by_many_tasks(crowded):
     )
     numbered = timeline().running(polls, "n", "sum", F.lit(1))
     assert largest_share(numbered.where("n > 0")) < 1 / 6
-    assert rows_of(numbered.where("domain = -1"), "seq", "n") == [(3 * n, n + 1) for n in range(10_000)]
+    expected = [(3 * n, n + 1) for n in range(10_000)]
+    assert rows_of(numbered.where("domain = -1"), "seq", "n") == expected

@@ -39,7 +39,8 @@ def test_any_value_can_name_a_partition(spark, tmp_path, rows):
     areas = ["", "..", "A", "a", "a/b=c", "é" * 300]
     table.replace(rows(*[(area, "x", 1) for area in areas]))
     table.replace(rows(("A", "x", 2)), partitions=table.partitions_of(rows(("..", "x", 0))))
-    assert dict(rows_of(table.read(), "area", "n")) == {"": 1, "A": 2, "a": 1, "a/b=c": 1, "é" * 300: 1}
+    expected = {"": 1, "A": 2, "a": 1, "a/b=c": 1, "é" * 300: 1}
+    assert dict(rows_of(table.read(), "area", "n")) == expected
 
 
 def test_a_labelled_write_happens_once(spark, tmp_path, rows):

@@ -1,7 +1,5 @@
 """Streams give the batch result wherever they are cut, stopped and started again."""
 
-from random import Random
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -24,12 +22,13 @@ from tests.support import (
 
 
 class Feed:
-    """The awkward fleet, with one table arriving in three overlapping deliveries."""
+    """The awkward fleet, with one of its shuffled tables arriving in overlapping deliveries."""
 
     def __init__(self, spark, folder, table, in_order=False):
         tables = awkward_tables(seed=2)
         rows = tables.pop(table)
-        rows = sorted(rows, key=lambda row: row[0]) if in_order else Random(1).sample(rows, len(rows))
+        if in_order:
+            rows.sort(key=lambda row: row[0])
         third = len(rows) // 3
         self._deliveries = [rows[:third], rows[third - 20 : 2 * third], rows[2 * third - 20 :]]
         self._folder, self._table = folder / "data", table
