@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fleetwarden.functions.http import url_host
 from fleetwarden.functions.paths import child, explode_ancestors, parent, relative_to
 from fleetwarden.functions.text import ascii_lower
-from fleetwarden.operators.audit.requests import AUDIT
 from fleetwarden.operators.keyed import latest, lookup_join, totals_for
 from fleetwarden.operators.monitor.polls import DISABLED, DOMAIN
 from fleetwarden.operators.sweep.sites import is_file, with_vhosts_root
@@ -46,7 +45,6 @@ def server_scorecard(
     *,
     sites: DataFrame,
     audits: DataFrame,
-    compliance: DataFrame,
     settings: DataFrame,
     coverage: DataFrame,
     expired: DataFrame,
@@ -54,13 +52,13 @@ def server_scorecard(
 ) -> DataFrame:
     """One row per server with what each check found wrong there.
 
-    The inputs are stacked and summed in one aggregation instead of being joined one by one.
+    `audits` holds each target's latest audit with its `server` and `passed`. The inputs are stacked
+    and summed in one aggregation instead of being joined one by one.
     """
-    current = latest(audits.select(*AUDIT, "server"), ["target"], "scan_id").join(compliance, AUDIT)
     deletable = expired.select("server", "size_bytes").union(orphans.select("server", "size_bytes"))
     contributions = {
         "n_compromised": (sites.where("compromised"), F.lit(1)),
-        "n_failing_targets": (current.where(~F.col("passed")), F.lit(1)),
+        "n_failing_targets": (audits.where(~F.col("passed")), F.lit(1)),
         "n_disabled": (settings.where(F.col("status") == DISABLED), F.lit(1)),
         "n_unprotected_dbs": (coverage.where(F.col("state") != "FRESH"), F.lit(1)),
         "reclaimable_bytes": (deletable, F.col("size_bytes")),

@@ -10,6 +10,7 @@ no more elements than either has left from their first shared one.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,28 +51,41 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _verified(probes: DataFrame, offers: DataFrame, known: DataFrame, bar: Fraction) -> DataFrame:
-    """The best partner at or above the bar that each probe finds among the offered prefixes."""
-    both_sizes = F.col("size") + F.col("partner_size")
-    at_most = F.least("left", "partner_left")
-    pairs = (
-        lookup_join(_prefixes(probes, bar), offers, ["element"], spread_by=["id"])
-        .where(_reaches(at_most, both_sizes - at_most, bar))
-        .select("id", "partner")
-        .distinct()
-    )
-    own = probes.select("id", "size", F.col("ordered.element").alias("elements"))
-    theirs = known.selectExpr("id as partner", "size as partner_size", "ordered.element as others")
-    pairs = lookup_join(pairs, own, ["id"], spread_by=["partner"])
-    pairs = lookup_join(pairs, theirs, ["partner"], spread_by=["id"])
+def _qualifies(shared: Column, threshold: Fraction) -> Column:
+    """Whether a set and its partner are similar enough if they share that many elements."""
+    return _reaches(shared, F.col("size") + F.col("partner_size") - shared, threshold)
+
+
+def _candidates(probes: DataFrame, offers: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of `id` and `partner` that the position filter leaves.
+
+    The filter depends only on an offer's shape, so it is applied to the distinct shapes. A set that
+    just misses a large family then costs a few comparisons and not one per member.
+    """
+    shape = ["element", "partner_size", "partner_left"]
+    shapes = offers.select(*shape).distinct()
+    met = lookup_join(_prefixes(probes, threshold), shapes, ["element"], spread_by=["id"])
+    promising = met.where(_qualifies(F.least("left", "partner_left"), threshold))
+    pairs = lookup_join(promising, offers, shape, spread_by=["id"])
+    return pairs.select("id", "partner").distinct()
+
+
+def _best_verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's most similar candidate, if that one is similar enough."""
+    columns = sets.select("is_known", "id", "size", F.col("ordered.element").alias("elements"))
+    own = columns.where(~F.col("is_known")).drop("is_known")
+    theirs = columns.where("is_known").drop("is_known").toDF("partner", "partner_size", "others")
+    pairs = lookup_join(pairs.join(own, "id"), theirs, ["partner"], spread_by=["id"])
     shared = F.col("shared")
-    best = F.struct((shared / (both_sizes - shared)).alias("similarity"), "partner")
+    similarity = shared / (F.col("size") + F.col("partner_size") - shared)
+    best = F.struct(similarity.alias("similarity"), "partner", "shared", "size", "partner_size")
     return (
         pairs.withColumn("shared", F.size(F.array_intersect("elements", "others")))
-        .where(_reaches(shared, both_sizes - shared, bar))
         .groupBy("id")
         .agg(F.max(best).alias("best"))
-        .select("id", "best.partner", "best.similarity")
+        .select("id", "best.*")
+        .where(_qualifies(shared, threshold))
+        .select("id", "partner", "similarity")
     )
 
 
@@ -82,20 +96,19 @@ def similar_partners(sets: DataFrame, threshold: Fraction, widening: int = WIDEN
     `partner` and their true `similarity`. No set that has such a partner is missed.
     """
     sets = materialize(_in_rarest_first_order(sets, threshold), "ordered-sets")
-    known, probes = sets.where("is_known"), sets.where(~F.col("is_known"))
     # A hash gives each known set a place in the queue for an element, so no queue is ever sorted.
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40) * F.col("n_known")
-    offers = _prefixes(known, threshold).select(
+    offers = _prefixes(sets.where("is_known"), threshold).select(
         "element",
         F.col("id").alias("partner"),
         F.col("size").alias("partner_size"),
         F.col("left").alias("partner_left"),
         F.ceil(F.log(float(widening), F.greatest(place / FIRST_OFFER, F.lit(1)))).alias("turn"),
     )
-    found = None
+    offers = materialize(offers, "offers")
+    unmatched, found = sets.where(~F.col("is_known")), []
     for turn in range((offers.agg(F.max("turn")).first()[0] or 0) + 1):
-        open_probes = probes if found is None else probes.join(found, "id", "left_anti")
-        matched = _verified(open_probes, offers.where(F.col("turn") == turn), known, threshold)
-        matched = materialize(matched, "partners")
-        found = matched if found is None else found.unionByName(matched)
-    return found
+        pairs = _candidates(unmatched, offers.where(F.col("turn") == turn), threshold)
+        found.append(materialize(_best_verified(pairs, sets, threshold), "partners"))
+        unmatched = unmatched.join(found[-1], "id", "left_anti")
+    return reduce(DataFrame.unionByName, found)

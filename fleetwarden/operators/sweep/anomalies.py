@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.paths import base_name, parent, relative_to
-from fleetwarden.functions.text import fingerprint, first_match, shingles, tokens
+from fleetwarden.functions.text import fingerprint, shingles, tokens
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.operators.similarity import similar_partners
 from fleetwarden.operators.sweep.sites import ENTRY, SITE, in_sites, is_php_file, readable_php

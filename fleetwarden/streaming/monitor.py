@@ -37,6 +37,7 @@ def monitor_polls(
 
     Polls must arrive in order of `seq`; repeats do no harm. State never expires. It is saved last,
     so a batch that is replayed after a stop still finds the changes that it has not yet written.
+    The watchlist is the one at the start; restart the stream to pick up a new one.
     """
     tables = MonitorTables(polls.sparkSession, output)
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from fleetwarden.session import build_session
 from tests.awkward_fleet import awkward_tables
-from tests.support import settings, write_fleet
+from tests.support import LIKE_A_CLUSTER, settings, write_fleet
 
 
 @pytest.fixture(scope="session")
@@ -44,14 +44,6 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def like_a_cluster(spark) -> Iterator[None]:
-    """No table counts as small, no partitions are merged, and the clock is not on UTC."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-        },
-    ):
+    """Run a test with the plans that large data would get."""
+    with settings(spark, LIKE_A_CLUSTER):
         yield

@@ -20,6 +20,14 @@ ROOT = "/var/www/vhosts"
 LINUX = ("web", "linux", ROOT, "/dumps")
 WINDOWS = ("win", "windows", "C:/vhosts", "C:/dumps")
 
+# No table counts as small, no partitions are merged, and the clock is not on UTC.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),

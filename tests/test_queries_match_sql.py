@@ -1,42 +1,58 @@
-"""Every query whose result SQL can state is compared with that statement."""
+"""Every query whose result SQL can state is compared with that statement, on two fleets."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from fleetwarden.queries import audit, backups, monitor, sweep
 from fleetwarden.queries.catalog import all_queries
 from fleetwarden.queries.statements import statement, statement_names
-from tests.support import assert_matches_sql
-
-# Queries whose statement has another name, with the columns whose wording is free.
-DIFFERENTLY_NAMED = [
-    (audit.http_audit, "audit_findings", ["advice"]),
-    (audit.compliance_summary_stream, "compliance_summary", []),
-    (sweep.compromise_sweep, "site_verdicts", []),
-    (sweep.site_verdicts_stream, "site_verdicts", []),
-    (sweep.site_report, "report_sections", ["advice"]),
-    (monitor.setting_transitions_stream, "on_time_transitions", []),
-    (monitor.alert_outbox, "replayed_messages", ["alert_id", "body"]),
-    (monitor.alert_outbox_stream, "streamed_messages", ["alert_id"]),
-    (monitor.poll_health_stream, "hourly_poll_health", []),
-    (backups.database_backup_run, "backup_summary", []),
-    (backups.export_databases, "export_outcomes", ["error"]),
-    (backups.backup_retention_run, "retention_summary", []),
-]
-SAME_NAME = [
-    (query, name, []) for name, query in all_queries().items() if name in statement_names()
-]
-each_query = pytest.mark.parametrize(
-    ("query", "name", "free"),
-    [pytest.param(*case, id=case[0].__name__) for case in SAME_NAME + DIFFERENTLY_NAMED],
-)
-
-
-@each_query
-def test_on_the_sample_fleet(spark, sample_dir, query, name, free):
-    assert assert_matches_sql(query(spark, sample_dir), statement(name), sample_dir, free) > 0
-
-
-@each_query
-@pytest.mark.usefixtures("like_a_cluster")
-def test_on_edge_cases(spark, awkward_dir, query, name, free):
-    assert assert_matches_sql(query(spark, awkward_dir), statement(name), awkward_dir, free) > 0
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql
+
+QUERIES = all_queries()
+STATEMENTS = {name: name for name in statement_names() if name in QUERIES} | {
+    "http_audit": "audit_findings",
+    "compliance_summary_stream": "compliance_summary",
+    "compromise_sweep": "site_verdicts",
+    "site_verdicts_stream": "site_verdicts",
+    "site_report": "report_sections",
+    "setting_transitions_stream": "on_time_transitions",
+    "alert_outbox": "replayed_messages",
+    "alert_outbox_stream": "streamed_messages",
+    "poll_health_stream": "hourly_poll_health",
+    "database_backup_run": "backup_summary",
+    "export_databases": "export_outcomes",
+    "backup_retention_run": "retention_summary",
+}
+FREELY_WORDED = {
+    "http_audit": ["advice"],
+    "site_report": ["advice"],
+    "alert_outbox": ["alert_id", "body"],
+    "alert_outbox_stream": ["alert_id"],
+    "export_databases": ["error"],
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, run side by side because one alone keeps a single core busy."""
+    cluster = spark.newSession()
+    for key, value in LIKE_A_CLUSTER.items():
+        cluster.conf.set(key, value)
+    fleets = {"sample": (spark, sample_dir), "edge_cases": (cluster, awkward_dir)}
+
+    def compare(name, fleet):
+        session, data_dir = fleets[fleet]
+        result, sql = QUERIES[name](session, data_dir), statement(STATEMENTS[name])
+        return assert_matches_sql(result, sql, data_dir, FREELY_WORDED.get(name, ()))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("fleet", ["sample", "edge_cases"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(request, comparisons, name, fleet):
+    n_rows = comparisons[request.node.name].result()
+    assert n_rows > 0, f"{name} has no rows on the {fleet} fleet, so nothing was compared"
