@@ -1,6 +1,6 @@
 """The command line: one subcommand per job, each reading a fleet folder and writing an output one.
 
-The exit status is 0 if all is well, 1 if the job found trouble, and 2 for a wrong command line.
+The exit status is 0 if all is well, 1 if the job failed or found trouble, and 2 for wrong options.
 """
 
 import argparse
@@ -26,7 +26,7 @@ from fleetwarden.plans.table_exports import TableExportStore
 from fleetwarden.queries.catalog import all_queries
 from fleetwarden.session import build_session
 from fleetwarden.sources.fleet import Fleet
-from fleetwarden.sources.jdbc import LiveServer, fetch_databases
+from fleetwarden.sources.jdbc import LiveServer, fetch_databases, fetch_panel_tables
 from fleetwarden.streaming.audit import track_compliance
 from fleetwarden.streaming.monitor import monitor_polls, track_poll_health
 from fleetwarden.streaming.sweep import track_verdicts
@@ -46,6 +46,13 @@ def _whole_number(text: str) -> int:
     return int(text)
 
 
+def _live_servers(path: str) -> list[LiveServer]:
+    try:
+        return [LiveServer(**server) for server in json.loads(Path(path).read_text())]
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _option(flag: str, purpose: str, **settings) -> tuple[str, dict]:
     return flag, {"help": purpose, **settings}
 
@@ -54,6 +61,9 @@ DATA = _option("--data", "the folder of the fleet's tables", required=True)
 OUTPUT = _option("--output", "the folder of the job's results and state", required=True)
 AS_OF = _option("--as-of", "the time of the run in ISO form; by default now", type=_moment)
 PROFILE = _option("--profile", "the rule profile", choices=PROFILES, default="standard")
+SERVERS = _option(
+    "--servers", "a JSON list of name, platform and JDBC options", type=_live_servers, required=True
+)
 THREATS = _option(
     "--known-threats", "use the built-in indicators, not the threat list", action="store_true"
 )
@@ -83,7 +93,9 @@ def _print_counts(rows: DataFrame, column: str) -> dict:
 
 @_job(
     "audit",
-    *(DATA, OUTPUT, PROFILE),
+    DATA,
+    OUTPUT,
+    PROFILE,
     _option("--scan", "audit only this scan; may be repeated", action="append"),
 )
 def _audit(spark: SparkSession, args: Namespace) -> bool:
@@ -136,7 +148,8 @@ def _worklist(spark: SparkSession, args: Namespace) -> None:
 
 @_job(
     "score",
-    *(DATA, OUTPUT),
+    DATA,
+    OUTPUT,
     _option("--test-from", "hold out verdicts given from then on", type=_moment, required=True),
 )
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -175,6 +188,20 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
     _print_counts(table.read([day.isoformat()]), "link")
 
 
+@_job(
+    "live-snapshot",
+    SERVERS,
+    OUTPUT,
+    AS_OF,
+    _option("--database", "the control panel's database", required=True),
+)
+def _live_snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Store the day's snapshot straight from the control panels' MySQL servers."""
+    tables, day = fetch_panel_tables(spark, args.servers, args.database), args.as_of.date()
+    snapshots = monitor.snapshot_panels(*tables, args.output, day)
+    _print_counts(snapshots.read([day.isoformat()]), "link")
+
+
 @_job("catalog", DATA, OUTPUT, _option("--listings", "the folder of listings", required=True))
 def _catalog(spark: SparkSession, args: Namespace) -> bool:
     """Read the servers' database listings. Trouble: a listing is missing."""
@@ -197,15 +224,10 @@ def _backup(spark: SparkSession, args: Namespace) -> bool:
     return tables.servers_in_trouble() > 0
 
 
-@_job(
-    "live-backup",
-    *(OUTPUT, AS_OF),
-    _option("--servers", "a JSON list of name, platform and options", type=Path, required=True),
-)
+@_job("live-backup", SERVERS, OUTPUT, AS_OF)
 def _live_backup(spark: SparkSession, args: Namespace) -> bool:
     """Export the databases of live MySQL servers. Trouble: a failed export or listing."""
-    servers = [LiveServer(**server) for server in json.loads(args.servers.read_text())]
-    source = fetch_databases(spark, servers, args.as_of)
+    source = fetch_databases(spark, args.servers, args.as_of)
     tables = TableExportStore(spark, args.output).export_tables(source, _run_number(args.as_of))
     unlisted = source.servers.join(source.catalog, "server", "left_anti").count()
     print("servers without a listing:", unlisted)
@@ -229,17 +251,16 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 
 @_job(
     "retention",
-    *(DATA, OUTPUT, AS_OF),
+    DATA,
+    OUTPUT,
+    AS_OF,
     _option("--days", "keep backups for this many whole days", type=_whole_number, default=365),
     _option("--root", "the folder of the vhosts", default=VHOSTS_ROOT),
     _option("--dry-run", "write the manifest and change nothing else", action="store_true"),
-    _option("--refresh", "take a new copy of the inventory first", action="store_true"),
 )
 def _retention(spark: SparkSession, args: Namespace) -> None:
     """Write the deletion manifest of expired site backups."""
     fleet = Fleet(spark, args.data)
-    if args.refresh:
-        retention.store_inventory(fleet["file_entries"], args.output)
     policy = Retention(args.as_of, args.days, args.root)
     inputs = fleet["file_entries"], fleet["fleet_servers"]
     _print_counts(retention.run_retention(*inputs, args.output, policy, args.dry_run), "outcome")
@@ -254,7 +275,10 @@ def _scorecard(spark: SparkSession, args: Namespace) -> None:
 @_job(
     "stream",
     _option("name", "what to keep current", choices=["alerts", "health", "compliance", "verdicts"]),
-    *(DATA, OUTPUT, PROFILE, THREATS),
+    DATA,
+    OUTPUT,
+    PROFILE,
+    THREATS,
     _option("--every", "seconds between batches; without it, catch up and end", type=float),
     _option("--files-per-batch", "the most new files in one batch", type=_whole_number),
 )
@@ -282,7 +306,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 @_job(
     "query",
     _option("name", "one of: %(choices)s", choices=all_queries(), metavar="NAME"),
-    *(DATA, AS_OF),
+    DATA,
+    AS_OF,
     _option("--output", "a new folder for all rows, as Parquet; without it, show the first"),
 )
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -1,6 +1,6 @@
 """Findings followed from scan to scan. Unreachable audits say nothing and are left out."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwarden.operators.audit.checks import ERROR, FAIL
@@ -68,7 +68,7 @@ def advance_issues(register: DataFrame, scan: DataFrame) -> DataFrame:
     is_news = F.col("last_scan").isNull() | (scan_id > F.coalesce("closed_scan", "last_scan"))
     failing = scan.select("target", F.explode("failures").alias("rule", "n_fail"))
 
-    def counted(name, condition):
+    def counted(name: str, condition: Column) -> Column:
         return (F.coalesce(name, F.lit(0)) + condition.cast("bigint")).alias(name)
 
     return (

@@ -9,7 +9,7 @@ from fleetwarden.functions import ColumnOrName
 
 # For a lookup side that is tiny next to the rows, such as one row per server.
 MANY_SALTS = 32
-# For a lookup side that may be nearly as long as the rows, where each copy of it costs.
+# For a lookup side that grows with the rows, so that each copy of it costs.
 FEW_SALTS = 8
 
 
@@ -41,15 +41,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows that may crowd on one key with a table that has few rows per key.
 
-    A lookup of a checked, small size is broadcast. Any other is repeated once per salt, and each
-    row picks its salt by a hash of `spread_by`, which a retried task repeats exactly. Salting also
-    gives the join shuffles of its own, and adaptive execution splits a partition that is still too
-    large only if the join shares its partitioning with no aggregation before or after it.
+    A side of a checked, small size is broadcast. Otherwise the lookup is repeated once per salt,
+    and each row picks its salt by a hash of `spread_by`, which a retried task repeats exactly.
+    Salting also gives the join shuffles of its own. That lets adaptive execution split a partition
+    that is still too large, which it does not do if an aggregation shares the partitioning.
 
     `how` is any join type that keeps no unmatched lookup rows.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if how == "inner" and fits_broadcast(rows):
+        return F.broadcast(rows).join(lookup, list(on))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")

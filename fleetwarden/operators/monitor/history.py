@@ -21,8 +21,9 @@ from fleetwarden.operators.monitor.polls import (
     DOMAIN,
     ENABLED,
     POLL,
+    TIMELINE,
+    in_slices,
     rejected_polls,
-    timeline,
     valid_polls,
     validate_polls,
 )
@@ -34,8 +35,7 @@ def disabled_periods(polls: DataFrame) -> DataFrame:
     """Every stretch of disabled polls. Those that share their next enabled poll form one."""
     enabled_at = F.when(F.col("status") == ENABLED, F.struct("ts", "seq"))
     periods = (
-        timeline()
-        .running(valid_polls(polls), "end", "min", enabled_at, backwards=True)
+        TIMELINE.running(in_slices(valid_polls(polls)), "end", "min", enabled_at, backwards=True)
         .where(F.col("status") == DISABLED)
         .groupBy(*DOMAIN, "end")
         .agg(

@@ -4,22 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.times import HOUR, time_slice
-from fleetwarden.operators.keyed import latest, lookup_join
+from fleetwarden.operators.keyed import latest
 from fleetwarden.operators.ordered import ChunkedOrder
 
 DOMAIN = ["server", "domain"]
 POLL = ["seq", *DOMAIN, "ts"]
+TRANSITION = [*POLL, "prev_status", "status", "action"]
 
 ENABLED, DISABLED, UNKNOWN = "enabled", "disabled", "unknown"
 ALERT, RESOLVED = "ALERT", "RESOLVED"
 
-# The most of one domain's history that a single task has to sort.
-_HISTORY_SLICE = 2 * HOUR
+# Each domain's polls in the order in which they were read. No task sorts more than a slice of it.
+TIMELINE = ChunkedOrder(DOMAIN, ["ts", "seq"], chunk="slice")
+_SLICE_WIDTH = 2 * HOUR
+_BEFORE_ANY_SEQ = -(1 << 63)
 
 
-def timeline() -> ChunkedOrder:
-    """Each domain's polls in the order in which they were read."""
-    return ChunkedOrder(DOMAIN, ["ts", "seq"], time_slice("ts", _HISTORY_SLICE))
+def in_slices(polls: DataFrame) -> DataFrame:
+    """Add the column by which the `TIMELINE` is cut."""
+    return polls.withColumn(TIMELINE.chunk, time_slice("ts", _SLICE_WIDTH))
 
 
 def status_of(raw_value: Column) -> Column:
@@ -65,23 +68,10 @@ def latest_state(polls: DataFrame) -> DataFrame:
     return latest(_with_status(polls), DOMAIN, "ts", "seq").select(*DOMAIN, "status", "ts", "seq")
 
 
-def after_state(valid: DataFrame, state: DataFrame) -> DataFrame:
-    """The valid polls that follow their domain's stored state, with that as `stored_status`."""
-    stored = state.select(
-        *DOMAIN, F.col("status").alias("stored_status"), F.struct("ts", "seq").alias("stored_at")
-    )
-    return (
-        lookup_join(valid, stored, DOMAIN, "left", spread_by=["seq"])
-        .where(F.col("stored_at").isNull() | (F.struct("ts", "seq") > F.col("stored_at")))
-        .drop("stored_at")
-    )
-
-
-def _transitions(valid: DataFrame, status_before: Column) -> DataFrame:
+def _transitions(sliced: DataFrame) -> DataFrame:
     return (
-        timeline()
-        .changes(valid, "status", "prev_status")
-        .select(*POLL, F.coalesce("prev_status", status_before).alias("prev_status"), "status")
+        TIMELINE.changes(sliced, "status", "prev_status")
+        .fillna({"prev_status": UNKNOWN})
         .withColumn("action", action_for(F.col("prev_status"), F.col("status")))
         .where(F.col("action").isNotNull())
     )
@@ -89,16 +79,19 @@ def _transitions(valid: DataFrame, status_before: Column) -> DataFrame:
 
 def setting_transitions(polls: DataFrame) -> DataFrame:
     """Replay a whole history: every ALERT and RESOLVED, with late polls in their place in time."""
-    return _transitions(valid_polls(polls), F.lit(UNKNOWN))
+    return _transitions(in_slices(valid_polls(polls))).select(*TRANSITION)
 
 
 def arriving_transitions(polls: DataFrame, state: DataFrame) -> DataFrame:
     """The changes that newly arrived polls make to a stored state, as a live monitor sees them.
 
-    A poll is late, and ignored, if one read after it arrived before it. That holds within these
-    polls just as between them and the state, so it does not matter where batches are cut.
+    A poll is late, and ignored, if one read after it arrived before it. The stored state takes part
+    as a poll that arrived before all others, so it does not matter where batches are cut.
     """
-    fresh = after_state(valid_polls(polls), state)
-    marked = timeline().running(fresh, "first_arrival", "min", F.col("seq"), backwards=True)
-    on_time = marked.where(F.col("seq") == F.col("first_arrival"))
-    return _transitions(on_time, F.coalesce("stored_status", F.lit(UNKNOWN)))
+    arrived = _with_status(polls).withColumn("arrival", F.col("seq"))
+    stored = state.withColumn("arrival", F.lit(_BEFORE_ANY_SEQ))
+    arrival = F.col("arrival")
+    once = arrived.unionByName(stored).groupBy(*POLL, "status").agg(F.min(arrival).alias("arrival"))
+    marked = TIMELINE.running(in_slices(once), "first_arrival", "min", arrival, backwards=True)
+    on_time = marked.where(arrival == F.col("first_arrival"))
+    return _transitions(on_time).where(arrival != _BEFORE_ANY_SEQ).select(*TRANSITION)

@@ -1,8 +1,8 @@
 """Order-dependent operations that never put all rows of a key into one task.
 
-A window partitioned by key alone would. Here each key's rows are cut into chunks by an expression
-that rises with the order, such as a time slice. Chunks are worked on in parallel, and only one
-summary row per chunk meets the other chunks of its key.
+A window partitioned by key alone would. Here each key's rows are cut into chunks by a column that
+rises with the order, such as a time slice. Chunks are worked on in parallel, and only one summary
+row per chunk meets the other chunks of its key.
 """
 
 from collections.abc import Sequence
@@ -20,11 +20,11 @@ _RUNNING = {
 
 @dataclass(frozen=True)
 class ChunkedOrder:
-    """The rows of each `key`, sorted by `order` and cut wherever `chunk` changes."""
+    """The rows of each `key`, sorted by `order` and cut wherever the column `chunk` changes."""
 
     key: Sequence[str]
     order: Sequence[str]
-    chunk: Column
+    chunk: str
 
     def running(
         self, rows: DataFrame, name: str, how: str, value: Column, *, backwards: bool = False
@@ -32,7 +32,7 @@ class ChunkedOrder:
         """Add the "min" or "sum" of a value over each row and those before it, or after it."""
         aggregate, combine = _RUNNING[how]
         direction = F.desc if backwards else F.asc
-        chunk_key = [*self.key, "_chunk"]
+        chunk_key = [*self.key, self.chunk]
         within = (
             Window.partitionBy(*chunk_key)
             .orderBy(*map(direction, self.order))
@@ -40,17 +40,16 @@ class ChunkedOrder:
         )
         earlier_chunks = (
             Window.partitionBy(*self.key)
-            .orderBy(direction("_chunk"))
+            .orderBy(direction(self.chunk))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        chunked = rows.withColumn("_chunk", self.chunk)
         carried = (
-            chunked.groupBy(*chunk_key)
+            rows.groupBy(*chunk_key)
             .agg(aggregate(value).alias("_total"))
             .select(*chunk_key, aggregate("_total").over(earlier_chunks).alias("_carried"))
         )
         return (
-            chunked.withColumn("_own", aggregate(value).over(within))
+            rows.withColumn("_own", aggregate(value).over(within))
             .join(carried, chunk_key)
             .select(*rows.columns, combine(F.col("_own"), F.col("_carried")).alias(name))
         )
@@ -61,20 +60,16 @@ class ChunkedOrder:
         That earlier value is added as `previous`. A key's first row is kept, with null there.
         """
         differs = ~F.col(value).eqNullSafe(F.col(previous))
-        within = Window.partitionBy(*self.key, "_chunk").orderBy(*self.order)
+        within = Window.partitionBy(*self.key, self.chunk).orderBy(*self.order)
         whole_chunk = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        candidates = (
-            rows.withColumn("_chunk", self.chunk)
-            .withColumns(
-                {previous: F.lag(value).over(within), "_closing": F.last(value).over(whole_chunk)}
-            )
-            .where(differs)
-        )
+        candidates = rows.withColumns(
+            {previous: F.lag(value).over(within), "_closing": F.last(value).over(whole_chunk)}
+        ).where(differs)
         # Rows that open a chunk line up per key. The others are settled and stay in their chunk.
-        settled_in = F.when(F.col(previous).isNotNull(), F.col("_chunk"))
-        openers = Window.partitionBy(*self.key, settled_in).orderBy("_chunk")
+        settled_in = F.when(F.col(previous).isNotNull(), F.col(self.chunk))
+        openers = Window.partitionBy(*self.key, settled_in).orderBy(self.chunk)
         return (
             candidates.withColumn(previous, F.coalesce(previous, F.lag("_closing").over(openers)))
             .where(differs)
-            .drop("_chunk", "_closing")
+            .drop("_closing")
         )

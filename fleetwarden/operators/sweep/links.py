@@ -48,21 +48,24 @@ def shared_secret_groups(files: DataFrame, servers: DataFrame, states: DataFrame
     members = (
         states.select(*SITE, "compromised", digest(*SITE).alias("node"))
         .join(components, "node", "left")
-        .select(*SITE, "compromised", F.coalesce("component", "node").alias("component"))
+        .select(*SITE, "compromised", "component")
     )
     members = materialize(members, "group-members")
-    groups = members.groupBy("component").agg(
+    linked = members.where(F.col("component").isNotNull())
+    groups = linked.groupBy("component").agg(
         F.min(F.struct(*SITE)).alias("least"),
         F.count("*").alias("group_size"),
         F.count_if("compromised").alias("n_compromised"),
     )
-    return lookup_join(members, groups, ["component"], spread_by=SITE).select(
+    grouped = lookup_join(linked, groups, ["component"], spread_by=SITE).select(
         *SITE,
         F.col("least.server").alias("group_server"),
         F.col("least.site_dir").alias("group_site"),
         "group_size",
         "n_compromised",
     )
+    alone = members.where(F.col("component").isNull())
+    return grouped.union(alone.select(*SITE, *SITE, F.lit(1), F.col("compromised").cast("int")))
 
 
 def c2_related_hosts(files: DataFrame, threats: Threats) -> DataFrame:

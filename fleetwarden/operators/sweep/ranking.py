@@ -38,7 +38,7 @@ def _site_files(files: DataFrame, sites: DataFrame) -> DataFrame:
         .agg(F.max(F.length("site_dir")).alias("site_length"))
     )
     return (
-        lookup_join(php, owners, ["server", "folder"], spread_by=["path"])
+        lookup_join(php, owners, ["server", "folder"], spread_by=["path"], salts=2)
         .withColumn("site_dir", F.left("path", "site_length"))
         .withColumn("rel_path", relative_to("path", "site_dir"))
         .select(*SITE, "rel_path", "mtime", "content_id", "calls")
@@ -49,24 +49,29 @@ def _file_traits(n_sites: int, attack_start: datetime) -> dict[str, Column]:
     """What makes a PHP file worth a look, apart from what it calls."""
     place = F.col("rel_path")
     in_core = place.rlike(r"\A(?:wp-admin/|wp-includes/|[^/]+\z)")
-    is_rare_variant = F.col("n_same") * RARE <= F.col("n_at_place")
+    is_unreadable = F.col("content_id").isNull()
+    is_rare_variant = ~is_unreadable & (F.col("n_same") * RARE <= F.col("n_at_place"))
     return {
         "code_among_uploads": place.startswith("wp-content/uploads/"),
         "loose_in_content": place.rlike(r"\Awp-content/(?!index\.php\z)[^/]+\z"),
         "hidden": place.rlike(r"(?:\A|/)\."),
         "changed_since_attack": F.col("mtime") >= instant(attack_start),
-        "unreadable": F.col("content_id").isNull(),
+        "unreadable": is_unreadable,
         "foreign_to_core": in_core & (F.col("n_at_place") * RARE <= n_sites),
         "altered_core": in_core & is_rare_variant & (place != CONFIG_FILE),
     }
 
 
+def _with_count(rows: DataFrame, php: DataFrame, alike_in: list[str], name: str) -> DataFrame:
+    """Add how many files are alike. Most kinds occur once, and only the others are looked up."""
+    repeated = php.groupBy(*alike_in).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+    return lookup_join(rows, repeated, alike_in, "left", spread_by=SITE).fillna({name: 1})
+
+
 def _oddities(php: DataFrame, n_sites: int, attack_start: datetime) -> DataFrame:
     """How often each site shows each `trait`."""
-    places = php.groupBy("rel_path").agg(F.count("*").alias("n_at_place"))
-    variants = php.groupBy("rel_path", "content_id").agg(F.count("*").alias("n_same"))
-    compared = lookup_join(php, places, ["rel_path"], spread_by=SITE)
-    compared = lookup_join(compared, variants, ["rel_path", "content_id"], "left", spread_by=SITE)
+    compared = _with_count(php, php, ["rel_path"], "n_at_place")
+    compared = _with_count(compared, php, ["rel_path", "content_id"], "n_same")
     traits = [F.when(shown, name) for name, shown in _file_traits(n_sites, attack_start).items()]
     by_place = compared.select(*SITE, F.explode(F.array(*traits)).alias("trait")).dropna()
 
@@ -85,8 +90,8 @@ def _oddities(php: DataFrame, n_sites: int, attack_start: datetime) -> DataFrame
 
 def _with_rank(scored: DataFrame) -> DataFrame:
     """Rank by descending score from the count of each score, so that no task sorts all sites."""
-    tallies = scored.groupBy("score").agg(F.count("*").alias("n"))
-    by_score = ChunkedOrder([], ["score"], F.floor("score"))
+    tallies = scored.groupBy("score", F.floor("score").alias("band")).agg(F.count("*").alias("n"))
+    by_score = ChunkedOrder([], ["score"], chunk="band")
     ranks = by_score.running(tallies, "n_from_top", "sum", F.col("n"), backwards=True).select(
         "score", (F.col("n_from_top") - F.col("n") + 1).alias("rank")
     )

@@ -124,7 +124,7 @@ def report_sections(lines: DataFrame) -> DataFrame:
     def line_with(prefix: str) -> Column:
         return F.max(F.when(line.startswith(prefix), line))
 
-    in_file = ChunkedOrder(["server"], ["position"], F.col("block"))
+    in_file = ChunkedOrder(["server"], ["position"], chunk="block")
     numbered = in_file.running(lines, "site_no", "sum", line.startswith(_HEADING).cast("int"))
     advice = F.substr(line_with(_ADVICE), F.lit(len(_ADVICE) + 1))
     return (

@@ -1,5 +1,7 @@
 """The website audit job, the table of current captures that feeds it, and the issue register."""
 
+from logging import getLogger
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ ISSUES = (
     "n_reopened bigint, status string, closed_scan string"
 )
 
+_log = getLogger(__name__)
+
 
 class AuditTables:
     """What the audit job writes below its output folder, each partitioned by scan."""
@@ -82,13 +86,24 @@ def ingest_captures(delivery: DataFrame, output: str) -> Table:
 
 
 def update_issue_register(findings: DataFrame, output: str) -> Table:
-    """Merge the findings into the register one scan at a time, skipping scans that are in it."""
+    """Merge the findings into the register one scan at a time, going on after the last one in it.
+
+    A scan that turns up after a later one was merged would reopen what that one closed. It is left
+    out with a warning; build the register anew to include it.
+    """
     register = Table(findings.sparkSession, f"{output}/issues", ISSUES, key=ISSUE)
     audits = materialize(failures_per_audit(findings).sortWithinPartitions("scan_id"), "failures")
+    scans = audits.select("scan_id").distinct().select("scan_id", folder_name("scan_id")).collect()
     applied = set(register.labels())
-    scans = audits.select("scan_id").distinct().select("scan_id", folder_name("scan_id"))
-    for scan_id, label in sorted(scans.collect()):
-        if label not in applied:
-            scan = audits.where(F.col("scan_id") == scan_id)
-            register.upsert(advance_issues(register.read(), scan), label=label)
+    reached = [scan_id for scan_id, label in scans if label in applied]
+    if applied:
+        reached += register.read().select(F.max(F.coalesce("closed_scan", "last_scan"))).first()
+    for scan_id, label in sorted(scans):
+        if label in applied:
+            continue
+        if any(later is not None and later > scan_id for later in reached):
+            _log.warning("Scan %s is older than the issue register and is left out", scan_id)
+            continue
+        scan = audits.where(F.col("scan_id") == scan_id)
+        register.upsert(advance_issues(register.read(), scan), label=label)
     return register

@@ -37,10 +37,10 @@ class RetentionTables:
         self.manifests = Table(spark, f"{output}/expired_backups", MANIFEST, partition_by="run")
 
 
-def store_inventory(files: DataFrame, output: str) -> None:
-    """Make a fresh inventory, less its file contents, the copy that clean-ups work on."""
-    inventory = RetentionTables(files.sparkSession, output).inventory
-    inventory.replace(files, partitions=[_BACKUPS, _OTHER])
+def _edition(listing: DataFrame) -> str:
+    """A checksum that tells a new inventory from the one that was stored."""
+    total = F.sum(F.xxhash64(*listing.columns).cast("decimal(38, 0)"))
+    return f"edition{listing.select(total).first()[0] or 0}"
 
 
 def run_retention(
@@ -48,19 +48,23 @@ def run_retention(
 ) -> DataFrame:
     """Write the manifest of expired backups, apply it unless `dry_run`, and return the outcomes.
 
-    The job works on the stored copy of the inventory; `files` is used only while there is none.
-    Run again with the same time and days, it reports the same manifest and removes nothing more.
+    An applied run stores the inventory, less its file contents, if it is a new one. Until the next
+    one comes, all runs work on that copy, so none lists a file that an earlier run has removed.
+    Repeating a run, with the same time and days, reports its manifest again.
     """
     tables = RetentionTables(servers.sparkSession, output)
     run = f"{stamp(retention.as_of)}-{retention.days}d-{'dry' if dry_run else 'applied'}"
-    if not dry_run and not tables.inventory.exists():
-        store_inventory(files, output)
-    listed = tables.inventory.read([_BACKUPS]) if tables.inventory.exists() else files
+    listed = files.select(*tables.inventory.schema.names)
+    edition = _edition(listed)
+    if not dry_run:
+        tables.inventory.replace(listed, partitions=[_BACKUPS, _OTHER], label=edition)
+    if edition in tables.inventory.labels():
+        listed = tables.inventory.read([_BACKUPS])
 
     expired = expired_backups(listed, retention).withColumn("run", F.lit(run))
     tables.manifests.replace(expired, label=run)
     manifest = tables.manifests.read([run])
-    kept = listed.drop("content").distinct().join(manifest, ENTRY, "left_anti")
+    kept = listed.distinct().join(manifest, ENTRY, "left_anti")
     if not dry_run:
         tables.inventory.replace(kept, partitions=[_BACKUPS], label=run)
         kept = tables.inventory.read([_BACKUPS])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwarden.operators.sweep import classifier
 from fleetwarden.operators.sweep.sites import readable_php
+from fleetwarden.sources.scratch import materialize
 from fleetwarden.sources.store import Commits, Table
 
 SCORES = "server string, path string, split string, label boolean, score double"
@@ -39,7 +40,9 @@ def run_scoring(
 ) -> ScoringOutput:
     """Learn from the verdicts given before `test_from`, score all files, and test on the rest."""
     result = ScoringOutput(files.sparkSession, output)
-    php, labels = readable_php(files), classifier.file_labels(reviews, test_from)
+    php = readable_php(files)
+    # Once the planner knows how few the labels are, it brings them to the files, not the reverse.
+    labels = materialize(classifier.file_labels(reviews, test_from), "labels")
     model = classifier.train_model(php, labels)
     if model is not None:
         result.save_model(model)

@@ -32,7 +32,9 @@ class TableExportStore(ExportStore):
         outcomes = self.write_run(databases, source.rows, run)
         good = databases.join(outcomes.where("ok"), DATABASE, "left_semi")
 
-        declared = source.schemas and source.schemas.join(good, DATABASE, "left_semi")
+        declared = source.schemas
+        if declared is not None:
+            declared = declared.join(good, DATABASE, "left_semi")
         tables = describe_tables(self.rows.read([name]), declared)
         self.tables.replace(tables.withColumn("run", of_run), label=name)
         if source.routines is not None:

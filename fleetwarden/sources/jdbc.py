@@ -63,9 +63,20 @@ MYSQL = Dialect(
         "SELECT table_schema, table_name FROM information_schema.tables "
         "WHERE table_type = 'BASE TABLE'"
     ),
-    routines=(
-        "SELECT routine_schema, routine_name, routine_definition FROM information_schema.routines"
-    ),
+    routines="""
+        SELECT r.routine_schema, r.routine_name,
+               CONCAT_WS(' ', 'CREATE', r.routine_type, CONCAT('`', r.routine_name, '`'), '(',
+                   (SELECT GROUP_CONCAT(
+                               CONCAT_WS(' ',
+                                   IF(p.routine_type = 'PROCEDURE', p.parameter_mode, NULL),
+                                   CONCAT('`', p.parameter_name, '`'), p.dtd_identifier)
+                               ORDER BY p.ordinal_position)
+                    FROM information_schema.parameters p
+                    WHERE p.specific_schema = r.routine_schema AND p.specific_name = r.specific_name
+                      AND p.routine_type = r.routine_type AND p.ordinal_position > 0),
+                   ')', CONCAT('RETURNS ', r.dtd_identifier), r.routine_definition) AS statement
+        FROM information_schema.routines r
+    """,
     quote="`",
 )
 

@@ -52,6 +52,7 @@ def test_the_issue_register_goes_on_after_a_stop(spark, tmp_path):
     with stopping_before_commit_of("issues"), pytest.raises(Stopped):
         update_issue_register(findings, tmp_path)
     assert rows_of(register.read()) == reopened
-    for _ in range(2):
-        update_issue_register(findings, tmp_path)
+    latecomer = spark.createDataFrame([("s2b", "b", "server", "FAIL")], findings.columns)
+    for delivery in (findings, findings, latecomer):
+        update_issue_register(delivery, tmp_path)
         assert rows_of(register.read()) == [("a", "server", "s0", "s4", 3, 1, "CLOSED", "s5")]

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 
+from fleetwarden.functions.times import HOUR
 from fleetwarden.operators.backups.databases import (
     classify_databases,
     dump_files,
@@ -172,15 +173,18 @@ def test_days_must_be_a_non_negative_integer(days):
 def test_only_an_applied_clean_up_changes_the_stored_inventory(spark, servers, tmp_path):
     old = timedelta(days=400)
     entries = [file(f"{BACKUPS}/a", size=7, age=old), file("/b", age=old)]
-    files = frame(spark, "file_entries", entries)
     inventory = RetentionTables(spark, tmp_path).inventory
 
-    def outcome(when, dry_run):
-        outcomes = run_retention(files, servers, tmp_path, Retention(when), dry_run)
+    def outcome(hours, dry_run=False):
+        files, policy = frame(spark, "file_entries", entries), Retention(NOW + hours * HOUR)
+        outcomes = run_retention(files, servers, tmp_path, policy, dry_run)
         return rows_of(outcomes.where("server = 'web'"), "n_expired", "freed_bytes")
 
-    assert outcome(NOW, dry_run=True) == [(1, 7)]
+    assert outcome(0, dry_run=True) == [(1, 7)]
     assert not inventory.exists()
-    assert outcome(NOW, dry_run=False) == [(1, 7)]
-    assert outcome(NOW + timedelta(hours=1), dry_run=False) == [(0, 0)]
+    assert outcome(0) == [(1, 7)]
+    assert outcome(1) == [(0, 0)]
     assert rows_of(inventory.read(), "path") == [("/b",)]
+
+    entries[0] = file(f"{BACKUPS}/in-the-next-inventory", size=9, age=old)
+    assert outcome(2) == [(1, 9)]

@@ -45,7 +45,7 @@ def run(spark, tmp_path, capsys):
         ("replay {io}", 0, ""),
         ("snapshot {io}", 0, "link BOTH: 1"),
         ("retention {io} --as-of 2026-04-20 --days 30 --dry-run", 0, "outcome EXPIRED: 1"),
-        ("retention {io} --as-of 2026-04-20 --refresh", 0, "outcome NOTHING_EXPIRED: 1"),
+        ("retention {io} --as-of 2026-04-20", 0, "outcome NOTHING_EXPIRED: 1"),
         ("stream health {io}", 0, ""),
         ("query expired_backups --data {data} --as-of 2030-01-01", 0, "a.zip"),
     ],

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwarden.operators.keyed import lookup_join
-from fleetwarden.operators.monitor.polls import timeline
+from fleetwarden.operators.monitor.polls import TIMELINE, in_slices
 from fleetwarden.queries.catalog import all_queries
 from tests.support import rows_of, settings
 
@@ -68,7 +68,7 @@ def test_a_domain_with_a_long_history_is_ordered_by_many_tasks(crowded):
     polls = crowded.selectExpr(
         "id as seq", "'web' as server", "key as domain", "timestamp_seconds(id * 60) as ts"
     )
-    numbered = timeline().running(polls, "n", "sum", F.lit(1))
+    numbered = TIMELINE.running(in_slices(polls), "n", "sum", F.lit(1))
     assert largest_share(numbered.where("n > 0")) < 1 / 6
     expected = [(3 * n, n + 1) for n in range(10_000)]
     assert rows_of(numbered.where("domain = -1"), "seq", "n") == expected
