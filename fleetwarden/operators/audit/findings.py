@@ -66,9 +66,9 @@ def _site_findings(responses: DataFrame, readings: DataFrame, profile: Profile)
 def judge_audits(audits: DataFrame, read: DataFrame, profile: Profile) -> DataFrame:
     """All findings of the audits, from captures reduced by `read_captures` with the same profile.
 
-    An unreachable audit is not judged any further. Equal findings are never merged.
+    `audits` says which are `reachable`; the others are judged no further. Equal findings are never
+    merged.
     """
-    audits = with_reachability(audits, read)
     readings = latest_readings(read.where(profile.covers_capture), F.col("reading"))
     requests = planned_requests(audits.where("reachable")).where(profile.covers_request)
     responses = with_reading(requests, readings)
@@ -88,6 +88,7 @@ def audit_findings(
     audits: DataFrame, captures: DataFrame, profile: Profile = STANDARD
 ) -> DataFrame:
     """The whole audit: scan_id, target, path_ord, rule, ord, severity, subject and detail."""
+    audits = with_reachability(audits, captures)
     return judge_audits(audits, read_captures(captures, profile), profile)
 
 

@@ -126,6 +126,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
         stars = materialize(stars, "stars")
         merged = stars.groupBy("node").agg(F.min("root").alias("component"))
         merges.append(merged)
+        # No node is hot here, for it has at most one row per block.
         between_roots = (
             stars.join(merged, "node")
             .where(F.col("root") != F.col("component"))

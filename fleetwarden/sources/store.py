@@ -28,7 +28,7 @@ PARTITION = "part"
 _MARKER = "_COMMITTED"
 _REPLACE, _ADD = "replace", "add"
 # A partition is compacted once it is spread over more commits than this.
-_MAX_STACKED = 30
+MAX_STACKED = 30
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -148,7 +148,7 @@ class Table:
         if self.key:
             raise ValueError("A table with a key takes upserts, not appends")
         self._write(rows, _ADD, label)
-        self.compact(above=_MAX_STACKED)
+        self.compact(above=MAX_STACKED)
 
     def append_new(self, rows: DataFrame, identity: str, *, label: str | None = None) -> None:
         """Add the rows whose `identity` column has a value that is not stored yet."""
@@ -160,7 +160,7 @@ class Table:
         if not self.key:
             raise ValueError("A table without a key takes appends, not upserts")
         self._write(rows, _ADD, label)
-        self.compact(above=_MAX_STACKED)
+        self.compact(above=MAX_STACKED)
 
     def upsert_newer(self, rows: DataFrame, *version: str, label: str | None = None) -> None:
         """Upsert each key's row with the highest version, unless one as high is stored already.
@@ -195,7 +195,7 @@ class Table:
             rows = rows.sortWithinPartitions(*folders, *self._sort_by)
         with self._commits.begin(mode, label) as folder:
             rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=folders or None)
-            for name in partitions:
+            for name in partitions if folders else ():
                 self._root.make(f"{folder}/{PARTITION}={name}")
 
     def _data_folders(self) -> list[tuple[str, str, str]]:

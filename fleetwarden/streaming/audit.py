@@ -12,7 +12,7 @@ from fleetwarden.operators.audit.findings import (
     unanswered_summary,
 )
 from fleetwarden.operators.audit.profiles import STANDARD, Profile
-from fleetwarden.operators.audit.requests import AUDIT, requested_audits
+from fleetwarden.operators.audit.requests import AUDIT, requested_audits, with_reachability
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.plans.audit import TOTALS
 from fleetwarden.sources.scratch import materialize
@@ -42,7 +42,9 @@ def track_compliance(
     spark = targets.sparkSession
     audits = requested_audits(targets)
     totals = live_totals_table(spark, output)
-    totals.upsert(unanswered_summary(audits.join(totals.read_around(audits), AUDIT, "left_anti")))
+    new_audits = audits.join(totals.read_around(audits), AUDIT, "left_anti")
+    if not new_audits.isEmpty():
+        totals.upsert(unanswered_summary(new_audits))
 
     def apply(batch: DataFrame, label: str) -> None:
         read = read_captures(batch, profile)
@@ -55,6 +57,7 @@ def track_compliance(
         )
         nearby = readings.read_around(touched)
         relevant = lookup_join(nearby, touched.select(*AUDIT), AUDIT, spread_by=["capture_id"])
-        totals.upsert(compliance_summary(judge_audits(touched, relevant, profile)), label=label)
+        findings = judge_audits(with_reachability(touched, nearby), relevant, profile)
+        totals.upsert(compliance_summary(findings), label=label)
 
     return start_stream(captures, output, apply, every)

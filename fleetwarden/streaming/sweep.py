@@ -10,6 +10,7 @@ from fleetwarden.operators.sweep.sites import SITE
 from fleetwarden.operators.sweep.threats import Threats
 from fleetwarden.operators.sweep.verdicts import confirm_sites, fold_clues, site_verdicts
 from fleetwarden.plans.sweep import VERDICTS
+from fleetwarden.sources.scratch import materialize
 from fleetwarden.sources.store import Table
 from fleetwarden.streaming.runner import start_stream
 
@@ -35,7 +36,9 @@ def track_verdicts(
     table = live_verdicts_table(servers.sparkSession, output)
 
     def apply(folders: DataFrame, label: str) -> None:
-        verdicts = site_verdicts(confirm_sites(folders, servers))
+        # State is saved only by computing the batch, so that happens even if the write is skipped.
+        touched = materialize(folders.where("is_site"), "touched-sites")
+        verdicts = site_verdicts(confirm_sites(touched, servers))
         table.upsert(verdicts.join(table.read(), verdicts.columns, "left_anti"), label=label)
 
     folders = fold_clues(find_clues(files, threats, DECISIVE), threats)

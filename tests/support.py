@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -130,14 +130,25 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before_commit_of(table: str) -> Iterator[None]:
-    """Make a job stop when it has written the named table's files but not yet committed them."""
+def _stopping(table: str, commits: bool) -> Iterator[None]:
     touch = Folder.touch
 
-    def touch_or_stop(self: Folder, name: str) -> None:
-        if self.path.endswith("/" + table):
+    def touch_and_stop(self: Folder, name: str) -> None:
+        stops = self.path.endswith("/" + table)
+        if commits or not stops:
+            touch(self, name)
+        if stops:
             raise Stopped(table)
-        touch(self, name)
 
-    with patch.object(Folder, "touch", touch_or_stop):
+    with patch.object(Folder, "touch", touch_and_stop):
         yield
+
+
+def stopping_before_commit_of(table: str) -> AbstractContextManager[None]:
+    """Make a job stop when it has written the named table's files but not yet committed them."""
+    return _stopping(table, commits=False)
+
+
+def stopping_after_commit_of(table: str) -> AbstractContextManager[None]:
+    """Make a job stop as soon as it has committed a write to the named table."""
+    return _stopping(table, commits=True)

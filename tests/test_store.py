@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from fleetwarden.sources import store
 from fleetwarden.sources.scratch import materialize, scratch_folder
 from fleetwarden.sources.store import Table
 from tests.support import Stopped, rows_of, stopping_before_commit_of
@@ -63,6 +64,15 @@ def test_upserts_hide_older_rows_and_compaction_keeps_the_result(spark, tmp_path
     assert [Path(folder).name for folder in table.superseded()] == ["part=a"] * 3
 
 
+def test_many_small_writes_are_compacted_by_themselves(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(store, "MAX_STACKED", 2)
+    table = Table(spark, tmp_path, SCHEMA)
+    for n in [0, 1, 2, 0]:
+        table.append(rows(("a", "x", n)), label=f"batch{n}")
+    assert rows_of(table.read(), "n") == [(0,), (1,), (2,)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
 def test_lineage_is_cut_in_the_sessions_shared_folder(spark):
     (path,) = materialize(spark.range(3).coalesce(1), "test").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -16,6 +16,7 @@ from tests.support import (
     assert_matches_sql,
     deliver,
     rows_of,
+    stopping_after_commit_of,
     stopping_before_commit_of,
     write_fleet,
 )
@@ -36,14 +37,14 @@ class Feed:
         self.stream = self.fleet.stream(table)
         self.output = str(folder / "output")
 
-    def run(self, start, stops):
-        """Restart the stream for each delivery, and let it die on the second before each table."""
+    def run(self, start, tables):
+        """Restart the stream for each delivery. On the second, it dies around its writes."""
+        stops = [*map(stopping_before_commit_of, tables), stopping_after_commit_of(tables[-1])]
         for number, rows in enumerate(self._deliveries):
             deliver(self._folder, self._table, rows)
-            for table in stops if number == 1 else ():
-                with stopping_before_commit_of(table):
-                    with pytest.raises(StreamingQueryException, match="Stopped"):
-                        start().awaitTermination()
+            for stop in stops if number == 1 else ():
+                with stop, pytest.raises(StreamingQueryException, match="Stopped"):
+                    start().awaitTermination()
             start().awaitTermination()
             yield
 
@@ -65,12 +66,6 @@ def test_the_monitor_queues_each_message_once(spark, tmp_path):
     assert_matches_sql(tables.quarantine.read().select("seq"), rejected, feed.fleet.data_dir)
 
 
-def test_a_batch_replayed_after_its_state_was_saved_loses_nothing(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "setting_polls", in_order=True)
-    list(feed.run(lambda: monitor_polls(feed.stream, feed.output), ["quarantine"]))
-    feed.assert_equals(MonitorTables(spark, feed.output).changes.read(), "on_time_transitions")
-
-
 def test_hourly_health_counts_nothing_twice(spark, tmp_path):
     feed = Feed(spark, tmp_path, "setting_polls")
     list(feed.run(lambda: track_poll_health(feed.stream, feed.output), ["hourly_health"]))
@@ -80,7 +75,8 @@ def test_hourly_health_counts_nothing_twice(spark, tmp_path):
 def test_compliance_totals_follow_the_latest_captures(spark, tmp_path):
     feed = Feed(spark, tmp_path, "http_captures")
     targets = feed.fleet["scan_targets"]
-    list(feed.run(lambda: track_compliance(feed.stream, targets, feed.output), ["readings"]))
+    tables = ["readings", "live_totals"]
+    list(feed.run(lambda: track_compliance(feed.stream, targets, feed.output), tables))
     feed.assert_equals(live_totals_table(spark, feed.output).read(), "compliance_summary")
 
 
