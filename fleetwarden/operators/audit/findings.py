@@ -41,7 +41,7 @@ def _per_site(sites: DataFrame, results: Column) -> DataFrame:
     return (
         sites.select(*AUDIT, F.inline(results))
         .where(F.col("path_ord").isNotNull())
-        .select(*AUDIT, "path_ord", "finding.*")
+        .select(*AUDIT, "path_ord", "finding.*", F.lit(None).cast("bigint").alias("capture_id"))
     )
 
 
@@ -78,7 +78,8 @@ def judge_audits(audits: DataFrame, read: DataFrame, profile: Profile) -> DataFr
         answered = on_page(0, finding("reachable", reachability_severity(profile)))
         parts.append(_per_site(audits, F.array(answered)))
     if profile.response_findings is not None:
-        parts.append(responses.select(*AUDIT, "path_ord", F.inline(profile.response_findings)))
+        found = F.inline(profile.response_findings)
+        parts.append(responses.select(*AUDIT, "path_ord", found, "reading.capture_id"))
     if profile.site_rules:
         parts.append(_site_findings(responses, readings, profile))
     return reduce(DataFrame.unionByName, parts)
@@ -87,7 +88,10 @@ def judge_audits(audits: DataFrame, read: DataFrame, profile: Profile) -> DataFr
 def audit_findings(
     audits: DataFrame, captures: DataFrame, profile: Profile = STANDARD
 ) -> DataFrame:
-    """The whole audit: scan_id, target, path_ord, rule, ord, severity, subject and detail."""
+    """The whole audit: scan_id, target, path_ord, rule, ord, severity, subject and detail.
+
+    A finding about a single response also has its `capture_id`, null if none was captured.
+    """
     audits = with_reachability(audits, captures)
     return judge_audits(audits, read_captures(captures, profile), profile)
 

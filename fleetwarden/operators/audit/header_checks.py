@@ -124,11 +124,20 @@ def _judge_windows_banners(seen: Column) -> Column:
     return F.concat(server, others)
 
 
-def _read_cookies(secure_flag: str) -> Column:
+def _cookie_name(value: Column) -> Column:
+    return F.substring_index(trim_blanks(value), "=", 1)
+
+
+def _windows_cookie_name(value: Column) -> Column:
+    """A colon or a space ends the name too."""
+    return F.regexp_extract(value, "[: ]*([^=: ]*)", 1)
+
+
+def _read_cookies(name_of: Callable[[Column], Column], secure_flag: str) -> Column:
     """Each cookie's name and missing flags. Its value, which may be a session key, is dropped."""
 
     def name_and_missing(line: Column) -> list[Column]:
-        name = F.substring_index(trim_blanks(F.substr(line, F.instr(line, ":") + 1)), "=", 1)
+        name = name_of(F.substr(line, F.instr(line, ":") + 1))
         flags = {
             "HttpOnly": mentions(line, "httponly"),
             "Secure": line.rlike(secure_flag),
@@ -191,7 +200,9 @@ def _judge_security_headers(values: Column) -> Column:
 _HEAD = ("HEAD",)
 
 BANNERS = Check("banners", _read_banners, _judge_banners, _HEAD, (HOME,))
-COOKIES = Check("cookies", partial(_read_cookies, SECURE_FLAG), _judge_cookies, ("GET", "POST"))
+COOKIES = Check(
+    "cookies", partial(_read_cookies, _cookie_name, SECURE_FLAG), _judge_cookies, ("GET", "POST")
+)
 SENSITIVE_CACHE = Check(
     "sensitive_cache", _read_sensitive_cache, _judge_sensitive_cache, _HEAD, SENSITIVE
 )
@@ -205,7 +216,7 @@ SECURITY_HEADERS = Check(
 WINDOWS_BANNERS = replace(BANNERS, read=_read_windows_banners, judge=_judge_windows_banners)
 WINDOWS_COOKIES = replace(
     COOKIES,
-    read=partial(_read_cookies, WINDOWS_SECURE_FLAG),
+    read=partial(_read_cookies, _windows_cookie_name, WINDOWS_SECURE_FLAG),
     methods=("GET",),
     path_ords=(LOGIN, CART, CHECKOUT, ACCOUNT),
 )

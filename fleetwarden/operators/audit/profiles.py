@@ -35,8 +35,9 @@ class Profile:
 
     @cached_property
     def reading(self) -> Column:
-        """The facts that each check takes from a capture, under the check's name."""
-        return F.struct(*[F.when(c.covers_capture(), c.read()).alias(c.name) for c in self.checks])
+        """A capture's id and the facts that each check takes from it, under the check's name."""
+        facts = [F.when(c.covers_capture(), c.read()).alias(c.name) for c in self.checks]
+        return F.struct("capture_id", *facts)
 
     @cached_property
     def response_findings(self) -> Column | None:

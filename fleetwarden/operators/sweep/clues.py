@@ -6,6 +6,7 @@ here; everything after this step works on a few short rows per site.
 """
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ STRUCTURE = ("site", "plugin", "module", "class_file")
 DECISIVE = ("site", "plugin", "module", *COMPROMISING)
 ALL_INDICATORS = (*STRUCTURE, "signature", *COMPROMISING)
 
+_SHOWN = "array<struct<indicator: string, detail: string>>"
 # Where an entry must lie, relative to the site, for the indicators that concern a plugin.
 _IN_PLUGIN = {
     "plugin": r"\z",
@@ -52,29 +54,45 @@ def config_tests(threats: Threats) -> dict[str, Column]:
     }
 
 
-def _entry_tests(threats: Threats) -> list[tuple[str, str | None, Column, Column]]:
-    """Indicator, detail, a test that few entries pass, and a further test for those that do."""
-    path, is_dir, always = F.col("path"), F.col("kind") == "dir", F.lit(True)
-    is_config_file = is_site_config() & is_file()
-    in_module = is_php_file() & path.contains(f"/{MODULE_DIR}/")
-    names_c2 = (
-        is_php_file()
-        & ~path.contains(f"/{PLUGINS_DIR}/")
-        & contains_any("content", threats.c2_domains)
-    )
-    return [
-        ("site", None, is_site_config(), always),
-        ("plugin", None, is_dir & base_name(path).isin(*threats.slugs), always),
-        ("module", None, is_dir & path.endswith("/" + MODULE_DIR), always),
-        ("class_file", None, is_file() & path.endswith("/" + MODULE_CLASS_FILE), always),
-        ("dropper", None, is_file() & path.endswith("/" + DROPPER_FILE), always),
-        ("c2_reference", None, names_c2, always),
-        *[(name, None, is_config_file, test) for name, test in config_tests(threats).items()],
-        *[
-            ("signature", text, in_module, F.col("content").rlike(signature_pattern(text)))
-            for text in threats.signatures
-        ],
+class _Test(NamedTuple):
+    """A `condition` that few entries meet, and an array of what such an entry `shows`."""
+
+    condition: Column
+    shows: Column
+
+
+def _shown(indicator: str, detail: str | None = None) -> Column:
+    return F.struct(F.lit(indicator), F.lit(detail))
+
+
+def _entry_tests(threats: Threats, indicators: Collection[str]) -> list[_Test]:
+    path, is_dir, is_config = F.col("path"), F.col("kind") == "dir", is_site_config()
+    outside_plugins = is_php_file() & ~path.contains(f"/{PLUGINS_DIR}/")
+    conditions = {
+        "site": is_config,
+        "plugin": is_dir & base_name(path).isin(*threats.slugs),
+        "module": is_dir & path.endswith("/" + MODULE_DIR),
+        "class_file": is_file() & path.endswith("/" + MODULE_CLASS_FILE),
+        "dropper": is_file() & path.endswith("/" + DROPPER_FILE),
+        "c2_reference": outside_plugins & contains_any("content", threats.c2_domains),
+    }
+    tests = [
+        _Test(condition, F.array(_shown(name)))
+        for name, condition in conditions.items()
+        if name in indicators
     ]
+    if wanted := [name for name in CONFIG_INDICATORS if name in indicators]:
+        infected = config_tests(threats)
+        signs = F.array(*[F.when(infected[name], _shown(name)) for name in wanted])
+        tests.append(_Test(is_config & is_file(), signs))
+    if "signature" in indicators:
+        in_module = is_php_file() & path.contains(f"/{MODULE_DIR}/")
+        found = [
+            F.when(matches("content", signature_pattern(text)), _shown("signature", text))
+            for text in threats.signatures
+        ]
+        tests.append(_Test(in_module, F.array(*found)))
+    return tests
 
 
 def _lies_in_place(inside: Column) -> Column:
@@ -93,15 +111,11 @@ def find_clues(
 
     Only the tests for the given indicators are made, and only the columns they need are read.
     """
-    tests = [test for test in _entry_tests(threats) if test[0] in indicators]
-    shown = F.array(
-        *[
-            F.when(selective & further, F.struct(F.lit(name), F.lit(detail).cast("string")))
-            for name, detail, selective, further in tests
-        ]
-    ).cast("array<struct<indicator: string, detail: string>>")
+    tests = _entry_tests(threats, indicators)
+    nothing = F.array()
+    shown = F.concat(*[F.when(met, shows).otherwise(nothing).cast(_SHOWN) for met, shows in tests])
     entries = (
-        files.where(any_of([selective for _, _, selective, _ in tests]))
+        files.where(any_of([test.condition for test in tests]))
         .select("server", "path", F.inline(shown))
         .where(F.col("indicator").isNotNull())
     )

@@ -18,7 +18,7 @@ from fleetwarden.tasks import run_together
 
 FINDINGS = (
     "scan_id string, target string, rule string, path_ord int, ord int, check_no int, "
-    "severity string, advice string, subject string, detail string"
+    "severity string, advice string, subject string, detail string, capture_id bigint"
 )
 TOTALS = (
     "scan_id string, target string, n_pass bigint, n_fail bigint, n_warn bigint, "

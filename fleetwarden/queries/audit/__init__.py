@@ -40,7 +40,7 @@ def _findings_of(check: Check, spark: SparkSession, data_dir: str) -> DataFrame:
 def _written_findings(profile: Profile, spark: SparkSession, data_dir: str) -> DataFrame:
     fleet, output = Fleet(spark, data_dir), scratch_folder(spark, "audit")
     tables = run_audit(fleet["scan_targets"], fleet["http_captures"], output, profile)
-    return tables.findings.read().drop("subject", "detail")
+    return tables.findings.read().drop("subject", "detail", "capture_id")
 
 
 def http_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ CASES = {
     "banner inside a line": (home("Via: X-Generator: x"), "x_generator", 0, "PASS", "WARN"),
     "framework": (home("x-aspnetmvc-version: 5"), "aspnet_version", 0, "FAIL", ""),
     "all flags": (cookie("a=1; Secure; HttpOnly; SameSite=Lax"), "cookie_get", 5, "PASS", "PASS"),
-    "no flags": (cookie("sid=1"), "cookie_get", 5, "FAIL", "FAIL"),
+    "no flags": (cookie("s:id=1"), "cookie_get", 5, "FAIL", "FAIL"),
     "flag in name": (cookie("secure_id=httponly; SameSite=None"), "cookie_get", 5, "FAIL", "PASS"),
     "cookie on home only": (cookie("sid=1", "/"), "no_cookies", 0, "", "WARN"),
     "cookie on post only": (
@@ -151,9 +151,15 @@ def test_an_unreachable_site_has_one_finding(findings):
     assert [f.rule for f in findings["standard"] if f.target == "no answer"] == ["reachable"]
 
 
-def test_missing_flags_are_named_in_order(findings):
-    (found,) = [f for f in findings["standard"] if (f.target, f.rule) == ("no flags", "cookie_get")]
-    assert (found.subject, found.detail) == ("sid", "HttpOnly Secure SameSite")
+@pytest.mark.parametrize(("profile", "name"), [("standard", "s:id"), ("windows", "s")])
+def test_a_cookie_is_named_with_its_missing_flags(findings, profile, name):
+    (found,) = [f for f in findings[profile] if (f.target, f.rule) == ("no flags", "cookie_get")]
+    assert (found.subject, found.detail) == (name, "HttpOnly Secure SameSite")
+
+
+def test_a_failure_for_want_of_a_capture_can_be_told_apart(findings):
+    found = [f for f in findings["standard"] if (f.target, f.severity) == ("not captured", "FAIL")]
+    assert [f.path_ord for f in found if f.capture_id is None] == [5]
 
 
 def test_only_what_needs_doing_has_advice(findings):
