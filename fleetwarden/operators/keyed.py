@@ -24,10 +24,15 @@ def latest(rows: DataFrame, key: Sequence[str], *order: ColumnOrName) -> DataFra
     return ranked.where("_rank = 1").select(*rows.columns)
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size of the rows as the planner knows it. It errs on the large side after a join."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that the planner knows for the rows is within the broadcast limit."""
+    """Whether the rows are within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return planned_bytes(rows) <= limit
 
 
 def lookup_join(

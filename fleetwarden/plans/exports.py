@@ -68,7 +68,12 @@ class ExportStore:
 
     def restore_all(self) -> DataFrame:
         """The rows of every database's published export, with the `run` that they are from."""
-        return rows_of(self.rows.read(), self.published.read().select(*DATABASE, "run"))
+        published = self.published.read().select(*DATABASE, "run")
+        return rows_of(self.rows.read_around(published), published)
+
+    def unpublished_folders(self) -> list[str]:
+        """The folders of rows that no restore reads, which may be deleted between two runs."""
+        return self.rows.superseded(in_use=self.rows.partitions_of(self.published.read()))
 
     def published_run(self, server: str, db_name: str) -> int:
         """The run that a database is restored from."""

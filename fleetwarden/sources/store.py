@@ -9,7 +9,7 @@ Nothing is overwritten or deleted, so a job can read a table while it writes the
 A table takes one writer at a time.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 from typing import NamedTuple
@@ -178,10 +178,15 @@ class Table:
         if spread:
             self.replace(self.read(spread), partitions=spread)
 
-    def superseded(self) -> list[str]:
-        """The folders whose data files are no longer read. Their commit markers must stay."""
-        live = {folder for folders in self._live_folders().values() for folder in folders}
-        return [f"{self._root.path}/{f}" for _, _, f in self._data_folders() if f not in live]
+    def superseded(self, in_use: Collection[str] | None = None) -> list[str]:
+        """The folders whose data files are no longer read. Their commit markers must stay.
+
+        If the partitions `in_use` are named, all other partitions count as no longer read.
+        """
+        live = self._live_folders()
+        names = live if in_use is None else set(in_use) & set(live)
+        read = {folder for name in names for folder in live[name]}
+        return [f"{self._root.path}/{f}" for _, _, f in self._data_folders() if f not in read]
 
     def _write(
         self, rows: DataFrame, mode: str, label: str | None, partitions: Iterable[str] = ()

@@ -113,6 +113,13 @@ def test_published_exports_survive_failures_and_stops(spark, tmp_path):
         ("c", 2, 0),
     ]
 
+    def unpublished_runs():
+        return [folder.split("=")[-1] for folder in store.unpublished_folders()]
+
+    assert "1" not in unpublished_runs()
+    store.export(databases, db_rows(spark, b=["b3"]), run=3)
+    assert set(unpublished_runs()) == {"1", "2"}
+
 
 def test_the_restore_check_finds_changed_lost_and_extra_rows(spark):
     source = db_rows(spark, changed=["1", "2"], lost=["1", "2"], extra=["1"], same=["1"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwarden.operators.keyed import lookup_join
-from fleetwarden.operators.monitor.polls import TIMELINE, in_slices
+from fleetwarden.operators.monitor.polls import TIMELINE, in_slices, slice_width
 from fleetwarden.queries.catalog import all_queries
 from tests.support import rows_of, settings
 
@@ -64,11 +64,13 @@ def test_a_lookup_join_spreads_a_hot_key_and_keeps_every_row(crowded):
     assert rows_of(joined) == rows_of(crowded.join(totals, "key", "left"))
 
 
-def test_a_domain_with_a_long_history_is_ordered_by_many_tasks(crowded):
+@pytest.mark.parametrize("millis", [60_000, 1], ids=["long history", "dense history"])
+def test_a_hot_domain_is_ordered_by_many_tasks(crowded, millis):
     polls = crowded.selectExpr(
-        "id as seq", "'web' as server", "key as domain", "timestamp_seconds(id * 60) as ts"
+        "id as seq", "'web' as server", "key as domain", f"timestamp_millis(id * {millis}) as ts"
     )
-    numbered = TIMELINE.running(in_slices(polls), "n", "sum", F.lit(1))
+    sliced = in_slices(polls, slice_width(polls, polls_per_slice=200))
+    numbered = TIMELINE.running(sliced, "n", "sum", F.lit(1))
     assert largest_share(numbered.where("n > 0")) < 1 / 6
     expected = [(3 * n, n + 1) for n in range(10_000)]
     assert rows_of(numbered.where("domain = -1"), "seq", "n") == expected
