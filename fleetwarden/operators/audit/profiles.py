@@ -1,8 +1,10 @@
 """Rule profiles: which checks and site rules make up an audit."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,45 +14,48 @@ from fleetwarden.operators.audit.checks import INFO, PASS, Check
 from fleetwarden.operators.audit.site_rules import SiteRule
 
 
+def _built_once(build: Callable) -> property:
+    """Keep a large expression, which a stream needs for every batch, for the life of its JVM."""
+    cached = lru_cache(maxsize=32)(lambda profile, _context: build(profile))
+    return property(lambda profile: cached(profile, SparkContext.getOrCreate()), doc=build.__doc__)
+
+
 @dataclass(frozen=True)
 class Profile:
-    """A rule set. `reachable_is` is the severity of reaching a site, if that is a finding at all.
-
-    Its expressions are large, and are built once because a stream needs them for every batch.
-    """
+    """A rule set. `reachable_is` is the severity of reaching a site, if that is a finding."""
 
     checks: tuple[Check, ...]
     site_rules: tuple[SiteRule, ...] = ()
     reachable_is: str | None = None
 
-    @cached_property
+    @_built_once
     def covers_capture(self) -> Column:
         """Whether any check has a use for a capture."""
         return any_of([check.covers_capture() for check in self.checks])
 
-    @cached_property
+    @_built_once
     def covers_request(self) -> Column:
         """Whether any check is about a planned request."""
         return any_of([check.covers_request() for check in self.checks])
 
-    @cached_property
+    @_built_once
     def reading(self) -> Column:
         """A capture's id and the facts that each check takes from it, under the check's name."""
         facts = [F.when(c.covers_capture(), c.read()).alias(c.name) for c in self.checks]
         return F.struct("capture_id", *facts)
 
-    @cached_property
+    @_built_once
     def response_findings(self) -> Column | None:
         """All findings about a request with its `reading`; none if no check judges responses."""
         judged = [F.when(c.covers_request(), c.judge(c.facts())) for c in self.checks if c.judge]
         return F.concat(*[F.coalesce(part, F.array()) for part in judged]) if judged else None
 
-    @cached_property
+    @_built_once
     def tells_about_site(self) -> Column:
         """Whether a `reading` has any of the facts that the site rules look for."""
         return any_of([c.facts().isNotNull() for rule in self.site_rules for c in rule.needs])
 
-    @cached_property
+    @_built_once
     def first_pages(self) -> list[Column]:
         """The aggregates over an audit's GETs that the site rules need."""
         needed = {check.name: check for rule in self.site_rules for check in rule.needs}
@@ -62,7 +67,7 @@ class Profile:
             for name, check in needed.items()
         ]
 
-    @cached_property
+    @_built_once
     def site_findings(self) -> Column:
         """The results of the site rules over a row of `first_pages`."""
         return F.array(

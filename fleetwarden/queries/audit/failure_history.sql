@@ -1,7 +1,8 @@
 -- For every rule that a target ever failed, its number of failures in each reachable audit.
 -- uses: audit_findings, reachability
 WITH failures AS (
-    SELECT scan_id, target, rule, count(*) AS n FROM audit_findings WHERE severity = 'FAIL' GROUP BY ALL
+    SELECT scan_id, target, rule, count(*) AS n
+    FROM audit_findings WHERE severity = 'FAIL' GROUP BY ALL
 )
 SELECT target, scan_id, rule,
        lag(scan_id) OVER in_order AS prev_scan_id,

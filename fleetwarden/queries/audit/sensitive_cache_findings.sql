@@ -1,7 +1,8 @@
 -- uses: judged_requests, response_summary
 WITH answers AS (
     SELECT *,
-           translate(cache_control, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS low
+           translate(cache_control,
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS low
     FROM judged_requests LEFT JOIN response_summary USING (capture_id)
     WHERE method = 'HEAD' AND path_class = 'sensitive'
 )

@@ -5,5 +5,6 @@ SELECT scan_id, split_part(low, ':', 1) AS header,
        regexp_extract(rest, '[0-9]+(\.[0-9]+)*') AS version,
        count(DISTINCT target) AS n_targets
 FROM judged_lines
-WHERE method = 'HEAD' AND path_ord = 0 AND regexp_matches(low, '^(server|x-powered-by|x-generator):')
+WHERE method = 'HEAD' AND path_ord = 0
+  AND regexp_matches(low, '^(server|x-powered-by|x-generator):')
 GROUP BY ALL

@@ -5,7 +5,8 @@ WITH pauses AS (
            coalesce(gap_end, TIMESTAMPTZ '2026-04-20 00:00:00+00') AS until
     FROM accepted_polls
 )
-SELECT server, domain, gap_start, gap_end, (epoch_us(until) - epoch_us(gap_start)) // 1000000 AS seconds,
+SELECT server, domain, gap_start, gap_end,
+       (epoch_us(until) - epoch_us(gap_start)) // 1000000 AS seconds,
        (SELECT count(*) FROM setting_status r
         WHERE r.server = p.server AND r.domain = p.domain AND status IS NULL
           AND ts > gap_start AND ts < until) AS n_rejected

@@ -11,7 +11,8 @@ WITH hosted AS (
 ), swept AS (
     SELECT h.server, domain, host, count(site_dir) AS n_sites,
            arg_max(verdict, [compromised, has_backdoor, has_plugin]) AS verdict
-    FROM hosted h LEFT JOIN site_verdicts v ON v.server = h.server AND starts_with(site_dir || '/', home)
+    FROM hosted h
+    LEFT JOIN site_verdicts v ON v.server = h.server AND starts_with(site_dir || '/', home)
     GROUP BY h.server, domain, host
 )
 SELECT server, domain, n_sites, verdict,

@@ -4,11 +4,14 @@ WITH last_audits AS (
     SELECT * FROM compliance_summary JOIN requested_audits USING (scan_id, target)
     QUALIFY scan_id = max(scan_id) OVER (PARTITION BY target)
 ), deletable AS (
-    SELECT server, size_bytes FROM expired_backups UNION ALL SELECT server, size_bytes FROM orphan_dumps
+    SELECT server, size_bytes FROM expired_backups
+    UNION ALL SELECT server, size_bytes FROM orphan_dumps
 )
 SELECT server,
-    (SELECT count(*) FROM site_verdicts x WHERE x.server = s.server AND compromised) AS n_compromised,
-    (SELECT count(*) FROM last_audits x WHERE x.server = s.server AND NOT passed) AS n_failing_targets,
+    (SELECT count(*) FROM site_verdicts x WHERE x.server = s.server AND compromised)
+        AS n_compromised,
+    (SELECT count(*) FROM last_audits x WHERE x.server = s.server AND NOT passed)
+        AS n_failing_targets,
     (SELECT count(*) FROM latest_setting_state x WHERE x.server = s.server AND status = 'disabled')
         AS n_disabled,
     (SELECT count(*) FROM dump_coverage x WHERE x.server = s.server AND state <> 'FRESH')

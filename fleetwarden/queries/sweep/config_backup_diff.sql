@@ -4,7 +4,8 @@ WITH configs AS (
                              FOR l IN string_split(content, chr(10))]) AS lines
     FROM php_files WHERE name = 'wp-config.php' AND content IS NOT NULL
 ), copies AS (
-    SELECT server, regexp_extract(folder, '(?s)^(.*)/', 1) AS site_dir, path AS copy_path, lines AS old
+    SELECT server, regexp_extract(folder, '(?s)^(.*)/', 1) AS site_dir,
+           path AS copy_path, lines AS old
     FROM configs
     WHERE regexp_matches(folder, '/backup[^/]*$') AND mtime < TIMESTAMPTZ '2026-04-06 00:00:00+00'
     QUALIFY row_number() OVER (PARTITION BY server, site_dir ORDER BY mtime DESC, path) = 1

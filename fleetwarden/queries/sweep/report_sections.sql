@@ -1,7 +1,8 @@
 -- The site sections of the reports, without their advice.
 -- uses: site_verdicts, sweep_evidence
 SELECT server,
-       (row_number() OVER (PARTITION BY server ORDER BY site_dir || '/wp-config.php'))::INT AS site_no,
+       (row_number() OVER (PARTITION BY server ORDER BY site_dir || '/wp-config.php'))::INT
+           AS site_no,
        '=== ' || regexp_replace(site_dir, '[\r\n]', ' ', 'g') || ' ===' AS heading,
        'STATUS: ' || verdict AS status_line,
        count(indicator) AS n_evidence

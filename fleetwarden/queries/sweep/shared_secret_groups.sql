@@ -1,6 +1,7 @@
 -- uses: site_configs, site_verdicts
 WITH RECURSIVE sites AS (
-    SELECT server, site_dir, content, compromised, row_number() OVER (ORDER BY server, site_dir) AS id
+    SELECT server, site_dir, content, compromised,
+           row_number() OVER (ORDER BY server, site_dir) AS id
     FROM site_configs JOIN site_verdicts USING (server, site_dir)
 ), secrets AS (
     SELECT id, name,

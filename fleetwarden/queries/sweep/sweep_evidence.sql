@@ -4,7 +4,8 @@ WITH plugins AS (
     SELECT *, plugin_dir || '/wpos-analytics' AS module_dir
     FROM affected_plugins JOIN backdoor_modules USING (server, site_dir, slug)
 )
-SELECT server, site_dir, 'plugin' AS indicator, slug, NULL AS detail, plugin_dir AS path FROM plugins
+SELECT server, site_dir, 'plugin' AS indicator, slug, NULL AS detail, plugin_dir AS path
+FROM plugins
 UNION ALL
 SELECT server, site_dir, 'module', slug, NULL, module_dir FROM plugins WHERE has_module
 UNION ALL

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwarden.operators.audit.scripts import script_host_reach
 from fleetwarden.operators.sweep.ranking import unusual_site_ranking
+from fleetwarden.operators.sweep.sites import config_size_quantiles
 from fleetwarden.operators.sweep.verdicts import CLEAN
 from fleetwarden.plans.scoring import run_scoring
 from fleetwarden.queries import audit, sweep
@@ -43,6 +45,21 @@ def test_script_host_reach_is_close_to_the_true_counts(spark, data_dir):
         assert scripts == pytest.approx(truth[host]["n_scripts"], rel=0.05, abs=2)
 
 
+def test_estimates_hold_where_the_sketches_no_longer_keep_every_value(spark):
+    numbers = spark.range(300_000)
+    references = numbers.selectExpr("string(id % 70000) as target", "'http://cdn/' || id as url")
+    ((_, n_references, targets, scripts),) = rows_of(script_host_reach(references))
+    assert n_references == 300_000
+    assert (targets, scripts) == pytest.approx((70_000, 300_000), rel=0.05)
+
+    configs = numbers.selectExpr(
+        "'web' server", f"'{ROOT}/' || id || '/wp-config.php' path", "'file' kind", "id size_bytes"
+    )
+    quantiles = config_size_quantiles(configs, frame(spark, "fleet_servers", [LINUX]))
+    expected = pytest.approx((150_000, 270_000, 297_000), abs=3000)
+    assert rows_of(quantiles, "p50", "p90", "p99") == [expected, expected]
+
+
 def test_config_size_quantiles_are_within_one_percent_of_rank(spark, data_dir):
     groups = defaultdict(list)
     for row in exact("site_configs", data_dir):
