@@ -17,7 +17,8 @@ def confirm_clues(clues: DataFrame, states: DataFrame) -> DataFrame:
     indicator, slug = F.col("indicator"), F.col("slug")
     found = clues.where(indicator != "site").distinct()
     holders = F.when(indicator == "plugin", F.col("plugins")).otherwise(F.col("modules"))
-    joined = lookup_join(found, states, SITE, spread_by=["path"])
+    not_clean = states.where(F.col("compromised") | (F.size("plugins") > 0))
+    joined = lookup_join(found, not_clean, SITE, spread_by=["path"])
     return joined.where(slug.isNull() | F.array_contains(holders, slug))
 
 

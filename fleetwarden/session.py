@@ -7,6 +7,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Splitting a hot join partition is always worth the extra shuffle it may cost.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch of rows may hold that many whole files or pages.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Streaming state has a row per site, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # The rule sets are large expressions; recording a call site for each node slows planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs share most of their generated code, and the default cache holds too little of it.
