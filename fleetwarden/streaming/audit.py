@@ -36,28 +36,33 @@ def track_compliance(
     """Keep every audit's totals current. Captures may come in any order, late or twice.
 
     Each capture's text is judged once, on arrival, and only its short reading is kept. A batch
-    then totals again, from the readings, just the audits that it touches. Audits that have no
-    capture yet are entered as unreachable when the stream starts.
+    then totals again, from the readings, just the audits that it touches. `targets` is read as it
+    is at the start, when the audits that are new get their first totals.
     """
     spark = targets.sparkSession
     audits = requested_audits(targets)
     totals = live_totals_table(spark, output)
-    new_audits = audits.join(totals.read_around(audits), AUDIT, "left_anti")
-    if not new_audits.isEmpty():
-        totals.upsert(unanswered_summary(new_audits))
+    schema = read_captures(captures, profile).schema
+    readings = Table(spark, f"{output}/readings", schema, partition_by="scan_id")
+
+    def totals_of(chosen: DataFrame) -> DataFrame:
+        if not readings.exists():
+            return unanswered_summary(chosen)
+        nearby = readings.read_around(chosen)
+        relevant = lookup_join(nearby, chosen.select(*AUDIT), AUDIT, spread_by=["capture_id"])
+        findings = judge_audits(with_reachability(chosen, nearby), relevant, profile)
+        return compliance_summary(findings)
 
     def apply(batch: DataFrame, label: str) -> None:
-        read = read_captures(batch, profile)
-        readings = Table(spark, f"{output}/readings", read.schema, partition_by="scan_id")
         concerned = audits.join(batch.select(*AUDIT).distinct(), AUDIT)
         _, touched = run_together(
             batch.sparkSession,
-            lambda: readings.append(read, label=label),
+            lambda: readings.append(read_captures(batch, profile), label=label),
             lambda: materialize(concerned, "touched-audits"),
         )
-        nearby = readings.read_around(touched)
-        relevant = lookup_join(nearby, touched.select(*AUDIT), AUDIT, spread_by=["capture_id"])
-        findings = judge_audits(with_reachability(touched, nearby), relevant, profile)
-        totals.upsert(compliance_summary(findings), label=label)
+        totals.upsert(totals_of(touched), label=label)
 
+    new_audits = audits.join(totals.read_around(audits), AUDIT, "left_anti")
+    if not new_audits.isEmpty():
+        totals.upsert(totals_of(new_audits))
     return start_stream(captures, output, apply, every)

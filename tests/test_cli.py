@@ -47,6 +47,10 @@ def run(spark, tmp_path, capsys):
         ("retention {io} --as-of 2026-04-20 --days 30 --dry-run", 0, "outcome EXPIRED: 1"),
         ("retention {io} --as-of 2026-04-20", 0, "outcome NOTHING_EXPIRED: 1"),
         ("stream health {io}", 0, ""),
+        ("stream alerts {io} --files-per-batch 1", 0, ""),
+        ("ingest {io}", 0, ""),
+        ("issues --output {tmp}/out", 0, ""),
+        ("score {io} --test-from 2026-04-16", 0, "area_under_roc"),
         ("query expired_backups --data {data} --as-of 2030-01-01", 0, "a.zip"),
     ],
 )

@@ -75,8 +75,10 @@ def test_hourly_health_counts_nothing_twice(spark, tmp_path):
 def test_compliance_totals_follow_the_latest_captures(spark, tmp_path):
     feed = Feed(spark, tmp_path, "http_captures")
     targets = feed.fleet["scan_targets"]
-    tables = ["readings", "live_totals"]
-    list(feed.run(lambda: track_compliance(feed.stream, targets, feed.output), tables))
+    early, tables = targets.where("scan_id != 'scan-2'"), ["readings", "live_totals"]
+    list(feed.run(lambda: track_compliance(feed.stream, early, feed.output), tables))
+    # One scan is requested only after all of its captures have gone by.
+    track_compliance(feed.stream, targets, feed.output).awaitTermination()
     feed.assert_equals(live_totals_table(spark, feed.output).read(), "compliance_summary")
 
 
