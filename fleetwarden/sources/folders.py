@@ -18,11 +18,12 @@ class Folder:
         self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._locate(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def find(self, pattern: str) -> list[str]:
-        """The sorted paths, relative to this folder, that match a glob pattern."""
+    def find(self, pattern: str, skip: int = 0) -> list[str]:
+        """The relative paths that match a glob pattern, in order of name, less the first `skip`."""
         found = self._fs.globStatus(self._locate(f"{escape_glob(self.path)}/{pattern}")) or []
+        paths = [found[index].getPath().toString() for index in range(skip, len(found))]
         depth = pattern.count("/") + 1
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def make(self, name: str) -> None:
         """Create a subfolder if it is missing."""

@@ -1,9 +1,9 @@
 """Result tables on plain Parquet that stay whole when a job stops or runs again.
 
-Each write goes to a new numbered folder and counts only once that folder has a commit marker:
+Each write goes to a new numbered folder, and counts only once a marker of that name exists:
 
     findings/00000002-replace/part=scan-20260419/*.parquet
-    findings/00000002-replace/_COMMITTED
+    findings/_commits/00000002-replace
 
 Nothing is overwritten or deleted, so a job can read a table while it writes the next state of it.
 A table takes one writer at a time.
@@ -25,7 +25,8 @@ from fleetwarden.sources.folders import Folder, escape_glob
 
 PARTITION = "part"
 
-_MARKER = "_COMMITTED"
+_MARKERS = "_commits"
+_NUMBERED = "[0-9]" * 8 + "-*"
 _REPLACE, _ADD = "replace", "add"
 # A partition is compacted once it is spread over more commits than this.
 MAX_STACKED = 30
@@ -49,23 +50,25 @@ class Commits:
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
+        self._seen: dict[str, Commit] = {}
 
     def finished(self) -> list[Commit]:
         """The commits, oldest first. A write that was cut short is not among them."""
-        commits = []
-        for marker in self.root.find(f"*/{_MARKER}"):
-            folder = marker.split("/")[0]
+        # Markers are only ever added, so a long-running stream fetches just the new ones.
+        for marker in self.root.find(f"{_MARKERS}/{_NUMBERED}", skip=len(self._seen)):
+            folder = marker.split("/")[1]
             _, mode, *label = folder.split("-", 2)
-            commits.append(Commit(folder, mode, "".join(label)))
-        return commits
+            self._seen[folder] = Commit(folder, mode, "".join(label))
+        return sorted(self._seen.values())
 
     @contextmanager
     def begin(self, mode: str = _REPLACE, label: str | None = None) -> Iterator[str]:
         """Yield the name of the next folder, and commit it if the block succeeds."""
-        taken = [int(name[:8]) for name in self.root.find("[0-9]" * 8 + "-*")]
+        names = self.root.find(_NUMBERED) + [commit.folder for commit in self.finished()]
+        taken = [int(name[:8]) for name in names]
         folder = f"{max(taken, default=0) + 1:08d}-{mode}" + (f"-{label}" if label else "")
         yield folder
-        self.root.touch(f"{folder}/{_MARKER}")
+        self.root.touch(f"{_MARKERS}/{folder}")
 
 
 class Table:
@@ -179,7 +182,7 @@ class Table:
             self.replace(self.read(spread), partitions=spread)
 
     def superseded(self, in_use: Collection[str] | None = None) -> list[str]:
-        """The folders whose data files are no longer read. Their commit markers must stay.
+        """The folders that are no longer read, and can be deleted once no running job uses them.
 
         If the partitions `in_use` are named, all other partitions count as no longer read.
         """
@@ -208,7 +211,8 @@ class Table:
         modes = {commit.folder: commit.mode for commit in self._commits.finished()}
         if self._partition is None:
             return [(mode, "", folder) for folder, mode in modes.items()]
-        found = [(*f.split(f"/{PARTITION}="), f) for f in self._root.find(f"*/{PARTITION}=*")]
+        folders = self._root.find(f"{_NUMBERED}/{PARTITION}=*")
+        found = [(*folder.split(f"/{PARTITION}="), folder) for folder in folders]
         return [(modes[commit], name, folder) for commit, name, folder in found if commit in modes]
 
     def _live_folders(self) -> dict[str, list[str]]:

@@ -62,6 +62,7 @@ def test_upserts_hide_older_rows_and_compaction_keeps_the_result(spark, tmp_path
     table.compact()
     assert rows_of(table.read()) == expected
     assert [Path(folder).name for folder in table.superseded()] == ["part=a"] * 3
+    assert not any(f in file for f in table.superseded() for file in table.read().inputFiles())
 
 
 def test_many_small_writes_are_compacted_by_themselves(spark, tmp_path, rows, monkeypatch):
