@@ -18,6 +18,11 @@ class Folder:
         self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._locate(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the file system that a bare path stands for."""
+        return self._fs.makeQualified(self._locate(self.path)).toString()
+
     def find(self, pattern: str, skip: int = 0) -> list[str]:
         """The relative paths that match a glob pattern, in order of name, less the first `skip`."""
         found = self._fs.globStatus(self._locate(f"{escape_glob(self.path)}/{pattern}")) or []
