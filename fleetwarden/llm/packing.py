@@ -23,6 +23,8 @@ from fleetwarden.sources.scratch import materialize
 # A group wastes less than one sequence by being on its own.
 GROUP_PIECES = 30_000
 
+_BATCH_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -107,14 +109,15 @@ def cut_into_pieces(
 
     def cut(texts: pa.Array) -> tuple[np.ndarray, Columns]:
         ids, counts = encoder.encode(texts)
-        ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+        ids, counts = np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
         n_pieces = -(-counts // longest)
         owners, piece = np.repeat(np.arange(len(texts)), n_pieces), ranges(0, n_pieces)
         end = counts[owners] - (n_pieces[owners] - 1 - piece) * longest
         length = np.minimum(end, longest)
         return owners, [piece, end - length, length, from_raw_bytes(ids, 4 * offsets_of(length))]
 
-    return expand_texts(docs, cut, "piece int, start long, length long, ids binary", keep)
+    schema = "piece int, start long, length long, ids binary"
+    return expand_texts(docs, cut, schema, keep, batch_bytes=_BATCH_BYTES)
 
 
 def pack_pieces(

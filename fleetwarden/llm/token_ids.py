@@ -1,9 +1,12 @@
 """Token ids of a batch of texts, from a tokenizer file of the `tokenizers` library."""
 
+import codecs
 import json
-import struct
-from collections.abc import Callable
-from functools import cached_property, lru_cache
+import re
+import string
+from array import array
+from collections.abc import Iterable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -12,25 +15,60 @@ from tokenizers import Tokenizer
 
 from fleetwarden.llm.words import from_raw_bytes, raw_bytes
 
-# The words whose ids a task remembers.
-_CACHED_WORDS = 1 << 19
+# A task remembers the ids of this many parts of texts, each of at most this many bytes.
+_CACHED_PARTS, _LONGEST_CACHED = 600_000, 40
 # Beyond ASCII, the UTF-8 of every white-space character starts with one of these bytes.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # A byte-level vocabulary spells the bytes without a visible Latin-1 character from U+0100 on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_VISIBLE = {byte: 0x100 + number for number, byte in enumerate(_INVISIBLE)}
+_SPELLING = "".join(chr(0x100 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
 
 
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return array("I", ids).tobytes()
+
+
+def _byte_class(members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_IS_LETTER = _byte_class(string.ascii_letters.encode())
+# The bytes that start neither white space nor a special token.
+_STARTS_WORD = _byte_class(range(0x21, 0x100)) & ~_byte_class(_SPACE_LEADS + b"<")
+
+
+class _Parts(dict):
+    """The packed ids of parts of texts, computed when first asked for."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.merge = self.tokenizer.model.tokenize
+
+    def of_text(self, text: bytes) -> bytes:
+        return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def __missing__(self, part: bytes) -> bytes:
+        if len(self) >= _CACHED_PARTS:
+            self.clear()
+        if part.decode().removeprefix(" ").isalpha():
+            spelled, _ = codecs.charmap_decode(part, "strict", _SPELLING)
+            ids = _packed([token.id for token in self.merge(spelled)])
+        else:
+            ids = self.of_text(part)
+        if len(part) <= _LONGEST_CACHED:
+            self[part] = ids
+        return ids
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, but faster.
 
     A plain byte-level tokenizer always starts a token at the last white-space character before a
-    word. Texts are cut there, so that the library sees each distinct word once and not each of its
-    occurrences. Any other tokenizer gets whole texts. The file is read once and sent to the tasks.
+    word, and ends one after a word's last letter. Texts are cut there, so that the library sees each
+    distinct word once and not each of its occurrences. Any other tokenizer gets whole texts. The
+    file is read once and sent to the tasks.
     """
 
     def __init__(self, path: str):
@@ -41,40 +79,26 @@ class Encoder:
         self._cuts_at_words = (
             settings["normalizer"] is None
             and plain_splitter.items() <= splitter.items()
-            and all(token["content"].startswith("<") for token in added)
-            and not any(t["lstrip"] or t["rstrip"] or len(t["content"].split()) > 1 for t in added)
+            and all(re.fullmatch(r"<\|[a-z]+\|>", token["content"]) for token in added)
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         )
-        self._starts_word = np.arange(256) > ord(" ")
-        self._starts_word[list(_SPACE_LEADS + b"<")] = False
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_encode_part"}
+        return {name: value for name, value in vars(self).items() if name != "_parts"}
 
     @cached_property
-    def _encode_part(self) -> Callable[[bytes], bytes]:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        merge = tokenizer.model.tokenize
-
-        def encode_text(text: bytes) -> bytes:
-            return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-        def encode_word(word: bytes) -> bytes:
-            if not word.decode().removeprefix(" ").isalpha():
-                return encode_text(word)
-            return _packed([token.id for token in merge(word.decode("latin-1").translate(_VISIBLE))])
-
-        return lru_cache(_CACHED_WORDS)(encode_word) if self._cuts_at_words else encode_text
+    def _parts(self) -> _Parts:
+        return _Parts(self._definition)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_words and len(data):
-            spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            is_cut[spaces] = self._starts_word[data[spaces + 1]]
-            # A token never joins a letter and the full stop or comma after it.
-            marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-            is_cut[marks + 1] = (data[marks] >= ord("a")) & (data[marks] <= ord("z"))
+        if self._cuts_at_words:
+            spaces, breaks = (np.flatnonzero(data[:-1] == ord(space)) for space in " \n")
+            is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
+            is_cut[breaks[_STARTS_WORD[data[breaks + 1]]] + np.array([[0], [1]])] = True
+            # These are the digits and the punctuation, but for the `|` that ends a special token.
+            marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A")))
+            is_cut[marks[_IS_LETTER[data[marks]]] + 1] = True
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
@@ -83,7 +107,8 @@ class Encoder:
         data, offsets = raw_bytes(texts)
         cuts = self._cuts(data, offsets)
         parts = from_raw_bytes(data, cuts).dictionary_encode()
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self._encode_part, distinct)), pa.large_binary())
+        ids_of = self._parts.__getitem__ if self._cuts_at_words else self._parts.of_text
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(list(map(ids_of, distinct)), pa.large_binary())
         ids, part_offsets = raw_bytes(encoded.take(parts.indices))
-        return ids.view("<u4"), np.diff(part_offsets[np.searchsorted(cuts, offsets)]) // 4
+        return ids.view(np.uint32), np.diff(part_offsets[np.searchsorted(cuts, offsets)]) // 4
