@@ -21,6 +21,8 @@ from fleetwarden.operators.keyed import latest
 
 _CHAR_NGRAMS = (2, 3, 4)
 _N_CLASSES = 2
+# Progress is measured over this many epochs, because the loss of a single one is noisy.
+_PATIENCE = 3
 _BATCH_BYTES = 1 << 18
 
 
@@ -61,14 +63,15 @@ class Training:
     """The bounds of the training sample, the model's size, and when to stop.
 
     The sample has at most `max_rows` whole texts of at most `max_chars` characters together, chosen
-    by a hash of their ids. Training ends when an epoch lowers the loss by less than `tolerance`.
+    by a hash of their ids. Training ends when epochs lower the loss by less than `tolerance` each.
     """
 
     max_rows: int = 5000
     max_chars: int = 20_000_000
     bucket_bits: int = 18
     dimensions: int = 8
-    learning_rate: float = 0.2
+    vector_rate: float = 100.0
+    layer_rate: float = 0.05
     tolerance: float = 1e-3
     seed: int = 0
 
@@ -103,12 +106,13 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> SubwordCla
     random = np.random.default_rng(training.seed)
     # Vectors start at zero, so a feature that training never met says nothing.
     embeddings = np.zeros((1 << training.bucket_bits, training.dimensions), np.float32)
-    shape = training.dimensions, _N_CLASSES
-    weights = random.normal(0, training.dimensions**-0.5, shape).astype(np.float32)
+    weights = random.normal(size=(training.dimensions, _N_CLASSES)).astype(np.float32)
+    weights -= weights.mean(axis=1, keepdims=True)
+    weights /= np.linalg.norm(weights, axis=0)
     bias = np.zeros(_N_CLASSES, np.float32)
-    bags, last_loss = bags_of_features(texts, training.bucket_bits), np.inf
+    bags, losses = bags_of_features(texts, training.bucket_bits), [np.inf] * _PATIENCE
     for epoch in count(1):
-        rate, loss = training.learning_rate / epoch**0.5, 0.0
+        decay, loss = epoch**-0.5, 0.0
         for number in random.permutation(len(bags)):
             (buckets, shares), label = bags[number], labels[number]
             vectors = embeddings.take(buckets, axis=0)
@@ -116,14 +120,15 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> SubwordCla
             error = _softmax(mean @ weights + bias)
             loss -= np.log(max(error[label], 1e-30)) / len(bags)
             error[label] -= 1
-            # Scaled so that the mean moves by one step, however many features share that step.
-            steps = shares * (rate / max(shares @ shares, 1e-30))
-            embeddings[buckets] = vectors - np.outer(steps, weights @ error)
-            weights -= rate / (1 + mean @ mean) * np.outer(mean, error)
-            bias -= rate * error
-        if not last_loss - loss >= training.tolerance:
+            error *= decay
+            # Each vector is a tiny part of the mean and needs a high rate, unless the text has few.
+            vector_rate = 1 / max(1 / training.vector_rate, shares @ shares)
+            embeddings[buckets] = vectors - np.outer(vector_rate * shares, weights @ error)
+            weights -= training.layer_rate / (1 + mean @ mean) * np.outer(mean, error)
+            bias -= training.layer_rate * error
+        if not losses[-_PATIENCE] - loss >= _PATIENCE * training.tolerance:
             return SubwordClassifier(embeddings, weights, bias)
-        last_loss = loss
+        losses.append(loss)
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
