@@ -238,7 +238,7 @@ def _total_tally(shards: DataFrame, space: KeySpace) -> np.ndarray:
 
 def fit_bigram_model(
     docs: DataFrame,
-    min_count: int = 2,
+    min_count: int = 5,
     slot_bits: int = SLOT_BITS,
     shard_bytes: int = SHARD_BYTES,
     n_common: int = COMMON_BIGRAMS,
@@ -246,8 +246,9 @@ def fit_bigram_model(
     """Count every bigram of every text. Words are the runs between ASCII white space.
 
     Bigrams seen fewer than `min_count` times count for all totals and discounts, but their share
-    goes to the back-off weight. With 2, a text that the model was fitted on gets no credit for a
-    bigram that occurs nowhere else. `shard_bytes` and `n_common` do not change any probability.
+    goes to the back-off weight. Otherwise the model would know its own texts by heart, and any that
+    has a copy or two would look unnaturally predictable. `shard_bytes` and `n_common` do not change
+    any probability.
     """
     if not 3 <= slot_bits <= 22:
         raise ValueError("slot_bits must lie between 3 and 22")

@@ -43,7 +43,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    spreads: float = 3.0
+    spreads: float = 2.0
     least_ratio: float = 2.0
 
 
@@ -103,7 +103,8 @@ def apply_quality_rules(
 
     Its `perplexity` and its language's `lower_band` and `upper_band` follow. The bands come from
     all documents that pass the base rules, and a perplexity right on a band is kept. The model is
-    fitted on these documents unless one is given.
+    fitted on these documents unless one is given. A text with very many copies then falls below the
+    lower band, so remove copies first if one of them should stay.
 
     A null text has no words and no perplexity, and fails. Documents without `lang` form a language
     of their own. Rows that share an id, or have none, share the perplexity of their texts together.
