@@ -189,13 +189,13 @@ def _after_visits(
     members: DataFrame, visits: DataFrame, profiles: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """The members with their components once these nodes have been compared with these blocks."""
-    visits = materialize(visits.distinct(), "visits")
+    visits = visits.distinct()
     hosts = members.join(visits.select("block").distinct(), "block", "left_semi")
     present = visits.withColumn("visiting", F.lit(True)).unionByName(
         hosts.select("node", "block", F.lit(False).alias("visiting"))
     )
-    present = present.join(members.select("node", "component"), "node")
-    present = present.join(profiles.drop("block"), "node")
+    present = materialize(present.join(members.select("node", "component"), "node"), "present")
+    present = present.join(profiles.drop("block").where(may_match(present, ["node"])), "node")
     edges = materialize(_merges(present, similarity, among_residents=False), "merges")
     if edges.isEmpty():
         return members
