@@ -66,9 +66,9 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, but faster.
 
     A plain byte-level tokenizer always starts a token at the last white-space character before a
-    word, and ends one after a word's last letter. Texts are cut there, so that the library sees each
-    distinct word once and not each of its occurrences. Any other tokenizer gets whole texts. The
-    file is read once and sent to the tasks.
+    word, and ends one after a word's last letter. Texts are cut there, so that the library sees
+    each distinct word once and not each of its occurrences. Any other tokenizer gets whole texts.
+    The file is read once and sent to the tasks.
     """
 
     def __init__(self, path: str):
@@ -80,7 +80,9 @@ class Encoder:
             settings["normalizer"] is None
             and plain_splitter.items() <= splitter.items()
             and all(re.fullmatch(r"<\|[a-z]+\|>", token["content"]) for token in added)
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            and not any(
+                token["lstrip"] or token["rstrip"] or token["single_word"] for token in added
+            )
         )
 
     def __getstate__(self) -> dict:
@@ -96,9 +98,11 @@ class Encoder:
             spaces, breaks = (np.flatnonzero(data[:-1] == ord(space)) for space in " \n")
             is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
             is_cut[breaks[_STARTS_WORD[data[breaks + 1]]] + np.array([[0], [1]])] = True
-            # These are the digits and the punctuation, but for the `|` that ends a special token.
+            # These are the digits and most punctuation, but not the `|` of a special token.
             marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A")))
             is_cut[marks[_IS_LETTER[data[marks]]] + 1] = True
+            # What follows a text's last byte is another text, and says nothing about this one.
+            is_cut[offsets - 1] = False
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
