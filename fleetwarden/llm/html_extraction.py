@@ -130,11 +130,15 @@ class _Extractor:
         if part.label == TEXT:
             # Constant text counts a little, for all pages of a host may be copies of one.
             prose = (part.chars - part.link_chars) * (0.05 if _is_template(part) else 1)
-            return _Content(prose, 0 if _is_template(part) else part.chars, part.chars, False, False)
+            return _Content(
+                prose, 0 if _is_template(part) else part.chars, part.chars, False, False
+            )
         inner = [self._content(child) for child in part.children if not self._is_furniture(child)]
         prose, varying, chars, titles, articles = map(sum, zip(_Content(0, 0, 0, 0, 0), *inner))
         has_title = bool(titles or _tag(part) == "h1" and varying)
-        return _Content(prose, varying, chars, has_title, articles or _tag(part) in ("article", "main"))
+        return _Content(
+            prose, varying, chars, has_title, articles or _tag(part) in ("article", "main")
+        )
 
     def _is_furniture(self, part: Wrapper) -> bool:
         """Whether a part is marked as furniture, and is not a frame around the article."""
@@ -165,8 +169,9 @@ class _Extractor:
         for box in boxes:
             if self._content(box[1]).has_article and weights[box] >= 0.15 * total:
                 return box
-        is_titled = own.label != "body" and any(_tag(child) == "h1" for child, _ in pairs)
-        if not boxes or is_titled or sum(weights[box] for box in boxes) < 0.9 * total:
+        # What opens with the headline is the article, and so is what has running text of its own.
+        is_titled = own.label != "body" and pairs and _tag(pairs[0][0]) == "h1"
+        if is_titled or sum(weights[box] for box in boxes) <= 0.9 * total:
             return None
         for box in boxes:
             if self._content(box[1]).has_title and weights[box] >= 0.5 * weights[boxes[0]]:
@@ -202,7 +207,7 @@ class _Extractor:
         content = self._content(path[-1][1])
         blocks = set(self._article_blocks(*path[-1], 2 * content.varying_chars > content.chars))
         # Outside the article, only a second page tells a headline from the name of the site.
-        if blocks and not content.has_title and self.wrapper.pages >= _TEMPLATE_PAGES:
+        if not content.has_title and self.wrapper.pages >= _TEMPLATE_PAGES:
             blocks.update(self._titles(*path[0]))
         return "\n".join(block.text for block in sorted(blocks, key=attrgetter("number")))
 

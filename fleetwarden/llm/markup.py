@@ -1,6 +1,7 @@
 """Reading HTML, however broken, as a well-nested stream of block tags and blocks of text."""
 
 import re
+import string
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
@@ -47,7 +48,7 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_GENERATED_NAME = re.compile(r"[0-9a-f]*\d[a-f][0-9a-f]*")
+_SERIAL_NUMBER = re.compile(r"\b(?=[a-f]*+\d)[0-9a-f]{5,}+|\d{3,}")
 _MARKING_ATTRIBUTE = re.compile(r"class|hidden|style|role|id\s*=", re.IGNORECASE)
 
 
@@ -69,12 +70,13 @@ class Element:
 
 
 def label_of(tag: str, attributes: str) -> str:
-    """The label of an element. Digits are left out, for they mostly differ from page to page."""
+    """The label of an element. Serial numbers are left out, for they differ from page to page."""
     is_furniture, names = tag in _FURNITURE_TAGS, []
     if attributes and _MARKING_ATTRIBUTE.search(attributes):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        values["id"] = values.get("id", "").rstrip(string.digits)
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        names = _GENERATED_NAME.sub("", names).split()
+        names = _SERIAL_NUMBER.sub("", names).split()
         marks = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE))
         is_furniture = (
             is_furniture
@@ -84,8 +86,7 @@ def label_of(tag: str, attributes: str) -> str:
             or bool(_HIDING_STYLE.search(values.get("style", "")))
         )
         tag = values["role"] if values.get("role") in ("main", "article") else tag
-    name = "-".join(_NAME_WORD.findall(names[0])).lower() if names else ""
-    return "!" * is_furniture + tag + "." * bool(name) + name
+    return "!" * is_furniture + ".".join([tag, *names[:1]])
 
 
 class _Reader:
@@ -165,7 +166,7 @@ def parse(html: str) -> Element:
     Character references are decoded and white space is collapsed. Inline tags vanish, and a line
     break ends a block. Missing end tags are supplied and stray ones ignored.
     """
-    reader, tokens = _Reader(), _TOKEN.split(html.removeprefix("﻿"))
+    reader, tokens = _Reader(), _TOKEN.split(html.removeprefix("\ufeff"))
     reader.text(tokens[0])
     for slash, tag, attributes, text in zip(*(tokens[group::5] for group in range(2, 6))):
         if tag:

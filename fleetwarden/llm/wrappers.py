@@ -28,13 +28,14 @@ _MAX_POSITIONS = 6
 class Wrapper:
     """An element or a place for text, with what was seen there on the pages that have it.
 
-    It is optional if it was on fewer `pages` than its parent. Neighbours that are `repeated` form
-    one repeated group. A place that always held the same text has its checksum as `constant`.
+    Neighbours that are `repeated` form one repeated group. A place that always held the same text
+    has that text's checksum as `constant`.
     """
 
     label: str
     children: list["Wrapper"]
     repeated: bool = False
+    optional: bool = False
     pages: int = 1
     chars: int = 0
     link_chars: int = 0
@@ -51,7 +52,8 @@ class Wrapper:
 
     def shape(self) -> str:
         """The structure, without what was seen in it."""
-        return f"{self.label}{'+' * self.repeated}({' '.join(c.shape() for c in self.children)})"
+        inner = " ".join(child.shape() for child in self.children)
+        return f"{self.label}{'+' * self.repeated}{'?' * self.optional}({inner})"
 
     def expression(self) -> str:
         """The wrapper in the usual notation, with `(...)?` and `(...)+`."""
@@ -60,18 +62,15 @@ class Wrapper:
         parts = []
         for repeated, (*group,) in groupby(self.children, attrgetter("repeated")):
             in_any_order = repeated and len(group) > 1
-            body = "".join(
-                f"({part.expression()})?" if in_any_order or part.pages < self.pages
-                else part.expression()
-                for part in group
-            )
+            forms = ("({})?" if in_any_order or part.optional else "{}" for part in group)
+            body = "".join(form.format(part.expression()) for form, part in zip(forms, group))
             parts.append(f"({body})+" if repeated else body)
         return f"<{self.label}>{''.join(parts)}</>"
 
     def dumps(self) -> str:
         """The wrapper as JSON."""
-        fields = attrgetter("label", "children", "repeated", "pages", "chars", "link_chars")
-        return json.dumps(self, default=lambda part: [*fields(part), part.constant])
+        stored = "label children repeated optional pages chars link_chars constant".split()
+        return json.dumps(self, default=attrgetter(*stored))
 
 
 def loads(stored: str) -> Wrapper:
@@ -88,7 +87,7 @@ def wrapper_of(element: Element | Block) -> Wrapper:
     if isinstance(element, Block):
         _, text, link_chars = element
         checksum = zlib.crc32(text.encode(errors="replace"))
-        return Wrapper(TEXT, [], False, 1, len(text), link_chars, checksum, [element])
+        return Wrapper(TEXT, [], False, False, 1, len(text), link_chars, checksum, [element])
     wrapper = Wrapper(element.label, [wrapper_of(child) for child in element.children])
     if len(wrapper.children) > 1:
         for label, alike in _by_label(wrapper).items():
@@ -171,8 +170,13 @@ def _resolve_mismatches(wrapper: Wrapper, sample: Wrapper, grow: bool) -> dict[W
             is_list = len(found) == 1 and found[0].repeated
             if is_list or all(_outline(part) == _outline(own[0]) for part in own + found):
                 _fold(wrapper, own)
+                own = own[:1]
+            if len(own) == 1 < len(found) and own[0].repeated:
+                _fold(sample, found)
 
     matches, placed = align(wrapper, sample), []
+    for unmatched in {*wrapper.children, *sample.children} - {*matches, *matches.values()}:
+        unmatched.optional = True
     for child in sample.children:
         if child not in matches and not grow:
             continue
@@ -199,6 +203,7 @@ def generalize(
     Unless it may `grow`, the wrapper takes no parts that it does not have already.
     """
     wrapper.pages = max(wrapper.pages, sample.pages) if same_pages else wrapper.pages + sample.pages
+    wrapper.optional |= sample.optional
     if wrapper.label == TEXT:
         wrapper.chars += sample.chars
         wrapper.link_chars += sample.link_chars
