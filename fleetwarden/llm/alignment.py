@@ -17,7 +17,8 @@ class Alignment(NamedTuple):
 
 def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
     """The best local alignment. Only one row of the table is held at a time."""
-    # A cell holds its score times `unit` plus where its alignment starts, so no traceback is needed.
+    # A cell holds its score times `unit` plus where its alignment starts, so no traceback is
+    # needed.
     unit = len(passage) + 1
     empty = np.arange(unit)
     gaps = GAP * unit * empty

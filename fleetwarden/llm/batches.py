@@ -101,4 +101,6 @@ def map_texts(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The kept columns of each row, and the columns of `schema` that are computed from its text."""
-    return expand_texts(rows, lambda texts: (None, compute(texts)), schema, keep, column, batch_bytes)
+    return expand_texts(
+        rows, lambda texts: (None, compute(texts)), schema, keep, column, batch_bytes
+    )

@@ -149,7 +149,7 @@ def build_index(
 
 
 def capture_histories(index: DataFrame) -> DataFrame:
-    """Per `url_key` of an index: where its captures begin, their numbers, and the first and last."""
+    """Per `url_key` of an index: where its captures begin, their numbers and their time span."""
     return index.groupBy("url_key").agg(
         F.min(F.struct("part", "position")).alias("begins_at"),
         F.count("*").alias("n_captures"),

@@ -67,7 +67,9 @@ def _distinct_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
         words = plain_words(texts)
         hashes = words.hashes()
         both = (hashes, words.counts), ngram_hashes(hashes, words.counts, seed_words)
-        return [pa.ListArray.from_arrays(offsets_of(n), values.view(np.int64)) for values, n in both]
+        return [
+            pa.ListArray.from_arrays(offsets_of(n), values.view(np.int64)) for values, n in both
+        ]
 
     hashed = map_texts(benchmark, hash_words, "words array<long>, grams array<long>", ["item_id"])
     wordings = hashed.where(F.size("grams") > 0).groupBy("words", "grams")
@@ -79,7 +81,9 @@ def _common_words(items: DataFrame, matching: Matching) -> list[int]:
     """At most `1 / common_word_share` word hashes. A small benchmark has none."""
     n_words = items.agg(F.sum(F.size("words"))).first()[0] or 0
     least = max(n_words * matching.common_word_share, matching.max_seed_items + 1)
-    counts = items.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    counts = items.select(
+        F.explode(F.array_distinct("words")).alias("word")
+    ).groupBy("word").count()
     return [word for word, _ in counts.where(F.col("count") >= least).collect()]
 
 
@@ -172,7 +176,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     )
     leaks = aligned.where(F.col("score") >= matching.least_score(F.col("n_words")))
     similarity = (F.col("score") / (MATCH * F.col("n_words"))).alias("similarity")
-    return leaks.select("doc.doc_id", "item_id", "score", similarity, "start_word", "end_word", "doc")
+    return leaks.select(
+        "doc.doc_id", "item_id", "score", similarity, "start_word", "end_word", "doc"
+    )
 
 
 def flag_contaminated(

@@ -64,7 +64,9 @@ class LanguageModel:
         score = 1 / np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
         best = pa.array(self.languages).take(likelihoods.argmax(axis=1))
         has_letter = pc.match_substring_regex(texts, r"\pL")
-        return [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, score.round(6), 0)]
+        return [
+            pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, score.round(6), 0)
+        ]
 
 
 def _spell_words(texts: pa.Array) -> tuple[np.ndarray, Columns]:

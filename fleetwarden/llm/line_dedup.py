@@ -33,7 +33,9 @@ def later_windows(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFram
     """For each `doc` that has any, the ordered `starts` of the windows that occurred before."""
     windows = materialize(line_windows(docs, window_lines), "line-windows")
     place = F.struct("doc", "line")
-    counted = windows.groupBy("high", "low").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    counted = windows.groupBy("high", "low").agg(
+        F.min(place).alias("first"), F.count("*").alias("n")
+    )
     repeated = materialize(counted.where("n > 1").drop("n"), "repeated-windows")
     return (
         lookup_join(windows, repeated, ["high", "low"], spread_by=["doc", "line"])

@@ -88,7 +88,7 @@ class Similarity:
         ]
 
     def profiles(self, texts: pa.Array) -> Columns:
-        """The columns of PROFILE, each an array of 64-bit numbers: all it takes to verify a pair."""
+        """The columns of PROFILE, arrays of 64-bit numbers: all it takes to verify a pair."""
         sets = self.shingle_sets(texts)
         samples = self._samples(sets)
         columns = sets, self._bands(samples), self._sketches(samples)

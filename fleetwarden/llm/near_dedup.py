@@ -210,7 +210,9 @@ def _least_ids(signed: DataFrame, members: DataFrame) -> DataFrame:
     least = members.groupBy("component").agg(F.min("least_id").alias("doc_id"))
     linked = lookup_join(members, least, ["component"], spread_by=["node"])
     offers = signed.select("node", "doc.doc_id").unionByName(linked.select("node", "doc_id"))
-    nodes = offers.groupBy("node").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
+    nodes = offers.groupBy("node").agg(
+        F.min("doc_id").alias("component_id"), F.count("*").alias("n")
+    )
     return materialize(nodes.where("n > 1").drop("n"), "groups")
 
 

@@ -134,7 +134,9 @@ def pack_pieces(
     n_groups = max(math.ceil(rows.count() / group_pieces), 1)
     order = ["length", "doc_id", "piece", "lot"]
     rows = rows.withColumn("lot", F.xxhash64("row")).select(
-        F.pmod("lot", F.lit(n_groups)).alias("group"), *[f"row.{n}" for n in order[:3]], "lot", "row"
+        F.pmod("lot", F.lit(n_groups)).alias("group"), *[
+            f"row.{n}" for n in order[:3]
+        ], "lot", "row"
     )
 
     def pack_group(group: pa.Table) -> pa.Table:

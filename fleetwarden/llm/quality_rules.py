@@ -36,9 +36,10 @@ class QualityRules:
     """The limits that a document must keep.
 
     It needs `min_words` words, of which at most `max_repeat_percent` lie in repeated windows. Its
-    log perplexity must lie within `spreads` interquartile ranges of its language's quartiles. Unlike
-    a fixed percentile, this rejects nothing in a corpus without outliers. The band always takes in
-    `least_ratio` times the median and that fraction of it, which protects a language of few texts.
+    log perplexity must lie within `spreads` interquartile ranges of its language's quartiles.
+    Unlike a fixed percentile, this rejects nothing in a corpus without outliers. The band always
+    takes in `least_ratio` times the median and that fraction of it, which protects a language of
+    few texts.
     """
 
     min_words: int = 50

@@ -88,7 +88,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
-def archived_pages(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Archive all pages in a scratch folder, read the records back and put them in index order."""
     pages = read_table(spark, data_dir, "pages")
     manifest = write_archives(pages, scratch_folder(spark, "warc"), as_of)
@@ -103,7 +105,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, Similarity(shingle_words=2)).drop("doc")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
     encoder = Encoder(tokenizer_file(TRAINING_TOKENIZER, tokenizer_dir))
     pieces = cut_into_pieces(read_table(spark, data_dir, "documents"), encoder, END_OF_DOCUMENT)

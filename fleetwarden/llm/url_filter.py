@@ -93,7 +93,9 @@ def fit_lexicon(pages: DataFrame, known_words: Sequence[str] = ()) -> Lexicon:
     spelled = F.regexp_extract_all(F.lower(title), F.lit(r"\p{L}+"), 0)
     hyphenated = r"(?<=-)\p{L}++|(?<!\p{L})\p{L}++(?=-)"
     named = F.regexp_extract_all(F.lower("url"), F.lit(hyphenated), 0)
-    words = pages.select(F.explode(F.flatten(F.array_compact(F.array(spelled, named)))).alias("word"))
+    words = pages.select(
+        F.explode(F.flatten(F.array_compact(F.array(spelled, named)))).alias("word")
+    )
     words = words.where(F.length("word") <= _LONGEST_WORD)
     counts = materialize(words.groupBy("word").count(), "url-words")
     total = counts.agg(F.sum("count")).first()[0] or 1
@@ -105,7 +107,9 @@ def fit_lexicon(pages: DataFrame, known_words: Sequence[str] = ()) -> Lexicon:
     return Lexicon({word: -math.log(share / 2) for word, share in shares.items()})
 
 
-def segment_urls(pages: DataFrame, lexicon: Lexicon, keep: Sequence[str] = ("page_id",)) -> DataFrame:
+def segment_urls(
+    pages: DataFrame, lexicon: Lexicon, keep: Sequence[str] = ("page_id",)
+) -> DataFrame:
     """The `host` and `path` of each row's `url`, and their `host_words` and `path_words`."""
 
     def segment(addresses: pa.Array) -> Columns:
