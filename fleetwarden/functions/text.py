@@ -1,9 +1,8 @@
 """Text expressions with byte-oriented rules: ASCII case only, and lines that end at line feeds."""
 
-import operator
 import re
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import groupby
 from os.path import commonprefix
 from string import ascii_lowercase, ascii_uppercase
 
@@ -53,16 +52,32 @@ def mentions(text: ColumnOrName, *words: str) -> Column:
     return matches(text, f"(?i){re.escape(stem)}(?:{endings})")
 
 
+def pattern_for_any(literals: Iterable[str], escape: Callable[[str], str] = re.escape) -> str:
+    """A pattern that occurs wherever one of the literals does; with none, it never does.
+
+    Literals share their common beginnings, so thousands of them cost little more than a few.
+    """
+    literals = sorted(literals)
+    stem = commonprefix(literals)
+    if not literals or literals[0] == stem:
+        return escape(stem) if literals else "(?!)"
+    branches = groupby((literal[len(stem) :] for literal in literals), lambda rest: rest[0])
+    return f"{escape(stem)}(?:{'|'.join(pattern_for_any(rests, escape) for _, rests in branches)})"
+
+
 def contains_any(text: ColumnOrName, literals: Sequence[str]) -> Column:
-    """Whether any of the literals occurs in the text, in exact case."""
-    if len(literals) > _FEW_LITERALS:
-        return matches(text, "|".join(map(re.escape, literals)))
-    return any_of([F.contains(text, F.lit(literal)) for literal in literals])
+    """Whether any of the literals occurs in the text, in exact case; null for null text."""
+    if 0 < len(literals) <= _FEW_LITERALS:
+        return any_of([F.contains(text, F.lit(literal)) for literal in literals])
+    return F.rlike(text, F.lit(pattern_for_any(literals)))
 
 
 def any_of(conditions: Sequence[Column]) -> Column:
-    """The disjunction of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions) if conditions else F.lit(False)
+    """The disjunction of the conditions, as a balanced tree; false if there are none."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
 def first_match(text: ColumnOrName, pattern: str, group: int = 1) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetwarden.functions.text import tokens
 from fleetwarden.functions.times import instant
+from fleetwarden.operators.bloom import may_match
 from fleetwarden.operators.keyed import latest
 from fleetwarden.operators.sweep.sites import ENTRY
 from fleetwarden.sources.scratch import materialize
@@ -19,6 +20,8 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 NO_OPINION = 0.5
 
 _N_FEATURES = 1 << 16
+# Fitting goes on until the loss changes by less than this share; the iterations have no limit.
+_CONVERGENCE = {"tol": 1e-5, "maxIter": (1 << 31) - 1}
 
 
 def file_labels(reviews: DataFrame, test_from: datetime) -> DataFrame:
@@ -44,13 +47,14 @@ def _has_both_labels(examples: DataFrame) -> bool:
 
 def train_model(php: DataFrame, labels: DataFrame) -> LogisticRegressionModel | None:
     """Fit a model to the contents of the training files; none if they lack either verdict."""
-    labelled = php.join(labels.where(F.col("split") == TRAIN), ENTRY).distinct()
+    training = labels.where(F.col("split") == TRAIN)
+    labelled = php.where(may_match(training, ENTRY)).join(training, ENTRY).distinct()
     examples = _with_features(labelled).select("features", F.col("label").cast("double"))
     examples = materialize(examples, "examples")
     if not _has_both_labels(examples):
         return None
     # Without standardization the penalty keeps rare words, such as random names, near zero.
-    return LogisticRegression(regParam=0.01, standardization=False, maxIter=10).fit(examples)
+    return LogisticRegression(regParam=0.01, standardization=False, **_CONVERGENCE).fit(examples)
 
 
 def score_files(
@@ -63,8 +67,8 @@ def score_files(
         predicted = model.transform(_with_features(php))
         scored = predicted.withColumn("score", vector_to_array(F.col("probability"))[1])
     return (
-        scored.select(*ENTRY, "score")
-        .distinct()
+        scored.groupBy(*ENTRY)
+        .agg(F.max("score").alias("score"))
         .join(labels, ENTRY, "left")
         .select(*ENTRY, F.coalesce("split", F.lit(UNLABELLED)).alias("split"), "label", "score")
     )

@@ -1,8 +1,8 @@
 """One pass over the inventory that reduces it to clues.
 
 A clue says: "if this folder is a site, this entry shows that indicator". It follows from one entry
-alone, so clues can be found in any order, in a batch or a stream, without a join. File contents end
-here; everything after this step works on a few short rows per site.
+alone, so clues can be found in any order, in a batch or a stream. File contents end here;
+everything after this step works on a few short rows per site.
 """
 
 from collections.abc import Collection
@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.paths import base_name, explode_ancestors, relative_to
+from fleetwarden.functions.paths import explode_ancestors, parent, relative_to
 from fleetwarden.functions.text import any_of, contains_any, matches, mentions
 from fleetwarden.operators.sweep.sites import is_file, is_php_file, is_site_config
 from fleetwarden.operators.sweep.threats import (
@@ -24,7 +24,6 @@ from fleetwarden.operators.sweep.threats import (
     PLUGINS_DIR,
     SMART_CONTRACT,
     Threats,
-    signature_pattern,
 )
 
 CONFIG_INDICATORS = ("config_c2", "config_chain", "config_marker", "config_size")
@@ -61,7 +60,7 @@ class _Test(NamedTuple):
     shows: Column
 
 
-def _shown(indicator: str, detail: str | None = None) -> Column:
+def _shown(indicator: str, detail: Column | None = None) -> Column:
     return F.struct(F.lit(indicator), F.lit(detail))
 
 
@@ -70,7 +69,7 @@ def _entry_tests(threats: Threats, indicators: Collection[str]) -> list[_Test]:
     outside_plugins = is_php_file() & ~path.contains(f"/{PLUGINS_DIR}/")
     conditions = {
         "site": is_config,
-        "plugin": is_dir & base_name(path).isin(*threats.slugs),
+        "plugin": is_dir & parent(path).endswith("/" + PLUGINS_DIR),
         "module": is_dir & path.endswith("/" + MODULE_DIR),
         "class_file": is_file() & path.endswith("/" + MODULE_CLASS_FILE),
         "dropper": is_file() & path.endswith("/" + DROPPER_FILE),
@@ -87,11 +86,8 @@ def _entry_tests(threats: Threats, indicators: Collection[str]) -> list[_Test]:
         tests.append(_Test(is_config & is_file(), signs))
     if "signature" in indicators:
         in_module = is_php_file() & path.contains(f"/{MODULE_DIR}/")
-        found = [
-            F.when(matches("content", signature_pattern(text)), _shown("signature", text))
-            for text in threats.signatures
-        ]
-        tests.append(_Test(in_module, F.array(*found)))
+        found = F.transform(threats.signatures_in("content"), lambda s: _shown("signature", s))
+        tests.append(_Test(in_module, F.coalesce(found, F.array())))
     return tests
 
 
@@ -121,8 +117,9 @@ def find_clues(
     )
     inside = relative_to("path", "site_dir")
     slug = F.when(F.col("indicator").isin(*_IN_PLUGIN), F.get(F.split(inside, "/"), 2))
-    return (
+    clues = (
         explode_ancestors(entries, "path", "site_dir")
         .where(_lies_in_place(inside))
         .select("server", "site_dir", "indicator", slug.alias("slug"), "detail", "path")
     )
+    return threats.without_other_plugins(clues) if _IN_PLUGIN.keys() & indicators else clues

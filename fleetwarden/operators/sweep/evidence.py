@@ -30,7 +30,7 @@ def all_evidence(
 ) -> DataFrame:
     """The confirmed clues of all sites, from a single pass over the inventory."""
     clues = materialize(find_clues(files, threats, indicators), "clues")
-    return confirm_clues(clues, confirm_sites(fold_clues(clues, threats), servers))
+    return confirm_clues(clues, confirm_sites(fold_clues(clues), servers))
 
 
 def flagged_configs(
@@ -45,7 +45,8 @@ def flagged_configs(
 def config_indicators(files: DataFrame, servers: DataFrame, threats: Threats) -> DataFrame:
     """One row per site and sign of infection in its configuration file."""
     flagged = flagged_configs(files, servers, threats)
-    return flagged.select(*SITE, F.explode(F.split("indicators", " ")).alias("indicator"))
+    indicator = F.explode(F.split("indicators", " ")).alias("indicator")
+    return flagged.select(*SITE, indicator).distinct()
 
 
 def affected_plugins(states: DataFrame) -> DataFrame:

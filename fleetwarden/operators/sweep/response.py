@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.paths import child, parent
+from fleetwarden.functions.paths import base_name, child, parent
 from fleetwarden.functions.text import (
     VERSION_NUMBER,
     contains_any,
@@ -60,13 +60,13 @@ def plugin_exposure(states: DataFrame, threat_list: DataFrame) -> DataFrame:
     )
 
 
-def plugin_patch_status(states: DataFrame, files: DataFrame, threats: Threats) -> DataFrame:
+def plugin_patch_status(states: DataFrame, files: DataFrame) -> DataFrame:
     """The version in each affected plugin's main file, and whether the loader is still in it."""
     path, folder = F.col("path"), parent("path")
     is_main_file = (
         is_php_file()
         & path.contains(f"/{PLUGINS_DIR}/")
-        & F.substring_index(path, "/", -2).isin(*[f"{slug}/{slug}.php" for slug in threats.slugs])
+        & (base_name(path) == F.concat(base_name(folder), F.lit(".php")))
     )
     main_files = files.where(is_main_file).select(
         "server",

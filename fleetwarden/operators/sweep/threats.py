@@ -1,10 +1,15 @@
 """What the sweep looks for: the fixed traits of the attack and the replaceable threat list."""
 
+import json
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetwarden.functions.text import matches, pattern_for_any
+from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
 
 # Where WordPress keeps things.
 CONFIG_FILE = "wp-config.php"
@@ -24,32 +29,54 @@ MAX_CONFIG_BYTES = 8000
 PATCHED_VERSION = "2.6.9.1"
 ATTACK_START = datetime(2026, 4, 6, tzinfo=UTC)
 
-MAX_RULES = 2000
-
 
 @dataclass(frozen=True)
 class Threats:
-    """Plugin folder names, code signatures and attacker domains, all in exact case.
+    """Plugin folder names, code signatures and attacker domains: any number, all in exact case.
 
-    They become literals in the scan of the inventory, so that file contents are judged where they
+    The names are joined as a table, and may be given as one with the column `slug`. Signatures and
+    domains are compiled into the scan of the inventory, so that file contents are judged where they
     are read and never joined or shuffled.
     """
 
-    slugs: tuple[str, ...] = ()
+    slugs: tuple[str, ...] | DataFrame = ()
     signatures: tuple[str, ...] = ()
     c2_domains: tuple[str, ...] = ()
 
     @classmethod
     def from_table(cls, threat_list: DataFrame) -> "Threats":
-        """Load a table of `kind` and `pattern`. One that is too long is refused, never cut."""
-        rules = threat_list.select("kind", "pattern").take(MAX_RULES + 1)
-        if len(rules) > MAX_RULES:
-            raise ValueError(f"A threat list may hold at most {MAX_RULES} rules")
+        """Load a table of `kind` and `pattern`."""
+        kind = F.col("kind")
+        rules = threat_list.where(kind != "slug").select("kind", "pattern").collect()
+
+        def patterns(wanted: str) -> tuple[str, ...]:
+            return tuple(sorted({rule.pattern for rule in rules if rule.kind == wanted}))
+
+        slugs = threat_list.where(kind == "slug").select(F.col("pattern").alias("slug"))
+        return cls(slugs, patterns("signature"), patterns("c2_domain"))
+
+    def without_other_plugins(self, entries: DataFrame) -> DataFrame:
+        """Keep the entries whose `slug` is listed, and those that have none."""
+        no_slug = entries.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("listed"))
+        slugs = self.slugs
+        if not isinstance(slugs, DataFrame):
+            slugs = no_slug.select(F.explode(_constant(slugs, "array<string>")))
+        keyed, listed = entries.withColumn("listed", F.nvl("slug", F.lit(""))), no_slug.union(slugs)
+        on, spread_by = ["listed"], ["server", "path"]
+        kept = lookup_join(keyed, listed, on, "left_semi", spread_by=spread_by, salts=MANY_SALTS)
+        return kept.drop("listed")
+
+    def signatures_in(self, text: str) -> Column:
+        """The signatures that occur in a text column. One search rules out most texts."""
+        rules = [{"text": each, "pattern": signature_pattern(each)} for each in self.signatures]
+        rules = _constant(rules, "array<struct<text: string, pattern: string>>")
+        found = F.filter(rules, lambda rule: F.rlike(text, rule["pattern"]))["text"]
+        return F.when(matches(text, pattern_for_any(self.signatures, signature_pattern)), found)
 
-        def patterns(kind: str) -> tuple[str, ...]:
-            return tuple(sorted({rule.pattern for rule in rules if rule.kind == kind}))
 
-        return cls(patterns("slug"), patterns("signature"), patterns("c2_domain"))
+def _constant(values: list | tuple, data_type: str) -> Column:
+    """A list as one literal, where `lit` would build an expression for each element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
 
 
 def signature_pattern(signature: str) -> str:

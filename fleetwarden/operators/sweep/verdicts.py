@@ -15,17 +15,16 @@ COMPROMISED = "ACTIVELY COMPROMISED"
 MILDEST_FIRST = [CLEAN, AFFECTED, BACKDOORED, COMPROMISED]
 
 
-def fold_clues(clues: DataFrame, threats: Threats) -> DataFrame:
+def fold_clues(clues: DataFrame) -> DataFrame:
     """All that is known about each folder, whether or not it has turned out to be a site.
 
     Flags and sets only grow and ignore repeats, so this also runs as a streaming aggregation. The
     sets hold listed slugs only, which bounds a row by the length of the threat list.
     """
     indicator = F.col("indicator")
-    listed_slug = F.when(F.col("slug").isin(*threats.slugs), F.col("slug"))
 
     def slugs_with(name: str) -> Column:
-        return F.collect_set(F.when(indicator == name, listed_slug))
+        return F.collect_set(F.when(indicator == name, F.col("slug")))
 
     return clues.groupBy(*SITE).agg(
         F.bool_or(indicator == "site").alias("is_site"),
@@ -52,7 +51,7 @@ def site_states(
     files: DataFrame, servers: DataFrame, threats: Threats, indicators: tuple[str, ...] = DECISIVE
 ) -> DataFrame:
     """One row per site with its affected plugins and modules, from one scan and one shuffle."""
-    return confirm_sites(fold_clues(find_clues(files, threats, indicators), threats), servers)
+    return confirm_sites(fold_clues(find_clues(files, threats, indicators)), servers)
 
 
 def site_verdicts(states: DataFrame) -> DataFrame:

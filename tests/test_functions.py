@@ -20,7 +20,11 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
         (text.lines, {"a\r\r\nb\rc\n\nd\r": ["a\r", "b\rc", "", "d", ""]}),
         (lambda c: text.mentions(c, "ask", "a.k"), {"ASK": True, "aſk": False, "a.K": True}),
         (lambda c: text.contains_any(c, MANY), {"<host39.invalid>": True, "host1xinvalid": False}),
-        (lambda c: text.contains_any(c, []), {"": False}),
+        (lambda c: text.contains_any(c, []), {"": False, None: None}),
+        (lambda c: text.contains_any(c, MANY[:16]), {"host15.invalid": True, None: None}),
+        (lambda c: text.contains_any(c, MANY[:17]), {"host16.invalid": True, None: None}),
+        (lambda c: text.contains_any(c, [*MANY, "ho", "[é"]), {"ho": True, "[é": True, "h": False}),
+        (lambda c: http.header_lines(c, "a"), {"A: 1 \r\nba:\na:\r\n": "A: 1 \na:", "b:": None}),
         (lambda c: text.first_match(c, "=(.*)"), {"a=": "", "a": None}),
         (
             lambda c: text.version_at_least(c, "2.6.9.1"),
