@@ -31,7 +31,7 @@ class ScoringOutput:
 
     def load_model(self) -> LogisticRegressionModel:
         """The model that was saved last."""
-        name = self._models.finished()[-1].folder
+        name = next(self._models.newest_first()).folder
         return LogisticRegressionModel.load(f"{self._models.root.path}/{name}")
 
 

@@ -5,9 +5,11 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetwarden.sources.folders import escape_glob
-from fleetwarden.sources.store import Table
+from fleetwarden.functions.text import contains_any
+from fleetwarden.sources.folders import Folder, escape_glob
+from fleetwarden.sources.store import ANY_WRITE, PARTITION, Commits, Table
 
 # The instant that ages and gaps are measured against where a caller names none.
 DEFAULT_AS_OF = datetime(2026, 4, 20, tzinfo=UTC)
@@ -38,38 +40,69 @@ SCHEMAS = {
         "server string, db_name string, table_name string, row_id bigint, written_at timestamp, "
         "payload string"
     ),
+    "db_columns": (
+        "server string, db_name string, table_name string, column_name string, position bigint, "
+        "data_type string"
+    ),
+    "db_routines": "server string, db_name string, name string, definition string",
 }
 # The tables that have a loading job, with the column that each is partitioned by.
 LOADED = {"file_entries": None, "http_captures": "scan_id", "db_catalog": None}
+# Captures add up, whereas a new inventory or catalogue says that all else is gone.
+_ADDS_UP = {"http_captures"}
 
 
 @dataclass(frozen=True)
 class Fleet:
     """A folder that holds each table as `<name>.parquet`, a single file or a folder of files.
 
-    Where a loading job has stored a table in this folder, that is read instead.
+    A loading job may store a table in this folder too, and batches and streams both read that.
+    Loaded captures count along with the plain ones. Any other table must have only one form.
     """
 
     spark: SparkSession
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in LOADED:
-            loaded = self.loaded(name)
-            if loaded.exists():
-                return loaded.read()
+        loaded = self._loaded_if_any(name)
+        if loaded and not self._has_plain(name):
+            return loaded.read()
         path = f"{escape_glob(str(self.data_dir))}/{name}.parquet"
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        plain = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return plain.unionByName(loaded.read()) if loaded else plain
+
+    def get(self, name: str) -> DataFrame | None:
+        """A plain table that a fleet need not have."""
+        return self[name] if self._has_plain(name) else None
 
     def loaded(self, name: str, *more_columns: str, key: Sequence[str] = ()) -> Table:
         """The stored table that a loading job writes, with any columns that only it knows."""
+        if name not in _ADDS_UP and self._has_plain(name):
+            raise ValueError(f"{self.data_dir} has {name}.parquet, so it takes no loaded {name}")
         path, schema = f"{self.data_dir}/{name}", ", ".join([SCHEMAS[name], *more_columns])
         return Table(self.spark, path, schema, key=key, partition_by=LOADED[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, oldest first; by default all new files at once."""
+        """The table as a stream of its files, oldest first; by default all new files at once.
+
+        Of a loaded table it has the writes that are current now, and all later ones.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        places = [f"{name}.parquet"]
+        if name in LOADED:
+            places.append(f"{name}/{ANY_WRITE}" + f"/{PARTITION}=*" * bool(LOADED[name]))
         # A file stream accepts a single file only if its path is written as a pattern.
-        return reader.parquet(f"{escape_glob(str(self.data_dir))}/{{{name}}}.parquet")
+        rows = reader.parquet(f"{escape_glob(str(self.data_dir))}/{{{','.join(places)}}}")
+        loaded = self._loaded_if_any(name)
+        unread = loaded.unread_writes() if loaded else []
+        return rows.where(~contains_any(F.col("_metadata.file_path"), unread)) if unread else rows
+
+    def _has_plain(self, name: str) -> bool:
+        return Folder(self.spark, self.data_dir).has(f"{name}.parquet")
+
+    def _loaded_if_any(self, name: str) -> Table | None:
+        path = f"{self.data_dir}/{name}"
+        is_loaded = name in LOADED and any(Commits(self.spark, path).newest_first())
+        return self.loaded(name) if is_loaded else None

@@ -1,6 +1,7 @@
 """The few folder operations that Spark's reader and writer lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,12 +24,14 @@ class Folder:
         """The folder's full address, with the file system that a bare path stands for."""
         return self._fs.makeQualified(self._locate(self.path)).toString()
 
-    def find(self, pattern: str, skip: int = 0) -> list[str]:
-        """The relative paths that match a glob pattern, in order of name, less the first `skip`."""
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this relative path exists."""
+        return self._fs.exists(self._locate(f"{self.path}/{name}"))
+
+    def find_backwards(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob pattern, the last first, each fetched only when asked for."""
         found = self._fs.globStatus(self._locate(f"{escape_glob(self.path)}/{pattern}")) or []
-        paths = [found[index].getPath().toString() for index in range(skip, len(found))]
-        depth = pattern.count("/") + 1
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        return (found[index].getPath().getName() for index in reversed(range(len(found))))
 
     def make(self, name: str) -> None:
         """Create a subfolder if it is missing."""

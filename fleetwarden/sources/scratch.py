@@ -7,6 +7,8 @@ may still be reading from it; give the folder an expiry rule.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,3 +40,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows and hold them for a block, such as one micro-batch, leaving no folder.
+
+    They keep their lineage, so what a lost executor held is computed again.
+    """
+    try:
+        rows.persist().count()
+        # A fresh plan, which unlike one that was made before sees the cache and its true size.
+        yield rows.select("*")
+    finally:
+        rows.unpersist()

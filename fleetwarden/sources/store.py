@@ -2,13 +2,17 @@
 
 Each write goes to a new numbered folder, and counts only once a marker of that name exists:
 
-    findings/00000002-replace/part=scan-20260419/*.parquet
-    findings/_commits/00000002-replace
+    findings/00000002-replace-5f0c1d2e/part=scan-20260419/*.parquet
+    findings/_commits/000000/00000002-replace-5f0c1d2e
+
+Beforehand, the name is also filed under the write's label and under each partition that it touches.
+Names lie in pages of a hundred, so a read lists a page or two and never the table's whole history.
 
 Nothing is overwritten or deleted, so a job can read a table while it writes the next state of it.
 A table takes one writer at a time.
 """
 
+import secrets
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
@@ -20,20 +24,30 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fleetwarden.functions import ColumnOrName
 from fleetwarden.functions.paths import folder_name
+from fleetwarden.functions.text import any_of
+from fleetwarden.operators.bloom import may_match
 from fleetwarden.operators.keyed import latest
 from fleetwarden.sources.folders import Folder, escape_glob
 
 PARTITION = "part"
+# A glob pattern for the folder of any write.
+ANY_WRITE = "[0-9]" * 8 + "-*"
 
-_MARKERS = "_commits"
-_NUMBERED = "[0-9]" * 8 + "-*"
+_MARKERS, _BY_LABEL, _BY_PARTITION = "_commits", "_labels", "_partitions"
 _REPLACE, _ADD = "replace", "add"
 # A partition is compacted once it is spread over more commits than this.
 MAX_STACKED = 30
 
+# Rows are sorted by this hash of the columns that they are looked up by, in short Parquet pages.
+# Up to _FEW_LOOKUPS values skip all other pages; more are picked out by a Bloom filter.
+_LOOKUP_HASH = "_lookup"
+_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
+_FEW_LOOKUPS = 128
+
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty relation that the optimizer knows to be empty and prunes from joins."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
 
 
@@ -45,30 +59,49 @@ class Commit(NamedTuple):
     label: str
 
 
+def _paged(folder: str) -> str:
+    return f"{folder[:6]}/{folder}"
+
+
 class Commits:
-    """The numbered folders below a path."""
+    """The numbered folders below a path. A write that was cut short is never among them."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
-        self._seen: dict[str, Commit] = {}
 
-    def finished(self) -> list[Commit]:
-        """The commits, oldest first. A write that was cut short is not among them."""
-        # Markers are only ever added, so a long-running stream fetches just the new ones.
-        for marker in self.root.find(f"{_MARKERS}/{_NUMBERED}", skip=len(self._seen)):
-            folder = marker.split("/")[1]
-            _, mode, *label = folder.split("-", 2)
-            self._seen[folder] = Commit(folder, mode, "".join(label))
-        return sorted(self._seen.values())
+    def newest_first(self, partition: str | None = None) -> Iterator[Commit]:
+        """All commits, or those that touched a partition, listed only as far as they are used."""
+        log = _MARKERS if partition is None else f"{_BY_PARTITION}/{escape_glob(partition)}"
+        for page in self.root.find_backwards(f"{log}/[0-9]*"):
+            for folder in self.root.find_backwards(f"{log}/{page}/{ANY_WRITE}"):
+                if partition is None or self._is_finished(folder):
+                    _, mode, _, *label = folder.split("-", 3)
+                    yield Commit(folder, mode, "".join(label))
+
+    def has_label(self, label: str) -> bool:
+        """Whether a commit carries this label."""
+        attempts = self.root.find_backwards(f"{_BY_LABEL}/{escape_glob(label)}/{ANY_WRITE}")
+        return any(map(self._is_finished, attempts))
+
+    def partitions(self, folder: str | None = None) -> list[str]:
+        """The names of the partitions in one write's folder, or of all that were ever written."""
+        pattern = f"{folder}/{PARTITION}=*" if folder else f"{_BY_PARTITION}/*"
+        return [name.removeprefix(f"{PARTITION}=") for name in self.root.find_backwards(pattern)]
 
     @contextmanager
     def begin(self, mode: str = _REPLACE, label: str | None = None) -> Iterator[str]:
         """Yield the name of the next folder, and commit it if the block succeeds."""
-        names = self.root.find(_NUMBERED) + [commit.folder for commit in self.finished()]
-        taken = [int(name[:8]) for name in names]
-        folder = f"{max(taken, default=0) + 1:08d}-{mode}" + (f"-{label}" if label else "")
+        last = next((int(commit.folder[:8]) for commit in self.newest_first()), 0)
+        folder = f"{last + 1:08d}-{mode}-{secrets.token_hex(4)}" + (f"-{label}" if label else "")
         yield folder
-        self.root.touch(f"{_MARKERS}/{folder}")
+        for partition in self.partitions(folder):
+            self.root.make(f"{_BY_PARTITION}/{partition}/{_paged(folder)}")
+        if label:
+            self.root.make(f"{_BY_LABEL}/{label}/{folder}")
+        self.root.touch(f"{_MARKERS}/{_paged(folder)}")
+
+    def _is_finished(self, folder: str) -> bool:
+        return self.root.has(f"{_MARKERS}/{_paged(folder)}")
 
 
 class Table:
@@ -76,6 +109,8 @@ class Table:
 
     A write that carries a `label` happens at most once: it is skipped if a commit has that label.
     That is what lets a restarted job or a replayed micro-batch repeat its steps safely.
+
+    With `lookup_by`, the rows for a few values of those columns are found without reading the rest.
     """
 
     def __init__(
@@ -87,12 +122,14 @@ class Table:
         key: Sequence[str] = (),
         partition_by: ColumnOrName | None = None,
         sort_by: Sequence[str] = (),
+        lookup_by: Sequence[str] = (),
     ):
         self.spark = spark
         self._declared = schema
         self.key = list(key)
         self._partition = partition_by
-        self._sort_by = list(sort_by)
+        self._lookup_by = list(lookup_by)
+        self._sort_by = [_LOOKUP_HASH] * bool(lookup_by) + list(sort_by)
         self._commits = Commits(spark, path)
         self._root = self._commits.root
 
@@ -104,11 +141,21 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was committed."""
-        return bool(self._commits.finished())
+        return any(self._commits.newest_first())
+
+    def has_label(self, label: str) -> bool:
+        """Whether a write with this label was committed."""
+        return self._commits.has_label(label)
+
+    def last_label(self, prefix: str = "") -> str | None:
+        """The newest label that starts with the prefix, if any does."""
+        labels = (commit.label for commit in self._commits.newest_first() if commit.label)
+        return next((label for label in labels if label.startswith(prefix)), None)
 
-    def labels(self) -> list[str]:
-        """The labels of the commits, oldest first."""
-        return [commit.label for commit in self._commits.finished() if commit.label]
+    def partitions(self) -> list[str]:
+        """The names of all partitions that were written, in order."""
+        names = self._commits.partitions()
+        return sorted(name for name in names if any(self._commits.newest_first(name)))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that these rows belong to."""
@@ -121,21 +168,20 @@ class Table:
         `derived` columns are computed before upserts are resolved, so that a caller who needs only
         the length of a long text does not shuffle the text.
         """
-        live = self._live_folders()
-        names = live if partitions is None else set(partitions) & set(live)
-        folders = [folder for name in names for folder in live[name]]
-        if not folders:
-            return no_rows(self.spark, self.schema).withColumns(derived)
-        paths = [escape_glob(f"{self._root.path}/{folder}") for folder in folders]
-        rows = self.spark.read.schema(self.schema).parquet(*paths).withColumns(derived)
-        if self.key and len(folders) > len(names):
-            return latest(rows, self.key, F.col("_metadata.file_path"))
-        return rows
+        return self._read(partitions, derived)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those partitions that the given rows belong to."""
-        can_prune = self._partition is not None and self.exists()
-        return self.read(self.partitions_of(rows) if can_prune else None)
+        """The current rows in the given rows' partitions with their `lookup_by`, and few others."""
+        if not self.exists():
+            return self.read()
+        partitions = None if self._partition is None else self.partitions_of(rows)
+        if not self._lookup_by:
+            return self.read(partitions)
+        hashes = rows.select(self._lookup_hash()).distinct()
+        few = [value for (value,) in hashes.take(_FEW_LOOKUPS + 1)]
+        if len(few) > _FEW_LOOKUPS:
+            return self._read(partitions, {}, may_match(hashes, [_LOOKUP_HASH]))
+        return self._read(partitions, {}, any_of([F.col(_LOOKUP_HASH) == value for value in few]))
 
     def replace(
         self, rows: DataFrame, *, partitions: Iterable[str] = (), label: str | None = None
@@ -150,8 +196,7 @@ class Table:
         """Add rows to a table without a key."""
         if self.key:
             raise ValueError("A table with a key takes upserts, not appends")
-        self._write(rows, _ADD, label)
-        self.compact(above=MAX_STACKED)
+        self.compact(MAX_STACKED, self._write(rows, _ADD, label))
 
     def append_new(self, rows: DataFrame, identity: str, *, label: str | None = None) -> None:
         """Add the rows whose `identity` column has a value that is not stored yet."""
@@ -162,8 +207,7 @@ class Table:
         """Store one row per key, each hiding the stored row with its key. Only they are written."""
         if not self.key:
             raise ValueError("A table without a key takes appends, not upserts")
-        self._write(rows, _ADD, label)
-        self.compact(above=MAX_STACKED)
+        self.compact(MAX_STACKED, self._write(rows, _ADD, label))
 
     def upsert_newer(self, rows: DataFrame, *version: str, label: str | None = None) -> None:
         """Upsert each key's row with the highest version, unless one as high is stored already.
@@ -175,10 +219,10 @@ class Table:
         is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
         self.upsert(newest.join(stored, self.key, "left").where(is_newer), label=label)
 
-    def compact(self, above: int = 1) -> None:
+    def compact(self, above: int = 1, partitions: Iterable[str] | None = None) -> None:
         """Rewrite the partitions that are spread over more commits than this, to read faster."""
-        spread = [name for name, folders in self._live_folders().items() if len(folders) > above]
-        if spread:
+        live = self._live_folders(partitions)
+        if spread := [name for name, folders in live.items() if len(folders) > above]:
             self.replace(self.read(spread), partitions=spread)
 
     def superseded(self, in_use: Collection[str] | None = None) -> list[str]:
@@ -186,39 +230,79 @@ class Table:
 
         If the partitions `in_use` are named, all other partitions count as no longer read.
         """
-        live = self._live_folders()
-        names = live if in_use is None else set(in_use) & set(live)
-        read = {folder for name in names for folder in live[name]}
-        return [f"{self._root.path}/{f}" for _, _, f in self._data_folders() if f not in read]
+        read = {folder for folders in self._live_folders(in_use).values() for folder in folders}
+        stored = (
+            self._data_folder(commit, name)
+            for name in self._partition_names(None)
+            for commit in self._commits.newest_first(name)
+        )
+        unread = sorted(
+            folder for folder in stored if folder not in read and self._root.has(folder)
+        )
+        return [f"{self._root.path}/{folder}" for folder in unread]
+
+    def unread_writes(self) -> list[str]:
+        """The names of the numbered folders, finished or not, of which nothing is read."""
+        read = {path.split("/")[0] for paths in self._live_folders().values() for path in paths}
+        return [name for name in self._root.find_backwards(ANY_WRITE) if name not in read]
+
+    def _lookup_hash(self) -> Column:
+        typed = [F.col(name).cast(self.schema[name].dataType) for name in self._lookup_by]
+        return F.hash(*typed).alias(_LOOKUP_HASH)
+
+    def _read(
+        self,
+        partitions: Iterable[str] | None,
+        derived: dict[str, Column],
+        is_wanted: Column | None = None,
+    ) -> DataFrame:
+        live = self._live_folders(partitions).values()
+        paths = [escape_glob(f"{self._root.path}/{folder}") for own in live for folder in own]
+        if not paths:
+            return no_rows(self.spark, self.schema).withColumns(derived)
+        stored = StructType(self.schema.fields.copy()).add(_LOOKUP_HASH, "integer")
+        rows = self.spark.read.schema(stored).parquet(*paths)
+        rows = rows if is_wanted is None else rows.where(is_wanted)
+        rows = rows.drop(_LOOKUP_HASH).withColumns(derived)
+        if self.key and max(map(len, live)) > 1:
+            return latest(rows, self.key, F.col("_metadata.file_path"))
+        return rows
 
     def _write(
         self, rows: DataFrame, mode: str, label: str | None, partitions: Iterable[str] = ()
-    ) -> None:
-        if label and label in self.labels():
-            return
-        rows, folders = rows.to(self.schema), []
+    ) -> list[str]:
+        """Commit the rows unless the label is taken, and return the partitions that got any."""
+        if label and self.has_label(label):
+            return []
+        rows, folders, options = rows.to(self.schema), [], {}
         if self._partition is not None:
             rows, folders = rows.withColumn(PARTITION, folder_name(self._partition)), [PARTITION]
+        if self._lookup_by:
+            rows, options = rows.select("*", self._lookup_hash()), _SHORT_PAGES
         if self._sort_by:
             rows = rows.sortWithinPartitions(*folders, *self._sort_by)
         with self._commits.begin(mode, label) as folder:
-            rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=folders or None)
+            writer = rows.write.options(**options)
+            writer.parquet(f"{self._root.path}/{folder}", partitionBy=folders or None)
             for name in partitions if folders else ():
                 self._root.make(f"{folder}/{PARTITION}={name}")
+        return self._commits.partitions(folder) if folders else []
 
-    def _data_folders(self) -> list[tuple[str, str, str]]:
-        """The write mode, partition name and path of every committed data folder, oldest first."""
-        modes = {commit.folder: commit.mode for commit in self._commits.finished()}
+    def _partition_names(self, wanted: Iterable[str] | None) -> Iterable[str | None]:
         if self._partition is None:
-            return [(mode, "", folder) for folder, mode in modes.items()]
-        folders = self._root.find(f"{_NUMBERED}/{PARTITION}=*")
-        found = [(*folder.split(f"/{PARTITION}="), folder) for folder in folders]
-        return [(modes[commit], name, folder) for commit, name, folder in found if commit in modes]
-
-    def _live_folders(self) -> dict[str, list[str]]:
-        live: dict[str, list[str]] = {}
-        for mode, name, folder in self._data_folders():
-            if mode == _REPLACE:
-                live[name] = []
-            live.setdefault(name, []).append(folder)
+            return [None]
+        return self._commits.partitions() if wanted is None else wanted
+
+    @staticmethod
+    def _data_folder(commit: Commit, partition: str | None) -> str:
+        return commit.folder if partition is None else f"{commit.folder}/{PARTITION}={partition}"
+
+    def _live_folders(self, wanted: Iterable[str] | None = None) -> dict[str | None, list[str]]:
+        """Each partition's folders, back to the last write that replaced it."""
+        live = {name: [] for name in self._partition_names(wanted)}
+        for name, folders in live.items():
+            for commit in self._commits.newest_first(name):
+                folders.append(self._data_folder(commit, name))
+                if commit.mode == _REPLACE:
+                    break
         return live

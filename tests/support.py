@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -125,6 +126,30 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@dataclass
+class Work:
+    """What the tasks of some jobs did in all."""
+
+    rows_read: int = 0
+    bytes_shuffled: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def measuring(spark: SparkSession) -> Iterator[Work]:
+    """Add up the work of the stages that run within the block, as Spark's listener counts it."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    first_job, tracker = context.dagScheduler().numTotalJobs(), spark.sparkContext.statusTracker()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    for number in filter(tracker.getStageInfo, {n for job in jobs if job for n in job.stageIds}):
+        stage = context.statusStore().lastStageAttempt(number)
+        work.rows_read += stage.inputRecords()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
+        work.rows_shuffled += stage.shuffleWriteRecords()
+
+
 class Stopped(Exception):
     """Stands for the death of a job."""
 

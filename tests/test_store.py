@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from fleetwarden.sources import store
+from fleetwarden.sources.folders import Folder
 from fleetwarden.sources.scratch import materialize, scratch_folder
-from fleetwarden.sources.store import Table
+from fleetwarden.sources.store import Commits, Table
 from tests.support import Stopped, rows_of, stopping_before_commit_of
 
 SCHEMA = "area string, name string, n bigint"
@@ -74,6 +75,37 @@ def test_many_small_writes_are_compacted_by_themselves(spark, tmp_path, rows, mo
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_a_read_lists_no_more_after_a_long_history(spark, tmp_path, rows, monkeypatch):
+    find, listed = Folder.find_backwards, []
+
+    def names_listed():
+        listed.clear()
+        with monkeypatch.context() as patched:
+            patched.setattr(
+                Folder, "find_backwards", lambda *a: listed.extend(find(*a)) or find(*a)
+            )
+            table = Table(spark, tmp_path, SCHEMA, partition_by="area")
+            table.append(rows(("a", "x", 1)), label="once")
+            assert rows_of(table.read(["a"])) == [("a", "x", 1)]
+        return len(listed)
+
+    at_first, commits = names_listed(), Commits(spark, tmp_path)
+    for n in range(120):
+        with commits.begin(label=f"run{n}") as folder:
+            (tmp_path / folder / f"part={n}").mkdir(parents=True)
+    assert names_listed() <= at_first
+    assert next(commits.newest_first()).folder.startswith("00000121")
+
+
+@pytest.mark.parametrize("n_wanted", [0, 3, 500])
+def test_a_lookup_finds_the_current_row_of_few_or_many_keys(spark, tmp_path, n_wanted):
+    table = Table(spark, tmp_path, "id bigint, n int", key=["id"], lookup_by=["id"])
+    table.upsert(spark.range(5000).selectExpr("id", "1 n"))
+    table.upsert(spark.range(0, 5000, 2).selectExpr("id", "0 n"))
+    found = rows_of(table.read_around(spark.range(n_wanted).selectExpr("int(id) id")))
+    assert found[:n_wanted] == [(n, n % 2) for n in range(n_wanted)] and len(found) < n_wanted + 9
+
+
 def test_lineage_is_cut_in_the_sessions_shared_folder(spark):
     (path,) = materialize(spark.range(3).coalesce(1), "test").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
