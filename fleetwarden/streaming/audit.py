@@ -15,10 +15,9 @@ from fleetwarden.operators.audit.profiles import STANDARD, Profile
 from fleetwarden.operators.audit.requests import AUDIT, requested_audits, with_reachability
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.plans.audit import TOTALS
-from fleetwarden.sources.scratch import materialize
+from fleetwarden.sources.scratch import cached
 from fleetwarden.sources.store import Table
 from fleetwarden.streaming.runner import start_stream
-from fleetwarden.tasks import run_together
 
 
 def live_totals_table(spark: SparkSession, output: str) -> Table:
@@ -40,10 +39,15 @@ def track_compliance(
     is at the start, when the audits that are new get their first totals.
     """
     spark = targets.sparkSession
-    audits = requested_audits(targets)
-    totals = live_totals_table(spark, output)
-    schema = read_captures(captures, profile).schema
-    readings = Table(spark, f"{output}/readings", schema, partition_by="scan_id")
+    totals, requested = live_totals_table(spark, output), requested_audits(targets)
+
+    def by_audit(name: str, rows: DataFrame) -> Table:
+        return Table(
+            spark, f"{output}/{name}", rows.schema, partition_by="scan_id", lookup_by=AUDIT
+        )
+
+    audits = by_audit("audits", requested)
+    readings = by_audit("readings", read_captures(captures, profile))
 
     def totals_of(chosen: DataFrame) -> DataFrame:
         if not readings.exists():
@@ -54,15 +58,13 @@ def track_compliance(
         return compliance_summary(findings)
 
     def apply(batch: DataFrame, label: str) -> None:
-        concerned = audits.join(batch.select(*AUDIT).distinct(), AUDIT)
-        _, touched = run_together(
-            batch.sparkSession,
-            lambda: readings.append(read_captures(batch, profile), label=label),
-            lambda: materialize(concerned, "touched-audits"),
-        )
-        totals.upsert(totals_of(touched), label=label)
+        readings.append(read_captures(batch, profile), label=label)
+        with cached(batch.select(*AUDIT).distinct()) as captured:
+            with cached(audits.read_around(captured).join(captured, AUDIT)) as touched:
+                totals.upsert(totals_of(touched), label=label)
 
-    new_audits = audits.join(totals.read_around(audits), AUDIT, "left_anti")
+    audits.replace(requested)
+    new_audits = requested.join(totals.read_around(requested), AUDIT, "left_anti")
     if not new_audits.isEmpty():
         totals.upsert(totals_of(new_audits))
     return start_stream(captures, output, apply, every)

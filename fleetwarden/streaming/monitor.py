@@ -9,14 +9,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetwarden.functions.times import HOUR, slice_start, utc_date
+from fleetwarden.functions.times import HOUR, slice_start, time_slice, utc_date
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
 from fleetwarden.operators.monitor.alerts import address_messages
 from fleetwarden.operators.monitor.history import hourly_health
 from fleetwarden.operators.monitor.polls import arriving_transitions, latest_state, rejected_polls
 from fleetwarden.plans.monitor import MonitorTables
 from fleetwarden.sources.fleet import SCHEMAS
-from fleetwarden.sources.scratch import materialize
+from fleetwarden.sources.scratch import cached
 from fleetwarden.sources.store import Table
 from fleetwarden.streaming.runner import start_stream
 from fleetwarden.tasks import run_together
@@ -43,11 +43,13 @@ def monitor_polls(
 
     def apply(batch: DataFrame, label: str) -> None:
         def announce() -> None:
-            changes = arriving_transitions(batch, tables.state.read())
-            if watchlist is not None:
-                changes = materialize(changes, "changes")
-                tables.outbox.append(address_messages(changes, watchlist), label=label)
-            tables.changes.append(changes, label=label)
+            changes = arriving_transitions(batch, tables.state.read_around(batch))
+            if watchlist is None:
+                tables.changes.append(changes, label=label)
+            else:
+                with cached(changes) as found:
+                    tables.outbox.append(address_messages(found, watchlist), label=label)
+                    tables.changes.append(found, label=label)
             tables.state.upsert_newer(latest_state(batch), "ts", "seq", label=label)
 
         def quarantine() -> None:
@@ -69,11 +71,12 @@ def track_poll_health(
 ) -> StreamingQuery:
     """Keep hourly counts per server. A poll counts once, in its own hour, however late it is.
 
-    No watermark could promise that, so polls are kept by day, and each batch recounts just the
-    hours of the servers that it touches.
+    No watermark could promise that, so polls are kept by hour and server, and each batch reads and
+    recounts just the hours of the servers that it touches.
     """
     spark = polls.sparkSession
-    seen = Table(spark, f"{output}/polls", SCHEMAS["setting_polls"], partition_by=utc_date("ts"))
+    layout = {"partition_by": time_slice("ts", HOUR), "lookup_by": ["server"]}
+    seen = Table(spark, f"{output}/polls", SCHEMAS["setting_polls"], **layout)
     health = hourly_health_table(spark, output)
     hour = slice_start("ts", HOUR).alias("hour_start")
 

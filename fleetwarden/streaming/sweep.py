@@ -10,14 +10,14 @@ from fleetwarden.operators.sweep.sites import SITE
 from fleetwarden.operators.sweep.threats import Threats
 from fleetwarden.operators.sweep.verdicts import confirm_sites, fold_clues, site_verdicts
 from fleetwarden.plans.sweep import VERDICTS
-from fleetwarden.sources.scratch import materialize
+from fleetwarden.sources.scratch import cached
 from fleetwarden.sources.store import Table
 from fleetwarden.streaming.runner import start_stream
 
 
 def live_verdicts_table(spark: SparkSession, output: str) -> Table:
     """The table that `track_verdicts` keeps."""
-    return Table(spark, f"{output}/live_verdicts", VERDICTS, key=SITE)
+    return Table(spark, f"{output}/live_verdicts", VERDICTS, key=SITE, lookup_by=SITE)
 
 
 def track_verdicts(
@@ -37,9 +37,11 @@ def track_verdicts(
 
     def apply(folders: DataFrame, label: str) -> None:
         # State is saved only by computing the batch, so that happens even if the write is skipped.
-        touched = materialize(folders.where("is_site"), "touched-sites")
-        verdicts = site_verdicts(confirm_sites(touched, servers))
-        table.upsert(verdicts.join(table.read(), verdicts.columns, "left_anti"), label=label)
+        with cached(folders) as changed:
+            touched = changed.where("is_site")
+            verdicts = site_verdicts(confirm_sites(touched, servers))
+            news = verdicts.join(table.read_around(touched), verdicts.columns, "left_anti")
+            table.upsert(news, label=label)
 
-    folders = fold_clues(find_clues(files, threats, DECISIVE), threats)
+    folders = fold_clues(find_clues(files, threats, DECISIVE))
     return start_stream(folders, output, apply, every, mode="update")

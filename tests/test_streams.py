@@ -1,11 +1,15 @@
 """Streams give the batch result wherever they are cut, stopped and started again."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetwarden.operators.sweep.threats import Threats
 from fleetwarden.operators.sweep.verdicts import MILDEST_FIRST
+from fleetwarden.plans.audit import ingest_captures
 from fleetwarden.plans.monitor import MonitorTables
+from fleetwarden.queries.audit import compliance_summary, compliance_summary_stream
 from fleetwarden.queries.statements import statement
 from fleetwarden.sources.fleet import Fleet
 from fleetwarden.streaming.audit import live_totals_table, track_compliance
@@ -13,8 +17,14 @@ from fleetwarden.streaming.monitor import hourly_health_table, monitor_polls, tr
 from fleetwarden.streaming.sweep import live_verdicts_table, track_verdicts
 from tests.awkward_fleet import awkward_tables
 from tests.support import (
+    LINUX,
+    NOW,
+    ROOT,
     assert_matches_sql,
     deliver,
+    file,
+    frame,
+    measuring,
     rows_of,
     stopping_after_commit_of,
     stopping_before_commit_of,
@@ -91,3 +101,71 @@ def test_verdicts_keep_earlier_evidence_and_never_get_milder(spark, tmp_path):
         assert all(now[site] >= gravity for site, gravity in before.items())
         before = now
     feed.assert_equals(table.read(), "site_verdicts")
+
+
+def home_page(n):
+    return (n, "s1", f"t{n}", "GET", f"t{n}/", NOW, True, "HTTP/2 200", "")
+
+
+def test_batch_and_stream_both_see_plain_and_ingested_captures(spark, tmp_path):
+    targets = [(n, "s1", f"t{n}", None, None) for n in range(3)]
+    data_dir = write_fleet(tmp_path, scan_targets=targets, http_captures=[home_page(0)])
+    ingest_captures(frame(spark, "http_captures", [home_page(1)]), data_dir)
+    totals = rows_of(compliance_summary(spark, data_dir))
+    assert [reachable for *_, reachable, _ in totals] == [True, True, False]
+    assert rows_of(compliance_summary_stream(spark, data_dir)) == totals
+
+
+def test_batch_and_stream_both_see_only_the_current_inventory(spark, tmp_path):
+    fleet, output = Fleet(spark, tmp_path / "data"), f"{tmp_path}/out"
+    for site in ("gone", "current"):
+        entries = frame(spark, "file_entries", [file(f"{ROOT}/{site}/wp-config.php")])
+        fleet.loaded("file_entries").replace(entries)
+    servers = frame(spark, "fleet_servers", [LINUX])
+    track_verdicts(fleet.stream("file_entries"), servers, Threats(), output).awaitTermination()
+    assert rows_of(live_verdicts_table(spark, output).read(), "site_dir") == [(f"{ROOT}/current",)]
+    assert rows_of(fleet["file_entries"]) == rows_of(entries)
+    deliver(tmp_path / "data", "file_entries", [])
+    for read in (fleet.stream, fleet.__getitem__):
+        with pytest.raises(ValueError, match="takes no loaded"):
+            read("file_entries")
+
+
+# For each stream: its table, the n-th row of that, and how to start it.
+GROWING = {
+    "alerts": (
+        "setting_polls",
+        lambda n: (n, "web", f"d{n}", NOW, "false"),
+        lambda rows, fleet, output: monitor_polls(rows, output, fleet["watchlist"]),
+    ),
+    "health": (
+        "setting_polls",
+        lambda n: (n, f"s{n}", "d", NOW, "true"),
+        lambda rows, _, output: track_poll_health(rows, output),
+    ),
+    "compliance": (
+        "http_captures",
+        home_page,
+        lambda rows, fleet, output: track_compliance(rows, fleet["scan_targets"], output),
+    ),
+    "verdicts": (
+        "file_entries",
+        lambda n: file(f"{ROOT}/{n}/wp-config.php"),
+        lambda rows, fleet, output: track_verdicts(rows, fleet["fleet_servers"], Threats(), output),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", GROWING)
+def test_a_small_batch_reads_little_of_a_large_state_and_leaves_no_folder(spark, tmp_path, name):
+    table, row, start = GROWING[name]
+    static = {"fleet_servers": [LINUX], "scan_targets": [(1, "s1", "t60000", None, None)]}
+    fleet = Fleet(spark, write_fleet(tmp_path, **static, **{table: [*map(row, range(60_000))]}))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    start(fleet.stream(table), fleet, f"{tmp_path}/out").awaitTermination()
+    deliver(tmp_path, table, [row(60_000)])
+    folders = set(scratch.glob("*/*"))
+    with measuring(spark) as work:
+        start(fleet.stream(table), fleet, f"{tmp_path}/out").awaitTermination()
+    assert 0 < work.rows_read < 10_000
+    assert set(scratch.glob("*/*")) == folders
