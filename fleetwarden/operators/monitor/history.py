@@ -22,9 +22,7 @@ from fleetwarden.operators.monitor.polls import (
     ENABLED,
     POLL,
     TIMELINE,
-    in_slices,
     rejected_polls,
-    slice_width,
     valid_polls,
     validate_polls,
 )
@@ -35,9 +33,8 @@ POLL_INTERVAL = timedelta(minutes=15)
 def disabled_periods(polls: DataFrame) -> DataFrame:
     """Every stretch of disabled polls. Those that share their next enabled poll form one."""
     enabled_at = F.when(F.col("status") == ENABLED, F.struct("ts", "seq"))
-    sliced = in_slices(valid_polls(polls), slice_width(polls))
     periods = (
-        TIMELINE.running(sliced, "end", "min", enabled_at, backwards=True)
+        TIMELINE.running(TIMELINE.cut(valid_polls(polls)), "end", "min", enabled_at, backwards=True)
         .where(F.col("status") == DISABLED)
         .groupBy(*DOMAIN, "end")
         .agg(

@@ -1,12 +1,9 @@
 """From polled values to each domain's state and to the changes that people are told about."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.times import HOUR, time_slice
-from fleetwarden.operators.keyed import latest, planned_bytes
+from fleetwarden.operators.keyed import latest
 from fleetwarden.operators.ordered import ChunkedOrder
 
 DOMAIN = ["server", "domain"]
@@ -16,32 +13,11 @@ TRANSITION = [*POLL, "prev_status", "status", "action"]
 ENABLED, DISABLED, UNKNOWN = "enabled", "disabled", "unknown"
 ALERT, RESOLVED = "ALERT", "RESOLVED"
 
-# Each domain's polls in the order in which they were read. No task sorts more than a slice of it.
-TIMELINE = ChunkedOrder(DOMAIN, ["ts", "seq"], chunk="slice")
-POLLS_PER_SLICE = 2_000_000
-_WIDEST_SLICE = 2 * HOUR
+# Each domain's polls in the order in which they were read. No task sorts more than a chunk of it.
+TIMELINE = ChunkedOrder(DOMAIN, ["ts", "seq"], chunk="chunk")
 _BEFORE_ANY_SEQ = -(1 << 63)
 
 
-def slice_width(polls: DataFrame, polls_per_slice: int = POLLS_PER_SLICE) -> timedelta:
-    """A width at which one task could sort a slice even if all its polls were of one domain.
-
-    The polls are measured only if their size leaves room for several slices' worth of them.
-    """
-    if planned_bytes(polls) <= 32 * polls_per_slice:
-        return _WIDEST_SLICE
-    bulk = F.percentile_approx(F.unix_micros("ts"), [0.05, 0.95], 100)
-    n_polls, span = polls.select(F.count("*"), bulk[1] - bulk[0]).first()
-    if not span:
-        return _WIDEST_SLICE
-    return min(_WIDEST_SLICE, timedelta(microseconds=span * polls_per_slice // n_polls + 1))
-
-
-def in_slices(polls: DataFrame, width: timedelta) -> DataFrame:
-    """Add the column by which the `TIMELINE` is cut."""
-    return polls.withColumn(TIMELINE.chunk, time_slice("ts", width))
-
-
 def status_of(raw_value: Column) -> Column:
     """Enabled for `true` and disabled for `false`, in any ASCII case; null for anything else."""
     return F.when(raw_value.rlike(r"(?i)\Atrue\z"), ENABLED).when(
@@ -85,9 +61,9 @@ def latest_state(polls: DataFrame) -> DataFrame:
     return latest(_with_status(polls), DOMAIN, "ts", "seq").select(*DOMAIN, "status", "ts", "seq")
 
 
-def _transitions(sliced: DataFrame) -> DataFrame:
+def _transitions(chunked: DataFrame) -> DataFrame:
     return (
-        TIMELINE.changes(sliced, "status", "prev_status")
+        TIMELINE.changes(chunked, "status", "prev_status")
         .fillna({"prev_status": UNKNOWN})
         .withColumn("action", action_for(F.col("prev_status"), F.col("status")))
         .where(F.col("action").isNotNull())
@@ -96,7 +72,7 @@ def _transitions(sliced: DataFrame) -> DataFrame:
 
 def setting_transitions(polls: DataFrame) -> DataFrame:
     """Replay a whole history: every ALERT and RESOLVED, with late polls in their place in time."""
-    return _transitions(in_slices(valid_polls(polls), slice_width(polls))).select(*TRANSITION)
+    return _transitions(TIMELINE.cut(valid_polls(polls))).select(*TRANSITION)
 
 
 def arriving_transitions(polls: DataFrame, state: DataFrame) -> DataFrame:
@@ -106,10 +82,10 @@ def arriving_transitions(polls: DataFrame, state: DataFrame) -> DataFrame:
     as a poll that arrived before all others, so it does not matter where batches are cut.
     """
     arrived = _with_status(polls).withColumn("arrival", F.col("seq"))
-    stored = state.withColumn("arrival", F.lit(_BEFORE_ANY_SEQ))
+    polled = state.join(arrived.select(*DOMAIN).distinct(), DOMAIN, "left_semi")
+    stored = polled.withColumn("arrival", F.lit(_BEFORE_ANY_SEQ))
     arrival = F.col("arrival")
     once = arrived.unionByName(stored).groupBy(*POLL, "status").agg(F.min(arrival).alias("arrival"))
-    sliced = in_slices(once, slice_width(polls))
-    marked = TIMELINE.running(sliced, "first_arrival", "min", arrival, backwards=True)
+    marked = TIMELINE.running(TIMELINE.cut(once), "first_arrival", "min", arrival, backwards=True)
     on_time = marked.where(arrival == F.col("first_arrival"))
     return _transitions(on_time).where(arrival != _BEFORE_ANY_SEQ).select(*TRANSITION)

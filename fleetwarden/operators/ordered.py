@@ -1,8 +1,8 @@
 """Order-dependent operations that never put all rows of a key into one task.
 
 A window partitioned by key alone would. Here each key's rows are cut into chunks by a column that
-rises with the order, such as a time slice. Chunks are worked on in parallel, and only one summary
-row per chunk meets the other chunks of its key.
+rises with the order. Chunks are worked on in parallel, and only one summary row per chunk meets the
+other chunks of its key.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwarden.operators.keyed import MANY_SALTS, lookup_join, planned_bytes
+from fleetwarden.sources.scratch import materialize
+
+ROWS_PER_CHUNK = 2_000_000
+
+_SAMPLES_PER_CHUNK = 32
+# No row takes less than this, however well it is compressed.
+_LEAST_ROW_BYTES = 4
+
 # How to aggregate within a chunk, and how to combine that with what the earlier chunks carry.
 _RUNNING = {
     "min": (F.min, F.least),
@@ -26,6 +35,35 @@ class ChunkedOrder:
     order: Sequence[str]
     chunk: str
 
+    def cut(self, rows: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+        """Add the column `chunk`, such that a chunk has about that many rows, bursts or not.
+
+        The rows where chunks begin are picked from a hash sample of each key. Small keys get none,
+        so there is one per full chunk in all. Input too small to fill a chunk is not sampled.
+        """
+        rows = rows.withColumn(self.chunk, F.lit(0))
+        if planned_bytes(rows) <= _LEAST_ROW_BYTES * rows_per_chunk:
+            return rows
+        place, n_samples = F.struct(*self.order), min(_SAMPLES_PER_CHUNK, rows_per_chunk)
+        starts = (
+            rows.where(F.pmod(F.xxhash64(*self.key, place), F.lit(rows_per_chunk)) < n_samples)
+            .withColumn("_n", F.row_number().over(Window.partitionBy(*self.key).orderBy(place)))
+            .where(F.col("_n") % n_samples == 0)
+            .groupBy(*self.key)
+            .agg(F.sort_array(F.collect_list(place)).alias("_starts"))
+        )
+        starts = materialize(starts, "chunk-starts")
+        most = starts.select(F.max(F.size("_starts"))).first()[0] or 0
+        cut = lookup_join(rows, starts, self.key, "left", spread_by=self.order, salts=MANY_SALTS)
+        # A binary search for the number of starts up to the row, one bit at a time.
+        for bit in reversed(range(most.bit_length())):
+            further = F.col(self.chunk) + (1 << bit)
+            is_passed = F.get("_starts", further - 1) <= place
+            cut = cut.withColumn(
+                self.chunk, F.when(is_passed, further).otherwise(F.col(self.chunk))
+            )
+        return cut.select(*rows.columns) if most else rows
+
     def running(
         self, rows: DataFrame, name: str, how: str, value: Column, *, backwards: bool = False
     ) -> DataFrame:

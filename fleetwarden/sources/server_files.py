@@ -10,23 +10,31 @@ from pyspark.sql import functions as F
 
 from fleetwarden.functions.paths import folder_name
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
+from fleetwarden.operators.ordered import ChunkedOrder
 from fleetwarden.sources.folders import escape_glob
 
 LISTING_TITLE = "Database"
+LINES_PER_PART = 100_000
 
 
-def write_server_files(lines: DataFrame, folder: str, order: Sequence[str]) -> None:
-    """Write each server's `line`s, in the given order, to its one file in a new folder.
+def write_server_files(
+    lines: DataFrame, folder: str, order: Sequence[str], lines_per_part: int = LINES_PER_PART
+) -> None:
+    """Write each server's `line`s, in the given order and then their own, to its one file.
 
-    One file has one writer, so this step only sorts and streams lines that are already finished.
+    Parts of a long file are sorted and joined side by side. Its one writer only appends them.
     """
+    in_file = ChunkedOrder(["server"], [*order, "line"], chunk="part")
+    ordered = F.sort_array(F.collect_list(F.struct(*in_file.order)))
     # A fixed number of writers: the cost is per file, so merging small partitions would not help.
     n_writers = lines.sparkSession.sparkContext.defaultParallelism
     (
-        lines.withColumn("host", folder_name("server"))
+        in_file.cut(lines, lines_per_part)
+        .groupBy(folder_name("server").alias("host"), "part")
+        .agg(F.array_join(ordered["line"], "\n").alias("text"))
         .repartition(n_writers, "host")
-        .sortWithinPartitions("host", *order)
-        .select("host", "line")
+        .sortWithinPartitions("host", "part")
+        .select("host", "text")
         .write.partitionBy("host")
         .text(folder)
     )
@@ -52,18 +60,33 @@ def read_server_files(folder: str, servers: DataFrame) -> DataFrame:
 def read_database_listings(folder: str, servers: DataFrame) -> DataFrame:
     """The catalogue in a folder of listings, each a title line and then one database per line.
 
-    A server without a listing gets one row with `listed` false, and one with an empty listing a
-    row with `listed` true; `db_name` is null in both.
+    A listing that is missing or starts with anything but the title, such as an error message, has
+    failed. Its server gets one row with `listed` false and the `error`. A server with an empty
+    listing gets one with `listed` true; `db_name` is null in both.
     """
-    lines = read_server_files(folder, servers).groupBy("server", "line").count()
-    line = F.col("line")
-    # The title accounts for one occurrence of its text; a second one is a database of that name.
-    is_name = (line != "") & ((line != LISTING_TITLE) | (F.col("count") > 1))
-    named = lines.where(is_name).selectExpr("server", "line as db_name", "true as listed")
-    listings = lines.groupBy("server").agg(F.bool_or(is_name).alias("has_names"))
+    place = F.struct("block", "position")
+    lines = (
+        read_server_files(folder, servers)
+        .groupBy("server", "line")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    )
+    listings = lines.groupBy("server").agg(
+        (F.min_by("line", "first") == LISTING_TITLE).alias("has_title"),
+        F.min("first").alias("top"),
+        F.max(F.when(F.col("line") != "", F.col("last"))).alias("bottom"),
+    )
+    named = (
+        lookup_join(lines, listings, ["server"], spread_by=["line"], salts=MANY_SALTS)
+        .where("has_title AND line != '' AND last > top")
+        .selectExpr("server", "line as db_name", "true as listed")
+    )
+    has_title = F.col("has_title")
+    error = F.when(has_title.isNull(), "the server delivered no listing").when(
+        ~has_title, f"the listing does not start with '{LISTING_TITLE}'"
+    )
     nameless = (
         servers.join(listings, "server", "left")
-        .where(~F.col("has_names").eqNullSafe(True))
-        .select("server", F.col("has_names").isNotNull().alias("listed"))
+        .where(~(has_title & (F.col("bottom") > F.col("top"))).eqNullSafe(True))
+        .select("server", error.isNull().alias("listed"), error.alias("error"))
     )
     return named.unionByName(nameless, allowMissingColumns=True)

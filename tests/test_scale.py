@@ -1,14 +1,24 @@
 """What the plans read and shuffle, and how they spread a key that holds a third of all rows."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetwarden.operators.audit.requests import captures_near
+from fleetwarden.operators.bloom import tell_apart
 from fleetwarden.operators.keyed import lookup_join
-from fleetwarden.operators.monitor.polls import TIMELINE, in_slices, slice_width
+from fleetwarden.operators.monitor.polls import TIMELINE
+from fleetwarden.operators.sweep.classifier import train_model
+from fleetwarden.plans.exports import ExportStore
 from fleetwarden.queries.catalog import all_queries
-from tests.support import rows_of, settings
+from fleetwarden.sources.scratch import materialize
+from fleetwarden.sources.server_files import write_server_files
+from tests.support import measuring, rows_of, settings
+
+# A kilobyte that does not compress.
+NOISE = "array_join(transform(sequence(1, 16), n -> sha2(id || '-' || n, 256)), '')"
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -64,13 +74,61 @@ def test_a_lookup_join_spreads_a_hot_key_and_keeps_every_row(crowded):
     assert rows_of(joined) == rows_of(crowded.join(totals, "key", "left"))
 
 
-@pytest.mark.parametrize("millis", [60_000, 1], ids=["long history", "dense history"])
+@pytest.mark.parametrize(
+    "millis",
+    ["id * 60000", "id", "if(id < 29000, id, id * 60000)", "0"],
+    ids=["long history", "dense history", "burst", "equal times"],
+)
 def test_a_hot_domain_is_ordered_by_many_tasks(crowded, millis):
     polls = crowded.selectExpr(
-        "id as seq", "'web' as server", "key as domain", f"timestamp_millis(id * {millis}) as ts"
+        "id as seq", "'web' as server", "key as domain", f"timestamp_millis({millis}) as ts"
     )
-    sliced = in_slices(polls, slice_width(polls, polls_per_slice=200))
-    numbered = TIMELINE.running(sliced, "n", "sum", F.lit(1))
+    chunked = TIMELINE.cut(polls, rows_per_chunk=200)
+    assert 150 < max(rows_of(chunked.groupBy("domain", "chunk").count(), "count"))[0] < 400
+    numbered = TIMELINE.running(chunked, "n", "sum", F.lit(1))
     assert largest_share(numbered.where("n > 0")) < 1 / 6
     expected = [(3 * n, n + 1) for n in range(10_000)]
     assert rows_of(numbered.where("domain = -1"), "seq", "n") == expected
+
+
+def test_a_long_report_is_sorted_in_parts_and_comes_out_in_order(spark, tmp_path):
+    lines = spark.range(5000).selectExpr("if(id > 0, 'a', 'b') server", "-id n", "string(id) line")
+    write_server_files(lines, f"{tmp_path}/out", ["n"], lines_per_part=100)
+    (written,) = Path(tmp_path).glob("out/host=a/*.txt")
+    assert written.read_text() == "".join(f"{n}\n" for n in range(4999, 0, -1))
+
+
+def test_filters_that_are_too_small_still_tell_keys_apart_exactly(spark, monkeypatch):
+    monkeypatch.setattr("fleetwarden.operators.bloom.MAX_WORDS", 64)
+    numbers = spark.range(3000)
+    keys, others = numbers.where("id % 4 = 0"), numbers.where("id % 4 > 0")
+    assert tell_apart(keys, others, levels=1) is None
+    assert rows_of(numbers.where(tell_apart(keys, others))) == rows_of(keys)
+
+
+def test_an_export_shuffles_no_payload_and_keeps_a_database_together(spark, tmp_path):
+    columns = "'web' server", "'db' || (id div 100) db_name", "'t' table_name", "id row_id"
+    rows = spark.range(0, 4000, 1, 8).selectExpr(*columns, "now() written_at", f"{NOISE} payload")
+    rows, store = materialize(rows, "test"), ExportStore(spark, tmp_path)
+    with measuring(spark) as work:
+        store.export(rows.select("server", "db_name").distinct().where("db_name != 'db3'"), rows, 1)
+    assert 0 < work.bytes_shuffled < 100_000
+    assert store.restore_all().count() == 3900
+    assert store.restore("web", "db7").select(F.input_file_name()).distinct().count() == 1
+
+
+def test_training_shuffles_only_labelled_texts_and_converges(spark):
+    php = materialize(
+        spark.range(4000).selectExpr("'web' server", "id path", f"{NOISE} content"), "t"
+    )
+    labels = spark.range(20).selectExpr("'web' server", "id path", "'train' split", "id < 9 label")
+    with measuring(spark) as work:
+        *_, before, last = train_model(php, labels).summary.objectiveHistory
+    assert work.rows_shuffled < 1000
+    assert last == pytest.approx(before, rel=1e-3)
+
+
+def test_only_the_chosen_audits_captures_are_judged(spark):
+    captures = spark.range(3000).selectExpr("string(id % 3) scan_id", "string(id div 3) target")
+    chosen = captures.where("scan_id = '2' OR (scan_id = '1' AND target = '7')")
+    assert 1001 <= captures_near(chosen, captures).count() < 1010
