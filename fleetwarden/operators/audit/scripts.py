@@ -112,10 +112,10 @@ def script_load_closure(audits: DataFrame, captures: DataFrame) -> DataFrame:
     )
     node = digest(*script).alias("node")
     loads = scripts.select(*AUDIT, node, F.explode("loads").alias("url"))
-    edges = loads.withColumn("neighbor", digest(*script))
+    edges = materialize(loads.withColumn("neighbor", digest(*script)), "script-edges")
     # Most scripts load nothing, and the search need not start from those.
     seeds = direct.join(scripts.where(F.array_size("loads") > 0), script).select(node)
-    indirect = edges.join(hops_from(seeds, edges, together_by=AUDIT), "node")
+    indirect = edges.join(hops_from(seeds, edges), "node")
     return (
         direct.withColumn("depth", F.lit(1))
         .union(indirect.select(*script, F.col("hops") + 2))

@@ -1,20 +1,19 @@
 """Shortest paths and connected components over edges of `node` and `neighbor`, both strings.
 
-Moving one hop per Spark job would take as many jobs as the graph is deep. Here each pass shuffles
-related edges together, lets every task solve the part of the graph that it holds, and merges the
-results per node. Passes repeat until nothing changes, so depth and size have no limit.
+Both repeat passes until nothing changes, so depth and size have no limit, and both get through a
+long chain in a number of passes that grows with the logarithm of its length.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
+from itertools import chain, cycle, repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwarden.operators.keyed import lookup_join
+from fleetwarden.operators.bloom import may_match
+from fleetwarden.operators.keyed import fits_broadcast, lookup_join
 from fleetwarden.sources.scratch import materialize
 from fleetwarden.tasks import ship_with_tasks
 
@@ -22,6 +21,8 @@ ship_with_tasks(__name__)
 
 # About the most edges that a task holds in memory at once.
 EDGES_IN_MEMORY = 500_000
+# A search that is still going after this many hops starts to take shortcuts.
+PLAIN_HOPS = 16
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -30,62 +31,46 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return pairs.toDF("node", "neighbor")
 
 
-def _solve_in_blocks(
-    edges: DataFrame,
-    together_by: Sequence[str],
-    solve: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: str,
-    edges_in_memory: int,
-) -> DataFrame:
-    def solve_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block: list[pd.DataFrame] = []
-        for batch in batches:
-            block.append(batch)
-            if sum(map(len, block)) >= edges_in_memory:
-                yield solve(pd.concat(block))
-                block = []
-        if block:
-            yield solve(pd.concat(block))
+def _follow(origins: DataFrame, paths: DataFrame) -> DataFrame:
+    """Where paths of a `length` lead from these nodes. Paths from elsewhere are not shuffled."""
+    if not fits_broadcast(origins):
+        paths = paths.where(may_match(origins, ["node"]))
+    taken = lookup_join(paths, origins, ["node"], spread_by=["neighbor"])
+    return taken.selectExpr("neighbor as node", "hops + length as hops")
 
-    # Unlike a repartition, a rebalance splits the partition of a key with very many edges.
-    together = edges.hint("rebalance", *together_by).sortWithinPartitions(*together_by)
-    return together.mapInPandas(solve_partition, schema)
-
-
-def _relax(edges: pd.DataFrame) -> pd.DataFrame:
-    """The fewest hops to each node along these edges, from the nodes whose `hops` are known."""
-    neighbors = defaultdict(list)
-    for node, neighbor in zip(edges["node"], edges["neighbor"]):
-        neighbors[node].append(neighbor)
-    known = edges.dropna().drop_duplicates("node")
-    queue = sorted(zip(known["hops"].astype(int), known["node"]))
-    fewest: dict[str, int] = {}
-    while queue:
-        hops, node = heapq.heappop(queue)
-        if node not in fewest:
-            fewest[node] = hops
-            for neighbor in neighbors[node]:
-                heapq.heappush(queue, (hops + 1, neighbor))
-    return pd.DataFrame(fewest.items(), columns=["node", "hops"])
-
-
-def hops_from(
-    seeds: DataFrame,
-    edges: DataFrame,
-    together_by: Sequence[str] = ("node",),
-    edges_in_memory: int = EDGES_IN_MEMORY,
-) -> DataFrame:
+
+def _shortcuts(paths: DataFrame) -> Iterator[DataFrame]:
+    """Paths of 1, 2, 4 and more edges along chains: from the nodes that have at most two such."""
+    for _ in range(paths.count().bit_length()):
+        ends = paths.distinct().groupBy("node", "length")
+        ends = ends.agg(F.array(F.min("neighbor"), F.max("neighbor")).alias("ends"), F.count("*"))
+        neighbor = F.explode(F.array_distinct("ends")).alias("neighbor")
+        paths = materialize(
+            ends.where(ends[3] <= 2).select("node", neighbor, "length"), "shortcuts"
+        )
+        if paths.isEmpty():
+            return
+        yield paths
+        onward = paths.selectExpr("node as neighbor", "neighbor as end")
+        doubled = lookup_join(paths, onward, ["neighbor"], spread_by=["node"]).where("end != node")
+        paths = doubled.selectExpr("node", "end as neighbor", "2 * length as length")
+
+
+def hops_from(seeds: DataFrame, edges: DataFrame, plain_hops: int = PLAIN_HOPS) -> DataFrame:
     """Every `node` that directed edges lead to from the seed nodes, with its fewest `hops`.
 
-    A pass follows a path for as long as its edges agree in the columns `together_by`, and always
-    for at least one hop. The edges are read once per pass, so they should be materialized.
+    Each pass joins only the nodes that have just got nearer with the edges, which are read once per
+    pass and so should be materialized. A shortcut may reach a node by a detour, which a later pass
+    then corrects.
     """
-    reached = seeds.select("node", F.lit(0).alias("hops")).distinct()
-    while True:
-        labelled = lookup_join(edges, reached, ["node"], "left", spread_by=["neighbor"])
-        offered = _solve_in_blocks(
-            labelled, together_by, _relax, "node string, hops int", edges_in_memory
-        )
+    steps = edges.select("node", "neighbor", F.lit(1).alias("length"))
+    reached = frontier = materialize(
+        seeds.select("node", F.lit(0).alias("hops")).distinct(), "hops"
+    )
+    for shortcuts in chain(repeat(None, plain_hops), cycle(_shortcuts(steps)), repeat(None)):
+        offered = _follow(frontier, steps)
+        if shortcuts is not None:
+            offered = offered.union(_follow(reached, shortcuts))
         merged = (
             reached.withColumn("before", F.col("hops"))
             .unionByName(offered, allowMissingColumns=True)
@@ -94,7 +79,8 @@ def hops_from(
         )
         merged = materialize(merged, "hops")
         reached = merged.drop("before")
-        if merged.where(~F.col("hops").eqNullSafe(F.col("before"))).isEmpty():
+        frontier = merged.where(~F.col("hops").eqNullSafe(F.col("before"))).drop("before")
+        if frontier.isEmpty():
             return reached
 
 
@@ -111,6 +97,24 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "root": nodes[root]})
 
 
+def _stars_of_blocks(edges: DataFrame, edges_in_memory: int) -> DataFrame:
+    """Shuffle each node's edges together, and solve the part of the graph that a task can hold."""
+
+    def solve_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        block: list[pd.DataFrame] = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= edges_in_memory:
+                yield _stars(pd.concat(block))
+                block = []
+        if block:
+            yield _stars(pd.concat(block))
+
+    # Unlike a repartition, a rebalance splits the partition of a key with very many edges.
+    together = edges.hint("rebalance", "node").sortWithinPartitions("node")
+    return together.mapInPandas(solve_partition, "node string, root string")
+
+
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """Label each `node` of the undirected edges with its `component`, the least node in it.
 
@@ -120,10 +124,7 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     """
     merges = []
     while not merges or not edges.isEmpty():
-        stars = _solve_in_blocks(
-            both_ways(edges), ["node"], _stars, "node string, root string", edges_in_memory
-        )
-        stars = materialize(stars, "stars")
+        stars = materialize(_stars_of_blocks(both_ways(edges), edges_in_memory), "stars")
         merged = stars.groupBy("node").agg(F.min("root").alias("component"))
         merges.append(merged)
         # No node is hot here, for it has at most one row per block.

@@ -6,7 +6,9 @@ until every possible partner has been tried.
 
 Possible partners come from prefix and position filters (Xiao et al., "Efficient Similarity Joins
 for Near Duplicate Detection", 2008): with all sets in one rarest-first order, two sets overlap in
-no more elements than either has left from their first shared one.
+no more elements than either has left from their first shared one. Known sets that have the same
+elements left from there on overlap any other set alike, so only the smallest of them is offered. A
+family whose members differ in random names is thus compared once, however large it is.
 """
 
 from fractions import Fraction
@@ -15,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwarden.operators.bloom import may_match
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.sources.scratch import materialize
 
@@ -29,8 +32,10 @@ def _in_rarest_first_order(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # A plain explode would add a filter for empty arrays that computes the elements once more.
     members = sized.select("id", "is_known", "size", F.explode_outer("elements").alias("element"))
     counts = members.where("is_known").groupBy("element").agg(F.count("*").alias("n_known"))
+    counts = materialize(counts, "elements")
+    likely = members.where(may_match(counts, ["element"]))
     return (
-        lookup_join(members, materialize(counts, "elements"), ["element"], spread_by=["id"])
+        lookup_join(likely, counts, ["element"], spread_by=["id"])
         .groupBy("id", "is_known", "size")
         .agg(F.sort_array(F.collect_list(F.struct("n_known", "element"))).alias("ordered"))
         .where(_reaches(F.size("ordered"), F.col("size"), threshold))
@@ -43,11 +48,13 @@ def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
 
 
 def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The elements that can be a set's first shared one, with the number `left` from there on."""
+    """The elements that can be a set's first shared one, with what is `left` from there on."""
+    left = F.size("ordered") - F.col("pos")
+    rest = F.xxhash64(F.slice(F.col("ordered.element"), F.col("pos") + 1, left))
     return (
-        sets.select("id", "size", F.size("ordered").alias("n"), F.posexplode("ordered"))
-        .select("id", "size", "col.*", (F.col("n") - F.col("pos")).alias("left"))
-        .where(_reaches(F.col("left"), F.col("size"), threshold))
+        sets.select("id", "size", "ordered", F.posexplode("ordered"))
+        .where(_reaches(left, F.col("size"), threshold))
+        .select("id", "size", "col.*", left.alias("left"), rest.alias("rest"))
     )
 
 
@@ -98,7 +105,11 @@ def similar_partners(sets: DataFrame, threshold: Fraction, widening: int = WIDEN
     sets = materialize(_in_rarest_first_order(sets, threshold), "ordered-sets")
     # A hash gives each known set a place in the queue for an element, so no queue is ever sorted.
     place = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40) * F.col("n_known")
-    offers = _prefixes(sets.where("is_known"), threshold).select(
+    alike = _prefixes(sets.where("is_known"), threshold).groupBy(
+        "element", "n_known", "left", "rest"
+    )
+    smallest = alike.agg(F.min(F.struct("size", "id")).alias("set")).select("*", "set.*")
+    offers = smallest.select(
         "element",
         F.col("id").alias("partner"),
         F.col("size").alias("partner_size"),

@@ -1,5 +1,6 @@
 """Files that stand out from the rest of the fleet, without any list of indicators."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from fleetwarden.functions.paths import base_name, parent, relative_to
 from fleetwarden.functions.text import fingerprint, shingles, tokens
-from fleetwarden.operators.keyed import lookup_join
+from fleetwarden.operators.bloom import may_match
+from fleetwarden.operators.keyed import latest, lookup_join
 from fleetwarden.operators.similarity import similar_partners
 from fleetwarden.operators.sweep.sites import ENTRY, SITE, in_sites, is_php_file, readable_php
 from fleetwarden.operators.sweep.threats import CONFIG_FILE, CORE_FOLDERS
@@ -80,24 +82,33 @@ def dropper_near_copies(
 ) -> DataFrame:
     """All other PHP files whose three-token sequences are much like those of a known dropper.
 
-    `droppers` has server, path and content. Identical texts are compared only once.
+    `droppers` has server, path and content. No other text is shuffled: copies are told by their
+    hash, one of each is shingled where it is read, and a set is dropped there if its size is too
+    far from every dropper's.
     """
-    php = readable_php(files)
-    droppers = materialize(droppers.select(*ENTRY, "content"), "droppers")
+    php, text_id = readable_php(files), fingerprint("content").alias("id")
+    elements = shingles(tokens("content"), 3)
+    droppers = materialize(droppers.select(*ENTRY, text_id, elements.alias("elements")), "droppers")
+    size = F.array_size("elements")
+    least, most = droppers.select(F.min(size), F.max(size)).fillna(0).first()
+    sizes = math.ceil(least * threshold), math.floor(most / threshold)
+    if_comparable = F.filter(F.array(elements), lambda found: F.array_size(found).between(*sizes))
 
-    def shingled(texts: DataFrame, is_known: bool) -> DataFrame:
-        return texts.select("content").distinct().select(
-            fingerprint("content").alias("id"),
-            F.lit(is_known).alias("is_known"),
-            shingles(tokens("content"), 3).alias("elements"),
-        )
+    copies = materialize(php.select(*ENTRY, text_id), "php-hashes")
+    one_of_each = materialize(latest(copies, ["id"], *ENTRY), "distinct-php")
+    others = php.where(may_match(one_of_each, ENTRY))
+    # A plain explode would add a filter for empty arrays that computes the shingles once more.
+    others = others.select(text_id, F.explode_outer(if_comparable).alias("elements")).dropna()
+    sets = droppers.select("id", "elements", F.lit(True).alias("is_known"))
+    sets = sets.unionByName(others.withColumn("is_known", F.lit(False)))
+    sets = materialize(latest(sets, ["id", "is_known"], "id"), "shingle-sets")
 
-    partners = similar_partners(shingled(droppers, True).union(shingled(php, False)), threshold)
-    examples = droppers.groupBy(fingerprint("content").alias("partner")).agg(
+    examples = droppers.groupBy(F.col("id").alias("partner")).agg(
         F.min(F.struct(*ENTRY)).alias("dropper")
     )
-    matches = lookup_join(partners, examples, ["partner"], spread_by=["id"])
-    copies = php.select(*ENTRY, fingerprint("content").alias("id"))
+    matches = lookup_join(
+        similar_partners(sets, threshold), examples, ["partner"], spread_by=["id"]
+    )
     return (
         lookup_join(copies, matches, ["id"], spread_by=ENTRY)
         .join(droppers, ENTRY, "left_anti")

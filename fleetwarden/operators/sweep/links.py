@@ -1,12 +1,18 @@
 """How far a compromise reaches: through shared secrets, and through hosts named together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.text import ascii_lower, digest, fingerprint, first_match
+from fleetwarden.functions.text import ascii_lower, contains_any, digest, fingerprint
 from fleetwarden.operators.graphs import both_ways, connected_components, hops_from
 from fleetwarden.operators.keyed import lookup_join
-from fleetwarden.operators.sweep.sites import ENTRY, SITE, discover_sites, is_php_file
+from fleetwarden.operators.sweep.sites import (
+    ENTRY,
+    SITE,
+    defined_value,
+    discover_sites,
+    is_php_file,
+)
 from fleetwarden.operators.sweep.threats import Threats
 from fleetwarden.sources.scratch import materialize
 
@@ -15,18 +21,12 @@ SECRET_NAMES = ("DB_PASSWORD", "AUTH_KEY")
 _HOST_IN_URL = "(?i)https?://([a-z0-9.-]+)"
 
 
-def _hashed_secret(name: str) -> Column:
-    """A hash of the first value that a configuration defines under a name; null if it is empty."""
-    value = first_match("content", rf"define\( *'{name}' *, *'([^'\n]*)'")
-    return fingerprint(F.nullif(value, F.lit("")))
-
-
 def _secret_links(files: DataFrame, servers: DataFrame) -> DataFrame:
     """An edge from each site to one chosen holder of each secret that it has; never all pairs.
 
     Secrets are hashed where they are read, and the edges name sites only.
     """
-    secrets = F.array(*map(_hashed_secret, SECRET_NAMES))
+    secrets = F.array(*[fingerprint(defined_value(name)) for name in SECRET_NAMES])
     secret = ["name_no", "hash"]
     holdings = (
         discover_sites(files, servers, secrets=secrets)
@@ -93,16 +93,17 @@ def c2_related_hosts(files: DataFrame, threats: Threats) -> DataFrame:
         .withColumn("node", set_id)
         .select("node", F.explode("hosts").alias("neighbor"))
     )
-    edges = both_ways(memberships).withColumn("set_id", F.least("node", "neighbor"))
+    edges = materialize(both_ways(memberships), "host-edges")
 
     mentions = host_sets.select("server", "n_files", F.explode("hosts").alias("host"))
-    dotted = F.concat(F.lit("."), "host")
-    suffixes = F.lit(["." + domain for domain in threats.c2_domains]).cast("array<string>")
-    attackers = mentions.where(F.exists(suffixes, lambda suffix: dotted.endswith(suffix)))
+    delimited = F.concat(F.lit("."), "host", F.lit("/"))
+    attackers = mentions.where(
+        contains_any(delimited, [f".{name}/" for name in threats.c2_domains])
+    )
     spread = mentions.groupBy("host").agg(
         F.sum("n_files").alias("n_files"), F.count_distinct("server").alias("n_servers")
     )
     seeds = attackers.select(F.col("host").alias("node"))
-    related = hops_from(seeds, materialize(edges, "host-edges"), together_by=["set_id"])
+    related = hops_from(seeds, edges)
     links = (F.col("hops") / 2).cast("int")
     return related.select(F.col("node").alias("host"), links.alias("distance")).join(spread, "host")

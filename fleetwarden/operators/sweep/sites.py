@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.paths import is_within, parent
+from fleetwarden.functions.text import first_match
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
 from fleetwarden.operators.sweep.threats import CONFIG_FILE, MAX_CONFIG_BYTES
 
@@ -37,6 +38,11 @@ def is_site_config() -> Column:
     return path.endswith("/" + CONFIG_FILE) & ~path.rlike(_NOT_A_SITE)
 
 
+def defined_value(name: str) -> Column:
+    """The first value that a configuration's `content` defines under a name; null if empty."""
+    return F.nullif(first_match("content", rf"define\( *'{name}' *, *'([^'\n]*)'"), F.lit(""))
+
+
 def with_vhosts_root(folders: DataFrame, servers: DataFrame) -> DataFrame:
     """Keep the rows whose `site_dir` lies within their server's `vhosts_root`, and add that."""
     roots = servers.select("server", "vhosts_root")

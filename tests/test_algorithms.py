@@ -8,7 +8,7 @@ import pytest
 
 from fleetwarden.operators.graphs import connected_components, hops_from
 from fleetwarden.operators.similarity import similar_partners
-from tests.support import rows_of, settings
+from tests.support import measuring, rows_of, settings
 
 EDGES = "node string, neighbor string"
 
@@ -48,7 +48,6 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
     assert rows_of(found) == sorted(expected.items())
 
 
-@pytest.mark.usefixtures("small_batches")
 def test_fewest_hops_in_a_graph_with_circles(spark):
     rng = Random(2)
     edges = [(name(rng.randrange(120)), name(rng.randrange(120))) for _ in range(360)]
@@ -56,14 +55,14 @@ def test_fewest_hops_in_a_graph_with_circles(spark):
     found = hops_from(
         spark.createDataFrame([(seed,) for seed in seeds], "node string"),
         spark.createDataFrame(edges, EDGES),
-        edges_in_memory=50,
+        plain_hops=1,
     )
     assert rows_of(found) == sorted(breadth_first(seeds, edges).items())
 
 
 def test_a_very_deep_chain_is_followed_to_its_end(spark):
-    edges = spark.range(3000).selectExpr("string(id) node", "string(id + 1) neighbor", "0 site")
-    found = hops_from(edges.where("node = '0'"), edges, together_by=["site"])
+    edges = spark.range(3000).selectExpr("string(id) node", "string(id + 1) neighbor")
+    found = hops_from(edges.where("node = '0'"), edges, plain_hops=1)
     assert dict(rows_of(found)) == {str(n): n for n in range(3001)}
 
 
@@ -85,3 +84,17 @@ def test_no_set_with_a_similar_partner_is_missed(spark):
     assert all(value == float(similarity[a, b]) >= 0.7 for a, b, value in found)
     assert (261, 260, 0.7) in found
     assert 20 < len(found) < 180
+
+
+def test_near_misses_of_a_large_family_cost_no_more_each_than_those_of_a_small_one(spark):
+    def rows_shuffled(n):
+        # The others have most of two families' elements, so no filter tells that they match none.
+        elements = "array(sequence(1, 20), sequence(9, 28), sequence(5, 24))[id % 3]"
+        sets = spark.range(100, 100 + n).selectExpr(
+            "id", "id % 3 < 2 as is_known", f"array_append({elements}, id) as elements"
+        )
+        with measuring(spark) as work:
+            assert similar_partners(sets, Fraction(7, 10)).isEmpty()
+        return work.rows_shuffled
+
+    assert rows_shuffled(1500) < 6 * rows_shuffled(300)
