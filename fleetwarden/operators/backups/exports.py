@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetwarden.functions.text import fingerprint
 from fleetwarden.operators.backups.databases import DATABASE
-from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
+from fleetwarden.operators.bloom import tell_apart
+from fleetwarden.operators.keyed import MANY_SALTS, fits_broadcast, lookup_join
+from fleetwarden.sources.scratch import materialize
 
 TABLE = [*DATABASE, "table_name"]
 ROW = [*TABLE, "row_id"]
@@ -37,8 +39,18 @@ def expected_outcomes(databases: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def rows_of(rows: DataFrame, databases: DataFrame) -> DataFrame:
-    """The rows that match all columns of `databases`. A very large database is split over tasks."""
+    """The rows that match all columns of `databases`, picked where they are read.
+
+    Rows that stay in place keep a database in as few files as it came in. If the list is too long
+    to broadcast, the databases that have rows but are not on it become an exact filter. Only beyond
+    some hundred million of those are the rows shuffled, a large database to many tasks.
+    """
     key, row = databases.columns, ["table_name", "row_id"]
+    if not fits_broadcast(databases):
+        unwanted = rows.select(*key).distinct().join(databases, key, "left_anti")
+        is_unwanted = tell_apart(materialize(unwanted, "unwanted-databases"), databases)
+        if is_unwanted is not None:
+            return rows.where(~is_unwanted)
     return lookup_join(rows, databases, key, "left_semi", spread_by=row, salts=MANY_SALTS)
 
 
@@ -76,24 +88,3 @@ def compare_restore(source: DataFrame, restored: DataFrame) -> DataFrame:
             F.count_if(~F.col("source").eqNullSafe(F.col("restored"))).alias("n_different"),
         )
     )
-
-
-def describe_tables(rows: DataFrame, declared: DataFrame | None = None) -> DataFrame:
-    """Each table's `schema` and number of rows. With `declared` schemas, empty tables are listed.
-
-    Without them, a table's schema is the merge of those of its JSON rows. A table whose rows are
-    not all JSON objects has none.
-    """
-    n_rows = F.count("*").alias("n_rows")
-    if declared is not None:
-        return declared.join(rows.groupBy(*TABLE).agg(n_rows), TABLE, "left").fillna(0, ["n_rows"])
-    shapes = (
-        rows.withColumn("value", F.try_parse_json("payload"))
-        .groupBy(*TABLE)
-        .agg(F.schema_of_variant_agg("value").alias("shape"), F.count("value").alias("n"), n_rows)
-    )
-    as_struct = F.regexp_replace("shape", "OBJECT<", "STRUCT<")
-    # A field that is null in every row has no type of its own.
-    as_type = F.regexp_replace(as_struct, "VOID(?=[,>])", "STRING")
-    is_tabular = F.col("shape").startswith("OBJECT<") & (F.col("n") == F.col("n_rows"))
-    return shapes.select(*TABLE, F.when(is_tabular, as_type).alias("schema"), "n_rows")

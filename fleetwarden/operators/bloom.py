@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwarden.sources.scratch import materialize
 from fleetwarden.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,15 +46,31 @@ def may_hold(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (passes & 1).astype(bool)
 
 
-def may_match(keys: DataFrame, on: Sequence[str]) -> Column:
+def may_match(keys: DataFrame, on: Sequence[str], seed: int = 0) -> Column:
     """A condition that holds for all rows equal to one of `keys` in these columns, and few others.
 
     The columns must have the same types on both sides. The keys are read twice, right away.
     """
-    hashed = F.xxhash64(*on)
+    hashed = F.xxhash64(F.lit(seed), *on)
     words = bloom_filter(keys, hashed)
     one_row = pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)})
     # As a subquery the filter reaches each executor once and stays out of the plan's text.
     stored = keys.sparkSession.createDataFrame(one_row).scalar()
     word, bits = _word_and_bits(hashed, len(words))
     return F.bitwise_not(F.get(stored, word)).bitwiseAND(bits) == 0
+
+
+def tell_apart(keys: DataFrame, others: DataFrame, levels: int = 8) -> Column | None:
+    """A condition that holds for all rows of `keys` and for none of `others`, which has other rows.
+
+    A second filter holds the others that the first lets pass, a third the keys that the second
+    takes back, and so on. None if there are so many that these levels of full size do not suffice.
+    """
+    if not levels:
+        return None
+    passes = may_match(keys, keys.columns, seed=levels)
+    mistaken = materialize(others.where(passes), "mistaken")
+    if mistaken.isEmpty():
+        return passes
+    is_mistaken = tell_apart(mistaken, keys, levels - 1)
+    return None if is_mistaken is None else passes & ~is_mistaken

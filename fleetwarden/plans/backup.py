@@ -1,5 +1,8 @@
 """The nightly database backup, and the catalogue that it starts from."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +13,12 @@ from fleetwarden.operators.backups.databases import (
     orphan_dumps,
     user_databases,
 )
-from fleetwarden.plans.exports import ExportStore
+from fleetwarden.plans.table_exports import TableExportStore
 from fleetwarden.sources.fleet import Fleet
+from fleetwarden.sources.jdbc import DatabaseSource
 from fleetwarden.sources.scratch import materialize
 from fleetwarden.sources.server_files import read_database_listings
-from fleetwarden.sources.store import Table
+from fleetwarden.sources.store import Table, no_rows
 from fleetwarden.tasks import run_together
 
 SKIPPED = "server string, db_name string"
@@ -29,7 +33,7 @@ class BackupTables:
     """What lies below a backup folder: the exports, and the other results of the last run."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.exports = ExportStore(spark, folder)
+        self.exports = TableExportStore(spark, folder)
         self.skipped = Table(spark, f"{folder}/skipped_databases", SKIPPED)
         self.orphans = Table(spark, f"{folder}/orphan_dumps", ORPHANS)
         self.totals = Table(spark, f"{folder}/run_totals", RUN_TOTALS)
@@ -40,11 +44,10 @@ class BackupTables:
 
 
 def load_catalog(listings_folder: str, servers: DataFrame, output: str) -> Table:
-    """Read text listings as the catalogue of the fleet in `output`; a missing one is an error."""
+    """Read text listings as the catalogue of the fleet in `output`; a failed one is an error."""
     fleet = Fleet(servers.sparkSession, output)
     catalog = fleet.loaded("db_catalog", "listed boolean", "error string")
-    error = F.when(~F.col("listed"), "the server delivered no listing")
-    catalog.replace(read_database_listings(listings_folder, servers).withColumn("error", error))
+    catalog.replace(read_database_listings(listings_folder, servers))
     return catalog
 
 
@@ -57,21 +60,45 @@ def write_orphan_manifest(
     return orphans
 
 
-def run_backup(
-    catalog: DataFrame, servers: DataFrame, rows: DataFrame, files: DataFrame, folder: str, run: int
+def _back_up(
+    tables: BackupTables,
+    catalog: DataFrame,
+    servers: DataFrame,
+    dumps: DataFrame | None,
+    export: Callable[[DataFrame], DataFrame],
 ) -> BackupTables:
-    """Export every user database, list orphaned dumps and write the totals per server.
-
-    A failed database stops no other. Ask the result for `servers_in_trouble` to learn of failures.
-    """
     spark = servers.sparkSession
-    tables = BackupTables(spark, folder)
     databases = materialize(classify_databases(catalog, servers), "databases")
+    orphans = no_rows(spark, ORPHANS) if dumps is None else orphan_dumps(dumps, databases)
     outcomes, *_ = run_together(
         spark,
-        lambda: tables.exports.export(user_databases(databases), rows, run),
-        lambda: tables.orphans.replace(orphan_dumps(dump_files(files, servers), databases)),
+        lambda: export(user_databases(databases)),
+        lambda: tables.orphans.replace(orphans),
         lambda: tables.skipped.replace(databases.where("is_system")),
     )
     tables.totals.replace(backup_summary(outcomes, tables.orphans.read(), databases, servers))
     return tables
+
+
+def run_backup(
+    catalog: DataFrame, servers: DataFrame, rows: DataFrame, files: DataFrame, folder: str, run: int
+) -> BackupTables:
+    """Export every user database, list orphaned dumps and write the totals per server.
+
+    A failed database stops no other. Ask the result for `servers_in_trouble` to learn of failures.
+    """
+    tables = BackupTables(servers.sparkSession, folder)
+    export = partial(tables.exports.export, rows=rows, run=run)
+    return _back_up(tables, catalog, servers, dump_files(files, servers), export)
+
+
+def run_table_backup(
+    source: DatabaseSource, folder: str, run: int, dumps: DataFrame | None = None
+) -> BackupTables:
+    """The same with each table's schema and the routines. Orphans are among the given `dumps`."""
+    tables = BackupTables(source.servers.sparkSession, folder)
+
+    def export(_: DataFrame) -> DataFrame:
+        return tables.exports.export_tables(source, run)
+
+    return _back_up(tables, source.catalog, source.servers, dumps, export)

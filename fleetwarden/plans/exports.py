@@ -1,9 +1,10 @@
 """The store of database exports.
 
-A run's rows go into one partition, sorted by database, and not into a folder per database: most
-databases are tiny, and millions of small files would cost more than their content. Parquet's
-statistics still let one database be restored without reading the others. A manifest names the run
-that each database is restored from, and only that decides what is published.
+A run's rows go into one partition, and not into a folder per database: most databases are tiny, and
+millions of small files would cost more than their content. Rows are not shuffled, only sorted
+within each file, so Parquet's statistics let a database be restored from the few files that it came
+in. A manifest names the run that each database is restored from, and only that decides what is
+published.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ class ExportStore:
         A run that stopped before its outcomes were written starts afresh; a finished one stays.
         """
         name = str(run)
-        if name not in self.outcomes.labels():
+        if not self.outcomes.has_label(name):
             checked = materialize(check_readable(databases, rows), "checked-databases")
             good = rows_of(rows, checked.where("ok").select(*DATABASE))
             self.rows.replace(good.withColumn("run", F.lit(run)), partitions=[name])

@@ -4,7 +4,9 @@ The job writes a deletion manifest for the servers to act on, and keeps a stored
 inventory in step with it. It deletes no file itself.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import zlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.times import stamp
@@ -27,20 +29,26 @@ MANIFEST = (
 _BACKUPS, _OTHER = "backups", "other"
 
 
+def _near_backups() -> Column:
+    return F.col("path").contains("/" + BACKUP_FOLDER)
+
+
 class RetentionTables:
     """The stored inventory and the manifests of all runs, below an output folder."""
 
     def __init__(self, spark: SparkSession, output: str):
         # Backups lie in a partition of their own, so a clean-up reads and rewrites only them.
-        area = F.when(F.col("path").contains("/" + BACKUP_FOLDER), _BACKUPS).otherwise(_OTHER)
+        area = F.when(_near_backups(), _BACKUPS).otherwise(_OTHER)
         self.inventory = Table(spark, f"{output}/listing", LISTING, partition_by=area)
         self.manifests = Table(spark, f"{output}/expired_backups", MANIFEST, partition_by="run")
 
 
-def _edition(listing: DataFrame) -> str:
-    """A checksum that tells a new inventory from the one that was stored."""
-    total = F.sum(F.xxhash64(*listing.columns).cast("decimal(38, 0)"))
-    return f"edition{listing.select(total).first()[0] or 0}"
+def _edition(backups: DataFrame, stored: str | None) -> str:
+    """The name of the last stored edition if these entries are the same, else that of the next."""
+    total = F.sum(F.xxhash64(*backups.columns).cast("decimal(38, 0)"))
+    checksum = f"{int(backups.select(total).first()[0] or 0) % (1 << 64):x}"
+    _, number, stored_checksum = (stored or "edition-0-").split("-")
+    return f"edition-{int(number) + (checksum != stored_checksum)}-{checksum}"
 
 
 def run_retention(
@@ -48,19 +56,22 @@ def run_retention(
 ) -> DataFrame:
     """Write the manifest of expired backups, apply it unless `dry_run`, and return the outcomes.
 
-    An applied run stores the inventory, less its file contents, if it is a new one. Until the next
-    one comes, all runs work on that copy, so none lists a file that an earlier run has removed.
-    Repeating a run, with the same time and days, reports its manifest again.
+    An applied run stores the inventory, less its file contents, if its backups differ from those
+    stored last. Until that happens again, all runs work on that copy, so none lists a file that an
+    earlier run has removed. Repeating a run, with the same backups, time, days and root, reports
+    its manifest again.
     """
     tables = RetentionTables(servers.sparkSession, output)
-    run = f"{stamp(retention.as_of)}-{retention.days}d-{'dry' if dry_run else 'applied'}"
-    listed = files.select(*tables.inventory.schema.names)
-    edition = _edition(listed)
+    entries = files.select(*tables.inventory.schema.names)
+    listed = entries.where(_near_backups())
+    edition = _edition(listed, tables.inventory.last_label("edition"))
     if not dry_run:
-        tables.inventory.replace(listed, partitions=[_BACKUPS, _OTHER], label=edition)
-    if edition in tables.inventory.labels():
+        tables.inventory.replace(entries, partitions=[_BACKUPS, _OTHER], label=edition)
+    if tables.inventory.has_label(edition):
         listed = tables.inventory.read([_BACKUPS])
 
+    policy = f"{stamp(retention.as_of)}-{retention.days}d-{zlib.crc32(retention.root.encode()):x}"
+    run = f"{policy}-{'dry' if dry_run else 'applied'}-{edition}"
     expired = expired_backups(listed, retention).withColumn("run", F.lit(run))
     tables.manifests.replace(expired, label=run)
     manifest = tables.manifests.read([run])

@@ -4,11 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwarden.operators.backups.databases import DATABASE, classify_databases, user_databases
-from fleetwarden.operators.backups.exports import TABLE, describe_tables
+from fleetwarden.operators.backups.exports import TABLE
+from fleetwarden.operators.backups.schemas import COLUMNS, describe_tables, typed_rows
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.plans.exports import ExportStore
-from fleetwarden.sources.jdbc import JSON_OPTIONS, ROUTINES, TABLE_SCHEMAS, DatabaseSource
-from fleetwarden.sources.store import Table
+from fleetwarden.sources.fleet import SCHEMAS
+from fleetwarden.sources.jdbc import JSON_OPTIONS, TABLE_SCHEMAS, DatabaseSource
+from fleetwarden.sources.store import Table, no_rows
+
+_LISTING = f"{TABLE_SCHEMAS}, columns {COLUMNS}, n_rows bigint, n_unfit_values bigint, run bigint"
+_ROUTINES = f"{SCHEMAS['db_routines']}, run bigint"
+
+
+def _within(rows: DataFrame, databases: DataFrame, spread_by: str) -> DataFrame:
+    wanted = databases.select(*DATABASE)
+    return lookup_join(rows, wanted, DATABASE, "left_semi", spread_by=[spread_by])
 
 
 class TableExportStore(ExportStore):
@@ -16,43 +26,54 @@ class TableExportStore(ExportStore):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        listing = f"{TABLE_SCHEMAS}, n_rows bigint, run bigint"
-        self.tables = Table(spark, f"{folder}/tables", listing, partition_by="run")
-        self.routines = Table(
-            spark, f"{folder}/routines", f"{ROUTINES}, run bigint", partition_by="run"
-        )
+        self.tables = Table(spark, f"{folder}/tables", _LISTING, partition_by="run")
+        self.routines = Table(spark, f"{folder}/routines", _ROUTINES, partition_by="run")
 
     def export_tables(self, source: DatabaseSource, run: int) -> DataFrame:
-        """Export the user databases, and return one row per exported table with its schema.
-
-        A database that failed or has no tables gets one row without a table name.
-        """
+        """Write and publish a run with its schemas and routines; return each database's outcome."""
         name, of_run = str(run), F.lit(run)
         databases = user_databases(classify_databases(source.catalog, source.servers))
         outcomes = self.write_run(databases, source.rows, run)
-        good = databases.join(outcomes.where("ok"), DATABASE, "left_semi")
-
-        declared = source.schemas
-        if declared is not None:
-            declared = declared.join(good, DATABASE, "left_semi")
-        tables = describe_tables(self.rows.read([name]), declared)
-        self.tables.replace(tables.withColumn("run", of_run), label=name)
+        good = outcomes.where("ok")
+        self.tables.replace(
+            self._describe(source, good, name).withColumn("run", of_run), label=name
+        )
         if source.routines is not None:
-            on_windows = good.where(F.col("platform") == "windows")
-            routines = source.routines.join(on_windows, DATABASE, "left_semi")
+            on_windows = good.join(databases.where("platform = 'windows'"), DATABASE, "left_semi")
+            routines = _within(source.routines, on_windows, "name").distinct()
             self.routines.replace(routines.withColumn("run", of_run), label=name)
         self.publish(run)
+        return outcomes
+
+    def _describe(self, source: DatabaseSource, good: DataFrame, run: str) -> DataFrame:
+        rows = self.rows.read([run])
+        if source.schemas is not None:
+            counts = rows.groupBy(*TABLE).agg(F.count("*").alias("n_rows"))
+            return _within(source.schemas, good, "table_name").join(counts, TABLE, "left")
+        if source.columns is None:
+            return describe_tables(rows, no_rows(rows.sparkSession, SCHEMAS["db_columns"]))
+        return describe_tables(rows, _within(source.columns, good, "table_name"))
 
-        stored_routines = self.routines.read([name])
-        n_routines = stored_routines.groupBy(*DATABASE).agg(F.count("*").alias("n_routines"))
-        per_database = outcomes.select(*DATABASE, "ok", "error").join(n_routines, DATABASE, "left")
-        listed = self.tables.read([name])
+    def contents(self, run: int) -> DataFrame:
+        """One row per table of a run, with its schema and its database's exported routines.
+
+        A database that failed or has no tables gets one row without a table name. The counts of
+        routines are null if the source knew nothing of them.
+        """
+        routines = self.routines.read([str(run)]).groupBy(*DATABASE).agg(
+            F.count("definition").alias("n_routines"),
+            F.count_if(F.col("definition").isNull()).alias("n_unreadable_routines"),
+        )
+        counts = ["n_rows", "n_unfit_values", *routines.columns[len(DATABASE) :]]
+        outcomes = self.outcomes.read([str(run)]).select(*DATABASE, "ok", "error")
+        per_database = outcomes.join(routines, DATABASE, "left")
+        listed = self.tables.read([str(run)])
         tableless = per_database.join(listed.select(*DATABASE).distinct(), DATABASE, "left_anti")
         return (
             lookup_join(listed, per_database, DATABASE, spread_by=["table_name"])
             .unionByName(tableless, allowMissingColumns=True)
-            .fillna(0, ["n_rows", "n_routines"])
-            .select(*TABLE, "schema", "n_rows", "n_routines", "ok", "error")
+            .fillna(0, counts if self.routines.has_label(str(run)) else counts[:2])
+            .select(*TABLE, "schema", *counts, "ok", "error")
         )
 
     def restore_table(self, server: str, db_name: str, table_name: str) -> DataFrame:
@@ -69,5 +90,7 @@ class TableExportStore(ExportStore):
         payloads = self.rows.read(run).where(is_wanted).select("payload")
         if table.schema is None:
             return payloads
+        if table.columns:
+            return typed_rows(payloads, table.columns)
         parsed = F.from_json("payload", table.schema, JSON_OPTIONS)
         return payloads.select(parsed.alias("row")).select("row.*")

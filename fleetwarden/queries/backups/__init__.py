@@ -4,13 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwarden.operators.backups import databases, exports, retention
+from fleetwarden.operators.backups import databases, exports, recovery, retention
 from fleetwarden.operators.backups.databases import DATABASE
 from fleetwarden.operators.backups.retention import Retention
-from fleetwarden.plans.backup import run_backup, write_orphan_manifest
+from fleetwarden.plans.backup import run_backup, run_table_backup, write_orphan_manifest
 from fleetwarden.plans.exports import ExportStore
 from fleetwarden.plans.retention import run_retention
-from fleetwarden.plans.table_exports import TableExportStore
 from fleetwarden.sources.fleet import DEFAULT_AS_OF, Fleet
 from fleetwarden.sources.jdbc import DatabaseSource
 from fleetwarden.sources.scratch import scratch_folder
@@ -61,14 +60,12 @@ def export_restore_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exported table with its own schema, from rows already fetched from the servers.
+    """Every exported table with its declared columns, and the routines of those on Windows.
 
-    `fleetwarden.sources.jdbc.fetch_databases` feeds the same export straight from live servers,
-    and then adds their declared schemas and stored routines.
+    `fleetwarden.sources.jdbc.fetch_databases` feeds the same export straight from live servers.
     """
-    fleet = Fleet(spark, data_dir)
-    source = DatabaseSource(fleet["fleet_servers"], fleet["db_catalog"], fleet["db_rows"])
-    return TableExportStore(spark, scratch_folder(spark, "exports")).export_tables(source, run=1)
+    source, folder = DatabaseSource.of(Fleet(spark, data_dir)), scratch_folder(spark, "backup")
+    return run_table_backup(source, folder, run=1).exports.contents(run=1)
 
 
 def orphan_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +81,15 @@ def dump_coverage(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
     return databases.dump_coverage(_dumps(fleet), _classified(fleet), as_of)
 
 
+def site_recovery_readiness(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Whether each site has both a backup of its files and a fresh dump of its database."""
+    fleet = Fleet(spark, data_dir)
+    sources = [fleet[name] for name in ("file_entries", "fleet_servers", "db_catalog")]
+    return recovery.site_recovery_readiness(*sources, as_of)
+
+
 def backup_retention_run(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

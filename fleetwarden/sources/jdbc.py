@@ -10,17 +10,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial, reduce
+from itertools import pairwise
 from logging import getLogger
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StructType
 
 from fleetwarden.functions.times import instant
 from fleetwarden.operators.backups.databases import classify_databases, user_databases
-from fleetwarden.sources.fleet import SCHEMAS
+from fleetwarden.sources.fleet import SCHEMAS, Fleet
 from fleetwarden.sources.folders import escape_glob
 from fleetwarden.sources.scratch import materialize, scratch_folder
 from fleetwarden.sources.store import no_rows
@@ -30,7 +31,6 @@ ROWS_PER_TASK = 1_000_000
 MAX_CONNECTIONS_PER_TABLE = 16
 
 TABLE_SCHEMAS = "server string, db_name string, table_name string, schema string"
-ROUTINES = "server string, db_name string, name string, definition string"
 # Rows travel as JSON text. These options keep microseconds and nulls in it.
 JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -44,7 +44,10 @@ _log = getLogger(__name__)
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a kind of server lists its databases, their tables and routines, and quotes names."""
+    """How a kind of server lists its databases, their tables and routines, and quotes names.
+
+    The list of tables has the database, the table and the first column of its primary key, if any.
+    """
 
     databases: str
     tables: str
@@ -59,10 +62,14 @@ class Dialect:
 
 MYSQL = Dialect(
     databases="SELECT schema_name FROM information_schema.schemata",
-    tables=(
-        "SELECT table_schema, table_name FROM information_schema.tables "
-        "WHERE table_type = 'BASE TABLE'"
-    ),
+    tables="""
+        SELECT t.table_schema, t.table_name, k.column_name
+        FROM information_schema.tables t
+        LEFT JOIN information_schema.key_column_usage k
+            ON k.table_schema = t.table_schema AND k.table_name = t.table_name
+            AND k.constraint_name = 'PRIMARY' AND k.ordinal_position = 1
+        WHERE t.table_type = 'BASE TABLE'
+    """,
     routines="""
         SELECT r.routine_schema, r.routine_name,
                CONCAT_WS(' ', 'CREATE', r.routine_type, CONCAT('`', r.routine_name, '`'), '(',
@@ -95,38 +102,59 @@ class LiveServer:
         return spark.read.format("jdbc").options(**{**self.options, **options}).load()
 
     def read_table(
-        self, spark: SparkSession, db_name: str, table_name: str, rows_per_task: int = ROWS_PER_TASK
+        self,
+        spark: SparkSession,
+        db_name: str,
+        table_name: str,
+        key: str | None = None,
+        rows_per_task: int = ROWS_PER_TASK,
     ) -> DataFrame:
-        """A table with its own column types, split by ranges of its first integer column."""
+        """A table with its own column types, split by ranges of its `key`.
+
+        If that is no number, the first column that is one serves. A table without any is read
+        whole.
+        """
         table = self.dialect.quoted(db_name, table_name)
         whole = self.read(spark, dbtable=table)
-        integers = [f.name for f in whole.schema if isinstance(f.dataType, IntegralType)]
-        if not integers:
+        # An unsigned 64-bit key, the usual one in WordPress, arrives as a decimal.
+        numbers = [
+            f.name for f in whole.schema if isinstance(f.dataType, IntegralType | DecimalType)
+        ]
+        if not numbers:
             return whole
-        key = self.dialect.quoted(integers[0])
-        extent = f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT(*) AS n FROM {table}"
+        column = self.dialect.quoted(key if key in numbers else numbers[0])
+        extent = f"SELECT MIN({column}) AS low, MAX({column}) AS high, COUNT(*) AS n FROM {table}"
         low, high, n_rows = self.read(spark, query=extent).first()
         if low is None or n_rows <= rows_per_task:
             return whole
-        return self.read(
-            spark,
-            dbtable=table,
-            partitionColumn=integers[0],
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=min(n_rows // rows_per_task + 1, MAX_CONNECTIONS_PER_TABLE),
-        )
+        n_ranges = min(n_rows // rows_per_task + 1, MAX_CONNECTIONS_PER_TABLE)
+        cuts = [int(low) + int(high - low) * n // n_ranges for n in range(1, n_ranges)]
+        ranges = [f"{column} < {cuts[0]} OR {column} IS NULL", f"{column} >= {cuts[-1]}"]
+        ranges += [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        url, properties = self.options["url"], dict(self.options)
+        return spark.read.jdbc(url, table, predicates=ranges, properties=properties)
 
 
 @dataclass(frozen=True)
 class DatabaseSource:
-    """All that an export needs. Without `schemas`, they are inferred from the rows."""
+    """All that an export needs.
+
+    Tables are described by the Spark `schemas` that their rows were written from, or by declared
+    `columns`; what neither covers is inferred from the rows.
+    """
 
     servers: DataFrame
     catalog: DataFrame
     rows: DataFrame
     schemas: DataFrame | None = None
     routines: DataFrame | None = None
+    columns: DataFrame | None = None
+
+    @classmethod
+    def of(cls, fleet: Fleet) -> "DatabaseSource":
+        """What a fleet folder has collected from its database servers."""
+        tables = fleet["fleet_servers"], fleet["db_catalog"], fleet["db_rows"]
+        return cls(*tables, routines=fleet.get("db_routines"), columns=fleet.get("db_columns"))
 
 
 class _Staging:
@@ -153,7 +181,7 @@ class _Fetch:
         self.spark, self.read_at = spark, read_at
         self.catalog = _Staging(spark, SCHEMAS["db_catalog"])
         self.rows = _Staging(spark, SCHEMAS["db_rows"])
-        self.routines = _Staging(spark, ROUTINES)
+        self.routines = _Staging(spark, SCHEMAS["db_routines"])
         self.schemas = _Staging(spark, TABLE_SCHEMAS)
 
     def server(self, server: LiveServer) -> None:
@@ -164,7 +192,7 @@ class _Fetch:
         try:
             catalog = materialize(listing(server.dialect.databases, "db_name"), "listing")
             wanted = user_databases(classify_databases(catalog, _as_table(self.spark, [server])))
-            tables = listing(server.dialect.tables, "db_name", "table_name")
+            tables = listing(server.dialect.tables, "db_name", "table_name", "key")
             found = tables.join(wanted, ["server", "db_name"], "left_semi").collect()
             if server.platform == "windows":
                 self.routines.add(listing(server.dialect.routines, "db_name", "name", "definition"))
@@ -172,15 +200,15 @@ class _Fetch:
             _log.exception("Cannot list the databases of %s", server.name)
             return
         self.catalog.add(catalog)
-        by_database = defaultdict(list)
+        by_database = defaultdict(dict)
         for table in found:
-            by_database[table.db_name].append(table.table_name)
+            by_database[table.db_name][table.table_name] = table.key
         schemas = []
-        for db_name, table_names in by_database.items():
-            schemas += self._database(server, db_name, table_names)
+        for db_name, keys in by_database.items():
+            schemas += self._database(server, db_name, keys)
         self.schemas.add(self.spark.createDataFrame(schemas, TABLE_SCHEMAS).coalesce(1))
 
-    def _database(self, server: LiveServer, db_name: str, table_names: list[str]) -> list[tuple]:
+    def _database(self, server: LiveServer, db_name: str, keys: dict[str, str]) -> list[tuple]:
         """Stage a database's rows and return its tables' schemas; if that fails, one null row."""
 
         def as_rows(table_name: str, table: DataFrame, payload: Column) -> DataFrame:
@@ -194,13 +222,13 @@ class _Fetch:
             )
 
         try:
-            tables = {name: server.read_table(self.spark, db_name, name) for name in table_names}
+            tables = {n: server.read_table(self.spark, db_name, n, key) for n, key in keys.items()}
             as_json = F.to_json(F.struct("*"), JSON_OPTIONS)
             parts = [as_rows(name, table, as_json) for name, table in tables.items()]
             self.rows.add(reduce(DataFrame.union, parts))
         except _READ_ERRORS:
             _log.exception("Cannot read %s on %s", db_name, server.name)
-            self.rows.add(as_rows(table_names[0], self.spark.range(1), F.lit(None).cast("string")))
+            self.rows.add(as_rows(min(keys), self.spark.range(1), F.lit(None).cast("string")))
             return []
         return [(server.name, db_name, n, t.schema.toNullable().toDDL()) for n, t in tables.items()]
 

@@ -1,6 +1,7 @@
 """Database backups and the retention of site backups, on cases worked out by hand."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -13,7 +14,7 @@ from fleetwarden.operators.backups.databases import (
 )
 from fleetwarden.operators.backups.exports import compare_restore
 from fleetwarden.operators.backups.retention import Retention, expired_backups
-from fleetwarden.plans.backup import load_catalog, run_backup
+from fleetwarden.plans.backup import load_catalog, run_backup, run_table_backup
 from fleetwarden.plans.exports import ExportStore
 from fleetwarden.plans.retention import RetentionTables, run_retention
 from fleetwarden.plans.table_exports import TableExportStore
@@ -132,17 +133,64 @@ def test_tables_come_back_under_the_schema_of_their_rows(spark, servers, tmp_pat
     rows = db_rows(spark, typed=['{"n": 1, "a b": null}', '{"n": 2, "tags": ["x"]}'], text=["a,b"])
     source = DatabaseSource(servers, catalog_of(spark, "typed", "text", "empty", on=["web"]), rows)
     store = TableExportStore(spark, tmp_path)
-    assert rows_of(store.export_tables(source, run=1), "db_name", "table_name", "n_rows") == [
+    store.export_tables(source, run=1)
+    assert set(rows_of(store.contents(run=1), "n_routines")) == {(None,)}
+    assert rows_of(store.contents(run=1), "db_name", "table_name", "n_rows") == [
         ("empty", None, 0),
         ("text", "t", 1),
         ("typed", "t", 2),
     ]
     typed = store.restore_table("web", "typed", "t")
-    assert typed.dtypes == [("a b", "string"), ("n", "bigint"), ("tags", "array<string>")]
-    assert rows_of(typed) == [(None, 1, None), (None, 2, ["x"])]
+    assert typed.dtypes[:3] == [("a b", "string"), ("n", "bigint"), ("tags", "string")]
+    assert rows_of(typed) == [(None, 1, None, None), (None, 2, '["x"]', None)]
     assert rows_of(store.restore_table("web", "text", "t")) == [("a,b",)]
 
 
+def test_a_typed_export_loses_no_value_and_has_totals_and_orphans(spark, servers, tmp_path):
+    fitting = ['{"n": 9007199254740993, "a.`b": 999.5, "j": {"x": [1]}, "t": "é"}', '{"n": null}']
+    unfit = ['{"n": 1e3}', '{"n": "7"}', '{"a.`b": 1000}', '{"a.`b": 0.125}', '{"t": 1}', "[1]"]
+    rows = [("win", "shop", "t", n, NOW, text) for n, text in enumerate(fitting + unfit)]
+    types = {"t": "text", "n": "bigint", "a.`b": "decimal(5,2)", "j": "json"}
+    columns = [("win", "shop", "t", name, n, types[name]) for n, name in enumerate(types, 1)]
+    columns += [columns[0], ("win", "shop", "empty", "on", 1, "boolean")]
+    routines = [(server, "shop", "f", "RETURN 1") for server in ("win", "win", "web")]
+    source = DatabaseSource(
+        servers,
+        catalog_of(spark, "shop"),
+        frame(spark, "db_rows", rows),
+        routines=frame(spark, "db_routines", [*routines, ("win", "shop", "g", None)]),
+        columns=frame(spark, "db_columns", columns),
+    )
+    dumps = dump_files(frame(spark, "file_entries", [file("/dumps/gone.sql")]), servers)
+    tables = run_table_backup(source, tmp_path, 1, dumps)
+    counts = "n_rows", "n_unfit_values", "n_routines", "n_unreadable_routines"
+    assert rows_of(tables.exports.contents(1), "server", "table_name", *counts) == [
+        ("web", None, 0, 0, 0, 0),
+        ("win", "empty", 0, 0, 1, 1),
+        ("win", "t", 8, 5, 1, 1),
+    ]
+    assert rows_of(tables.exports.restore_table("win", "shop", "t")) == [
+        *[(None, None, None, None, text) for text in [None, *sorted(unfit)]],
+        ("é", 9007199254740993, Decimal("999.50"), '{"x":[1]}', None),
+    ]
+    assert tables.exports.restore_table("win", "shop", "empty").dtypes[0] == ("on", "boolean")
+    assert ("web", 1, 1, 0, 0, 1, "OK") in rows_of(tables.totals.read())
+
+
+def test_a_listing_that_starts_with_an_error_orphans_no_dump(spark, servers, tmp_path):
+    # The error messages are made up for the test.
+    for server, text in {
+        "web": "ERROR 2002: cannot connect\n", "win": "Warning\nDatabase\n"
+    }.items():
+        (tmp_path / f"in/host={server}").mkdir(parents=True)
+        (tmp_path / f"in/host={server}/list.txt").write_text(text)
+    catalog = load_catalog(f"{tmp_path}/in", servers, f"{tmp_path}/out").read()
+    assert rows_of(catalog, "db_name", "listed") == [(None, False)] * 3
+    dumps = [file("/dumps/shop.sql"), file("C:/dumps/shop.sql", server="win")]
+    dumps = dump_files(frame(spark, "file_entries", dumps), servers)
+    assert orphan_dumps(dumps, classify_databases(catalog, servers)).isEmpty()
+
+
 def test_a_missing_listing_is_not_an_empty_one(servers, tmp_path):
     listings = {"web": "Database\r\nshop\r\n\r\nDatabase\r\n", "win": "Database\n"}
     for server, text in listings.items():
@@ -195,3 +243,23 @@ def test_only_an_applied_clean_up_changes_the_stored_inventory(spark, servers, t
 
     entries[0] = file(f"{BACKUPS}/in-the-next-inventory", size=9, age=old)
     assert outcome(2) == [(1, 9)]
+
+
+def test_a_manifest_follows_the_latest_inventory_even_at_the_same_time(spark, servers, tmp_path):
+    def outcome(*entries):
+        files = frame(spark, "file_entries", entries)
+        outcomes = run_retention(files, servers, tmp_path, Retention(NOW)).where("server = 'web'")
+        return rows_of(outcomes, "n_expired", "freed_bytes", "n_kept")
+
+    def old(name, size):
+        return file(f"{BACKUPS}/{name}", size=size, age=timedelta(days=400))
+
+    tables = RetentionTables(spark, tmp_path)
+    assert outcome(old("a", 7)) == [(1, 7, 0)]
+    assert outcome(file(f"{BACKUPS}/a"), old("b", 100), old("c", 100)) == [(2, 200, 1)]
+    manifest = tables.manifests.read([tables.manifests.last_label()])
+    assert rows_of(manifest, "path") == [(f"{BACKUPS}/b",), (f"{BACKUPS}/c",)]
+    assert outcome(old("a", 7)) == [(1, 7, 0)]
+    edition = tables.inventory.last_label("edition")
+    assert outcome(old("a", 7), file("/unrelated")) == [(1, 7, 0)]
+    assert tables.inventory.last_label("edition") == edition

@@ -12,7 +12,10 @@ from tests.support import NOW, rows_of
 # Derby's schemas stand for databases, and a view that divides by zero for a damaged table.
 DERBY = Dialect(
     databases="SELECT schemaname FROM sys.sysschemas WHERE schemaname = LOWER(schemaname)",
-    tables="SELECT schemaname, tablename FROM sys.systables JOIN sys.sysschemas USING (schemaid)",
+    tables=(
+        "SELECT schemaname, tablename, 'id' AS first_key "
+        "FROM sys.systables JOIN sys.sysschemas USING (schemaid)"
+    ),
     routines=(
         "SELECT schemaname, alias, CAST(javaclassname AS VARCHAR(99)) AS body "
         "FROM sys.sysaliases JOIN sys.sysschemas USING (schemaid)"
@@ -55,7 +58,8 @@ def test_live_tables_come_back_with_their_own_types(spark, server_with, tmp_path
     down = LiveServer("down", "linux", {"url": "jdbc:derby:memory:missing"}, DERBY)
     source = fetch_databases(spark, [windows, linux, down], NOW)
     store = TableExportStore(spark, tmp_path / "exports")
-    exported = store.export_tables(source, run=1)
+    store.export_tables(source, run=1)
+    exported = store.contents(run=1)
 
     assert rows_of(exported, "server", "db_name", "table_name", "n_rows", "n_routines", "ok") == [
         ("web", "shop", "empty", 0, 0, True),
@@ -71,9 +75,10 @@ def test_live_tables_come_back_with_their_own_types(spark, server_with, tmp_path
     assert store.restore_table("web", "shop", "empty").dtypes == [("flag", "boolean")]
 
 
-def test_a_large_table_is_read_in_ranges_without_losing_rows(spark, server_with):
+@pytest.mark.parametrize("key", [None, "total", "note"])
+def test_a_large_table_is_read_in_ranges_without_losing_rows(spark, server_with, key):
     server = server_with("web", "linux", CONTENT[:2])
-    table = server.read_table(spark, "shop", ORDERS, rows_per_task=1)
+    table = server.read_table(spark, "shop", ORDERS, key, rows_per_task=1)
     assert table.rdd.getNumPartitions() > 1
     assert rows_of(table, "id", "total") == [(None, 0), (1, Decimal("9.95")), (50, None)]
 
