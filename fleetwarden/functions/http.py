@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fleetwarden.functions import ColumnOrName
-from fleetwarden.functions.text import ascii_lower, first_match, trim_blanks
+from fleetwarden.functions.text import ascii_lower, first_match, null_if_empty, trim_blanks
 
 # The start of a line, where only a line feed ends one, with ASCII case ignored from there on.
 LINE_START = "(?idm)^"
@@ -36,6 +36,12 @@ def header_values(headers: ColumnOrName, name: str) -> Column:
     return F.regexp_extract_all(headers, F.lit(header_pattern(name)), 1)
 
 
+def header_lines(headers: ColumnOrName, *names: str) -> Column:
+    """All whole lines with one of the names, joined by line feeds; null without any."""
+    pattern = rf"{LINE_START}((?:{'|'.join(map(re.escape, names))}):.*?)\r?$"
+    return F.array_join(null_if_empty(F.regexp_extract_all(headers, F.lit(pattern), 1)), "\n")
+
+
 def hop_count(headers: ColumnOrName) -> Column:
     """The number of status lines."""
     return F.coalesce(F.regexp_count(headers, F.lit(STATUS_LINE)), F.lit(0))

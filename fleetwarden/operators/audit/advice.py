@@ -1,38 +1,74 @@
 """The rules' places in the audit, and what to do when one is not met."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.text import translate_terms
-from fleetwarden.operators.audit.checks import INFO, PASS
+from fleetwarden.operators.audit.checks import INFO, PASS, WARN
+
+
+class Rule(NamedTuple):
+    """The number of a rule's check, the kind of remedy that it calls for, and that in words."""
+
+    check_no: int
+    remedy: str
+    advice: str
+
 
-_SET_FLAGS = "Set the cookie with HttpOnly, Secure and SameSite, in the site or the web server."
+_SET_FLAGS = Rule(2, "ADD_COOKIE_FLAGS", "Set the cookie with HttpOnly, Secure and SameSite.")
 
-# Each rule with the number of its check and its advice.
 RULES = {
-    "reachable": (0, "Correct the address or bring the site back up, then scan it again."),
-    "x_powered_by": (1, "Have the web server drop X-Powered-By, or turn off expose_php."),
-    "server": (1, "Cut the Server header down to a bare product name, or drop it."),
-    "aspnet_version": (1, "Turn off the ASP.NET and MVC version headers."),
-    "x_generator": (1, "Stop the site from sending X-Generator."),
-    "cookie_get": (2, _SET_FLAGS),
-    "cookie_post": (2, _SET_FLAGS),
-    "no_cookies": (2, "No cookie was seen. Sign in and check the session cookies by hand."),
-    "cache_sensitive": (3, "Serve this page with Cache-Control: no-store, no-cache, private."),
-    "cache_public": (3, "Give this page a Cache-Control header, so that caches need not guess."),
-    "security_header": (4, "Send this header with every page."),
-    "js_cookie": (5, "Make the script add Secure to the cookie that it writes."),
-    "sourcebuster": (5, "Start the tracker with its secure option on, or remove it."),
-    "wpforms": (5, "Make the form plugin's visitor cookie Secure, or switch its tracking off."),
-    "no_client_cookies": (5, "No cookie code was seen. Check in a browser what scripts store."),
+    "reachable": Rule(0, "CHECK_BY_HAND", "Correct the address or bring the site up, then rescan."),
+    "x_powered_by": Rule(1, "HIDE_BANNER", "Drop X-Powered-By, or turn off expose_php."),
+    "server": Rule(1, "HIDE_BANNER", "Cut the Server header down to a product name, or drop it."),
+    "aspnet_version": Rule(1, "HIDE_BANNER", "Turn off the ASP.NET and MVC version headers."),
+    "x_generator": Rule(1, "HIDE_BANNER", "Stop the site from sending X-Generator."),
+    "cookie_get": _SET_FLAGS,
+    "cookie_post": _SET_FLAGS,
+    "no_cookies": Rule(2, "CHECK_BY_HAND", "No cookie was seen. Sign in and check those you get."),
+    "cache_sensitive": Rule(
+        3, "SET_CACHE_CONTROL", "Serve this page with Cache-Control: no-store, no-cache, private."
+    ),
+    "cache_public": Rule(
+        3, "SET_CACHE_CONTROL", "Give this page a Cache-Control header, so that no cache guesses."
+    ),
+    "security_header": Rule(4, "ADD_HEADER", "Send this header with every page."),
+    "js_cookie": Rule(5, "ADD_SECURE", "Make the script add Secure to the cookie that it writes."),
+    "sourcebuster": Rule(
+        5, "ADD_SECURE", "Start the tracker with its secure option, or remove it."
+    ),
+    "wpforms": Rule(
+        5, "DISABLE_TRACKING", "Switch off the form plugin's tracking, whose cookie is unprotected."
+    ),
+    "no_client_cookies": Rule(
+        5, "CHECK_BY_HAND", "No cookie code was seen. Check in a browser what scripts store."
+    ),
 }
+# The rules whose warning means something else than their failure.
+WARNINGS = {
+    "server": Rule(1, "HIDE_BANNER", "The Server header shows no version, but it is best dropped."),
+    "cache_sensitive": Rule(
+        3, "ALLOW_SCANNER", "A 403 kept the page from being judged. Admit the scanner, then rescan."
+    ),
+    "wpforms": Rule(
+        5, "DISABLE_TRACKING", "The form plugin tracks visitors. Switch that off unless needed."
+    ),
+}
+
+
+def _of_outcome(field: str) -> Column:
+    def by_rule(rules: dict[str, Rule]) -> Column:
+        return translate_terms("rule", {name: getattr(rule, field) for name, rule in rules.items()})
+
+    return F.coalesce(F.when(F.col("severity") == WARN, by_rule(WARNINGS)), by_rule(RULES))
 
 
 def with_advice(findings: DataFrame) -> DataFrame:
-    """Add `check_no`, and `advice`, which is empty where nothing needs doing."""
-    check_no = translate_terms("rule", {rule: number for rule, (number, _) in RULES.items()})
-    advice = translate_terms("rule", {rule: text for rule, (_, text) in RULES.items()})
+    """Add `check_no`, and the `remedy` and `advice`, which are empty where nothing needs doing."""
     is_fine = F.col("severity").isin(PASS, INFO)
-    return findings.withColumns(
-        {"check_no": check_no, "advice": F.when(is_fine, "").otherwise(advice)}
-    )
+    to_do = {
+        name: F.when(is_fine, "").otherwise(_of_outcome(name)) for name in ("remedy", "advice")
+    }
+    return findings.withColumns({"check_no": _of_outcome("check_no"), **to_do})

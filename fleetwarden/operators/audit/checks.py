@@ -10,7 +10,10 @@ from fleetwarden.operators.audit.requests import DEFAULT_PATHS
 
 PASS, FAIL, WARN, INFO, ERROR = "PASS", "FAIL", "WARN", "INFO", "ERROR"
 
-FINDING = "struct<rule: string, ord: int, severity: string, subject: string, detail: string>"
+FINDING = (
+    "struct<rule: string, ord: int, severity: string, subject: string, detail: string, "
+    "found: string>"
+)
 
 
 def finding(
@@ -20,9 +23,14 @@ def finding(
     position: Column | int = 0,
     subject: Column | str | None = None,
     detail: Column | None = None,
+    found: Column | None = None,
 ) -> Column:
-    """One result. `subject` is what was judged, such as a cookie; `detail` is what was seen."""
-    return F.struct(*map(F.lit, (rule, position, severity, subject, detail))).cast(FINDING)
+    """One result.
+
+    `subject` is what was judged, such as a cookie, `detail` what it lacks, and `found` the text
+    that the judgement rests on.
+    """
+    return F.struct(*map(F.lit, (rule, position, severity, subject, detail, found))).cast(FINDING)
 
 
 @dataclass(frozen=True)

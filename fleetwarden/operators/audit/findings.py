@@ -17,12 +17,15 @@ from fleetwarden.operators.audit.requests import (
     AUDIT,
     HOME,
     REQUEST,
+    captures_near,
     latest_readings,
     planned_requests,
     with_reachability,
     with_reading,
 )
 from fleetwarden.operators.audit.site_rules import on_page
+from fleetwarden.operators.keyed import latest
+from fleetwarden.sources.scratch import materialize
 
 
 def read_captures(captures: DataFrame, profile: Profile) -> DataFrame:
@@ -41,7 +44,8 @@ def _per_site(sites: DataFrame, results: Column) -> DataFrame:
     return (
         sites.select(*AUDIT, F.inline(results))
         .where(F.col("path_ord").isNotNull())
-        .select(*AUDIT, "path_ord", "finding.*", F.lit(None).cast("bigint").alias("capture_id"))
+        .select(*AUDIT, "path_ord", "url", "finding.*")
+        .withColumn("capture_id", F.lit(None).cast("bigint"))
     )
 
 
@@ -75,11 +79,11 @@ def judge_audits(audits: DataFrame, read: DataFrame, profile: Profile) -> DataFr
 
     parts = []
     if profile.reachable_is:
-        answered = on_page(0, finding("reachable", reachability_severity(profile)))
+        answered = on_page(None, finding("reachable", reachability_severity(profile)))
         parts.append(_per_site(audits, F.array(answered)))
     if profile.response_findings is not None:
         found = F.inline(profile.response_findings)
-        parts.append(responses.select(*AUDIT, "path_ord", found, "reading.capture_id"))
+        parts.append(responses.select(*AUDIT, "path_ord", "url", found, "reading.capture_id"))
     if profile.site_rules:
         parts.append(_site_findings(responses, readings, profile))
     return reduce(DataFrame.unionByName, parts)
@@ -88,7 +92,7 @@ def judge_audits(audits: DataFrame, read: DataFrame, profile: Profile) -> DataFr
 def audit_findings(
     audits: DataFrame, captures: DataFrame, profile: Profile = STANDARD
 ) -> DataFrame:
-    """The whole audit: scan_id, target, path_ord, rule, ord, severity, subject and detail.
+    """The whole audit: scan_id, target, the page's path_ord and url, and the fields of a finding.
 
     A finding about a single response also has its `capture_id`, null if none was captured.
     """
@@ -108,6 +112,14 @@ def compliance_summary(findings: DataFrame) -> DataFrame:
     return totals.withColumn("passed", F.col("reachable") & (F.col("n_fail") == 0))
 
 
+def latest_compliance(audits: DataFrame, captures: DataFrame) -> DataFrame:
+    """The totals and `server` of each target's last audit. No earlier one's text is judged."""
+    chosen = latest(audits.select(*AUDIT, "extra_paths", "server"), ["target"], "scan_id")
+    chosen = materialize(chosen, "latest-audits")
+    totals = compliance_summary(audit_findings(chosen, captures_near(chosen, captures)))
+    return totals.join(chosen.select(*AUDIT, "server"), AUDIT)
+
+
 def unanswered_summary(audits: DataFrame) -> DataFrame:
     """The totals of audits for which nothing has been captured."""
     return compliance_summary(audits.withColumn("severity", F.lit(ERROR)))

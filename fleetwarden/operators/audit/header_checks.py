@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.http import LINE_START, final_status, header_value
+from fleetwarden.functions.http import LINE_START, final_status, header_lines, header_value
 from fleetwarden.functions.text import (
     first_match,
     lines,
@@ -71,11 +71,11 @@ def _lines_starting(pattern: str, take: Callable[[Column], list[Column]]) -> Col
 
 
 def _unwanted(rule: str, value: Column, severity: Column | str) -> Column:
-    return finding(rule, F.when(value.isNull(), PASS).otherwise(severity), detail=value)
+    return finding(rule, F.when(value.isNull(), PASS).otherwise(severity), found=value)
 
 
 def _wanted(rule: str, value: Column, **fields: int | str) -> Column:
-    return finding(rule, F.when(value.isNull(), WARN).otherwise(PASS), detail=value, **fields)
+    return finding(rule, F.when(value.isNull(), WARN).otherwise(PASS), found=value, **fields)
 
 
 def _pass_unless(missing: Column) -> Column:
@@ -83,12 +83,13 @@ def _pass_unless(missing: Column) -> Column:
 
 
 def _read_banners() -> Column:
+    lines_of = partial(header_lines, "raw_headers")
     return F.struct(
-        _value("x-powered-by").alias("powered_by"),
-        _value("server").alias("server"),
+        lines_of("x-powered-by").alias("powered_by"),
+        lines_of("server").alias("server"),
         matches("raw_headers", f"{LINE_START}server:.*?(?:{SERVER_DETAILS})").alias("is_detailed"),
-        _value("x-aspnet-version", "x-aspnetmvc-version").alias("aspnet"),
-        _value("x-generator").alias("generator"),
+        lines_of("x-aspnet-version", "x-aspnetmvc-version").alias("aspnet"),
+        lines_of("x-generator").alias("generator"),
     )
 
 
@@ -114,7 +115,7 @@ def _read_windows_banners() -> Column:
 def _judge_windows_banners(seen: Column) -> Column:
     per_detailed_line = F.transform(
         seen["detailed"],
-        lambda found: finding("server", FAIL, position=found["line_no"], detail=found["line"]),
+        lambda found: finding("server", FAIL, position=found["line_no"], found=found["line"]),
     )
     server = F.coalesce(per_detailed_line, F.array(_unwanted("server", seen["server"], WARN)))
     others = F.array(
@@ -133,8 +134,10 @@ def _windows_cookie_name(value: Column) -> Column:
     return F.regexp_extract(value, "[: ]*([^=: ]*)", 1)
 
 
-def _read_cookies(name_of: Callable[[Column], Column], secure_flag: str) -> Column:
-    """Each cookie's name and missing flags. Its value, which may be a session key, is dropped."""
+def _read_cookies(
+    name_of: Callable[[Column], Column], secure_flag: str, quote_lines: bool = False
+) -> Column:
+    """Each cookie's name and missing flags; its line, which may hold a session key, if asked."""
 
     def name_and_missing(line: Column) -> list[Column]:
         name = name_of(F.substr(line, F.instr(line, ":") + 1))
@@ -143,7 +146,8 @@ def _read_cookies(name_of: Callable[[Column], Column], secure_flag: str) -> Colu
             "Secure": line.rlike(secure_flag),
             "SameSite": mentions(line, "samesite"),
         }
-        return [name.alias("name"), names_of_false(flags).alias("missing")]
+        quoted = line if quote_lines else F.lit(None).cast("string")
+        return [name.alias("name"), names_of_false(flags).alias("missing"), quoted.alias("line")]
 
     return _lines_starting("set-cookie:", name_and_missing)
 
@@ -156,6 +160,7 @@ def _judge_cookies(cookies: Column) -> Column:
             position=cookie["line_no"],
             subject=cookie["name"],
             detail=cookie["missing"],
+            found=cookie["line"],
         )
 
     return F.transform(cookies, judge)
@@ -177,7 +182,7 @@ def _judge_sensitive_cache(seen: Column) -> Column:
     missing = names_of_false({word: mentions(seen["policy"], word) for word in NO_CACHING})
     severity = F.coalesce(excused_as, _pass_unless(missing))
     detail = F.when(excused_as.isNull(), missing)
-    return F.array(finding("cache_sensitive", severity, detail=detail))
+    return F.array(finding("cache_sensitive", severity, detail=detail, found=seen["policy"]))
 
 
 def _judge_public_cache(policy: Column) -> Column:
@@ -213,6 +218,8 @@ SECURITY_HEADERS = Check(
     "security_headers", _read_security_headers, _judge_security_headers, _HEAD, (HOME,)
 )
 
+QUOTED_COOKIES = replace(COOKIES, read=partial(COOKIES.read, quote_lines=True))
+
 WINDOWS_BANNERS = replace(BANNERS, read=_read_windows_banners, judge=_judge_windows_banners)
 WINDOWS_COOKIES = replace(
     COOKIES,

@@ -42,7 +42,7 @@ def _judge_cookie_writes(writes: Column) -> Column:
     def judge(write: Column, position: Column) -> Column:
         severity = F.when(mentions(write, "secure"), PASS).otherwise(FAIL)
         evidence = F.substring(write, 1, EVIDENCE_CHARS)
-        return finding("js_cookie", severity, position=position, detail=evidence)
+        return finding("js_cookie", severity, position=position, found=evidence)
 
     return F.transform(writes, judge)
 
@@ -83,7 +83,7 @@ def judge_tracker(page: Column, script: Column) -> Column:
     """PASS if the page, its script or the seam between them asks for secure cookies."""
     at_seam = _asks_for_secure_cookies(F.concat(page["edge"], script["edge"]))
     severity = F.when(page["is_secure"] | script["is_secure"] | at_seam, PASS).otherwise(FAIL)
-    return finding("sourcebuster", severity, subject=tracker_script_url(page))
+    return finding("sourcebuster", severity, found=tracker_script_url(page))
 
 
 def _read_form_tracking() -> Column:
@@ -108,7 +108,7 @@ def _read_form_tracking() -> Column:
 
 def judge_form_tracking(page: Column) -> Column:
     """The finding for a page that shows form tracking, which is never a PASS."""
-    return finding("wpforms", page["severity"], detail=page["evidence"])
+    return finding("wpforms", page["severity"], found=page["evidence"])
 
 
 _GET = ("GET",)

@@ -61,7 +61,7 @@ class Profile:
         needed = {check.name: check for rule in self.site_rules for check in rule.needs}
         return [
             F.min_by(
-                F.struct("path_ord", "method", check.facts().alias("facts")),
+                F.struct("path_ord", "method", "url", check.facts().alias("facts")),
                 F.when(check.facts().isNotNull(), F.col("path_ord")),
             ).alias(name)
             for name, check in needed.items()
@@ -106,6 +106,14 @@ WINDOWS = Profile(
     site_rules=(site_rules.NO_COOKIES,),
     reachable_is=INFO,
 )
+# The standard rules, with whole Set-Cookie lines in the findings.
+REPORTING = replace(
+    STANDARD,
+    checks=tuple(
+        header_checks.QUOTED_COOKIES if check is header_checks.COOKIES else check
+        for check in STANDARD.checks
+    ),
+)
 PROFILES = {"standard": STANDARD, "windows": WINDOWS}
 
 # Single site rules with just the facts that they need.

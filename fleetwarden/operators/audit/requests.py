@@ -7,6 +7,8 @@ and only then is the latest one per request chosen and joined with the plan.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwarden.operators.bloom import may_match
+
 AUDIT = ["scan_id", "target"]
 REQUEST = [*AUDIT, "method", "url"]
 
@@ -47,6 +49,12 @@ def rejected_requests(targets: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
+def captures_near(audits: DataFrame, captures: DataFrame) -> DataFrame:
+    """The captures of these materialized audits and few others. Other scans are not even read."""
+    scans = [scan_id for (scan_id,) in audits.select("scan_id").distinct().collect()]
+    return captures.where(F.col("scan_id").isin(scans) & may_match(audits, AUDIT))
+
+
 def with_reachability(audits: DataFrame, captures: DataFrame) -> DataFrame:
     """Add `reachable`: whether the last GET of the home page got any HTTP response."""
     is_home = (F.col("method") == "GET") & (F.col("url") == F.concat("target", F.lit("/")))

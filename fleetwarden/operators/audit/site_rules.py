@@ -30,25 +30,27 @@ class SiteRule:
     judge: Callable[..., Column]
 
 
-def on_page(path_ord: Column | int, result: Column) -> Column:
-    """A finding with the page that it belongs to; 0 stands for the site as a whole."""
-    return F.struct(F.lit(path_ord).alias("path_ord"), result.alias("finding"))
+def on_page(page: Column | None, result: Column) -> Column:
+    """A finding with the page that it belongs to. One about the whole site has `path_ord` 0."""
+    path_ord, url = (0, None) if page is None else (page["path_ord"], page["url"])
+    place = F.lit(path_ord).alias("path_ord"), F.lit(url).cast("string").alias("url")
+    return F.struct(*place, result.alias("finding"))
 
 
 def _sourcebuster(page: Column) -> Column:
     result = page_checks.judge_tracker(page["facts"], TRACKER_SCRIPT.facts())
-    return F.when(page.isNotNull(), on_page(page["path_ord"], result))
+    return F.when(page.isNotNull(), on_page(page, result))
 
 
 def _wpforms(page: Column) -> Column:
     result = page_checks.judge_form_tracking(page["facts"])
-    return F.when(page.isNotNull(), on_page(page["path_ord"], result))
+    return F.when(page.isNotNull(), on_page(page, result))
 
 
 def _warn_of_silence(rule: str) -> Callable[..., Column]:
     def judge(*pages: Column) -> Column:
         saw_nothing = F.coalesce(*[page["path_ord"] for page in pages]).isNull()
-        return F.when(saw_nothing, on_page(0, finding(rule, WARN)))
+        return F.when(saw_nothing, on_page(None, finding(rule, WARN)))
 
     return judge
 

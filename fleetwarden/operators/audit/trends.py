@@ -1,6 +1,6 @@
 """Findings followed from scan to scan. Unreachable audits say nothing and are left out."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwarden.operators.audit.checks import ERROR, FAIL
@@ -57,31 +57,31 @@ def audit_drift(findings: DataFrame) -> DataFrame:
     )
 
 
-def advance_issues(register: DataFrame, scan: DataFrame) -> DataFrame:
-    """The register rows that one scan opens, prolongs, reopens or closes.
+def failed_rules(findings: DataFrame) -> DataFrame:
+    """One row per audit with the sorted `rules` that it failed; null if it was unreachable."""
+    severity = F.col("severity")
+    failed = F.sort_array(F.collect_set(F.when(severity == FAIL, F.col("rule"))))
+    telling = findings.where((severity == FAIL) | (F.col("rule") == "reachable"))
+    return telling.groupBy(*AUDIT).agg(F.when(F.bool_and(severity != ERROR), failed).alias("rules"))
 
-    `scan` holds that scan's rows of `failures_per_audit`. A scan that is no later than an issue's
-    last change leaves it alone, so applying a scan twice changes nothing.
-    """
-    scan_id = F.col("scan_id")
-    fails, was_closed = F.col("n_fail").isNotNull(), F.col("closed_scan").isNotNull()
-    is_news = F.col("last_scan").isNull() | (scan_id > F.coalesce("closed_scan", "last_scan"))
-    failing = scan.select("target", F.explode("failures").alias("rule", "n_fail"))
-
-    def counted(name: str, condition: Column) -> Column:
-        return (F.coalesce(name, F.lit(0)) + condition.cast("bigint")).alias(name)
 
+def issues_from(history: DataFrame) -> DataFrame:
+    """The register rows that follow from all of some targets' `failed_rules`, scan after scan."""
+    by_scan = Window.partitionBy("target").orderBy("scan_id")
+    opens = ~F.array_contains("earlier", F.col("rule")).eqNullSafe(True)
+    closed_scan = F.max_by("next_scan", "scan_id")
     return (
-        register.join(failing, ISSUE, "full")
-        .join(scan.select(*AUDIT), "target")
-        .where(is_news & (fails | ~was_closed))
-        .select(
-            *ISSUE,
-            F.coalesce("first_scan", scan_id).alias("first_scan"),
-            F.when(fails, scan_id).otherwise(F.col("last_scan")).alias("last_scan"),
-            counted("n_scans", fails),
-            counted("n_reopened", was_closed),
-            F.when(fails, "OPEN").otherwise("CLOSED").alias("status"),
-            F.when(~fails, scan_id).alias("closed_scan"),
+        history.where(F.col("rules").isNotNull())
+        .withColumn("earlier", F.lag("rules").over(by_scan))
+        .withColumn("next_scan", F.lead("scan_id").over(by_scan))
+        .withColumn("rule", F.explode("rules"))
+        .groupBy(*ISSUE)
+        .agg(
+            F.min("scan_id").alias("first_scan"),
+            F.max("scan_id").alias("last_scan"),
+            F.count("*").alias("n_scans"),
+            (F.count_if(opens) - 1).alias("n_reopened"),
+            F.when(closed_scan.isNull(), "OPEN").otherwise("CLOSED").alias("status"),
+            closed_scan.alias("closed_scan"),
         )
     )

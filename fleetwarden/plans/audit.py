@@ -1,6 +1,4 @@
-"""The website audit job, the table of current captures that feeds it, and the issue register."""
-
-from logging import getLogger
+"""The website audit job, the captures that feed it, its reports and the issue register."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +7,9 @@ from fleetwarden.functions.paths import folder_name
 from fleetwarden.operators.audit.advice import with_advice
 from fleetwarden.operators.audit.findings import audit_findings, compliance_summary
 from fleetwarden.operators.audit.profiles import STANDARD, Profile
-from fleetwarden.operators.audit.requests import REQUEST, rejected_requests, requested_audits
-from fleetwarden.operators.audit.trends import ISSUE, advance_issues, failures_per_audit
+from fleetwarden.operators.audit.report import PARAGRAPH_ORDER, report_entries, report_paragraphs
+from fleetwarden.operators.audit.requests import AUDIT, REQUEST, rejected_requests, requested_audits
+from fleetwarden.operators.audit.trends import ISSUE, failed_rules, issues_from
 from fleetwarden.sources.fleet import Fleet
 from fleetwarden.sources.scratch import materialize
 from fleetwarden.sources.store import Table
@@ -18,7 +17,8 @@ from fleetwarden.tasks import run_together
 
 FINDINGS = (
     "scan_id string, target string, rule string, path_ord int, ord int, check_no int, "
-    "severity string, advice string, subject string, detail string, capture_id bigint"
+    "severity string, advice string, remedy string, url string, subject string, detail string, "
+    "found string, capture_id bigint"
 )
 TOTALS = (
     "scan_id string, target string, n_pass bigint, n_fail bigint, n_warn bigint, "
@@ -29,20 +29,37 @@ ISSUES = (
     "target string, rule string, first_scan string, last_scan string, n_scans bigint, "
     "n_reopened bigint, status string, closed_scan string"
 )
-
-_log = getLogger(__name__)
+FAILED_RULES = "scan_id string, target string, rules array<string>"
+REPORT_ENTRIES = (
+    "scan_id string, target string, rule string, path_ord int, ord int, severity string, "
+    "url string, found string, missing string, remedy string, advice string, check_no int"
+)
+REPORT_PARAGRAPHS = (
+    "scan_id string, target string, check_no int, path_ord int, rule string, ord int, text string"
+)
 
 
 class AuditTables:
     """What the audit job writes below its output folder, each partitioned by scan."""
 
     def __init__(self, spark: SparkSession, output: str):
-        def by_scan(name: str, schema: str) -> Table:
-            return Table(spark, f"{output}/{name}", schema, partition_by="scan_id")
+        def by_scan(name: str, schema: str, *sort_by: str) -> Table:
+            return Table(spark, f"{output}/{name}", schema, partition_by="scan_id", sort_by=sort_by)
 
         self.findings = by_scan("findings", FINDINGS)
         self.totals = by_scan("totals", f"{TOTALS}, exit_status bigint")
         self.rejected_requests = by_scan("rejected_requests", REJECTED_REQUESTS)
+        self.report_entries = by_scan("report_entries", REPORT_ENTRIES)
+        self.reports = by_scan("reports", REPORT_PARAGRAPHS, "target")
+
+    def report(self, scan_id: str, target: str) -> str:
+        """The plain-text report of one audit, for which few others are read."""
+        scan = self.reports.spark.range(1).select(F.lit(scan_id).alias("scan_id"))
+        own = self.reports.read_around(scan).where(F.col("target") == target)
+        paragraphs = [row.text for row in own.orderBy(*PARAGRAPH_ORDER).toLocalIterator()]
+        if not paragraphs:
+            raise LookupError(f"No report on {target!r} in {scan_id!r} was written")
+        return "\n\n".join(paragraphs) + "\n"
 
 
 def run_audit(
@@ -53,10 +70,11 @@ def run_audit(
     An audit's `exit_status` is its number of failures, or 1 if the site could not be reached.
     """
     tables = AuditTables(targets.sparkSession, output)
-    scans = tables.findings.partitions_of(targets)
+    folders = dict(targets.select("scan_id", folder_name("scan_id")).distinct().collect())
+    scans, of_scans = list(folders.values()), captures.where(F.col("scan_id").isin(*folders))
 
     def write_results() -> None:
-        findings = audit_findings(requested_audits(targets), captures, profile)
+        findings = audit_findings(requested_audits(targets), of_scans, profile)
         tables.findings.replace(with_advice(findings), partitions=scans)
         exit_status = F.when(F.col("reachable"), F.col("n_fail")).otherwise(1)
         totals = compliance_summary(tables.findings.read(scans))
@@ -70,6 +88,15 @@ def run_audit(
     return tables
 
 
+def write_reports(tables: AuditTables, targets: DataFrame) -> None:
+    """Write the report of every audit in the scans of `targets`, from the stored findings."""
+    scans = tables.findings.partitions_of(targets)
+    tables.report_entries.replace(report_entries(tables.findings.read(scans)), partitions=scans)
+    paragraphs = report_paragraphs(tables.report_entries.read(scans), tables.totals.read(scans))
+    in_order = paragraphs.repartitionByRange(*AUDIT, *PARAGRAPH_ORDER)
+    tables.reports.replace(in_order, partitions=scans)
+
+
 def current_captures(spark: SparkSession, output: str) -> Table:
     """The table that holds the latest response to each request."""
     return Fleet(spark, output).loaded("http_captures", key=REQUEST)
@@ -85,25 +112,38 @@ def ingest_captures(delivery: DataFrame, output: str) -> Table:
     return table
 
 
-def update_issue_register(findings: DataFrame, output: str) -> Table:
-    """Merge the findings into the register one scan at a time, going on after the last one in it.
+class IssueRegister:
+    """The open and closed issues below an output folder, and the scans that they follow from."""
 
-    A scan that turns up after a later one was merged would reopen what that one closed. It is left
-    out with a warning; build the register anew to include it.
-    """
-    register = Table(findings.sparkSession, f"{output}/issues", ISSUES, key=ISSUE)
-    audits = materialize(failures_per_audit(findings).sortWithinPartitions("scan_id"), "failures")
-    scans = audits.select("scan_id").distinct().select("scan_id", folder_name("scan_id")).collect()
-    applied = set(register.labels())
-    reached = [scan_id for scan_id, label in scans if label in applied]
-    if applied:
-        reached += register.read().select(F.max(F.coalesce("closed_scan", "last_scan"))).first()
-    for scan_id, label in sorted(scans):
-        if label in applied:
-            continue
-        if any(later is not None and later > scan_id for later in reached):
-            _log.warning("Scan %s is older than the issue register and is left out", scan_id)
-            continue
-        scan = audits.where(F.col("scan_id") == scan_id)
-        register.upsert(advance_issues(register.read(), scan), label=label)
-    return register
+    def __init__(self, spark: SparkSession, output: str):
+        self._issues = Table(spark, f"{output}/issues", ISSUES, key=ISSUE, lookup_by=["target"])
+        self._scans = Table(spark, f"{output}/failed_rules", FAILED_RULES, partition_by="scan_id")
+
+    def read(self) -> DataFrame:
+        """One row per target and rule that has failed in any scan."""
+        return self._issues.read().where(F.col("status").isNotNull())
+
+    def merge(self, findings: DataFrame) -> "IssueRegister":
+        """Merge in whole scans: new ones, late ones, or ones that were audited again.
+
+        Only the targets whose failures differ from the stored ones are worked out anew, so a scan
+        that was merged before changes nothing. The scans are stored last, which makes a merge that
+        was cut short start again.
+        """
+        audits = materialize(failed_rules(findings), "failed-rules")
+        scans = self._scans.partitions_of(audits)
+        compared = audits.join(self._scans.read(scans).toDF(*AUDIT, "stored"), AUDIT, "full")
+        differing = compared.where(~F.col("rules").eqNullSafe(F.col("stored"))).select(*AUDIT)
+        differing = materialize(differing, "changed-audits")
+        if changed_scans := self._scans.partitions_of(differing):
+            targets = differing.select("target").distinct()
+            history = audits.unionByName(
+                self._scans.read(set(self._scans.partitions()) - set(scans))
+            )
+            issues = issues_from(history.join(targets, "target", "left_semi"))
+            # An issue that no scan supports any more is hidden by a row without a status.
+            listed = self._issues.read_around(targets).join(targets, "target", "left_semi")
+            self._issues.upsert(issues.join(listed.select(*ISSUE), ISSUE, "full"))
+            changed = audits.where(folder_name("scan_id").isin(changed_scans))
+            self._scans.replace(changed, partitions=changed_scans)
+        return self

@@ -5,11 +5,10 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.times import in_utc
-from fleetwarden.operators.audit.findings import audit_findings, compliance_summary
-from fleetwarden.operators.audit.requests import AUDIT, requested_audits
+from fleetwarden.operators.audit.findings import latest_compliance
+from fleetwarden.operators.audit.requests import requested_audits
 from fleetwarden.operators.backups import databases as dbs
 from fleetwarden.operators.backups.retention import Retention, expired_backups
-from fleetwarden.operators.keyed import latest
 from fleetwarden.operators.monitor.polls import latest_state
 from fleetwarden.operators.overview import server_scorecard
 from fleetwarden.operators.sweep.clues import COMPROMISING
@@ -28,14 +27,12 @@ def write_scorecard(fleet: Fleet, output: str, as_of: datetime) -> Table:
     """Write the scorecard under the UTC date of `as_of`. Other dates stay as they are."""
     files, servers = fleet["file_entries"], fleet["fleet_servers"]
     threats = Threats.from_table(fleet["threat_list"])
-    audits = latest(requested_audits(fleet["scan_targets"]), ["target"], "scan_id")
-    compliance = compliance_summary(audit_findings(audits, fleet["http_captures"]))
     databases = dbs.classify_databases(fleet["db_catalog"], servers)
     dumps = dbs.dump_files(files, servers)
     scorecard = server_scorecard(
         servers,
         sites=site_states(files, servers, threats, ("site", *COMPROMISING)),
-        audits=audits.join(compliance, AUDIT),
+        audits=latest_compliance(requested_audits(fleet["scan_targets"]), fleet["http_captures"]),
         settings=latest_state(fleet["setting_polls"]),
         coverage=dbs.dump_coverage(dumps, databases, as_of),
         expired=expired_backups(files, Retention(as_of)),

@@ -16,9 +16,9 @@ from fleetwarden.operators.audit import (
     trends,
 )
 from fleetwarden.operators.audit.checks import Check
-from fleetwarden.operators.audit.profiles import STANDARD, WINDOWS, Profile
+from fleetwarden.operators.audit.profiles import REPORTING, STANDARD, WINDOWS, Profile
 from fleetwarden.operators.audit.requests import AUDIT
-from fleetwarden.plans.audit import run_audit, update_issue_register
+from fleetwarden.plans.audit import IssueRegister, run_audit, write_reports
 from fleetwarden.sources.fleet import Fleet
 from fleetwarden.sources.scratch import scratch_folder
 from fleetwarden.streaming.audit import live_totals_table, track_compliance
@@ -40,7 +40,7 @@ def _findings_of(check: Check, spark: SparkSession, data_dir: str) -> DataFrame:
 def _written_findings(profile: Profile, spark: SparkSession, data_dir: str) -> DataFrame:
     fleet, output = Fleet(spark, data_dir), scratch_folder(spark, "audit")
     tables = run_audit(fleet["scan_targets"], fleet["http_captures"], output, profile)
-    return tables.findings.read().drop("subject", "detail", "capture_id")
+    return tables.findings.read().drop("remedy", "url", "subject", "detail", "found", "capture_id")
 
 
 def http_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,14 @@ def http_audit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_findings(WINDOWS, spark, data_dir).drop("advice")
 
 
+def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the websites' written reports: the page, what was found there, the remedy."""
+    fleet, output = Fleet(spark, data_dir), scratch_folder(spark, "audit")
+    tables = run_audit(fleet["scan_targets"], fleet["http_captures"], output, REPORTING)
+    write_reports(tables, fleet["scan_targets"])
+    return tables.report_entries.read().drop("check_no")
+
+
 def audit_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that each website is judged on, and the capture that answers each."""
     return requests.audit_plan(*_inputs(spark, data_dir))
@@ -100,35 +108,35 @@ def sensitive_cache_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def public_cache_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the home and shop pages state any caching policy."""
     return _findings_of(header_checks.PUBLIC_CACHE, spark, data_dir).selectExpr(
-        *AUDIT, "path_ord", "rule", "detail as cache_control", "severity"
+        *AUDIT, "path_ord", "rule", "found as cache_control", "severity"
     )
 
 
 def security_header_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of six recommended security headers each home page sends."""
     return _findings_of(header_checks.SECURITY_HEADERS, spark, data_dir).selectExpr(
-        *AUDIT, "ord", "rule", "subject as header", "detail as value", "severity"
+        *AUDIT, "ord", "rule", "subject as header", "found as value", "severity"
     )
 
 
 def js_cookie_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cookies that inline JavaScript writes, and whether they look Secure."""
     return _findings_of(page_checks.JS_COOKIES, spark, data_dir).selectExpr(
-        *AUDIT, "path_ord", "ord", "rule", "detail as evidence", "severity"
+        *AUDIT, "path_ord", "ord", "rule", "found as evidence", "severity"
     )
 
 
 def sourcebuster_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a site's visitor-source tracker is told to set secure cookies."""
     return _findings(spark, data_dir, profiles.SOURCEBUSTER_ONLY).selectExpr(
-        *AUDIT, "rule", "path_ord", "subject as script_url", "severity"
+        *AUDIT, "rule", "path_ord", "found as script_url", "severity"
     )
 
 
 def wpforms_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sites that track form visitors, and whether a cookie, a script or code shows it."""
     return _findings(spark, data_dir, profiles.WPFORMS_ONLY).selectExpr(
-        *AUDIT, "rule", "path_ord", "detail as evidence", "severity"
+        *AUDIT, "rule", "path_ord", "found as evidence", "severity"
     )
 
 
@@ -162,8 +170,8 @@ def audit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of open and closed issues after all scans have been merged into it."""
-    output = scratch_folder(spark, "issues")
-    return update_issue_register(_findings(spark, data_dir), output).read()
+    register = IssueRegister(spark, scratch_folder(spark, "issues"))
+    return register.merge(_findings(spark, data_dir)).read()
 
 
 def rule_failure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwarden.operators import overview
+from fleetwarden.operators.audit.findings import latest_compliance
+from fleetwarden.operators.audit.requests import requested_audits, with_reachability
 from fleetwarden.operators.monitor.polls import latest_state
 from fleetwarden.plans.scorecard import write_scorecard
-from fleetwarden.queries import audit, sweep
+from fleetwarden.queries import sweep
 from fleetwarden.sources.fleet import DEFAULT_AS_OF, Fleet
 from fleetwarden.sources.scratch import scratch_folder
 
@@ -23,11 +25,13 @@ def server_scorecard(
 def domain_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hosted domain's sweep, audit and monitor state, null where no check covers it."""
     fleet = Fleet(spark, data_dir)
+    audits, captures = requested_audits(fleet["scan_targets"]), fleet["http_captures"]
+    reachable = with_reachability(audits, captures).where("reachable")
     return overview.domain_overview(
         fleet["panel_domains"],
         fleet["fleet_servers"],
         verdicts=sweep.site_verdicts(spark, data_dir),
-        compliance=audit.compliance_summary(spark, data_dir),
+        compliance=latest_compliance(reachable, captures),
         settings=latest_state(fleet["setting_polls"]),
     )
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from fleetwarden.operators.audit.profiles import WINDOWS
-from fleetwarden.plans.audit import ingest_captures, run_audit, update_issue_register
+from fleetwarden.operators.audit.profiles import REPORTING, WINDOWS
+from fleetwarden.plans.audit import IssueRegister, ingest_captures, run_audit, write_reports
 from tests.support import NOW, Stopped, frame, rows_of, stopping_before_commit_of
 
 
@@ -46,13 +46,63 @@ def test_the_issue_register_goes_on_after_a_stop(spark, tmp_path):
     rows += [(f"s{n}", "a", "server", s) for n, s in enumerate(history) if s]
     findings = spark.createDataFrame(rows, ["scan_id", "target", "rule", "severity"])
 
-    register = update_issue_register(findings.where("scan_id <= 's3'"), tmp_path)
+    register = IssueRegister(spark, tmp_path).merge(findings.where("scan_id <= 's3'"))
     reopened = [("a", "server", "s0", "s3", 2, 1, "OPEN", None)]
     assert rows_of(register.read()) == reopened
     with stopping_before_commit_of("issues"), pytest.raises(Stopped):
-        update_issue_register(findings, tmp_path)
+        register.merge(findings)
     assert rows_of(register.read()) == reopened
-    latecomer = spark.createDataFrame([("s2b", "b", "server", "FAIL")], findings.columns)
-    for delivery in (findings, findings, latecomer):
-        update_issue_register(delivery, tmp_path)
+    with stopping_before_commit_of("failed_rules"), pytest.raises(Stopped):
+        register.merge(findings)
+    for _ in range(2):
+        register.merge(findings)
         assert rows_of(register.read()) == [("a", "server", "s0", "s4", 3, 1, "CLOSED", "s5")]
+
+
+def test_late_and_repeated_scans_give_the_register_of_a_rebuild(spark, tmp_path):
+    def scan(scan_id, **severities):
+        rows = [(scan_id, target, "reachable", "PASS") for target in severities]
+        rows += [(scan_id, target, "server", severity) for target, severity in severities.items()]
+        return spark.createDataFrame(rows, ["scan_id", "target", "rule", "severity"]).coalesce(1)
+
+    first, late = scan("s1", a="FAIL", b="FAIL"), scan("s2", a="PASS", c="FAIL")
+    third, third_again = scan("s3", a="FAIL", b="PASS", d="FAIL"), scan("s3", a="FAIL", e="FAIL")
+    register = IssueRegister(spark, tmp_path).merge(first.union(third))
+    register.merge(late).merge(third_again)
+    assert rows_of(register.read()) == [
+        ("a", "server", "s1", "s3", 2, 1, "OPEN", None),
+        ("b", "server", "s1", "s1", 1, 0, "OPEN", None),
+        ("c", "server", "s2", "s2", 1, 0, "OPEN", None),
+        ("e", "server", "s3", "s3", 1, 0, "OPEN", None),
+    ]
+
+
+def test_a_report_names_page_value_and_remedy_in_check_order(spark, tmp_path):
+    # The cookie is made up for the test.
+    replies = {
+        ("GET", "/"): "HTTP/2 200\nSet-Cookie: _wpfuuid=1; Secure",
+        ("HEAD", "/"): "HTTP/2 301\nServer: cdn\n\nHTTP/2 200\nServer: Apache/2.4",
+        ("HEAD", "/cart/"): "HTTP/2 403",
+        ("HEAD", "/checkout/"): "HTTP/2 200\nCache-Control: private",
+    }
+    captures = [
+        (n, "s1", "a", method, "a" + path, NOW, True, headers, " " * 500)
+        for n, ((method, path), headers) in enumerate(replies.items())
+    ]
+    targets = frame(spark, "scan_targets", [(1, "s1", "a", None, None), (2, "s1", "b", None, None)])
+    tables = run_audit(targets, frame(spark, "http_captures", captures), tmp_path, REPORTING)
+    write_reports(tables, targets)
+
+    opening, *entries, closing = tables.report("s1", "a").split("\n\n")
+    assert opening == "Website audit\nTarget: a\nScan: s1"
+    assert closing == "PASS: 4, FAIL: 7, WARN: 10\nThe site did not pass.\n"
+    assert "".join(entry.split("Check ")[1][0] for entry in entries) == "12333333334444445"
+    assert "Found: Server: cdn Server: Apache/2.4\n  HIDE_BANNER" in entries[0]
+    assert "Found: Set-Cookie: _wpfuuid=1; Secure\n  Missing: HttpOnly SameSite" in entries[1]
+    assert "Page: a/cart/\n  ALLOW_SCANNER" in entries[7]
+    assert "Page: a/checkout/\n  Found: private\n  Missing: no-store no-cache" in entries[8]
+    assert "DISABLE_TRACKING" in entries[-1] and "Secure" not in entries[-1]
+    unreachable = tables.report("s1", "b")
+    assert "could not be reached" in unreachable and "Check " not in unreachable
+    with pytest.raises(LookupError):
+        tables.report("s2", "a")
