@@ -10,6 +10,7 @@ from fleetwarden.functions.paths import child
 from fleetwarden.functions.text import one_line, translate_terms
 from fleetwarden.functions.times import in_utc
 from fleetwarden.operators.ordered import ChunkedOrder
+from fleetwarden.operators.sweep.action_plan import ALTERNATIVES, NO_ACTION
 from fleetwarden.operators.sweep.threats import (
     ATTACK_START,
     CONFIG_FILE,
@@ -20,7 +21,7 @@ from fleetwarden.operators.sweep.threats import (
 )
 from fleetwarden.operators.sweep.verdicts import AFFECTED, BACKDOORED, COMPROMISED
 
-LINE_ORDER = ["chapter", "section", "position", "path", "line"]
+LINE_ORDER = ["chapter", "section", "position", "path"]
 
 ADVICE = {
     COMPROMISED: (
@@ -75,7 +76,7 @@ def report_lines(
     verdicts: DataFrame,
     evidence: DataFrame,
     totals: DataFrame,
-    errors: DataFrame,
+    plan: DataFrame,
     scanned_at: datetime,
 ) -> DataFrame:
     """Every line of every server's report, to be sorted by `LINE_ORDER`. No file content shows."""
@@ -85,7 +86,8 @@ def report_lines(
         F.format_string("Server: %s", "server"),
         F.lit(f"Scan time: {in_utc(scanned_at):%Y-%m-%d %H:%M:%S} UTC"),
     ]
-    warning = F.format_string("Error: %s (%s)", "error", "vhosts_root")
+    unlisted = F.format_string("Error: the vhosts root is not in the inventory (%s)", "root")
+    root = [F.format_string("Scanned root: %s", "root"), F.when(~F.col("root_listed"), unlisted)]
     around_evidence = {
         0: blank,
         1: F.concat(F.lit(_HEADING), "site_dir", F.lit(" ===")),
@@ -104,12 +106,16 @@ def report_lines(
         F.format_string("Sites compromised: %d", "n_compromised"),
         F.format_string("Level: %s", "level"),
     ]
+    kind = F.when(F.col("level") == ALTERNATIVES, "Option").otherwise("Step")
+    step = F.format_string("%s %d, for %d site(s): %s", kind, "step_no", "n_sites", "advice")
+    steps = plan.where(F.col("action") != NO_ACTION)
     parts = [
         _lines(totals, 0, blank, dict(enumerate(opening)), blank),
-        _lines(errors, 0, blank, {len(opening): warning}, blank),
+        _lines(plan.where("step_no = 1"), 0, blank, dict(enumerate(root, len(opening))), blank),
         _lines(verdicts, 1, section, around_evidence, blank),
         _lines(evidence, 1, section, {2: evidence_line}, F.col("path")),
         _lines(totals, 2, blank, dict(enumerate(closing)), blank),
+        _lines(steps, 3, F.format_string("%03d", "step_no"), {0: step}, blank),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -13,6 +13,7 @@ from fleetwarden.operators.sweep import (
     ranking,
     response,
     sites,
+    timeline,
     verdicts,
 )
 from fleetwarden.operators.sweep.clues import COMPROMISING, STRUCTURE
@@ -68,10 +69,21 @@ def site_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS
     """The site sections of the servers' plain-text reports, read back from the written files."""
     files, servers, threats = _inputs(spark, data_dir)
     output = scratch_folder(spark, "report")
-    folder = write_reports(run_sweep(files, servers, threats, output), output, as_of)
+    folder = write_reports(run_sweep(files, servers, threats, output), servers, output, as_of)
     return report_sections(read_server_files(folder, servers))
 
 
+def sweep_action_plan(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The steps that close each server's report, with its scanned root and the sites concerned."""
+    files, servers, threats = _inputs(spark, data_dir)
+    output = scratch_folder(spark, "report")
+    tables = run_sweep(files, servers, threats, output)
+    write_reports(tables, servers, output, as_of)
+    return tables.action_plan.read()
+
+
 def discover_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every WordPress installation below a vhosts root, with the size of its configuration."""
     return sites.discover_sites(*_inventory(spark, data_dir), config_bytes=F.col("size_bytes"))
@@ -123,7 +135,7 @@ def plugin_patch_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each affected plugin has reached the fixed version and lost its loader."""
     files, servers, threats = _inputs(spark, data_dir)
     states = verdicts.site_states(files, servers, threats, STRUCTURE)
-    return response.plugin_patch_status(states, files, threats)
+    return response.plugin_patch_status(states, files)
 
 
 def config_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +167,13 @@ def remediation_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_worklist(*_inputs(spark, data_dir), scratch_folder(spark, "worklist")).read()
 
 
+def infection_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PHP files of each compromised site that changed within an hour of an infected one."""
+    files, servers, threats = _inputs(spark, data_dir)
+    found = evidence.all_evidence(files, servers, threats, _COMPROMISE_ONLY)
+    return timeline.infection_timeline(files, found)
+
+
 def rare_core_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core files whose content few other sites share, which suggests tampering."""
     files, servers = _inventory(spark, data_dir)
