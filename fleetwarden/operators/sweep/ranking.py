@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.paths import child, explode_ancestors, parent, relative_to
-from fleetwarden.functions.text import fingerprint
+from fleetwarden.functions.text import fingerprint, translate_terms
 from fleetwarden.functions.times import instant
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.operators.ordered import ChunkedOrder
@@ -17,6 +17,11 @@ from fleetwarden.sources.scratch import materialize
 
 # Something is rare if at most one in this many has it.
 RARE = 10
+# An unusual call has spread once it is in this many one-off files. Authors do not share their own
+# helpers that widely, whereas an injected snippet is the same everywhere.
+SPREAD = 10
+# What a file does says more than where it lies or when it was changed. Other traits weigh 1.
+WEIGHTS = {"spreading_calls": 10}
 
 _CALLED_NAME = r"\b(?<!function )[A-Za-z_]\w*+(?=\()"
 
@@ -76,15 +81,19 @@ def _oddities(php: DataFrame, n_sites: int, attack_start: datetime) -> DataFrame
     by_place = compared.select(*SITE, F.explode(F.array(*traits)).alias("trait")).dropna()
 
     # Injected code hides in files that differ on every site anyway, but it calls unusual things.
+    in_many_files = F.col("n_files") * RARE > php.select(F.count("*")).scalar()
+    on_most_sites = F.col("n_sites") * 3 > n_sites * 2
     usual_calls = (
-        php.select(F.explode("calls").alias("call"))
+        php.select(*SITE, F.explode("calls").alias("call"))
         .groupBy("call")
-        .count()
-        .where(F.col("count") * RARE > php.select(F.count("*")).scalar())
+        .agg(F.count("*").alias("n_files"), F.count_distinct(*SITE).alias("n_sites"))
+        .where(in_many_files | on_most_sites)
     )
     calls = compared.where(F.col("n_same") == 1).select(*SITE, F.explode("calls").alias("call"))
     rare_calls = lookup_join(calls, usual_calls, ["call"], "left_anti", spread_by=SITE)
-    by_content = rare_calls.select(*SITE, F.lit("rare_calls"))
+    rare_calls = materialize(rare_calls, "rare-calls")
+    kind = F.when(F.col("n_callers") >= SPREAD, "spreading_calls").otherwise("rare_calls")
+    by_content = _with_count(rare_calls, rare_calls, ["call"], "n_callers").select(*SITE, kind)
     return by_place.union(by_content).groupBy(*SITE, "trait").agg(F.count("*").alias("n"))
 
 
@@ -103,15 +112,17 @@ def unusual_site_ranking(
 ) -> DataFrame:
     """Rank the clean sites by how unusual their PHP files are next to those of all sites.
 
-    A trait adds to a site's `score` its rarity among the sites, in bits, times the logarithm of how
-    often the site shows it. `reasons` lists traits and counts. Equal scores share a rank.
+    A trait adds to a site's `score` its weight, times its rarity among the sites in bits, times the
+    logarithm of how often the site shows it. `reasons` lists traits and counts. Equal scores share
+    a rank.
     """
     sites = materialize(verdicts.select(*SITE, "verdict"), "sites")
     n_sites = sites.count()
     php = materialize(_site_files(files, sites), "site-files")
     oddities = materialize(_oddities(php, n_sites, attack_start), "oddities")
     # One row per trait, so this is small for any fleet.
-    rarity = oddities.groupBy("trait").agg(F.log2(n_sites / F.count("*")).alias("bits"))
+    weight = F.coalesce(translate_terms("trait", WEIGHTS), F.lit(1))
+    rarity = oddities.groupBy("trait").agg((weight * F.log2(n_sites / F.count("*"))).alias("bits"))
     reason = F.format_string("%s=%d", "trait", "n")
     scores = (
         oddities.join(F.broadcast(rarity), "trait")

@@ -19,6 +19,20 @@ from fleetwarden.sources.fleet import Fleet
 from tests.support import LINUX, NOW, ROOT, file, frame, rows_of, run_sql, write_fleet
 
 TEST_FROM = NOW - sweep.HELD_OUT_PERIOD
+# The sites with a file that calls a name typical of the files which analysts judged malicious. The
+# ranking never sees those verdicts.
+SITES_WITH_A_PAYLOAD = f"""
+WITH calls AS (
+    SELECT DISTINCT server, path, unnest(regexp_extract_all(content, '(\\w+)\\(', 1)) AS name
+    FROM file_entries
+), typical AS (
+    SELECT name FROM calls JOIN file_reviews USING (server, path)
+    GROUP BY name HAVING count(malicious) >= 20 AND avg(malicious::INT) >= 0.75
+)
+SELECT DISTINCT s.server, site_dir
+FROM calls c JOIN typical USING (name)
+JOIN ({statement("discover_sites")}) s ON s.server = c.server AND starts_with(path, site_dir || '/')
+"""
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -161,3 +175,12 @@ def test_compromised_sites_rank_high_when_their_verdicts_are_held_out(spark, sam
     assert (ranking["rank"] == ranking.score.rank(method="min", ascending=False)).all()
     ranking = ranking.merge(verdicts.toPandas(), on=["server", "site_dir"])
     assert area_under_roc(ranking.score, ranking.compromised) >= 0.7
+
+
+def test_the_top_fifth_of_clean_sites_has_twice_its_share_of_payloads(spark, sample_dir):
+    infected = {
+        tuple(row.values()) for row in run_sql(SITES_WITH_A_PAYLOAD, sample_dir).to_pylist()
+    }
+    ranking = rows_of(sweep.unusual_site_ranking(spark, sample_dir), "rank", "server", "site_dir")
+    has_payload = [(server, site_dir) in infected for _, server, site_dir in ranking]
+    assert np.mean(has_payload[: len(ranking) // 5]) >= 2 * np.mean(has_payload) > 0
