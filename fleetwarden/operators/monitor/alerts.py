@@ -10,7 +10,7 @@ from fleetwarden.functions.times import instant, utc_text
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.operators.monitor.polls import ALERT, DOMAIN, UNKNOWN, action_for, status_of
 
-REJECTED, NO_ACTION = "REJECTED", "NONE"
+REJECTED, OUTDATED, NO_ACTION = "REJECTED", "OUTDATED", "NONE"
 
 # The wording of messages; the fields are domain, server and time.
 _ALERT_SUBJECT = "ALERT: ASP.NET disabled on %s [%s]"

@@ -21,12 +21,19 @@ def link_panel_tables(domains: DataFrame, hosting: DataFrame) -> DataFrame:
     return joined.select(*_PANEL_KEY, "name", "asp_dot_net", link.alias("link"))
 
 
-def domain_settings(watchlist: DataFrame, domains: DataFrame, hosting: DataFrame) -> DataFrame:
-    """Each watched domain's current raw setting. Of a name hosted twice, the higher id wins."""
-    current = (
-        domains.select("server", F.col("id").alias("dom_id"), F.col("name").alias("domain"))
-        .join(hosting, _PANEL_KEY)
-        .groupBy(*DOMAIN)
-        .agg(F.max("dom_id").alias("dom_id"), F.max_by("asp_dot_net", "dom_id").alias("raw_value"))
+def _watched_settings(watchlist: DataFrame, hosted: DataFrame) -> DataFrame:
+    current = hosted.groupBy("server", F.col("name").alias("domain")).agg(
+        F.max("dom_id").alias("dom_id"), F.max_by("asp_dot_net", "dom_id").alias("raw_value")
     )
     return watchlist.select(*DOMAIN).distinct().join(current, DOMAIN, "left")
+
+
+def domain_settings(watchlist: DataFrame, domains: DataFrame, hosting: DataFrame) -> DataFrame:
+    """Each watched domain's current raw setting. Of a name hosted twice, the higher id wins."""
+    named = domains.select("server", F.col("id").alias("dom_id"), "name")
+    return _watched_settings(watchlist, named.join(hosting, _PANEL_KEY))
+
+
+def snapshot_settings(watchlist: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The same from the rows of `link_panel_tables`."""
+    return _watched_settings(watchlist, snapshot.where(F.col("link") == "BOTH"))

@@ -1,4 +1,4 @@
-"""The setting monitor's stored state and outbox, its scheduled run, and the panel snapshot."""
+"""The setting monitor's stored state and outbox, its scheduled runs, and the panel snapshots."""
 
 from datetime import date, datetime
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.times import stamp, utc_date
+from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.operators.monitor import alerts, panel
 from fleetwarden.operators.monitor.polls import (
     ALERT,
@@ -42,9 +43,10 @@ class MonitorTables:
 
     def __init__(self, spark: SparkSession, output: str):
         day = utc_date("ts")
-        self.state = Table(spark, f"{output}/state", STATE, key=DOMAIN)
-        self.accepted = Table(spark, f"{output}/accepted", ACCEPTED, partition_by=day)
-        self.quarantine = Table(spark, f"{output}/quarantine", QUARANTINE, partition_by=day)
+        by_poll = {"partition_by": day, "lookup_by": ["seq"]}
+        self.state = Table(spark, f"{output}/state", STATE, key=DOMAIN, lookup_by=DOMAIN)
+        self.accepted = Table(spark, f"{output}/accepted", ACCEPTED, **by_poll)
+        self.quarantine = Table(spark, f"{output}/quarantine", QUARANTINE, **by_poll)
         self.changes = Table(spark, f"{output}/changes", CHANGES, partition_by=day)
         self.outbox = Table(spark, f"{output}/outbox", OUTBOX, partition_by=day)
         self.decisions = Table(spark, f"{output}/decisions", DECISIONS, partition_by="run")
@@ -81,7 +83,20 @@ def _carry_out(tables: MonitorTables, watchlist: DataFrame, run: str) -> None:
     decided, action = tables.decisions.read([run]), F.col("action")
     changes = decided.where(action.isin(ALERT, RESOLVED)).withColumn("ts", F.col("run_at"))
     tables.outbox.append(alerts.address_messages(changes, watchlist), label=run)
-    tables.state.upsert(decided.where(action != alerts.REJECTED), label=run)
+    tables.state.upsert(decided.where(~action.isin(alerts.REJECTED, alerts.OUTDATED)), label=run)
+
+
+def _finish_last_run(tables: MonitorTables, watchlist: DataFrame) -> None:
+    last = tables.decisions.last_label()
+    if last and not tables.state.has_label(last):
+        _carry_out(tables, watchlist, last)
+
+
+def _record_and_act(
+    tables: MonitorTables, watchlist: DataFrame, decisions: DataFrame, run: str
+) -> None:
+    tables.decisions.replace(decisions.withColumn("run", F.lit(run)), label=run)
+    _carry_out(tables, watchlist, run)
 
 
 def run_monitor(
@@ -104,22 +119,58 @@ def run_monitor(
     def decide_and_act() -> None:
         if not tables.state.exists():
             tables.state.replace(latest_state(history))
-        for unfinished in sorted(set(tables.decisions.labels()) - set(tables.state.labels())):
-            _carry_out(tables, watchlist, unfinished)
+        _finish_last_run(tables, watchlist)
         settings = panel.domain_settings(watchlist.where(alerts.has_recipient()), domains, hosting)
         decisions = alerts.decide(settings, tables.state.read(), run_at)
-        tables.decisions.replace(decisions.withColumn("run", F.lit(run)), label=run)
-        _carry_out(tables, watchlist, run)
+        _record_and_act(tables, watchlist, decisions, run)
 
     unaddressed = watchlist.where(~alerts.has_recipient())
     run_together(spark, decide_and_act, lambda: tables.unaddressed.replace(unaddressed))
     return tables
 
 
+def panel_snapshots(spark: SparkSession, folder: str) -> Table:
+    """The store of panel snapshots below a folder, with a partition per date."""
+    return Table(spark, f"{folder}/panel_snapshots", PANEL_SNAPSHOT, partition_by="snapshot_date")
+
+
 def snapshot_panels(domains: DataFrame, hosting: DataFrame, output: str, day: date) -> Table:
     """Store both panel tables, linked, under a date. Other dates stay as they are."""
-    path = f"{output}/panel_snapshots"
-    snapshots = Table(domains.sparkSession, path, PANEL_SNAPSHOT, partition_by="snapshot_date")
+    snapshots = panel_snapshots(domains.sparkSession, output)
     linked = panel.link_panel_tables(domains, hosting).withColumn("snapshot_date", F.lit(day))
     snapshots.replace(linked, partitions=[day.isoformat()])
     return snapshots
+
+
+def monitor_snapshots(snapshot_folder: str, watchlist: DataFrame, output: str) -> MonitorTables:
+    """Run the monitor on every stored snapshot that it has not seen yet, in order of date.
+
+    Each is a run at its date's midnight, with the guarantees of `run_monitor`. A snapshot that
+    turns up after a later one was monitored no longer says what is true. Its values are recorded as
+    OUTDATED, and neither alert anyone nor change the state.
+    """
+    snapshots = panel_snapshots(watchlist.sparkSession, snapshot_folder)
+    tables = MonitorTables(watchlist.sparkSession, output)
+    _finish_last_run(tables, watchlist)
+    times = {day: datetime.fromisoformat(day) for day in snapshots.partitions()}
+    seen = {day for day, run_at in times.items() if tables.decisions.has_label(stamp(run_at))}
+    for day in sorted(times.keys() - seen):
+        settings = panel.snapshot_settings(watchlist, snapshots.read([day]))
+        decisions = alerts.decide(settings, tables.state.read(), times[day])
+        if day < max(seen, default=day):
+            unchanged = {"status": F.col("prev_status"), "action": F.lit(alerts.OUTDATED)}
+            decisions = decisions.withColumns(unchanged)
+        _record_and_act(tables, watchlist, decisions, stamp(times[day]))
+    return tables
+
+
+def messages_by_snapshot(tables: MonitorTables) -> DataFrame:
+    """The outbox of `monitor_snapshots`, with each message's snapshot and the status before it."""
+    reading = [*DOMAIN, "ts"]
+    decided = tables.decisions.read().where(F.col("action").isin(ALERT, RESOLVED))
+    before = decided.select(*DOMAIN, F.col("run_at").alias("ts"), "prev_status")
+    messages = lookup_join(tables.outbox.read(), before, reading, spread_by=["recipient"])
+    snapshot_date = utc_date("ts").alias("snapshot_date")
+    return messages.select(
+        snapshot_date, *DOMAIN, "recipient", "prev_status", "action", "sender", "subject"
+    )

@@ -6,6 +6,8 @@ import pytest
 
 from fleetwarden.operators.monitor.polls import setting_transitions
 from fleetwarden.plans.monitor import (
+    messages_by_snapshot,
+    monitor_snapshots,
     queue_messages,
     run_monitor,
     snapshot_panels,
@@ -131,3 +133,28 @@ def test_a_snapshot_replaces_only_its_date(spark, tmp_path):
         ("first", "NO_HOSTING"),
         ("second", "NO_HOSTING"),
     ]
+
+
+def test_snapshots_are_monitored_once_each_and_in_order(spark, tmp_path):
+    def store(day, value):
+        domains = frame(spark, "panel_domains", [("web", 1, "a.example"), ("web", 2, "a.example")])
+        hosting = frame(spark, "panel_hosting", [("web", 1, value)])
+        snapshot_panels(domains, hosting, tmp_path, date(2026, 4, day))
+
+    def monitor():
+        return monitor_snapshots(tmp_path, frame(spark, "watchlist", WATCHLIST), tmp_path / "out")
+
+    for day, value in [(4, "TRUE"), (1, "false"), (2, "?")]:
+        store(day, value)
+    with stopping_before_commit_of("state"), pytest.raises(Stopped):
+        monitor()
+    monitor()
+    store(3, "false")
+    tables = monitor()
+    actions = [action for _, action in rows_of(tables.decisions.read(), "run", "action")]
+    assert actions == ["ALERT", "REJECTED", "OUTDATED", "RESOLVED"]
+    assert rows_of(messages_by_snapshot(tables), "snapshot_date", "prev_status", "action") == [
+        (date(2026, 4, 1), "unknown", "ALERT"),
+        (date(2026, 4, 4), "disabled", "RESOLVED"),
+    ]
+    assert rows_of(tables.state.read(), "status") == [("enabled",)]
