@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.times import in_utc, stamp
-from fleetwarden.operators.audit.profiles import PROFILES
+from fleetwarden.operators.audit.profiles import PROFILES, REPORTING, STANDARD
+from fleetwarden.operators.backups.databases import dump_files
 from fleetwarden.operators.backups.retention import VHOSTS_ROOT, Retention
 from fleetwarden.operators.monitor.polls import setting_transitions
 from fleetwarden.operators.sweep.known_threats import KNOWN_THREATS
@@ -26,7 +27,7 @@ from fleetwarden.plans.table_exports import TableExportStore
 from fleetwarden.queries.catalog import all_queries
 from fleetwarden.session import build_session
 from fleetwarden.sources.fleet import Fleet
-from fleetwarden.sources.jdbc import LiveServer, fetch_databases, fetch_panel_tables
+from fleetwarden.sources.jdbc import DatabaseSource, LiveServer, fetch_databases, fetch_panel_tables
 from fleetwarden.streaming.audit import track_compliance
 from fleetwarden.streaming.monitor import monitor_polls, track_poll_health
 from fleetwarden.streaming.sweep import track_verdicts
@@ -97,21 +98,37 @@ def _print_counts(rows: DataFrame, column: str) -> dict:
     OUTPUT,
     PROFILE,
     _option("--scan", "audit only this scan; may be repeated", action="append"),
+    _option("--reports", "write reports too; they quote cookies in full", action="store_true"),
 )
 def _audit(spark: SparkSession, args: Namespace) -> bool:
     """Audit websites from their captured responses. Trouble: a site did not pass."""
     fleet = Fleet(spark, args.data)
     is_chosen = F.col("scan_id").isin(args.scan) if args.scan else F.lit(True)
     inputs = [fleet[name].where(is_chosen) for name in ("scan_targets", "http_captures")]
-    tables = audit.run_audit(*inputs, args.output, PROFILES[args.profile])
+    profile = PROFILES[args.profile]
+    profile = REPORTING if args.reports and profile is STANDARD else profile
+    tables = audit.run_audit(*inputs, args.output, profile)
+    if args.reports:
+        audit.write_reports(tables, inputs[0])
     return False in _print_counts(tables.totals.read().where(is_chosen), "passed")
 
 
+@_job(
+    "audit-report",
+    OUTPUT,
+    _option("--scan", "the scan", required=True),
+    _option("--target", "the website, without a trailing slash", required=True),
+)
+def _audit_report(spark: SparkSession, args: Namespace) -> None:
+    """Print one website's report from the output folder of an audit with --reports."""
+    print(audit.AuditTables(spark, args.output).report(args.scan, args.target), end="")
+
+
 @_job("issues", OUTPUT)
 def _issues(spark: SparkSession, args: Namespace) -> None:
-    """Merge the new scans in an audit's output folder into its issue register."""
+    """Merge the new and changed scans in an audit's output folder into its issue register."""
     findings = audit.AuditTables(spark, args.output).findings.read()
-    _print_counts(audit.update_issue_register(findings, args.output).read(), "status")
+    _print_counts(audit.IssueRegister(spark, args.output).merge(findings).read(), "status")
 
 
 @_job("ingest", DATA, OUTPUT)
@@ -124,7 +141,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _inventory(spark: SparkSession, args: Namespace) -> None:
     """List directory trees on shared storage into an inventory table."""
     roots = spark.read.csv(args.roots, "server string, root string, prefix string", header=True)
-    _print_counts(sweep.take_inventory(roots.fillna("", ["prefix"]), args.output).read(), "kind")
+    inventory = sweep.take_inventory(roots.fillna("", ["prefix"]), args.output)
+    _print_counts(inventory.read().where("chunk_no = 0"), "kind")
 
 
 @_job("sweep", DATA, OUTPUT, THREATS, AS_OF)
@@ -133,7 +151,7 @@ def _sweep(spark: SparkSession, args: Namespace) -> bool:
     fleet = Fleet(spark, args.data)
     inputs = fleet["file_entries"], fleet["fleet_servers"], _threats(fleet, args)
     tables = sweep.run_sweep(*inputs, args.output)
-    print("reports:", sweep.write_reports(tables, args.output, args.as_of))
+    print("reports:", sweep.write_reports(tables, fleet["fleet_servers"], args.output, args.as_of))
     errors = _print_counts(tables.errors.read(), "error")
     return COMPROMISED in _print_counts(tables.verdicts.read(), "verdict") or bool(errors)
 
@@ -168,6 +186,19 @@ def _monitor(spark: SparkSession, args: Namespace) -> bool:
     return "REJECTED" in _print_counts(tables.decisions.read([stamp(args.as_of)]), "action")
 
 
+@_job(
+    "monitor-snapshots",
+    DATA,
+    OUTPUT,
+    _option("--snapshots", "the output folder of a snapshot job", required=True),
+)
+def _monitor_snapshots(spark: SparkSession, args: Namespace) -> None:
+    """Check the watched settings in every stored snapshot not seen yet, and queue messages."""
+    watchlist = Fleet(spark, args.data)["watchlist"]
+    tables = monitor.monitor_snapshots(args.snapshots, watchlist, args.output)
+    _print_counts(tables.outbox.read(), "action")
+
+
 @_job("replay", DATA, OUTPUT)
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Work through the poll history: file its polls, queue its messages and store its state."""
@@ -214,24 +245,43 @@ def _run_number(moment: datetime) -> int:
     return int(f"{moment:%Y%m%d%H%M%S}")
 
 
-@_job("backup", DATA, OUTPUT, AS_OF)
+@_job(
+    "backup",
+    DATA,
+    OUTPUT,
+    AS_OF,
+    _option("--typed", "keep each table's columns and the routines too", action="store_true"),
+)
 def _backup(spark: SparkSession, args: Namespace) -> bool:
     """Export all user databases and list orphaned dumps. Trouble: a failed export or listing."""
-    fleet = Fleet(spark, args.data)
-    sources = [fleet[name] for name in ("db_catalog", "fleet_servers", "db_rows", "file_entries")]
-    tables = backup.run_backup(*sources, args.output, _run_number(args.as_of))
+    fleet, run = Fleet(spark, args.data), _run_number(args.as_of)
+    source, files = DatabaseSource.of(fleet), fleet["file_entries"]
+    if args.typed:
+        tables = backup.run_table_backup(
+            source, args.output, run, dump_files(files, source.servers)
+        )
+    else:
+        inputs = source.catalog, source.servers, source.rows, files
+        tables = backup.run_backup(*inputs, args.output, run)
     _print_counts(tables.totals.read(), "status")
     return tables.servers_in_trouble() > 0
 
 
-@_job("live-backup", SERVERS, OUTPUT, AS_OF)
+@_job(
+    "live-backup",
+    SERVERS,
+    OUTPUT,
+    AS_OF,
+    _option("--data", "a fleet folder whose inventory is searched for orphaned dumps"),
+)
 def _live_backup(spark: SparkSession, args: Namespace) -> bool:
     """Export the databases of live MySQL servers. Trouble: a failed export or listing."""
+    fleet = Fleet(spark, args.data)
+    dumps = dump_files(fleet["file_entries"], fleet["fleet_servers"]) if args.data else None
     source = fetch_databases(spark, args.servers, args.as_of)
-    tables = TableExportStore(spark, args.output).export_tables(source, _run_number(args.as_of))
-    unlisted = source.servers.join(source.catalog, "server", "left_anti").count()
-    print("servers without a listing:", unlisted)
-    return False in _print_counts(tables, "ok") or unlisted > 0
+    tables = backup.run_table_backup(source, args.output, _run_number(args.as_of), dumps)
+    _print_counts(tables.totals.read(), "status")
+    return tables.servers_in_trouble() > 0
 
 
 @_job(
@@ -239,7 +289,7 @@ def _live_backup(spark: SparkSession, args: Namespace) -> bool:
     _option("--backups", "the output folder of a backup job", required=True),
     _option("--server", "the server", required=True),
     _option("--database", "the database", required=True),
-    _option("--table", "one table of a live backup, to get it with its own columns"),
+    _option("--table", "one table of a typed or live backup, to get it with its own columns"),
     _option("--output", "a new folder for the rows, as Parquet", required=True),
 )
 def _restore(spark: SparkSession, args: Namespace) -> None:

@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from fleetwarden.cli import main
-from tests.support import LINUX, NOW, ROOT, file, folder, rows_of, write_fleet
+from tests.support import LINUX, NOW, ROOT, deliver, file, folder, rows_of, write_fleet
 
 
 @pytest.fixture
@@ -49,6 +49,7 @@ def run(spark, tmp_path, capsys):
         ("stream health {io}", 0, ""),
         ("stream alerts {io} --files-per-batch 1", 0, ""),
         ("ingest {io}", 0, ""),
+        ("backup {io} --typed", 0, "status OK: 1"),
         ("issues --output {tmp}/out", 0, ""),
         ("score {io} --test-from 2026-04-16", 0, "area_under_roc"),
         ("query expired_backups --data {data} --as-of 2030-01-01", 0, "a.zip"),
@@ -60,6 +61,17 @@ def test_jobs_report_and_signal_their_outcome(run, line, status, printed):
     assert printed in output
 
 
+def test_an_audit_report_can_be_printed(run):
+    run("audit {io} --reports")
+    _, report = run("audit-report --output {tmp}/out --scan s1 --target https://a")
+    assert "Target: https://a" in report
+
+
+def test_a_stored_snapshot_feeds_the_monitor(run):
+    run("snapshot {io}")
+    assert run("monitor-snapshots {io} --snapshots {tmp}/out") == (0, "action ALERT: 1\n")
+
+
 def test_a_backup_can_be_restored(spark, run, tmp_path):
     assert run("backup {io}") == (0, "status OK: 1\n")
     run("restore --backups {tmp}/out --server web --database shop --output {tmp}/back")
@@ -72,8 +84,11 @@ def test_a_listed_tree_is_what_the_next_sweep_reads(run, tmp_path):
     (site / "wp-content/plugins/sp-faq/wpos-analytics").mkdir(parents=True)
     (site / "wp-config.php").touch()
     (tmp_path / "roots.csv").write_text(f"server,root,prefix\nweb,{tmp_path}/mount,/var/www/\n")
-    run("inventory --roots {tmp}/roots.csv --output {data}")
-    status, output = run("sweep {io} --known-threats")
+    with pytest.raises(ValueError, match="file_entries.parquet"):
+        run("inventory --roots {tmp}/roots.csv --output {data}")
+    deliver(tmp_path / "listed", "fleet_servers", [LINUX])
+    run("inventory --roots {tmp}/roots.csv --output {tmp}/listed")
+    status, output = run("sweep --data {tmp}/listed --output {tmp}/out --known-threats")
     assert (status, output.splitlines()[1:]) == (0, ["verdict BACKDOOR PRESENT: 1"])
 
 

@@ -21,6 +21,9 @@ from tests.support import write_fleet
         "malicious_php_scores",
         "poll_health_stream",
         "export_restore_check",
+        "live_database_export",
+        "issue_register",
+        "infection_timeline",
     ],
 )
 def test_no_input_gives_no_rows(spark, tmp_path, name):

@@ -25,7 +25,9 @@ STATEMENTS = {name: name for name in statement_names() if name in QUERIES} | {
 }
 FREELY_WORDED = {
     "http_audit": ["advice"],
+    "audit_report": ["advice"],
     "site_report": ["advice"],
+    "sweep_action_plan": ["advice"],
     "alert_outbox": ["alert_id", "body"],
     "alert_outbox_stream": ["alert_id"],
     "export_databases": ["error"],
