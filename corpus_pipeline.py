@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
 Its result is written as Parquet and read again, so a lost executor never costs more than one stage.
-All stages but the last return the columns of `documents`, and ignore any others that they are given.
+All stages but the last return the columns of `documents`, and ignore any others that they are
+given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
