@@ -10,9 +10,10 @@ travel to their shard as compressed sorted arrays, a few bytes each, and texts a
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -27,7 +28,8 @@ from fleetwarden.llm.words import GOLDEN, offsets_of, split_words
 from fleetwarden.sources.scratch import materialize
 
 SLOT_BITS = 18
-# A shard gets the bigrams of about this many bytes of text.
+# A shard gets the bigrams of about this many bytes of text. To give every shuffle partition one, it
+# may get as little as a 32nd of that.
 SHARD_BYTES = 32 << 20
 COMMON_BIGRAMS = 1 << 19
 
@@ -36,15 +38,17 @@ _START = 0
 # Costs are whole numbers of this fraction of a nat, so that they add up alike in any order.
 _COST_UNITS = 1024
 _BATCH_BYTES = 8 << 20
-_FAN_IN = 32
+_FAN_IN = 8
+_NO_ID = -(1 << 63)
 # The rows of a tally. The first five count by a bigram's first word and the sixth by its second.
 _TOTAL, _PRUNED, _KEPT_BY_COUNT, _PREDECESSORS, _COUNT_OF_COUNTS = 0, 1, slice(2, 5), 5, 6
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress small non-negative numbers, each byte place on its own."""
+    """Compress 64-bit numbers, each byte place on its own. Small positive ones take least space."""
+    values = values.astype("<u8")
     width = max(math.ceil(int(values.max(initial=0)).bit_length() / 8), 1)
-    places = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
+    places = values.view(np.uint8).reshape(-1, 8).T[:width]
     stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), [bytes([width])]
     for place in places:
         parts += stream.compress(place.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
@@ -61,11 +65,11 @@ def unpack(packed: bytes) -> np.ndarray:
     return values
 
 
-def _pack_sorted(values: np.ndarray, least: int) -> bytes:
+def _pack_gaps(values: np.ndarray, least: int = 0) -> bytes:
     return pack(np.diff(values, prepend=least))
 
 
-def _unpack_sorted(packed: bytes, least: int) -> np.ndarray:
+def _unpack_gaps(packed: bytes, least: int = 0) -> np.ndarray:
     return np.cumsum(unpack(packed)) + least
 
 
@@ -185,11 +189,11 @@ def _tally(space: KeySpace, keys: np.ndarray, counts: np.ndarray, min_count: int
 
 
 def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Merge sorted arrays of keys with their counts."""
+    """Merge arrays of keys with their counts. That is fastest if each is sorted."""
     keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[0]))
     return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
@@ -198,7 +202,7 @@ def _count_shards(docs: DataFrame, space: KeySpace, min_count: int, n_common: in
         for (texts,) in small_batches(batches, _BATCH_BYTES):
             keys, counts = np.unique(space.keys(texts)[0], return_counts=True)
             if rows := [
-                (shard, _pack_sorted(keys[part], space.least_key(shard)), pack(counts[part]))
+                (shard, _pack_gaps(keys[part], space.least_key(shard)), pack(counts[part]))
                 for shard, part in space.by_shard(keys)
             ]:
                 yield list(zip(*rows))
@@ -206,17 +210,17 @@ def _count_shards(docs: DataFrame, space: KeySpace, min_count: int, n_common: in
     def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, rows in groupby(rows_of(batches), itemgetter(0)):
             least = space.least_key(shard)
-            keys, counts = _add_up([(_unpack_sorted(k, least), unpack(n)) for _, k, n in rows])
+            keys, counts = _add_up([(_unpack_gaps(k, least), unpack(n)) for _, k, n in rows])
             tally = _tally(space, keys, counts, min_count)
             keys, counts = keys[counts >= min_count], counts[counts >= min_count]
             top = np.argsort(-counts, kind="stable")[: math.ceil(n_common / space.n_shards)]
-            row = shard, _pack_sorted(keys, least), pack(counts), pack(tally), keys[top], counts[top]
+            row = shard, _pack_gaps(keys, least), pack(counts), pack(tally), keys[top], counts[top]
             yield [[value] for value in row]
 
     stored = "shard int, keys binary, counts binary"
     counted = map_batches(with_text_last(docs, []), count_batches, stored)
     merged = f"{stored}, tally binary, common_keys array<long>, common_counts array<long>"
-    dealt = counted.repartition("shard").sortWithinPartitions("shard")
+    dealt = counted.repartitionById(space.n_shards, "shard").sortWithinPartitions("shard")
     return materialize(map_batches(dealt, merge_shards, merged), "bigrams")
 
 
@@ -253,7 +257,9 @@ def fit_bigram_model(
     if not 3 <= slot_bits <= 22:
         raise ValueError("slot_bits must lie between 3 and 22")
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    space = KeySpace(slot_bits, math.ceil(n_bytes / shard_bytes))
+    n_full = n_bytes / shard_bytes
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    space = KeySpace(slot_bits, math.ceil(max(n_full, min(32 * n_full, n_partitions))))
     shards = _count_shards(docs, space, min_count, n_common)
     common = shards.select(F.inline(F.arrays_zip("common_keys", "common_counts")))
     if space.n_shards > n_common:
@@ -264,9 +270,10 @@ def fit_bigram_model(
 
 
 def _questions(docs: DataFrame, model: BigramModel) -> DataFrame:
-    """Per batch and `shard`, the `postings` to look up: key times texts plus the text's number.
+    """Per `batch` and `shard`, the `postings` to look up: key times texts plus the text's number.
 
-    One more row per batch, with a negative shard, has the `n_words` and the common bigrams' `costs`.
+    One more row per batch has no postings, but the texts' `n_words` and the common bigrams'
+    `costs`.
     """
     smoothing, common_keys, common_counts = model.smoothing, model.common_keys, model.common_counts
     space = smoothing.space
@@ -274,59 +281,81 @@ def _questions(docs: DataFrame, model: BigramModel) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         common = pd.Index(common_keys)
         for doc_ids, texts in small_batches(batches, _BATCH_BYTES):
-            (keys, n_words), n = space.keys(texts), len(texts)
+            (keys, n_words), doc_ids, n = space.keys(texts), doc_ids.to_numpy(), len(texts)
             owners, found = np.repeat(np.arange(n), n_words), common.get_indexer(keys)
-            known = found >= 0
+            known, batch = found >= 0, zlib.crc32(doc_ids)
             costs = smoothing.costs(keys[known], common_counts[found[known]], owners[known], n)
-            rows = [(-1 - len(keys), doc_ids, None, n_words, costs)]
+            own = _pack_gaps(doc_ids), None, pack(n_words), pack(costs)
+            rows = [(batch % space.n_shards, batch, *own)]
             postings = np.sort(keys[~known] * n + owners[~known])
             for shard, part in space.by_shard(postings // n):
                 # A shard is told only of the texts that ask it something.
                 asked, owners = np.divmod(postings[part], n)
                 asks = np.bincount(owners, minlength=n) > 0
-                asking = doc_ids.filter(asks)
+                asking = doc_ids[asks]
                 renumbered = asked * len(asking) + (np.cumsum(asks) - 1)[owners]
-                packed = _pack_sorted(renumbered, space.least_key(shard) * len(asking))
-                rows.append((shard, asking, packed, None, None))
-            shards, askers, *others = zip(*rows)
-            offsets = offsets_of(np.array([len(ids) for ids in askers]))
-            yield [shards, pa.ListArray.from_arrays(offsets, pa.concat_arrays(askers)), *others]
+                packed = _pack_gaps(renumbered, space.least_key(shard) * len(asking))
+                rows.append((shard, batch, _pack_gaps(asking), packed, None, None))
+            yield list(zip(*rows))
 
-    schema = "shard int, doc_ids array<long>, postings binary, n_words array<long>, costs array<long>"
-    return map_batches(with_text_last(docs, ["doc_id"]), ask, schema)
+    named = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), "text")
+    schema = "shard int, batch long, doc_ids binary, postings binary, n_words binary, costs binary"
+    return map_batches(with_text_last(named, ["id"]), ask, schema)
 
 
-def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
-    """The `perplexity` per word of each `doc_id`; null if its text is null or has no word.
-
-    Rows that share an id, or have none, get one row with the perplexity of their texts together.
-    """
+def _answers(questions: DataFrame, model: BigramModel) -> DataFrame:
+    """The same rows with the `costs` of each text's postings in their place."""
     smoothing, space = model.smoothing, model.smoothing.space
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        loaded = None
-        for batch in batches:
-            for shard, doc_ids, postings, n_words, costs, keys, counts in zip(*batch.columns):
-                shard = shard.as_py()
-                if shard < 0:
-                    yield [doc_ids.values, n_words.values, costs.values]
-                    continue
-                least = space.least_key(shard)
-                if shard != loaded:
-                    # A key beyond all others ends the array, also that of a shard without a row.
-                    loaded, known, known_counts = shard, np.array([space.n_slots**2]), np.array([0])
-                if keys.is_valid:
-                    known = np.append(_unpack_sorted(keys.as_py(), least), known)
-                    known_counts = np.append(unpack(counts.as_py()), known_counts)
-                    continue
-                n = len(doc_ids)
-                asked, owners = np.divmod(_unpack_sorted(postings.as_py(), least * n), n)
+    def answer_shard(least: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        # A key beyond all others ends the array, also that of a shard which has no keys.
+        known, known_counts = np.array([space.n_slots**2]), np.array([0])
+        for _, batch, doc_ids, postings, n_words, costs, keys, counts in rows:
+            if keys:
+                known = np.append(_unpack_gaps(keys, least), known)
+                known_counts = np.append(unpack(counts), known_counts)
+                continue
+            if postings:
+                n = len(unpack(doc_ids))
+                asked, owners = np.divmod(_unpack_gaps(postings, least * n), n)
                 at = np.searchsorted(known, asked)
                 seen = np.where(known[at] == asked, known_counts[at], 0)
-                yield [doc_ids.values, np.zeros(n, int), smoothing.costs(asked, seen, owners, n)]
+                costs = pack(smoothing.costs(asked, seen, owners, n))
+            yield batch, doc_ids, n_words, costs
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard, rows in groupby(rows_of(batches), itemgetter(0)):
+            for answered in batched(answer_shard(space.least_key(shard), rows), 256):
+                yield list(zip(*answered))
 
-    both = _questions(docs, model).unionByName(model.shards, allowMissingColumns=True)
-    dealt = both.repartition("shard").sortWithinPartitions("shard", F.col("keys").isNull())
-    parts = map_batches(dealt, answer, "doc_id long, n_words long, cost long")
+    both = questions.unionByName(model.shards, allowMissingColumns=True)
+    dealt = both.repartitionById(space.n_shards, "shard")
+    model_first = dealt.sortWithinPartitions("shard", F.col("keys").isNull())
+    return map_batches(
+        model_first, answer, "batch long, doc_ids binary, n_words binary, costs binary"
+    )
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for _, rows in groupby(rows_of(batches), itemgetter(0)):
+        parts = []
+        for _, doc_ids, n_words, costs in rows:
+            costs = unpack(costs)
+            sums = np.stack([unpack(n_words) if n_words else 0 * costs, costs], axis=1)
+            parts.append((_unpack_gaps(doc_ids), sums))
+        doc_ids, sums = _add_up(parts)
+        yield [doc_ids, *sums.T]
+
+
+def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
+    """The `perplexity` per word of each `doc_id`; null if its text is null or has no word.
+
+    Rows that share an id, or have none, get one row with the perplexity of their texts together.
+    """
+    answers = _answers(_questions(docs, model), model)
+    # Answers name their documents, so it does no harm if a retried task cuts its batches otherwise.
+    by_batch = answers.repartition("batch").sortWithinPartitions("batch")
+    sums = map_batches(by_batch, _add_answers, "doc_id long, n_words long, cost long")
     nats_per_word = F.try_divide(F.sum("cost"), F.sum("n_words")) / _COST_UNITS
-    return parts.groupBy("doc_id").agg(F.exp(nats_per_word).alias("perplexity"))
+    doc_id = F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")
+    return sums.groupBy(doc_id).agg(F.exp(nats_per_word).alias("perplexity"))
