@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import Columns, map_batches, map_texts, rows_of
@@ -131,11 +131,13 @@ def _candidates(signed: DataFrame, block_shingles: int) -> DataFrame:
     lot = F.xxhash64("node")
     spans = banded.groupBy("bucket").agg(F.min(lot).alias("family"), F.max(lot).alias("last"))
     shared = materialize(spans.where("family != last").drop("last"), "shared-buckets")
-    likely = banded.where(may_match(shared, ["bucket"]))
-    nodes = lookup_join(likely, shared, ["bucket"], spread_by=["doc"]).groupBy("node")
+    # Exact copies become one row here, however many they are.
+    likely = banded.where(may_match(shared, ["bucket"])).groupBy("node", "n_shingles", "bucket")
+    likely = likely.agg(F.min("doc").alias("doc"), F.min("doc.doc_id").alias("least_id"))
+    nodes = lookup_join(likely, shared, ["bucket"], spread_by=["node"]).groupBy("node")
     nodes = nodes.agg(
         F.min("doc").alias("doc"),
-        F.min("doc.doc_id").alias("least_id"),
+        F.min("least_id").alias("least_id"),
         F.min("family").alias("family"),
         F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"),
         F.collect_set("bucket").alias("buckets"),
@@ -156,9 +158,8 @@ def _profiles(keyed: DataFrame, candidates: DataFrame, similarity: Similarity) -
     return materialize(rows, "profiles")
 
 
-def _unsettled_seats(members: DataFrame) -> DataFrame | None:
-    """The members of buckets that span several components and blocks, with the `main` component."""
-    seats = members.select("node", "block", "component", F.explode("buckets").alias("bucket"))
+def _unsettled_buckets(seats: DataFrame) -> DataFrame:
+    """Each `bucket` that spans several components and blocks, with its `main` component."""
     parties = seats.groupBy("bucket", "component").agg(
         F.count("*").alias("n"), F.min("block").alias("block"), F.max("block").alias("last_block")
     )
@@ -166,29 +167,35 @@ def _unsettled_seats(members: DataFrame) -> DataFrame | None:
         F.max(F.struct("n", "component", "block")).alias("main"),
         ((F.count("*") > 1) & (F.min("block") != F.max("last_block"))).alias("unsettled"),
     )
-    unsettled = materialize(buckets.where("unsettled").drop("unsettled"), "unsettled-buckets")
-    if unsettled.isEmpty():
-        return None
-    return lookup_join(seats, unsettled, ["bucket"], spread_by=["node"])
+    return materialize(buckets.where("unsettled").drop("unsettled"), "unsettled-buckets")
+
+
+def _strays(seats: DataFrame, unsettled: DataFrame) -> DataFrame:
+    joined = lookup_join(seats, unsettled, ["bucket"], spread_by=["node"])
+    return joined.where("component != main.component")
 
 
-def _scouting_visits(seats: DataFrame) -> DataFrame:
-    strays = seats.where("component != main.component")
-    scouts = strays.groupBy("bucket", "component", "main").agg(F.min("node").alias("node"))
-    return scouts.select("node", "main.block")
+def _scouting_visits(seats: DataFrame, unsettled: DataFrame) -> DataFrame:
+    parties = _strays(seats, unsettled).groupBy("bucket", "component", "main")
+    return parties.agg(F.min("node").alias("node")).select("node", "main.block")
 
 
-def _remaining_visits(seats: DataFrame) -> DataFrame:
-    strays = seats.where("component != main.component").withColumnRenamed("block", "own_block")
-    blocks = materialize(seats.select("bucket", "block").distinct(), "bucket-blocks")
-    visits = lookup_join(strays, blocks, ["bucket"], spread_by=["node"])
+def _remaining_visits(seats: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """A family's buckets mostly span the same blocks, and such a *route* is taken only once."""
+    blocks = seats.select("bucket", "block").distinct().join(unsettled, "bucket")
+    route = F.bit_xor("block").over(Window.partitionBy("bucket"))
+    blocks = materialize(blocks.withColumn("route", route), "bucket-blocks")
+    strays = _strays(seats, blocks.drop("block").distinct())
+    travellers = strays.selectExpr("node", "block as own_block", "route").distinct()
+    stops = blocks.select("route", "block").distinct()
+    visits = lookup_join(travellers, stops, ["route"], spread_by=["node"])
     return visits.where("block != own_block").select("node", "block")
 
 
-def _after_visits(
-    members: DataFrame, visits: DataFrame, profiles: DataFrame, similarity: Similarity
+def _merged_by(
+    visits: DataFrame, members: DataFrame, profiles: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The members with their components once these nodes have been compared with these blocks."""
+    """What each `component` is `merged` into once these nodes are compared with these blocks."""
     visits = visits.distinct()
     hosts = members.join(visits.select("block").distinct(), "block", "left_semi")
     present = visits.withColumn("visiting", F.lit(True)).unionByName(
@@ -197,12 +204,26 @@ def _after_visits(
     present = materialize(present.join(members.select("node", "component"), "node"), "present")
     present = present.join(profiles.drop("block").where(may_match(present, ["node"])), "node")
     edges = materialize(_merges(present, similarity, among_residents=False), "merges")
-    if edges.isEmpty():
-        return members
-    merged = connected_components(edges).toDF("component", "merged")
-    joined = lookup_join(members, merged, ["component"], "left", spread_by=["node"])
-    relabelled = joined.withColumn("component", F.coalesce("merged", "component"))
-    return materialize(relabelled.drop("merged"), "members")
+    merged = edges if edges.isEmpty() else materialize(connected_components(edges), "merged")
+    return merged.toDF("component", "merged")
+
+
+def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    joined = lookup_join(rows, merged, ["component"], "left", spread_by=["node"])
+    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+
+
+def _across_blocks(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members with their final components. A *seat* is a member's place in one bucket."""
+    seats = members.select("node", "block", "component", F.explode("buckets").alias("bucket"))
+    for plan_visits in (_scouting_visits, _remaining_visits):
+        seats = materialize(seats, "seats")
+        unsettled = _unsettled_buckets(seats)
+        if unsettled.isEmpty():
+            break
+        merged = _merged_by(plan_visits(seats, unsettled), members, profiles, similarity)
+        members, seats = _relabelled(members, merged), _relabelled(seats, merged)
+    return members
 
 
 def _least_ids(signed: DataFrame, members: DataFrame) -> DataFrame:
@@ -241,11 +262,7 @@ def near_duplicate_groups(
     members = candidates.join(_merges(residents, similarity, among_residents=True), "node", "left")
     members = members.withColumn("component", F.coalesce("neighbor", "node"))
     members = materialize(members.drop("doc", "neighbor"), "members")
-    for plan_visits in (_scouting_visits, _remaining_visits):
-        seats = _unsettled_seats(members)
-        if seats is None:
-            break
-        members = _after_visits(members, plan_visits(seats), profiles, similarity)
+    members = _across_blocks(members, profiles, similarity)
 
     rows = lookup_join(signed, _least_ids(with_words, members), ["node"], "left", spread_by=["doc"])
     component_id = F.coalesce("component_id", "doc.doc_id")
