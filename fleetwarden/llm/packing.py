@@ -23,8 +23,6 @@ from fleetwarden.sources.scratch import materialize
 # A group wastes less than one sequence by being on its own.
 GROUP_PIECES = 30_000
 
-_BATCH_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class Capacity:
@@ -116,8 +114,7 @@ def cut_into_pieces(
         length = np.minimum(end, longest)
         return owners, [piece, end - length, length, from_raw_bytes(ids, 4 * offsets_of(length))]
 
-    schema = "piece int, start long, length long, ids binary"
-    return expand_texts(docs, cut, schema, keep, batch_bytes=_BATCH_BYTES)
+    return expand_texts(docs, cut, "piece int, start long, length long, ids binary", keep)
 
 
 def pack_pieces(
@@ -125,29 +122,29 @@ def pack_pieces(
 ) -> DataFrame:
     """Give each piece (`doc_id`, `piece`, `length`) a `sequence_id` and its `offset` there.
 
-    All other columns are carried along, and so shuffled once. The offsets of a sequence have no
-    gaps. Pieces of equal length are placed in order of `doc_id`, null last, and `piece`; a repeated
-    row is packed once more. The result does not depend on how the input is partitioned.
+    All other columns are carried along, but only lengths reach the packing tasks. The offsets of a
+    sequence have no gaps. Pieces of equal length are placed in order of `doc_id`, null last, and
+    `piece`; a repeated row is packed once more. The result does not depend on how the input is
+    partitioned.
     """
-    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    rows = materialize(rows, "pieces")
+    numbered = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")
+    rows = pieces.drop("sequence_id", "offset").select(*numbered)
+    rows = materialize(rows.withColumn("lot", F.xxhash64("row")), "pieces")
     n_groups = max(math.ceil(rows.count() / group_pieces), 1)
-    order = ["length", "doc_id", "piece", "lot"]
-    rows = rows.withColumn("lot", F.xxhash64("row")).select(
-        F.pmod("lot", F.lit(n_groups)).alias("group"), *[
-            f"row.{n}" for n in order[:3]
-        ], "lot", "row"
-    )
+    order = [("length", "descending"), *((tie, "ascending") for tie in ("doc_id", "piece", "lot"))]
 
     def pack_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(order[0], "descending"), *((n, "ascending") for n in order[1:])])
+        group = group.sort_by(order)
         sequences, offsets = best_fit(group["length"].to_numpy(), capacity)
         sequence_ids = sequences * n_groups + group["group"].to_numpy()
-        return pa.table({"row": group["row"], "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"number": group["number"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = rows.select("row").schema.toNullable().add("sequence_id", "long").add("offset", "long")
-    packed = rows.groupBy("group").applyInArrow(pack_group, schema)
-    return packed.select("row.*", "sequence_id", "offset")
+    group = F.pmod("lot", F.lit(n_groups)).alias("group")
+    sizes = rows.select(group, "number", "lot", "row.length", "row.doc_id", "row.piece")
+    places = sizes.groupBy("group").applyInArrow(
+        pack_group, "number long, sequence_id long, offset long"
+    )
+    return rows.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
