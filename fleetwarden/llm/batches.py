@@ -1,5 +1,6 @@
 """Handing texts to numpy and Arrow code in batches of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -14,6 +15,9 @@ from pyspark.sql.types import StructType
 # The arrays made from a batch take some dozen times the space of its text.
 BATCH_BYTES = 2 << 20
 
+# Spark would send 64 MiB of rows at a time, of which the JVM and Python each hold several copies.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 
@@ -31,6 +35,13 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would hold on to its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim_heap(0)
+
+
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -40,6 +51,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(_typed(columns, fields), names=fields.names)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -49,7 +61,12 @@ def _typed(columns: Columns, fields: pa.Schema) -> list[pa.Array]:
 
 
 def with_text_last(rows: DataFrame, keep: Sequence[str], column: str = "text") -> DataFrame:
-    """The kept columns and then the text, which is never null and always valid UTF-8."""
+    """The kept columns and then the text, which is never null and always valid UTF-8.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, it is given one.
+    """
+    if rows.sparkSession.conf.get(_TRANSFER_SETTING, None) is None:
+        rows.sparkSession.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     kept = [F.col("`" + name.replace("`", "``") + "`") for name in keep]
     selected = rows.select(*kept, F.make_valid_utf8(F.coalesce(column, F.lit(""))))
     return selected.toDF(*(f"c{number}" for number in range(len(keep) + 1)))
@@ -88,6 +105,8 @@ def expand_texts(
             owners, columns = compute(texts)
             kept = kept if owners is None else [values.take(owners) for values in kept]
             yield pa.record_batch(kept + _typed(columns, fields), names=output.names)
+            pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return given.mapInArrow(run, output).toDF(*keep, *fields.names)
 
