@@ -27,7 +27,9 @@ MAX_LANGUAGES = 1000
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 _SMOOTHING = 0.01
 # The bytes of words in one lattice, times the languages that are scored on it.
-_LATTICE_SIZE = 1 << 18
+_LATTICE_SIZE = 1 << 17
+# The steps of expectation maximisation that estimate a text's mixture of languages.
+_MIXTURE_STEPS = 4
 
 
 def _lattices(words: pa.Array, pieces: Pieces, limit: int) -> Iterator[tuple[slice, Lattice]]:
@@ -35,6 +37,16 @@ def _lattices(words: pa.Array, pieces: Pieces, limit: int) -> Iterator[tuple[sli
         yield slice(start, end), Lattice(words[start:end], pieces)
 
 
+def _mixtures(odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each language's share (rows) of each text, from its odds for every word of those texts."""
+    shares = np.ones((len(odds), len(counts)), odds.dtype)
+    for _ in range(_MIXTURE_STEPS):
+        belongs = odds * np.repeat(shares, counts, axis=1)
+        belongs /= belongs.sum(axis=0)
+        shares = np.stack([group_sums(row, counts) for row in belongs])
+    return np.minimum(shares / np.maximum(counts, 1), 1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The log probability of each piece (rows) in each language (columns)."""
@@ -43,30 +55,29 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_p: np.ndarray
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The log likelihood of each text's lower-cased letters (rows) in each language."""
-        words = plain_words(texts, digits=False)
-        numbers, distinct = pd.factorize(words.hashes())
-        example = np.empty(len(distinct), np.int64)
-        example[numbers] = np.arange(len(numbers))
-        of_word = np.empty((len(distinct), len(self.languages)))
-        limit = _LATTICE_SIZE // len(self.languages)
-        for part, lattice in _lattices(words.spelled(example), self.pieces, limit):
+    def log_likelihoods(self, words: pa.Array) -> np.ndarray:
+        """The log likelihood in each language (rows) of each word."""
+        found = np.empty((len(self.languages), len(words)))
+        for part, lattice in _lattices(words, self.pieces, _LATTICE_SIZE // len(self.languages)):
             total = lattice.forward(self.log_p.take(lattice.piece, axis=0))
-            of_word[part] = total[lattice.last_cuts]
-        return group_sums(of_word.take(numbers, axis=0), words.counts)
+            found[:, part] = total[lattice.last_cuts].T
+        return found
 
     def predict(self, texts: pa.Array) -> Columns:
-        """The likeliest language of each text and its probability, all being equal beforehand."""
+        """The likeliest language of each text's lower-cased letters, and its share of the words."""
         if not self.languages:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-        likelihoods = self.log_likelihoods(texts)
-        score = 1 / np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(self.languages).take(likelihoods.argmax(axis=1))
+        words = plain_words(texts, digits=False)
+        numbers, distinct = pd.factorize(words.hashes())
+        example = np.empty(len(distinct), np.int64)
+        example[numbers] = np.arange(len(numbers))
+        of_word = self.log_likelihoods(words.spelled(example))
+        best = np.argmax([group_sums(row.take(numbers), words.counts) for row in of_word], axis=0)
+        odds = np.exp(of_word - of_word.max(axis=0)).astype(np.float32)
+        score = _mixtures(odds.take(numbers, axis=1), words.counts)[best, np.arange(len(texts))]
         has_letter = pc.match_substring_regex(texts, r"\pL")
-        return [
-            pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, score.round(6), 0)
-        ]
+        language = pc.if_else(has_letter, pa.array(self.languages).take(best), UNDETERMINED)
+        return [language, pc.if_else(has_letter, score.round(4), 0)]
 
 
 def _spell_words(texts: pa.Array) -> tuple[np.ndarray, Columns]:
@@ -136,9 +147,11 @@ def identify_languages(
 ) -> DataFrame:
     """Give each row the likeliest language of its whole text, `lang_pred`, and its `score`.
 
-    The score is that language's probability. A text that is null or has no letter gets `und` and 0,
-    as do all texts if the model knows no language. A tie goes to the first language by name.
-    Nothing is shuffled.
+    The score is the estimated share of the text's words that are in that language. The language's
+    probability would say little, for it is 1 for any long text, even a mixed one.
+
+    A text that is null or has no letter gets `und` and 0, as do all texts if the model knows no
+    language. A tie goes to the first language by name. Nothing is shuffled.
     """
     batch_bytes = (16 << 20) // max(len(model.languages), 4)
     schema = "lang_pred string, score double"

@@ -26,7 +26,7 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
     clean = [lines, original, f"{lines}\nthe end", prose(rng, 30_000)]
     clean += [prose(rng, 60, lang) for lang in ["en", "de"] * 10]
     planted = {
-        "language_id": [None, "", "1 2 3"],
+        "language_id": [None, "", "1 2 3", f"{prose(rng, 20)} {prose(rng, 20, 'de')}"],
         "line_dedup": [lines],
         "near_dedup": [original, f"{original} more"],
         "decontamination": [f"{prose(rng, 90)} {item}"],
