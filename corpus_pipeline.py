@@ -30,8 +30,8 @@ from fleetwarden.operators.keyed import latest
 from fleetwarden.sources.scratch import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-# A document stays if one language is at least as likely as all others together.
-LEAST_LANGUAGE_SCORE = 0.5
+# A document stays if at least this share of its words is in one language.
+LEAST_LANGUAGE_SCORE = 0.6
 
 
 def _thin_out(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def _thin_out(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is uncertain, or whose text is null or has no letter.
+    """Drop the documents of mixed or unclear language, and null texts and those without a letter.
 
     The languages are learned from the documents' own `lang`, which is left as it is. If no document
     has one to learn from, only the texts without a letter go.
