@@ -11,6 +11,7 @@ from functools import lru_cache
 from itertools import batched, groupby
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 import xxhash
@@ -31,6 +32,9 @@ MAX_PARTS = 2000
 _PROSE_TAGS = frozenset([TEXT, *"blockquote dl h1 h2 h3 h4 h5 h6 ol p pre ul".split()])
 # Text counts as part of the template once it was the same on this many pages.
 _TEMPLATE_PAGES = 2
+# Such text still weighs a little, for all pages of a host may be copies of one. Text in repeated
+# boxes, as comments and teasers are, weighs less than running text.
+_TEMPLATE_WEIGHT, _RECORD_WEIGHT = 0.05, 0.3
 # A host's page shapes are aligned in this many groups, then those in fewer, and at last in one.
 _GROUPS_PER_LEVEL = (1024, 32, 1)
 _BATCH_BYTES = 8 << 20
@@ -100,19 +104,23 @@ def wrapper_expression(stored: bytes) -> str:
 class _Content(NamedTuple):
     """What a part of a wrapper holds outside its furniture, over all pages."""
 
-    prose: float
-    varying_chars: int
-    chars: int
-    has_title: bool
-    has_article: bool
+    # How much speaks for it being the article.
+    weight: float = 0
+    chars: int = 0
+    link_chars: int = 0
+    varying_chars: int = 0
+    titles: int = 0
+    articles: int = 0
 
 
 def _tag(part: Wrapper) -> str:
     return part.label.lstrip("!").partition(".")[0]
 
 
-def _is_template(slot: Wrapper) -> bool:
-    return slot.constant is not None and slot.pages >= _TEMPLATE_PAGES
+def _slot_content(slot: Wrapper) -> _Content:
+    is_template = slot.constant is not None and slot.pages >= _TEMPLATE_PAGES
+    weight = (slot.chars - slot.link_chars) * (_TEMPLATE_WEIGHT if is_template else 1)
+    return _Content(weight, slot.chars, slot.link_chars, 0 if is_template else slot.chars)
 
 
 class _Extractor:
@@ -120,24 +128,21 @@ class _Extractor:
 
     def __init__(self, wrapper: Wrapper):
         self.wrapper = wrapper
-        self.contents: dict[Wrapper, _Content] = {}
-        for part in reversed(list(wrapper.walk())):
-            self.contents[part] = self._content(part)
+        self.contents: WeakKeyDictionary[Wrapper, _Content] = WeakKeyDictionary()
 
     def _content(self, part: Wrapper) -> _Content:
-        if part in self.contents:
-            return self.contents[part]
-        if part.label == TEXT:
-            # Constant text counts a little, for all pages of a host may be copies of one.
-            prose = (part.chars - part.link_chars) * (0.05 if _is_template(part) else 1)
-            return _Content(
-                prose, 0 if _is_template(part) else part.chars, part.chars, False, False
-            )
-        inner = [self._content(child) for child in part.children if not self._is_furniture(child)]
-        prose, varying, chars, titles, articles = map(sum, zip(_Content(0, 0, 0, 0, 0), *inner))
-        has_title = bool(titles or _tag(part) == "h1" and varying)
-        return _Content(
-            prose, varying, chars, has_title, articles or _tag(part) in ("article", "main")
+        if part not in self.contents:
+            self.contents[part] = _slot_content(part) if part.label == TEXT else self._add_up(part)
+        return self.contents[part]
+
+    def _add_up(self, part: Wrapper) -> _Content:
+        inner = (self._content(child) for child in part.children if not self._is_furniture(child))
+        total, tag = _Content(*map(sum, zip(*inner))), _tag(part)
+        is_record = part.repeated and tag not in _PROSE_TAGS
+        return total._replace(
+            weight=total.weight * (_RECORD_WEIGHT if is_record else 1),
+            titles=total.titles + (tag == "h1" and total.varying_chars > 0),
+            articles=total.articles + (tag in ("article", "main") and not part.repeated),
         )
 
     def _is_furniture(self, part: Wrapper) -> bool:
@@ -146,11 +151,12 @@ class _Extractor:
             return False
         if _tag(part) not in ("article", "div", "form", "main", "section"):
             return True
-        is_prose = [_tag(inner) in ("p", "main") for inner in part.walk()]
-        return not (self._content(part).has_title and any(is_prose))
+        tags = {_tag(inner) for inner in part.walk()}
+        is_titled = "p" in tags and "head" not in part.label.lower() and self._content(part).titles
+        return not (is_titled or "main" in tags)
 
     def _weight(self, part: Wrapper) -> float:
-        return self._content(part).prose / part.pages
+        return self._content(part).weight / part.pages
 
     def _children(self, own: Wrapper, known: Wrapper) -> list[tuple[Wrapper, Wrapper]]:
         """A page's parts with the host's. One that the wrapper lacks stands for itself."""
@@ -167,14 +173,14 @@ class _Extractor:
         boxes.sort(key=weights.get, reverse=True)
         total = sum(weights.values())
         for box in boxes:
-            if self._content(box[1]).has_article and weights[box] >= 0.15 * total:
+            if self._content(box[1]).articles and weights[box] >= 0.15 * total:
                 return box
         # What opens with the headline is the article, and so is what has running text of its own.
         is_titled = own.label != "body" and pairs and _tag(pairs[0][0]) == "h1"
         if is_titled or sum(weights[box] for box in boxes) <= 0.9 * total:
             return None
         for box in boxes:
-            if self._content(box[1]).has_title and weights[box] >= 0.5 * weights[boxes[0]]:
+            if self._content(box[1]).titles and weights[box] >= 0.5 * weights[boxes[0]]:
                 return box
         return boxes[0] if weights[boxes[0]] >= 0.6 * total and not boxes[0][1].repeated else None
 
@@ -184,19 +190,19 @@ class _Extractor:
             content = self._content(counterpart)
             is_box = _tag(child) in ("div", "section") or "." in child.label
             is_notice = varies and counterpart.pages > _TEMPLATE_PAGES and not content.varying_chars
-            is_links = content.prose < 0.2 * content.varying_chars and not content.has_title
+            is_links = content.link_chars > 0.8 * content.chars and not content.titles
             if not self._is_furniture(counterpart) and not (is_box and (is_notice or is_links)):
                 yield from self._article_blocks(child, counterpart, varies)
-            elif content.has_title:
+            elif content.titles:
                 yield from self._titles(child, counterpart)
 
     def _titles(self, own: Wrapper, known: Wrapper) -> Iterator[Block]:
         """The page's own headline, which may lie in a header or beside the article."""
         if _tag(own) == "h1":
             yield from (block for part in own.walk() for block in part.blocks)
-        elif not own.label.startswith("!") or "head" in own.label:
+        elif not own.label.startswith("!") or "head" in own.label.lower():
             for child, counterpart in self._children(own, known):
-                if self._content(counterpart).has_title:
+                if self._content(counterpart).titles:
                     yield from self._titles(child, counterpart)
 
     def main_text(self, html: str) -> str:
@@ -207,7 +213,7 @@ class _Extractor:
         content = self._content(path[-1][1])
         blocks = set(self._article_blocks(*path[-1], 2 * content.varying_chars > content.chars))
         # Outside the article, only a second page tells a headline from the name of the site.
-        if not content.has_title and self.wrapper.pages >= _TEMPLATE_PAGES:
+        if not content.titles and self.wrapper.pages >= _TEMPLATE_PAGES:
             blocks.update(self._titles(*path[0]))
         return "\n".join(block.text for block in sorted(blocks, key=attrgetter("number")))
 

@@ -24,7 +24,7 @@ _LAYOUT_LABELS = frozenset("center div table td tr".split())
 _MAX_POSITIONS = 6
 
 
-@dataclass(slots=True, eq=False)
+@dataclass(slots=True, weakref_slot=True, eq=False)
 class Wrapper:
     """An element or a place for text, with what was seen there on the pages that have it.
 

@@ -24,6 +24,9 @@ TEMPLATES = {
     "classes": """<div class="page has-sidebar"><div class="c1">{links}</div><h1>{title}</h1>
         <div class="c2"><div class="text">{body}<div class="c3">{links}</div></div></div>
         <div class="c4"><p>{x}</div><div class="commentList"><p>{long}</div></div>""",
+    "unmarked": """<div class="k1">{links}</div><div class="k2"><div class="k3"><h1>{title}</h1>
+        {body}</div><div class="k4"><h3>Replies</h3><div class="k5"><b>{x}</b><p>{x}</div>
+        <div class="k5"><p>{long}</div></div></div><div class="k6">{x}</div>""",
     "bare": """<div>Welcome to the site</div>{sometimes}<div>{links}</div><div><h1>{title}</h1>
         {body}</div><div><p>{x}</p></div><div>All rights reserved</div>""",
     "table": """<form id="all"><table><tr><td>The Site<tr><td>{links}<td><h1>{title}</h1>{body}
@@ -113,7 +116,7 @@ def test_wrappers_do_not_depend_on_the_order_of_pages_and_serve_new_ones(spark,
     rows = [row[:3] for row in crawl]
     wrappers, reordered = (infer_wrappers(pages(spark, part)) for part in (rows[:99], rows[98::-1]))
     one, other = ({h: wrapper_expression(w) for h, w in rows_of(t)} for t in (wrappers, reordered))
-    assert one == other and len(one) == 5
+    assert one == other and len(one) == len(TEMPLATES) + 1
     found = rows_of(extract_main_text(pages(spark, rows[99:]), wrappers), "page_id", "text")
     assert found == [(n, text) for n, *_, text in crawl[99:]]
 
