@@ -45,7 +45,8 @@ QUALITY_THRESHOLD = 0.7
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the three-line windows that occurred earlier in the corpus."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs).drop("kept_spans")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

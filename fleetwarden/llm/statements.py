@@ -3,7 +3,7 @@
 _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
-# The result of `deduplicated_lines` without the spans.
+# The result of `deduplicated_lines`.
 DEDUPLICATED_LINES_SQL = f"""
 WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS n
