@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.operators.bloom import may_match
-from fleetwarden.operators.keyed import fits_broadcast, lookup_join
+from fleetwarden.operators.keyed import fits_broadcast, lookup_join, planned_bytes
 from fleetwarden.sources.scratch import materialize
 from fleetwarden.tasks import ship_with_tasks
 
@@ -24,6 +24,8 @@ EDGES_IN_MEMORY = 500_000
 # A search that is still going after this many hops starts to take shortcuts.
 PLAIN_HOPS = 16
 
+_EDGE_BYTES = 8
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge and its reverse."""
@@ -111,8 +113,11 @@ def _stars_of_blocks(edges: DataFrame, edges_in_memory: int) -> DataFrame:
             yield _stars(pd.concat(block))
 
     # Unlike a repartition, a rebalance splits the partition of a key with very many edges.
-    together = edges.hint("rebalance", "node").sortWithinPartitions("node")
-    return together.mapInPandas(solve_partition, "node string, root string")
+    fits_one_block = planned_bytes(edges) <= _EDGE_BYTES * edges_in_memory
+    together = edges.coalesce(1) if fits_one_block else edges.hint("rebalance", "node")
+    return together.sortWithinPartitions("node").mapInPandas(
+        solve_partition, "node string, root string"
+    )
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
