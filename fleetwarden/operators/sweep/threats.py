@@ -29,14 +29,17 @@ MAX_CONFIG_BYTES = 8000
 PATCHED_VERSION = "2.6.9.1"
 ATTACK_START = datetime(2026, 4, 6, tzinfo=UTC)
 
+# The plugin names of a list up to this long become literals, which spares a join.
+_FEW_RULES = 200
+
 
 @dataclass(frozen=True)
 class Threats:
     """Plugin folder names, code signatures and attacker domains: any number, all in exact case.
 
-    The names are joined as a table, and may be given as one with the column `slug`. Signatures and
-    domains are compiled into the scan of the inventory, so that file contents are judged where they
-    are read and never joined or shuffled.
+    The names may be a table with the column `slug`, which is then joined. Signatures and domains
+    are compiled into the scan of the inventory, so that file contents are judged where they are
+    read and never joined or shuffled.
     """
 
     slugs: tuple[str, ...] | DataFrame = ()
@@ -46,39 +49,38 @@ class Threats:
     @classmethod
     def from_table(cls, threat_list: DataFrame) -> "Threats":
         """Load a table of `kind` and `pattern`."""
-        kind = F.col("kind")
-        rules = threat_list.where(kind != "slug").select("kind", "pattern").collect()
+        listed, is_slug = threat_list.select("kind", "pattern"), F.col("kind") == "slug"
+        rules = listed.take(_FEW_RULES + 1)
 
-        def patterns(wanted: str) -> tuple[str, ...]:
-            return tuple(sorted({rule.pattern for rule in rules if rule.kind == wanted}))
+        def patterns(kind: str) -> tuple[str, ...]:
+            return tuple(sorted({rule.pattern for rule in rules if rule.kind == kind}))
 
-        slugs = threat_list.where(kind == "slug").select(F.col("pattern").alias("slug"))
+        slugs = patterns("slug")
+        if len(rules) > _FEW_RULES:
+            slugs = listed.where(is_slug).select(F.col("pattern").alias("slug"))
+            rules = listed.where(~is_slug).collect()
         return cls(slugs, patterns("signature"), patterns("c2_domain"))
 
     def without_other_plugins(self, entries: DataFrame) -> DataFrame:
         """Keep the entries whose `slug` is listed, and those that have none."""
-        no_slug = entries.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("listed"))
-        slugs = self.slugs
-        if not isinstance(slugs, DataFrame):
-            slugs = no_slug.select(F.explode(_constant(slugs, "array<string>")))
-        keyed, listed = entries.withColumn("listed", F.nvl("slug", F.lit(""))), no_slug.union(slugs)
-        on, spread_by = ["listed"], ["server", "path"]
-        kept = lookup_join(keyed, listed, on, "left_semi", spread_by=spread_by, salts=MANY_SALTS)
-        return kept.drop("listed")
+        slug = F.col("slug")
+        if not isinstance(self.slugs, DataFrame):
+            return entries.where(slug.isNull() | slug.isin(*self.slugs))
+        listed = self.slugs.selectExpr("slug as name", "true as is_listed").distinct()
+        # Most entries have no slug, and by their paths they spread over all tasks.
+        named = entries.withColumn("name", F.coalesce(slug, "path"))
+        joined = lookup_join(named, listed, ["name"], "left", spread_by=["path"], salts=MANY_SALTS)
+        return joined.where(slug.isNull() | F.col("is_listed")).select(*entries.columns)
 
     def signatures_in(self, text: str) -> Column:
         """The signatures that occur in a text column. One search rules out most texts."""
         rules = [{"text": each, "pattern": signature_pattern(each)} for each in self.signatures]
-        rules = _constant(rules, "array<struct<text: string, pattern: string>>")
+        # As JSON the list is one literal, where `lit` would build an expression for each element.
+        rules = F.from_json(F.lit(json.dumps(rules)), "array<struct<text string, pattern string>>")
         found = F.filter(rules, lambda rule: F.rlike(text, rule["pattern"]))["text"]
         return F.when(matches(text, pattern_for_any(self.signatures, signature_pattern)), found)
 
 
-def _constant(values: list | tuple, data_type: str) -> Column:
-    """A list as one literal, where `lit` would build an expression for each element."""
-    return F.from_json(F.lit(json.dumps(values)), data_type)
-
-
 def signature_pattern(signature: str) -> str:
     """A signature as a regular expression: a dot is any character of a line, the rest literal."""
     return r"[^\n]".join(map(re.escape, signature.split(".")))
