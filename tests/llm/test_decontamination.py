@@ -26,7 +26,7 @@ def textbook_score(item, passage):
     return scores.max()
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(WORDS, WORDS)
 def test_the_alignment_has_the_best_score_and_its_span_earns_it(item, passage):
     score, start, end = align(np.array(item), np.array(passage))

@@ -74,7 +74,7 @@ def test_mismatches_become_slots_options_and_repeats():
     )
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(["div", "pre", "h2", "ul"]), max_size=8), min_size=1))
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from(layouts):
     expression = inferred(*("".join(f"<{tag}></{tag}>" for tag in tags) for tags in layouts))

@@ -42,7 +42,7 @@ def ids_of():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
 def test_cutting_at_words_changes_no_id(encoder_and_tokenizer, texts):
     encoder, tokenizer = encoder_and_tokenizer

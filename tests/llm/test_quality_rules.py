@@ -21,7 +21,7 @@ from tests.support import rows_of
 WITH_LANGUAGE = "doc_id long, text string, lang string"
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.integers(0, 2**63 - 1)))
 def test_packed_numbers_come_back(values):
     assert unpack(pack(np.array(values, np.int64))).tolist() == values

@@ -23,7 +23,7 @@ def cost_of(words):
     return sum(min(COSTS.get(word, math.inf), 10 + 2.5 * len(word)) for word in words)
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.text("abc", min_size=1, max_size=9))
 def test_no_split_is_likelier_than_the_one_found(name):
     cuts = (chosen for n in range(len(name)) for chosen in combinations(range(1, len(name)), n))

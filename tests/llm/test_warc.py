@@ -84,7 +84,7 @@ def test_no_rows(spark, tmp_path):
     ).collect() == []
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text("abc", max_size=2))))
 def test_the_loser_tree_merges_any_number_of_runs(runs):
     assert list(merge_runs([iter(sorted(run)) for run in runs])) == sorted(sum(runs, []))

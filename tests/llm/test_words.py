@@ -19,7 +19,7 @@ def numbered(values):
     return [numbers.setdefault(value, len(numbers)) for value in values]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(TEXTS, st.integers(1, 5), st.booleans())
 def test_equal_ngrams_and_only_they_have_equal_hashes(texts, n, short_texts):
     words = split_words(pa.array(["skipped", *texts])[1:])
