@@ -52,8 +52,10 @@ class ChunkedOrder:
             .groupBy(*self.key)
             .agg(F.sort_array(F.collect_list(place)).alias("_starts"))
         )
+        most = starts.select(F.max(F.size("_starts"))).first()[0]
+        if not most:
+            return rows
         starts = materialize(starts, "chunk-starts")
-        most = starts.select(F.max(F.size("_starts"))).first()[0] or 0
         cut = lookup_join(rows, starts, self.key, "left", spread_by=self.order, salts=MANY_SALTS)
         # A binary search for the number of starts up to the row, one bit at a time.
         for bit in reversed(range(most.bit_length())):
@@ -62,7 +64,7 @@ class ChunkedOrder:
             cut = cut.withColumn(
                 self.chunk, F.when(is_passed, further).otherwise(F.col(self.chunk))
             )
-        return cut.select(*rows.columns) if most else rows
+        return cut.select(*rows.columns)
 
     def running(
         self, rows: DataFrame, name: str, how: str, value: Column, *, backwards: bool = False

@@ -1,7 +1,9 @@
 """What the plans read and shuffle, and how they spread a key that holds a third of all rows."""
 
 import re
+from functools import partialmethod
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +11,16 @@ from pyspark.sql import functions as F
 from fleetwarden.operators.audit.requests import captures_near
 from fleetwarden.operators.bloom import tell_apart
 from fleetwarden.operators.keyed import lookup_join
-from fleetwarden.operators.monitor.polls import TIMELINE
+from fleetwarden.operators.monitor.history import disabled_periods
+from fleetwarden.operators.monitor.polls import TIMELINE, setting_transitions
+from fleetwarden.operators.ordered import ChunkedOrder
 from fleetwarden.operators.sweep.classifier import train_model
 from fleetwarden.plans.exports import ExportStore
 from fleetwarden.queries.catalog import all_queries
 from fleetwarden.sources.scratch import materialize
 from fleetwarden.sources.server_files import write_server_files
-from tests.support import measuring, rows_of, settings
+from tests.awkward_fleet import awkward_polls
+from tests.support import frame, measuring, rows_of, settings
 
 # A kilobyte that does not compress.
 NOISE = "array_join(transform(sequence(1, 16), n -> sha2(id || '-' || n, 256)), '')"
@@ -91,6 +96,14 @@ def test_a_hot_domain_is_ordered_by_many_tasks(crowded, millis):
     assert rows_of(numbered.where("domain = -1"), "seq", "n") == expected
 
 
+@pytest.mark.parametrize("operator", [setting_transitions, disabled_periods])
+def test_tiny_chunks_give_the_rows_of_whole_histories(spark, monkeypatch, operator):
+    polls = frame(spark, "setting_polls", awkward_polls(Random(1)))
+    whole = rows_of(operator(polls))
+    monkeypatch.setattr(ChunkedOrder, "cut", partialmethod(ChunkedOrder.cut, rows_per_chunk=4))
+    assert rows_of(operator(polls)) == whole != []
+
+
 def test_a_long_report_is_sorted_in_parts_and_comes_out_in_order(spark, tmp_path):
     lines = spark.range(5000).selectExpr("if(id > 0, 'a', 'b') server", "-id n", "string(id) line")
     write_server_files(lines, f"{tmp_path}/out", ["n"], lines_per_part=100)
