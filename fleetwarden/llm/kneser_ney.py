@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import Columns, map_batches, rows_of, small_batches, with_text_last
-from fleetwarden.llm.words import GOLDEN, offsets_of, split_words
+from fleetwarden.llm.words import GOLDEN, group_sums, offsets_of, split_words
 from fleetwarden.sources.scratch import materialize
 
 SLOT_BITS = 18
@@ -168,6 +168,15 @@ class Smoothing:
         costs = np.rint(-_COST_UNITS * np.log(self.probabilities(keys, counts)))
         return np.bincount(owners, costs, n).astype(np.int64)
 
+    def backoff_perplexities(self, texts: pa.Array) -> pa.Array:
+        """Each text's perplexity under the lower order alone; null if it has no word.
+
+        That order counts distinct contexts, so copies of a text in the corpus do not change it.
+        """
+        slots, counts = self.space.slots(texts)
+        nats = group_sums(-np.log(self.unigrams[slots]), counts)
+        return pa.array(np.exp(nats / np.maximum(counts, 1)), mask=counts == 0)
+
 
 @dataclass(frozen=True)
 class BigramModel:

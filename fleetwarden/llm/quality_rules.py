@@ -6,11 +6,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import Columns, map_texts
-from fleetwarden.llm.kneser_ney import BigramModel, fit_bigram_model, perplexities
+from fleetwarden.llm.kneser_ney import BigramModel, Smoothing, fit_bigram_model, perplexities
 from fleetwarden.llm.words import (
     GOLDEN,
     group_sums,
@@ -26,6 +26,12 @@ from fleetwarden.sources.scratch import materialize
 SYMBOLS = b"#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+_MEASURES_SCHEMA = ", ".join(f"{name} long" for name in MEASURES)
+# The names of each perplexity and its bands: under the whole model, and under its lower order.
+_WHOLE = "perplexity", "lower_band", "upper_band"
+_BACKOFF = "backoff_perplexity", "backoff_lower_band", "backoff_upper_band"
+# One quartile lies at most this many times as far from the median as the other.
+_MOST_SKEW = 2
 _REPEAT_WORDS = 3
 # Small enough for the hash table of a batch's windows to stay in the processor's cache.
 _BATCH_BYTES = 1 << 18
@@ -39,13 +45,18 @@ class QualityRules:
     log perplexity must lie within `spreads` interquartile ranges of its language's quartiles.
     Unlike a fixed percentile, this rejects nothing in a corpus without outliers. The band always
     takes in `least_ratio` times the median and that fraction of it, which protects a language of
-    few texts.
+    few texts. Its perplexity under the model's lower order has bands of the same kind.
+
+    The model knows a text with many copies by heart, which its lower order does not. With
+    `spare_copies`, a text that is too predictable only for the whole model is therefore kept.
+    Otherwise it would be lost with all its copies, before deduplication could keep one of them.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     spreads: float = 2.0
     least_ratio: float = 2.0
+    spare_copies: bool = True
 
 
 def _measure(texts: pa.Array) -> Columns:
@@ -79,22 +90,41 @@ def text_measures(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFra
     - `n_dup_lines`, the lines that have a word and equal an earlier line;
     - `n_repeat_words`, the words in any window of three that the text has more than once.
     """
-    schema = ", ".join(f"{name} long" for name in MEASURES)
-    return map_texts(docs, _measure, schema, keep, batch_bytes=_BATCH_BYTES)
+    return map_texts(docs, _measure, _MEASURES_SCHEMA, keep, batch_bytes=_BATCH_BYTES)
 
 
-def perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The `lower_band` and `upper_band` of each `lang`, from every row's `perplexity`."""
+def _measures_and_backoff(docs: DataFrame, smoothing: Smoothing) -> DataFrame:
+    def measure(texts: pa.Array) -> Columns:
+        return [*_measure(texts), smoothing.backoff_perplexities(texts)]
+
+    schema = f"{_MEASURES_SCHEMA}, backoff_perplexity double"
+    return map_texts(docs, measure, schema, ["doc_id", "lang"], batch_bytes=_BATCH_BYTES)
+
+
+def _bands(rules: QualityRules, perplexity: str, lower: str, upper: str) -> list[Column]:
     # Rounded, a language's values fit a small histogram, from which the quartiles are exact.
-    quartiles = F.percentile(F.round(F.log("perplexity"), 3), [0.25, 0.5, 0.75])
-    languages = scored.groupBy("lang").agg(quartiles.alias("quartiles"))
-    low, median, high = (F.col("quartiles")[number] for number in range(3))
+    quartiles = F.percentile(F.round(F.log(perplexity), 3), [0.25, 0.5, 0.75])
+    low, median, high = (quartiles[number] for number in range(3))
+    # A large group of copies may hold a whole quartile, so neither counts as far beyond the other.
+    reach = _MOST_SKEW * F.least(median - low, high - median)
+    low, high = F.greatest(low, median - reach), F.least(high, median + reach)
     margin, least = rules.spreads * (high - low), F.log(F.lit(rules.least_ratio))
-    return languages.select(
-        "lang",
-        F.exp(F.least(low - margin, median - least)).alias("lower_band"),
-        F.exp(F.greatest(high + margin, median + least)).alias("upper_band"),
-    )
+    return [
+        F.exp(F.least(low - margin, median - least)).alias(lower),
+        F.exp(F.greatest(high + margin, median + least)).alias(upper),
+    ]
+
+
+def perplexity_bands(scored: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The bands of each `lang`, from every row's `perplexity` and `backoff_perplexity`."""
+    return scored.groupBy("lang").agg(*_bands(rules, *_WHOLE), *_bands(rules, *_BACKOFF))
+
+
+def _is_in_bands(rules: QualityRules) -> Column:
+    perplexity, lower, upper = map(F.col, _WHOLE)
+    backoff, *backoff_bands = map(F.col, _BACKOFF)
+    is_usual = perplexity <= upper if rules.spare_copies else perplexity.between(lower, upper)
+    return (is_usual & backoff.between(*backoff_bands)).eqNullSafe(True)
 
 
 def apply_quality_rules(
@@ -102,18 +132,19 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Give each row of `doc_id`, `text` and `lang` its MEASURES, `base_failed` and `kept`.
 
-    Its `perplexity` and its language's `lower_band` and `upper_band` follow. The bands come from
-    all documents that pass the base rules, and a perplexity right on a band is kept. The model is
-    fitted on these documents unless one is given. A text with very many copies then falls below the
-    lower band, so remove copies first if one of them should stay.
+    Its `perplexity` and its language's `lower_band` and `upper_band` follow, and then the same
+    three for the model's lower order, with `backoff_` before their names. The bands come from all
+    documents that pass the base rules, and a perplexity right on a band is kept. The model is
+    fitted on these documents unless one is given.
 
     A null text has no words and no perplexity, and fails. Documents without `lang` form a language
-    of their own. Rows that share an id, or have none, share the perplexity of their texts together.
+    of their own. Rows that share an id, or have none, share the `perplexity` of their texts
+    together.
     """
     model = model or fit_bigram_model(docs)
     n_words = F.col("n_words")
     repeats_too_much = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    measured = text_measures(docs, ["doc_id", "lang"]).withColumns(
+    measured = _measures_and_backoff(docs, model.smoothing).withColumns(
         {"base_failed": (n_words < rules.min_words) | repeats_too_much, "id": F.struct("doc_id")}
     )
     # In a struct, a null equals a null.
@@ -121,11 +152,8 @@ def apply_quality_rules(
     scored = materialize(measured.join(scores, "id").drop("id"), "perplexities")
     language = F.struct("lang").alias("language")
     bands = perplexity_bands(scored.where("NOT base_failed"), rules)
-    bands = materialize(bands.select(language, "lower_band", "upper_band"), "bands")
+    bands = materialize(bands.select(language, "*").drop("lang"), "bands")
     rows = scored.select("*", language)
     rows = lookup_join(rows, bands, ["language"], "left", spread_by=["doc_id"], salts=MANY_SALTS)
-    in_band = F.col("perplexity").between(F.col("lower_band"), F.col("upper_band"))
-    kept = (~F.col("base_failed") & in_band.eqNullSafe(True)).alias("kept")
-    return rows.select(
-        "doc_id", *MEASURES, "base_failed", kept, "perplexity", "lower_band", "upper_band"
-    )
+    kept = (~F.col("base_failed") & _is_in_bands(rules)).alias("kept")
+    return rows.select("doc_id", *MEASURES, "base_failed", kept, *_WHOLE, *_BACKOFF)

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetwarden.llm.kneser_ney import fit_bigram_model, pack, perplexities, unpack
-from fleetwarden.llm.quality_rules import apply_quality_rules, text_measures
+from fleetwarden.llm.quality_rules import QualityRules, apply_quality_rules, text_measures
 from fleetwarden.llm.queries import quality_verdicts
 from fleetwarden.llm.statements import TEXT_MEASURES_SQL
 from fleetwarden.llm.tables import read_table
@@ -91,7 +91,8 @@ def test_measures_worked_out_by_hand(spark):
     assert [row[1:] for row in found] == list(cases.values())
 
 
-def test_each_language_has_its_own_bands(spark):
+@pytest.mark.parametrize("spare_copies", [False, True])
+def test_each_language_has_its_own_bands(spark, spare_copies):
     rng = Random(2)
 
     def gibberish():
@@ -101,15 +102,30 @@ def test_each_language_has_its_own_bands(spark):
     cases = [(prose(rng, 80), "en", True) for _ in range(120)]
     cases += [(gibberish(), None, True) for _ in range(10)]
     cases += [(gibberish(), "en", False), (prose(rng, 50, "ru"), "ru", True)]
-    cases += [(notice, "en", False)] * 20
+    cases += [(notice, "en", spare_copies)] * 20
     cases += [(prose(rng, 49), "en", False), ("a b " * 40, "xx", False), (None, None, False)]
     rows = [(n, text, lang) for n, (text, lang, _) in enumerate(cases)]
     docs = table(spark, WITH_LANGUAGE, [*rows, rows[0], (None, prose(rng, 80), "en")])
-    no_id, twice, *found = rows_of(apply_quality_rules(docs), "doc_id", "kept", "perplexity")
+    verdicts = apply_quality_rules(docs, QualityRules(spare_copies=spare_copies))
+    no_id, twice, *found = rows_of(verdicts, "doc_id", "kept", "perplexity")
     assert [kept for _, kept, _ in found] == [kept for *_, kept in cases]
     assert no_id[:2] == (None, True) and twice == found[0] and found[-1][2] is None
 
 
+def test_copies_neither_condemn_a_good_text_nor_save_a_bad_one(spark):
+    rng = Random(3)
+    article, menu = prose(rng, 300), " | ".join(prose(rng, 150).split())
+    noise = " ".join(f"{rng.getrandbits(40):x}" for _ in range(300))
+    good = [prose(rng, 300) for _ in range(40)] + [f"{article} {n}" for n in range(10)]
+    texts = [*good, menu, *[noise] * 6]
+    docs = table(spark, WITH_LANGUAGE, [(n, text, "en") for n, text in enumerate(texts)])
+    verdicts = apply_quality_rules(docs).orderBy("doc_id").collect()
+    assert [row.kept for row in verdicts] == [text in good for text in texts]
+    copy, listing = verdicts[len(good) - 1 : len(good) + 1]
+    assert copy.perplexity < copy.lower_band
+    assert listing.backoff_perplexity < listing.backoff_lower_band and not listing.base_failed
+
+
 def test_no_rows(spark):
     assert apply_quality_rules(table(spark, WITH_LANGUAGE, [])).collect() == []
 
@@ -121,4 +137,4 @@ def test_the_query_agrees_with_sql_and_mostly_with_the_labels(spark, sample_dir)
         read_table(spark, sample_dir, "labels"), "doc_id"
     )
     kept_share = labelled.toPandas().groupby("quality").kept.mean()
-    assert kept_share[1] > 0.9 and kept_share[0] < 0.6
+    assert kept_share[1] > 0.97 and kept_share[0] < 0.1
