@@ -9,7 +9,9 @@ candidates. The pairs of a bucket are never listed, for a bucket may hold a thir
    visits a block of the largest. This joins the blocks of a large family at linear cost.
 3. Whatever is still outside a bucket's largest component visits every block of that bucket.
 
-After that, any two nodes of a bucket were either compared or are connected anyway.
+Before steps 2 and 3, a crowded bucket loses the nodes that provably have no link left in it, and a
+block with many visitors is copied to several tasks. In the end any two nodes of a bucket were
+compared, or are connected anyway, or cannot be near copies.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import Columns, map_batches, map_texts, rows_of
+from fleetwarden.llm.crowded_buckets import without_near_misses
 from fleetwarden.llm.minhash import PROFILE, SIGNATURE, Similarity
 from fleetwarden.llm.tables import document_key
 from fleetwarden.llm.words import offsets_of
@@ -34,6 +37,8 @@ from fleetwarden.sources.scratch import materialize
 # About the most shingles in a block. A node counts as at least _LEAST_WEIGHT of them.
 BLOCK_SHINGLES = 1_000_000
 _LEAST_WEIGHT = 1000
+# Counting shingles is cheaper than visiting once a bucket's strays would fill this much of a block.
+_CROWDED_SHARE = 0.5
 # Small enough for a batch's shingles to stay in the processor's cache through all permutations.
 _BATCH_BYTES = 1 << 19
 
@@ -159,12 +164,16 @@ def _profiles(keyed: DataFrame, candidates: DataFrame, similarity: Similarity) -
 
 
 def _unsettled_buckets(seats: DataFrame) -> DataFrame:
-    """Each `bucket` that spans several components and blocks, with its `main` component."""
+    """Each `bucket` that spans several components and blocks.
+
+    Its `main` component is the largest, and `n_strays` of its nodes lie outside that.
+    """
     parties = seats.groupBy("bucket", "component").agg(
         F.count("*").alias("n"), F.min("block").alias("block"), F.max("block").alias("last_block")
     )
     buckets = parties.groupBy("bucket").agg(
         F.max(F.struct("n", "component", "block")).alias("main"),
+        (F.sum("n") - F.max("n")).alias("n_strays"),
         ((F.count("*") > 1) & (F.min("block") != F.max("last_block"))).alias("unsettled"),
     )
     return materialize(buckets.where("unsettled").drop("unsettled"), "unsettled-buckets")
@@ -192,16 +201,26 @@ def _remaining_visits(seats: DataFrame, unsettled: DataFrame) -> DataFrame:
     return visits.where("block != own_block").select("node", "block")
 
 
-def _merged_by(
-    visits: DataFrame, members: DataFrame, profiles: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """What each `component` is `merged` into once these nodes are compared with these blocks."""
-    visits = visits.distinct()
-    hosts = members.join(visits.select("block").distinct(), "block", "left_semi")
-    present = visits.withColumn("visiting", F.lit(True)).unionByName(
-        hosts.select("node", "block", F.lit(False).alias("visiting"))
+def _meetings(visits: DataFrame, members: DataFrame, block_nodes: int) -> DataFrame:
+    """The visitors and the residents of each visited `block`, with their components.
+
+    A block is there once, under a new number, for about every `block_nodes` of its visitors.
+    """
+    visits = materialize(visits.distinct(), "visits")
+    n_copies = F.ceil(F.count("*") / block_nodes).alias("n_copies")
+    visited = materialize(visits.groupBy("block").agg(n_copies), "visited-blocks")
+    guests = lookup_join(visits, visited, ["block"], spread_by=["node"]).select(
+        "node", "block", F.lit(True).alias("visiting"), F.pmod(F.xxhash64("node"), "n_copies")
     )
-    present = materialize(present.join(members.select("node", "component"), "node"), "present")
+    copies = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
+    hosts = members.join(visited, "block").select("node", "block", F.lit(False), copies)
+    present = guests.union(hosts).toDF("node", "block", "visiting", "copy")
+    present = present.select("node", F.xxhash64("block", "copy").alias("block"), "visiting")
+    return materialize(present.join(members.select("node", "component"), "node"), "present")
+
+
+def _merged_by(present: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """What each `component` is `merged` into once the visitors are compared with their blocks."""
     present = present.join(profiles.drop("block").where(may_match(present, ["node"])), "node")
     edges = materialize(_merges(present, similarity, among_residents=False), "merges")
     merged = edges if edges.isEmpty() else materialize(connected_components(edges), "merged")
@@ -213,15 +232,22 @@ def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")
 
 
-def _across_blocks(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _across_blocks(
+    members: DataFrame, profiles: DataFrame, similarity: Similarity, block_nodes: int
+) -> DataFrame:
     """The members with their final components. A *seat* is a member's place in one bucket."""
     seats = members.select("node", "block", "component", F.explode("buckets").alias("bucket"))
     for plan_visits in (_scouting_visits, _remaining_visits):
         seats = materialize(seats, "seats")
         unsettled = _unsettled_buckets(seats)
+        crowded = unsettled.where(F.col("n_strays") > block_nodes * _CROWDED_SHARE)
+        if not crowded.isEmpty():
+            seats = without_near_misses(seats, crowded, profiles, similarity.percent)
+            unsettled = _unsettled_buckets(seats)
         if unsettled.isEmpty():
             break
-        merged = _merged_by(plan_visits(seats, unsettled), members, profiles, similarity)
+        present = _meetings(plan_visits(seats, unsettled.drop("n_strays")), members, block_nodes)
+        merged = _merged_by(present, profiles, similarity)
         members, seats = _relabelled(members, merged), _relabelled(seats, merged)
     return members
 
@@ -262,7 +288,7 @@ def near_duplicate_groups(
     members = candidates.join(_merges(residents, similarity, among_residents=True), "node", "left")
     members = members.withColumn("component", F.coalesce("neighbor", "node"))
     members = materialize(members.drop("doc", "neighbor"), "members")
-    members = _across_blocks(members, profiles, similarity)
+    members = _across_blocks(members, profiles, similarity, max(block_shingles // _LEAST_WEIGHT, 1))
 
     rows = lookup_join(signed, _least_ids(with_words, members), ["node"], "left", spread_by=["doc"])
     component_id = F.coalesce("component_id", "doc.doc_id")

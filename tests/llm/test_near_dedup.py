@@ -1,5 +1,6 @@
 """Near-duplicate groups against comparing all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetwarden.llm import near_dedup
 from fleetwarden.llm.minhash import Similarity
 from fleetwarden.llm.near_dedup import near_duplicate_groups
 from fleetwarden.llm.queries import near_duplicates
@@ -62,6 +64,41 @@ def test_families_that_span_many_blocks_lose_no_link(spark):
     assert rows_of(groups, *COLUMNS) == brute_force(rows, 2)
 
 
+@pytest.fixture
+def visitors(monkeypatch):
+    """Fills with the number of visitors of each block in each pass."""
+    counts, merged_by = [], near_dedup._merged_by
+
+    def counting(present, *others):
+        counts.extend(Counter(rows_of(present.where("visiting"), "block")).values())
+        return merged_by(present, *others)
+
+    monkeypatch.setattr(near_dedup, "_merged_by", counting)
+    return counts
+
+
+def filled_in(template, number, n_words):
+    return f"{template} {numbers(1000 * number, 1000 * number + n_words)}"
+
+
+def test_a_crowd_of_near_misses_is_not_compared(spark, visitors):
+    rows = [(n, filled_in(numbers(0, 81), n, 11)) for n in range(1, 400)]
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(2), block_shingles=4000)
+    assert rows_of(groups, *COLUMNS) == [(n, 91, n, True) for n, _ in rows]
+    assert visitors == []
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_links_at_the_threshold_are_found_in_a_crowd_and_no_block_is_overrun(spark, visitors):
+    # With 10 words of their own, two texts have a similarity of exactly 80%.
+    texts = [filled_in(numbers(0, 81), n, 10 + n % 3) for n in range(1, 300)]
+    texts += [f"{texts[1]} {ending}" for ending in range(20)]
+    rows = list(enumerate(texts))
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(2), block_shingles=4000)
+    assert rows_of(groups, *COLUMNS) == brute_force(rows, 2)
+    assert 0 < max(visitors) <= 16
+
+
 def test_long_and_short_texts_repeated_rows_and_null_ids(spark):
     rng = Random(2)
     long, other = prose(rng, 100_000), prose(rng, 60)
