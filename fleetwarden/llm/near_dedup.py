@@ -37,7 +37,7 @@ from fleetwarden.sources.scratch import materialize
 # About the most shingles in a block. A node counts as at least _LEAST_WEIGHT of them.
 BLOCK_SHINGLES = 1_000_000
 _LEAST_WEIGHT = 1000
-# Counting shingles is cheaper than visiting once a bucket's strays would fill this much of a block.
+# Counting shingles is cheaper than visiting once a bucket's guests would fill this much of a block.
 _CROWDED_SHARE = 0.5
 # Small enough for a batch's shingles to stay in the processor's cache through all permutations.
 _BATCH_BYTES = 1 << 19
@@ -166,13 +166,14 @@ def _profiles(keyed: DataFrame, candidates: DataFrame, similarity: Similarity) -
 def _unsettled_buckets(seats: DataFrame) -> DataFrame:
     """Each `bucket` that spans several components and blocks.
 
-    Its `main` component is the largest, and `n_strays` of its nodes lie outside that.
+    Its `main` component is the largest. There are `n_scouts` others, with `n_strays` nodes in all.
     """
     parties = seats.groupBy("bucket", "component").agg(
         F.count("*").alias("n"), F.min("block").alias("block"), F.max("block").alias("last_block")
     )
     buckets = parties.groupBy("bucket").agg(
         F.max(F.struct("n", "component", "block")).alias("main"),
+        (F.count("*") - 1).alias("n_scouts"),
         (F.sum("n") - F.max("n")).alias("n_strays"),
         ((F.count("*") > 1) & (F.min("block") != F.max("last_block"))).alias("unsettled"),
     )
@@ -237,17 +238,17 @@ def _across_blocks(
 ) -> DataFrame:
     """The members with their final components. A *seat* is a member's place in one bucket."""
     seats = members.select("node", "block", "component", F.explode("buckets").alias("bucket"))
-    for plan_visits in (_scouting_visits, _remaining_visits):
+    for plan_visits, n_guests in (_scouting_visits, "n_scouts"), (_remaining_visits, "n_strays"):
         seats = materialize(seats, "seats")
         unsettled = _unsettled_buckets(seats)
-        crowded = unsettled.where(F.col("n_strays") > block_nodes * _CROWDED_SHARE)
+        crowded = unsettled.where(F.col(n_guests) > block_nodes * _CROWDED_SHARE)
         if not crowded.isEmpty():
             seats = without_near_misses(seats, crowded, profiles, similarity.percent)
             unsettled = _unsettled_buckets(seats)
         if unsettled.isEmpty():
             break
-        present = _meetings(plan_visits(seats, unsettled.drop("n_strays")), members, block_nodes)
-        merged = _merged_by(present, profiles, similarity)
+        visits = plan_visits(seats, unsettled.select("bucket", "main"))
+        merged = _merged_by(_meetings(visits, members, block_nodes), profiles, similarity)
         members, seats = _relabelled(members, merged), _relabelled(seats, merged)
     return members
 
