@@ -35,7 +35,7 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Hand freed memory back to the system. An idle worker would hold on to its peak for good."""
     pa.default_memory_pool().release_unused()
     if trim_heap := getattr(ctypes.pythonapi, "malloc_trim", None):
@@ -51,7 +51,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(_typed(columns, fields), names=fields.names)
-        _release_memory()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -106,7 +106,7 @@ def expand_texts(
             kept = kept if owners is None else [values.take(owners) for values in kept]
             yield pa.record_batch(kept + _typed(columns, fields), names=output.names)
             pa.default_memory_pool().release_unused()
-        _release_memory()
+        release_memory()
 
     return given.mapInArrow(run, output).toDF(*keep, *fields.names)
 

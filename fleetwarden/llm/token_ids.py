@@ -5,17 +5,19 @@ import json
 import re
 import string
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fleetwarden.llm.words import from_raw_bytes, raw_bytes
+from fleetwarden.llm.batches import release_memory
+from fleetwarden.llm.words import Words, from_raw_bytes, raw_bytes
 
-# A task remembers the ids of this many parts of texts, each of at most this many bytes.
+# A task remembers the ids of about this many parts of texts, each of at most this many bytes.
 _CACHED_PARTS, _LONGEST_CACHED = 600_000, 40
 # Beyond ASCII, the UTF-8 of every white-space character starts with one of these bytes.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -28,6 +30,10 @@ def _packed(ids: list[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+def _map_bytes(convert: Callable[[bytes], bytes], values: pa.Array) -> pa.Array:
+    return pa.array(list(map(convert, values.to_numpy(zero_copy_only=False))), pa.large_binary())
+
+
 def _byte_class(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
@@ -37,28 +43,58 @@ _IS_LETTER = _byte_class(string.ascii_letters.encode())
 _STARTS_WORD = _byte_class(range(0x21, 0x100)) & ~_byte_class(_SPACE_LEADS + b"<")
 
 
-class _Parts(dict):
-    """The packed ids of parts of texts, computed when first asked for."""
+class _Parts:
+    """The packed ids of parts of texts, computed when first asked for.
+
+    They are remembered in flat arrays, found through their sorted hashes and compared in full. A
+    dictionary would take three times the space.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merge = self.tokenizer.model.tokenize
-
-    def of_text(self, text: bytes) -> bytes:
+        self._forget()
+        release_memory()
+
+    def _forget(self) -> None:
+        # The empty part stays last, under the greatest hash, so that every search ends at an entry.
+        self.hashes, self.numbers = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+        self.parts = self.ids = pa.array([b""], pa.large_binary())
+
+    def _remember(self, hashes: np.ndarray, parts: pa.Array, ids: pa.Array) -> None:
+        if len(self.parts) >= _CACHED_PARTS:
+            self._forget()
+        chosen = np.flatnonzero(pc.binary_length(parts).to_numpy() <= _LONGEST_CACHED)
+        chosen = chosen[np.argsort(hashes[chosen])]
+        places = np.searchsorted(self.hashes, hashes[chosen])
+        self.hashes = np.insert(self.hashes, places, hashes[chosen])
+        self.numbers = np.insert(self.numbers, places, len(self.parts) + np.arange(len(chosen)))
+        self.parts = pa.concat_arrays([self.parts, parts.take(chosen)])
+        self.ids = pa.concat_arrays([self.ids, ids.take(chosen)])
+
+    def _of_text(self, text: bytes) -> bytes:
         return _packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
-    def __missing__(self, part: bytes) -> bytes:
-        if len(self) >= _CACHED_PARTS:
-            self.clear()
-        if part.decode().removeprefix(" ").isalpha():
-            spelled, _ = codecs.charmap_decode(part, "strict", _SPELLING)
-            ids = _packed([token.id for token in self.merge(spelled)])
-        else:
-            ids = self.of_text(part)
-        if len(part) <= _LONGEST_CACHED:
-            self[part] = ids
+    def _of_part(self, part: bytes) -> bytes:
+        if not part.decode().removeprefix(" ").isalpha():
+            return self._of_text(part)
+        spelled, _ = codecs.charmap_decode(part, "strict", _SPELLING)
+        return _packed([token.id for token in self.merge(spelled)])
+
+    def of_texts(self, texts: pa.Array) -> pa.Array:
+        return _map_bytes(self._of_text, texts)
+
+    def of_parts(self, parts: pa.Array) -> pa.Array:
+        data, offsets = raw_bytes(parts)
+        hashes = Words(data, offsets[:-1], np.diff(offsets), np.array([len(parts)])).hashes()
+        nearest = self.numbers[np.searchsorted(self.hashes, hashes)]
+        is_new = pc.not_equal(self.parts.take(nearest), parts)
+        new = parts.filter(is_new)
+        new_ids = _map_bytes(self._of_part, new)
+        ids = pc.replace_with_mask(self.ids.take(nearest), is_new, new_ids)
+        self._remember(hashes[is_new.to_numpy(zero_copy_only=False)], new, new_ids)
         return ids
 
 
@@ -111,8 +147,6 @@ class Encoder:
         data, offsets = raw_bytes(texts)
         cuts = self._cuts(data, offsets)
         parts = from_raw_bytes(data, cuts).dictionary_encode()
-        ids_of = self._parts.__getitem__ if self._cuts_at_words else self._parts.of_text
-        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = pa.array(list(map(ids_of, distinct)), pa.large_binary())
-        ids, part_offsets = raw_bytes(encoded.take(parts.indices))
+        ids_of = self._parts.of_parts if self._cuts_at_words else self._parts.of_texts
+        ids, part_offsets = raw_bytes(ids_of(parts.dictionary).take(parts.indices))
         return ids.view(np.uint32), np.diff(part_offsets[np.searchsorted(cuts, offsets)]) // 4

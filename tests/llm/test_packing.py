@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from fleetwarden.llm import token_ids
 from fleetwarden.llm.packing import (
     Capacity,
     assemble_sequences,
@@ -21,6 +22,7 @@ from fleetwarden.llm.packing import (
 from fleetwarden.llm.queries import packed_pieces
 from fleetwarden.llm.tables import TRAINING_TOKENIZER, WORD_VOCABULARY, read_table, tokenizer_file
 from fleetwarden.llm.token_ids import Encoder
+from fleetwarden.llm.words import Words
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
@@ -51,6 +53,16 @@ def test_cutting_at_words_changes_no_id(encoder_and_tokenizer, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
 
 
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_remembering_and_forgetting_words_changes_no_id(monkeypatch, ids_of, hashes_collide):
+    monkeypatch.setattr(token_ids, "_CACHED_PARTS", 300)
+    if hashes_collide:
+        monkeypatch.setattr(Words, "hashes", lambda words: words.lengths.astype(np.uint64))
+    rng, encoder = Random(4), Encoder(tokenizer_file(TRAINING_TOKENIZER))
+    for text in [prose(rng, n_words) for n_words in (0, 1, 200, 200, 0, 900, 50)] * 2:
+        assert [*encoder.encode(pa.array([text]))[0], 2] == ids_of(text)
+
+
 @pytest.mark.parametrize("rule", ["residual", "dot"])
 @pytest.mark.parametrize("weights", [(1, 0, 0), (1, 0.5, 2)])
 def test_best_fit_equals_placing_one_piece_at_a_time(rule, weights):
