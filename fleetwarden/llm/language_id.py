@@ -28,6 +28,8 @@ MAX_LANGUAGES = 1000
 _SMOOTHING = 0.01
 # The bytes of words in one lattice, times the languages that are scored on it.
 _LATTICE_SIZE = 1 << 17
+# The bytes of text in one batch, times the languages. Splitting words costs as much as several.
+_BATCH_SIZE = 16 << 20
 # The steps of expectation maximisation that estimate a text's mixture of languages.
 _MIXTURE_STEPS = 4
 
@@ -153,6 +155,6 @@ def identify_languages(
     A text that is null or has no letter gets `und` and 0, as do all texts if the model knows no
     language. A tie goes to the first language by name. Nothing is shuffled.
     """
-    batch_bytes = (16 << 20) // max(len(model.languages), 4)
+    batch_bytes = _BATCH_SIZE // max(len(model.languages), 8)
     schema = "lang_pred string, score double"
     return map_texts(docs, model.predict, schema, keep, batch_bytes=batch_bytes)
