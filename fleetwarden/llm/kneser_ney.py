@@ -1,17 +1,21 @@
 """A word bigram model with modified Kneser-Ney smoothing, counted and applied on a whole corpus.
 
-Words are hashed into a fixed number of *slots*, and a pair of slots is scrambled one to one into a
-*key*. The model is a table of *shards*, each a sorted array of the keys in one range with their
-counts. There are as many shards as the corpus needs, and they stay on the cluster.
+The *key* of a word or a bigram is its 64-bit hash. The model is a table of *shards*, each a sorted
+array of keys with their costs. There are as many shards as the corpus needs, and they stay on the
+cluster, so the vocabulary may have any size.
 
-Only what has a fixed size goes to every task: three numbers per slot, and the commonest bigrams.
-Those are scored where the text is read, which keeps hot bigrams away from the shards. All others
-travel to their shard as compressed sorted arrays, a few bytes each, and texts are never shuffled.
+A key has two costs. For a word they are the negative logs of its probability under the lower order
+and of its back-off weight. A bigram has only the second: what it costs beyond backing off. So the
+cost of a text is a sum over its keys, and each can be looked up on its own.
+
+Only what has a bounded size goes to every task: the commonest keys, and a Bloom filter of the
+bigrams. Those keys are scored where the text is read, which keeps hot ones away from the shards.
+All others travel to their shard as compressed sorted arrays, and texts are never shuffled.
 """
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
@@ -20,28 +24,29 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import Columns, map_batches, rows_of, small_batches, with_text_last
-from fleetwarden.llm.words import GOLDEN, group_sums, offsets_of, split_words
+from fleetwarden.llm.words import GOLDEN, mix, offsets_of, split_words
+from fleetwarden.operators.bloom import bloom_filter, may_hold
 from fleetwarden.sources.scratch import materialize
 
-SLOT_BITS = 18
 # A shard gets the bigrams of about this many bytes of text. To give every shuffle partition one, it
 # may get as little as a 32nd of that.
 SHARD_BYTES = 32 << 20
-COMMON_BIGRAMS = 1 << 19
+COMMON_KEYS = 1 << 19
 
-# Slot 0 is no word's. It stands before the first word of a text.
+# The key that stands before the first word of a text.
 _START = 0
 # Costs are whole numbers of this fraction of a nat, so that they add up alike in any order.
 _COST_UNITS = 1024
 _BATCH_BYTES = 8 << 20
-_FAN_IN = 8
 _NO_ID = -(1 << 63)
-# The rows of a tally. The first five count by a bigram's first word and the sixth by its second.
-_TOTAL, _PRUNED, _KEPT_BY_COUNT, _PREDECESSORS, _COUNT_OF_COUNTS = 0, 1, slice(2, 5), 5, 6
+# The columns of a word's tally. Five count the bigrams that it begins, the sixth those it ends.
+_TOTAL, _PRUNED, _KEPT_BY_COUNT, _PREDECESSORS, _TALLY_WIDTH = 0, 1, slice(2, 5), 5, 6
+# The roles of a key in a text, as bits: which of its two costs the text pays.
+_PREDICTED, _CONTEXT = 1, 2
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -65,58 +70,79 @@ def unpack(packed: bytes) -> np.ndarray:
     return values
 
 
-def _pack_gaps(values: np.ndarray, least: int = 0) -> bytes:
-    return pack(np.diff(values, prepend=least))
+def _pack_gaps(values: np.ndarray) -> bytes:
+    return pack(np.diff(values, prepend=0))
+
+
+def _unpack_gaps(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed))
+
+
+def _pack_signed(values: np.ndarray) -> bytes:
+    return pack(values << 1 ^ values >> 63)
+
+
+def _unpack_signed(packed: bytes) -> np.ndarray:
+    values = unpack(packed)
+    return (values.view(np.uint64) >> 1).view(np.int64) ^ -(values & 1)
+
+
+def _pack_table(keys: np.ndarray, values: np.ndarray) -> tuple[bytes, bytes]:
+    return _pack_gaps(keys), _pack_signed(values.T.ravel())
+
+
+def _unpack_table(keys: bytes, values: bytes, width: int) -> tuple[np.ndarray, np.ndarray]:
+    return _unpack_gaps(keys), _unpack_signed(values).reshape(width, -1).T
+
+
+def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every word, and the number of words per text."""
+    words = split_words(texts)
+    return words.hashes().view(np.int64), words.counts
+
+
+def _before(words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    before = np.roll(words, 1)
+    before[offsets_of(n_words)[:-1][n_words > 0]] = _START
+    return before
 
 
-def _unpack_gaps(packed: bytes, least: int = 0) -> np.ndarray:
-    return np.cumsum(unpack(packed)) + least
+def _bigram_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first.view(np.uint64) * GOLDEN + second.view(np.uint64)).view(np.int64)
+
+
+def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of these shards with the places where it occurs, in order."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    firsts = np.flatnonzero(np.diff(shards[order], prepend=-1)).tolist()
+    for first, last in pairwise([*firsts, len(shards)]):
+        yield int(shards[order[first]]), order[first:last]
 
 
 @dataclass(frozen=True)
 class KeySpace:
-    """How bigrams become keys, and which shard a key belongs to."""
+    """Which shard a word or a bigram belongs to.
+
+    The `frequent` words, of which the start of a text is the first, travel as their number in that
+    list and draw no bigrams to their shard. Which words those are changes no count.
+    """
 
-    slot_bits: int
+    frequent: np.ndarray
     n_shards: int
 
-    @property
-    def n_slots(self) -> int:
-        """The size of the hashed vocabulary."""
-        return 1 << self.slot_bits
-
-    def slots(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The slot of every word, and the number of words per text."""
-        words = split_words(texts)
-        return (words.hashes() % (self.n_slots - 1)).view(np.int64) + 1, words.counts
-
-    def keys(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The key of the bigram that ends at every word, and the number of words per text."""
-        slots, counts = self.slots(texts)
-        before = np.roll(slots, 1)
-        before[offsets_of(counts)[:-1][counts > 0]] = _START
-        return self._times(before << self.slot_bits | slots, 1), counts
-
-    def slot_pairs(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The slots of the first and of the second word of each key."""
-        pairs = self._times(keys, -1)
-        return pairs >> self.slot_bits, pairs & (self.n_slots - 1)
-
-    def least_key(self, shard: int) -> int:
-        """Where a shard's range begins."""
-        return shard * -(-self.n_slots**2 // self.n_shards)
-
-    def by_shard(self, sorted_keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """The shards that have any of these keys, each with its part of them."""
-        shards = sorted_keys // self.least_key(1)
-        firsts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
-        for first, last in pairwise([*firsts, len(shards)]):
-            yield int(shards[first]), slice(first, last)
-
-    def _times(self, values: np.ndarray, power: int) -> np.ndarray:
-        n_keys = self.n_slots**2
-        odd_factor = int(GOLDEN) >> (64 - 2 * self.slot_bits) | 1
-        return (values * pow(odd_factor, power, n_keys)) & (n_keys - 1)
+    def numbers(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A list of the frequent words and then the others sorted, and each word's place in it."""
+        numbers = pd.Index(self.frequent).get_indexer(words)
+        others, places = np.unique(words[numbers < 0], return_inverse=True)
+        numbers[numbers < 0] = len(self.frequent) + places
+        return np.concatenate([self.frequent, others]), numbers
+
+    def bigram_shards(self, words: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """For bigrams of numbered words, the shard of an infrequent word of theirs, or any."""
+        keys = _bigram_keys(words[first], words[second])
+        for numbers in second, first:
+            np.copyto(keys, words[numbers], where=numbers >= len(self.frequent))
+        return keys % self.n_shards
 
 
 def discounts_for(count_of_counts: np.ndarray) -> np.ndarray:
@@ -133,68 +159,66 @@ def discounts_for(count_of_counts: np.ndarray) -> np.ndarray:
     return np.arange(4) / 2
 
 
+def _cost(probabilities: np.ndarray) -> np.ndarray:
+    return np.rint(-_COST_UNITS * np.log(probabilities)).astype(np.int64)
+
+
+def _summary(counts: np.ndarray) -> list[int]:
+    """The sum of the counts, and then how many are 1, 2, 3, 4, and 5 or more."""
+    return [int(counts.sum()), *np.bincount(counts.clip(max=5), minlength=6)[1:].tolist()]
+
+
+def _total_summary(rows: DataFrame) -> np.ndarray:
+    sums = rows.agg(*(F.sum(F.col("summary")[number]) for number in range(6))).first()
+    return np.array([value or 0 for value in sums])
+
+
 @dataclass(frozen=True)
 class Smoothing:
-    """All that it takes, besides a bigram's count, to give its probability."""
+    """All that it takes, besides a bigram's count and its words' tallies, to give their costs."""
 
-    space: KeySpace
     discounts: np.ndarray
-    totals: np.ndarray
-    backoffs: np.ndarray
-    unigrams: np.ndarray
+    lower_discounts: np.ndarray
+    floor: float
+    n_bigrams: int
 
     @classmethod
-    def of(cls, space: KeySpace, tally: np.ndarray) -> "Smoothing":
-        """Work out the discounts and weights from the tally of all bigrams."""
-        discounts = discounts_for(tally[_COUNT_OF_COUNTS])
-        totals = np.maximum(tally[_TOTAL], 1)
-        set_aside = tally[_PRUNED] + discounts[1:] @ tally[_KEPT_BY_COUNT]
-        backoffs = np.where(tally[_TOTAL] > 0, set_aside / totals, 1)
-        # The lower order counts in how many contexts a word occurs, and backs off to all slots.
-        contexts = tally[_PREDECESSORS]
-        taken = discounts_for(np.bincount(contexts.clip(max=5), minlength=5))[contexts.clip(max=3)]
-        mass = contexts - taken + (taken.sum() or 1) / (space.n_slots - 1)
-        mass[_START] = 0
-        return cls(space, discounts, totals, backoffs, mass / mass.sum())
-
-    def probabilities(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """The probability of each bigram's second word after its first."""
-        first, second = self.space.slot_pairs(keys)
-        own = (counts - self.discounts[counts.clip(max=3)]) / self.totals[first]
-        return own + self.backoffs[first] * self.unigrams[second]
-
-    def costs(self, keys: np.ndarray, counts: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
-        """The negative log probability of these bigrams, summed for each of `n` texts."""
-        costs = np.rint(-_COST_UNITS * np.log(self.probabilities(keys, counts)))
-        return np.bincount(owners, costs, n).astype(np.int64)
-
-    def backoff_perplexities(self, texts: pa.Array) -> pa.Array:
-        """Each text's perplexity under the lower order alone; null if it has no word.
-
-        That order counts distinct contexts, so copies of a text in the corpus do not change it.
-        """
-        slots, counts = self.space.slots(texts)
-        nats = group_sums(-np.log(self.unigrams[slots]), counts)
-        return pa.array(np.exp(nats / np.maximum(counts, 1)), mask=counts == 0)
+    def of(cls, bigrams: np.ndarray, contexts: np.ndarray) -> "Smoothing":
+        """Work out the discounts from the summaries of the counts of both orders."""
+        # The lower order counts in how many contexts a word occurs. It backs off to all words of
+        # the corpus and to one more, which stands for any unknown word.
+        lower = discounts_for(contexts)
+        floor = (lower[[1, 2, 3, 3, 3]] @ contexts[1:] or 1) / (contexts[1:].sum() + 1)
+        return cls(discounts_for(bigrams), lower, floor, max(contexts[0], 1))
+
+    def _weights(self, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        totals, contexts = tally[:, _TOTAL], tally[:, _PREDECESSORS]
+        mass = contexts - self.lower_discounts[contexts.clip(max=3)] + self.floor
+        set_aside = tally[:, _PRUNED] + (tally[:, _KEPT_BY_COUNT] * self.discounts[1:]).sum(axis=1)
+        return mass / self.n_bigrams, np.where(totals > 0, set_aside / np.maximum(totals, 1), 1)
+
+    def word_costs(self, tally: np.ndarray) -> np.ndarray:
+        """The two costs of each word. An unknown word has a tally of zeros."""
+        return _cost(np.stack(self._weights(tally), axis=1))
+
+    def bigram_costs(self, counts: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The two costs of each bigram, from its count and the tallies of its words."""
+        backoffs, unigrams = self._weights(first)[1], self._weights(second)[0]
+        own = (counts - self.discounts[counts.clip(max=3)]) / first[:, _TOTAL]
+        beyond = _cost(own + backoffs * unigrams) - _cost(backoffs) - _cost(unigrams)
+        return np.stack([0 * beyond, beyond], axis=1)
 
 
 @dataclass(frozen=True)
 class BigramModel:
-    """The `shards` (`shard`, packed `keys` and `counts`) and the parts of fixed size."""
+    """The `shards` (`shard`, packed `keys` and `key_costs`) and the parts of bounded size."""
 
     shards: DataFrame
-    smoothing: Smoothing
+    space: KeySpace
+    unknown_costs: np.ndarray
     common_keys: np.ndarray
-    common_counts: np.ndarray
-
-
-def _tally(space: KeySpace, keys: np.ndarray, counts: np.ndarray, min_count: int) -> np.ndarray:
-    first, second = space.slot_pairs(keys)
-    kept = np.where(counts >= min_count, counts.clip(max=3), 0)
-    rows = [np.bincount(first, n, space.n_slots) for n in (counts, counts * (kept == 0))]
-    listed = [first[kept == 1], first[kept == 2], first[kept == 3], second, counts.clip(max=5)]
-    rows += [np.bincount(values, minlength=space.n_slots) for values in listed]
-    return np.concatenate(rows).astype(np.int64)
+    common_costs: np.ndarray
+    bigram_filter: np.ndarray
 
 
 def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -206,55 +230,164 @@ def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[firsts], np.add.reduceat(counts[order], firsts)
 
 
-def _count_shards(docs: DataFrame, space: KeySpace, min_count: int, n_common: int) -> DataFrame:
+def _map_shards(
+    rows: DataFrame,
+    space: KeySpace,
+    compute: Callable[[int, Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    *order: Column,
+) -> DataFrame:
+    """Compute rows from the number and the rows of each `shard`, which is the first column."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard, own in groupby(rows_of(batches), itemgetter(0)):
+            for computed in batched(compute(shard, own), 256):
+                yield list(zip(*computed))
+
+    dealt = rows.repartitionById(space.n_shards, "shard")
+    return map_batches(dealt.sortWithinPartitions("shard", *order), run, schema)
+
+
+def _frequent_words(sample: DataFrame, n_most: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for (texts,) in small_batches(batches):
+            yield np.unique(_word_keys(texts)[0], return_counts=True)
+
+    counted = map_batches(with_text_last(sample, []), count, "word long, n long")
+    totals = counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    words = totals.orderBy(F.desc("n"), "word").limit(n_most).toArrow()["word"].to_numpy()
+    return np.append(_START, words[words != _START])
+
+
+def _count_bigrams(docs: DataFrame, space: KeySpace, min_count: int) -> DataFrame:
+    """Per `shard`, the `bigrams` that it keeps and the `summary` of all its counts.
+
+    The other rows bring a shard's `words` their `tally` in a `source` shard. One more column of
+    that tally says whether the source has kept a bigram of the word.
+    """
+    n_frequent = len(space.frequent)
+
+    def count(texts: pa.Array) -> Iterator[tuple]:
+        words, n_words = _word_keys(texts)
+        words, numbers = space.numbers(words)
+        pairs, counts = np.unique(_before(numbers, n_words) << 32 | numbers, return_counts=True)
+        pairs = np.stack(np.divmod(pairs, 1 << 32))
+        for shard, part in _by_shard(space.bigram_shards(words, *pairs)):
+            own = pairs[:, part]
+            used, places = np.unique(own[own >= n_frequent], return_inverse=True)
+            own[own >= n_frequent] = n_frequent + places
+            bigrams = _pack_gaps(own[0]), pack(own[1]), pack(counts[part])
+            yield shard, _pack_gaps(words[used]), *bigrams
+
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for (texts,) in small_batches(batches, _BATCH_BYTES):
-            keys, counts = np.unique(space.keys(texts)[0], return_counts=True)
-            if rows := [
-                (shard, _pack_gaps(keys[part], space.least_key(shard)), pack(counts[part]))
-                for shard, part in space.by_shard(keys)
-            ]:
+            if rows := list(count(texts)):
                 yield list(zip(*rows))
 
-    def merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard, rows in groupby(rows_of(batches), itemgetter(0)):
-            least = space.least_key(shard)
-            keys, counts = _add_up([(_unpack_gaps(k, least), unpack(n)) for _, k, n in rows])
-            tally = _tally(space, keys, counts, min_count)
-            keys, counts = keys[counts >= min_count], counts[counts >= min_count]
-            top = np.argsort(-counts, kind="stable")[: math.ceil(n_common / space.n_shards)]
-            row = shard, _pack_gaps(keys, least), pack(counts), pack(tally), keys[top], counts[top]
-            yield [[value] for value in row]
-
-    stored = "shard int, keys binary, counts binary"
-    counted = map_batches(with_text_last(docs, []), count_batches, stored)
-    merged = f"{stored}, tally binary, common_keys array<long>, common_counts array<long>"
-    dealt = counted.repartitionById(space.n_shards, "shard").sortWithinPartitions("shard")
-    return materialize(map_batches(dealt, merge_shards, merged), "bigrams")
-
+    def add_counts(rows: list[tuple]) -> tuple[np.ndarray, ...]:
+        listed = [_unpack_gaps(row[1]) for row in rows]
+        words, numbers = space.numbers(np.concatenate(listed))
+        parts, ends = [], np.cumsum(list(map(len, listed)))
+        for (_, _, first, second, counts), own in zip(rows, np.split(numbers, ends)):
+            pairs = np.stack([_unpack_gaps(first), unpack(second)])
+            pairs[pairs >= n_frequent] = own[pairs[pairs >= n_frequent] - n_frequent]
+            parts.append((pairs[0] << 32 | pairs[1], unpack(counts)))
+        pairs, counts = _add_up(parts)
+        return words, *np.divmod(pairs, 1 << 32), counts
+
+    def merge(shard: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        words, first, second, counts = add_counts(list(rows))
+        kept = counts >= min_count
+        bigrams = np.concatenate([words[first[kept]], words[second[kept]]])
+        yield shard, None, None, None, pack(bigrams), pack(counts[kept]), _summary(counts)
+        tally = np.zeros((len(words), _TALLY_WIDTH + 1), np.int64)
+        by_count = (kept & (counts.clip(max=3) == count) for count in (1, 2, 3))
+        for column, weights in enumerate([counts, counts * ~kept, *by_count]):
+            tally[:, column] = np.bincount(first, weights, len(words))
+        tally[:, _PREDECESSORS] = np.bincount(second, minlength=len(words))
+        tally[first[kept], -1] = tally[second[kept], -1] = 1
+        seen = np.flatnonzero(tally.any(axis=1))
+        seen = seen[np.argsort(words[seen])]
+        for home, part in _by_shard(words[seen] % space.n_shards):
+            yield home, shard, *_pack_table(words[seen[part]], tally[seen[part]]), None, None, None
+
+    sent = "shard int, words binary, first binary, second binary, counts binary"
+    counted = map_batches(with_text_last(docs, []), count_batches, sent)
+    schema = (
+        "shard int, source int, words binary, tally binary, "
+        "bigrams binary, counts binary, summary array<long>"
+    )
+    return materialize(_map_shards(counted, space, merge, schema), "bigrams")
+
+
+def _tally_words(counted: DataFrame, space: KeySpace) -> DataFrame:
+    """For each `shard`, the whole `tally` of its own `words` and of those in its kept bigrams."""
+
+    def add(shard: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        rows = list(rows)
+        words = np.sort(pd.unique(np.concatenate([_unpack_gaps(row[2]) for row in rows])))
+        total, wanted = np.zeros((len(words), _TALLY_WIDTH), np.int64), {}
+        for _, source, *packed in rows:
+            own, tally = _unpack_table(*packed, _TALLY_WIDTH + 1)
+            at = np.searchsorted(words, own)
+            total[at] += tally[:, :-1]
+            wanted[source] = at[tally[:, -1] > 0]
+        yield shard, *_pack_table(words, total), _summary(total[:, _PREDECESSORS])
+        for source, at in wanted.items():
+            if source != shard and len(at):
+                yield source, *_pack_table(words[at], total[at]), None
+
+    parts = counted.where("source IS NOT NULL").select("shard", "source", "words", "tally")
+    schema = "shard int, words binary, tally binary, summary array<long>"
+    return materialize(_map_shards(parts, space, add, schema), "word-tallies")
+
+
+def _cost_shards(
+    counted: DataFrame, tallies: DataFrame, space: KeySpace, smoothing: Smoothing, n_common: int
+) -> DataFrame:
+    """The model's shards, each with its `bigram_keys` and its share of the commonest keys."""
+
+    def price(shard: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        parts, pairs, counts = [], np.zeros((2, 0), np.int64), np.zeros(0, np.int64)
+        for _, words, tally, bigrams, kept_counts in rows:
+            if bigrams:
+                pairs, counts = unpack(bigrams).reshape(2, -1), unpack(kept_counts)
+            else:
+                parts.append(_unpack_table(words, tally, _TALLY_WIDTH))
+        if not parts:
+            return
+        words, tally = _add_up(parts)
+        own, bigram_keys = words % space.n_shards == shard, _bigram_keys(*pairs)
+        beyond = smoothing.bigram_costs(counts, *tally[np.searchsorted(words, pairs)])
+        keys = np.concatenate([words[own], bigram_keys])
+        costs = np.concatenate([smoothing.word_costs(tally[own]), beyond])
+        by_count = np.argsort(-np.concatenate([tally[own, _TOTAL], counts]), kind="stable")
+        order, top = np.argsort(keys), by_count[: (n_common + shard) // space.n_shards]
+        tables = *_pack_table(keys[order], costs[order]), *_pack_table(keys[top], costs[top])
+        yield shard, *tables, pack(bigram_keys)
+
+    kept = counted.where("source IS NULL").select("shard", "bigrams", "counts")
+    both = tallies.drop("summary").unionByName(kept, allowMissingColumns=True)
+    schema = (
+        "shard int, keys binary, key_costs binary, "
+        "common_keys binary, common_costs binary, bigram_keys binary"
+    )
+    return materialize(_map_shards(both, space, price, schema), "bigram-model")
 
-def _total_tally(shards: DataFrame, space: KeySpace) -> np.ndarray:
-    """Sum the shards' tallies in a tree, so that no task reads more than a few."""
 
-    def add(group: pa.Table) -> pa.Table:
-        total = sum(unpack(tally.as_py()) for tally in group["tally"])
-        return pa.table({"shard": group["shard"][:1], "tally": [pack(total)]}, group.schema)
+def _bigram_filter(shards: DataFrame) -> np.ndarray:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ([unpack(keys)] for (keys,) in rows_of(batches))
 
-    tallies, n_tallies = shards.select("shard", "tally"), space.n_shards
-    while n_tallies > 1:
-        n_tallies = math.ceil(n_tallies / _FAN_IN)
-        grouped = tallies.withColumn("shard", F.col("shard") % n_tallies).groupBy("shard")
-        tallies = grouped.applyInArrow(add, "shard int, tally binary")
-    empty = np.zeros((_COUNT_OF_COUNTS + 1) * space.n_slots, np.int64)
-    return sum((unpack(row.tally) for row in tallies.collect()), empty).reshape(-1, space.n_slots)
+    return bloom_filter(map_batches(shards.select("bigram_keys"), listed, "key long"), F.col("key"))
 
 
 def fit_bigram_model(
     docs: DataFrame,
     min_count: int = 5,
-    slot_bits: int = SLOT_BITS,
+    *,
     shard_bytes: int = SHARD_BYTES,
-    n_common: int = COMMON_BIGRAMS,
+    n_common: int = COMMON_KEYS,
 ) -> BigramModel:
     """Count every bigram of every text. Words are the runs between ASCII white space.
 
@@ -263,108 +396,145 @@ def fit_bigram_model(
     has a copy or two would look unnaturally predictable. `shard_bytes` and `n_common` do not change
     any probability.
     """
-    if not 3 <= slot_bits <= 22:
-        raise ValueError("slot_bits must lie between 3 and 22")
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_full = n_bytes / shard_bytes
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    space = KeySpace(slot_bits, math.ceil(max(n_full, min(32 * n_full, n_partitions))))
-    shards = _count_shards(docs, space, min_count, n_common)
-    common = shards.select(F.inline(F.arrays_zip("common_keys", "common_counts")))
-    if space.n_shards > n_common:
-        common = common.orderBy(F.desc("common_counts")).limit(n_common)
-    keys, counts = (column.to_numpy() for column in common.toArrow().columns)
-    smoothing = Smoothing.of(space, _total_tally(shards, space))
-    return BigramModel(shards.select("shard", "keys", "counts"), smoothing, keys, counts)
+    sample = docs.select("text").sample(min(1 / n_full, 1.0), seed=0)
+    n_shards = math.ceil(max(n_full, min(32 * n_full, n_partitions)))
+    space = KeySpace(_frequent_words(sample, n_common // 16), n_shards)
+    counted = _count_bigrams(docs, space, min_count)
+    tallies = _tally_words(counted, space)
+    smoothing = Smoothing.of(_total_summary(counted), _total_summary(tallies))
+    shards = _cost_shards(counted, tallies, space, smoothing, n_common)
+    unknown = smoothing.word_costs(np.zeros((1, _TALLY_WIDTH), np.int64))
+    tops = shards.select("common_keys", "common_costs").collect()
+    common = [(np.zeros(0, np.int64), unknown[:0]), *(_unpack_table(*top, 2) for top in tops)]
+    keys, costs = map(np.concatenate, zip(*common))
+    stored = shards.select("shard", "keys", "key_costs")
+    return BigramModel(stored, space, unknown, keys, costs.astype(np.int32), _bigram_filter(shards))
+
+
+def _sum_costs(postings: np.ndarray, costs: np.ndarray, n: int) -> np.ndarray:
+    """What each of `n` texts pays in either role. A posting is 4 times its number plus roles."""
+    paid = (costs[:, 0] * (postings & _PREDICTED > 0), costs[:, 1] * (postings & _CONTEXT > 0))
+    return np.concatenate([np.bincount(postings >> 2, part, n) for part in paid]).astype(np.int64)
 
 
 def _questions(docs: DataFrame, model: BigramModel) -> DataFrame:
-    """Per `batch` and `shard`, the `postings` to look up: key times texts plus the text's number.
+    """Per `batch` and `shard`, the keys that are `asked` for, with their `postings`.
 
-    One more row per batch has no postings, but the texts' `n_words` and the common bigrams'
-    `costs`.
+    One more row per batch asks nothing, but has the texts' `n_words` and the common keys' `costs`.
     """
-    smoothing, common_keys, common_counts = model.smoothing, model.common_keys, model.common_counts
-    space = smoothing.space
+    space, bigram_filter = model.space, model.bigram_filter
+    common_keys, common_costs = model.common_keys, model.common_costs
+
+    def occurrences(keys: np.ndarray, n_words: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The keys, postings and shards of the texts' starts, of their words and their bigrams."""
+        worded = np.flatnonzero(n_words)
+        starts = np.full(len(worded), _START)
+        yield starts, worded << 2 | _CONTEXT, starts % space.n_shards
+        postings = np.repeat(np.arange(len(n_words)) << 2 | _PREDICTED | _CONTEXT, n_words)
+        postings[np.cumsum(n_words)[worded] - 1] -= _CONTEXT
+        yield keys, postings, keys % space.n_shards
+        before = _before(keys, n_words)
+        bigrams = _bigram_keys(before, keys)
+        held = may_hold(bigram_filter, bigrams)
+        words, numbers = space.numbers(np.concatenate([before[held], keys[held]]))
+        shards = space.bigram_shards(words, *numbers.reshape(2, -1))
+        yield bigrams[held], postings[held] & ~_PREDICTED | _CONTEXT, shards
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         common = pd.Index(common_keys)
-        for doc_ids, texts in small_batches(batches, _BATCH_BYTES):
-            (keys, n_words), doc_ids, n = space.keys(texts), doc_ids.to_numpy(), len(texts)
-            owners, found = np.repeat(np.arange(n), n_words), common.get_indexer(keys)
-            known, batch = found >= 0, zlib.crc32(doc_ids)
-            costs = smoothing.costs(keys[known], common_counts[found[known]], owners[known], n)
-            own = _pack_gaps(doc_ids), None, pack(n_words), pack(costs)
+        for doc_ids, variants, texts in small_batches(batches, _BATCH_BYTES):
+            doc_ids, variants, n = doc_ids.to_numpy(), variants.to_numpy(), len(texts)
+            (words, n_words), batch = _word_keys(texts), zlib.crc32(doc_ids)
+            costs, others = 0, []
+            for keys, postings, shards in occurrences(words, n_words):
+                found = common.get_indexer(keys)
+                known = found >= 0
+                costs += _sum_costs(postings[known], common_costs[found[known]], n)
+                others.append((keys[~known], postings[~known], shards[~known]))
+            own = *_pack_table(doc_ids, variants), None, None, pack(n_words), _pack_signed(costs)
             rows = [(batch % space.n_shards, batch, *own)]
-            postings = np.sort(keys[~known] * n + owners[~known])
-            for shard, part in space.by_shard(postings // n):
+            keys, postings, shards = map(np.concatenate, zip(*others))
+            for shard, part in _by_shard(shards):
+                part = part[np.argsort(keys[part])]
                 # A shard is told only of the texts that ask it something.
-                asked, owners = np.divmod(postings[part], n)
+                owners, roles = np.divmod(postings[part], 4)
                 asks = np.bincount(owners, minlength=n) > 0
-                asking = doc_ids[asks]
-                renumbered = asked * len(asking) + (np.cumsum(asks) - 1)[owners]
-                packed = _pack_gaps(renumbered, space.least_key(shard) * len(asking))
-                rows.append((shard, batch, _pack_gaps(asking), packed, None, None))
+                asked = _pack_table(keys[part], (np.cumsum(asks) - 1)[owners] << 2 | roles)
+                asking = _pack_table(doc_ids[asks], variants[asks])
+                rows.append((shard, batch, *asking, *asked, None, None))
             yield list(zip(*rows))
 
-    named = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), "text")
-    schema = "shard int, batch long, doc_ids binary, postings binary, n_words binary, costs binary"
-    return map_batches(with_text_last(named, ["id"]), ask, schema)
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id")
+    named = docs.select(doc_id, F.col("variant").cast("long"), "text")
+    schema = (
+        "shard int, batch long, doc_ids binary, variants binary, "
+        "asked binary, postings binary, n_words binary, costs binary"
+    )
+    return map_batches(with_text_last(named, ["id", "variant"]), ask, schema)
 
 
 def _answers(questions: DataFrame, model: BigramModel) -> DataFrame:
     """The same rows with the `costs` of each text's postings in their place."""
-    smoothing, space = model.smoothing, model.smoothing.space
+    unknown_costs = model.unknown_costs
 
-    def answer_shard(least: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    def answer(shard: int, rows: Iterator[tuple]) -> Iterator[tuple]:
         # A key beyond all others ends the array, also that of a shard which has no keys.
-        known, known_counts = np.array([space.n_slots**2]), np.array([0])
-        for _, batch, doc_ids, postings, n_words, costs, keys, counts in rows:
+        known, known_costs = np.array([np.iinfo(np.int64).max]), unknown_costs
+        for _, batch, doc_ids, variants, asked, postings, n_words, costs, keys, key_costs in rows:
             if keys:
-                known = np.append(_unpack_gaps(keys, least), known)
-                known_counts = np.append(unpack(counts), known_counts)
+                keys, key_costs = _unpack_table(keys, key_costs, 2)
+                known, known_costs = np.append(keys, known), np.vstack([key_costs, known_costs])
                 continue
-            if postings:
-                n = len(unpack(doc_ids))
-                asked, owners = np.divmod(_unpack_gaps(postings, least * n), n)
+            if asked:
+                asked = _unpack_gaps(asked)
                 at = np.searchsorted(known, asked)
-                seen = np.where(known[at] == asked, known_counts[at], 0)
-                costs = pack(smoothing.costs(asked, seen, owners, n))
-            yield batch, doc_ids, n_words, costs
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard, rows in groupby(rows_of(batches), itemgetter(0)):
-            for answered in batched(answer_shard(space.least_key(shard), rows), 256):
-                yield list(zip(*answered))
+                found = known_costs[np.where(known[at] == asked, at, -1)]
+                sums = _sum_costs(_unpack_signed(postings), found, len(unpack(doc_ids)))
+                costs = _pack_signed(sums)
+            yield batch, doc_ids, variants, n_words, costs
 
     both = questions.unionByName(model.shards, allowMissingColumns=True)
-    dealt = both.repartitionById(space.n_shards, "shard")
-    model_first = dealt.sortWithinPartitions("shard", F.col("keys").isNull())
-    return map_batches(
-        model_first, answer, "batch long, doc_ids binary, n_words binary, costs binary"
-    )
+    schema = "batch long, doc_ids binary, variants binary, n_words binary, costs binary"
+    return _map_shards(both, model.space, answer, schema, F.col("keys").isNull())
 
 
 def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for _, rows in groupby(rows_of(batches), itemgetter(0)):
         parts = []
-        for _, doc_ids, n_words, costs in rows:
-            costs = unpack(costs)
-            sums = np.stack([unpack(n_words) if n_words else 0 * costs, costs], axis=1)
-            parts.append((_unpack_gaps(doc_ids), sums))
-        doc_ids, sums = _add_up(parts)
-        yield [doc_ids, *sums.T]
+        for _, doc_ids, variants, n_words, costs in rows:
+            lower, beyond = _unpack_signed(costs).reshape(2, -1)
+            sums = unpack(n_words) if n_words else 0 * lower, lower + beyond, lower
+            parts.append(np.stack([_unpack_gaps(doc_ids), _unpack_signed(variants), *sums], axis=1))
+        totals = pd.DataFrame(np.concatenate(parts)).groupby([0, 1], as_index=False).sum()
+        yield list(totals.to_numpy().T)
 
 
-def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
-    """The `perplexity` per word of each `doc_id`; null if its text is null or has no word.
+def text_costs(docs: DataFrame, model: BigramModel) -> DataFrame:
+    """Rows whose `n_words`, `cost` and `backoff_cost` add up to those of a `doc_id` and `variant`.
 
-    Rows that share an id, or have none, get one row with the perplexity of their texts together.
+    A variant is a number that tells apart the texts of one id. The back-off cost is that under the
+    lower order alone. That order counts distinct contexts, so copies of a text do not change it.
     """
     answers = _answers(_questions(docs, model), model)
     # Answers name their documents, so it does no harm if a retried task cuts its batches otherwise.
     by_batch = answers.repartition("batch").sortWithinPartitions("batch")
-    sums = map_batches(by_batch, _add_answers, "doc_id long, n_words long, cost long")
-    nats_per_word = F.try_divide(F.sum("cost"), F.sum("n_words")) / _COST_UNITS
-    doc_id = F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id")
-    return sums.groupBy(doc_id).agg(F.exp(nats_per_word).alias("perplexity"))
+    schema = "doc_id long, variant long, n_words long, cost long, backoff_cost long"
+    sums = map_batches(by_batch, _add_answers, schema)
+    return sums.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+
+
+def perplexity_of(cost: str) -> Column:
+    """The perplexity per word of a group of rows of `text_costs`; null if they have no word."""
+    return F.exp(F.try_divide(F.sum(cost), F.sum("n_words")) / _COST_UNITS)
+
+
+def perplexities(docs: DataFrame, model: BigramModel) -> DataFrame:
+    """The `perplexity` per word of each `doc_id`; null if its text is null or has no word.
+
+    Rows that share an id, or have none, get one row with the perplexity of their texts together.
+    """
+    costs = text_costs(docs.withColumn("variant", F.lit(0)), model)
+    return costs.groupBy("doc_id").agg(perplexity_of("cost").alias("perplexity"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import Columns, map_texts
-from fleetwarden.llm.kneser_ney import BigramModel, Smoothing, fit_bigram_model, perplexities
+from fleetwarden.llm.kneser_ney import BigramModel, fit_bigram_model, perplexity_of, text_costs
 from fleetwarden.llm.words import (
     GOLDEN,
     group_sums,
@@ -20,6 +20,7 @@ from fleetwarden.llm.words import (
     raw_bytes,
     split_words,
 )
+from fleetwarden.operators.bloom import may_match
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
 from fleetwarden.sources.scratch import materialize
 
@@ -93,12 +94,11 @@ def text_measures(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFra
     return map_texts(docs, _measure, _MEASURES_SCHEMA, keep, batch_bytes=_BATCH_BYTES)
 
 
-def _measures_and_backoff(docs: DataFrame, smoothing: Smoothing) -> DataFrame:
-    def measure(texts: pa.Array) -> Columns:
-        return [*_measure(texts), smoothing.backoff_perplexities(texts)]
-
-    schema = f"{_MEASURES_SCHEMA}, backoff_perplexity double"
-    return map_texts(docs, measure, schema, ["doc_id", "lang"], batch_bytes=_BATCH_BYTES)
+def _with_variants(docs: DataFrame) -> DataFrame:
+    """Tell apart the texts of one id by a `variant`. Most others get 0, which takes no space."""
+    shared = materialize(docs.groupBy("doc_id").count().where("count > 1"), "shared-ids")
+    variant = F.when(may_match(shared, ["doc_id"]), F.xxhash64("text")).otherwise(0)
+    return docs.select("doc_id", "text", "lang", variant.alias("variant"))
 
 
 def _bands(rules: QualityRules, perplexity: str, lower: str, upper: str) -> list[Column]:
@@ -144,12 +144,16 @@ def apply_quality_rules(
     model = model or fit_bigram_model(docs)
     n_words = F.col("n_words")
     repeats_too_much = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
-    measured = _measures_and_backoff(docs, model.smoothing).withColumns(
+    docs = _with_variants(docs)
+    measured = text_measures(docs, ["doc_id", "lang", "variant"]).withColumns(
         {"base_failed": (n_words < rules.min_words) | repeats_too_much, "id": F.struct("doc_id")}
     )
     # In a struct, a null equals a null.
-    scores = perplexities(docs, model).select(F.struct("doc_id").alias("id"), "perplexity")
-    scored = materialize(measured.join(scores, "id").drop("id"), "perplexities")
+    costs = materialize(text_costs(docs, model), "text-costs").withColumn("id", F.struct("doc_id"))
+    scores = costs.groupBy("id").agg(perplexity_of("cost").alias("perplexity"))
+    backoff = perplexity_of("backoff_cost").alias("backoff_perplexity")
+    measured = measured.join(costs.groupBy("id", "variant").agg(backoff), ["id", "variant"])
+    scored = materialize(measured.join(scores, "id").drop("id", "variant"), "perplexities")
     language = F.struct("lang").alias("language")
     bands = perplexity_bands(scored.where("NOT base_failed"), rules)
     bands = materialize(bands.select(language, "*").drop("lang"), "bands")

@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,18 +58,19 @@ def test_perplexities_follow_the_formula(spark, min_count, shard_bytes, n_common
     rng = Random(1)
     texts = [" ".join(str(int(3000 ** rng.random())) for _ in range(150)) for _ in range(90)]
     model = fit_bigram_model(
-        documents(spark, enumerate(texts[:80])), min_count, 12, shard_bytes, n_common
+        documents(spark, enumerate(texts[:80])), min_count, shard_bytes=shard_bytes, n_common=n_common
     )
-    space, texts = model.smoothing.space, texts + ODD_TEXTS
+    texts += ODD_TEXTS
 
     def bigrams_of(text):
-        slots = space.slots(pa.array([text or ""]))[0].tolist()
-        return list(zip([0, *slots], slots))
+        words = (text or "").encode().split()
+        return list(zip([None, *words], words))
 
     counts = Counter(bigram for text in texts[:80] for bigram in bigrams_of(text))
-    probability = textbook_model(counts, min_count, space.n_slots - 1)
+    vocabulary = {second for _, second in counts} | {b"unknown"}
+    probability = textbook_model(counts, min_count, len(vocabulary))
     first = bigrams_of(texts[0])[1][0]
-    assert sum(probability(first, word) for word in range(1, space.n_slots)) == pytest.approx(1)
+    assert sum(probability(first, word) for word in vocabulary) == pytest.approx(1)
     found = rows_of(perplexities(documents(spark, enumerate(texts)), model))
     for text, (_, perplexity) in zip(texts, found, strict=True):
         costs = [-math.log(probability(*bigram)) for bigram in bigrams_of(text)]
@@ -126,6 +126,28 @@ def test_copies_neither_condemn_a_good_text_nor_save_a_bad_one(spark):
     assert listing.backoff_perplexity < listing.backoff_lower_band and not listing.base_failed
 
 
+@pytest.mark.parametrize("n_other_texts", [1, 3000])
+def test_junk_is_rejected_however_large_the_vocabulary(spark, n_other_texts):
+    rng = Random(4)
+    # Made-up junk, and a made-up language in which every text brings a thousand new words.
+    junk = [" ".join(f"{rng.getrandbits(40):x}" for _ in range(80)) for _ in range(5)]
+    texts = [prose(rng, 80) for _ in range(60)] + junk
+    rows = [(n, text, "en") for n, text in enumerate(texts)]
+    for n in range(len(texts), len(texts) + n_other_texts):
+        rows.append((n, " ".join(f"{n}-{place}" for place in range(1000)), "xx"))
+    verdicts = apply_quality_rules(table(spark, WITH_LANGUAGE, rows))
+    found = rows_of(verdicts, "doc_id", "kept")[: len(texts)]
+    assert [kept for _, kept in found] == [text not in junk for text in texts]
+
+
+def test_texts_of_one_id_have_their_own_lower_order_perplexity(spark):
+    texts = [prose(Random(5), 80), "a b c"]
+    rows = [*enumerate(texts), *((doc_id, text) for doc_id in (2, None) for text in texts)]
+    verdicts = apply_quality_rules(table(spark, WITH_LANGUAGE, [(*row, "en") for row in rows]))
+    found = rows_of(verdicts, "backoff_perplexity")
+    assert list(Counter(found).values()) == [3, 3]
+
+
 def test_no_rows(spark):
     assert apply_quality_rules(table(spark, WITH_LANGUAGE, [])).collect() == []
 
