@@ -39,16 +39,18 @@ _SEEDS_NEEDED = 2
 class Matching:
     """Which n-grams are seeds, and which alignments are leaks.
 
-    An n-gram of `seed_words` is rare unless over `max_seed_items` items have it or all its words
-    are common, each making up `common_word_share` of the benchmark. An item's two rarest n-grams
-    are seeds in any case, so that its exact copies are always found.
+    An n-gram of `seed_words` is a seed of every item that has it, however many do, unless all its
+    words are common. Such a word makes up `common_word_share` of the benchmark, and is in
+    `common_word_items` items for each that has the n-gram, so that sharing a passage does not make
+    its words common. Common words are seeds too where an item, or any `least_words` words in a row,
+    would have too few, so that exact copies of those are always aligned.
 
     A leak scores at least `share` of what an exact copy would. The score of `enough_words` words in
     a row is always enough, and less than that of `least_words` is enough only for an exact copy.
     """
 
     seed_words: int = 3
-    max_seed_items: int = 8
+    common_word_items: int = 9
     common_word_share: float = 0.002
     share: float = 0.5
     least_words: int = 8
@@ -77,33 +79,46 @@ def _distinct_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return materialize(items, "benchmark-items")
 
 
-def _common_words(items: DataFrame, matching: Matching) -> list[int]:
-    """At most `1 / common_word_share` word hashes. A small benchmark has none."""
+def _common_words(items: DataFrame, matching: Matching) -> Column:
+    """A map from at most `1 / common_word_share` word hashes to how many items have each."""
     n_words = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    least = max(n_words * matching.common_word_share, matching.max_seed_items + 1)
+    least = max(n_words * matching.common_word_share, matching.common_word_items)
     counts = items.select(
         F.explode(F.array_distinct("words")).alias("word")
     ).groupBy("word").count()
-    return [word for word, _ in counts.where(F.col("count") >= least).collect()]
+    common = counts.where(F.col("count") >= least).toArrow().columns
+    return F.map_from_arrays(*(F.lit(column.to_pylist()).cast("array<long>") for column in common))
 
 
 def rare_seeds(items: DataFrame, matching: Matching) -> DataFrame:
     """Each `seed` of each `item`, and how many of them a passage `needs`."""
-    common = F.lit(_common_words(items, matching)).cast("array<long>")
+    common = _common_words(items, matching)
     own_words = F.slice("words", F.col("start") + 1, matching.seed_words)
-    grams = items.select("item", "words", F.posexplode("grams").alias("start", "seed"))
-    is_plain = F.size(F.array_except(own_words, common)) == 0
-    grams = grams.select("item", "seed", is_plain.alias("is_plain")).distinct()
-    spread = grams.groupBy("seed").agg(F.count("*").alias("n_items"))
+    holders = F.transform(own_words, lambda w: F.coalesce(F.try_element_at(common, w), F.lit(0)))
+    places = items.select("item", "words", F.posexplode("grams").alias("start", "seed"))
+    places = places.select("item", "start", "seed", F.array_min(holders).alias("word_items"))
+    spread = places.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
+    places = lookup_join(places, spread, ["seed"], spread_by=["item"]).withColumn(
+        "is_plain", F.col("word_items") >= matching.common_word_items * F.col("n_items")
+    )
+
     by_item = Window.partitionBy("item")
-    ranked = lookup_join(grams, spread, ["seed"], spread_by=["item"]).withColumns(
+    in_order, span = by_item.orderBy("start"), max(matching.least_words - matching.seed_words, 0)
+    ahead, behind = in_order.rowsBetween(0, span), in_order.rowsBetween(-span, 0)
+    is_rare = ~F.col("is_plain")
+    has_too_few = F.count_if(is_rare).over(ahead) < _SEEDS_NEEDED
+    places = places.withColumn("opens_plain_run", has_too_few & (F.count("*").over(ahead) > span))
+    places = places.withColumn("is_seed", is_rare | F.max("opens_plain_run").over(behind))
+
+    grams = places.groupBy("item", "seed", "n_items", "is_plain")
+    ranked = grams.agg(F.max("is_seed").alias("is_seed")).withColumns(
         {
             "rank": F.row_number().over(by_item.orderBy("n_items", "is_plain", "seed")),
             "needs": F.least(F.count("*").over(by_item), F.lit(_SEEDS_NEEDED)),
         }
     )
-    is_rare = ~F.col("is_plain") & (F.col("n_items") <= matching.max_seed_items)
-    return ranked.where(is_rare | (F.col("rank") <= _SEEDS_NEEDED)).select("seed", "item", "needs")
+    seeds = ranked.where(F.col("is_seed") | (F.col("rank") <= _SEEDS_NEEDED))
+    return seeds.select("seed", "item", "needs")
 
 
 def _candidates(keyed: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:

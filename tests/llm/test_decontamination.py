@@ -75,6 +75,32 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert (no_id[1], no_id_leak[3]) == (False, 1)
 
 
+def leaked_items(spark, rng, items, quotes):
+    """How many of the items are found in a text around each quote."""
+    texts = [f"{prose(rng, 50, 'ru')} {quote} {prose(rng, 50, 'ru')}" for quote in quotes]
+    benchmark = table(spark, SCHEMAS["benchmark"], enumerate(items))
+    flagged = flag_contaminated(documents(spark, enumerate(texts)), benchmark)
+    return [n_items for _, n_items in rows_of(flagged, "doc_id", "n_items")]
+
+
+@pytest.mark.parametrize("n_items", [9, 200])
+def test_wording_is_found_however_many_items_share_it(spark, n_items):
+    rng = Random(2)
+    passage, phrases = prose(rng, 40), [prose(rng, 4, "de") for _ in range(8)]
+    edited = " ".join("other" if n % 4 == 3 else word for n, word in enumerate(passage.split()))
+    items = [f"{passage} {prose(rng, 10)}" for _ in range(n_items)]
+    items += [f" {n} ".join(phrases) for n in range(n_items)]
+    quotes = [passage, edited, " other ".join(phrases), " ".join(passage.split()[:10])]
+    assert leaked_items(spark, rng, items, quotes) == [n_items, n_items, n_items, 0]
+
+
+def test_a_shared_passage_of_common_words_is_found(spark):
+    rng = Random(3)
+    passage, *others = (" ".join(map(str, rng.choices(range(12), k=30))) for _ in range(151))
+    items = [f"{passage} question number {n}" for n in range(9)] + others
+    assert leaked_items(spark, rng, items, [" ".join(passage.split()[5:18])]) == [9]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "one two three four")])
     items = docs.withColumnRenamed("doc_id", "item_id")
