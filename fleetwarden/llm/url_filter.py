@@ -8,6 +8,7 @@ import json
 import math
 import re
 import zlib
+from collections import ChainMap
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwarden.llm.batches import Columns, map_texts
+from fleetwarden.llm.batches import Columns, expand_texts, map_texts
 from fleetwarden.llm.urls import host_of, path_of
 from fleetwarden.llm.words import group_sums
+from fleetwarden.operators.bloom import may_match
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
 from fleetwarden.sources.scratch import materialize
 
@@ -35,7 +37,8 @@ UNWANTED_WORDS = frozenset(
     payday phishing scam spam
     keygen torrent torrents warez""".split()
 )
-# The lexicon holds the words with at least this share of the corpus, so never over a million.
+# Every task gets the words with at least this share of the corpus, so never over a million. The
+# others stay in a table, and go only to the URLs that spell them.
 LEAST_WORD_SHARE = 1e-6
 
 _LONGEST_WORD = 24
@@ -47,9 +50,14 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class Lexicon:
-    """A unigram model: the negative log probability of each word."""
+    """A unigram model: the negative log probability of each word.
+
+    The words that `costs` lacks are the rows of `rare`, with `word` and `cost`. Only `segment_urls`
+    looks those up.
+    """
 
     costs: dict[str, float]
+    rare: DataFrame | None = None
 
     def segment(self, name: str) -> list[str]:
         """The likeliest split into words. Of equally likely last words the longest wins."""
@@ -99,27 +107,66 @@ def fit_lexicon(pages: DataFrame, known_words: Sequence[str] = ()) -> Lexicon:
     words = words.where(F.length("word") <= _LONGEST_WORD)
     counts = materialize(words.groupBy("word").count(), "url-words")
     total = counts.agg(F.sum("count")).first()[0] or 1
-    frequent = counts.where(F.col("count") >= total * LEAST_WORD_SHARE).toArrow()
+    is_frequent = F.col("count") >= total * LEAST_WORD_SHARE
+    known = pa.table({"word": pa.array(known_words, pa.string())})
+    known, others = pages.sparkSession.createDataFrame(known), counts.where(~is_frequent)
+    frequent = counts.where(is_frequent).union(others.join(known, "word", "left_semi")).toArrow()
+    cost = -F.log(F.col("count") / total / 2)
+    rare = others.join(known, "word", "left_anti").select("word", cost.alias("cost"))
     shares = dict(zip(frequent["word"].to_pylist(), frequent["count"].to_numpy() / total))
     zipf = 1 / np.arange(1, len(known_words) + 1)
     for word, share in zip(known_words, zipf / zipf.sum()):
         shares[word] = shares.get(word, 0) + share
-    return Lexicon({word: -math.log(share / 2) for word, share in shares.items()})
+    costs = {word: -math.log(share / 2) for word, share in shares.items()}
+    return Lexicon(costs, None if others.isEmpty() else materialize(rare, "rare-url-words"))
+
+
+def _with_rare_words(rows: DataFrame, rare: DataFrame) -> DataFrame:
+    """Give each row the `rare_words` that occur in its `host`, with their costs; null if none."""
+
+    def find_names(addresses: pa.Array) -> tuple[np.ndarray, Columns]:
+        found = [set(_LETTERS.findall(address.lower())) for address in addresses.to_pylist()]
+        owners = np.repeat(np.arange(len(found)), list(map(len, found)))
+        return owners, [[name for own in found for name in own]]
+
+    addresses = rows.select("host").distinct()
+    names = expand_texts(addresses, find_names, "name string", ["host"], "host")
+    names = materialize(names, "url-names")
+    starts = F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start")
+    tails = names.select("name").distinct().select("name", starts)
+    tails = tails.select("name", F.substring("name", F.col("start"), _LONGEST_WORD).alias("tail"))
+    lengths = F.sequence(F.lit(1), F.length("tail"))
+    word = F.explode(F.transform(lengths, lambda n: F.left("tail", n))).alias("word")
+    words = tails.select("name", word).where(may_match(rare, ["word"]))
+    words = lookup_join(words, rare, ["word"], spread_by=["name"])
+    by_name = words.groupBy("name").agg(F.collect_set(F.struct("word", "cost")).alias("words"))
+    found = lookup_join(names, materialize(by_name, "name-words"), ["name"], spread_by=["host"])
+    listed = F.map_from_entries(F.array_distinct(F.flatten(F.collect_list("words"))))
+    by_host = materialize(found.groupBy("host").agg(listed.alias("rare_words")), "address-words")
+    return lookup_join(rows, by_host, ["host"], "left", spread_by=[F.struct("*")])
 
 
 def segment_urls(
     pages: DataFrame, lexicon: Lexicon, keep: Sequence[str] = ("page_id",)
 ) -> DataFrame:
     """The `host` and `path` of each row's `url`, and their `host_words` and `path_words`."""
+    costs = lexicon.costs
 
     def segment(addresses: pa.Array) -> Columns:
-        split, rows = lexicon.splitter(), []
-        for address in addresses.to_pylist():
+        usual, rows = Lexicon(costs).splitter(), []
+        for line in addresses.to_pylist():
+            rare, _, address = line.partition("\n")
+            split = Lexicon(ChainMap(json.loads(rare), costs)).splitter() if rare else usual
             host, slash, rest = address.partition("/")
             rows.append((host, slash + rest, split(host), split(rest)))
         return list(zip(*rows))
 
-    addressed = pages.withColumn("host", F.concat(host_of("url"), path_of("url")))
+    addressed, rare = pages.withColumn("host", F.concat(host_of("url"), path_of("url"))), F.lit("")
+    if lexicon.rare is not None:
+        narrow = addressed.drop(*(set(pages.columns) - {"host", *keep}))
+        addressed = _with_rare_words(narrow, lexicon.rare)
+        rare = F.coalesce(F.to_json("rare_words"), rare)
+    addressed = addressed.withColumn("host", F.concat_ws("\n", rare, "host"))
     schema = "host string, path string, host_words array<string>, path_words array<string>"
     return map_texts(addressed, segment, schema, keep, column="host")
 

@@ -82,6 +82,19 @@ def test_the_classifier_learns_words_beyond_its_list(spark):
     assert words["zorblaxnews"] == ["zorblax", "news"]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_words_seen_once_in_over_a_million_still_split_names(spark):
+    rows = [(0, "http://ZorblaxQuuxly.example/quuxlynews", "<title>Zorblax quuxly example</title>")]
+    rows += [(1, None, None)]
+    rows += [(n, "http://news.example/", f"<title>{'news ' * 1000}") for n in range(2, 1100)]
+    crawl = pages(spark, rows)
+    lexicon = url_filter.fit_lexicon(crawl, ["example"])
+    assert set(lexicon.costs) == {"news", "example"} and lexicon.costs["example"] < math.log(2)
+    found = rows_of(url_filter.segment_urls(crawl, lexicon), "page_id", "host_words", "path_words")
+    assert found[0] == (0, ["zorblax", "quuxly", "example"], ["quuxly", "news"])
+    assert found[1:] == [(1, [], []), *((n, ["news", "example"], []) for n in range(2, 1100))]
+
+
 def test_no_rows(spark):
     assert judged(spark, [], URL_RULES).collect() == []
 
