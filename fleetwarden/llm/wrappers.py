@@ -160,7 +160,7 @@ def _same_children(wrapper: Wrapper, sample: Wrapper) -> bool:
     return list(map(kind, wrapper.children)) == list(map(kind, sample.children))
 
 
-def _resolve_mismatches(wrapper: Wrapper, sample: Wrapper, grow: bool) -> dict[Wrapper, Wrapper]:
+def _resolve_mismatches(wrapper: Wrapper, sample: Wrapper) -> dict[Wrapper, Wrapper]:
     """Reshape the wrapper's children to take the sample's, and return the pairs that matched."""
     known = _by_label(wrapper)
     for label, found in _by_label(sample).items():
@@ -178,8 +178,6 @@ def _resolve_mismatches(wrapper: Wrapper, sample: Wrapper, grow: bool) -> dict[W
     for unmatched in {*wrapper.children, *sample.children} - {*matches, *matches.values()}:
         unmatched.optional = True
     for child in sample.children:
-        if child not in matches and not grow:
-            continue
         if child not in matches:
             after = wrapper.children.index(placed[-1][1]) + 1 if placed else 0
             neighbours = wrapper.children[max(after - 1, 0) : after + 1]
@@ -195,13 +193,8 @@ def _resolve_mismatches(wrapper: Wrapper, sample: Wrapper, grow: bool) -> dict[W
     return matches
 
 
-def generalize(
-    wrapper: Wrapper, sample: Wrapper, same_pages: bool = False, grow: bool = True
-) -> None:
-    """Change the wrapper so that it also describes the sample, which is used up.
-
-    Unless it may `grow`, the wrapper takes no parts that it does not have already.
-    """
+def generalize(wrapper: Wrapper, sample: Wrapper, same_pages: bool = False) -> None:
+    """Change the wrapper so that it also describes the sample, which is used up."""
     wrapper.pages = max(wrapper.pages, sample.pages) if same_pages else wrapper.pages + sample.pages
     wrapper.optional |= sample.optional
     if wrapper.label == TEXT:
@@ -213,6 +206,6 @@ def generalize(
     if _same_children(wrapper, sample):
         pairs = zip(sample.children, wrapper.children)
     else:
-        pairs = _resolve_mismatches(wrapper, sample, grow).items()
+        pairs = _resolve_mismatches(wrapper, sample).items()
     for theirs, ours in pairs:
-        generalize(ours, theirs, same_pages, grow)
+        generalize(ours, theirs, same_pages)

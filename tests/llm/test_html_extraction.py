@@ -121,6 +121,21 @@ def test_wrappers_do_not_depend_on_the_order_of_pages_and_serve_new_ones(spark,
     assert found == [(n, text) for n, *_, text in crawl[99:]]
 
 
+def test_every_layout_of_a_host_with_thousands_of_parts_is_learned(spark):
+    rng, rows, expected = Random(2), [], []
+    for _ in range(60):
+        frame, *names = ("".join(rng.choices("qxzjk", k=12)) for _ in range(61))
+        boxes = "".join(f'<div class="{name}"><a href="/">more</a></div>' for name in names)
+        for _ in range(3):
+            title, body = prose(rng, 5), prose(rng, 80)
+            article = f"<article><h1>{title}</h1><p>{body}</p><div>Thanks a lot</div></article>"
+            html = f'<div class="{frame}">{article}{boxes}</div>'
+            rows.append((len(rows), "http://large.example/", html))
+            expected.append(f"{title}\n{body}")
+    found = rows_of(extract_main_text(pages(spark, rows)), "page_id", "text")
+    assert found == list(enumerate(expected))
+
+
 def test_odd_rows_and_no_rows(spark):
     lines = [f"line {n} 😀" for n in range(20_000)]
     rows = [(1, None, None), (2, "no host", ""), (3, "x://a", "<nav>menu</nav><script>")]
