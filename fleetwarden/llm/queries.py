@@ -3,11 +3,12 @@
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwarden.llm import url_filter
 from fleetwarden.llm.capture_index import build_index
+from fleetwarden.llm.collocations import best_collocations, frequent_phrases, score_collocations
 from fleetwarden.llm.decontamination import flag_contaminated
 from fleetwarden.llm.html_extraction import extract_main_text
 from fleetwarden.llm.language_id import fit_language_model, identify_languages
@@ -25,10 +26,13 @@ from fleetwarden.llm.tables import (
     WORD_VOCABULARY,
     held_out,
     read_table,
+    table_path,
     tokenizer_file,
 )
 from fleetwarden.llm.token_ids import Encoder
+from fleetwarden.llm.toxicity import fit_tagger, tag_documents
 from fleetwarden.llm.warc import read_archives, write_archives
+from fleetwarden.llm.whitening import fit_whitening, identity_error, index_rows, whiten
 from fleetwarden.sources.fleet import DEFAULT_AS_OF
 from fleetwarden.sources.scratch import materialize, scratch_folder
 
@@ -41,6 +45,12 @@ URL_RULES = [
 ]
 # A document counts as good from this score on.
 QUALITY_THRESHOLD = 0.7
+# A document counts as toxic from this score on.
+TOXICITY_THRESHOLD = 0.7
+PHRASES_PER_LANGUAGE = 2000
+# Embeddings are whitened in fixed point, with these steps per unit and this offset.
+FIXED_POINT_STEPS, FIXED_POINT_OFFSET = 1024, 100_000
+WHITENED_COMPONENTS = 8
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +133,59 @@ def document_languages(
     pieces = Pieces.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
     predicted = identify_languages(docs, fit_language_model(docs.where(~held_out()), pieces))
     return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and where. A third of the labels is held out."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(fold=1, n_folds=3)
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out)
+    tagger = fit_tagger(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    predicted = (F.col("score") >= TOXICITY_THRESHOLD).cast("int").alias("predicted")
+    tagged = tag_documents(docs, tagger)
+    return tagged.select("doc_id", is_held_out.alias("held_out"), "score", predicted, "spans")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two or three words that keep together most, for each language."""
+    scored = score_collocations(frequent_phrases(read_table(spark, data_dir, "documents")))
+    best = best_collocations(scored, PHRASES_PER_LANGUAGE)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of each embedding, taken in fixed point.
+
+    `deviation` is n * n times the vector's squared distance from the mean. It is exact, or null
+    beyond 64 bits. A vector with an entry that is not finite or is beyond 64 bits is left out.
+    """
+
+    def in_fixed_point(entry: Column) -> Column:
+        scaled = entry.cast("double") * FIXED_POINT_STEPS
+        steps = F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.try_add(steps, F.lit(FIXED_POINT_OFFSET))
+
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    vectors = embeddings.select("vec_id", F.transform("embedding", in_fixed_point).alias("x"))
+    blocks = index_rows(vectors, "x", keep=["vec_id", "x"])
+    model = fit_whitening(blocks, WHITENED_COMPONENTS)
+    rows = materialize(whiten(blocks, model), "whitened")
+
+    entries = rows.select(F.posexplode(F.col("x").cast("array<decimal(28, 0)>")))
+    sums = [str(total) for _, total in sorted(entries.groupBy("pos").sum("col").collect())]
+    exact = F.lit(sums).cast("array<decimal(38, 0)>")
+    gaps = F.zip_with("x", exact, lambda x, total: x.cast("decimal(19, 0)") * model.n - total)
+    deviation = F.aggregate(
+        F.transform(gaps, lambda gap: gap.try_cast("long")),
+        F.lit(0).cast("long"),
+        lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)),
+    )
+    measured = rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(rows)).alias("identity_error"),
+    )

@@ -80,3 +80,39 @@ SELECT page_id, payload_bytes, if(refers_to IS NULL, 'response', 'revisit') AS r
        refers_to
 FROM payloads
 """
+
+# The result of `top_collocations`.
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_split_to_array(translate(text, {_LOWER}), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), worded AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), places AS (
+    SELECT lang, unnest(words) AS w1, unnest(words[2:]) AS w2, unnest(words[3:]) AS w3 FROM worded
+), counts AS (
+    SELECT lang, [w1] AS words, count(*) AS a FROM places GROUP BY ALL
+    UNION ALL SELECT lang, [w1, w2], count(*) FROM places WHERE w2 IS NOT NULL GROUP BY ALL
+    UNION ALL SELECT lang, [w1, w2, w3], count(*) FROM places WHERE w3 IS NOT NULL GROUP BY ALL
+), candidates AS (
+    SELECT * FROM counts WHERE len(words) > 1 AND a >= 10
+), inner_phrases AS (
+    SELECT lang, unnest([words[:2], words[2:]]) AS words, a FROM candidates WHERE len(words) = 3
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates c
+    WHERE NOT EXISTS (
+        FROM inner_phrases i WHERE i.lang = c.lang AND i.words = c.words AND 100 * i.a >= 50 * c.a)
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.a, head.a AS l, rest.a AS r,
+           (1000000::HUGEINT * c.a * c.a // (head.a::HUGEINT * rest.a))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -21,9 +21,14 @@ TRAINING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """What Spark's readers call the table `<name>.parquet` of a corpus folder."""
+    return f"{escape_glob(str(data_dir))}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` of a corpus folder, with its declared columns."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{escape_glob(str(data_dir))}/{name}.parquet")
+    """A table of a corpus folder, with its declared columns."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
