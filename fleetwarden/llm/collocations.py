@@ -4,46 +4,29 @@ The occurrences of all phrases of one length are a stored relation, sorted by pi
 is grouped and counted, cut down to the frequent groups by a semi-join, and merge-joined with itself
 at the next position, which gives the occurrences of the phrases that are one word longer.
 
-The relations are bucketed by `lot`, a run of pieces that one task read. So writing them takes no
-shuffle, nor does the merge join, and no bucket depends on a word, a language or a source.
+Counting and the semi-join take one row per phrase and run of that relation. So even the commonest
+phrase is no hot key, and nothing is broadcast but a Bloom filter of bounded size.
 """
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.text import ascii_lower
 from fleetwarden.llm.language_id import UNDETERMINED
+from fleetwarden.llm.occurrences import RUN_WORDS, Candidates
 from fleetwarden.operators.bloom import may_match
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
-from fleetwarden.sources.folders import escape_glob
-from fleetwarden.sources.scratch import materialize, scratch_folder
+from fleetwarden.sources.scratch import materialize
 
 SCORE_SCALE = 1_000_000
-# A group with this share of the occurrences, or more, is broadcast. So there are at most this many.
-COMMON_GROUPS = 1 << 20
 
-_PLACE = ["piece", "position", "lot"]
 _PHRASE = ["lang", "phrase"]
-_BUCKET_BYTES, _MOST_BUCKETS = 8 << 20, 99_999
-# A bucket gets some four lots if pieces are this long.
-_PIECE_BYTES = 64
-_RANKING_SALTS = 256
+# A language's phrases are ranked in this many groups, then the best of those in fewer, and so on.
+_RANKING_GROUPS = (4096, 64, 2, 1)
 _EXACT = "decimal(38, 0)"
 
-_COMPACT_FILES = {"compression": "zstd", "parquet.writer.version": "v2"}
-_MINING_SETTINGS = {
-    # Tables that are bucketed by one of a join's keys are joined as they lie.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # Every step ends in a stored table, after which its shuffle files are of no use.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Mining:
@@ -58,154 +41,84 @@ class Mining:
     absorbed_percent: int = 50
 
 
-@dataclass
-class _Relations:
-    """The occurrence relations of one run, and the session in which they are read."""
-
-    spark: SparkSession
-    n_buckets: int
-    names: list[str] = field(default_factory=list)
-
-    def store(self, occurrences: DataFrame) -> DataFrame:
-        self.names.append(name := f"occurrences_{uuid.uuid4().hex}")
-        writer = occurrences.write.bucketBy(self.n_buckets, "lot").sortBy(*_PLACE)
-        folder = scratch_folder(self.spark, "occurrences")
-        writer.saveAsTable(name, "parquet", path=folder, **_COMPACT_FILES)
-        return self.spark.table(name)
-
-
-@contextmanager
-def _relations(caller: SparkSession, n_buckets: int) -> Iterator[_Relations]:
-    """Work in a copy of the caller's session, and leave no names in the catalog afterwards."""
-    relations = _Relations(caller.newSession(), n_buckets)
-    for key, value in (caller.conf.getAll | _MINING_SETTINGS).items():
-        if relations.spark.conf.get(key, None) != value:
-            relations.spark.conf.set(key, value)
-    try:
-        yield relations
-    finally:
-        for name in relations.names:
-            relations.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def word_occurrences(docs: DataFrame, pieces_per_lot: int) -> DataFrame:
-    """One row per word: its `piece`, its `position` there, its `lot`, `lang` and `phrase`."""
-    word = F.col("word")
-    # `lower` is many times faster, and on ASCII it does the same.
-    lowered = F.when(F.octet_length(word) == F.length(word), F.lower(word))
-    pieces = docs.select(
-        F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"),
-        F.explode(F.split(F.replace("text", F.lit("\t"), F.lit(" ")), r"[.,;:!?\x0A-\x0D]")),
-    ).withColumn("piece", F.monotonically_increasing_id())
-    words = F.posexplode(F.array_remove(F.split("col", " "), "")).alias("position", "word")
-    return pieces.select("piece", "lang", words).select(
-        "piece",
-        "position",
-        F.call_function("div", F.col("piece"), F.lit(pieces_per_lot)).alias("lot"),
-        "lang",
-        lowered.otherwise(ascii_lower(word)).alias("phrase"),
-    )
-
-
-def _frequent_groups(occurrences: DataFrame, min_count: int) -> DataFrame:
+def _frequent_groups(candidates: Candidates, min_count: int) -> DataFrame:
     """The groups that occur often enough, each with its `count` and a number, `item`."""
-    counted = occurrences.groupBy(*occurrences.drop(*_PLACE).columns).count()
+    counted = candidates.groups().groupBy(*candidates.key).agg(F.sum("count").alias("count"))
     frequent = counted.where(F.col("count") >= min_count)
     return materialize(frequent.withColumn("item", F.monotonically_increasing_id()), "frequent")
 
 
-def _of_frequent_groups(occurrences: DataFrame, frequent: DataFrame, n_buckets: int) -> DataFrame:
-    """The semi-join: the place and `item` of each occurrence whose group is frequent.
+def _extend_frequent(candidates: Candidates, frequent: DataFrame) -> Candidates:
+    """The semi-join, whose shuffle a Bloom filter spares most of the infrequent groups."""
+    key = candidates.key
+    likely = candidates.groups().where(may_match(frequent, key))
+    return candidates.extend(likely.join(frequent.select(*key, "item").hint("merge"), key))
 
-    The common groups, which would be hot keys, are broadcast and their occurrences stay in place.
-    The others are joined by a shuffle, which a Bloom filter spares most infrequent occurrences.
-    """
-    key = occurrences.drop(*_PLACE).columns
-    total = frequent.select(F.sum("count")).first()[0] or 0
-    is_common = F.col("count") >= total / COMMON_GROUPS
-    common, rare = (frequent.where(side).select(*key, "item") for side in (is_common, ~is_common))
-    in_place = occurrences.join(F.broadcast(common), key).select(*_PLACE, "item")
-    if rare.isEmpty():
-        return in_place
-    others = occurrences.where(may_match(rare, key)).join(F.broadcast(common), key, "left_anti")
-    moved = others.join(rare, key).select(*_PLACE, "item").repartition(n_buckets, "lot")
-    return in_place.unionByName(moved)
-
-
-def extend_occurrences(occurrences: DataFrame) -> DataFrame:
-    """The merge join: a longer phrase occurs where a `tail` starts one word after a `head`."""
-    head, tail = occurrences.alias("head"), occurrences.alias("tail")
-    is_adjacent = [
-        F.col("head.piece") == F.col("tail.piece"),
-        F.col("head.position") + 1 == F.col("tail.position"),
-        F.col("head.lot") == F.col("tail.lot"),
-    ]
-    return head.hint("merge").join(tail, is_adjacent).select(
-        *[f"head.{name}" for name in _PLACE],
-        F.col("head.item").alias("head"),
-        F.col("tail.item").alias("tail"),
-    )
+
+def _with_part(phrases: DataFrame, shorter: DataFrame, side: str) -> DataFrame:
+    """Replace the item in the column `side` by its row. A common part is spread over salts."""
+    salted = phrases.withColumn("salt", F.pmod(F.hash("item"), F.lit(MANY_SALTS)))
+    parts = shorter.select(F.col("item").alias(side), F.struct("*").alias("part"))
+    needed = salted.select(side, "salt").distinct().join(parts, side)
+    return salted.join(needed, [side, "salt"]).drop(side, "salt").withColumnRenamed("part", side)
 
 
 def _spelled(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
-    heads = shorter.select(F.col("item").alias("head"), *_PHRASE)
-    tails = shorter.selectExpr("item as tail", "substring_index(phrase, ' ', -1) as last")
-    both = lookup_join(frequent, heads, ["head"], spread_by=["item"])
-    both = lookup_join(both, tails, ["tail"], spread_by=["item"])
-    phrase = F.concat_ws(" ", "phrase", "last").alias("phrase")
-    return materialize(both.select("lang", phrase, "count", "item"), "phrases")
+    heads = shorter.select("item", *_PHRASE, "count", "head_counts")
+    last_word = F.substring_index("phrase", " ", -1).alias("last_word")
+    tails = shorter.select("item", last_word, "count", "tail_counts")
+    with_tails = _with_part(frequent.select("item", "tail"), tails, "tail")
+    both = _with_part(frequent.drop("tail"), heads, "head").join(with_tails, "item")
+    spelled = both.select(
+        "head.lang",
+        F.concat_ws(" ", "head.phrase", "tail.last_word").alias("phrase"),
+        "count",
+        "item",
+        F.array_append("head.head_counts", F.col("head.count")).alias("head_counts"),
+        F.array_prepend("tail.tail_counts", F.col("tail.count")).alias("tail_counts"),
+    )
+    return materialize(spelled, "phrases")
+
 
+def frequent_phrases(
+    docs: DataFrame, mining: Mining = Mining(), run_words: int = RUN_WORDS
+) -> DataFrame:
+    """Each frequent `phrase`, single words too, with its `count`, its `lang` and that one's `n`.
 
-def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
-    """The frequent phrases, single words too: `lang`, `phrase`, `n_words`, `count`, and `n`.
+    `n` counts all words. `head_counts` and `tail_counts` say, for each place where a phrase can be
+    cut, how often the parts before and after it occur.
 
     A to Z are lower-cased. Punctuation and line breaks cut a text into pieces, and blanks cut those
-    into words. A phrase lies within a piece, and overlapping occurrences all count. `n` is the
-    language's number of words. A null `lang` is `und`, a null text is empty, and a repeated row
-    counts again. Phrases are told apart by their text and never by a hash.
+    into words. A phrase lies within a piece, and overlapping occurrences all count. A null `lang`
+    is `und`, a null text is empty, and a repeated row counts again. Phrases are told apart by their
+    text and never by a hash.
     """
-    spark, docs = docs.sparkSession, docs.select("text", "lang")
-    n_bytes = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = min(n_bytes // _BUCKET_BYTES + spark.sparkContext.defaultParallelism, _MOST_BUCKETS)
-    pieces_per_lot = max(n_bytes // (4 * _PIECE_BYTES * n_buckets), 1000)
-    folder = scratch_folder(spark, "phrases")
-
-    with _relations(spark, n_buckets) as relations:
-        candidates = relations.store(word_occurrences(docs, pieces_per_lot))
-        totals = materialize(candidates.groupBy("lang").agg(F.count("*").alias("n")), "totals")
+    lang = F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang")
+    candidates = Candidates.of_words(docs.select("text", lang), run_words)
+    totals = candidates.groups().groupBy("lang").agg(F.sum("count").alias("n"))
+    totals = materialize(totals, "word-totals")
+    frequent, uncut = _frequent_groups(candidates, mining.min_count), F.array().cast("array<long>")
+    by_length = [frequent.withColumns({"head_counts": uncut, "tail_counts": uncut})]
+    while len(by_length) < mining.max_words:
+        candidates = _extend_frequent(candidates, frequent)
         frequent = _frequent_groups(candidates, mining.min_count)
-        by_length = [frequent]
-        for n_words in range(2, mining.max_words + 1):
-            kept = relations.store(_of_frequent_groups(candidates, frequent, n_buckets))
-            candidates = extend_occurrences(kept)
-            if n_words < mining.max_words:
-                candidates = relations.store(candidates)
-            frequent = _frequent_groups(candidates, mining.min_count)
-            by_length.append(_spelled(frequent, by_length[-1]))
-        numbered = [rows.withColumn("n_words", F.lit(n)) for n, rows in enumerate(by_length, 1)]
-        phrases = reduce(DataFrame.unionByName, numbered).select(*_PHRASE, "n_words", "count")
-        phrases = lookup_join(phrases, totals, ["lang"], spread_by=["phrase"], salts=MANY_SALTS)
-        phrases.write.parquet(folder)
-    return spark.read.schema(phrases.schema).parquet(escape_glob(folder))
-
-
-def _weakest_cuts(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Add the `score` of each candidate's weakest `cut`, and its parts' counts `l` and `r`."""
-    cut, n_words = F.col("cut"), F.col("n_words")
-    cuts = candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), n_words - 1)))
-    for name, n_taken in {"l": cut, "r": cut - n_words}.items():
-        parts = phrases.select("lang", F.col("phrase").alias("part"), F.col("count").alias(name))
-        part = F.call_function("substring_index", F.col("phrase"), F.lit(" "), n_taken)
-        cuts = cuts.withColumn("part", part)
-        cuts = lookup_join(cuts, parts, ["lang", "part"], spread_by=["phrase"])
-    a, left, right = (F.col(name).cast(_EXACT) for name in ("a", "l", "r"))
-    score = F.call_function("div", a * a * SCORE_SCALE, left * right).alias("score")
-    weakest = F.min(F.struct(score, "cut", "l", "r")).alias("weakest")
-    return cuts.groupBy(*candidates.columns).agg(weakest).select(*candidates.columns, "weakest.*")
+        by_length.append(_spelled(frequent, by_length[-1]))
+    phrases = reduce(DataFrame.unionByName, by_length).drop("item")
+    return lookup_join(phrases, totals, ["lang"], spread_by=["phrase"], salts=MANY_SALTS)
+
+
+def _weakest_cut() -> Column:
+    def scored(left: Column, place: Column) -> Column:
+        a, right = F.col("a").cast(_EXACT), F.get("tail_counts", place)
+        score = F.call_function("div", a * a * SCORE_SCALE, left.cast(_EXACT) * right)
+        named = {"score": score, "cut": place + 1, "l": left, "r": right}
+        return F.struct(*[value.alias(name) for name, value in named.items()])
+
+    return F.array_min(F.transform("head_counts", scored))
 
 
 def _not_absorbed(candidates: DataFrame, percent: int) -> DataFrame:
-    n_words, length = F.col("n_words"), F.col("length")
+    n_words, length = F.size("head_counts") + 1, F.col("length")
     inner = F.array_join(F.slice(F.split("phrase", " "), F.col("start"), length), " ")
     longer = (
         candidates.where(n_words > 2)
@@ -226,8 +139,9 @@ def score_collocations(phrases: DataFrame, mining: Mining = Mining()) -> DataFra
     scores floor(1,000,000 * a * a / (l * r)), exactly. The lowest score counts, and of equal ones
     the earliest cut.
     """
-    candidates = phrases.where("n_words > 1").withColumnRenamed("count", "a")
-    return _weakest_cuts(_not_absorbed(candidates, mining.absorbed_percent), phrases)
+    candidates = phrases.where(F.size("head_counts") > 0).withColumnRenamed("count", "a")
+    scored = _not_absorbed(candidates, mining.absorbed_percent).withColumn("cut", _weakest_cut())
+    return scored.select(*_PHRASE, "a", "n", "cut.*")
 
 
 def best_collocations(scored: DataFrame, per_language: int) -> DataFrame:
@@ -236,11 +150,9 @@ def best_collocations(scored: DataFrame, per_language: int) -> DataFrame:
     Ties in score go to the commoner phrase, and then by byte order. A language's phrases are first
     ranked in many small groups, so the task that ranks it gets a bounded number of them.
     """
-
-    def first_of(rows: DataFrame, *group: Column | str) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        ranked = rows.withColumn("rank", F.row_number().over(in_order).cast("long"))
-        return ranked.where(F.col("rank") <= per_language)
-
-    finalists = first_of(scored, "lang", F.pmod(F.hash("phrase"), F.lit(_RANKING_SALTS)))
-    return first_of(finalists, "lang")
+    for n_groups in _RANKING_GROUPS:
+        group = F.pmod(F.xxhash64("phrase"), F.lit(n_groups))
+        in_order = Window.partitionBy("lang", group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = scored.withColumn("rank", F.row_number().over(in_order).cast("long"))
+        scored = ranked.where(F.col("rank") <= per_language)
+    return scored

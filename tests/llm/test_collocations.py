@@ -7,7 +7,6 @@ from random import Random
 
 import pytest
 
-from fleetwarden.llm import collocations
 from fleetwarden.llm.collocations import (
     Mining,
     best_collocations,
@@ -17,7 +16,7 @@ from fleetwarden.llm.collocations import (
 from fleetwarden.llm.queries import top_collocations
 from fleetwarden.llm.statements import TOP_COLLOCATIONS_SQL
 from tests.llm.support import ODD_TEXTS, assert_agrees_with_sql, table
-from tests.support import rows_of
+from tests.support import measuring, rows_of
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 DOCS = "lang string, text string"
@@ -49,8 +48,8 @@ def by_counting(rows, mining, per_language):
     return sorted(found)
 
 
-def mined(spark, rows, mining, per_language):
-    scored = score_collocations(frequent_phrases(table(spark, DOCS, rows), mining), mining)
+def mined(spark, rows, mining, per_language, **runs):
+    scored = score_collocations(frequent_phrases(table(spark, DOCS, rows), mining, **runs), mining)
     return rows_of(best_collocations(scored, per_language), *COLUMNS)
 
 
@@ -68,13 +67,11 @@ def odd_corpus():
 def test_odd_rows_ties_and_overlaps_agree_with_counting(spark):
     rows, mining = odd_corpus(), Mining(min_count=3)
     assert mined(spark, rows, mining, 40) == by_counting(rows, mining, 40) != []
-    assert spark.catalog.listTables(pattern="occurrences*") == []
 
 
-def test_longer_phrases_agree_when_few_groups_are_broadcast(spark, like_a_cluster, monkeypatch):
-    monkeypatch.setattr(collocations, "COMMON_GROUPS", 200)
+def test_longer_phrases_agree_over_many_runs(spark, like_a_cluster):
     rows, mining = odd_corpus(), Mining(max_words=4, min_count=4, absorbed_percent=80)
-    assert mined(spark, rows, mining, 10_000) == by_counting(rows, mining, 10_000)
+    assert mined(spark, rows, mining, 10_000, run_words=300) == by_counting(rows, mining, 10_000)
 
 
 def test_a_phrase_is_absorbed_at_exactly_half(spark):
@@ -85,9 +82,8 @@ def test_a_phrase_is_absorbed_at_exactly_half(spark):
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
-    a, left, right = 10**14, 10**14 + 1, 10**14
-    counts = [("en", "x", 1, left, 0), ("en", "y", 1, right, 0), ("en", "x y", 2, a, 0)]
-    phrases = spark.createDataFrame(counts, ["lang", "phrase", "n_words", "count", "n"])
+    columns = ["lang", "phrase", "n", "count", "head_counts", "tail_counts"]
+    phrases = spark.createDataFrame([("en", "x y", 0, 10**14, [10**14 + 1], [10**14])], columns)
     assert rows_of(score_collocations(phrases), "score") == [(999_999,)]
 
 
@@ -96,16 +92,11 @@ def test_without_frequent_phrases_there_are_no_rows(spark, rows):
     assert mined(spark, rows, Mining(), 10) == []
 
 
-def test_the_merge_join_shuffles_nothing(spark):
-    words = collocations.word_occurrences(table(spark, DOCS, [("en", "a b c. d")]), 1)
-    with collocations._relations(spark, n_buckets=3) as relations:
-        stored = relations.store(words.withColumnRenamed("phrase", "item"))
-        pairs = collocations.extend_occurrences(stored)
-        plan = pairs._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and "Exchange" not in plan
-        assert rows_of(pairs, "head", "tail") == [("a", "b"), ("b", "c")]
-    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
-    assert spark.getActiveSession()._jsparkSession == spark._jsparkSession
+def test_a_phrase_that_fills_the_corpus_is_shuffled_once_per_run(spark):
+    with measuring(spark) as work:
+        found = mined(spark, [("en", "la la. " * 5000)] * 20, Mining(), 5)
+    assert found == [("en", 1, "la la", 100_000, 200_000, 200_000, 200_000, 250_000)]
+    assert work.rows_shuffled < 100
 
 
 def test_the_query_agrees_with_sql(spark, sample_dir):
