@@ -15,14 +15,16 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, TaskContext
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark import TaskContext
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from fleetwarden.llm.batches import map_batches
+from fleetwarden.llm.batches import map_batches, rows_of
 from fleetwarden.sources.scratch import materialize
 
 # A block has at most this many entries, and a task multiplies about this many blocks.
@@ -74,25 +76,38 @@ class RowBlocks:
         n_cores = self.table.sparkSession.sparkContext.defaultParallelism
         return math.isqrt(max(self.n_blocks // _BLOCKS_PER_TASK, min(self.n_blocks, n_cores), 1))
 
-    def centred(self, mean: np.ndarray) -> RDD:
-        """Each block's number and its rows less the mean, filled up with rows of zeros."""
+    def centred(self, mean: np.ndarray) -> DataFrame:
+        """Each `block` as a `matrix` of its rows less the mean, filled up with rows of zeros."""
         height, width = self.height, self.dimensions
+        schema = StructType().add("block", "long").add("matrix", MatrixUDT())
+        matrix_type = to_arrow_type(MatrixUDT.sqlType())
 
-        def as_matrix(block: Row) -> tuple[int, DenseMatrix]:
-            rows = np.frombuffer(block["values"]).reshape(-1, width) - mean
-            filled = np.pad(rows, [(0, height - len(rows)), (0, 0)])
-            return block["block"], DenseMatrix(height, width, filled.ravel("F"))
+        def centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, values in rows_of(batches):
+                rows = np.frombuffer(values).reshape(-1, width) - mean
+                filled = np.pad(rows, [(0, height - len(rows)), (0, 0)])
+                dense = 1, height, width, None, None, filled.ravel("F"), False
+                yield pa.record_batch([[block], pa.array([dense], matrix_type)], schema.names)
 
         blocks, n_tasks = self.table.select("block", "values"), self.lanes**2
         is_spread = blocks.rdd.getNumPartitions() >= n_tasks
         dealt = blocks.coalesce(n_tasks) if is_spread else blocks.repartition(n_tasks)
-        return dealt.rdd.map(as_matrix)
+        return dealt.mapInArrow(centre, schema)
 
-    def in_lanes(self, centred: RDD, stride: int = 1) -> BlockMatrix:
+    def in_lanes(self, centred: DataFrame, stride: int = 1) -> BlockMatrix:
         """A matrix with each block in a row of its own, which changes lanes every `stride` rows."""
-        lanes, height, width = self.lanes, self.height, self.dimensions
-        placed = centred.map(lambda block: ((block[0], block[0] // stride % lanes), block[1]))
-        return BlockMatrix(placed, height, width, self.n_blocks * height, lanes * width)
+        place = F.struct("block", F.floor(F.col("block") / stride) % self.lanes)
+        size = self.n_blocks * self.height, self.lanes * self.dimensions
+        # This is the call that the constructor makes after pickling an RDD number by number.
+        placed = centred.select(place, "matrix"), self.height, self.dimensions, *size
+        return BlockMatrix(callMLlibFunc("createBlockMatrix", *placed), *placed[1:])
+
+
+def _blocks_of(matrix: BlockMatrix) -> DataFrame:
+    """The row of each `block` of a product, and its `entries` column by column."""
+    blocks = callMLlibFunc("getMatrixBlocks", matrix._java_matrix_wrapper._java_model)
+    entries = F.unwrap_udt("_2")["values"].alias("entries")
+    return blocks.select(F.col("_1._1").alias("block"), entries)
 
 
 def is_finite_vector(vector: Column) -> Column:
@@ -155,12 +170,12 @@ def scatter_matrix(blocks: RowBlocks, mean: np.ndarray) -> np.ndarray:
     """The centred rows' transpose times themselves.
 
     A block's number, in two digits, picks its lane in either factor. Each block of the product is
-    then the scatter of an equal share of the rows, and those are summed in a tree.
+    then the scatter of an equal share of the rows, and those are summed.
     """
     centred = blocks.centred(mean)
     left, right = blocks.in_lanes(centred), blocks.in_lanes(centred, stride=blocks.lanes)
-    shares = left.transpose().multiply(right).blocks
-    return shares.map(lambda share: share[1].toArray()).treeReduce(np.add)
+    shares = _blocks_of(left.transpose().multiply(right))
+    return _column_sums(shares, "entries").reshape(len(mean), len(mean))
 
 
 def fit_whitening(blocks: RowBlocks, n_components: int | None = None) -> Whitening:
@@ -191,9 +206,14 @@ def _projected(blocks: RowBlocks, model: Whitening) -> DataFrame:
     diagonal = spark.sparkContext.range(lanes, numSlices=1).map(lambda n: ((n, n), matrix))
     whitener = BlockMatrix(diagonal, height, width, lanes * height, lanes * width)
     product = blocks.in_lanes(blocks.centred(model.mean)).multiply(whitener)
-    rows = product.blocks.map(lambda block: (block[0][0], block[1].toArray().tolist()))
-    schema = "block long, whitened array<array<double>>"
-    return spark.createDataFrame(rows, schema, verifySchema=False)
+    entries, n_rows = F.col("entries"), blocks.height
+
+    def row(number: Column) -> Column:
+        places = F.sequence(number, F.lit(width * n_rows - 1), F.lit(n_rows))
+        return F.transform(places, lambda place: entries[place])
+
+    rows = F.transform(F.sequence(F.lit(0), F.lit(n_rows - 1)), row)
+    return _blocks_of(product).select("block", rows.alias("whitened"))
 
 
 def whiten(blocks: RowBlocks, model: Whitening) -> DataFrame:
