@@ -29,7 +29,7 @@ from fleetwarden.session import build_session
 from fleetwarden.sources.fleet import Fleet
 from fleetwarden.sources.jdbc import DatabaseSource, LiveServer, fetch_databases, fetch_panel_tables
 from fleetwarden.streaming.audit import track_compliance
-from fleetwarden.streaming.monitor import monitor_polls, track_poll_health
+from fleetwarden.streaming.monitor import catch_up, monitor_polls, track_poll_health
 from fleetwarden.streaming.sweep import track_verdicts
 
 Job = Callable[[SparkSession, Namespace], bool | None]
@@ -341,6 +341,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         return fleet.stream(table, args.files_per_batch)
 
     if args.name == "alerts":
+        if not args.files_per_batch:
+            catch_up(fleet, output, fleet["watchlist"])
         stream = monitor_polls(arriving("setting_polls"), output, fleet["watchlist"], every)
     elif args.name == "health":
         stream = track_poll_health(arriving("setting_polls"), output, every)

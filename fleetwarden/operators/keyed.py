@@ -55,7 +55,7 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    if how == "inner" and fits_broadcast(rows):
+    if how == "inner" and not rows.isStreaming and fits_broadcast(rows):
         return F.broadcast(rows).join(lookup, list(on))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -15,7 +15,6 @@ ALERT, RESOLVED = "ALERT", "RESOLVED"
 
 # Each domain's polls in the order in which they were read. No task sorts more than a chunk of it.
 TIMELINE = ChunkedOrder(DOMAIN, ["ts", "seq"], chunk="chunk")
-_BEFORE_ANY_SEQ = -(1 << 63)
 
 
 def status_of(raw_value: Column) -> Column:
@@ -61,31 +60,12 @@ def latest_state(polls: DataFrame) -> DataFrame:
     return latest(_with_status(polls), DOMAIN, "ts", "seq").select(*DOMAIN, "status", "ts", "seq")
 
 
-def _transitions(chunked: DataFrame) -> DataFrame:
+def setting_transitions(polls: DataFrame) -> DataFrame:
+    """Replay a whole history: every ALERT and RESOLVED, with late polls in their place in time."""
     return (
-        TIMELINE.changes(chunked, "status", "prev_status")
+        TIMELINE.changes(TIMELINE.cut(valid_polls(polls)), "status", "prev_status")
         .fillna({"prev_status": UNKNOWN})
         .withColumn("action", action_for(F.col("prev_status"), F.col("status")))
         .where(F.col("action").isNotNull())
+        .select(*TRANSITION)
     )
-
-
-def setting_transitions(polls: DataFrame) -> DataFrame:
-    """Replay a whole history: every ALERT and RESOLVED, with late polls in their place in time."""
-    return _transitions(TIMELINE.cut(valid_polls(polls))).select(*TRANSITION)
-
-
-def arriving_transitions(polls: DataFrame, state: DataFrame) -> DataFrame:
-    """The changes that newly arrived polls make to a stored state, as a live monitor sees them.
-
-    A poll is late, and ignored, if one read after it arrived before it. The stored state takes part
-    as a poll that arrived before all others, so it does not matter where batches are cut.
-    """
-    arrived = _with_status(polls).withColumn("arrival", F.col("seq"))
-    polled = state.join(arrived.select(*DOMAIN).distinct(), DOMAIN, "left_semi")
-    stored = polled.withColumn("arrival", F.lit(_BEFORE_ANY_SEQ))
-    arrival = F.col("arrival")
-    once = arrived.unionByName(stored).groupBy(*POLL, "status").agg(F.min(arrival).alias("arrival"))
-    marked = TIMELINE.running(TIMELINE.cut(once), "first_arrival", "min", arrival, backwards=True)
-    on_time = marked.where(arrival == F.col("first_arrival"))
-    return _transitions(on_time).where(arrival != _BEFORE_ANY_SEQ).select(*TRANSITION)

@@ -10,8 +10,9 @@ from fleetwarden.operators.audit.profiles import STANDARD, Profile
 from fleetwarden.operators.audit.report import PARAGRAPH_ORDER, report_entries, report_paragraphs
 from fleetwarden.operators.audit.requests import AUDIT, REQUEST, rejected_requests, requested_audits
 from fleetwarden.operators.audit.trends import ISSUE, failed_rules, issues_from
-from fleetwarden.sources.fleet import Fleet
+from fleetwarden.sources.fleet import SCHEMAS
 from fleetwarden.sources.scratch import materialize
+from fleetwarden.sources.state import KeyedState
 from fleetwarden.sources.store import Table
 from fleetwarden.tasks import run_together
 
@@ -55,7 +56,7 @@ class AuditTables:
     def report(self, scan_id: str, target: str) -> str:
         """The plain-text report of one audit, for which few others are read."""
         scan = self.reports.spark.range(1).select(F.lit(scan_id).alias("scan_id"))
-        own = self.reports.read_around(scan).where(F.col("target") == target)
+        own = self.reports.read(self.reports.partitions_of(scan)).where(F.col("target") == target)
         paragraphs = [row.text for row in own.orderBy(*PARAGRAPH_ORDER).toLocalIterator()]
         if not paragraphs:
             raise LookupError(f"No report on {target!r} in {scan_id!r} was written")
@@ -97,15 +98,16 @@ def write_reports(tables: AuditTables, targets: DataFrame) -> None:
     tables.reports.replace(in_order, partitions=scans)
 
 
-def current_captures(spark: SparkSession, output: str) -> Table:
-    """The table that holds the latest response to each request."""
-    return Fleet(spark, output).loaded("http_captures", key=REQUEST)
+def current_captures(spark: SparkSession, output: str) -> KeyedState:
+    """The latest response to each request, which a `Fleet` of that folder reads as its captures."""
+    path, schema = f"{output}/http_captures", SCHEMAS["http_captures"]
+    return KeyedState(spark, path, schema, REQUEST, bucket_by=["target"], within="scan_id")
 
 
-def ingest_captures(delivery: DataFrame, output: str) -> Table:
+def ingest_captures(delivery: DataFrame, output: str) -> KeyedState:
     """Merge one delivery into the current captures. Late, older and repeated rows change nothing.
 
-    Of the stored rows, only the keys and ids of the scans in the delivery are read.
+    Only the buckets of the delivered websites, in the delivered scans, are read and written.
     """
     table = current_captures(delivery.sparkSession, output)
     table.upsert_newer(delivery, "capture_id")
@@ -116,12 +118,12 @@ class IssueRegister:
     """The open and closed issues below an output folder, and the scans that they follow from."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._issues = Table(spark, f"{output}/issues", ISSUES, key=ISSUE, lookup_by=["target"])
+        self._issues = KeyedState(spark, f"{output}/issues", ISSUES, ISSUE, bucket_by=["target"])
         self._scans = Table(spark, f"{output}/failed_rules", FAILED_RULES, partition_by="scan_id")
 
     def read(self) -> DataFrame:
         """One row per target and rule that has failed in any scan."""
-        return self._issues.read().where(F.col("status").isNotNull())
+        return self._issues.read()
 
     def merge(self, findings: DataFrame) -> "IssueRegister":
         """Merge in whole scans: new ones, late ones, or ones that were audited again.
@@ -141,9 +143,9 @@ class IssueRegister:
                 self._scans.read(set(self._scans.partitions()) - set(scans))
             )
             issues = issues_from(history.join(targets, "target", "left_semi"))
-            # An issue that no scan supports any more is hidden by a row without a status.
-            listed = self._issues.read_around(targets).join(targets, "target", "left_semi")
-            self._issues.upsert(issues.join(listed.select(*ISSUE), ISSUE, "full"))
+            self._issues.rewrite(
+                targets, lambda stored: stored.join(targets, "target", "anti").unionByName(issues)
+            )
             changed = audits.where(folder_name("scan_id").isin(changed_scans))
             self._scans.replace(changed, partitions=changed_scans)
         return self

@@ -20,6 +20,7 @@ from fleetwarden.operators.backups.exports import (
 from fleetwarden.operators.keyed import totals_for
 from fleetwarden.sources.fleet import SCHEMAS
 from fleetwarden.sources.scratch import materialize
+from fleetwarden.sources.state import KeyedState
 from fleetwarden.sources.store import Table
 
 _MEASURES = "n_tables bigint, n_rows bigint, payload_bytes bigint"
@@ -34,7 +35,7 @@ class ExportStore:
         row_schema = SCHEMAS["db_rows"] + ", run bigint"
         self.rows = Table(spark, f"{folder}/rows", row_schema, partition_by="run", sort_by=ROW)
         self.outcomes = Table(spark, f"{folder}/outcomes", OUTCOMES, partition_by="run")
-        self.published = Table(spark, f"{folder}/published", PUBLISHED, key=DATABASE)
+        self.published = KeyedState(spark, f"{folder}/published", PUBLISHED, DATABASE)
 
     def export(self, databases: DataFrame, rows: DataFrame, run: int) -> DataFrame:
         """Write and publish a run, and return the outcome of each database."""
@@ -48,18 +49,18 @@ class ExportStore:
         A run that stopped before its outcomes were written starts afresh; a finished one stays.
         """
         name = str(run)
-        if not self.outcomes.has_label(name):
+        if not self.outcomes.has(name):
             checked = materialize(check_readable(databases, rows), "checked-databases")
             good = rows_of(rows, checked.where("ok").select(*DATABASE))
             self.rows.replace(good.withColumn("run", F.lit(run)), partitions=[name])
             outcomes = export_outcomes(checked, self.rows.read([name]))
-            self.outcomes.replace(outcomes.withColumn("run", F.lit(run)), label=name)
+            self.outcomes.write_once(name, outcomes.withColumn("run", F.lit(run)))
         return self.outcomes.read([name]).drop("run")
 
     def publish(self, run: int) -> None:
         """Point the successful databases at this run. The others keep their last good export."""
         succeeded = self.outcomes.read([str(run)]).where("ok")
-        self.published.upsert_newer(succeeded, "run", label=str(run))
+        self.published.upsert_newer(succeeded, "run")
 
     def restorable(self, databases: DataFrame) -> DataFrame:
         """The `run` that each database would be restored from, if any, and its number of rows."""
@@ -70,7 +71,7 @@ class ExportStore:
     def restore_all(self) -> DataFrame:
         """The rows of every database's published export, with the `run` that they are from."""
         published = self.published.read().select(*DATABASE, "run")
-        return rows_of(self.rows.read_around(published), published)
+        return rows_of(self.rows.read(self.rows.partitions_of(published)), published)
 
     def unpublished_folders(self) -> list[str]:
         """The folders of rows that no restore reads, which may be deleted between two runs."""

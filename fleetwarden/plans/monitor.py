@@ -17,13 +17,14 @@ from fleetwarden.operators.monitor.polls import (
     valid_polls,
 )
 from fleetwarden.sources.fleet import SCHEMAS
+from fleetwarden.sources.folders import Folder
+from fleetwarden.sources.state import KeyedState
 from fleetwarden.sources.store import Table
 from fleetwarden.tasks import run_together
 
-_POLL = "seq bigint, server string, domain string, ts timestamp"
-ACCEPTED = f"{_POLL}, status string"
-QUARANTINE = f"{_POLL}, raw_value string, reject_reason string"
-CHANGES = f"{_POLL}, prev_status string, status string, action string"
+POLL_COLUMNS = "seq bigint, server string, domain string, ts timestamp"
+ACCEPTED = f"{POLL_COLUMNS}, status string"
+QUARANTINE = f"{POLL_COLUMNS}, raw_value string, reject_reason string"
 STATE = "server string, domain string, status string, ts timestamp, seq bigint"
 OUTBOX = (
     "seq bigint, recipient string, alert_id string, server string, domain string, ts timestamp, "
@@ -43,12 +44,11 @@ class MonitorTables:
 
     def __init__(self, spark: SparkSession, output: str):
         day = utc_date("ts")
-        by_poll = {"partition_by": day, "lookup_by": ["seq"]}
-        self.state = Table(spark, f"{output}/state", STATE, key=DOMAIN, lookup_by=DOMAIN)
-        self.accepted = Table(spark, f"{output}/accepted", ACCEPTED, **by_poll)
-        self.quarantine = Table(spark, f"{output}/quarantine", QUARANTINE, **by_poll)
-        self.changes = Table(spark, f"{output}/changes", CHANGES, partition_by=day)
-        self.outbox = Table(spark, f"{output}/outbox", OUTBOX, partition_by=day)
+        self.state = KeyedState(spark, f"{output}/state", STATE, DOMAIN)
+        self.accepted = KeyedState(spark, f"{output}/accepted", ACCEPTED, ["seq"], within=day)
+        self.quarantine = KeyedState(spark, f"{output}/quarantine", QUARANTINE, ["seq"], within=day)
+        self.outbox = KeyedState(spark, f"{output}/outbox", OUTBOX, ["alert_id"], within=day)
+        self.finished_runs = Folder(spark, f"{output}/finished_runs")
         self.decisions = Table(spark, f"{output}/decisions", DECISIONS, partition_by="run")
         self.unaddressed = Table(spark, f"{output}/unaddressed", SCHEMAS["watchlist"])
 
@@ -58,45 +58,46 @@ def sort_polls(polls: DataFrame, output: str) -> MonitorTables:
     tables = MonitorTables(polls.sparkSession, output)
     run_together(
         polls.sparkSession,
-        lambda: tables.accepted.append_new(valid_polls(polls), "seq"),
-        lambda: tables.quarantine.append_new(rejected_polls(polls), "seq"),
+        lambda: tables.accepted.insert_new(valid_polls(polls)),
+        lambda: tables.quarantine.insert_new(rejected_polls(polls)),
     )
     return tables
 
 
-def update_state(polls: DataFrame, output: str) -> Table:
+def update_state(polls: DataFrame, output: str) -> KeyedState:
     """Bring each domain's stored status up to date with a batch of polls, in any order."""
     state = MonitorTables(polls.sparkSession, output).state
     state.upsert_newer(latest_state(polls), "ts", "seq")
     return state
 
 
-def queue_messages(transitions: DataFrame, watchlist: DataFrame, output: str) -> Table:
+def queue_messages(transitions: DataFrame, watchlist: DataFrame, output: str) -> KeyedState:
     """Add to the outbox those messages about the changes that it does not hold yet."""
     outbox = MonitorTables(transitions.sparkSession, output).outbox
-    outbox.append_new(alerts.address_messages(transitions, watchlist), "alert_id")
+    outbox.insert_new(alerts.address_messages(transitions, watchlist))
     return outbox
 
 
-def _carry_out(tables: MonitorTables, watchlist: DataFrame, run: str) -> None:
-    """Queue a recorded run's messages and then store its statuses, each at most once."""
-    decided, action = tables.decisions.read([run]), F.col("action")
-    changes = decided.where(action.isin(ALERT, RESOLVED)).withColumn("ts", F.col("run_at"))
-    tables.outbox.append(alerts.address_messages(changes, watchlist), label=run)
-    tables.state.upsert(decided.where(~action.isin(alerts.REJECTED, alerts.OUTDATED)), label=run)
-
-
 def _finish_last_run(tables: MonitorTables, watchlist: DataFrame) -> None:
-    last = tables.decisions.last_label()
-    if last and not tables.state.has_label(last):
-        _carry_out(tables, watchlist, last)
+    """Queue the messages of the last recorded run and store its statuses, unless that is done."""
+    run, action = tables.decisions.last_note(), F.col("action")
+    if run and not tables.finished_runs.has(run):
+        decided = tables.decisions.read([run])
+        changes = decided.where(action.isin(ALERT, RESOLVED)).withColumn("ts", F.col("run_at"))
+        valid = decided.where(~action.isin(alerts.REJECTED, alerts.OUTDATED))
+        run_together(
+            watchlist.sparkSession,
+            lambda: tables.outbox.insert_new(alerts.address_messages(changes, watchlist)),
+            lambda: tables.state.upsert(valid),
+        )
+        tables.finished_runs.touch(run)
 
 
 def _record_and_act(
     tables: MonitorTables, watchlist: DataFrame, decisions: DataFrame, run: str
 ) -> None:
-    tables.decisions.replace(decisions.withColumn("run", F.lit(run)), label=run)
-    _carry_out(tables, watchlist, run)
+    tables.decisions.write_once(run, decisions.withColumn("run", F.lit(run)))
+    _finish_last_run(tables, watchlist)
 
 
 def run_monitor(
@@ -117,8 +118,8 @@ def run_monitor(
     tables = MonitorTables(spark, output)
 
     def decide_and_act() -> None:
-        if not tables.state.exists():
-            tables.state.replace(latest_state(history))
+        if not tables.state.table.exists():
+            tables.state.upsert(latest_state(history))
         _finish_last_run(tables, watchlist)
         settings = panel.domain_settings(watchlist.where(alerts.has_recipient()), domains, hosting)
         decisions = alerts.decide(settings, tables.state.read(), run_at)
@@ -153,7 +154,7 @@ def monitor_snapshots(snapshot_folder: str, watchlist: DataFrame, output: str) -
     tables = MonitorTables(watchlist.sparkSession, output)
     _finish_last_run(tables, watchlist)
     times = {day: datetime.fromisoformat(day) for day in snapshots.partitions()}
-    seen = {day for day, run_at in times.items() if tables.decisions.has_label(stamp(run_at))}
+    seen = {day for day, run_at in times.items() if tables.decisions.has(stamp(run_at))}
     for day in sorted(times.keys() - seen):
         settings = panel.snapshot_settings(watchlist, snapshots.read([day]))
         decisions = alerts.decide(settings, tables.state.read(), times[day])

@@ -64,20 +64,21 @@ def run_retention(
     tables = RetentionTables(servers.sparkSession, output)
     entries = files.select(*tables.inventory.schema.names)
     listed = entries.where(_near_backups())
-    edition = _edition(listed, tables.inventory.last_label("edition"))
-    if not dry_run:
-        tables.inventory.replace(entries, partitions=[_BACKUPS, _OTHER], label=edition)
-    if tables.inventory.has_label(edition):
+    stored = tables.inventory.last_note()
+    edition = _edition(listed, stored)
+    if edition != stored and not dry_run:
+        tables.inventory.replace(entries, partitions=[_BACKUPS, _OTHER], note=edition)
+    if edition == stored or not dry_run:
         listed = tables.inventory.read([_BACKUPS])
 
     policy = f"{stamp(retention.as_of)}-{retention.days}d-{zlib.crc32(retention.root.encode()):x}"
     run = f"{policy}-{'dry' if dry_run else 'applied'}-{edition}"
     expired = expired_backups(listed, retention).withColumn("run", F.lit(run))
-    tables.manifests.replace(expired, label=run)
+    tables.manifests.write_once(run, expired)
     manifest = tables.manifests.read([run])
     kept = listed.distinct().join(manifest, ENTRY, "left_anti")
     if not dry_run:
-        tables.inventory.replace(kept, partitions=[_BACKUPS], label=run)
+        tables.inventory.replace(kept, partitions=[_BACKUPS], note=edition)
         kept = tables.inventory.read([_BACKUPS])
 
     left = kept.where(in_backup_folder(retention.root)).withColumn("expired", F.lit(False))

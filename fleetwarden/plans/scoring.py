@@ -31,8 +31,7 @@ class ScoringOutput:
 
     def load_model(self) -> LogisticRegressionModel:
         """The model that was saved last."""
-        name = next(self._models.newest_first()).folder
-        return LogisticRegressionModel.load(f"{self._models.root.path}/{name}")
+        return LogisticRegressionModel.load(f"{self._models.root.path}/{self._models.last()}")
 
 
 def run_scoring(

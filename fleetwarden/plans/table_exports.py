@@ -35,13 +35,11 @@ class TableExportStore(ExportStore):
         databases = user_databases(classify_databases(source.catalog, source.servers))
         outcomes = self.write_run(databases, source.rows, run)
         good = outcomes.where("ok")
-        self.tables.replace(
-            self._describe(source, good, name).withColumn("run", of_run), label=name
-        )
+        self.tables.write_once(name, self._describe(source, good, name).withColumn("run", of_run))
         if source.routines is not None:
             on_windows = good.join(databases.where("platform = 'windows'"), DATABASE, "left_semi")
             routines = _within(source.routines, on_windows, "name").distinct()
-            self.routines.replace(routines.withColumn("run", of_run), label=name)
+            self.routines.write_once(name, routines.withColumn("run", of_run))
         self.publish(run)
         return outcomes
 
@@ -72,7 +70,7 @@ class TableExportStore(ExportStore):
         return (
             lookup_join(listed, per_database, DATABASE, spread_by=["table_name"])
             .unionByName(tableless, allowMissingColumns=True)
-            .fillna(0, counts if self.routines.has_label(str(run)) else counts[:2])
+            .fillna(0, counts if self.routines.has(str(run)) else counts[:2])
             .select(*TABLE, "schema", *counts, "ok", "error")
         )
 

@@ -8,16 +8,10 @@ from pyspark.sql import functions as F
 from fleetwarden.functions.times import in_utc
 from fleetwarden.operators.monitor import history, panel, polls
 from fleetwarden.operators.monitor.polls import DOMAIN, POLL
-from fleetwarden.plans.monitor import (
-    MonitorTables,
-    queue_messages,
-    run_monitor,
-    snapshot_panels,
-    sort_polls,
-)
+from fleetwarden.plans.monitor import queue_messages, run_monitor, snapshot_panels, sort_polls
 from fleetwarden.sources.fleet import DEFAULT_AS_OF, Fleet
 from fleetwarden.sources.scratch import scratch_folder
-from fleetwarden.streaming.monitor import hourly_health_table, monitor_polls, track_poll_health
+from fleetwarden.streaming.monitor import catch_up, hourly_health_table, track_poll_health
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +66,7 @@ def setting_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def setting_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that the streaming monitor raises. Unlike a replay, it ignores late polls."""
-    output = scratch_folder(spark, "monitor")
-    monitor_polls(Fleet(spark, data_dir).stream("setting_polls"), output).awaitTermination()
-    return MonitorTables(spark, output).changes.read()
+    return catch_up(Fleet(spark, data_dir), scratch_folder(spark, "monitor")).changes.read()
 
 
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +78,7 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_outbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the streaming monitor queues, each exactly once."""
     fleet, output = Fleet(spark, data_dir), scratch_folder(spark, "monitor")
-    monitor_polls(fleet.stream("setting_polls"), output, fleet["watchlist"]).awaitTermination()
-    return MonitorTables(spark, output).outbox.read().drop("ts", "body")
+    return catch_up(fleet, output, fleet["watchlist"]).outbox.read().drop("ts", "body")
 
 
 def poll_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:

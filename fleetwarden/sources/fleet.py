@@ -1,6 +1,5 @@
 """The input tables of a fleet and their declared schemas."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetwarden.functions.text import contains_any
 from fleetwarden.sources.folders import Folder, escape_glob
-from fleetwarden.sources.store import ANY_WRITE, PARTITION, Commits, Table
+from fleetwarden.sources.store import BATCH, PARTITION, Commits, Table
 
 # The instant that ages and gaps are measured against where a caller names none.
 DEFAULT_AS_OF = datetime(2026, 4, 20, tzinfo=UTC)
@@ -71,16 +70,21 @@ class Fleet:
         plain = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         return plain.unionByName(loaded.read()) if loaded else plain
 
+    def inventory(self) -> DataFrame:
+        """The table `file_entries`, with each entry's `error` if the inventory job listed it."""
+        name = "file_entries"
+        return self.loaded(name, "error string").read() if self._loaded_if_any(name) else self[name]
+
     def get(self, name: str) -> DataFrame | None:
         """A plain table that a fleet need not have."""
         return self[name] if self._has_plain(name) else None
 
-    def loaded(self, name: str, *more_columns: str, key: Sequence[str] = ()) -> Table:
+    def loaded(self, name: str, *more_columns: str) -> Table:
         """The stored table that a loading job writes, with any columns that only it knows."""
         if name not in _ADDS_UP and self._has_plain(name):
             raise ValueError(f"{self.data_dir} has {name}.parquet, so it takes no loaded {name}")
         path, schema = f"{self.data_dir}/{name}", ", ".join([SCHEMAS[name], *more_columns])
-        return Table(self.spark, path, schema, key=key, partition_by=LOADED[name])
+        return Table(self.spark, path, schema, partition_by=LOADED[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first; by default all new files at once.
@@ -92,11 +96,11 @@ class Fleet:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         places = [f"{name}.parquet"]
         if name in LOADED:
-            places.append(f"{name}/{ANY_WRITE}" + f"/{PARTITION}=*" * bool(LOADED[name]))
+            places.append(name + f"/{PARTITION}=*" * bool(LOADED[name]) + f"/{BATCH}=*")
         # A file stream accepts a single file only if its path is written as a pattern.
         rows = reader.parquet(f"{escape_glob(str(self.data_dir))}/{{{','.join(places)}}}")
         loaded = self._loaded_if_any(name)
-        unread = loaded.unread_writes() if loaded else []
+        unread = loaded.unread_batches() if loaded else []
         return rows.where(~contains_any(F.col("_metadata.file_path"), unread)) if unread else rows
 
     def _has_plain(self, name: str) -> bool:
@@ -104,5 +108,5 @@ class Fleet:
 
     def _loaded_if_any(self, name: str) -> Table | None:
         path = f"{self.data_dir}/{name}"
-        is_loaded = name in LOADED and any(Commits(self.spark, path).newest_first())
+        is_loaded = name in LOADED and Commits(self.spark, path).last()
         return self.loaded(name) if is_loaded else None

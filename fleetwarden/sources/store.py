@@ -1,48 +1,30 @@
-"""Result tables on plain Parquet that stay whole when a job stops or runs again.
+"""Result tables as plain partitioned Parquet, with one marker per finished batch.
 
-Each write goes to a new numbered folder, and counts only once a marker of that name exists:
+    findings/part=scan-20260419/batch=00000002-5f0c1d2e/*.parquet
+    findings/_commits/00000002/00000002-5f0c1d2e
 
-    findings/00000002-replace-5f0c1d2e/part=scan-20260419/*.parquet
-    findings/_commits/000000/00000002-replace-5f0c1d2e
-
-Beforehand, the name is also filed under the write's label and under each partition that it touches.
-Names lie in pages of a hundred, so a read lists a page or two and never the table's whole history.
-
-Nothing is overwritten or deleted, so a job can read a table while it writes the next state of it.
-A table takes one writer at a time.
+A partition is the last of its batches that has a marker. So a job that stops leaves the table as it
+was, and a job can read a table while it writes the next state of it. Nothing is overwritten or
+deleted. A table takes one writer at a time.
 """
 
 import secrets
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
-from typing import NamedTuple
+from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from fleetwarden.functions import ColumnOrName
 from fleetwarden.functions.paths import folder_name
-from fleetwarden.functions.text import any_of
-from fleetwarden.operators.bloom import may_match
-from fleetwarden.operators.keyed import latest
 from fleetwarden.sources.folders import Folder, escape_glob
 
-PARTITION = "part"
-# A glob pattern for the folder of any write.
-ANY_WRITE = "[0-9]" * 8 + "-*"
+PARTITION, BATCH = "part", "batch"
 
-_MARKERS, _BY_LABEL, _BY_PARTITION = "_commits", "_labels", "_partitions"
-_REPLACE, _ADD = "replace", "add"
-# A partition is compacted once it is spread over more commits than this.
-MAX_STACKED = 30
-
-# Rows are sorted by this hash of the columns that they are looked up by, in short Parquet pages.
-# Up to _FEW_LOOKUPS values skip all other pages; more are picked out by a Bloom filter.
-_LOOKUP_HASH = "_lookup"
-_SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
-_FEW_LOOKUPS = 128
+_MARKERS = "_commits"
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -51,67 +33,40 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(schema)))).limit(0)
 
 
-class Commit(NamedTuple):
-    """One finished write."""
-
-    folder: str
-    mode: str
-    label: str
-
-
-def _paged(folder: str) -> str:
-    return f"{folder[:6]}/{folder}"
-
-
 class Commits:
-    """The numbered folders below a path. A write that was cut short is never among them."""
+    """The markers below a path. A batch's name is its number, a random token and perhaps a note."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
 
-    def newest_first(self, partition: str | None = None) -> Iterator[Commit]:
-        """All commits, or those that touched a partition, listed only as far as they are used."""
-        log = _MARKERS if partition is None else f"{_BY_PARTITION}/{escape_glob(partition)}"
-        for page in self.root.find_backwards(f"{log}/[0-9]*"):
-            for folder in self.root.find_backwards(f"{log}/{page}/{ANY_WRITE}"):
-                if partition is None or self._is_finished(folder):
-                    _, mode, _, *label = folder.split("-", 3)
-                    yield Commit(folder, mode, "".join(label))
-
-    def has_label(self, label: str) -> bool:
-        """Whether a commit carries this label."""
-        attempts = self.root.find_backwards(f"{_BY_LABEL}/{escape_glob(label)}/{ANY_WRITE}")
-        return any(map(self._is_finished, attempts))
-
-    def partitions(self, folder: str | None = None) -> list[str]:
-        """The names of the partitions in one write's folder, or of all that were ever written."""
-        pattern = f"{folder}/{PARTITION}=*" if folder else f"{_BY_PARTITION}/*"
-        return [name.removeprefix(f"{PARTITION}=") for name in self.root.find_backwards(pattern)]
+    def is_finished(self, batch: str) -> bool:
+        """Whether the batch has its marker."""
+        return self.root.has(f"{_MARKERS}/{batch[:8]}/{batch}")
 
-    @contextmanager
-    def begin(self, mode: str = _REPLACE, label: str | None = None) -> Iterator[str]:
-        """Yield the name of the next folder, and commit it if the block succeeds."""
-        last = next((int(commit.folder[:8]) for commit in self.newest_first()), 0)
-        folder = f"{last + 1:08d}-{mode}-{secrets.token_hex(4)}" + (f"-{label}" if label else "")
-        yield folder
-        for partition in self.partitions(folder):
-            self.root.make(f"{_BY_PARTITION}/{partition}/{_paged(folder)}")
-        if label:
-            self.root.make(f"{_BY_LABEL}/{label}/{folder}")
-        self.root.touch(f"{_MARKERS}/{_paged(folder)}")
+    def last(self) -> str | None:
+        """The last finished batch, found by bisection so that a long history is never listed."""
 
-    def _is_finished(self, folder: str) -> bool:
-        return self.root.has(f"{_MARKERS}/{_paged(folder)}")
+        @cache
+        def numbered(number: int) -> str | None:
+            return next(self.root.find_backwards(f"{_MARKERS}/{number:08d}/*"), None)
 
+        bound = 1
+        while numbered(bound):
+            bound *= 2
+        n_finished = bisect_left(range(1, bound), True, key=lambda number: not numbered(number))
+        return numbered(n_finished) if n_finished else None
 
-class Table:
-    """A stored table with a declared schema, optionally partitioned and optionally keyed.
+    @contextmanager
+    def begin(self, note: str = "") -> Iterator[str]:
+        """Yield the name of the next batch, and mark it as finished if the block succeeds."""
+        number = f"{int((self.last() or '0')[:8]) + 1:08d}"
+        batch = "-".join(filter(None, [number, secrets.token_hex(4), note]))
+        yield batch
+        self.root.touch(f"{_MARKERS}/{number}/{batch}")
 
-    A write that carries a `label` happens at most once: it is skipped if a commit has that label.
-    That is what lets a restarted job or a replayed micro-batch repeat its steps safely.
 
-    With `lookup_by`, the rows for a few values of those columns are found without reading the rest.
-    """
+class Table:
+    """A stored table with a declared schema, whose partitions are replaced whole."""
 
     def __init__(
         self,
@@ -119,17 +74,13 @@ class Table:
         path: str,
         schema: str | StructType,
         *,
-        key: Sequence[str] = (),
         partition_by: ColumnOrName | None = None,
         sort_by: Sequence[str] = (),
-        lookup_by: Sequence[str] = (),
     ):
         self.spark = spark
         self._declared = schema
-        self.key = list(key)
         self._partition = partition_by
-        self._lookup_by = list(lookup_by)
-        self._sort_by = [_LOOKUP_HASH] * bool(lookup_by) + list(sort_by)
+        self._sort_by = list(sort_by)
         self._commits = Commits(spark, path)
         self._root = self._commits.root
 
@@ -140,169 +91,92 @@ class Table:
         return StructType.fromDDL(declared) if isinstance(declared, str) else declared.toNullable()
 
     def exists(self) -> bool:
-        """Whether anything was committed."""
-        return any(self._commits.newest_first())
+        """Whether any batch was finished."""
+        return self._commits.last() is not None
 
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label was committed."""
-        return self._commits.has_label(label)
+    def last_note(self) -> str:
+        """The note that the last batch was written with; empty without one."""
+        return "".join((self._commits.last() or "").split("-", 2)[2:])
 
-    def last_label(self, prefix: str = "") -> str | None:
-        """The newest label that starts with the prefix, if any does."""
-        labels = (commit.label for commit in self._commits.newest_first() if commit.label)
-        return next((label for label in labels if label.startswith(prefix)), None)
+    def has(self, partition: str) -> bool:
+        """Whether the partition was written, even if without rows."""
+        return bool(self._current([partition]))
 
     def partitions(self) -> list[str]:
         """The names of all partitions that were written, in order."""
-        names = self._commits.partitions()
-        return sorted(name for name in names if any(self._commits.newest_first(name)))
+        return sorted(self._current())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that these rows belong to."""
         values = rows.select(self._partition).toDF("value").distinct()
         return [name for (name,) in values.select(folder_name("value")).collect()]
 
-    def read(self, partitions: Iterable[str] | None = None, **derived: Column) -> DataFrame:
-        """The current rows, of all partitions or of the named ones.
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of all partitions, or of the named ones."""
+        paths = [escape_glob(self._path(*own)) for own in self._current(partitions).items()]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-        `derived` columns are computed before upserts are resolved, so that a caller who needs only
-        the length of a long text does not shuffle the text.
-        """
-        return self._read(partitions, derived)
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows in the given rows' partitions with their `lookup_by`, and few others."""
-        if not self.exists():
-            return self.read()
-        partitions = None if self._partition is None else self.partitions_of(rows)
-        if not self._lookup_by:
-            return self.read(partitions)
-        hashes = rows.select(self._lookup_hash()).distinct()
-        few = [value for (value,) in hashes.take(_FEW_LOOKUPS + 1)]
-        if len(few) > _FEW_LOOKUPS:
-            return self._read(partitions, {}, may_match(hashes, [_LOOKUP_HASH]))
-        return self._read(partitions, {}, any_of([F.col(_LOOKUP_HASH) == value for value in few]))
-
-    def replace(
-        self, rows: DataFrame, *, partitions: Iterable[str] = (), label: str | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, *, partitions: Iterable[str] = (), note: str = "") -> None:
         """Replace the partitions that have rows here, or the whole of an unpartitioned table.
 
         The named `partitions` are replaced even if they get no rows.
         """
-        self._write(rows, _REPLACE, label, partitions)
+        with self._commits.begin(note) as batch:
+            if self._partition is None:
+                self._sorted(rows.to(self.schema)).write.parquet(self._path("", batch))
+                return
+            folders = {PARTITION: folder_name(self._partition), BATCH: F.lit(batch)}
+            fields = [*self.schema, *(StructField(name, StringType()) for name in folders)]
+            rows = self._sorted(rows.withColumns(folders).to(StructType(fields)), *folders)
+            rows.write.parquet(self._root.path, mode="append", partitionBy=list(folders))
+            for name in partitions:
+                self._root.make(_folder(name, batch))
+
+    def write_once(self, partition: str, rows: DataFrame) -> None:
+        """Write a partition, with its name as the note, unless it is there already."""
+        if not self.has(partition):
+            self.replace(rows, partitions=[partition], note=partition)
 
-    def append(self, rows: DataFrame, *, label: str | None = None) -> None:
-        """Add rows to a table without a key."""
-        if self.key:
-            raise ValueError("A table with a key takes upserts, not appends")
-        self.compact(MAX_STACKED, self._write(rows, _ADD, label))
+    def superseded(self, in_use: Collection[str] | None = None) -> list[str]:
+        """The folders that are not read, which may be deleted while no job uses the table.
 
-    def append_new(self, rows: DataFrame, identity: str, *, label: str | None = None) -> None:
-        """Add the rows whose `identity` column has a value that is not stored yet."""
-        stored = self.read_around(rows).select(identity)
-        self.append(rows.join(stored, identity, "left_anti"), label=label)
+        If the partitions `in_use` are named, all other partitions count as not read.
+        """
+        unread = set(self._written()) - self._current(in_use).items()
+        return [self._path(*own) for own in sorted(unread)]
 
-    def upsert(self, rows: DataFrame, *, label: str | None = None) -> None:
-        """Store one row per key, each hiding the stored row with its key. Only they are written."""
-        if not self.key:
-            raise ValueError("A table without a key takes appends, not upserts")
-        self.compact(MAX_STACKED, self._write(rows, _ADD, label))
+    def unread_batches(self) -> list[str]:
+        """The batches, finished or not, of which nothing is read."""
+        return sorted({batch for _, batch in self._written()} - set(self._current().values()))
 
-    def upsert_newer(self, rows: DataFrame, *version: str, label: str | None = None) -> None:
-        """Upsert each key's row with the highest version, unless one as high is stored already.
+    def _sorted(self, rows: DataFrame, *folders: str) -> DataFrame:
+        return rows.sortWithinPartitions(*folders, *self._sort_by) if self._sort_by else rows
 
-        The result is the same however rows are divided into calls, ordered or repeated.
-        """
-        newest = latest(rows, self.key, *version)
-        stored = self.read_around(rows).select(*self.key, F.struct(*version).alias("_stored"))
-        is_newer = F.col("_stored").isNull() | (F.struct(*version) > F.col("_stored"))
-        self.upsert(newest.join(stored, self.key, "left").where(is_newer), label=label)
+    def _path(self, partition: str, batch: str) -> str:
+        return f"{self._root.path}/{_folder(partition, batch)}"
 
-    def compact(self, above: int = 1, partitions: Iterable[str] | None = None) -> None:
-        """Rewrite the partitions that are spread over more commits than this, to read faster."""
-        live = self._live_folders(partitions)
-        if spread := [name for name, folders in live.items() if len(folders) > above]:
-            self.replace(self.read(spread), partitions=spread)
+    def _values(self, pattern: str) -> Iterator[str]:
+        return (name.partition("=")[2] for name in self._root.find_backwards(pattern))
 
-    def superseded(self, in_use: Collection[str] | None = None) -> list[str]:
-        """The folders that are no longer read, and can be deleted once no running job uses them.
-
-        If the partitions `in_use` are named, all other partitions count as no longer read.
-        """
-        read = {folder for folders in self._live_folders(in_use).values() for folder in folders}
-        stored = (
-            self._data_folder(commit, name)
-            for name in self._partition_names(None)
-            for commit in self._commits.newest_first(name)
-        )
-        unread = sorted(
-            folder for folder in stored if folder not in read and self._root.has(folder)
-        )
-        return [f"{self._root.path}/{folder}" for folder in unread]
-
-    def unread_writes(self) -> list[str]:
-        """The names of the numbered folders, finished or not, of which nothing is read."""
-        read = {path.split("/")[0] for paths in self._live_folders().values() for path in paths}
-        return [name for name in self._root.find_backwards(ANY_WRITE) if name not in read]
-
-    def _lookup_hash(self) -> Column:
-        typed = [F.col(name).cast(self.schema[name].dataType) for name in self._lookup_by]
-        return F.hash(*typed).alias(_LOOKUP_HASH)
-
-    def _read(
-        self,
-        partitions: Iterable[str] | None,
-        derived: dict[str, Column],
-        is_wanted: Column | None = None,
-    ) -> DataFrame:
-        live = self._live_folders(partitions).values()
-        paths = [escape_glob(f"{self._root.path}/{folder}") for own in live for folder in own]
-        if not paths:
-            return no_rows(self.spark, self.schema).withColumns(derived)
-        stored = StructType(self.schema.fields.copy()).add(_LOOKUP_HASH, "integer")
-        rows = self.spark.read.schema(stored).parquet(*paths)
-        rows = rows if is_wanted is None else rows.where(is_wanted)
-        rows = rows.drop(_LOOKUP_HASH).withColumns(derived)
-        if self.key and max(map(len, live)) > 1:
-            return latest(rows, self.key, F.col("_metadata.file_path"))
-        return rows
-
-    def _write(
-        self, rows: DataFrame, mode: str, label: str | None, partitions: Iterable[str] = ()
-    ) -> list[str]:
-        """Commit the rows unless the label is taken, and return the partitions that got any."""
-        if label and self.has_label(label):
-            return []
-        rows, folders, options = rows.to(self.schema), [], {}
-        if self._partition is not None:
-            rows, folders = rows.withColumn(PARTITION, folder_name(self._partition)), [PARTITION]
-        if self._lookup_by:
-            rows, options = rows.select("*", self._lookup_hash()), _SHORT_PAGES
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*folders, *self._sort_by)
-        with self._commits.begin(mode, label) as folder:
-            writer = rows.write.options(**options)
-            writer.parquet(f"{self._root.path}/{folder}", partitionBy=folders or None)
-            for name in partitions if folders else ():
-                self._root.make(f"{folder}/{PARTITION}={name}")
-        return self._commits.partitions(folder) if folders else []
-
-    def _partition_names(self, wanted: Iterable[str] | None) -> Iterable[str | None]:
+    def _names(self, wanted: Collection[str] | None = None) -> Iterable[str]:
         if self._partition is None:
-            return [None]
-        return self._commits.partitions() if wanted is None else wanted
-
-    @staticmethod
-    def _data_folder(commit: Commit, partition: str | None) -> str:
-        return commit.folder if partition is None else f"{commit.folder}/{PARTITION}={partition}"
-
-    def _live_folders(self, wanted: Iterable[str] | None = None) -> dict[str | None, list[str]]:
-        """Each partition's folders, back to the last write that replaced it."""
-        live = {name: [] for name in self._partition_names(wanted)}
-        for name, folders in live.items():
-            for commit in self._commits.newest_first(name):
-                folders.append(self._data_folder(commit, name))
-                if commit.mode == _REPLACE:
-                    break
-        return live
+            return [""]
+        return self._values(f"{PARTITION}=*") if wanted is None else wanted
+
+    def _batches(self, partition: str) -> Iterator[str]:
+        return self._values(_folder(escape_glob(partition), "*"))
+
+    def _written(self) -> Iterator[tuple[str, str]]:
+        return ((name, batch) for name in self._names() for batch in self._batches(name))
+
+    def _current(self, wanted: Collection[str] | None = None) -> dict[str, str]:
+        """The last finished batch of each partition that has one."""
+        is_finished, names = cache(self._commits.is_finished), self._names(wanted)
+        last = {name: next(filter(is_finished, self._batches(name)), None) for name in names}
+        return {name: batch for name, batch in last.items() if batch}
+
+
+def _folder(partition: str, batch: str) -> str:
+    return f"{PARTITION}={partition}/" * bool(partition) + f"{BATCH}={batch}"

@@ -12,17 +12,17 @@ from fleetwarden.operators.audit.findings import (
     unanswered_summary,
 )
 from fleetwarden.operators.audit.profiles import STANDARD, Profile
-from fleetwarden.operators.audit.requests import AUDIT, requested_audits, with_reachability
+from fleetwarden.operators.audit.requests import AUDIT, REQUEST, requested_audits, with_reachability
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.plans.audit import TOTALS
 from fleetwarden.sources.scratch import cached
-from fleetwarden.sources.store import Table
+from fleetwarden.sources.state import KeyedState
 from fleetwarden.streaming.runner import start_stream
 
 
-def live_totals_table(spark: SparkSession, output: str) -> Table:
+def live_totals_table(spark: SparkSession, output: str) -> KeyedState:
     """The table that `track_compliance` keeps."""
-    return Table(spark, f"{output}/live_totals", TOTALS, key=AUDIT, partition_by="scan_id")
+    return KeyedState(spark, f"{output}/live_totals", TOTALS, AUDIT, within="scan_id")
 
 
 def track_compliance(
@@ -41,29 +41,28 @@ def track_compliance(
     spark = targets.sparkSession
     totals, requested = live_totals_table(spark, output), requested_audits(targets)
 
-    def by_audit(name: str, rows: DataFrame) -> Table:
-        return Table(
-            spark, f"{output}/{name}", rows.schema, partition_by="scan_id", lookup_by=AUDIT
-        )
+    def by_audit(name: str, rows: DataFrame, key: list[str]) -> KeyedState:
+        path = f"{output}/{name}"
+        return KeyedState(spark, path, rows.schema, key, bucket_by=AUDIT, within="scan_id")
 
-    audits = by_audit("audits", requested)
-    readings = by_audit("readings", read_captures(captures, profile))
+    audits = by_audit("audits", requested, AUDIT)
+    readings = by_audit("readings", read_captures(captures, profile), REQUEST)
 
     def totals_of(chosen: DataFrame) -> DataFrame:
-        if not readings.exists():
+        if not readings.table.exists():
             return unanswered_summary(chosen)
         nearby = readings.read_around(chosen)
         relevant = lookup_join(nearby, chosen.select(*AUDIT), AUDIT, spread_by=["capture_id"])
         findings = judge_audits(with_reachability(chosen, nearby), relevant, profile)
         return compliance_summary(findings)
 
-    def apply(batch: DataFrame, label: str) -> None:
-        readings.append(read_captures(batch, profile), label=label)
+    def apply(batch: DataFrame) -> None:
+        readings.upsert_newer(read_captures(batch, profile), "capture_id")
         with cached(batch.select(*AUDIT).distinct()) as captured:
             with cached(audits.read_around(captured).join(captured, AUDIT)) as touched:
-                totals.upsert(totals_of(touched), label=label)
+                totals.upsert(totals_of(touched))
 
-    audits.replace(requested)
+    audits.upsert(requested)
     new_audits = requested.join(totals.read_around(requested), AUDIT, "left_anti")
     if not new_audits.isEmpty():
         totals.upsert(totals_of(new_audits))

@@ -1,69 +1,103 @@
 """The setting monitor on a stream of polls.
 
-State lives in tables and not in a per-key state function. Such a function would receive all of a
-domain's new polls in one task and have to sort them in memory; the batch operators split them.
+One stream turns polls into changes and a second turns those into messages, each with its own
+checkpoint. So a stop between saving a domain's state and queueing its message loses nothing, and
+the watchlist can change without touching that state.
 """
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetwarden.functions.times import HOUR, slice_start, time_slice, utc_date
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
 from fleetwarden.operators.monitor.alerts import address_messages
 from fleetwarden.operators.monitor.history import hourly_health
-from fleetwarden.operators.monitor.polls import arriving_transitions, latest_state, rejected_polls
-from fleetwarden.plans.monitor import MonitorTables
-from fleetwarden.sources.fleet import SCHEMAS
-from fleetwarden.sources.scratch import cached
-from fleetwarden.sources.store import Table
-from fleetwarden.streaming.runner import start_stream
-from fleetwarden.tasks import run_together
-
+from fleetwarden.operators.monitor.live import POLLS_PER_BATCH, batch_ends, live_transitions
+from fleetwarden.operators.monitor.polls import validate_polls
+from fleetwarden.plans.monitor import OUTBOX, POLL_COLUMNS, QUARANTINE
+from fleetwarden.sources.fleet import SCHEMAS, Fleet
+from fleetwarden.sources.scratch import materialize, scratch_folder
+from fleetwarden.sources.state import KeyedState
+from fleetwarden.streaming.runner import ParquetSink, Streams, start_stream
+
+CHANGES = f"{POLL_COLUMNS}, prev_status string, status string, action string"
 HOURLY_HEALTH = (
     "server string, hour_start timestamp, n_polls bigint, n_rejected bigint, n_domains bigint, "
     "n_disabled_domains bigint"
 )
 
 
+class LiveMonitor:
+    """What the streaming monitor writes below its output folder."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.changes = ParquetSink(spark, f"{output}/changes", CHANGES)
+        self.outbox = ParquetSink(spark, f"{output}/outbox", OUTBOX)
+        self.rejected = ParquetSink(spark, f"{output}/quarantine", QUARANTINE)
+
+    def quarantine(self) -> DataFrame:
+        """The invalid polls, once each however often they were delivered."""
+        return self.rejected.read().distinct()
+
+
 def monitor_polls(
     polls: DataFrame,
     output: str,
     watchlist: DataFrame | None = None,
     every: timedelta | None = None,
-) -> StreamingQuery:
-    """Append each ALERT and RESOLVED to the `MonitorTables`, and with a watchlist its messages.
+) -> Streams:
+    """Append each ALERT and RESOLVED, and with a watchlist their messages and the invalid polls.
 
-    Polls must arrive in order of `seq`; repeats do no harm. State never expires. It is saved last,
-    so a batch that is replayed after a stop still finds the changes that it has not yet written.
-    The watchlist is the one at the start; restart the stream to pick up a new one.
+    Polls must arrive in order of `seq`; repeats do no harm. A task holds one domain's new polls of
+    a batch, so let `catch_up` work off a long backlog first. The watchlist is the one at the start;
+    restart the streams to pick up a new one.
     """
-    tables = MonitorTables(polls.sparkSession, output)
-
-    def apply(batch: DataFrame, label: str) -> None:
-        def announce() -> None:
-            changes = arriving_transitions(batch, tables.state.read_around(batch))
-            if watchlist is None:
-                tables.changes.append(changes, label=label)
-            else:
-                with cached(changes) as found:
-                    tables.outbox.append(address_messages(found, watchlist), label=label)
-                    tables.changes.append(found, label=label)
-            tables.state.upsert_newer(latest_state(batch), "ts", "seq", label=label)
-
-        def quarantine() -> None:
-            tables.quarantine.append_new(rejected_polls(batch), "seq", label=label)
-
-        run_together(batch.sparkSession, announce, quarantine)
-
-    return start_stream(polls, output, apply, every)
-
+    sinks = LiveMonitor(polls.sparkSession, output)
+    changes = sinks.changes.fill_from(live_transitions(polls), every)
+    if watchlist is None:
+        return Streams(changes)
+    if every is None:
+        changes.awaitTermination()
+    messages = address_messages(sinks.changes.stream(), watchlist)
+    invalid = validate_polls(polls).where(F.col("status").isNull())
+    return Streams(
+        changes, sinks.outbox.fill_from(messages, every), sinks.rejected.fill_from(invalid, every)
+    )
+
+
+def catch_up(
+    fleet: Fleet,
+    output: str,
+    watchlist: DataFrame | None = None,
+    polls_per_batch: int = POLLS_PER_BATCH,
+) -> LiveMonitor:
+    """Stream all of a fleet's stored polls through `monitor_polls`, in whatever order they lie.
 
-def hourly_health_table(spark: SparkSession, output: str) -> Table:
+    They are one batch unless a domain has more than `polls_per_batch`. Then they are sorted and
+    delivered a range of `seq` at a time, so no task ever holds more than that many.
+    """
+    spark, name, seq = fleet.spark, "setting_polls", F.col("seq")
+    if ends := batch_ends(fleet[name], polls_per_batch):
+        in_order = fleet[name].repartitionByRange(len(ends) + 1, seq).sortWithinPartitions(seq)
+        backlog = materialize(in_order, "poll-backlog")
+        inbox = Fleet(spark, scratch_folder(spark, "poll-inbox"))
+        for before, until in pairwise([F.lit(False), *(seq <= end for end in ends), F.lit(True)]):
+            delivery = backlog.where(until & ~before)
+            delivery.write.parquet(f"{inbox.data_dir}/{name}.parquet", mode="append")
+            monitor_polls(inbox.stream(name), output, watchlist).awaitTermination()
+    else:
+        monitor_polls(fleet.stream(name), output, watchlist).awaitTermination()
+    return LiveMonitor(spark, output)
+
+
+def hourly_health_table(spark: SparkSession, output: str) -> KeyedState:
     """The table that `track_poll_health` keeps."""
     key, day = ["server", "hour_start"], utc_date("hour_start")
-    return Table(spark, f"{output}/hourly_health", HOURLY_HEALTH, key=key, partition_by=day)
+    return KeyedState(spark, f"{output}/hourly_health", HOURLY_HEALTH, key, within=day)
 
 
 def track_poll_health(
@@ -75,16 +109,16 @@ def track_poll_health(
     recounts just the hours of the servers that it touches.
     """
     spark = polls.sparkSession
-    layout = {"partition_by": time_slice("ts", HOUR), "lookup_by": ["server"]}
-    seen = Table(spark, f"{output}/polls", SCHEMAS["setting_polls"], **layout)
+    layout = {"within": time_slice("ts", HOUR), "bucket_by": ["server"]}
+    seen = KeyedState(spark, f"{output}/polls", SCHEMAS["setting_polls"], ["seq"], **layout)
     health = hourly_health_table(spark, output)
     hour = slice_start("ts", HOUR).alias("hour_start")
 
-    def apply(batch: DataFrame, label: str) -> None:
-        seen.append(batch, label=label)
+    def apply(batch: DataFrame) -> None:
+        seen.insert_new(batch.distinct())
         touched = batch.select("server", hour).distinct()
         nearby = seen.read_around(batch).select("*", hour)
         affected = lookup_join(nearby, touched, health.key, spread_by=["seq"], salts=MANY_SALTS)
-        health.upsert(hourly_health(affected), label=label)
+        health.upsert(hourly_health(affected))
 
     return start_stream(polls, output, apply, every)

@@ -1,30 +1,80 @@
-"""Starting a stream whose micro-batches update stored tables."""
+"""Starting streams. Without `every`, a stream handles what has arrived and then ends."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+from fleetwarden.sources.folders import Folder, escape_glob
+from fleetwarden.sources.store import no_rows
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    if every is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
 
 
 def start_stream(
     stream: DataFrame,
     output: str,
-    apply: Callable[[DataFrame, str], None],
+    apply: Callable[[DataFrame], None],
     every: timedelta | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call `apply` with each micro-batch and a label that a replay of that batch gets again.
-
-    Writes that carry the label happen once, however often the batch is replayed. The checkpoint
-    lies in `output`, because it and those labels are only valid together. Without `every`, the
-    stream handles what has arrived and then ends.
-    """
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, batch_id: apply(batch, f"batch{batch_id}"))
-        .option("checkpointLocation", f"{output}/checkpoint")
-    )
-    if every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+    """Call `apply` with each micro-batch. After a stop it gets the last one again."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
+    return _start(writer, f"{output}/checkpoint", every)
+
+
+@dataclass(frozen=True)
+class ParquetSink:
+    """A folder that Spark's own file sink appends to, and of which only whole batches are read."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def __post_init__(self):
+        # Spark reads such a path as a pattern, and would not ask the sink which files count.
+        if escape_glob(self.path) != self.path:
+            raise ValueError(f"A stream's folder may not hold any of \\*?[]{{}}: {self.path}")
+
+    def fill_from(self, stream: DataFrame, every: timedelta | None) -> StreamingQuery:
+        """Append each of the stream's rows exactly once, however often it is stopped."""
+        writer = stream.to(StructType.fromDDL(self.schema)).writeStream.format("parquet")
+        return _start(writer.option("path", self.path), f"{self.path}_checkpoint", every)
+
+    def read(self) -> DataFrame:
+        """The rows so far."""
+        if not Folder(self.spark, self.path).has(""):
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def stream(self) -> DataFrame:
+        """The rows as they are appended. The stream that fills the folder must have started."""
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
+
+class Streams:
+    """Streams that make up one job."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        """Wait until all have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop them all."""
+        for query in self.queries:
+            query.stop()

@@ -11,13 +11,13 @@ from fleetwarden.operators.sweep.threats import Threats
 from fleetwarden.operators.sweep.verdicts import confirm_sites, fold_clues, site_verdicts
 from fleetwarden.plans.sweep import VERDICTS
 from fleetwarden.sources.scratch import cached
-from fleetwarden.sources.store import Table
+from fleetwarden.sources.state import KeyedState
 from fleetwarden.streaming.runner import start_stream
 
 
-def live_verdicts_table(spark: SparkSession, output: str) -> Table:
+def live_verdicts_table(spark: SparkSession, output: str) -> KeyedState:
     """The table that `track_verdicts` keeps."""
-    return Table(spark, f"{output}/live_verdicts", VERDICTS, key=SITE, lookup_by=SITE)
+    return KeyedState(spark, f"{output}/live_verdicts", VERDICTS, SITE)
 
 
 def track_verdicts(
@@ -35,13 +35,10 @@ def track_verdicts(
     """
     table = live_verdicts_table(servers.sparkSession, output)
 
-    def apply(folders: DataFrame, label: str) -> None:
-        # State is saved only by computing the batch, so that happens even if the write is skipped.
+    def apply(folders: DataFrame) -> None:
+        # State is saved only by computing the whole batch, which a join may find needless.
         with cached(folders) as changed:
-            touched = changed.where("is_site")
-            verdicts = site_verdicts(confirm_sites(touched, servers))
-            news = verdicts.join(table.read_around(touched), verdicts.columns, "left_anti")
-            table.upsert(news, label=label)
+            table.upsert(site_verdicts(confirm_sites(changed, servers)))
 
     folders = fold_clues(find_clues(files, threats, DECISIVE))
     return start_stream(folders, output, apply, every, mode="update")

@@ -115,7 +115,7 @@ def test_published_exports_survive_failures_and_stops(spark, tmp_path):
     ]
 
     def unpublished_runs():
-        return [folder.split("=")[-1] for folder in store.unpublished_folders()]
+        return [folder.split("part=")[1].split("/")[0] for folder in store.unpublished_folders()]
 
     assert "1" not in unpublished_runs()
     store.export(databases, db_rows(spark, b=["b3"]), run=3)
@@ -257,9 +257,9 @@ def test_a_manifest_follows_the_latest_inventory_even_at_the_same_time(spark, se
     tables = RetentionTables(spark, tmp_path)
     assert outcome(old("a", 7)) == [(1, 7, 0)]
     assert outcome(file(f"{BACKUPS}/a"), old("b", 100), old("c", 100)) == [(2, 200, 1)]
-    manifest = tables.manifests.read([tables.manifests.last_label()])
+    manifest = tables.manifests.read([tables.manifests.last_note()])
     assert rows_of(manifest, "path") == [(f"{BACKUPS}/b",), (f"{BACKUPS}/c",)]
     assert outcome(old("a", 7)) == [(1, 7, 0)]
-    edition = tables.inventory.last_label("edition")
+    edition = tables.inventory.last_note()
     assert outcome(old("a", 7), file("/unrelated")) == [(1, 7, 0)]
-    assert tables.inventory.last_label("edition") == edition
+    assert tables.inventory.last_note() == edition

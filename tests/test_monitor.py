@@ -114,7 +114,9 @@ def test_scheduled_runs_alert_once_and_resolve(run):
     assert rows_of(tables.unaddressed.read()) == WATCHLIST[2:]
 
 
-@pytest.mark.parametrize(("table", "next_run"), [("decisions", 0), ("outbox", 0), ("state", 1)])
+@pytest.mark.parametrize(
+    ("table", "next_run"), [("decisions", 0), ("outbox", 0), ("state", 1), ("finished_runs", 1)]
+)
 def test_a_stopped_run_neither_loses_nor_repeats_its_message(run, table, next_run):
     run(-1, "true")
     with stopping_before_commit_of(table), pytest.raises(Stopped):

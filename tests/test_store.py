@@ -1,11 +1,10 @@
 """Stored tables and the scratch folder."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from fleetwarden.sources import store
 from fleetwarden.sources.folders import Folder
 from fleetwarden.sources.scratch import materialize, scratch_folder
 from fleetwarden.sources.store import Commits, Table
@@ -45,65 +44,51 @@ def test_any_value_can_name_a_partition(spark, tmp_path, rows):
     assert dict(rows_of(table.read(), "area", "n")) == expected
 
 
-def test_a_labelled_write_happens_once(spark, tmp_path, rows):
-    table = Table(spark, tmp_path, SCHEMA)
-    for n, label in enumerate(["first", "second-one", "first", "second-one"]):
-        table.append(rows(("a", "x", n)), label=label)
+def test_a_partition_that_is_written_once_stays_as_it_is(spark, tmp_path, rows):
+    table = Table(spark, tmp_path, SCHEMA, partition_by="area")
+    for n, area in enumerate(["first", "second-one", "first", "second-one"]):
+        table.write_once(area, rows((area, "x", n)))
     assert rows_of(table.read(), "n") == [(0,), (1,)]
+    assert table.last_note() == "second-one"
 
 
-def test_upserts_hide_older_rows_and_compaction_keeps_the_result(spark, tmp_path, rows):
-    table = Table(spark, tmp_path, SCHEMA, key=["area", "name"], partition_by="area")
-    table.upsert(rows(("a", "x", 5), ("a", "y", 5), ("b", "x", 5)))
-    table.upsert(rows(("a", "x", 1)))
-    table.upsert_newer(rows(("a", "x", 3), ("a", "x", 2), ("a", "y", 4)), "n")
-    expected = [("a", "x", 3), ("a", "y", 5), ("b", "x", 5)]
-    assert rows_of(table.read()) == expected
+def test_a_replaced_partition_is_listed_for_deletion(spark, tmp_path, rows):
+    table = Table(spark, tmp_path, SCHEMA, partition_by="area")
+    table.replace(rows(("a", "x", 1), ("b", "x", 1)))
     assert table.superseded() == []
-    table.compact()
-    assert rows_of(table.read()) == expected
-    assert [Path(folder).name for folder in table.superseded()] == ["part=a"] * 3
-    assert not any(f in file for f in table.superseded() for file in table.read().inputFiles())
+    table.replace(rows(("a", "x", 2)))
+    (folder,) = table.superseded()
+    assert "part=a/batch=00000001" in folder
+    assert not any(folder in file for file in table.read().inputFiles())
 
 
-def test_many_small_writes_are_compacted_by_themselves(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(store, "MAX_STACKED", 2)
-    table = Table(spark, tmp_path, SCHEMA)
-    for n in [0, 1, 2, 0]:
-        table.append(rows(("a", "x", n)), label=f"batch{n}")
-    assert rows_of(table.read(), "n") == [(0,), (1,), (2,)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+def test_rows_are_sorted_within_each_file(spark, tmp_path):
+    table = Table(spark, tmp_path, "area int, n int", partition_by="area", sort_by=["n"])
+    table.replace(spark.range(0, 99, 1, 1).selectExpr("int(id % 2) area", "hash(id) n"))
+    stored = [pq.ParquetFile(file).read()["n"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert len(stored) == 2 and all(values == sorted(values) for values in stored)
 
 
-def test_a_read_lists_no_more_after_a_long_history(spark, tmp_path, rows, monkeypatch):
-    find, listed = Folder.find_backwards, []
+def test_no_more_is_listed_after_a_long_history(spark, tmp_path, rows, monkeypatch):
+    find, listings = Folder.find_backwards, []
 
-    def names_listed():
-        listed.clear()
+    def longest_listing(area):
+        listings.clear()
         with monkeypatch.context() as patched:
             patched.setattr(
-                Folder, "find_backwards", lambda *a: listed.extend(find(*a)) or find(*a)
+                Folder, "find_backwards", lambda *a: listings.append([*find(*a)]) or find(*a)
             )
             table = Table(spark, tmp_path, SCHEMA, partition_by="area")
-            table.append(rows(("a", "x", 1)), label="once")
-            assert rows_of(table.read(["a"])) == [("a", "x", 1)]
-        return len(listed)
+            table.write_once(area, rows((area, "x", 1)))
+            assert rows_of(table.read([area])) == [(area, "x", 1)]
+        return max(map(len, listings))
 
-    at_first, commits = names_listed(), Commits(spark, tmp_path)
+    at_first, commits = longest_listing("a"), Commits(spark, tmp_path)
     for n in range(120):
-        with commits.begin(label=f"run{n}") as folder:
-            (tmp_path / folder / f"part={n}").mkdir(parents=True)
-    assert names_listed() <= at_first
-    assert next(commits.newest_first()).folder.startswith("00000121")
-
-
-@pytest.mark.parametrize("n_wanted", [0, 3, 500])
-def test_a_lookup_finds_the_current_row_of_few_or_many_keys(spark, tmp_path, n_wanted):
-    table = Table(spark, tmp_path, "id bigint, n int", key=["id"], lookup_by=["id"])
-    table.upsert(spark.range(5000).selectExpr("id", "1 n"))
-    table.upsert(spark.range(0, 5000, 2).selectExpr("id", "0 n"))
-    found = rows_of(table.read_around(spark.range(n_wanted).selectExpr("int(id) id")))
-    assert found[:n_wanted] == [(n, n % 2) for n in range(n_wanted)] and len(found) < n_wanted + 9
+        with commits.begin(f"run{n}") as batch:
+            (tmp_path / f"part={n}/batch={batch}").mkdir(parents=True)
+    assert longest_listing("b") <= at_first and len(listings) < 20
+    assert commits.last().startswith("00000122")
 
 
 def test_lineage_is_cut_in_the_sessions_shared_folder(spark):

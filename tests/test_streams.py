@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 from fleetwarden.operators.sweep.threats import Threats
 from fleetwarden.operators.sweep.verdicts import MILDEST_FIRST
 from fleetwarden.plans.audit import ingest_captures
-from fleetwarden.plans.monitor import MonitorTables
 from fleetwarden.queries.audit import compliance_summary, compliance_summary_stream
 from fleetwarden.queries.statements import statement
 from fleetwarden.sources.fleet import Fleet
@@ -41,17 +40,20 @@ class Feed:
         if in_order:
             rows.sort(key=lambda row: row[0])
         third = len(rows) // 3
-        self._deliveries = [rows[:third], rows[third - 20 : 2 * third], rows[2 * third - 20 :]]
+        self.deliveries = [rows[:third], rows[third - 20 : 2 * third], rows[2 * third - 20 :]]
         self._folder, self._table = folder / "data", table
         self.fleet = Fleet(spark, write_fleet(self._folder, **tables))
         self.stream = self.fleet.stream(table)
         self.output = str(folder / "output")
 
+    def deliver(self, rows):
+        deliver(self._folder, self._table, rows)
+
     def run(self, start, tables):
         """Restart the stream for each delivery. On the second, it dies around its writes."""
         stops = [*map(stopping_before_commit_of, tables), stopping_after_commit_of(tables[-1])]
-        for number, rows in enumerate(self._deliveries):
-            deliver(self._folder, self._table, rows)
+        for number, rows in enumerate(self.deliveries):
+            self.deliver(rows)
             for stop in stops if number == 1 else ():
                 with stop, pytest.raises(StreamingQueryException, match="Stopped"):
                     start().awaitTermination()
@@ -62,20 +64,6 @@ class Feed:
         assert assert_matches_sql(result, statement(name), self.fleet.data_dir, free) > 0
 
 
-def test_the_monitor_queues_each_message_once(spark, tmp_path):
-    feed = Feed(spark, tmp_path, "setting_polls", in_order=True)
-    stops = ["outbox", "changes", "state"]
-    list(feed.run(lambda: monitor_polls(feed.stream, feed.output, feed.fleet["watchlist"]), stops))
-    tables = MonitorTables(spark, feed.output)
-    feed.assert_equals(tables.changes.read(), "on_time_transitions")
-    feed.assert_equals(tables.outbox.read().drop("ts", "body"), "streamed_messages", ["alert_id"])
-    feed.assert_equals(tables.state.read(), "latest_setting_state")
-    ids = rows_of(tables.outbox.read(), "alert_id")
-    assert len(set(ids)) == len(ids)
-    rejected = f"SELECT seq FROM ({statement('setting_status')}) WHERE status IS NULL"
-    assert_matches_sql(tables.quarantine.read().select("seq"), rejected, feed.fleet.data_dir)
-
-
 def test_hourly_health_counts_nothing_twice(spark, tmp_path):
     feed = Feed(spark, tmp_path, "setting_polls")
     list(feed.run(lambda: track_poll_health(feed.stream, feed.output), ["hourly_health"]))
