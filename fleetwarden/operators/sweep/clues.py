@@ -5,7 +5,8 @@ alone, so clues can be found in any order, in a batch or a stream. File contents
 everything after this step works on a few short rows per site.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetwarden.functions.paths import explode_ancestors, parent, relative_to
 from fleetwarden.functions.text import any_of, contains_any, matches, mentions
-from fleetwarden.operators.sweep.sites import is_file, is_php_file, is_site_config
+from fleetwarden.operators.coverage import unread_reason, why_unread
+from fleetwarden.operators.sweep.sites import ENTRY, is_file, is_php_file, is_site_config
 from fleetwarden.operators.sweep.threats import (
     BLOCKCHAIN_WORDS,
     DROPPER_FILE,
@@ -24,6 +26,8 @@ from fleetwarden.operators.sweep.threats import (
     PLUGINS_DIR,
     SMART_CONTRACT,
     Threats,
+    in_scan,
+    signature_pattern,
 )
 
 CONFIG_INDICATORS = ("config_c2", "config_chain", "config_marker", "config_size")
@@ -32,6 +36,9 @@ COMPROMISING = (*CONFIG_INDICATORS, "dropper", "c2_reference")
 STRUCTURE = ("site", "plugin", "module", "class_file")
 DECISIVE = ("site", "plugin", "module", *COMPROMISING)
 ALL_INDICATORS = (*STRUCTURE, "signature", *COMPROMISING)
+# These are no evidence: an entry could not be read, and so the configuration or the search for
+# attacker domains could not be judged.
+GAPS = ("unread", "config_unread", "c2_unread")
 
 _SHOWN = "array<struct<indicator: string, detail: string>>"
 # Where an entry must lie, relative to the site, for the indicators that concern a plugin.
@@ -44,9 +51,12 @@ _IN_PLUGIN = {
 
 
 def config_tests(threats: Threats) -> dict[str, Column]:
-    """The four independent signs that a configuration file is infected, in order of name."""
+    """The four independent signs that a configuration file is infected, in order of name.
+
+    Domains that are a table are left to their index.
+    """
     return {
-        "config_c2": contains_any("content", threats.c2_domains),
+        "config_c2": contains_any("content", in_scan(threats.c2_domains)),
         "config_chain": mentions("content", *BLOCKCHAIN_WORDS) | matches("content", SMART_CONTRACT),
         "config_marker": contains_any("content", [LOADER_CALL, MODULE_DIR]),
         "config_size": F.col("size_bytes") > MAX_CONFIG_BYTES,
@@ -64,17 +74,29 @@ def _shown(indicator: str, detail: Column | None = None) -> Column:
     return F.struct(F.lit(indicator), F.lit(detail))
 
 
-def _entry_tests(threats: Threats, indicators: Collection[str]) -> list[_Test]:
+def _outside_plugins() -> Column:
+    return is_php_file() & ~F.col("path").contains(f"/{PLUGINS_DIR}/")
+
+
+def _in_module() -> Column:
+    return is_php_file() & F.col("path").contains(f"/{MODULE_DIR}/")
+
+
+def _entry_tests(files: DataFrame, threats: Threats, indicators: Collection[str]) -> list[_Test]:
     path, is_dir, is_config = F.col("path"), F.col("kind") == "dir", is_site_config()
-    outside_plugins = is_php_file() & ~path.contains(f"/{PLUGINS_DIR}/")
+    is_read = is_file() & F.col("size_bytes").isNotNull() & F.col("content").isNotNull()
     conditions = {
         "site": is_config,
         "plugin": is_dir & parent(path).endswith("/" + PLUGINS_DIR),
         "module": is_dir & path.endswith("/" + MODULE_DIR),
         "class_file": is_file() & path.endswith("/" + MODULE_CLASS_FILE),
         "dropper": is_file() & path.endswith("/" + DROPPER_FILE),
-        "c2_reference": outside_plugins & contains_any("content", threats.c2_domains),
+        "c2_reference": _outside_plugins() & contains_any("content", in_scan(threats.c2_domains)),
+        "config_unread": is_config & ~is_read,
+        "c2_unread": _outside_plugins() & F.col("content").isNull(),
     }
+    if not in_scan(threats.c2_domains):
+        del conditions["c2_reference"]
     tests = [
         _Test(condition, F.array(_shown(name)))
         for name, condition in conditions.items()
@@ -84,17 +106,50 @@ def _entry_tests(threats: Threats, indicators: Collection[str]) -> list[_Test]:
         infected = config_tests(threats)
         signs = F.array(*[F.when(infected[name], _shown(name)) for name in wanted])
         tests.append(_Test(is_config & is_file(), signs))
-    if "signature" in indicators:
-        in_module = is_php_file() & path.contains(f"/{MODULE_DIR}/")
-        found = F.transform(threats.signatures_in("content"), lambda s: _shown("signature", s))
-        tests.append(_Test(in_module, F.coalesce(found, F.array())))
+    if "signature" in indicators and in_scan(threats.signatures):
+        found = [
+            F.when(matches("content", signature_pattern(each)), _shown("signature", F.lit(each)))
+            for each in threats.signatures
+        ]
+        tests.append(_Test(_in_module(), F.array(*found)))
+    if "unread" in indicators:
+        is_unread = unread_reason().isNotNull()
+        tests.append(_Test(is_unread, F.array(_shown("unread", why_unread(files)))))
     return tests
 
 
+def _shown_by_entries(
+    files: DataFrame, threats: Threats, indicators: Collection[str]
+) -> Iterator[DataFrame]:
+    """Rows of server, path, indicator and detail: from the scan, and from each table of rules."""
+
+    def showing(entries: DataFrame, shown: Column) -> DataFrame:
+        listed = entries.select(*ENTRY, F.inline(shown.cast(_SHOWN)))
+        return listed.where(F.col("indicator").isNotNull())
+
+    if tests := _entry_tests(files, threats, indicators):
+        shown = [F.when(met, shows).otherwise(F.array()).cast(_SHOWN) for met, shows in tests]
+        yield showing(files.where(any_of([test.condition for test in tests])), F.concat(*shown))
+    else:
+        yield showing(files.where(F.lit(False)), F.array())
+
+    if "signature" in indicators and threats.signature_index:
+        searched = files.where(_in_module()).select(*ENTRY, "content")
+        found = threats.signature_index.matches(searched, "content")
+        yield showing(found, F.array(_shown("signature", F.col("pattern"))))
+
+    places = {"config_c2": is_site_config() & is_file(), "c2_reference": _outside_plugins()}
+    places = {name: place for name, place in places.items() if name in indicators}
+    if places and threats.domain_index:
+        searched = files.where(any_of(list(places.values()))).select(*ENTRY, "kind", "content")
+        signs = [F.when(place, _shown(name)) for name, place in places.items()]
+        yield showing(threats.domain_index.matches(searched, "content"), F.array(*signs))
+
+
 def _lies_in_place(inside: Column) -> Column:
     """Whether an entry's path inside a folder is where its indicator counts for that folder."""
     indicator = F.col("indicator")
-    fits = F.when(indicator == "c2_reference", True)
+    fits = F.when(indicator.isin("c2_reference", "c2_unread", "unread"), True)
     for name, rest in _IN_PLUGIN.items():
         fits = fits.when(indicator == name, inside.rlike(rf"\A{PLUGINS_DIR}/[^/]+{rest}"))
     return fits.otherwise(~inside.contains("/"))
@@ -107,14 +162,7 @@ def find_clues(
 
     Only the tests for the given indicators are made, and only the columns they need are read.
     """
-    tests = _entry_tests(threats, indicators)
-    nothing = F.array()
-    shown = F.concat(*[F.when(met, shows).otherwise(nothing).cast(_SHOWN) for met, shows in tests])
-    entries = (
-        files.where(any_of([test.condition for test in tests]))
-        .select("server", "path", F.inline(shown))
-        .where(F.col("indicator").isNotNull())
-    )
+    entries = reduce(DataFrame.union, _shown_by_entries(files, threats, indicators))
     inside = relative_to("path", "site_dir")
     slug = F.when(F.col("indicator").isin(*_IN_PLUGIN), F.get(F.split(inside, "/"), 2))
     clues = (

@@ -1,13 +1,16 @@
 """The evidence behind the verdicts, all of it or one kind at a time."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.paths import parent
+from fleetwarden.operators.bloom import may_match
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.operators.sweep.clues import ALL_INDICATORS, STRUCTURE, config_tests, find_clues
-from fleetwarden.operators.sweep.sites import SITE, discover_sites, is_file
-from fleetwarden.operators.sweep.threats import DROPPER_FILE, PLUGINS_DIR, Threats
+from fleetwarden.operators.sweep.sites import ENTRY, SITE, discover_sites, is_file, is_site_config
+from fleetwarden.operators.sweep.threats import DROPPER_FILE, PLUGINS_DIR, Threats, rule_table
 from fleetwarden.operators.sweep.verdicts import confirm_sites, fold_clues, site_states
 from fleetwarden.sources.scratch import materialize
 
@@ -38,8 +41,15 @@ def flagged_configs(
 ) -> DataFrame:
     """The sites whose configuration file shows signs of infection, named in `indicators`."""
     names = F.concat_ws(" ", *[F.when(test, name) for name, test in config_tests(threats).items()])
-    sites = discover_sites(files.where(is_file()), servers, indicators=names, **facts)
-    return sites.where(F.col("indicators") != "")
+    if not threats.domain_index:
+        sites = discover_sites(files.where(is_file()), servers, indicators=names, **facts)
+        return sites.where(F.col("indicators") != "")
+    hits = materialize(find_clues(files, threats, ["config_c2"]).distinct(), "config-hits")
+    suspects = files.where(is_site_config() & is_file() & (may_match(hits, ENTRY) | (names != "")))
+    sites = discover_sites(suspects, servers, indicators=names, **facts)
+    all_names = F.trim(F.concat_ws(" ", "indicator", "indicators"))
+    joined = sites.join(hits.select(*SITE, "indicator"), SITE, "left")
+    return joined.withColumn("indicators", all_names).where("indicators != ''").drop("indicator")
 
 
 def config_indicators(files: DataFrame, servers: DataFrame, threats: Threats) -> DataFrame:
@@ -68,7 +78,11 @@ def backdoor_modules(states: DataFrame) -> DataFrame:
 
 
 def signature_matches(files: DataFrame, servers: DataFrame, threats: Threats) -> DataFrame:
-    """One row per PHP file of a present backdoor module and code signature found in it."""
+    """One row per PHP file of a present backdoor module and code signature found in it.
+
+    There is no other scan to share here, so even a few signatures are searched for by their index.
+    """
+    threats = replace(threats, signatures=rule_table(files.sparkSession, threats.signatures))
     states = site_states(files, servers, threats, STRUCTURE).where(F.size("modules") > 0)
     matched = confirm_clues(find_clues(files, threats, ["signature"]), states)
     return matched.select(*SITE, "slug", "path", F.col("detail").alias("signature"))

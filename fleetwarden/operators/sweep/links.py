@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.text import ascii_lower, contains_any, digest, fingerprint
+from fleetwarden.functions.paths import child
+from fleetwarden.functions.text import ascii_lower, digest, fingerprint
 from fleetwarden.operators.graphs import both_ways, connected_components, hops_from
 from fleetwarden.operators.keyed import lookup_join
+from fleetwarden.operators.search import PatternIndex
 from fleetwarden.operators.sweep.sites import (
     ENTRY,
     SITE,
     defined_value,
     discover_sites,
     is_php_file,
+    readable_php,
 )
-from fleetwarden.operators.sweep.threats import Threats
+from fleetwarden.operators.sweep.threats import CONFIG_FILE, Threats, rule_table
 from fleetwarden.sources.scratch import materialize
 
 SECRET_NAMES = ("DB_PASSWORD", "AUTH_KEY")
+# A shorter password may well occur in a file by chance.
+SHORTEST_SECRET = 8
 
 _HOST_IN_URL = "(?i)https?://([a-z0-9.-]+)"
 
@@ -68,6 +73,33 @@ def shared_secret_groups(files: DataFrame, servers: DataFrame, states: DataFrame
     return grouped.union(alone.select(*SITE, *SITE, F.lit(1), F.col("compromised").cast("int")))
 
 
+def stray_secrets(
+    files: DataFrame, servers: DataFrame, shortest: int = SHORTEST_SECRET
+) -> DataFrame:
+    """The PHP files, other than sites' configurations, that hold a password or key still in use.
+
+    One row per file and `secret_name`, with the number of such values in it and of the sites that
+    use them. Every site's secrets are searched for in every file, and none is returned.
+    """
+    values = [F.struct(F.lit(name), defined_value(name)) for name in SECRET_NAMES]
+    secrets = F.array(*values).cast("array<struct<secret_name: string, pattern: string>>")
+    sites = materialize(discover_sites(files, servers, secrets=secrets), "secrets")
+    in_use = (
+        sites.select(F.inline("secrets"))
+        .where(F.length("pattern") >= shortest)
+        .groupBy("pattern", "secret_name")
+        .count()
+    )
+    configs = sites.select("server", child("site_dir", CONFIG_FILE).alias("path"))
+    found = PatternIndex(in_use.select("pattern")).matches(readable_php(files), "content")
+    stray = found.distinct().join(configs, ENTRY, "left_anti")
+    return (
+        lookup_join(stray, in_use, ["pattern"], spread_by=ENTRY)
+        .groupBy(*ENTRY, "secret_name")
+        .agg(F.count("*").alias("n_secrets"), F.sum("count").alias("n_sites"))
+    )
+
+
 def c2_related_hosts(files: DataFrame, threats: Threats) -> DataFrame:
     """The hosts that PHP files link to an attacker's domain, with the least number of links.
 
@@ -96,10 +128,13 @@ def c2_related_hosts(files: DataFrame, threats: Threats) -> DataFrame:
     edges = materialize(both_ways(memberships), "host-edges")
 
     mentions = host_sets.select("server", "n_files", F.explode("hosts").alias("host"))
-    delimited = F.concat(F.lit("."), "host", F.lit("/"))
-    attackers = mentions.where(
-        contains_any(delimited, [f".{name}/" for name in threats.c2_domains])
+    n_labels = F.sequence(F.lit(1), F.size(F.split("host", r"\.")))
+    domains = F.transform(
+        n_labels, lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)
     )
+    above = mentions.select("host").distinct().withColumn("pattern", F.explode(domains))
+    listed = rule_table(files.sparkSession, threats.c2_domains)
+    attackers = lookup_join(above, listed, ["pattern"], "left_semi", spread_by=["host"])
     spread = mentions.groupBy("host").agg(
         F.sum("n_files").alias("n_files"), F.count_distinct("server").alias("n_servers")
     )

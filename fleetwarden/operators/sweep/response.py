@@ -18,7 +18,7 @@ from fleetwarden.operators.backups.retention import Retention, backup_files, vho
 from fleetwarden.operators.keyed import lookup_join, totals_for
 from fleetwarden.operators.sweep.clues import CONFIG_INDICATORS
 from fleetwarden.operators.sweep.evidence import affected_plugins, flagged_configs
-from fleetwarden.operators.sweep.sites import ENTRY, SITE, is_file, is_php_file
+from fleetwarden.operators.sweep.sites import ENTRY, SITE, is_file, is_php_file, is_site_config
 from fleetwarden.operators.sweep.threats import (
     ATTACK_START,
     CONFIG_FILE,
@@ -29,6 +29,7 @@ from fleetwarden.operators.sweep.threats import (
     PLUGINS_DIR,
     SETTINGS_FILE,
     Threats,
+    in_scan,
 )
 
 
@@ -85,12 +86,20 @@ def config_triage(files: DataFrame, servers: DataFrame, threats: Threats) -> Dat
     The payload is appended to the line that loads the settings file, so a marker or an attacker's
     domain on that line confirms the infection.
     """
-    markers = [LOADER_CALL, *threats.c2_domains]
+    markers = [LOADER_CALL, *in_scan(threats.c2_domains)]
     injected = F.transform(
         F.split("content", "\n"),
         lambda line: line.contains(SETTINGS_FILE) & contains_any(line, markers),
     )
     flagged = flagged_configs(files, servers, threats, position=F.array_position(injected, True))
+    if threats.domain_index:
+        numbered = F.posexplode(F.split("content", "\n")).alias("index", "line")
+        configs = files.where(is_site_config() & is_file()).withColumn("site_dir", parent("path"))
+        loading = configs.select(*SITE, numbered).where(F.col("line").contains(SETTINGS_FILE))
+        naming = threats.domain_index.matches(loading, "line")
+        first = naming.groupBy(*SITE).agg((F.min("index") + 1).alias("named"))
+        position = F.least(F.nullifzero("position"), "named")
+        flagged = flagged.join(first, SITE, "left").withColumn("position", position)
     is_confirmed = F.col("position") > 0
     triage = (
         F.when(is_confirmed, "CONFIRMED")

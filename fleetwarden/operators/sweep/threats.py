@@ -1,15 +1,16 @@
 """What the sweep looks for: the fixed traits of the attack and the replaceable threat list."""
 
-import json
 import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwarden.functions.text import matches, pattern_for_any
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
+from fleetwarden.operators.search import PatternIndex
 
 # Where WordPress keeps things.
 CONFIG_FILE = "wp-config.php"
@@ -29,58 +30,81 @@ MAX_CONFIG_BYTES = 8000
 PATCHED_VERSION = "2.6.9.1"
 ATTACK_START = datetime(2026, 4, 6, tzinfo=UTC)
 
-# The plugin names of a list up to this long become literals, which spares a join.
-_FEW_RULES = 200
+# In a signature, this stands for any character of a line.
+WILDCARD = "."
+
+# Up to this many rules of a kind are tested in the scan itself, which spares a join.
+_FEW_RULES = {"slug": 200, "signature": 16, "c2_domain": 16}
+
+Rules = tuple[str, ...] | DataFrame
+
+
+def rule_table(spark: SparkSession, rules: Rules) -> DataFrame:
+    """Rules in either form as a table with the column `pattern`."""
+    if isinstance(rules, DataFrame):
+        return rules.toDF("pattern")
+    return spark.createDataFrame(pa.table({"pattern": pa.array(rules, pa.string())})).coalesce(1)
+
+
+def count_rules(rules: Rules) -> int:
+    """The number of distinct rules."""
+    return rules.dropna().distinct().count() if isinstance(rules, DataFrame) else len(set(rules))
+
+
+def in_scan(rules: Rules) -> tuple[str, ...]:
+    """The rules that a scan tests by itself, which are none of a table's."""
+    return () if isinstance(rules, DataFrame) else rules
 
 
 @dataclass(frozen=True)
 class Threats:
     """Plugin folder names, code signatures and attacker domains: any number, all in exact case.
 
-    The names may be a table with the column `slug`, which is then joined. Signatures and domains
-    are compiled into the scan of the inventory, so that file contents are judged where they are
-    read and never joined or shuffled.
+    Each is a short tuple, which becomes part of the scan, or a one-column table, which stays on the
+    cluster and is joined. Either way gives the same results, and no whole file is shuffled.
     """
 
-    slugs: tuple[str, ...] | DataFrame = ()
-    signatures: tuple[str, ...] = ()
-    c2_domains: tuple[str, ...] = ()
+    slugs: Rules = ()
+    signatures: Rules = ()
+    c2_domains: Rules = ()
 
     @classmethod
     def from_table(cls, threat_list: DataFrame) -> "Threats":
-        """Load a table of `kind` and `pattern`."""
-        listed, is_slug = threat_list.select("kind", "pattern"), F.col("kind") == "slug"
-        rules = listed.take(_FEW_RULES + 1)
+        """Load a table of `kind` and `pattern`, fetching no more than its first few rows."""
+        listed, n_few = threat_list.select("kind", "pattern").dropna(), sum(_FEW_RULES.values())
+        first = listed.take(n_few + 1)
+
+        def rules(kind: str, few: int) -> Rules:
+            table = listed.where(F.col("kind") == kind)
+            seen = first if len(first) <= n_few else table.take(few + 1)
+            patterns = [rule.pattern for rule in seen if rule.kind == kind]
+            return tuple(sorted(set(patterns))) if len(patterns) <= few else table.drop("kind")
 
-        def patterns(kind: str) -> tuple[str, ...]:
-            return tuple(sorted({rule.pattern for rule in rules if rule.kind == kind}))
+        return cls(*(rules(kind, few) for kind, few in _FEW_RULES.items()))
 
-        slugs = patterns("slug")
-        if len(rules) > _FEW_RULES:
-            slugs = listed.where(is_slug).select(F.col("pattern").alias("slug"))
-            rules = listed.where(~is_slug).collect()
-        return cls(slugs, patterns("signature"), patterns("c2_domain"))
+    @cached_property
+    def signature_index(self) -> PatternIndex | None:
+        """The index of the signatures, if they are a table."""
+        is_table = isinstance(self.signatures, DataFrame)
+        return PatternIndex(self.signatures, WILDCARD) if is_table else None
+
+    @cached_property
+    def domain_index(self) -> PatternIndex | None:
+        """The index of the attacker domains, if they are a table."""
+        return PatternIndex(self.c2_domains) if isinstance(self.c2_domains, DataFrame) else None
 
     def without_other_plugins(self, entries: DataFrame) -> DataFrame:
         """Keep the entries whose `slug` is listed, and those that have none."""
         slug = F.col("slug")
         if not isinstance(self.slugs, DataFrame):
             return entries.where(slug.isNull() | slug.isin(*self.slugs))
-        listed = self.slugs.selectExpr("slug as name", "true as is_listed").distinct()
+        listed = self.slugs.toDF("name").distinct().withColumn("is_listed", F.lit(True))
         # Most entries have no slug, and by their paths they spread over all tasks.
         named = entries.withColumn("name", F.coalesce(slug, "path"))
         joined = lookup_join(named, listed, ["name"], "left", spread_by=["path"], salts=MANY_SALTS)
         return joined.where(slug.isNull() | F.col("is_listed")).select(*entries.columns)
 
-    def signatures_in(self, text: str) -> Column:
-        """The signatures that occur in a text column. One search rules out most texts."""
-        rules = [{"text": each, "pattern": signature_pattern(each)} for each in self.signatures]
-        # As JSON the list is one literal, where `lit` would build an expression for each element.
-        rules = F.from_json(F.lit(json.dumps(rules)), "array<struct<text string, pattern string>>")
-        found = F.filter(rules, lambda rule: F.rlike(text, rule["pattern"]))["text"]
-        return F.when(matches(text, pattern_for_any(self.signatures, signature_pattern)), found)
-
 
 def signature_pattern(signature: str) -> str:
     """A signature as a regular expression: a dot is any character of a line, the rest literal."""
-    return r"[^\n]".join(map(re.escape, signature.split(".")))
+    return r"[^\n]".join(map(re.escape, signature.split(WILDCARD)))

@@ -205,6 +205,11 @@ def shared_secret_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.shared_secret_groups(files, servers, states)
 
 
+def stray_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PHP files, other than sites' configurations, that hold a password or key still in use."""
+    return links.stray_secrets(*_inventory(spark, data_dir))
+
+
 def c2_related_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Further hosts that PHP files name together with the attacker's, at any remove."""
     files, _, threats = _inputs(spark, data_dir)

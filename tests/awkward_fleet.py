@@ -201,6 +201,8 @@ SCRIPT_BODIES = [
 
 DOMAINS = ["a.example", "A.example", "a-example", "b.example", "shop.example", "a.example/httpdocs"]
 SETTINGS = ["true", "TRUE", "false", "False", "false", "false ", "falſe", "true\n", "1", "", None]
+# These passwords are made up for the tests. Some are short, and some lie inside others.
+SECRETS = ["", *(f"unreal-{n}" if n % 9 else n for n in range(60))]
 DB_NAMES = ["shop", "Shop", "a.b", "größe", "GRÖßE", "mysql2", "SYS", "Database", "my_phpmyadmin"]
 DB_NAMES += ["mysql", "mysql\n", " ", ".dot", "db_list", "", None]
 
@@ -234,7 +236,7 @@ def _file_entries(rng: Random) -> list[tuple]:
         add(server, root, "dir")
         for site in [root + site_dir for site_dir in SITE_DIRS]:
             secrets = "".join(
-                f"define( '{name}' ,'{rng.choice(['', *range(60)])}');\n"
+                f"define( '{name}' ,'{rng.choice(SECRETS)}');\n"
                 for name in rng.choices(["DB_PASSWORD", "AUTH_KEY", "db_password"], k=3)
             )
             injected = code(rng.choice([0, 0, 0, 1, 3]))
