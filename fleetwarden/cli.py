@@ -139,23 +139,31 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 @_job("inventory", OUTPUT, _option("--roots", "a CSV file of server,root,prefix", required=True))
 def _inventory(spark: SparkSession, args: Namespace) -> None:
-    """List directory trees on shared storage into an inventory table."""
+    """List directory trees on mounts, HDFS or object stores into an inventory table."""
     roots = spark.read.csv(args.roots, "server string, root string, prefix string", header=True)
     inventory = sweep.take_inventory(roots.fillna("", ["prefix"]), args.output)
-    _print_counts(inventory.read().where("chunk_no = 0"), "kind")
+    _print_counts(inventory.read(), "kind")
 
 
 @_job("sweep", DATA, OUTPUT, THREATS, AS_OF)
 def _sweep(spark: SparkSession, args: Namespace) -> bool:
-    """Sweep all sites and write the reports. Trouble: a compromised site or a missing root."""
+    """Sweep all sites and write the reports. Trouble: a compromised site or an unread path."""
     fleet = Fleet(spark, args.data)
-    inputs = fleet["file_entries"], fleet["fleet_servers"], _threats(fleet, args)
+    inputs = fleet.inventory(), fleet["fleet_servers"], _threats(fleet, args)
     tables = sweep.run_sweep(*inputs, args.output)
     print("reports:", sweep.write_reports(tables, fleet["fleet_servers"], args.output, args.as_of))
-    errors = _print_counts(tables.errors.read(), "error")
+    errors = _print_counts(tables.errors.read().selectExpr("scope as unread"), "unread")
     return COMPROMISED in _print_counts(tables.verdicts.read(), "verdict") or bool(errors)
 
 
+@_job("coverage", DATA, OUTPUT)
+def _coverage(spark: SparkSession, args: Namespace) -> bool:
+    """Write what the inventory could not read. Trouble: a server was not read completely."""
+    fleet = Fleet(spark, args.data)
+    coverage = sweep.write_coverage(fleet.inventory(), fleet["fleet_servers"], args.output).read()
+    return False in _print_counts(coverage.where("level = 'server'"), "complete")
+
+
 @_job("worklist", DATA, OUTPUT, THREATS)
 def _worklist(spark: SparkSession, args: Namespace) -> None:
     """Write the list of files and folders to restore, delete or inspect."""
@@ -308,12 +316,17 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     _option("--root", "the folder of the vhosts", default=VHOSTS_ROOT),
     _option("--dry-run", "write the manifest and change nothing else", action="store_true"),
 )
-def _retention(spark: SparkSession, args: Namespace) -> None:
-    """Write the deletion manifest of expired site backups."""
+def _retention(spark: SparkSession, args: Namespace) -> bool:
+    """Write the deletion manifest of expired site backups. Trouble: some could not be read."""
     fleet = Fleet(spark, args.data)
     policy = Retention(args.as_of, args.days, args.root)
-    inputs = fleet["file_entries"], fleet["fleet_servers"]
-    _print_counts(retention.run_retention(*inputs, args.output, policy, args.dry_run), "outcome")
+    inputs = fleet.inventory(), fleet["fleet_servers"]
+    outcomes = retention.run_retention(*inputs, args.output, policy, args.dry_run)
+    _print_counts(outcomes, "outcome")
+    incomplete = outcomes.where("n_unread > 0")
+    for server in incomplete.toLocalIterator():
+        print(f"{server.server}: {server.n_unread} unread, starting with {server.first_unread!r}")
+    return not incomplete.isEmpty()
 
 
 @_job("scorecard", DATA, OUTPUT, AS_OF)

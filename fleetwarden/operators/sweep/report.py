@@ -11,6 +11,7 @@ from fleetwarden.functions.text import one_line, translate_terms
 from fleetwarden.functions.times import in_utc
 from fleetwarden.operators.ordered import ChunkedOrder
 from fleetwarden.operators.sweep.action_plan import ALTERNATIVES, NO_ACTION
+from fleetwarden.operators.sweep.checklist import ABSENT, FOUND
 from fleetwarden.operators.sweep.threats import (
     ATTACK_START,
     CONFIG_FILE,
@@ -49,6 +50,15 @@ EVIDENCE = {
     "config_size": f"Configuration is larger than {MAX_CONFIG_BYTES} bytes",
 }
 
+# For each check, in the order of a site's section: its title, and what it means if it is ABSENT.
+CHECKS = {
+    "plugins": ("Plugins", "no affected plugin is installed"),
+    "module": ("Backdoor module in", "the module is not there; the plugin may already be cleaned"),
+    "dropper": ("Dropper", f"there is no {DROPPER_FILE}"),
+    "config": ("Configuration", f"{CONFIG_FILE} shows no sign of infection"),
+    "c2": ("Attacker domains", "no PHP file outside the plugins names one"),
+}
+
 _HEADING, _EVIDENCE, _STATUS, _ADVICE = "=== ", "  - ", "STATUS: ", "Advice: "
 
 
@@ -72,9 +82,25 @@ def _lines(
     )
 
 
+def _check_lines(checklist: DataFrame, section: Column) -> DataFrame:
+    titles, absences = (dict(zip(CHECKS, wordings)) for wordings in zip(*CHECKS.values()))
+    outcome = F.col("outcome")
+    meaning = (
+        F.when(outcome == FOUND, F.format_string("%d listed above", "n_found"))
+        .when(outcome == ABSENT, translate_terms("check_name", absences))
+        .otherwise("not everything could be read, so this is not ruled out")
+    )
+    title = F.rtrim(F.concat_ws(" ", translate_terms("check_name", titles), "slug"))
+    line = F.format_string("  Check: %s: %s, %s", title, outcome, meaning)
+    order = F.concat(F.array_position(F.lit(list(CHECKS)), F.col("check_name")), "slug")
+    return _lines(checklist, 1, section, {3: line}, order)
+
+
 def report_lines(
     verdicts: DataFrame,
     evidence: DataFrame,
+    checklist: DataFrame,
+    errors: DataFrame,
     totals: DataFrame,
     plan: DataFrame,
     scanned_at: datetime,
@@ -91,8 +117,8 @@ def report_lines(
     around_evidence = {
         0: blank,
         1: F.concat(F.lit(_HEADING), "site_dir", F.lit(" ===")),
-        3: F.concat(F.lit(_STATUS), "verdict"),
-        4: F.concat(F.lit(_ADVICE), translate_terms("verdict", ADVICE)),
+        5: F.concat(F.lit(_STATUS), "verdict"),
+        6: F.concat(F.lit(_ADVICE), translate_terms("verdict", ADVICE)),
     }
     finding = F.concat_ws(
         " ", translate_terms("indicator", EVIDENCE), F.concat(F.lit("'"), "detail", F.lit("'"))
@@ -109,13 +135,22 @@ def report_lines(
     kind = F.when(F.col("level") == ALTERNATIVES, "Option").otherwise("Step")
     step = F.format_string("%s %d, for %d site(s): %s", kind, "step_no", "n_sites", "advice")
     steps = plan.where(F.col("action") != NO_ACTION)
+    searched = {len(opening) + len(root): F.format_string("Plugin slugs searched: %d", "n_slugs")}
+    of_sites, of_backups = (errors.where(F.col("scope") == scope) for scope in ("site", "backup"))
+    unread = F.format_string("  Not read: %s: %s", "path", "error")
+    before_backups = {0: blank, 1: F.lit("Backups that could not be read:")}
     parts = [
         _lines(totals, 0, blank, dict(enumerate(opening)), blank),
         _lines(plan.where("step_no = 1"), 0, blank, dict(enumerate(root, len(opening))), blank),
+        _lines(totals, 0, blank, searched, blank),
         _lines(verdicts, 1, section, around_evidence, blank),
         _lines(evidence, 1, section, {2: evidence_line}, F.col("path")),
-        _lines(totals, 2, blank, dict(enumerate(closing)), blank),
-        _lines(steps, 3, F.format_string("%03d", "step_no"), {0: step}, blank),
+        _check_lines(checklist, section),
+        _lines(of_sites, 1, section, {4: unread}, F.col("path")),
+        _lines(of_backups.select("server").distinct(), 2, blank, before_backups, blank),
+        _lines(of_backups, 2, blank, {2: unread}, F.col("path")),
+        _lines(totals, 3, blank, dict(enumerate(closing)), blank),
+        _lines(steps, 4, F.format_string("%03d", "step_no"), {0: step}, blank),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -70,8 +70,8 @@ def unlisted_roots(files: DataFrame, servers: DataFrame) -> DataFrame:
     roots = servers.select("server", F.col("vhosts_root").alias("path"))
     listed = files.where(F.col("kind") == "dir").select(*ENTRY).distinct()
     return roots.join(listed.join(roots, ENTRY, "left_semi"), ENTRY, "left_anti").select(
-        "server",
-        F.col("path").alias("vhosts_root"),
+        *ENTRY,
+        F.lit("root").alias("scope"),
         F.lit("the vhosts root is not in the inventory").alias("error"),
     )
 

@@ -17,14 +17,17 @@ from fleetwarden.operators.backups.retention import (
     in_backup_folder,
     retention_outcomes,
 )
+from fleetwarden.operators.coverage import unread_backups
 from fleetwarden.operators.sweep.sites import ENTRY
 from fleetwarden.sources.store import Table
+from fleetwarden.tasks import run_together
 
 LISTING = "server string, path string, kind string, size_bytes bigint, mtime timestamp"
 MANIFEST = (
     "server string, path string, vhost string, size_bytes bigint, mtime timestamp, "
     "age_days bigint, run string"
 )
+UNREAD = "server string, path string, error string, run string"
 
 _BACKUPS, _OTHER = "backups", "other"
 
@@ -34,16 +37,17 @@ def _near_backups() -> Column:
 
 
 class RetentionTables:
-    """The stored inventory and the manifests of all runs, below an output folder."""
+    """The stored inventory, and each run's manifest and unread backups, below an output folder."""
 
     def __init__(self, spark: SparkSession, output: str):
         # Backups lie in a partition of their own, so a clean-up reads and rewrites only them.
         area = F.when(_near_backups(), _BACKUPS).otherwise(_OTHER)
         self.inventory = Table(spark, f"{output}/listing", LISTING, partition_by=area)
         self.manifests = Table(spark, f"{output}/expired_backups", MANIFEST, partition_by="run")
+        self.unread = Table(spark, f"{output}/unread_backups", UNREAD, partition_by="run")
 
 
-def _edition(backups: DataFrame, stored: str | None) -> str:
+def _edition(backups: DataFrame, stored: str) -> str:
     """The name of the last stored edition if these entries are the same, else that of the next."""
     total = F.sum(F.xxhash64(*backups.columns).cast("decimal(38, 0)"))
     checksum = f"{int(backups.select(total).first()[0] or 0) % (1 << 64):x}"
@@ -60,8 +64,12 @@ def run_retention(
     stored last. Until that happens again, all runs work on that copy, so none lists a file that an
     earlier run has removed. Repeating a run, with the same backups, time, days and root, reports
     its manifest again.
+
+    Backups that could not be read may have expired unseen. The table `unread` names them, and each
+    outcome has their number, `n_unread`, and the first of them.
     """
-    tables = RetentionTables(servers.sparkSession, output)
+    spark = servers.sparkSession
+    tables = RetentionTables(spark, output)
     entries = files.select(*tables.inventory.schema.names)
     listed = entries.where(_near_backups())
     stored = tables.inventory.last_note()
@@ -74,7 +82,12 @@ def run_retention(
     policy = f"{stamp(retention.as_of)}-{retention.days}d-{zlib.crc32(retention.root.encode()):x}"
     run = f"{policy}-{'dry' if dry_run else 'applied'}-{edition}"
     expired = expired_backups(listed, retention).withColumn("run", F.lit(run))
-    tables.manifests.write_once(run, expired)
+
+    def write_unread() -> None:
+        unread = unread_backups(files, retention.root).withColumn("run", F.lit(run))
+        tables.unread.write_once(run, unread)
+
+    run_together(spark, lambda: tables.manifests.write_once(run, expired), write_unread)
     manifest = tables.manifests.read([run])
     kept = listed.distinct().join(manifest, ENTRY, "left_anti")
     if not dry_run:
@@ -84,4 +97,8 @@ def run_retention(
     left = kept.where(in_backup_folder(retention.root)).withColumn("expired", F.lit(False))
     gone = manifest.withColumn("expired", F.lit(True))
     entries = left.unionByName(gone, allowMissingColumns=True)
-    return retention_outcomes(entries, servers, retention.root)
+    unread = tables.unread.read([run]).groupBy("server").agg(
+        F.count("*").alias("n_unread"), F.min("path").alias("first_unread")
+    )
+    outcomes = retention_outcomes(entries, servers, retention.root)
+    return outcomes.join(unread, "server", "left").fillna(0, ["n_unread"])

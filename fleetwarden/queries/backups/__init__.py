@@ -95,7 +95,8 @@ def backup_retention_run(
 ) -> DataFrame:
     """Each server's outcome of a clean-up that is applied to a stored copy of the inventory."""
     fleet, output = Fleet(spark, data_dir), scratch_folder(spark, "retention")
-    return run_retention(fleet["file_entries"], fleet["fleet_servers"], output, Retention(as_of))
+    outcomes = run_retention(fleet.inventory(), fleet["fleet_servers"], output, Retention(as_of))
+    return outcomes.drop("n_unread", "first_unread")
 
 
 def retention_summary(

@@ -20,7 +20,7 @@ from fleetwarden.operators.sweep.clues import COMPROMISING, STRUCTURE
 from fleetwarden.operators.sweep.report import report_sections
 from fleetwarden.operators.sweep.threats import Threats
 from fleetwarden.plans.scoring import run_scoring
-from fleetwarden.plans.sweep import run_sweep, write_reports, write_worklist
+from fleetwarden.plans.sweep import run_sweep, write_coverage, write_reports, write_worklist
 from fleetwarden.sources.fleet import DEFAULT_AS_OF, Fleet
 from fleetwarden.sources.scratch import scratch_folder
 from fleetwarden.sources.server_files import read_server_files
@@ -34,7 +34,7 @@ _COMPROMISE_ONLY = ("site", *COMPROMISING)
 
 def _inventory(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     fleet = Fleet(spark, data_dir)
-    return fleet["file_entries"], fleet["fleet_servers"]
+    return fleet.inventory(), fleet["fleet_servers"]
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Threats]:
@@ -84,6 +84,23 @@ def sweep_action_plan(
     return tables.action_plan.read()
 
 
+def sweep_checklist(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The check lines of the servers' reports: what was found, absent or unread on every site."""
+    files, servers, threats = _inputs(spark, data_dir)
+    output = scratch_folder(spark, "report")
+    tables = run_sweep(files, servers, threats, output)
+    write_reports(tables, servers, output, as_of)
+    return tables.checklist.read()
+
+
+def read_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the file listing could not read, per path, site, vhost and server."""
+    coverage = write_coverage(*_inventory(spark, data_dir), scratch_folder(spark, "coverage"))
+    return coverage.read().drop("error")
+
+
 def discover_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every WordPress installation below a vhosts root, with the size of its configuration."""
     return sites.discover_sites(*_inventory(spark, data_dir), config_bytes=F.col("size_bytes"))
