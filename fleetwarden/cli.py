@@ -298,12 +298,23 @@ def _live_backup(spark: SparkSession, args: Namespace) -> bool:
     _option("--server", "the server", required=True),
     _option("--database", "the database", required=True),
     _option("--table", "one table of a typed or live backup, to get it with its own columns"),
+    _option("--column", "one member of that table, of any backup, to get just its JSON values"),
+    _option("--misfits", "get the values that fit no declared column", action="store_true"),
     _option("--output", "a new folder for the rows, as Parquet", required=True),
 )
 def _restore(spark: SparkSession, args: Namespace) -> None:
-    """Restore one database, or one table of it, from its published export."""
+    """Restore one database, or one table or column of it, from its published export."""
     store, database = TableExportStore(spark, args.backups), (args.server, args.database)
-    rows = store.restore_table(*database, args.table) if args.table else store.restore(*database)
+    if args.column and not args.table:
+        raise ValueError("--column needs --table")
+    if args.misfits:
+        rows = store.restore_misfits(*database)
+    elif args.column:
+        rows = store.restore_column(*database, args.table, args.column)
+    elif args.table:
+        rows = store.restore_table(*database, args.table)
+    else:
+        rows = store.restore(*database)
     rows.write.parquet(args.output)
 
 

@@ -27,6 +27,14 @@ def check_readable(databases: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def with_faults(checked: DataFrame, faults: DataFrame) -> DataFrame:
+    """Let those checked databases fail too for which `faults` has an `error`."""
+    first = faults.groupBy(*DATABASE).agg(F.min("error").alias("fault"))
+    error = F.coalesce("error", "fault")
+    joined = checked.join(first, DATABASE, "left")
+    return joined.select(*DATABASE, error.isNull().alias("ok"), error.alias("error"))
+
+
 def expected_outcomes(databases: DataFrame, rows: DataFrame) -> DataFrame:
     """Whether each database's export would succeed, and with how many rows, without making it."""
     counts = rows.groupBy(*DATABASE).agg(
@@ -55,14 +63,15 @@ def rows_of(rows: DataFrame, databases: DataFrame) -> DataFrame:
 
 
 def export_outcomes(checked: DataFrame, exported: DataFrame) -> DataFrame:
-    """Add to each checked database the size of what was exported for it, 0 if nothing was."""
+    """Add to each checked database the size of what is to be published of it, or 0."""
     measures = exported.groupBy(*DATABASE).agg(
         F.count_distinct("table_name").alias("n_tables"),
         F.count("*").alias("n_rows"),
         F.sum(F.octet_length("payload")).alias("payload_bytes"),
     )
     measured = checked.join(measures, DATABASE, "left").fillna(0, MEASURES)
-    return measured.select(*DATABASE, "ok", *MEASURES, "error")
+    sizes = [F.when(F.col("ok"), F.col(name)).otherwise(0).alias(name) for name in MEASURES]
+    return measured.select(*DATABASE, "ok", *sizes, "error")
 
 
 def compare_restore(source: DataFrame, restored: DataFrame) -> DataFrame:

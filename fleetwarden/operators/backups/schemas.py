@@ -1,8 +1,8 @@
-"""The columns of hosted tables, and turning their JSON rows into typed ones without any loss.
+"""The columns of hosted tables, and turning their JSON values into typed ones without any loss.
 
 A column's type is `text`, `boolean`, `bigint`, `decimal(p,s)` or `json`. Declarations can be wrong
-or too narrow, so a value is converted only if its column holds it exactly. A row with any other
-value keeps its original text beside the typed columns.
+or too narrow, so a value is converted only if its column holds it exactly. Any other is a *misfit*,
+and is set aside as it was written. Numbers are judged by their digits and are never rounded.
 """
 
 import re
@@ -12,116 +12,125 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.text import translate_terms
-from fleetwarden.operators.backups.exports import TABLE
+from fleetwarden.operators.backups.columnar import member_columns, members
+from fleetwarden.operators.backups.exports import ROW, TABLE
+from fleetwarden.operators.bloom import may_match
+from fleetwarden.operators.keyed import lookup_join
 
 COLUMNS = "array<struct<name: string, data_type: string>>"
-# The column of a restored table that has the rows which the other columns cannot hold.
-ORIGINAL = "_original"
-
-_DECIMAL = r"\Adecimal\(([1-9]|[12][0-9]|3[0-8]),([0-9]{1,2})\)"
-
-
-def _members(payload: str) -> Column:
-    """The members of a JSON object; null for any other text."""
-    return F.try_parse_json(payload).try_cast("map<string, variant>")
-
-
-def _shape(value: Column) -> Column:
-    """A JSON value's `kind`, and a number's `digits` before the point and `scale` after it."""
-    text, found = F.to_json(value), F.schema_of_variant(value)
-    is_number = (found == "BIGINT") | found.startswith("DECIMAL")
-    kind = (
-        F.when(found.isNull() | (found == "VOID"), "null")
-        # A number with an exponent or over 38 digits has been rounded by the time it is parsed.
-        .when(found.rlike(r"(?:\A|<|: )(?:DOUBLE|VARIANT)"), "inexact")
-        .when(found == "STRING", "text")
-        .when(found == "BOOLEAN", "boolean")
-        .when(is_number & text.try_cast("bigint").isNotNull(), "bigint")
-        .when(is_number, "number")
-        .otherwise("json")
-    )
 
-    def length_of(pattern: str) -> Column:
-        return F.when(is_number, F.length(F.regexp_extract(text, pattern, 1)))
+_COLUMN = [*TABLE, "column_name"]
+_SHAPE = ["kind", "digits", "scale"]
+_DECIMAL = r"\Adecimal\( *([0-9]{1,4}) *, *([0-9]{1,4}) *\)"
+_WIDEST_DECIMAL = 38
+# What a JSON value is, by its first character, unless it is a number.
+_KINDS = {'"': "text", "t": "boolean", "f": "boolean", "{": "json", "[": "json", "n": "null"}
+
+
+def _number(value: Column) -> tuple[Column, Column, Column]:
+    """A JSON number's sign, its digits less outer zeros, and how many places precede the point."""
+    mantissa, exponent = (F.split_part(F.lower(value), F.lit("e"), F.lit(n)) for n in (1, 2))
+    unpadded = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("-0"))
+    n_decimals = F.length(F.split_part(mantissa, F.lit("."), F.lit(2)))
+    point = F.length(unpadded) - n_decimals + F.coalesce(exponent.try_cast("double"), F.lit(0))
+    sign = F.when(value.startswith("-"), "-").otherwise("")
+    return sign, F.rtrim(unpadded, F.lit("0")), F.when(unpadded != "", point).otherwise(0)
+
+
+def _plain_number(value: Column) -> Column:
+    """A number without needless zeros, in a form that a cast to decimal takes."""
+    sign, digits, point = _number(value)
+    exponent = (point - F.length(digits)).try_cast("int")
+    return F.concat(sign, F.lit("0"), digits, F.lit("E"), exponent)
 
-    digits, scale = length_of(r"\A-?0*([0-9]*)"), length_of(r"\.([0-9]*)")
-    return F.struct(kind.alias("kind"), digits.alias("digits"), scale.alias("scale"))
 
+def _shape(value: Column) -> dict[str, Column]:
+    """A JSON value's `kind`, and the `digits` before the point and `scale` that a number needs."""
+    kind, (sign, digits, point) = translate_terms(F.left(value, F.lit(1)), _KINDS), _number(value)
+    is_whole = point.between(F.length(digits), 19)
+    whole = F.when(is_whole, F.concat(sign, F.lit("0"), F.rpad(digits, point.cast("int"), "0")))
+    number = F.when(whole.try_cast("bigint").isNotNull(), "bigint").otherwise("number")
+    places = point, F.length(digits) - point
+    needs = [F.when(kind.isNull(), F.greatest(n, F.lit(0))) for n in places]
+    return dict(zip(_SHAPE, [F.coalesce(kind, number), *needs]))
 
-def _fits(shape: Column, data_type: Column) -> Column:
+
+def _fits(data_type: Column, kind: Column, digits: Column, scale: Column) -> Column:
     """Whether a column of this type holds values of this shape exactly."""
-    precision, scale = (F.regexp_extract(data_type, _DECIMAL, n).try_cast("int") for n in (1, 2))
-    fits = (
-        (shape["kind"] == data_type)
-        | ((shape["kind"] == "null") & data_type.isNotNull())
-        | ((data_type == "json") & (shape["kind"] != "inexact"))
-        | ((shape["scale"] <= scale) & (shape["digits"] <= precision - scale))
-    )
-    return fits.eqNullSafe(True)
+    in_all, decimals = (F.regexp_extract(data_type, _DECIMAL, n).try_cast("int") for n in (1, 2))
+    is_held = (scale <= decimals) & (digits <= in_all - decimals)
+    return ((kind == data_type) | (data_type == "json") | is_held).eqNullSafe(True)
 
 
-def describe_tables(rows: DataFrame, declared: DataFrame) -> DataFrame:
-    """Each table's `columns`, their `schema` as text, `n_rows` and `n_unfit_values`.
+def _shaped_members(rows: DataFrame, *keep: str) -> DataFrame:
+    return members(rows, *keep).withColumns(_shape(F.col("value")))
 
-    `declared` lists columns as `db_columns` does, also those of empty tables. Members that it lacks
-    follow by name, with the one type that all their values have, or else as `json`.
-    """
-    column = [*TABLE, "column_name"]
-    members = rows.select(*TABLE, F.explode(_members("payload")).alias("column_name", "value"))
-    shapes = members.groupBy(*column, _shape(F.col("value")).alias("shape")).count()
-    seen = shapes.groupBy(*column).agg(F.collect_list(F.struct("shape", "count")).alias("seen"))
-    kinds = F.array_join(F.array_except("seen.shape.kind", F.lit(["null"])), " ")
-    inferred = F.when(kinds.isin("text", "boolean", "bigint"), kinds).otherwise("json")
-    data_type = F.coalesce("data_type", inferred)
-    unfit = F.filter("seen", lambda values: ~_fits(values["shape"], data_type))["count"]
-    described = F.struct(F.col("column_name").alias("name"), data_type.alias("data_type"))
-    placed = F.struct(F.col("position").isNull(), "position", described.alias("column"))
-    tables = (
-        seen.join(declared.distinct(), column, "full")
-        .withColumn("n_unfit", F.aggregate(unfit, F.lit(0).cast("bigint"), lambda a, b: a + b))
-        .groupBy(*TABLE)
-        .agg(
-            F.sort_array(F.collect_list(placed))["column"].alias("columns"),
-            F.sum("n_unfit").alias("n_unfit_values"),
-        )
-    )
 
-    def definition(of: Column) -> Column:
-        name = F.replace(of["name"], F.lit("`"), F.lit("``"))
-        return F.format_string("`%s` %s", name, of["data_type"])
+def value_shapes(rows: DataFrame) -> DataFrame:
+    """How many values of each shape each column of these shredded rows has. No value moves."""
+    return _shaped_members(rows, *TABLE).groupBy(*_COLUMN, *_SHAPE).count()
+
 
-    counted = tables.join(rows.groupBy(*TABLE).agg(F.count("*").alias("n_rows")), TABLE, "full")
-    schema = F.array_join(F.transform("columns", definition), ", ")
-    return counted.withColumn("schema", schema).fillna(0, ["n_rows", "n_unfit_values"])
+def inferred_columns(shapes: DataFrame) -> DataFrame:
+    """Declare each member that has a value, with the one type that all have or else as `json`."""
+    kinds = F.array_join(F.collect_set("kind"), " ")
+    data_type = F.when(kinds.isin("text", "boolean", "bigint"), kinds).otherwise("json")
+    return shapes.groupBy(*_COLUMN).agg(F.lit(0).alias("position"), data_type.alias("data_type"))
 
 
-def _spark_type(data_type: str) -> str:
+def judge_shapes(shapes: DataFrame, declared: DataFrame) -> DataFrame:
+    """Add to `value_shapes` whether each `fits` its column. None fits an undeclared one."""
+    types = declared.select(*_COLUMN, "data_type").distinct()
+    fits = _fits(*map(F.col, ["data_type", *_SHAPE]))
+    return shapes.join(types, _COLUMN, "left").select(*shapes.columns, fits.alias("fits"))
+
+
+def misfits(rows: DataFrame, judged: DataFrame) -> DataFrame:
+    """The values that fit no column, unchanged, with their row and name. Few others move."""
+    key = [*_COLUMN, *_SHAPE]
+    unfit = judged.where("NOT fits").fillna(0).select(*key)
+    suspects = _shaped_members(rows.where(may_match(unfit, TABLE)), *ROW).fillna(0, _SHAPE[1:])
+    suspects = suspects.where(may_match(unfit, key))
+    found = lookup_join(suspects, unfit, key, "left_semi", spread_by=["row_id"])
+    return found.select(*ROW, "column_name", "value")
+
+
+def declarations(declared: DataFrame) -> DataFrame:
+    """Each table's `columns` in order, and those as the text `declared`."""
+    name = F.col("column_name").alias("name")
+    text = F.concat_ws(" ", "column_name", "data_type").alias("text")
+    placed = F.struct("position", text, F.struct(name, "data_type").alias("column"))
+    in_order = F.sort_array(F.collect_set(placed))
+    return declared.groupBy(*TABLE).agg(
+        in_order["column"].alias("columns"), F.array_join(in_order["text"], ", ").alias("declared")
+    )
+
+
+def _converted(value: Column, data_type: str) -> Column:
     decimal = re.fullmatch(_DECIMAL, data_type)
-    if data_type in ("boolean", "bigint") or decimal and int(decimal[1]) >= int(decimal[2]):
-        return data_type
-    return "string"
+    if data_type == "bigint":
+        return _plain_number(value).cast("decimal(19, 0)").cast("bigint")
+    if decimal and int(decimal[2]) <= int(decimal[1]) <= _WIDEST_DECIMAL:
+        return _plain_number(value).cast(data_type)
+    if data_type == "text":
+        return F.get_json_object(value, "$")
+    return value == "true" if data_type == "boolean" else value
 
 
-def typed_rows(payloads: DataFrame, columns: Sequence[Row]) -> DataFrame:
-    """One table's rows under its `columns`, `json` ones as text, and then ORIGINAL.
+def typed_rows(rows: DataFrame, columns: Sequence[Row]) -> DataFrame:
+    """One table's shredded rows as `row_id`, `written_at` and its `columns`; a misfit is null.
 
-    A value that its column cannot hold exactly is null there. ORIGINAL has the whole payload of
-    such a row, or of one that is no JSON object, and is null for all others.
+    `json` values, and decimals that are too wide for Spark, come back as the text that they were.
+    Selecting some of the columns reads only those.
     """
-    members = F.col("members")
+    values = member_columns(rows, [name for name, _ in columns])
 
     def typed(name: str, data_type: str) -> Column:
-        value = F.try_element_at(members, F.lit(name))
-        shape, is_json = _shape(value), data_type == "json"
-        converted = F.to_json(value) if is_json else value.try_cast(_spark_type(data_type))
-        return F.when(
-            _fits(shape, F.lit(data_type)) & (shape["kind"] != "null"), converted
-        ).alias(name)
-
-    def is_held(member: Column) -> Column:
-        return _fits(_shape(member["value"]), translate_terms(member["key"], dict(columns)))
-
-    is_whole = F.forall(F.map_entries(members), is_held).eqNullSafe(True)
-    original = F.when(~is_whole, F.col("payload")).alias(ORIGINAL)
-    parsed = payloads.withColumn("members", _members("payload"))
-    return parsed.select(*[typed(*column) for column in columns], original)
+        def convert(value: Column) -> Column:
+            is_held = _fits(F.lit(data_type), **_shape(value)) & (value != "null")
+            return F.when(is_held, _converted(value, data_type))
+
+        # Binding the value to a lambda variable looks it up once.
+        return F.get(F.transform(F.array(values[name]), convert), 0).alias(name)
+
+    return rows.select("row_id", "written_at", *[typed(*column) for column in columns])

@@ -4,18 +4,24 @@ A run's rows go into one partition, and not into a folder per database: most dat
 millions of small files would cost more than their content. Rows are not shuffled, only sorted
 within each file, so Parquet's statistics let a database be restored from the few files that it came
 in. A manifest names the run that each database is restored from, and only that decides what is
-published.
+published. Each JSON value lies in a Parquet column of its own, so one can be read without the rest.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwarden.operators.backups.columnar import SHREDDED, member_columns, shred, unshred
 from fleetwarden.operators.backups.databases import DATABASE
 from fleetwarden.operators.backups.exports import (
     ROW,
+    TABLE,
     check_readable,
     export_outcomes,
     rows_of,
+    with_faults,
 )
 from fleetwarden.operators.keyed import totals_for
 from fleetwarden.sources.fleet import SCHEMAS
@@ -28,11 +34,16 @@ OUTCOMES = f"server string, db_name string, ok boolean, {_MEASURES}, error strin
 PUBLISHED = f"server string, db_name string, run bigint, {_MEASURES}"
 
 
+def is_named(*names: str) -> Column:
+    """Whether a row has this server, this database and, if one is named, this table."""
+    return reduce(lambda a, b: a & b, (F.col(column) == name for column, name in zip(TABLE, names)))
+
+
 class ExportStore:
     """The exports below a backup folder. Runs are numbered, and a higher one is a later one."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        row_schema = SCHEMAS["db_rows"] + ", run bigint"
+        row_schema = SCHEMAS["db_rows"].replace("payload string", SHREDDED) + ", run bigint"
         self.rows = Table(spark, f"{folder}/rows", row_schema, partition_by="run", sort_by=ROW)
         self.outcomes = Table(spark, f"{folder}/outcomes", OUTCOMES, partition_by="run")
         self.published = KeyedState(spark, f"{folder}/published", PUBLISHED, DATABASE)
@@ -43,17 +54,26 @@ class ExportStore:
         self.publish(run)
         return outcomes
 
-    def write_run(self, databases: DataFrame, rows: DataFrame, run: int) -> DataFrame:
+    def write_run(
+        self,
+        databases: DataFrame,
+        rows: DataFrame,
+        run: int,
+        faults: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
         """Write the readable databases' rows and every database's outcome, which is returned.
 
         A run that stopped before its outcomes were written starts afresh; a finished one stays.
+        From the written rows, `faults` may name further databases that fail, each with an `error`.
         """
         name = str(run)
         if not self.outcomes.has(name):
             checked = materialize(check_readable(databases, rows), "checked-databases")
             good = rows_of(rows, checked.where("ok").select(*DATABASE))
-            self.rows.replace(good.withColumn("run", F.lit(run)), partitions=[name])
-            outcomes = export_outcomes(checked, self.rows.read([name]))
+            self.rows.replace(shred(good).withColumn("run", F.lit(run)), partitions=[name])
+            written = self.rows.read([name])
+            checked = with_faults(checked, faults(written)) if faults else checked
+            outcomes = export_outcomes(checked, unshred(written))
             self.outcomes.write_once(name, outcomes.withColumn("run", F.lit(run)))
         return self.outcomes.read([name]).drop("run")
 
@@ -71,7 +91,7 @@ class ExportStore:
     def restore_all(self) -> DataFrame:
         """The rows of every database's published export, with the `run` that they are from."""
         published = self.published.read().select(*DATABASE, "run")
-        return rows_of(self.rows.read(self.rows.partitions_of(published)), published)
+        return unshred(rows_of(self.rows.read(self.rows.partitions_of(published)), published))
 
     def unpublished_folders(self) -> list[str]:
         """The folders of rows that no restore reads, which may be deleted between two runs."""
@@ -79,8 +99,8 @@ class ExportStore:
 
     def published_run(self, server: str, db_name: str) -> int:
         """The run that a database is restored from."""
-        entries = self.published.read()
-        entry = entries.where((entries.server == server) & (entries.db_name == db_name)).first()
+        key = self.rows.spark.range(1).select(F.lit(server), F.lit(db_name)).toDF(*DATABASE)
+        entry = self.published.read_around(key).where(is_named(server, db_name)).first()
         if entry is None:
             raise LookupError(f"No export of {db_name!r} on {server!r} is published")
         return entry.run
@@ -88,4 +108,10 @@ class ExportStore:
     def restore(self, server: str, db_name: str) -> DataFrame:
         """The rows of one database's published export."""
         rows = self.rows.read([str(self.published_run(server, db_name))])
-        return rows.where((rows.server == server) & (rows.db_name == db_name)).drop("run")
+        return unshred(rows.where(is_named(server, db_name))).drop("run")
+
+    def restore_column(self, server: str, db_name: str, table_name: str, name: str) -> DataFrame:
+        """Each `row_id` of a published table with one member's `value`, as the JSON that it was."""
+        rows = self.rows.read([str(self.published_run(server, db_name))])
+        rows = rows.where(is_named(server, db_name, table_name))
+        return rows.select("row_id", member_columns(rows, [name])[name].alias("value"))

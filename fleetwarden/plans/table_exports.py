@@ -1,18 +1,28 @@
 """Exports that also keep each table's schema and, for Windows servers, the stored routines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwarden.operators.backups import schemas
+from fleetwarden.operators.backups.columnar import unshred
 from fleetwarden.operators.backups.databases import DATABASE, classify_databases, user_databases
-from fleetwarden.operators.backups.exports import TABLE
-from fleetwarden.operators.backups.schemas import COLUMNS, describe_tables, typed_rows
-from fleetwarden.operators.keyed import lookup_join
-from fleetwarden.plans.exports import ExportStore
+from fleetwarden.operators.backups.exports import ROW, TABLE
+from fleetwarden.operators.keyed import lookup_join, totals_for
+from fleetwarden.plans.exports import ExportStore, is_named
 from fleetwarden.sources.fleet import SCHEMAS
 from fleetwarden.sources.jdbc import JSON_OPTIONS, TABLE_SCHEMAS, DatabaseSource
+from fleetwarden.sources.scratch import materialize
 from fleetwarden.sources.store import Table, no_rows
 
-_LISTING = f"{TABLE_SCHEMAS}, columns {COLUMNS}, n_rows bigint, n_unfit_values bigint, run bigint"
+_COUNTS = ["n_rows", "n_values", "n_misfits"]
+_LISTING = (
+    f"{TABLE_SCHEMAS}, columns {schemas.COLUMNS}, declared string, n_rows bigint, n_values bigint, "
+    "n_misfits bigint, run bigint"
+)
+_MISFITS = (
+    "server string, db_name string, table_name string, row_id bigint, column_name string, "
+    "value string, run bigint"
+)
 _ROUTINES = f"{SCHEMAS['db_routines']}, run bigint"
 
 
@@ -21,74 +31,108 @@ def _within(rows: DataFrame, databases: DataFrame, spread_by: str) -> DataFrame:
     return lookup_join(rows, wanted, DATABASE, "left_semi", spread_by=[spread_by])
 
 
+def _per_table(rows: DataFrame, total: Column, name: str) -> DataFrame:
+    return rows.groupBy(*TABLE).agg(total.alias(name))
+
+
+def _faults(rows: DataFrame, what: str, name: str) -> DataFrame:
+    error = F.concat(F.count("*"), F.lit(f" {what}, starting in "), F.min(name))
+    return rows.groupBy(*DATABASE).agg(error.alias("error"))
+
+
 class TableExportStore(ExportStore):
     """An export store from which single tables come back with their own columns and types."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.tables = Table(spark, f"{folder}/tables", _LISTING, partition_by="run")
+        self.misfits = Table(spark, f"{folder}/misfits", _MISFITS, partition_by="run", sort_by=ROW)
         self.routines = Table(spark, f"{folder}/routines", _ROUTINES, partition_by="run")
 
     def export_tables(self, source: DatabaseSource, run: int) -> DataFrame:
-        """Write and publish a run with its schemas and routines; return each database's outcome."""
+        """Write and publish a run with its schemas and routines; return each database's outcome.
+
+        A row that is no JSON object fails its database too, as does an unreadable Windows routine.
+        """
         name, of_run = str(run), F.lit(run)
         databases = user_databases(classify_databases(source.catalog, source.servers))
-        outcomes = self.write_run(databases, source.rows, run)
-        good = outcomes.where("ok")
-        self.tables.write_once(name, self._describe(source, good, name).withColumn("run", of_run))
+        databases = materialize(databases, "user-databases")
+        known = source.routines or no_rows(databases.sparkSession, SCHEMAS["db_routines"])
+        routines = _within(known, databases.where("platform = 'windows'"), "name").distinct()
+
+        def faults(written: DataFrame) -> DataFrame:
+            malformed = _faults(written.where("names IS NULL"), "malformed row(s)", "table_name")
+            unreadable = routines.where("definition IS NULL")
+            return malformed.union(_faults(unreadable, "unreadable routine(s)", "name"))
+
+        outcomes = self.write_run(databases, source.rows, run, faults)
+        if not self.tables.has(name):
+            listing = self._describe(source, outcomes, run)
+            self.tables.write_once(name, listing.withColumn("run", of_run))
         if source.routines is not None:
-            on_windows = good.join(databases.where("platform = 'windows'"), DATABASE, "left_semi")
-            routines = _within(source.routines, on_windows, "name").distinct()
-            self.routines.write_once(name, routines.withColumn("run", of_run))
+            exported = _within(routines, outcomes.where("ok"), "name")
+            self.routines.write_once(name, exported.withColumn("run", of_run))
         self.publish(run)
         return outcomes
 
-    def _describe(self, source: DatabaseSource, good: DataFrame, run: str) -> DataFrame:
-        rows = self.rows.read([run])
+    def _describe(self, source: DatabaseSource, outcomes: DataFrame, run: int) -> DataFrame:
+        """Set the run's misfits aside, and list its tables with counts of what was written."""
+        rows = self.rows.read([str(run)])
+        n_rows = _per_table(rows, F.count("*"), "n_rows")
         if source.schemas is not None:
-            counts = rows.groupBy(*TABLE).agg(F.count("*").alias("n_rows"))
-            return _within(source.schemas, good, "table_name").join(counts, TABLE, "left")
-        if source.columns is None:
-            return describe_tables(rows, no_rows(rows.sparkSession, SCHEMAS["db_columns"]))
-        return describe_tables(rows, _within(source.columns, good, "table_name"))
+            fetched = _within(source.schemas, outcomes.where("ok"), "table_name")
+            return fetched.withColumn("declared", F.col("schema")).join(n_rows, TABLE, "left")
+
+        shapes = materialize(schemas.value_shapes(rows), "value-shapes")
+        declared = source.columns or schemas.inferred_columns(shapes)
+        judged = schemas.judge_shapes(_within(shapes, outcomes.where("ok"), "table_name"), declared)
+        judged = materialize(judged, "judged-shapes")
+        set_aside = schemas.misfits(rows, judged)
+        self.misfits.write_once(str(run), set_aside.withColumn("run", F.lit(run)))
+        named = source.rows.select(*TABLE).union(declared.select(*TABLE)).distinct()
+        return totals_for(
+            _within(named, outcomes, "table_name"),
+            schemas.declarations(declared),
+            n_rows,
+            _per_table(judged.where("fits"), F.sum("count"), "n_values"),
+            _per_table(self.misfits.read([str(run)]), F.count("*"), "n_misfits"),
+        )
 
     def contents(self, run: int) -> DataFrame:
-        """One row per table of a run, with its schema and its database's exported routines.
+        """One row per table of a run: its columns, what was exported of it, and any `error`.
 
-        A database that failed or has no tables gets one row without a table name. The counts of
-        routines are null if the source knew nothing of them.
+        A database without tables gets one row without a table name, and the counts of a failed one
+        are 0. The number of a database's routines is null if the source knew nothing of them.
         """
-        routines = self.routines.read([str(run)]).groupBy(*DATABASE).agg(
-            F.count("definition").alias("n_routines"),
-            F.count_if(F.col("definition").isNull()).alias("n_unreadable_routines"),
-        )
-        counts = ["n_rows", "n_unfit_values", *routines.columns[len(DATABASE) :]]
-        outcomes = self.outcomes.read([str(run)]).select(*DATABASE, "ok", "error")
-        per_database = outcomes.join(routines, DATABASE, "left")
-        listed = self.tables.read([str(run)])
+        name = [str(run)]
+        routines = self.routines.read(name).groupBy(*DATABASE).agg(F.count("*").alias("n_routines"))
+        outcomes = self.outcomes.read(name).select(*DATABASE, "ok", "error")
+        per_database, listed = outcomes.join(routines, DATABASE, "left"), self.tables.read(name)
         tableless = per_database.join(listed.select(*DATABASE).distinct(), DATABASE, "left_anti")
+        counts = _COUNTS + ["n_routines"] * self.routines.has(str(run))
         return (
             lookup_join(listed, per_database, DATABASE, spread_by=["table_name"])
             .unionByName(tableless, allowMissingColumns=True)
-            .fillna(0, counts if self.routines.has(str(run)) else counts[:2])
-            .select(*TABLE, "schema", *counts, "ok", "error")
+            .withColumns({n: F.coalesce(F.when(F.col("ok"), F.col(n)), F.lit(0)) for n in counts})
+            .fillna({"declared": ""})
+            .select(*TABLE, "ok", "declared", *_COUNTS, "n_routines", "error")
         )
 
     def restore_table(self, server: str, db_name: str, table_name: str) -> DataFrame:
-        """One table of a published export under its own schema; as payloads if it has none."""
-        run = [str(self.published_run(server, db_name))]
-        is_wanted = (
-            (F.col("server") == server)
-            & (F.col("db_name") == db_name)
-            & (F.col("table_name") == table_name)
-        )
-        table = self.tables.read(run).where(is_wanted).first()
+        """One table of a published export under its own columns; as payloads if it has none."""
+        run, is_wanted = self.published_run(server, db_name), is_named(server, db_name, table_name)
+        table = self.tables.read([str(run)]).where(is_wanted).first()
+        rows = self.rows.read([str(run)]).where(is_wanted)
         if table is None:
             raise LookupError(f"The export of {db_name!r} on {server!r} has no {table_name!r}")
-        payloads = self.rows.read(run).where(is_wanted).select("payload")
-        if table.schema is None:
-            return payloads
         if table.columns:
-            return typed_rows(payloads, table.columns)
+            return schemas.typed_rows(rows, table.columns)
+        if table.schema is None:
+            return unshred(rows).select("row_id", "written_at", "payload")
         parsed = F.from_json("payload", table.schema, JSON_OPTIONS)
-        return payloads.select(parsed.alias("row")).select("row.*")
+        return unshred(rows).select(parsed.alias("row")).select("row.*")
+
+    def restore_misfits(self, server: str, db_name: str) -> DataFrame:
+        """The values of a published export that its restored tables show as null."""
+        stored = self.misfits.read([str(self.published_run(server, db_name))])
+        return stored.where(is_named(server, db_name)).drop(*DATABASE, "run")

@@ -60,12 +60,12 @@ def export_restore_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every exported table with its declared columns, and the routines of those on Windows.
+    """Every table with its declared columns, its exported rows, values and misfits, and routines.
 
     `fleetwarden.sources.jdbc.fetch_databases` feeds the same export straight from live servers.
     """
     source, folder = DatabaseSource.of(Fleet(spark, data_dir)), scratch_folder(spark, "backup")
-    return run_table_backup(source, folder, run=1).exports.contents(run=1)
+    return run_table_backup(source, folder, run=1).exports.contents(run=1).drop("error")
 
 
 def orphan_dumps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ class DatabaseSource:
     """All that an export needs.
 
     Tables are described by the Spark `schemas` that their rows were written from, or by declared
-    `columns`; what neither covers is inferred from the rows.
+    `columns`; without either, columns are inferred from the rows.
     """
 
     servers: DataFrame

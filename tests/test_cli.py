@@ -48,6 +48,8 @@ def run(spark, tmp_path, capsys):
         ("retention {io} --as-of 2026-04-20", 0, "outcome NOTHING_EXPIRED: 1"),
         ("stream health {io}", 0, ""),
         ("stream alerts {io} --files-per-batch 1", 0, ""),
+        ("stream alerts {io}", 0, ""),
+        ("coverage {io}", 1, "complete False: 1"),
         ("ingest {io}", 0, ""),
         ("backup {io} --typed", 0, "status OK: 1"),
         ("issues --output {tmp}/out", 0, ""),
