@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetwarden.functions import ColumnOrName
 from fleetwarden.functions.text import first_match
-from fleetwarden.functions.times import DAY, instant, micros, whole_units_between
+from fleetwarden.functions.times import DAY, instant, micros, time_slice, whole_units_between
 from fleetwarden.operators.keyed import totals_for
 
 VHOSTS_ROOT = "/var/www/vhosts"
@@ -145,6 +145,45 @@ def retention_what_if(
     )
 
 
+def stalled_site_backups(files: DataFrame, retention: Retention) -> DataFrame:
+    """Judge each vhost with a backup folder by the rhythm of its own backups.
+
+    A backup is a file that is not empty and not from the future. `usual_days` is the lower median
+    of the gaps between the UTC dates that have one, given three such dates. Backups have STALLED if
+    the last date is more than twice that ago. A vhost's dates are bounded by the calendar.
+    """
+    now, mtime = instant(retention.as_of), F.col("mtime")
+    is_backup = _is_backup_file(retention.root) & (F.col("size_bytes") > 0) & (mtime <= now)
+    made_at = F.when(is_backup, mtime)
+    vhosts = (
+        files.where(in_backup_folder(retention.root))
+        .groupBy("server", vhost_of("path", retention.root).alias("vhost"))
+        .agg(
+            F.sort_array(F.collect_set(time_slice(made_at, DAY))).alias("days"),
+            F.max(made_at).alias("last_backup"),
+        )
+    )
+    n_days, last, usual = F.size("days"), F.col("last_backup"), F.col("usual_days")
+    gaps = F.transform(F.slice("days", 2, n_days), lambda day, index: day - F.get("days", index))
+    median = F.when(n_days >= 3, F.get(F.sort_array(gaps), F.shiftright(n_days, 1) - 1))
+    state = (
+        F.when(last.isNull(), "NONE")
+        .when(usual.isNull(), "UNKNOWN")
+        .when(time_slice(now, DAY) - time_slice(last, DAY) > 2 * usual, "STALLED")
+        .otherwise("RUNNING")
+    )
+    expires_at = F.timestamp_micros(F.unix_micros(last) + (retention.days + 1) * micros(DAY))
+    return vhosts.withColumn("usual_days", median).select(
+        "server",
+        "vhost",
+        n_days.cast("long").alias("n_days"),
+        usual,
+        last,
+        expires_at.alias("expires_at"),
+        state.alias("state"),
+    )
+
+
 def backup_growth_forecast(
     files: DataFrame, as_of: datetime, days_ahead: int = 90, root: str = VHOSTS_ROOT
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from fleetwarden.operators.audit import (
     header_checks,
     page_checks,
     profiles,
+    refetch,
     requests,
     responses,
     scripts,
@@ -66,6 +67,11 @@ def audit_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.audit_plan(*_inputs(spark, data_dir))
 
 
+def audit_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to fetch again, with the header results that were judged without a response."""
+    return refetch.refetch_plan(*_inputs(spark, data_dir))
+
+
 def header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status and header line of every capture, with its position and redirect hop."""
     return responses.header_rows(Fleet(spark, data_dir)["http_captures"])

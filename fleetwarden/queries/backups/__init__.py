@@ -122,6 +122,13 @@ def retention_what_if(
     return retention.retention_what_if(Fleet(spark, data_dir)["file_entries"], Retention(as_of))
 
 
+def stalled_site_backups(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Whether each vhost's backups still come at their own pace, and when the last one expires."""
+    return retention.stalled_site_backups(Fleet(spark, data_dir)["file_entries"], Retention(as_of))
+
+
 def backup_growth_forecast(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:

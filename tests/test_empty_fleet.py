@@ -24,6 +24,11 @@ from tests.support import write_fleet
         "live_database_export",
         "issue_register",
         "infection_timeline",
+        "signature_matches",
+        "stray_secrets",
+        "read_coverage",
+        "audit_refetch_plan",
+        "alert_outbox_stream",
     ],
 )
 def test_no_input_gives_no_rows(spark, tmp_path, name):
