@@ -2,7 +2,8 @@
 
 A host's wrapper says which places of its template hold constant text, which hold links and which
 hold prose. The article is the part of the template with most of the prose. Since that is judged
-over all pages of the host, a one-line article is found as surely as a long one.
+over all pages of the host, a one-line article is found as surely as a long one. A class or id that
+merely hints at furniture is overruled where the wrapper shows prose that varies from page to page.
 """
 
 import zlib
@@ -19,14 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import Columns, map_batches, rows_of, small_batches, with_text_last
-from fleetwarden.llm.markup import Block, parse
+from fleetwarden.llm.markup import FURNITURE, HINT, LAYOUT, MARKS, Block, parse
 from fleetwarden.llm.urls import host_of
 from fleetwarden.llm.wrappers import TEXT, Wrapper, align, generalize, loads, wrapper_of
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
 from fleetwarden.sources.scratch import materialize
 
 # The elements that make up running text, in which the search for the article goes no deeper.
-_PROSE_TAGS = frozenset([TEXT, *"blockquote dl h1 h2 h3 h4 h5 h6 ol p pre ul".split()])
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = frozenset("blockquote dl ol p pre ul".split())
+_PROSE_TAGS = _HEADINGS | _PARAGRAPHS | {TEXT}
 # Text counts as part of the template once it was the same on this many pages.
 _TEMPLATE_PAGES = 2
 # Such text still weighs a little, for all pages of a host may be copies of one. Text in repeated
@@ -110,8 +113,24 @@ class _Content(NamedTuple):
     articles: int = 0
 
 
+class _Evidence(NamedTuple):
+    """What lies within a part and may overrule its name. Texts are those that vary, less links."""
+
+    text: float = 0
+    headings: float = 0
+    # The text of paragraphs: outside repeated boxes, and outside the named parts of the layout.
+    prose: float = 0
+    free_prose: float = 0
+    mains: int = 0
+    n_paragraphs: int = 0
+
+
 def _tag(part: Wrapper) -> str:
-    return part.label.lstrip("!").partition(".")[0]
+    return part.label.lstrip(MARKS).partition(".")[0]
+
+
+def _is_record(part: Wrapper) -> bool:
+    return part.repeated and _tag(part) not in _PROSE_TAGS
 
 
 def _slot_content(slot: Wrapper) -> _Content:
@@ -126,38 +145,72 @@ class _Extractor:
     def __init__(self, wrapper: Wrapper):
         self.wrapper = wrapper
         self.contents: WeakKeyDictionary[Wrapper, _Content] = WeakKeyDictionary()
+        self.evidence: WeakKeyDictionary[Wrapper, _Evidence] = WeakKeyDictionary()
+        self._content(wrapper)
 
     def _content(self, part: Wrapper) -> _Content:
         if part not in self.contents:
-            self.contents[part] = _slot_content(part) if part.label == TEXT else self._add_up(part)
+            inside_out = [*part.walk()][::-1]
+            for inner in inside_out:
+                self.evidence[inner] = self._gather(inner)
+            for inner in inside_out:
+                self.contents[inner] = self._add_up(inner)
         return self.contents[part]
 
+    def _gather(self, part: Wrapper) -> _Evidence:
+        if part.label == TEXT:
+            return _Evidence(max(_slot_content(part).varying_chars - part.link_chars, 0))
+        inner = []
+        for child in part.children:
+            found = self.evidence[child]
+            if child.label[0] == FURNITURE and _tag(child) != "form":
+                found = _Evidence(mains=found.mains, n_paragraphs=found.n_paragraphs)
+            elif _is_record(child):
+                found = found._replace(prose=0)
+            inner.append(found._replace(free_prose=0) if child.label[0] == LAYOUT else found)
+        total, tag = _Evidence(*map(sum, zip(*inner))), _tag(part)
+        if tag in _HEADINGS:
+            return _Evidence(headings=total.text + total.headings)
+        if tag in _PARAGRAPHS:
+            total = total._replace(prose=total.text, free_prose=total.text)
+        return total._replace(
+            mains=total.mains + (tag == "main"), n_paragraphs=total.n_paragraphs + (tag == "p")
+        )
+
     def _add_up(self, part: Wrapper) -> _Content:
-        inner = (self._content(child) for child in part.children if not self._is_furniture(child))
+        if part.label == TEXT:
+            return _slot_content(part)
+        inner = (self.contents[child] for child in part.children if not self._is_furniture(child))
         total, tag = _Content(*map(sum, zip(*inner))), _tag(part)
-        is_record = part.repeated and tag not in _PROSE_TAGS
         return total._replace(
-            weight=total.weight * (_RECORD_WEIGHT if is_record else 1),
+            weight=total.weight * (_RECORD_WEIGHT if _is_record(part) else 1),
             titles=total.titles + (tag == "h1" and total.varying_chars > 0),
             articles=total.articles + (tag in ("article", "main") and not part.repeated),
         )
 
     def _is_furniture(self, part: Wrapper) -> bool:
-        """Whether a part is marked as furniture, and is not a frame around the article."""
-        if not part.label.startswith("!"):
+        """Whether a part is marked, and what its pages have in it does not overrule the mark."""
+        mark, tag = part.label[0], _tag(part)
+        if mark not in MARKS:
             return False
-        if _tag(part) not in ("article", "div", "form", "main", "section"):
-            return True
-        tags = {_tag(inner) for inner in part.walk()}
-        is_titled = "p" in tags and "head" not in part.label.lower() and self._content(part).titles
-        return not (is_titled or "main" in tags)
+        titles = self._content(part).titles
+        own, page = self.evidence[part], self.evidence[self.wrapper]
+        if tag in ("article", "div", "form", "main", "section"):
+            is_titled = titles and own.n_paragraphs and "head" not in part.label.lower()
+            if is_titled or own.mains:
+                return False
+        if mark == HINT:
+            is_main = 2 * own.text > page.text and not page.free_prose
+            return not (is_main or own.prose or own.headings and not own.text)
+        # The layout's names are overruled only where the page has no prose anywhere else.
+        return not (mark == LAYOUT and 2 * own.prose > page.text and not page.free_prose)
 
     def _weight(self, part: Wrapper) -> float:
         return self._content(part).weight / part.pages
 
     def _children(self, own: Wrapper, known: Wrapper) -> list[tuple[Wrapper, Wrapper]]:
         """A page's parts with the host's. One that the wrapper lacks stands for itself."""
-        matches = align(known, own)
+        matches = align(known, own, by_tags=True)
         return [(child, matches.get(child, child)) for child in own.children]
 
     def _narrower(self, own: Wrapper, known: Wrapper) -> tuple[Wrapper, Wrapper] | None:
@@ -182,25 +235,29 @@ class _Extractor:
         return boxes[0] if weights[boxes[0]] >= 0.6 * total and not boxes[0][1].repeated else None
 
     def _article_blocks(self, own: Wrapper, known: Wrapper, varies: bool) -> Iterator[Block]:
-        yield from own.blocks
-        for child, counterpart in self._children(own, known):
-            content = self._content(counterpart)
-            is_box = _tag(child) in ("div", "section") or "." in child.label
-            is_notice = varies and counterpart.pages > _TEMPLATE_PAGES and not content.varying_chars
-            is_links = content.link_chars > 0.8 * content.chars and not content.titles
-            if not self._is_furniture(counterpart) and not (is_box and (is_notice or is_links)):
-                yield from self._article_blocks(child, counterpart, varies)
-            elif content.titles:
-                yield from self._titles(child, counterpart)
+        kept = [(own, known)]
+        for pair in kept:
+            yield from pair[0].blocks
+            for child, counterpart in self._children(*pair):
+                content = self._content(counterpart)
+                is_box = _tag(child) in ("div", "section") or "." in child.label
+                is_constant = counterpart.pages > _TEMPLATE_PAGES and not content.varying_chars
+                is_links = content.link_chars > 0.8 * content.chars and not content.titles
+                is_aside = is_box and (varies and is_constant or is_links)
+                if not (is_aside or self._is_furniture(counterpart)):
+                    kept.append((child, counterpart))
+                elif content.titles:
+                    yield from self._titles(child, counterpart)
 
     def _titles(self, own: Wrapper, known: Wrapper) -> Iterator[Block]:
         """The page's own headline, which may lie in a header or beside the article."""
-        if _tag(own) == "h1":
-            yield from (block for part in own.walk() for block in part.blocks)
-        elif not own.label.startswith("!") or "head" in own.label.lower():
-            for child, counterpart in self._children(own, known):
-                if self._content(counterpart).titles:
-                    yield from self._titles(child, counterpart)
+        titled = [(own, known)]
+        for part, counterpart in titled:
+            if _tag(part) == "h1":
+                yield from (block for inner in part.walk() for block in inner.blocks)
+            elif part.label[0] not in (FURNITURE, LAYOUT) or "head" in part.label.lower():
+                pairs = self._children(part, counterpart)
+                titled += [pair for pair in pairs if self._content(pair[1]).titles]
 
     def main_text(self, html: str) -> str:
         """The blocks of the page's article, in order, one per line."""

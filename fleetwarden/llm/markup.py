@@ -25,18 +25,29 @@ _ENDED_BY = {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
-# Tags, and words in a class, id or role, by which a page marks what surrounds its article.
+# Tags by which a page marks what surrounds its article.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer header masthead menu
-    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+# Words in a class, id or role: for what others wrote, for parts of a layout, and for any box.
+_FOREIGN_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement adverts comment comments consent cookie cookies
+    newsletter promo replies reply sponsor sponsored subscribe""".split()
 )
+_LAYOUT_WORDS = frozenset(
+    """alert banner breadcrumb breadcrumbs complementary contentinfo dialog footer header masthead
+    menu modal nav navbar navigation notice pagination popup related share sharing sidebar social
+    toolbar widget""".split()
+)
+_NEUTRAL_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons container content entry form
+    global icons inline inner item items js left link links list main media outer page panel post
+    posts primary reader right secondary section site slot text thread title top unit user wrap
+    wrapper""".split()
+)
+# How a label begins if its element is furniture, is named as part of the layout, or has only a hint
+# of either in a longer name, as `market-share` has.
+FURNITURE, LAYOUT, HINT = MARKS = "!~?"
 # A class that starts like this describes the element's content or layout, as `has-sidebar` does.
 _DESCRIPTIVE = ("category-", "has-", "no-", "tag-", "with-")
-# As in browsers, elements nested deeper than this add their text to the deepest one.
-_MAX_DEPTH = 100
 
 _TOKEN = re.compile(
     rf"""<(?:!--(?:-?>|.*?(?:-->|\Z))
@@ -62,31 +73,38 @@ class Block(NamedTuple):
 
 @dataclass(slots=True)
 class Element:
-    """A block element. Its label is its tag and first class or id, after `!` if it is furniture."""
+    """A block element. Its label is its tag and first class or id, after one of the MARKS."""
 
     tag: str
     label: str
     children: list["Element | Block"] = field(default_factory=list)
 
 
+def _mark_of(name: str) -> str:
+    words = {word.lower() for word in _NAME_WORD.findall(name)} - _NEUTRAL_WORDS
+    listed = (words & _FOREIGN_WORDS) | (words & _LAYOUT_WORDS)
+    if not listed or name.startswith(_DESCRIPTIVE):
+        return ""
+    return HINT if listed != words else FURNITURE if words & _FOREIGN_WORDS else LAYOUT
+
+
 def label_of(tag: str, attributes: str) -> str:
     """The label of an element. Serial numbers are left out, for they differ from page to page."""
-    is_furniture, names = tag in _FURNITURE_TAGS, []
+    mark, names = FURNITURE * (tag in _FURNITURE_TAGS), []
     if attributes and _MARKING_ATTRIBUTE.search(attributes):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         values["id"] = values.get("id", "").rstrip(string.digits)
         names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
         names = _SERIAL_NUMBER.sub("", names).split()
-        marks = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE))
-        is_furniture = (
-            is_furniture
-            or any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(marks))
-            or "hidden" in values
+        is_hidden = (
+            "hidden" in values
             or values.get("aria-hidden") == "true"
             or bool(_HIDING_STYLE.search(values.get("style", "")))
         )
+        marks = mark + FURNITURE * is_hidden + "".join(map(_mark_of, names))
+        mark = min(marks, key=MARKS.index, default="")
         tag = values["role"] if values.get("role") in ("main", "article") else tag
-    return "!" * is_furniture + ".".join([tag, *names[:1]])
+    return mark + ".".join([tag, *names[:1]])
 
 
 class _Reader:
@@ -94,7 +112,7 @@ class _Reader:
 
     def __init__(self):
         self.open = [Element("", "body")]
-        self.too_deep = Counter()
+        self.n_open = Counter()
         self.parts: list[str] = []
         self.n_blocks = self.link_chars = 0
         self.in_link = False
@@ -113,7 +131,7 @@ class _Reader:
             if tag == self.muted[-1]:
                 self.muted = self.muted[:-1] if closes else [*self.muted, tag]
         elif not closes and tag in ("a", "button", "ins", "label", "small", "span"):
-            if self.open[-1].tag != "pre" and label_of(tag, attributes).startswith("!"):
+            if self.open[-1].tag != "pre" and label_of(tag, attributes)[0] in (FURNITURE, LAYOUT):
                 self.muted = [tag]
 
     def block_tag(self, tag: str, closes: bool, attributes: str) -> None:
@@ -125,24 +143,17 @@ class _Reader:
             self._close(tag)
             return
         while self.open[-1].tag in _ENDED_BY.get(tag, ("p",)):
-            self.open.pop()
-        if len(self.open) > _MAX_DEPTH:
-            self.too_deep[tag] += 1
-            return
+            self.n_open[self.open.pop().tag] -= 1
         element = Element(tag, label_of(tag, attributes))
         self.open[-1].children.append(element)
         self.open.append(element)
+        self.n_open[tag] += 1
 
     def _close(self, tag: str) -> None:
         self.in_link = False
-        if self.too_deep.get(tag):
-            self.too_deep[tag] -= 1
-            return
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                self.too_deep.clear()
-                return
+        n_open = self.n_open[tag]
+        while 0 < n_open == self.n_open[tag]:
+            self.n_open[self.open.pop().tag] -= 1
 
     def end_block(self) -> None:
         if self.parts:

@@ -4,6 +4,8 @@ The approach is that of Crescenzi, Mecca and Merialdo (2001). One page is the fi
 each further page is aligned with it. Where texts differ, a constant becomes a slot. Where tags
 differ, a part becomes optional or repeated. The result of an alignment is again a wrapper, so
 wrappers learned from different pages of a host can be aligned with each other in the same way.
+
+Nothing here is recursive, so elements may be nested to any depth.
 """
 
 import json
@@ -22,6 +24,9 @@ TEXT = "#text"
 # are told apart by position, unless they are more than _MAX_POSITIONS or pages differ in how many.
 _LAYOUT_LABELS = frozenset("center div table td tr".split())
 _MAX_POSITIONS = 6
+# A name that fewer than one in this many of its parent's pages have is the page's own and not the
+# template's. Neighbours with such names are aligned by their tags, under the name `*`.
+_RARE_NAME = 128
 
 
 @dataclass(slots=True, weakref_slot=True, eq=False)
@@ -44,7 +49,7 @@ class Wrapper:
     blocks: list[Block] = field(default_factory=list)
 
     def walk(self) -> Iterator["Wrapper"]:
-        """This part and all parts within it."""
+        """This part and all parts within it, each before its children."""
         waiting = [self]
         while waiting:
             yield (part := waiting.pop())
@@ -52,48 +57,58 @@ class Wrapper:
 
     def shape(self) -> str:
         """The structure, without what was seen in it."""
-        inner = " ".join(child.shape() for child in self.children)
-        return f"{self.label}{'+' * self.repeated}{'?' * self.optional}({inner})"
+        return " ".join(
+            f"{part.label}{'+' * part.repeated}{'?' * part.optional}/{len(part.children)}"
+            for part in self.walk()
+        )
 
     def expression(self) -> str:
         """The wrapper in the usual notation, with `(...)?` and `(...)+`."""
-        if self.label == TEXT:
-            return "#slot" if self.constant is None else "#constant"
-        parts = []
-        for repeated, (*group,) in groupby(self.children, attrgetter("repeated")):
-            in_any_order = repeated and len(group) > 1
-            forms = ("({})?" if in_any_order or part.optional else "{}" for part in group)
-            body = "".join(form.format(part.expression()) for form, part in zip(forms, group))
-            parts.append(f"({body})+" if repeated else body)
-        return f"<{self.label}>{''.join(parts)}</>"
+        written = {}
+        for outer in reversed([*self.walk()]):
+            parts = []
+            for repeated, (*group,) in groupby(outer.children, attrgetter("repeated")):
+                in_any_order = repeated and len(group) > 1
+                forms = ("({})?" if in_any_order or part.optional else "{}" for part in group)
+                body = "".join(form.format(written.pop(part)) for form, part in zip(forms, group))
+                parts.append(f"({body})+" if repeated else body)
+            place = "#slot" if outer.constant is None else "#constant"
+            written[outer] = place if outer.label == TEXT else f"<{outer.label}>{''.join(parts)}</>"
+        return written[self]
 
     def dumps(self) -> str:
-        """The wrapper as JSON."""
-        stored = "label children repeated optional pages chars link_chars constant".split()
-        return json.dumps(self, default=attrgetter(*stored))
+        """The wrapper as JSON: a list of its parts, each with its number of children."""
+        seen = attrgetter(*"repeated optional pages chars link_chars constant".split())
+        return json.dumps([(part.label, len(part.children), *seen(part)) for part in self.walk()])
 
 
 def loads(stored: str) -> Wrapper:
     """The wrapper that `dumps` wrote."""
-
-    def restore(label: str, children: list, *seen) -> Wrapper:
-        return Wrapper(label, [restore(*child) for child in children], *seen)
-
-    return restore(*json.loads(stored))
+    done = []
+    for label, n_children, *seen in reversed(json.loads(stored)):
+        first = len(done) - n_children
+        done[first:] = [Wrapper(label, done[first:], *seen)]
+    return done[0]
 
 
-def wrapper_of(element: Element | Block) -> Wrapper:
+def wrapper_of(page: Element) -> Wrapper:
     """The wrapper of a single page, in which siblings of one kind are already a repeated group."""
-    if isinstance(element, Block):
-        _, text, link_chars = element
-        checksum = zlib.crc32(text.encode(errors="replace"))
-        return Wrapper(TEXT, [], False, False, 1, len(text), link_chars, checksum, [element])
-    wrapper = Wrapper(element.label, [wrapper_of(child) for child in element.children])
-    if len(wrapper.children) > 1:
-        for label, alike in _by_label(wrapper).items():
-            if len(alike) > (_MAX_POSITIONS if label in _LAYOUT_LABELS else 1):
-                _fold(wrapper, alike)
-    return wrapper
+    parents = [(page, Wrapper(page.label, []))]
+    for element, parent in parents:
+        for child in element.children:
+            if isinstance(child, Block):
+                _, text, link_chars = child
+                seen = len(text), link_chars, zlib.crc32(text.encode(errors="replace"))
+                parent.children.append(Wrapper(TEXT, [], False, False, 1, *seen, [child]))
+            else:
+                parent.children.append(Wrapper(child.label, []))
+                parents.append((child, parent.children[-1]))
+    for _, parent in reversed(parents):
+        if len(parent.children) > 1:
+            for label, alike in _by_label(parent).items():
+                if len(alike) > (_MAX_POSITIONS if label in _LAYOUT_LABELS else 1):
+                    _fold(parent, alike)
+    return parents[0][1]
 
 
 def _by_label(wrapper: Wrapper) -> dict[str, list[Wrapper]]:
@@ -122,6 +137,28 @@ def _outline(wrapper: Wrapper) -> set[str]:
     return {child.label for child in wrapper.children}
 
 
+def _nameless(part: Wrapper) -> str:
+    """The label that a part shares with all others of the same tags, whatever their names."""
+    tag, _, name = part.label.partition(".")
+    inner = {child.label.partition(".")[0] for child in part.children}
+    return part.label if name.startswith("* ") else f"{tag}.* {' '.join(sorted(inner))}"
+
+
+def _fold_rare_names(parent: Wrapper) -> None:
+    """Keep a wrapper from growing with pages that each bring names of their own."""
+    folded, children = {}, []
+    for child in parent.children:
+        is_rare = "." in child.label and child.pages * _RARE_NAME < parent.pages
+        if is_rare or ".* " in child.label:
+            child.label = _nameless(child)
+            if (first := folded.setdefault(child.label, child)) is not child:
+                generalize(first, child)
+                first.repeated |= child.repeated or first.pages > parent.pages
+                continue
+        children.append(child)
+    parent.children = children
+
+
 def _traits(wrapper: Wrapper) -> set:
     return {trait for part in wrapper.walk() for trait in (part.label, part.constant)} - {None}
 
@@ -139,13 +176,18 @@ def _pair_in_order(few: list[Wrapper], many: list[Wrapper]) -> list[tuple[Wrappe
     return list(zip(few, max(combinations(many, len(few)), key=likeness)))
 
 
-def align(wrapper: Wrapper, sample: Wrapper) -> dict[Wrapper, Wrapper]:
-    """For each child of the sample that has one, its counterpart among the wrapper's children."""
+def align(wrapper: Wrapper, sample: Wrapper, by_tags: bool = False) -> dict[Wrapper, Wrapper]:
+    """For each child of the sample that has one, its counterpart among the wrapper's children.
+
+    With `by_tags`, a name that the wrapper lacks is matched with the part for rare names.
+    """
     if _same_children(wrapper, sample):
         return dict(zip(sample.children, wrapper.children))
     known, matches = _by_label(wrapper), {}
     for label, found in _by_label(sample).items():
         own = known[label]
+        if not own and by_tags:
+            own = [part for part in known[_nameless(found[0])] if not part.repeated]
         if len(own) == 1 and own[0].repeated:
             matches.update(dict.fromkeys(found, own[0]))
         elif len(found) <= len(own):
@@ -195,17 +237,19 @@ def _resolve_mismatches(wrapper: Wrapper, sample: Wrapper) -> dict[Wrapper, Wrap
 
 def generalize(wrapper: Wrapper, sample: Wrapper, same_pages: bool = False) -> None:
     """Change the wrapper so that it also describes the sample, which is used up."""
-    wrapper.pages = max(wrapper.pages, sample.pages) if same_pages else wrapper.pages + sample.pages
-    wrapper.optional |= sample.optional
-    if wrapper.label == TEXT:
-        wrapper.chars += sample.chars
-        wrapper.link_chars += sample.link_chars
-        wrapper.constant = wrapper.constant if wrapper.constant == sample.constant else None
-        wrapper.blocks += sample.blocks if same_pages else []
-        return
-    if _same_children(wrapper, sample):
-        pairs = zip(sample.children, wrapper.children)
-    else:
-        pairs = _resolve_mismatches(wrapper, sample).items()
+    pairs, reshaped = [(sample, wrapper)], []
     for theirs, ours in pairs:
-        generalize(ours, theirs, same_pages)
+        ours.pages = max(ours.pages, theirs.pages) if same_pages else ours.pages + theirs.pages
+        ours.optional |= theirs.optional
+        if ours.label == TEXT:
+            ours.chars += theirs.chars
+            ours.link_chars += theirs.link_chars
+            ours.constant = ours.constant if ours.constant == theirs.constant else None
+            ours.blocks += theirs.blocks if same_pages else []
+        elif _same_children(ours, theirs):
+            pairs += zip(theirs.children, ours.children)
+        else:
+            pairs += _resolve_mismatches(ours, theirs).items()
+            reshaped.append(ours)
+    for parent in reversed(reshaped):
+        _fold_rare_names(parent)

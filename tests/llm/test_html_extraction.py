@@ -1,18 +1,23 @@
 """Reading markup, inferring wrappers, and getting made-up articles back out of their templates."""
 
 import re
-from html import escape
+from html import escape, unescape
 from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetwarden.llm.html_extraction import extract_main_text, infer_wrappers, wrapper_expression
+from fleetwarden.llm.html_extraction import (
+    _Extractor,
+    extract_main_text,
+    infer_wrappers,
+    wrapper_expression,
+)
 from fleetwarden.llm.markup import parse
 from fleetwarden.llm.queries import main_texts
 from fleetwarden.llm.tables import read_table
-from fleetwarden.llm.wrappers import generalize, wrapper_of
+from fleetwarden.llm.wrappers import generalize, loads, wrapper_of
 from tests.llm.support import pages, prose
 from tests.support import rows_of
 
@@ -57,11 +62,15 @@ def test_blocks(html, blocks):
     assert blocks_of(html) == blocks
 
 
-def inferred(*htmls):
+def learned(htmls):
     wrapper, *samples = (wrapper_of(parse(html)) for html in htmls)
     for sample in samples:
         generalize(wrapper, sample)
-    return wrapper.expression()
+    return loads(wrapper.dumps())
+
+
+def inferred(*htmls):
+    return learned(htmls).expression()
 
 
 def test_mismatches_become_slots_options_and_repeats():
@@ -136,6 +145,58 @@ def test_every_layout_of_a_host_with_thousands_of_parts_is_learned(spark):
     assert found == list(enumerate(expected))
 
 
+def assert_only_the_article_comes_back(layout, n_pages):
+    """In the layout, `{a}` to `{c}` are the article, `{x}` is other text and `{name}` a name."""
+    rng = Random(3)
+    frame = '<nav><a href="/">Home</a></nav>{}<div class="comments"><p>{{x}}</div><footer>{{x}}'
+    fills = [
+        {key: prose(rng, n) for key, n in {"a": 5, "b": 40, "c": 30, "x": 50}.items()}
+        | {"name": "".join(rng.choices("qxzjk", k=14))}
+        for _ in range(n_pages)
+    ]
+    htmls = [frame.format(layout).format(**fill) for fill in fills]
+    extractor = _Extractor(learned(htmls))
+    assert [*map(extractor.main_text, htmls)] == ["{a}\n{b}\n{c}".format(**fill) for fill in fills]
+    return extractor.wrapper
+
+
+@pytest.mark.parametrize("n_pages", [1, 8])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article><h1>{a}</h1><p>{b}<p id="market-share">{c}</article>',
+        '<article><h1>{a}</h1><p>{b}<section id="related-work"><p>{c}</section></article>',
+        '<article><h1>{a}</h1><h2 id="ad-hoc-networks">{b}</h2><p>{c}</article>',
+        '<article><h1>{a}</h1><p>{b}<p><span class="share-price">{c}</span></article>',
+        '<div><h1>{a}</h1><div class="elementor-widget-container"><p>{b}<p>{c}</div></div>',
+        '<div><h1>{a}</h1><div class="elementor-widget-container">{b}<br>{c}</div></div>',
+        '<div class="content-sidebar-wrap"><article><h2>{a}</h2><p>{b}<p>{c}</article>'
+        '<div class="sidebar"><p>{x}</div></div>',
+        '<div class="widget"><h3>{a}</h3><p>{b}<p>{c}</div><div class="sidebar"><p>{x}</div>',
+        '<article><h1>{a}</h1><p>{b}<div class="google-ad">{x}</div><p>{c}'
+        '<div class="related-posts"><p>{x}</div><div class="share"><p>{x} {x}</div></article>',
+        '<article><h1>{a}</h1><p>{b}<p>{c}<div id="acme-comments"><div class="c"><p>{x}</div>'
+        '<div class="c"><p>{x}</div></div></article>',
+    ],
+    ids=range(10),
+)
+def test_a_name_alone_drops_no_prose_of_the_article(layout, n_pages):
+    assert_only_the_article_comes_back(layout, n_pages)
+
+
+@pytest.mark.parametrize("depth", [5, 5000])
+def test_the_depth_of_a_page_does_not_matter(depth):
+    page = '<div id="menu">{x}</div><article><h1>{a}</h1><p>{b}<p>{c}</article><aside>{x}</aside>'
+    wrapper = assert_only_the_article_comes_back("<div>" * depth + page, 3)
+    assert wrapper.expression().count("<div>") == depth
+
+
+def test_names_of_single_pages_do_not_make_the_wrapper_grow():
+    layout = """<div class="{name}"><a href="/">{x}</a></div><article class="post-{name}">
+        <h1>{a}</h1><p id="a{name}">{b}<p id="b{name}">{c}<div>Thanks a lot</div></article>"""
+    assert len(assert_only_the_article_comes_back(layout, 2000).dumps()) < 2000
+
+
 def test_odd_rows_and_no_rows(spark):
     lines = [f"line {n} 😀" for n in range(20_000)]
     rows = [(1, None, None), (2, "no host", ""), (3, "x://a", "<nav>menu</nav><script>")]
@@ -151,5 +212,11 @@ def test_odd_rows_and_no_rows(spark):
 def test_the_query_returns_what_the_article_elements_hold(spark, sample_dir):
     crawled = rows_of(read_table(spark, sample_dir, "pages"), "page_id", "html")
     articles = ((n, re.search("(?s)<article>.*</article>", html)[0]) for n, html in crawled)
-    expected = [(n, "\n".join(blocks_of(article))) for n, article in articles]
+
+    def plain(article):
+        blocks = re.split(r"</?(?:article|br|h1|p)>", article)
+        texts = (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
+
+    expected = [(n, plain(article)) for n, article in articles]
     assert rows_of(main_texts(spark, sample_dir), "page_id", "text") == expected
