@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import Columns, cuts_by_size, expand_texts, map_batches, map_texts
 from fleetwarden.llm.lattice import Lattice, Pieces
-from fleetwarden.llm.words import group_sums, plain_words
+from fleetwarden.llm.words import group_sums, offsets_of, plain_words
 from fleetwarden.sources.scratch import materialize
 
 UNDETERMINED = "und"
-# The model goes to every task and has a column per language. More labels than this are a mistake.
-MAX_LANGUAGES = 1000
 
 # The share of each language's probability that is spread evenly, so that no piece is impossible.
 _SMOOTHING = 0.01
@@ -30,8 +28,10 @@ _SMOOTHING = 0.01
 _LATTICE_SIZE = 1 << 17
 # The bytes of text in one batch, times the languages. Splitting words costs as much as several.
 _BATCH_SIZE = 16 << 20
-# The steps of expectation maximisation that estimate a text's mixture of languages.
-_MIXTURE_STEPS = 4
+# A text's mixture of languages is estimated until no share moves by more than this in a step.
+_MIXTURE_TOLERANCE = 5e-5
+# A word of more bytes than this is scored in blocks, each after this many bytes of its context.
+_LONG_WORD, _CONTEXT = 2048, 128
 
 
 def _lattices(words: pa.Array, pieces: Pieces, limit: int) -> Iterator[tuple[slice, Lattice]]:
@@ -41,12 +41,18 @@ def _lattices(words: pa.Array, pieces: Pieces, limit: int) -> Iterator[tuple[sli
 
 def _mixtures(odds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Each language's share (rows) of each text, from its odds for every word of those texts."""
-    shares = np.ones((len(odds), len(counts)), odds.dtype)
-    for _ in range(_MIXTURE_STEPS):
-        belongs = odds * np.repeat(shares, counts, axis=1)
-        belongs /= belongs.sum(axis=0)
-        shares = np.stack([group_sums(row, counts) for row in belongs])
-    return np.minimum(shares / np.maximum(counts, 1), 1)
+    shares = np.full((len(odds), len(counts)), 1 / len(odds), odds.dtype)
+    texts, counts = np.flatnonzero(counts), counts[counts > 0]
+    while len(texts):
+        before = shares[:, texts]
+        mixed = np.einsum("lw,lw->w", odds, np.repeat(before, counts, axis=1))
+        gains = np.add.reduceat(odds / mixed, offsets_of(counts)[:-1], axis=1)
+        shares[:, texts] = before * gains / counts
+        moves = np.abs(shares[:, texts] - before).max(axis=0) > _MIXTURE_TOLERANCE
+        if not moves.all():
+            odds = odds.compress(np.repeat(moves, counts), axis=1)
+            texts, counts = texts[moves], counts[moves]
+    return np.minimum(shares, 1)
 
 
 @dataclass(frozen=True)
@@ -59,12 +65,38 @@ class LanguageModel:
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The log likelihood in each language (rows) of each word."""
+        is_long = pc.binary_length(words).to_numpy() > _LONG_WORD
         found = np.empty((len(self.languages), len(words)))
-        for part, lattice in _lattices(words, self.pieces, _LATTICE_SIZE // len(self.languages)):
+        found[:, ~is_long] = self._after(words.filter(~is_long), np.zeros(len(words), int))
+        for number in np.flatnonzero(is_long):
+            found[:, number] = self._of_long_word(words.cast(pa.large_binary())[number].as_py())
+        return found
+
+    def _after(self, words: pa.Array, first_cuts: np.ndarray) -> np.ndarray:
+        """What each word's log likelihood gains from the given cut on; from cut 0, all of it."""
+        found = np.empty((len(self.languages), len(words)))
+        limit = max(_LATTICE_SIZE // len(self.languages), 1)
+        for part, lattice in _lattices(words, self.pieces, limit):
             total = lattice.forward(self.log_p.take(lattice.piece, axis=0))
-            found[:, part] = total[lattice.last_cuts].T
+            starts = np.append(0, lattice.last_cuts[:-1] + 1) + first_cuts[part]
+            found[:, part] = (total[lattice.last_cuts] - total[starts]).T
         return found
 
+    def _of_long_word(self, word: bytes) -> np.ndarray:
+        """Score a word's blocks side by side, because the forward pass takes a step per byte.
+
+        That pass soon forgets where it began. The context before each block is doubled until the
+        sum no longer changes, which at worst ends with the word as one block.
+        """
+        context, before = _CONTEXT, np.inf
+        while True:
+            starts = np.arange(0, len(word), 4 * context)
+            blocks = [word[max(start - context, 0) : start + 4 * context] for start in starts]
+            total = self._after(pa.array(blocks), (starts > 0) * (context + 1)).sum(axis=1)
+            if len(blocks) == 1 or np.allclose(total, before, rtol=1e-11, atol=0):
+                return total
+            context, before = 2 * context + 1, total
+
     def predict(self, texts: pa.Array) -> Columns:
         """The likeliest language of each text's lower-cased letters, and its share of the words."""
         if not self.languages:
@@ -120,11 +152,12 @@ def fit_language_model(
     Of a language with more than `docs_per_language` documents, about that many whole ones are used,
     chosen by a hash. Training goes on until a step gains less than `tolerance` nats per piece in
     every language. Without any labelled text the model knows no language.
+
+    There may be any number of languages. The model goes to every task, at 8 bytes for each piece
+    and language.
     """
     labelled = docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"`lang` has over {MAX_LANGUAGES} values; it should hold language codes")
+    sizes = dict(labelled.groupBy("lang").count().collect())
     languages = tuple(sorted(sizes))
     even = np.full((pieces.size, len(languages)), -np.log(pieces.size))
     model = LanguageModel(pieces, languages, even)

@@ -52,6 +52,37 @@ def test_a_tie_goes_to_the_first_language():
     assert [column.to_pylist() for column in predicted] == [["aa"], [0.5]]
 
 
+def test_predictions_follow_from_all_segmentations_and_the_likeliest_mixture():
+    pieces, rng = Pieces.of(VOCABULARY), Random(2)
+    p = np.random.default_rng(2).dirichlet(np.full(pieces.size, 9), 2).T
+    texts = [["".join(rng.choices("abé", k=5)) for _ in range(30)] for _ in range(20)]
+    model, grid = LanguageModel(pieces, ("aa", "bb"), np.log(p)), np.linspace(0, 1, 2001)
+    predicted = model.predict(pa.array(map(" ".join, texts)))
+    for words, lang, score in zip(texts, *(column.to_pylist() for column in predicted)):
+        ways = [segmentations(f" {word}".encode()) for word in words]
+        chances = np.array([sum(p[way].prod(axis=0) for way in own) for own in ways])
+        best = np.log(chances).sum(axis=0).argmax()
+        mixed = np.outer(chances[:, best], grid) + np.outer(chances[:, 1 - best], 1 - grid)
+        assert lang == model.languages[best]
+        assert score == pytest.approx(grid[np.log(mixed).sum(axis=0).argmax()], abs=0.005)
+
+
+@pytest.mark.parametrize("word", ["".join(Random(3).choices("abé", k=9000)), "ab" * 4000], ids=len)
+def test_a_long_word_in_blocks_has_the_likelihood_of_the_whole(word):
+    pieces = Pieces.of(VOCABULARY)
+    log_p = np.log(np.random.default_rng(3).dirichlet(np.full(pieces.size, 0.3), 2).T)
+    lattice = Lattice(pa.array([word]), pieces)
+    found = LanguageModel(pieces, ("aa", "bb"), log_p).log_likelihoods(pa.array([word, "a"]))
+    assert found[:, 0] == pytest.approx(lattice.forward(log_p[lattice.piece])[-1], rel=1e-10)
+
+
+def test_a_dirty_label_column_with_very_many_values_is_learned(spark):
+    labelled = [(n, "xy", f"junk{n}") for n in range(1001)] + [(-1, "abab bb " * 50, "aa")]
+    model = fit_language_model(table(spark, LABELLED, labelled), Pieces.of(VOCABULARY))
+    found = identify_languages(documents(spark, [(1, "bb abab")]), model)
+    assert len(model.languages) == 1002 and rows_of(found, "lang_pred") == [("aa",)]
+
+
 @pytest.fixture(scope="module")
 def pieces():
     return Pieces.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY))
