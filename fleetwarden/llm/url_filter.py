@@ -8,6 +8,7 @@ import json
 import math
 import re
 import zlib
+from bisect import bisect_right
 from collections import ChainMap
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -41,7 +42,6 @@ UNWANTED_WORDS = frozenset(
 # others stay in a table, and go only to the URLs that spell them.
 LEAST_WORD_SHARE = 1e-6
 
-_LONGEST_WORD = 24
 # What a word outside the lexicon costs, in nats: once, and for each of its letters.
 _UNKNOWN_WORD, _UNKNOWN_LETTER = 10.0, 2.5
 _N_FEATURES = 1 << 20
@@ -53,11 +53,15 @@ class Lexicon:
     """A unigram model: the negative log probability of each word.
 
     The words that `costs` lacks are the rows of `rare`, with `word` and `cost`. Only `segment_urls`
-    looks those up.
+    looks those up. `lengths` has those of all words, rising; by default those in `costs`.
     """
 
     costs: dict[str, float]
     rare: DataFrame | None = None
+    lengths: Sequence[int] = ()
+
+    def __post_init__(self):
+        object.__setattr__(self, "lengths", self.lengths or sorted({*map(len, self.costs)} - {0}))
 
     def segment(self, name: str) -> list[str]:
         """The likeliest split into words. Of equally likely last words the longest wins."""
@@ -68,8 +72,8 @@ class Lexicon:
             unknown = cost + _UNKNOWN_LETTER, start
             known = (
                 (best[start][0] + self.costs[name[start:end]], start)
-                for start in range(max(end - _LONGEST_WORD, 0), end)
-                if name[start:end] in self.costs
+                for length in self.lengths[: bisect_right(self.lengths, end)]
+                if name[(start := end - length) : end] in self.costs
             )
             best.append(min([unknown, *known]))
         words, end = [], len(name)
@@ -104,7 +108,6 @@ def fit_lexicon(pages: DataFrame, known_words: Sequence[str] = ()) -> Lexicon:
     words = pages.select(
         F.explode(F.flatten(F.array_compact(F.array(spelled, named)))).alias("word")
     )
-    words = words.where(F.length("word") <= _LONGEST_WORD)
     counts = materialize(words.groupBy("word").count(), "url-words")
     total = counts.agg(F.sum("count")).first()[0] or 1
     is_frequent = F.col("count") >= total * LEAST_WORD_SHARE
@@ -118,10 +121,13 @@ def fit_lexicon(pages: DataFrame, known_words: Sequence[str] = ()) -> Lexicon:
     for word, share in zip(known_words, zipf / zipf.sum()):
         shares[word] = shares.get(word, 0) + share
     costs = {word: -math.log(share / 2) for word, share in shares.items()}
-    return Lexicon(costs, None if others.isEmpty() else materialize(rare, "rare-url-words"))
+    if others.isEmpty():
+        return Lexicon(costs)
+    lengths = {*others.select(F.collect_set(F.length("word"))).first()[0], *map(len, costs)}
+    return Lexicon(costs, materialize(rare, "rare-url-words"), sorted(lengths - {0}))
 
 
-def _with_rare_words(rows: DataFrame, rare: DataFrame) -> DataFrame:
+def _with_rare_words(rows: DataFrame, rare: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Give each row the `rare_words` that occur in its `host`, with their costs; null if none."""
 
     def find_names(addresses: pa.Array) -> tuple[np.ndarray, Columns]:
@@ -134,9 +140,9 @@ def _with_rare_words(rows: DataFrame, rare: DataFrame) -> DataFrame:
     names = materialize(names, "url-names")
     starts = F.explode(F.sequence(F.lit(1), F.length("name"))).alias("start")
     tails = names.select("name").distinct().select("name", starts)
-    tails = tails.select("name", F.substring("name", F.col("start"), _LONGEST_WORD).alias("tail"))
-    lengths = F.sequence(F.lit(1), F.length("tail"))
-    word = F.explode(F.transform(lengths, lambda n: F.left("tail", n))).alias("word")
+    start = F.col("start")
+    fitting = F.filter(F.lit(list(lengths)), lambda n: start + n - 1 <= F.length("name"))
+    word = F.explode(F.transform(fitting, lambda n: F.substring("name", start, n))).alias("word")
     words = tails.select("name", word).where(may_match(rare, ["word"]))
     words = lookup_join(words, rare, ["word"], spread_by=["name"])
     by_name = words.groupBy("name").agg(F.collect_set(F.struct("word", "cost")).alias("words"))
@@ -150,13 +156,15 @@ def segment_urls(
     pages: DataFrame, lexicon: Lexicon, keep: Sequence[str] = ("page_id",)
 ) -> DataFrame:
     """The `host` and `path` of each row's `url`, and their `host_words` and `path_words`."""
-    costs = lexicon.costs
+    costs, lengths = lexicon.costs, lexicon.lengths
 
     def segment(addresses: pa.Array) -> Columns:
-        usual, rows = Lexicon(costs).splitter(), []
+        usual, rows = Lexicon(costs, None, lengths).splitter(), []
         for line in addresses.to_pylist():
             rare, _, address = line.partition("\n")
-            split = Lexicon(ChainMap(json.loads(rare), costs)).splitter() if rare else usual
+            split = usual
+            if rare:
+                split = Lexicon(ChainMap(json.loads(rare), costs), None, lengths).splitter()
             host, slash, rest = address.partition("/")
             rows.append((host, slash + rest, split(host), split(rest)))
         return list(zip(*rows))
@@ -164,7 +172,7 @@ def segment_urls(
     addressed, rare = pages.withColumn("host", F.concat(host_of("url"), path_of("url"))), F.lit("")
     if lexicon.rare is not None:
         narrow = addressed.drop(*(set(pages.columns) - {"host", *keep}))
-        addressed = _with_rare_words(narrow, lexicon.rare)
+        addressed = _with_rare_words(narrow, lexicon.rare, lengths)
         rare = F.coalesce(F.to_json("rare_words"), rare)
     addressed = addressed.withColumn("host", F.concat_ws("\n", rare, "host"))
     schema = "host string, path string, host_words array<string>, path_words array<string>"

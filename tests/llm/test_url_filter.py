@@ -32,6 +32,15 @@ def test_no_split_is_likelier_than_the_one_found(name):
     assert "".join(found) == name and cost_of(found) == min(map(cost_of, splits))
 
 
+@pytest.mark.parametrize("least_share", [0, 1])
+def test_a_word_of_any_length_is_learned(spark, monkeypatch, least_share):
+    monkeypatch.setattr(url_filter, "LEAST_WORD_SHARE", least_share)
+    word = "rindfleischetikettierungsgesetz"
+    crawl = pages(spark, [(1, f"http://das{word}/", f"<title>das {word} {'z' * 9000}</title>")])
+    segmented = url_filter.segment_urls(crawl, url_filter.fit_lexicon(crawl))
+    assert rows_of(segmented, "host_words") == [(["das", word],)]
+
+
 def judged(spark, rows, rules):
     crawl = pages(spark, rows)
     known = url_filter.public_words(tokenizer_file(WORD_VOCABULARY))
