@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, even where words were changed, added or dropped.
 
 The rare word n-grams of the items are *seeds*. Documents are joined with items on them, and the
-passage around the seeds is then aligned with the whole item. Case and punctuation do not count.
+passage around the seeds is then aligned with the whole item. Case and punctuation do not count. An
+n-gram may also skip the word before its last, which finds copies that have no n words in a row.
 
 Rarity is measured on the benchmark and not on the corpus, where the seeds of an item that leaked
 into a million pages would look common. The benchmark may have any size: tasks get only a Bloom
@@ -26,13 +27,16 @@ from fleetwarden.llm.batches import (
     with_text_last,
 )
 from fleetwarden.llm.tables import document_key
-from fleetwarden.llm.words import ngram_hashes, offsets_of, plain_words
+from fleetwarden.llm.words import GOLDEN, group_sums, mix, offsets_of, plain_words, ranges
 from fleetwarden.operators.bloom import bloom_filter, may_hold, may_match
 from fleetwarden.operators.keyed import latest, lookup_join
 from fleetwarden.sources.scratch import materialize
 
 # A passage is aligned once it holds this many seeds of an item, or all that the item has.
 _SEEDS_NEEDED = 2
+# N-grams of the benchmark that start at most this many words apart belong to one quotation.
+_QUOTATION_GAP = 8
+_ITEMS_PER_ROW = 1000
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,9 @@ class Matching:
     its words common. Common words are seeds too where an item, or any `least_words` words in a row,
     would have too few, so that exact copies of those are always aligned.
 
+    A seed that more than `rare_items` items share, as a question's template does, leads to an item
+    only from a quotation in which the benchmark's n-grams cover enough words for a leak of it.
+
     A leak scores at least `share` of what an exact copy would. The score of `enough_words` words in
     a row is always enough, and less than that of `least_words` is enough only for an exact copy.
     """
@@ -52,6 +59,7 @@ class Matching:
     seed_words: int = 3
     common_word_items: int = 9
     common_word_share: float = 0.002
+    rare_items: int = 8
     share: float = 0.5
     least_words: int = 8
     enough_words: int = 13
@@ -62,19 +70,32 @@ class Matching:
         return MATCH * F.least(by_share, F.lit(self.enough_words), n_words)
 
 
+def _grams(hashes: np.ndarray, counts: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For n-grams in a row and those that skip a word: a hash from each word on, and which fit."""
+    padded, n_left = np.pad(hashes, (0, n)), np.repeat(counts, counts) - ranges(0, counts)
+    opening = np.zeros_like(hashes)
+    for place in range(n - 1):
+        opening = mix(opening * GOLDEN + padded[place : place + len(hashes)]) if place else hashes
+    for last in (n - 1, n):
+        grams = mix(opening * GOLDEN + padded[last : last + len(hashes)])
+        yield grams.view(np.int64), n_left > last
+
+
 def _distinct_items(benchmark: DataFrame, seed_words: int) -> DataFrame:
-    """Each wording `item` that is long enough, with its least `item_id`, `words` and `grams`."""
+    """Each wording `item` long enough for a seed: its least `item_id`, words and n-grams."""
 
     def hash_words(texts: pa.Array) -> Columns:
         words = plain_words(texts)
         hashes = words.hashes()
-        both = (hashes, words.counts), ngram_hashes(hashes, words.counts, seed_words)
-        return [
-            pa.ListArray.from_arrays(offsets_of(n), values.view(np.int64)) for values, n in both
+        lists = [(hashes.view(np.int64), words.counts)] + [
+            (grams[fits], group_sums(fits.astype(int), words.counts))
+            for grams, fits in _grams(hashes, words.counts, seed_words)
         ]
+        return [pa.ListArray.from_arrays(offsets_of(n), values) for values, n in lists]
 
-    hashed = map_texts(benchmark, hash_words, "words array<long>, grams array<long>", ["item_id"])
-    wordings = hashed.where(F.size("grams") > 0).groupBy("words", "grams")
+    schema = "words array<long>, grams array<long>, skips array<long>"
+    hashed = map_texts(benchmark, hash_words, schema, ["item_id"])
+    wordings = hashed.where(F.size("grams") > 0).groupBy("words", "grams", "skips")
     items = wordings.agg(F.min("item_id").alias("item_id"), F.xxhash64("words").alias("item"))
     return materialize(items, "benchmark-items")
 
@@ -90,17 +111,36 @@ def _common_words(items: DataFrame, matching: Matching) -> Column:
     return F.map_from_arrays(*(F.lit(column.to_pylist()).cast("array<long>") for column in common))
 
 
-def rare_seeds(items: DataFrame, matching: Matching) -> DataFrame:
-    """Each `seed` of each `item`, and how many of them a passage `needs`."""
-    common = _common_words(items, matching)
-    own_words = F.slice("words", F.col("start") + 1, matching.seed_words)
-    holders = F.transform(own_words, lambda w: F.coalesce(F.try_element_at(common, w), F.lit(0)))
-    places = items.select("item", "words", F.posexplode("grams").alias("start", "seed"))
-    places = places.select("item", "start", "seed", F.array_min(holders).alias("word_items"))
+def _places(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each n-gram of each item as a `seed`, with its `n_items` and whether it `is_plain`."""
+    common, n = _common_words(items, matching), matching.seed_words
+
+    def places_of(column: str, skipped: int) -> DataFrame:
+        own = [F.get("words", F.col("start") + place) for place in (*range(n - 1), n - 1 + skipped)]
+        holders = [F.coalesce(F.try_element_at(common, word), F.lit(0)) for word in own]
+        return items.select("item", "words", F.posexplode(column).alias("start", "seed")).select(
+            "item",
+            "start",
+            "seed",
+            F.lit(bool(skipped)).alias("skips"),
+            F.array_min(F.array(*holders)).alias("word_items"),
+            F.ceil(matching.least_score(F.size("words")) / MATCH).alias("leak_words"),
+        )
+
+    places = places_of("grams", 0).union(places_of("skips", 1))
     spread = places.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
-    places = lookup_join(places, spread, ["seed"], spread_by=["item"]).withColumn(
-        "is_plain", F.col("word_items") >= matching.common_word_items * F.col("n_items")
-    )
+    is_plain = F.col("word_items") >= matching.common_word_items * F.col("n_items")
+    counted = lookup_join(places, spread, ["seed"], spread_by=["item"])
+    return materialize(counted.withColumn("is_plain", is_plain), "item-grams")
+
+
+def rare_seeds(places: DataFrame, matching: Matching) -> DataFrame:
+    """Each `seed` of each `item`, how many a passage `needs`, and the `least_quoted` words."""
+    is_shared = F.col("n_items") > matching.rare_items
+    places = places.withColumn("least_quoted", F.when(is_shared, F.col("leak_words")).otherwise(0))
+    columns = ["seed", "least_quoted", "item"]
+    skipping = places.where("skips AND NOT is_plain").select(*columns, F.lit(_SEEDS_NEEDED))
+    places = places.where("NOT skips")
 
     by_item = Window.partitionBy("item")
     in_order, span = by_item.orderBy("start"), max(matching.least_words - matching.seed_words, 0)
@@ -110,7 +150,7 @@ def rare_seeds(items: DataFrame, matching: Matching) -> DataFrame:
     places = places.withColumn("opens_plain_run", has_too_few & (F.count("*").over(ahead) > span))
     places = places.withColumn("is_seed", is_rare | F.max("opens_plain_run").over(behind))
 
-    grams = places.groupBy("item", "seed", "n_items", "is_plain")
+    grams = places.groupBy(*columns, "n_items", "is_plain")
     ranked = grams.agg(F.max("is_seed").alias("is_seed")).withColumns(
         {
             "rank": F.row_number().over(by_item.orderBy("n_items", "is_plain", "seed")),
@@ -118,32 +158,46 @@ def rare_seeds(items: DataFrame, matching: Matching) -> DataFrame:
         }
     )
     seeds = ranked.where(F.col("is_seed") | (F.col("rank") <= _SEEDS_NEEDED))
-    return seeds.select("seed", "item", "needs")
+    return seeds.select(*columns, "needs").union(skipping).distinct()
 
 
 def _candidates(keyed: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """For each `doc` with any, the `items` that it holds enough seeds of, and where those start."""
-    seeds = materialize(rare_seeds(items, matching), "seeds")
-    seed_filter = bloom_filter(seeds, F.col("seed"))
+    places = _places(items, matching)
+    seeds = materialize(rare_seeds(places, matching), "seeds")
+    gram_filter, seed_filter = (bloom_filter(rows, F.col("seed")) for rows in (places, seeds))
 
     def find_seeds(texts: pa.Array) -> tuple[np.ndarray, Columns]:
-        words = plain_words(texts)
-        grams, counts = ngram_hashes(words.hashes(), words.counts, matching.seed_words)
-        grams, offsets = grams.view(np.int64), offsets_of(counts)
-        found = np.flatnonzero(may_hold(seed_filter, grams))
-        owners = np.searchsorted(offsets, found, side="right") - 1
-        return owners, [grams[found], found - offsets[owners]]
-
-    hits = expand_texts(keyed, find_seeds, "seed long, start int", ["doc"])
+        words, n, quoted = plain_words(texts), matching.seed_words, []
+        for skipped, (grams, fits) in enumerate(_grams(words.hashes(), words.counts, n)):
+            starts = np.flatnonzero(may_hold(gram_filter, grams) & fits)
+            quoted.append(np.stack([starts, starts + n + skipped, grams[starts]]))
+        quoted, offsets = np.concatenate(quoted, axis=1), offsets_of(words.counts)
+        starts, ends, grams = quoted[:, np.argsort(quoted[0], kind="stable")]
+        owners = np.searchsorted(offsets, starts, side="right") - 1
+        opens = (np.diff(starts, prepend=0) > _QUOTATION_GAP) | (np.diff(owners, prepend=-1) > 0)
+        quotation, reached = np.cumsum(opens), np.maximum.accumulate(ends)
+        new_words = np.minimum(np.diff(reached, prepend=0), ends - starts)
+        lengths = np.bincount(quotation, new_words).astype(np.int64)[quotation]
+        is_seed, columns = may_hold(seed_filter, grams), (grams, starts - offsets[owners], lengths)
+        return owners[is_seed], [column[is_seed] for column in columns]
+
+    hits = expand_texts(keyed, find_seeds, "seed long, start int, n_quoted long", ["doc"])
+    # A seed has few thresholds, so a hit meets those before it meets any item.
+    thresholds = materialize(seeds.select("seed", "least_quoted").distinct(), "seed-thresholds")
+    hits = lookup_join(hits, thresholds, ["seed"], spread_by=["doc"])
+    hits = hits.where("n_quoted >= least_quoted")
     pairs = (
-        lookup_join(hits, seeds, ["seed"], spread_by=["doc"])
+        lookup_join(hits, seeds, thresholds.columns, spread_by=["doc"])
         .groupBy("doc", "item", "needs")
         .agg(F.sort_array(F.collect_set("start")).alias("starts"))
         .where(F.size("starts") >= F.col("needs"))
     )
-    pairs = lookup_join(pairs, items.drop("grams"), ["item"], spread_by=["doc"])
+    pairs = lookup_join(pairs, items.drop("grams", "skips"), ["item"], spread_by=["doc"])
     listed = F.collect_list(F.struct("item_id", "words", "starts")).alias("items")
-    return materialize(pairs.groupBy("doc").agg(listed), "leak-candidates")
+    number = F.row_number().over(Window.partitionBy("doc").orderBy("item"))
+    in_rows = pairs.withColumn("row", F.floor(number / _ITEMS_PER_ROW)).groupBy("doc", "row")
+    return materialize(in_rows.agg(listed), "leak-candidates")
 
 
 def _best_alignment(item: np.ndarray, text: np.ndarray, seed_starts: np.ndarray) -> Alignment:

@@ -7,12 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetwarden.llm import decontamination
 from fleetwarden.llm.alignment import GAP, MATCH, MISMATCH, align
-from fleetwarden.llm.decontamination import flag_contaminated
+from fleetwarden.llm.decontamination import Matching, find_leaks, flag_contaminated
 from fleetwarden.llm.queries import contaminated_documents
 from fleetwarden.llm.tables import SCHEMAS, read_table
 from tests.llm.support import ODD_TEXTS, documents, prose, table
-from tests.support import rows_of
+from tests.support import measuring, rows_of
 
 WORDS = st.lists(st.integers(0, 3), max_size=14)
 
@@ -101,6 +102,48 @@ def test_a_shared_passage_of_common_words_is_found(spark):
     assert leaked_items(spark, rng, items, [" ".join(passage.split()[5:18])]) == [9]
 
 
+def test_a_template_in_every_item_pairs_no_clean_text_with_them(spark):
+    rng, template = Random(4), "which of the following statements is true"
+    items = [f"{template} {prose(rng, 25, 'de')}" for _ in range(2000)]
+    texts = [f"{prose(rng, 30, 'ru')} {template} {prose(rng, 30, 'ru')}" for _ in range(2000)]
+    docs = documents(spark, enumerate([*texts, items[7]])).selectExpr("doc_id doc", "text")
+    benchmark = table(spark, SCHEMAS["benchmark"], enumerate(items))
+    hashed = decontamination._distinct_items(benchmark, Matching.seed_words)
+    with measuring(spark) as work:
+        candidates = decontamination._candidates(docs, hashed, Matching())
+    assert set(rows_of(candidates, "doc")) == {(2000,)}
+    assert work.rows_shuffled < 1_000_000
+
+
+def test_recall_against_aligning_every_text_with_every_item(spark):
+    rng = Random(5)
+    items = [prose(rng, rng.randint(30, 50)).split() for _ in range(20)]
+    edits = {
+        "third changed": lambda n, word: ["zz"] if n % 3 == 2 else [word],
+        "third dropped": lambda n, word: [] if n % 3 == 2 else [word],
+        "third added": lambda n, word: [word, "zz"] if n % 2 else [word],
+        "random": lambda n, word: rng.choices([[word], ["zz"], [], [word, "zz"]], [7, 1, 1, 1])[0],
+    }
+    copies = [
+        (name, [*prose(rng, 9).split(), *(new for pair in enumerate(item) for new in edit(*pair))])
+        for name, edit in edits.items()
+        for item in items
+    ]
+    docs = documents(spark, enumerate(" ".join(words) for _, words in copies))
+    benchmark = table(spark, SCHEMAS["benchmark"], enumerate(map(" ".join, items)))
+    found = set(rows_of(find_leaks(docs, benchmark), "doc_id", "item_id"))
+    leaks = {
+        (doc_id, item_id)
+        for doc_id, (_, words) in enumerate(copies)
+        for item_id, item in enumerate(items)
+        if align(np.array(item), np.array(words)).score >= MATCH * Matching.enough_words
+    }
+    assert found <= leaks
+    for name in edits:
+        own = {leak for leak in leaks if copies[leak[0]][0] == name}
+        assert len(own & found) >= 0.95 * len(own) > 10
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "one two three four")])
     items = docs.withColumnRenamed("doc_id", "item_id")
