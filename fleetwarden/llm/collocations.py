@@ -18,7 +18,8 @@ from fleetwarden.llm.language_id import UNDETERMINED
 from fleetwarden.llm.occurrences import RUN_WORDS, Candidates
 from fleetwarden.operators.bloom import may_match
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
-from fleetwarden.sources.scratch import materialize
+from fleetwarden.sources.folders import escape_glob
+from fleetwarden.sources.scratch import materialize, scratch_folder
 
 SCORE_SCALE = 1_000_000
 
@@ -100,11 +101,16 @@ def frequent_phrases(
     frequent, uncut = _frequent_groups(candidates, mining.min_count), F.array().cast("array<long>")
     by_length = [frequent.withColumns({"head_counts": uncut, "tail_counts": uncut})]
     while len(by_length) < mining.max_words:
-        candidates = _extend_frequent(candidates, frequent)
+        shorter, candidates = candidates, _extend_frequent(candidates, frequent)
+        shorter.discard()
         frequent = _frequent_groups(candidates, mining.min_count)
         by_length.append(_spelled(frequent, by_length[-1]))
+    candidates.discard()
     phrases = reduce(DataFrame.unionByName, by_length).drop("item")
-    return lookup_join(phrases, totals, ["lang"], spread_by=["phrase"], salts=MANY_SALTS)
+    phrases = lookup_join(phrases, totals, ["lang"], spread_by=["phrase"], salts=MANY_SALTS)
+    # By way of a table, the result comes to belong to the caller's session.
+    phrases.write.parquet(folder := scratch_folder(docs.sparkSession, "frequent-phrases"))
+    return docs.sparkSession.read.schema(phrases.schema).parquet(escape_glob(folder))
 
 
 def _weakest_cut() -> Column:

@@ -7,7 +7,6 @@ phrase has a `code`, and across runs a frequent one has an `item` number.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import (
@@ -28,7 +27,7 @@ from fleetwarden.llm.batches import (
 )
 from fleetwarden.llm.words import offsets_of, ranges, split_words
 from fleetwarden.sources.folders import escape_glob
-from fleetwarden.sources.scratch import scratch_folder
+from fleetwarden.sources.scratch import materialize, scratch_folder
 
 RUN_WORDS = 2_000_000
 
@@ -90,18 +89,29 @@ def _word_run(parts: list[tuple]) -> Columns:
     return [[run.packed()], *(pa.ListArray.from_arrays([0, len(pairs)], own) for own in groups)]
 
 
-def _stored(runs: DataFrame) -> DataFrame:
-    folder = scratch_folder(runs.sparkSession, "occurrences")
-    runs.write.options(**_SMALL_ROW_GROUPS).parquet(folder, compression="zstd")
-    return runs.sparkSession.read.schema(runs.schema).parquet(escape_glob(folder))
+def _tidy_session(caller: SparkSession) -> SparkSession:
+    """A copy of a session in which shuffle files go as soon as their query has ended."""
+    spark = caller.newSession()
+    for key, value in caller.conf.getAll.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return spark
 
 
-@dataclass(frozen=True)
 class Candidates:
     """Occurrences that are yet to be counted: of words, or of the stored runs' extensions."""
 
-    runs: DataFrame
-    are_words: bool
+    def __init__(self, spark: SparkSession, runs: DataFrame, are_words: bool):
+        self._folder, self.are_words = scratch_folder(spark, "occurrences"), are_words
+        runs.write.options(**_SMALL_ROW_GROUPS).parquet(self._folder, compression="zstd")
+        self.runs = spark.read.schema(runs.schema).parquet(escape_glob(self._folder))
+
+    def discard(self) -> None:
+        """Remove the scratch folder that this object made, which is about the corpus's size."""
+        spark = self.runs.sparkSession
+        own = spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
     @classmethod
     def of_words(cls, docs: DataFrame, run_words: int = RUN_WORDS) -> "Candidates":
@@ -120,7 +130,8 @@ class Candidates:
 
         schema = "occurrences binary, lang array<string>, phrase array<string>, count array<long>"
         runs = map_batches(with_text_last(docs, ["lang"]), cut, schema)
-        return cls(_stored(runs.withColumn("run", F.monotonically_increasing_id())), True)
+        numbered = runs.withColumn("run", F.monotonically_increasing_id())
+        return cls(_tidy_session(docs.sparkSession), numbered, are_words=True)
 
     @property
     def key(self) -> list[str]:
@@ -159,7 +170,7 @@ class Candidates:
             items = chosen["item"].to_numpy().astype("<i8").tobytes()
             return pa.table({"run": runs["run"], "occurrences": [kept], "items": [items]})
 
-        runs, chosen = self.runs.select("run", "occurrences"), chosen.select("run", "code", "item")
-        together = runs.groupBy("run").cogroup(chosen.toDF(*chosen.columns).groupBy("run"))
+        listed = materialize(chosen.select("run", "code", "item"), "frequent-codes").groupBy("run")
+        together = self.runs.select("run", "occurrences").groupBy("run").cogroup(listed)
         kept = together.applyInArrow(keep, "run long, occurrences binary, items binary")
-        return Candidates(_stored(kept), False)
+        return Candidates(kept.sparkSession, kept, are_words=False)
