@@ -20,6 +20,7 @@ SYLLABLES = {
 }
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = "doc row node host id lot spans starts n_lines score kept piece offset part a.b".split()
+CLASHING += "_salt _rank variant rare_words run code item block vector".split()
 ODD_TEXTS = [None, "", " \t\n\v\f\r", "1 2 3 !", "\n\n\n\n\n", "\0", "é\u00a0😀\u2028x", "y" * 3000]
 
 

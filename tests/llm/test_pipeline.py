@@ -56,6 +56,23 @@ def test_planted_documents_go_at_their_stage(spark, tmp_path):
     assert tokenizer.decode(ids) == "".join(row[1] + tokenizer.decode([2]) for row in rows)
 
 
+@pytest.mark.parametrize(
+    ("name", "doc_ids"),
+    [
+        ("line_dedup", [None, 1, 2, 3, 4, 4]),
+        ("near_dedup", [None, 1, 2, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 4, 4]),
+        ("packing", [None, 1, 2, 3, 4, 4]),
+    ],
+)
+def test_a_later_stage_alone_takes_null_empty_and_repeated_rows(spark, tmp_path, name, doc_ids):
+    texts = [(None, "no id"), (1, None), (2, ""), (3, " \n\n\n "), (4, "twice"), (4, "twice")]
+    docs = table(spark, SCHEMAS["documents"], [(*row, None, None, None) for row in texts])
+    folder = write_corpus(spark, tmp_path, [], [(1, "x y z")])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert rows_of(result, "doc_id") == [*zip(doc_ids)]
+
+
 def test_a_run_from_the_tables_to_the_sequences(spark, tmp_path):
     docs = [(n, text, None, None, None) for n, text in enumerate(["a b", "A b", None, "x y z"])]
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs, [(1, "x y z")]))

@@ -1,16 +1,20 @@
 """The subword classifier on held-out texts. The junk is made up for the tests."""
 
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetwarden.llm import quality_classifier
 from fleetwarden.llm.quality_classifier import (
     Training,
     bags_of_features,
     fit_classifier,
     score_documents,
+    train,
     training_sample,
 )
 from fleetwarden.llm.queries import quality_scores
@@ -44,6 +48,43 @@ def test_it_learns_despite_wrong_labels_and_scores_the_mean_vector(spark):
     assert scores == pytest.approx(np.exp(logits[:, 1]) / np.exp(logits).sum(axis=1), abs=1e-4)
 
 
+def test_features_are_those_that_plain_python_lists():
+    def shares(text):
+        words, padded = text.split(), f" {text} "
+        found = Counter([*zip(words), *(a != b and (a, b) for a, b in pairwise(words))])
+        found.update(padded[at : at + n] for n in (2, 3, 4) for at in range(len(padded) - n + 1))
+        return {feature: n / found.total() for feature, n in found.items()}
+
+    def overlaps(bags):
+        return [sum(one[key] * other.get(key, 0) for key in one) for one in bags for other in bags]
+
+    texts = ["a", "a a b b", "b a\té😀", *(prose(Random(n), 12) for n in range(5))]
+    hashed = [dict(zip(*bag)) for bag in bags_of_features(pa.array(texts), 30)]
+    assert overlaps(hashed) == pytest.approx(overlaps([*map(shares, texts)]), rel=1e-5)
+
+
+def test_a_step_goes_straight_down_the_gradient(monkeypatch):
+    def after(n_steps):
+        monkeypatch.setattr(quality_classifier, "_PATIENCE", n_steps - 1)
+        model = train(texts, np.array([1]), Training(bucket_bits=4, dimensions=3, tolerance=9))
+        return [part.astype(float) for part in (model.embeddings, model.weights, model.bias)]
+
+    def loss(embeddings, weights, bias):
+        logits = shares @ embeddings[buckets] @ weights + bias
+        return np.logaddexp(*logits) - logits[1]
+
+    texts = pa.array(["one two three"])
+    ((buckets, shares),), before = bags_of_features(texts, 4), after(2)
+    for part, moved in zip(before, after(3)):
+        slopes, here = np.zeros_like(part), loss(*before)
+        for place in np.ndindex(part.shape):
+            part[place] += 1e-7
+            slopes[place] = loss(*before) - here
+            part[place] -= 1e-7
+        step = part - moved
+        assert step / np.abs(step).max() == pytest.approx(slopes / np.abs(slopes).max(), abs=0.01)
+
+
 def test_the_sample_keeps_its_bounds_and_skips_unusable_labels(spark):
     docs = documents(spark, [(n, f"text {n:05}") for n in range(100)] + [(100, "x" * 500)] * 2)
     unusable = [(1, None), (2, 7), (3, 0), (3, 1), (None, 1), (999, 1)]

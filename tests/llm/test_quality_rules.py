@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from fleetwarden.llm import quality_rules
 from fleetwarden.llm.kneser_ney import fit_bigram_model, pack, perplexities, unpack
 from fleetwarden.llm.quality_rules import QualityRules, apply_quality_rules, text_measures
 from fleetwarden.llm.queries import quality_verdicts
@@ -58,7 +59,10 @@ def test_perplexities_follow_the_formula(spark, min_count, shard_bytes, n_common
     rng = Random(1)
     texts = [" ".join(str(int(3000 ** rng.random())) for _ in range(150)) for _ in range(90)]
     model = fit_bigram_model(
-        documents(spark, enumerate(texts[:80])), min_count, shard_bytes=shard_bytes, n_common=n_common
+        documents(spark, enumerate(texts[:80])),
+        min_count,
+        shard_bytes=shard_bytes,
+        n_common=n_common,
     )
     texts += ODD_TEXTS
 
@@ -148,6 +152,29 @@ def test_texts_of_one_id_have_their_own_lower_order_perplexity(spark):
     assert list(Counter(found).values()) == [3, 3]
 
 
+def test_bands_equal_those_of_numpy_and_a_perplexity_on_a_band_is_kept(spark):
+    random = np.random.default_rng(6)
+    logs = {"wide": random.normal(6, 1, 99), "narrow": random.normal(5, 0.01, 50)}
+    logs["copied"] = np.append(random.normal(6, 0.5, 60), [1.0] * 40)
+    rows = [(lang, *[math.exp(value)] * 2) for lang, values in logs.items() for value in values]
+    scored = spark.createDataFrame(rows, ["lang", "perplexity", "backoff_perplexity"])
+    bands = quality_rules.perplexity_bands(scored)
+    for lang, *found in rows_of(bands):
+        low, median, high = np.percentile(logs[lang].round(3), [25, 50, 75])
+        halves = np.array([median - low, high - median])
+        halves = halves.clip(max=2 * halves.min())
+        reaches = np.maximum(halves + 2 * halves.sum(), math.log(2))
+        assert found == pytest.approx([*np.exp(median + reaches * [-1, 1])] * 2)
+
+    def is_kept(perplexity, backoff):
+        judged = bands.selectExpr("*", f"{perplexity} perplexity", f"{backoff} backoff_perplexity")
+        return set(rows_of(judged.select(quality_rules._is_in_bands(QualityRules()))))
+
+    assert is_kept("upper_band", "backoff_lower_band") == {(True,)}
+    assert is_kept("upper_band * 1.001", "backoff_lower_band") == {(False,)}
+    assert is_kept("upper_band", "backoff_lower_band / 1.001") == {(False,)}
+
+
 def test_no_rows(spark):
     assert apply_quality_rules(table(spark, WITH_LANGUAGE, [])).collect() == []
 

@@ -1,8 +1,10 @@
 """URL rules, word segmentation and the classifier. All hosts are made up for the tests."""
 
 import math
+from collections import Counter
 from itertools import combinations, pairwise, product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -104,6 +106,25 @@ def test_words_seen_once_in_over_a_million_still_split_names(spark):
     assert found[1:] == [(1, [], []), *((n, ["news", "example"], []) for n in range(2, 1100))]
 
 
+def test_scores_equal_naive_bayes_worked_out_on_dictionaries(spark):
+    rows = [("a", ["win", "big"], ["now"], True), ("a", ["win", "big"], ["win", "more"], True)]
+    rows += [("b", ["big", "news"], [], False), ("c", ["news"], ["now"], False)]
+    schema = "host string, host_words array<string>, path_words array<string>, blocked boolean"
+    examples = table(spark, schema, [*rows, ("d", ["x"], [], None)])
+    classifier = url_filter.fit_url_classifier(examples)
+    seen = {(host, blocked, word) for host, own, more, blocked in rows for word in own + more}
+    counts, vocabulary = Counter(row[1:] for row in seen), {row[2] for row in seen}
+
+    def chance(text, blocked):
+        total = sum(counts[blocked, word] + 0.1 for word in vocabulary)
+        known = [word for word in text.split() if word in vocabulary]
+        return (2 - blocked) * math.prod((counts[blocked, word] + 0.1) / total for word in known)
+
+    texts = ["win", "big news now", "more more unknown", "x"]
+    expected = [chance(text, True) / (chance(text, True) + chance(text, False)) for text in texts]
+    assert classifier.block_scores(pa.array(texts))[0] == pytest.approx(expected, rel=1e-5)
+
+
 def test_no_rows(spark):
     assert judged(spark, [], URL_RULES).collect() == []
 
