@@ -82,13 +82,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop all rows that hold an exact or edited copy of an item of the corpus's `benchmark`."""
+    """Drop all rows that hold an exact or edited copy of an item of the corpus's `benchmark`.
+
+    Null and empty texts are clean, and a repeated clean row stays repeated. An empty benchmark
+    drops nothing.
+    """
     leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return _thin_out(docs, leaks.select("doc", F.lit(False).alias("kept")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token `ids`, its `sequence_id` and its `offset`."""
+    """One row per piece of a document, with its token `ids`, its `sequence_id` and its `offset`.
+
+    A null or empty text is one piece with just the closing id, and a repeated row is packed again.
+    No documents give no pieces.
+    """
     encoder = Encoder(tokenizer_file(TRAINING_TOKENIZER))
     return pack_pieces(cut_into_pieces(docs, encoder, END_OF_DOCUMENT))
 
