@@ -355,6 +355,7 @@ def _scorecard(spark: SparkSession, args: Namespace) -> None:
     THREATS,
     _option("--every", "seconds between batches; without it, catch up and end", type=float),
     _option("--files-per-batch", "the most new files in one batch", type=_whole_number),
+    _option("--bytes-per-batch", "or the most bytes of them", type=_whole_number),
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the files that arrive in a table's folder, going on from the last stop."""
@@ -362,11 +363,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     every = timedelta(seconds=args.every) if args.every else None
 
     def arriving(table: str) -> DataFrame:
-        return fleet.stream(table, args.files_per_batch)
+        return fleet.stream(table, args.files_per_batch, args.bytes_per_batch)
 
     if args.name == "alerts":
-        if not args.files_per_batch:
+        if not (args.files_per_batch or args.bytes_per_batch):
             catch_up(fleet, output, fleet["watchlist"])
+            if every is None:
+                return
         stream = monitor_polls(arriving("setting_polls"), output, fleet["watchlist"], every)
     elif args.name == "health":
         stream = track_poll_health(arriving("setting_polls"), output, every)

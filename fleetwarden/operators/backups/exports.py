@@ -74,6 +74,16 @@ def export_outcomes(checked: DataFrame, exported: DataFrame) -> DataFrame:
     return measured.select(*DATABASE, "ok", *sizes, "error")
 
 
+def address_counts(values: DataFrame) -> DataFrame:
+    """Per table, the rows whose JSON `value` holds a mail address, and the distinct addresses."""
+    addressed = values.withColumn("address", F.get_json_object("value", "$"))
+    return (
+        addressed.where(F.col("address").contains("@"))
+        .groupBy(*TABLE)
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("address").alias("n_addresses"))
+    )
+
+
 def compare_restore(source: DataFrame, restored: DataFrame) -> DataFrame:
     """Per table, the restored rows' count and checksum, and how many rows differ from the source.
 

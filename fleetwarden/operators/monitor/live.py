@@ -64,16 +64,16 @@ def follow_domain(
         yield pd.DataFrame(dict(zip(DOMAIN, domain)) | changes | {"is_first": is_first})
 
 
+def _status(is_disabled: Column) -> Column:
+    return F.when(is_disabled, DISABLED).otherwise(ENABLED)
+
+
 def live_transitions(polls: DataFrame) -> DataFrame:
     """The stream of every ALERT and RESOLVED, from a stream of polls in order of `seq`.
 
     A poll is late, and ignored, if one read after it arrived before it. Invalid and repeated polls
     change nothing, state never expires, and it does not matter where batches are cut.
     """
-
-    def status(is_disabled: Column) -> Column:
-        return F.when(is_disabled, DISABLED).otherwise(ENABLED)
-
     valid = polls.select(
         *DOMAIN,
         "seq",
@@ -83,12 +83,22 @@ def live_transitions(polls: DataFrame) -> DataFrame:
     changes = valid.groupBy(*DOMAIN).applyInPandasWithState(
         follow_domain, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout
     )
-    before = F.when(F.col("is_first"), UNKNOWN).otherwise(status(~F.col("disabled")))
-    after = status(F.col("disabled"))
+    before = F.when(F.col("is_first"), UNKNOWN).otherwise(_status(~F.col("disabled")))
+    after = _status(F.col("disabled"))
     described = {"prev_status": before, "status": after, "action": action_for(before, after)}
     return changes.withColumns(described | {"ts": F.timestamp_micros("micros")}).select(*TRANSITION)
 
 
+def stored_statuses(state: DataFrame) -> DataFrame:
+    """Each domain's `status`, `ts` and `seq`, from the state store of `live_transitions`."""
+    return state.select("key.*", "value.groupState.*").select(
+        *DOMAIN,
+        _status(F.col("disabled")).alias("status"),
+        F.timestamp_micros("micros").alias("ts"),
+        "seq",
+    )
+
+
 def batch_ends(polls: DataFrame, polls_per_batch: int = POLLS_PER_BATCH) -> list[int]:
     """The `seq`s after which to cut stored polls, so that a batch has at most that many per domain.
 

@@ -90,8 +90,12 @@ class ExportStore:
 
     def restore_all(self) -> DataFrame:
         """The rows of every database's published export, with the `run` that they are from."""
-        published = self.published.read().select(*DATABASE, "run")
-        return unshred(rows_of(self.rows.read(self.rows.partitions_of(published)), published))
+        return unshred(self._published_rows())
+
+    def member_everywhere(self, name: str) -> DataFrame:
+        """Each published row that has a member of this name, with its `value` as JSON."""
+        rows = self._published_rows().where(F.array_contains("names", name))
+        return rows.select(*ROW, member_columns(rows, [name])[name].alias("value"))
 
     def unpublished_folders(self) -> list[str]:
         """The folders of rows that no restore reads, which may be deleted between two runs."""
@@ -115,3 +119,7 @@ class ExportStore:
         rows = self.rows.read([str(self.published_run(server, db_name))])
         rows = rows.where(is_named(server, db_name, table_name))
         return rows.select("row_id", member_columns(rows, [name])[name].alias("value"))
+
+    def _published_rows(self) -> DataFrame:
+        published = self.published.read().select(*DATABASE, "run")
+        return rows_of(self.rows.read(self.rows.partitions_of(published)), published)

@@ -59,6 +59,13 @@ def export_restore_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.compare_restore(source, store.restore_all())
 
 
+def exported_addresses(spark: SparkSession, data_dir: str, member: str = "mail") -> DataFrame:
+    """Which tables of the published exports hold people's addresses, from that column alone."""
+    store = ExportStore(spark, scratch_folder(spark, "exports"))
+    store.export(user_databases(spark, data_dir), Fleet(spark, data_dir)["db_rows"], run=1)
+    return exports.address_counts(store.member_everywhere(member))
+
+
 def live_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table with its declared columns, its exported rows, values and misfits, and routines.
 

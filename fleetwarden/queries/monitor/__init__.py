@@ -69,6 +69,11 @@ def setting_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up(Fleet(spark, data_dir), scratch_folder(spark, "monitor")).changes.read()
 
 
+def live_setting_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each domain's last known status, read from the streaming monitor's state store."""
+    return catch_up(Fleet(spark, data_dir), scratch_folder(spark, "monitor")).statuses()
+
+
 def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox with one addressed message per change in the history and recipient."""
     watchlist, output = Fleet(spark, data_dir)["watchlist"], scratch_folder(spark, "outbox")

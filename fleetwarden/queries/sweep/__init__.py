@@ -12,6 +12,7 @@ from fleetwarden.operators.sweep import (
     links,
     ranking,
     response,
+    signatures,
     sites,
     timeline,
     verdicts,
@@ -126,6 +127,15 @@ def signature_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.signature_matches(*_inputs(spark, data_dir))
 
 
+def signature_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New signatures proposed from malicious files, with what each would flag across the fleet."""
+    fleet = Fleet(spark, data_dir)
+    php = sites.readable_php(fleet["file_entries"])
+    reviewed = signatures.review_verdicts(fleet["file_reviews"])
+    proposed = signatures.proposed_signatures(php, reviewed)
+    return signatures.backtest_signatures(proposed, php, reviewed)
+
+
 def dropper_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The droppers, named almost like a core file, that lie in site roots."""
     return evidence.dropper_files(*_inventory(spark, data_dir), "size_bytes", "mtime")

@@ -86,14 +86,19 @@ class Fleet:
         path, schema = f"{self.data_dir}/{name}", ", ".join([SCHEMAS[name], *more_columns])
         return Table(self.spark, path, schema, partition_by=LOADED[name])
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(
+        self, name: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+    ) -> DataFrame:
         """The table as a stream of its files, oldest first; by default all new files at once.
 
-        Of a loaded table it has the writes that are current now, and all later ones.
+        Either limit bounds a batch, which has at least one file. Of a loaded table the stream has
+        the writes that are current now, and all later ones.
         """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         places = [f"{name}.parquet"]
         if name in LOADED:
             places.append(name + f"/{PARTITION}=*" * bool(LOADED[name]) + f"/{BATCH}=*")

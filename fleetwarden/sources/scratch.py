@@ -7,7 +7,7 @@ may still be reading from it; give the folder an expiry rule.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +31,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/fleetwarden/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, options: Mapping | None = None) -> DataFrame:
     """Compute the rows once and return them without their lineage.
 
     A written table, unlike `checkpoint()`, tells the planner its true size, so the joins that
     follow are planned on measured sizes and estimates do not compound from one step to the next.
+    The `options` are those of the Parquet writer.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
 

@@ -16,12 +16,18 @@ from fleetwarden.functions.times import HOUR, slice_start, time_slice, utc_date
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
 from fleetwarden.operators.monitor.alerts import address_messages
 from fleetwarden.operators.monitor.history import hourly_health
-from fleetwarden.operators.monitor.live import POLLS_PER_BATCH, batch_ends, live_transitions
+from fleetwarden.operators.monitor.live import (
+    POLLS_PER_BATCH,
+    batch_ends,
+    live_transitions,
+    stored_statuses,
+)
 from fleetwarden.operators.monitor.polls import validate_polls
-from fleetwarden.plans.monitor import OUTBOX, POLL_COLUMNS, QUARANTINE
+from fleetwarden.plans.monitor import OUTBOX, POLL_COLUMNS, QUARANTINE, STATE
 from fleetwarden.sources.fleet import SCHEMAS, Fleet
 from fleetwarden.sources.scratch import materialize, scratch_folder
 from fleetwarden.sources.state import KeyedState
+from fleetwarden.sources.store import no_rows
 from fleetwarden.streaming.runner import ParquetSink, Streams, start_stream
 
 CHANGES = f"{POLL_COLUMNS}, prev_status string, status string, action string"
@@ -39,6 +45,11 @@ class LiveMonitor:
         self.outbox = ParquetSink(spark, f"{output}/outbox", OUTBOX)
         self.rejected = ParquetSink(spark, f"{output}/quarantine", QUARANTINE)
 
+    def statuses(self) -> DataFrame:
+        """Each domain's last known status, as of the last finished batch."""
+        state = self.changes.state()
+        return no_rows(self.changes.spark, STATE) if state is None else stored_statuses(state)
+
     def quarantine(self) -> DataFrame:
         """The invalid polls, once each however often they were delivered."""
         return self.rejected.read().distinct()
@@ -77,11 +88,14 @@ def catch_up(
 ) -> LiveMonitor:
     """Stream all of a fleet's stored polls through `monitor_polls`, in whatever order they lie.
 
-    They are one batch unless a domain has more than `polls_per_batch`. Then they are sorted and
-    delivered a range of `seq` at a time, so no task ever holds more than that many.
+    They are one batch unless a domain has more than `polls_per_batch` new ones. Then they are
+    sorted and delivered a range of `seq` at a time, so no task ever holds more than that many.
     """
     spark, name, seq = fleet.spark, "setting_polls", F.col("seq")
-    if ends := batch_ends(fleet[name], polls_per_batch):
+    live = LiveMonitor(spark, output)
+    done = live.statuses().select(F.max(seq)).first()[0]
+    unseen = fleet[name] if done is None else fleet[name].where(seq > done)
+    if ends := batch_ends(unseen, polls_per_batch):
         in_order = fleet[name].repartitionByRange(len(ends) + 1, seq).sortWithinPartitions(seq)
         backlog = materialize(in_order, "poll-backlog")
         inbox = Fleet(spark, scratch_folder(spark, "poll-inbox"))
@@ -91,7 +105,7 @@ def catch_up(
             monitor_polls(inbox.stream(name), output, watchlist).awaitTermination()
     else:
         monitor_polls(fleet.stream(name), output, watchlist).awaitTermination()
-    return LiveMonitor(spark, output)
+    return live
 
 
 def hourly_health_table(spark: SparkSession, output: str) -> KeyedState:

@@ -47,7 +47,7 @@ class ParquetSink:
     def fill_from(self, stream: DataFrame, every: timedelta | None) -> StreamingQuery:
         """Append each of the stream's rows exactly once, however often it is stopped."""
         writer = stream.to(StructType.fromDDL(self.schema)).writeStream.format("parquet")
-        return _start(writer.option("path", self.path), f"{self.path}_checkpoint", every)
+        return _start(writer.option("path", self.path), self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The rows so far."""
@@ -59,6 +59,16 @@ class ParquetSink:
         """The rows as they are appended. The stream that fills the folder must have started."""
         return self.spark.readStream.schema(self.schema).parquet(self.path)
 
+    def state(self) -> DataFrame | None:
+        """The state store of the stream that fills the folder, once that has finished a batch."""
+        if not any(Folder(self.spark, self._checkpoint).find_backwards("commits/[0-9]*")):
+            return None
+        return self.spark.read.load(self._checkpoint, "statestore")
+
+    @property
+    def _checkpoint(self) -> str:
+        return f"{self.path}_checkpoint"
+
 
 class Streams:
     """Streams that make up one job."""

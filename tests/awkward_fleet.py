@@ -323,6 +323,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     catalog = [(s, db) for s in names if "system-only" not in s for db in rng.sample(DB_NAMES, 11)]
     catalog += [("system-only", "sys"), ("win-system-only", "sys"), ("win-system-only", None)]
     payloads = ['{"a": 1}', '{"a": 2.5, "b c": null}', '{\n\t"t": "\\"größe\\" 😀"}', "", "a,b\r\n"]
+    payloads += ['{"a": 1, "mail": "a@x"}', '{"mail": "\\u0061@x"}', '{"mail": null}']
     return {
         "fleet_servers": [*SERVERS, IDLE],
         "threat_list": [

@@ -26,6 +26,9 @@ from tests.support import write_fleet
         "infection_timeline",
         "signature_matches",
         "stray_secrets",
+        "signature_backtest",
+        "exported_addresses",
+        "live_setting_state",
         "read_coverage",
         "audit_refetch_plan",
         "alert_outbox_stream",

@@ -1,5 +1,6 @@
 """The streaming monitor, wherever its polls are cut into batches and wherever it is stopped."""
 
+import os
 import tracemalloc
 from datetime import timedelta
 from pathlib import Path
@@ -107,10 +108,19 @@ def test_each_message_is_queued_once_wherever_the_monitor_stops(spark, tmp_path,
     assert len(set(ids)) == len(ids)
     rejected = f"SELECT seq FROM ({statement('setting_status')}) WHERE status IS NULL"
     assert_matches_sql(live.quarantine().select("seq"), rejected, feed.fleet.data_dir)
-    stored = spark.read.format("statestore").load(f"{output}/changes_checkpoint")
-    last_polls = f"SELECT server, domain, seq FROM ({statement('latest_setting_state')})"
-    stored = stored.select("key.server", "key.domain", "value.groupState.seq")
-    assert_matches_sql(stored, last_polls, feed.fleet.data_dir)
+    feed.assert_equals(live.statuses(), "latest_setting_state")
+
+
+def test_a_limit_on_bytes_makes_a_batch_of_each_delivery(spark, tmp_path, like_a_cluster):
+    feed = Feed(spark, tmp_path, "setting_polls", in_order=True)
+    for rows in feed.deliveries:
+        feed.deliver(rows)
+    for second, file in enumerate(sorted(tmp_path.glob("data/setting_polls.parquet/*"))):
+        os.utime(file, (0, NOW.timestamp() + second))
+    streams = monitor_polls(feed.fleet.stream("setting_polls", bytes_per_batch=1), feed.output)
+    streams.awaitTermination()
+    assert len(list(tmp_path.glob("output/changes_checkpoint/commits/[0-9]"))) == 4
+    feed.assert_equals(LiveMonitor(spark, feed.output).changes.read(), "on_time_transitions")
 
 
 def test_a_hot_domains_backlog_comes_in_bounded_batches(spark, tmp_path, like_a_cluster):

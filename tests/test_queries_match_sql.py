@@ -16,6 +16,7 @@ STATEMENTS = {name: name for name in statement_names() if name in QUERIES} | {
     "site_verdicts_stream": "site_verdicts",
     "site_report": "report_sections",
     "setting_transitions_stream": "on_time_transitions",
+    "live_setting_state": "latest_setting_state",
     "alert_outbox": "replayed_messages",
     "alert_outbox_stream": "streamed_messages",
     "poll_health_stream": "hourly_poll_health",
