@@ -30,8 +30,8 @@ _LATTICE_SIZE = 1 << 17
 _BATCH_SIZE = 16 << 20
 # A text's mixture of languages is estimated until no share moves by more than this in a step.
 _MIXTURE_TOLERANCE = 5e-5
-# A word of more bytes than this is scored in blocks, each after this many bytes of its context.
-_LONG_WORD, _CONTEXT = 2048, 128
+# A word of more bytes than this is scored in blocks, which gives the same likelihood faster.
+_LONG_WORD = 1024
 
 
 def _lattices(words: pa.Array, pieces: Pieces, limit: int) -> Iterator[tuple[slice, Lattice]]:
@@ -67,36 +67,15 @@ class LanguageModel:
         """The log likelihood in each language (rows) of each word."""
         is_long = pc.binary_length(words).to_numpy() > _LONG_WORD
         found = np.empty((len(self.languages), len(words)))
-        found[:, ~is_long] = self._after(words.filter(~is_long), np.zeros(len(words), int))
-        for number in np.flatnonzero(is_long):
-            found[:, number] = self._of_long_word(words.cast(pa.large_binary())[number].as_py())
-        return found
-
-    def _after(self, words: pa.Array, first_cuts: np.ndarray) -> np.ndarray:
-        """What each word's log likelihood gains from the given cut on; from cut 0, all of it."""
-        found = np.empty((len(self.languages), len(words)))
-        limit = max(_LATTICE_SIZE // len(self.languages), 1)
-        for part, lattice in _lattices(words, self.pieces, limit):
+        short, limit = np.flatnonzero(~is_long), max(_LATTICE_SIZE // len(self.languages), 1)
+        for part, lattice in _lattices(words.take(short), self.pieces, limit):
             total = lattice.forward(self.log_p.take(lattice.piece, axis=0))
-            starts = np.append(0, lattice.last_cuts[:-1] + 1) + first_cuts[part]
-            found[:, part] = (total[lattice.last_cuts] - total[starts]).T
+            found[:, short[part]] = total[lattice.last_cuts].T
+        for number in np.flatnonzero(is_long):
+            lattice = Lattice(words[number : number + 1], self.pieces)
+            found[:, number] = lattice.long_word_total(self.log_p)
         return found
 
-    def _of_long_word(self, word: bytes) -> np.ndarray:
-        """Score a word's blocks side by side, because the forward pass takes a step per byte.
-
-        That pass soon forgets where it began. The context before each block is doubled until the
-        sum no longer changes, which at worst ends with the word as one block.
-        """
-        context, before = _CONTEXT, np.inf
-        while True:
-            starts = np.arange(0, len(word), 4 * context)
-            blocks = [word[max(start - context, 0) : start + 4 * context] for start in starts]
-            total = self._after(pa.array(blocks), (starts > 0) * (context + 1)).sum(axis=1)
-            if len(blocks) == 1 or np.allclose(total, before, rtol=1e-11, atol=0):
-                return total
-            context, before = 2 * context + 1, total
-
     def predict(self, texts: pa.Array) -> Columns:
         """The likeliest language of each text's lower-cased letters, and its share of the words."""
         if not self.languages:

@@ -13,6 +13,9 @@ from sentencepiece import SentencePieceProcessor
 from fleetwarden.llm.words import offsets_of, ranges, raw_bytes
 
 _SPACE = ord(" ")
+# The probability of this many bytes cannot underflow.
+_BLOCK = 16
+_NUMBERS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,32 @@ class Pieces:
         return pd.Index(self.steps)
 
 
+def _block_matrices(chances: np.ndarray) -> np.ndarray:
+    """Per block and model, the matrix that leads from the totals before it to those at its end.
+
+    `chances` has, per cut and model, the probability of the piece from each of the cuts before.
+    """
+    n_cuts, reach, n_models = chances.shape
+    steps = chances.reshape(-1, min(_BLOCK, n_cuts), reach, n_models).transpose(1, 2, 0, 3).copy()
+    totals = np.zeros((reach + len(steps), *steps.shape[1:]))
+    totals[:reach] = np.eye(reach)[:, :, None, None]
+    for cut, step in enumerate(steps):
+        totals[reach + cut] = np.einsum("l...,lk...->k...", step, totals[cut : reach + cut])
+    return totals[-reach:].transpose(2, 3, 0, 1).copy()
+
+
+def _product(matrices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per model, the matrices applied one after the other, and the log of a factor taken out."""
+    log_scale = np.zeros(matrices.shape[1])
+    while True:
+        scale = matrices.max(axis=(2, 3))
+        matrices, log_scale = matrices / scale[..., None, None], log_scale + np.log(scale).sum(0)
+        if len(matrices) == 1:
+            return matrices[0], log_scale
+        paired = len(matrices) // 2 * 2
+        matrices = np.concatenate([matrices[1::2] @ matrices[:paired:2], matrices[paired:]])
+
+
 class Lattice:
     """Every occurrence of a piece in some words, each of which gets a space put before it.
 
@@ -84,8 +113,11 @@ class Lattice:
         edges = np.concatenate(edges, axis=1)
         order = np.argsort(depth[edges[1]] * len(data) + edges[1], kind="stable")
         self.start, self.end, self.piece = edges.take(order, axis=1)
-        layers = offsets_of(np.bincount(depth[self.end])[1:]).tolist()
-        self._layers = [slice(first, last) for first, last in pairwise(layers)]
+        self._layer_starts = offsets_of(np.bincount(depth[self.end])[1:])
+
+    @cached_property
+    def _layers(self) -> list[slice]:
+        return [slice(first, last) for first, last in pairwise(self._layer_starts.tolist())]
 
     def forward(self, log_p: np.ndarray) -> np.ndarray:
         """The log probability of each word up to each cut, summed over all ways to get there.
@@ -102,6 +134,25 @@ class Lattice:
             total[end[firsts]] = scale[firsts] + np.log(np.add.reduceat(terms, firsts))
         return total
 
+    def long_word_total(self, log_p: np.ndarray) -> np.ndarray:
+        """What `forward` ends with for a single word, without taking a step for each of its bytes.
+
+        `log_p` has a row per piece. The totals at the last few cuts are a vector, which each block
+        of bytes multiplies by a matrix, and those matrices are worked out side by side.
+        """
+        reach, n_models, n_cuts = (self.end - self.start).max(), log_p.shape[1], self.last_cuts[0]
+        step = _BLOCK * max(_NUMBERS_AT_ONCE // (_BLOCK * reach**2 * n_models), 1)
+        vector, total = np.tile(np.eye(reach)[:, -1:], (n_models, 1, 1)), np.zeros(n_models)
+        for first, last in pairwise(sorted({0, *range(n_cuts % _BLOCK, n_cuts, step), n_cuts})):
+            own = slice(*np.searchsorted(self.end, [first, last], "right"))
+            chances, end = np.zeros((last - first, reach, n_models)), self.end[own]
+            chances[end - first - 1, reach - end + self.start[own]] = np.exp(log_p[self.piece[own]])
+            matrix, log_scale = _product(_block_matrices(chances))
+            vector = matrix @ vector
+            total += log_scale + np.log(vector[:, -1, 0])
+            vector = vector / vector[:, -1:]
+        return total
+
     def edge_shares(self, log_p: np.ndarray, total: np.ndarray) -> np.ndarray:
         """For one model, the probability that a word's segmentation uses each edge."""
         shares = np.exp(total[self.start] + log_p - total[self.end])
