@@ -18,6 +18,14 @@ BATCH_BYTES = 2 << 20
 # Spark would send 64 MiB of rows at a time, of which the JVM and Python each hold several copies.
 _TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
+# Writer options for rows of megabytes, of which Parquet would buffer a hundred before it looks.
+LARGE_ROWS = {
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.block.row.count.limit": 16,
+    "compression": "zstd",
+}
+
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 

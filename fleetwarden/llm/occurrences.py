@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import (
+    LARGE_ROWS,
     Columns,
     map_batches,
     release_memory,
@@ -33,8 +34,6 @@ RUN_WORDS = 2_000_000
 
 _PIECE_ENDS, _BLANKS = ".,;:!?\n\v\f\r", " \t"
 _GROUPS_PER_BATCH = 1 << 17
-# Parquet would buffer a hundred of these large rows before it looks at their size.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 class Run(NamedTuple):
@@ -104,7 +103,7 @@ class Candidates:
 
     def __init__(self, spark: SparkSession, runs: DataFrame, are_words: bool):
         self._folder, self.are_words = scratch_folder(spark, "occurrences"), are_words
-        runs.write.options(**_SMALL_ROW_GROUPS).parquet(self._folder, compression="zstd")
+        runs.write.options(**LARGE_ROWS).parquet(self._folder)
         self.runs = spark.read.schema(runs.schema).parquet(escape_glob(self._folder))
 
     def discard(self) -> None:

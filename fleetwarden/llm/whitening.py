@@ -11,7 +11,7 @@ over `lanes`, such that both products fill a square grid of tasks evenly.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from fleetwarden.llm.batches import map_batches, rows_of
+from fleetwarden.llm.batches import LARGE_ROWS, map_batches, rows_of
 from fleetwarden.sources.scratch import materialize
 
 # A block has at most this many entries, and a task multiplies about this many blocks.
@@ -142,15 +142,17 @@ def index_rows(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, numbers = pa.array([TaskContext.get().partitionId()], pa.int32()), count()
         for batch in batches:
-            for start in range(0, len(batch), most_rows):
-                kept, vectors = batch.slice(start, most_rows).columns
+            edges = np.linspace(0, len(batch), math.ceil(len(batch) / most_rows) + 1, dtype=int)
+            for start, end in pairwise(edges):
+                kept, vectors = batch[start:end].columns
                 values = vectors.flatten().to_numpy().reshape(-1, width)
                 sizes = [[next(numbers)], pa.array([len(values)], pa.int32())]
                 together = pa.ListArray.from_arrays([0, len(kept)], kept)
                 columns = [task, *sizes, [values.tobytes()], [values.sum(axis=0)], together]
                 yield pa.record_batch(columns, names=schema.names)
 
-    stored = materialize(usable.where(F.size("vector") == width).mapInArrow(cut, schema), "blocks")
+    stored = usable.where(F.size("vector") == width).mapInArrow(cut, schema)
+    stored = materialize(stored, "row-blocks", LARGE_ROWS)
     # As in `zipWithIndex`, one number per task passes through the application.
     sizes = stored.groupBy("task").agg(F.count("*"), F.sum("n"), F.max("n")).toArrow()
     tasks, n_blocks, n_rows, heights = (values.to_numpy() for values in sizes.columns)

@@ -27,7 +27,8 @@ def assert_equal_up_to_signs(found, expected):
     np.testing.assert_allclose(found * signs, expected, atol=1e-7)
 
 
-def test_many_blocks_far_from_the_origin_agree_with_numpy(spark, like_a_cluster):
+def test_many_blocks_far_from_the_origin_agree_with_numpy(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr("fleetwarden.llm.whitening._BLOCKS_PER_TASK", 3)
     random = np.random.default_rng(1)
     vectors = random.normal(size=(500, 3)) @ random.normal(size=(3, 3)) + 1e6
     vectors[:170] = vectors[0]
