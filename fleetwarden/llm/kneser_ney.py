@@ -10,24 +10,24 @@ cost of a text is a sum over its keys, and each can be looked up on its own.
 
 Only what has a bounded size goes to every task: the commonest keys, and a Bloom filter of the
 bigrams. Those keys are scored where the text is read, which keeps hot ones away from the shards.
-All others travel to their shard as compressed sorted arrays, and texts are never shuffled.
+All others are routed to their shard as compressed sorted arrays, and texts are never shuffled.
 """
 
 import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby, pairwise
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import Columns, map_batches, rows_of, small_batches, with_text_last
+from fleetwarden.llm.routing import FAN_OUT, by_shard, pack, routed, unpack
 from fleetwarden.llm.words import GOLDEN, mix, offsets_of, split_words
 from fleetwarden.operators.bloom import bloom_filter, may_hold
 from fleetwarden.sources.scratch import materialize
@@ -47,27 +47,8 @@ _NO_ID = -(1 << 63)
 _TOTAL, _PRUNED, _KEPT_BY_COUNT, _PREDECESSORS, _TALLY_WIDTH = 0, 1, slice(2, 5), 5, 6
 # The roles of a key in a text, as bits: which of its two costs the text pays.
 _PREDICTED, _CONTEXT = 1, 2
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit numbers, each byte place on its own. Small positive ones take least space."""
-    values = values.astype("<u8")
-    width = max(math.ceil(int(values.max(initial=0)).bit_length() / 8), 1)
-    places = values.view(np.uint8).reshape(-1, 8).T[:width]
-    stream, parts = zstandard.ZstdCompressor(level=1).compressobj(), [bytes([width])]
-    for place in places:
-        parts += stream.compress(place.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The numbers that were packed."""
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(packed[1:])
-    values = np.zeros(len(data) // packed[0], np.int64)
-    for place in reversed(np.split(np.frombuffer(data, np.uint8), packed[0])):
-        values <<= 8
-        values |= place
-    return values
+# On the way to the shards, these roles mark a text's number of words and its common keys' costs.
+_OWN_SUMS = 4, 5, 6
 
 
 def _pack_gaps(values: np.ndarray) -> bytes:
@@ -111,14 +92,6 @@ def _bigram_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first.view(np.uint64) * GOLDEN + second.view(np.uint64)).view(np.int64)
 
 
-def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of these shards with the places where it occurs, in order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(np.diff(shards[order], prepend=-1)).tolist()
-    for first, last in pairwise([*firsts, len(shards)]):
-        yield int(shards[order[first]]), order[first:last]
-
-
 @dataclass(frozen=True)
 class KeySpace:
     """Which shard a word or a bigram belongs to.
@@ -129,6 +102,7 @@ class KeySpace:
 
     frequent: np.ndarray
     n_shards: int
+    fan_out: int
 
     def numbers(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A list of the frequent words and then the others sorted, and each word's place in it."""
@@ -248,6 +222,26 @@ def _map_shards(
     return map_batches(dealt.sortWithinPartitions("shard", *order), run, schema)
 
 
+def _sent_tallies(rows: DataFrame, width: int, space: KeySpace) -> DataFrame:
+    """Send each word of packed tables to a `shard`, with its `tally` of that width.
+
+    In front of that tally, the tables have how many shards beyond the word's own it is to go.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for words, values in (_unpack_table(*row, 1 + width) for row in rows_of(batches)):
+            shards = (words % space.n_shards + values[:, 0]) % space.n_shards
+            yield np.vstack([shards, words, values[:, 1:].T])
+
+    def address(entries: np.ndarray) -> Iterator[tuple]:
+        entries = entries[:, np.argsort(entries[1], kind="stable")]
+        for shard, part in by_shard(entries[0]):
+            yield shard, *_pack_table(entries[1, part], entries[2:, part].T)
+
+    schema = "shard int, words binary, tally binary"
+    return routed(rows, listed, address, schema, space.n_shards, space.fan_out)
+
+
 def _frequent_words(sample: DataFrame, n_most: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for (texts,) in small_batches(batches):
@@ -260,30 +254,33 @@ def _frequent_words(sample: DataFrame, n_most: int) -> np.ndarray:
 
 
 def _count_bigrams(docs: DataFrame, space: KeySpace, min_count: int) -> DataFrame:
-    """Per `shard`, the `bigrams` that it keeps and the `summary` of all its counts.
+    """Per `shard`, its kept `bigrams`, the `summary` of its counts, and its words' `tally`.
 
-    The other rows bring a shard's `words` their `tally` in a `source` shard. One more column of
-    that tally says whether the source has kept a bigram of the word.
+    One more column of that tally is 1 plus the shard if it has kept a bigram of the word, else 0.
     """
     n_frequent = len(space.frequent)
 
-    def count(texts: pa.Array) -> Iterator[tuple]:
-        words, n_words = _word_keys(texts)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for (texts,) in small_batches(batches, _BATCH_BYTES):
+            yield count_batch(*_word_keys(texts))
+
+    def count_batch(words: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         words, numbers = space.numbers(words)
         pairs, counts = np.unique(_before(numbers, n_words) << 32 | numbers, return_counts=True)
         pairs = np.stack(np.divmod(pairs, 1 << 32))
-        for shard, part in _by_shard(space.bigram_shards(words, *pairs)):
+        return np.vstack([space.bigram_shards(words, *pairs), words[pairs], counts])
+
+    def address(entries: np.ndarray) -> Iterator[tuple]:
+        words, numbers = space.numbers(entries[1:3].ravel())
+        pairs, counts = numbers.reshape(2, -1), entries[3]
+        for shard, part in by_shard(entries[0]):
+            part = part[np.argsort(pairs[0, part], kind="stable")]
             own = pairs[:, part]
             used, places = np.unique(own[own >= n_frequent], return_inverse=True)
             own[own >= n_frequent] = n_frequent + places
             bigrams = _pack_gaps(own[0]), pack(own[1]), pack(counts[part])
             yield shard, _pack_gaps(words[used]), *bigrams
 
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for (texts,) in small_batches(batches, _BATCH_BYTES):
-            if rows := list(count(texts)):
-                yield list(zip(*rows))
-
     def add_counts(rows: list[tuple]) -> tuple[np.ndarray, ...]:
         listed = [_unpack_gaps(row[1]) for row in rows]
         words, numbers = space.numbers(np.concatenate(listed))
@@ -299,46 +296,46 @@ def _count_bigrams(docs: DataFrame, space: KeySpace, min_count: int) -> DataFram
         words, first, second, counts = add_counts(list(rows))
         kept = counts >= min_count
         bigrams = np.concatenate([words[first[kept]], words[second[kept]]])
-        yield shard, None, None, None, pack(bigrams), pack(counts[kept]), _summary(counts)
         tally = np.zeros((len(words), _TALLY_WIDTH + 1), np.int64)
         by_count = (kept & (counts.clip(max=3) == count) for count in (1, 2, 3))
         for column, weights in enumerate([counts, counts * ~kept, *by_count]):
             tally[:, column] = np.bincount(first, weights, len(words))
         tally[:, _PREDECESSORS] = np.bincount(second, minlength=len(words))
-        tally[first[kept], -1] = tally[second[kept], -1] = 1
+        tally[first[kept], -1] = tally[second[kept], -1] = 1 + shard
         seen = np.flatnonzero(tally.any(axis=1))
         seen = seen[np.argsort(words[seen])]
-        for home, part in _by_shard(words[seen] % space.n_shards):
-            yield home, shard, *_pack_table(words[seen[part]], tally[seen[part]]), None, None, None
+        homeward = _pack_table(words[seen], np.pad(tally[seen], [(0, 0), (1, 0)]))
+        yield shard, *homeward, pack(bigrams), pack(counts[kept]), _summary(counts)
 
     sent = "shard int, words binary, first binary, second binary, counts binary"
-    counted = map_batches(with_text_last(docs, []), count_batches, sent)
+    counted = routed(with_text_last(docs, []), count, address, sent, space.n_shards, space.fan_out)
     schema = (
-        "shard int, source int, words binary, tally binary, "
-        "bigrams binary, counts binary, summary array<long>"
+        "shard int, words binary, tally binary, bigrams binary, counts binary, summary array<long>"
     )
     return materialize(_map_shards(counted, space, merge, schema), "bigrams")
 
 
 def _tally_words(counted: DataFrame, space: KeySpace) -> DataFrame:
-    """For each `shard`, the whole `tally` of its own `words` and of those in its kept bigrams."""
+    """Per `shard`, the whole `tally` of its `words`, and again of those `wanted` elsewhere."""
 
     def add(shard: int, rows: Iterator[tuple]) -> Iterator[tuple]:
         rows = list(rows)
-        words = np.sort(pd.unique(np.concatenate([_unpack_gaps(row[2]) for row in rows])))
-        total, wanted = np.zeros((len(words), _TALLY_WIDTH), np.int64), {}
-        for _, source, *packed in rows:
+        words = np.sort(pd.unique(np.concatenate([_unpack_gaps(row[1]) for row in rows])))
+        total, wanted = np.zeros((_TALLY_WIDTH, len(words)), np.int64), []
+        for _, *packed in rows:
             own, tally = _unpack_table(*packed, _TALLY_WIDTH + 1)
-            at = np.searchsorted(words, own)
-            total[at] += tally[:, :-1]
-            wanted[source] = at[tally[:, -1] > 0]
-        yield shard, *_pack_table(words, total), _summary(total[:, _PREDECESSORS])
-        for source, at in wanted.items():
-            if source != shard and len(at):
-                yield source, *_pack_table(words[at], total[at]), None
-
-    parts = counted.where("source IS NOT NULL").select("shard", "source", "words", "tally")
-    schema = "shard int, words binary, tally binary, summary array<long>"
+            at, source = np.searchsorted(words, own), tally[:, -1] - 1
+            for sums, counts in zip(total, tally.T):
+                np.add.at(sums, at, counts)
+            wanted.append(np.stack([at, source - shard])[:, (source >= 0) & (source != shard)])
+        at, beyond = (wanted := np.hstack(wanted))[:, np.argsort(wanted[0], kind="stable")]
+        replies = _pack_table(words[at], np.vstack([beyond, total[:, at]]).T)
+        yield shard, *_pack_table(words, total.T), *replies, _summary(total[_PREDECESSORS])
+
+    parts = _sent_tallies(counted.select("words", "tally"), _TALLY_WIDTH + 1, space)
+    schema = (
+        "shard int, words binary, tally binary, wanted binary, replies binary, summary array<long>"
+    )
     return materialize(_map_shards(parts, space, add, schema), "word-tallies")
 
 
@@ -366,8 +363,9 @@ def _cost_shards(
         tables = *_pack_table(keys[order], costs[order]), *_pack_table(keys[top], costs[top])
         yield shard, *tables, pack(bigram_keys)
 
-    kept = counted.where("source IS NULL").select("shard", "bigrams", "counts")
-    both = tallies.drop("summary").unionByName(kept, allowMissingColumns=True)
+    replies = _sent_tallies(tallies.select("wanted", "replies"), _TALLY_WIDTH, space)
+    known, kept = tallies.select(*replies.columns), counted.select("shard", "bigrams", "counts")
+    both = known.union(replies).unionByName(kept, allowMissingColumns=True)
     schema = (
         "shard int, keys binary, key_costs binary, "
         "common_keys binary, common_costs binary, bigram_keys binary"
@@ -388,20 +386,21 @@ def fit_bigram_model(
     *,
     shard_bytes: int = SHARD_BYTES,
     n_common: int = COMMON_KEYS,
+    fan_out: int = FAN_OUT,
 ) -> BigramModel:
     """Count every bigram of every text. Words are the runs between ASCII white space.
 
     Bigrams seen fewer than `min_count` times count for all totals and discounts, but their share
     goes to the back-off weight. Otherwise the model would know its own texts by heart, and any that
-    has a copy or two would look unnaturally predictable. `shard_bytes` and `n_common` do not change
-    any probability.
+    has a copy or two would look unnaturally predictable. `shard_bytes`, `n_common` and `fan_out` do
+    not change any probability.
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_full = n_bytes / shard_bytes
     n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = docs.select("text").sample(min(1 / n_full, 1.0), seed=0)
     n_shards = math.ceil(max(n_full, min(32 * n_full, n_partitions)))
-    space = KeySpace(_frequent_words(sample, n_common // 16), n_shards)
+    space = KeySpace(_frequent_words(sample, n_common // 16), n_shards, fan_out)
     counted = _count_bigrams(docs, space, min_count)
     tallies = _tally_words(counted, space)
     smoothing = Smoothing.of(_total_summary(counted), _total_summary(tallies))
@@ -420,6 +419,13 @@ def _sum_costs(postings: np.ndarray, costs: np.ndarray, n: int) -> np.ndarray:
     return np.concatenate([np.bincount(postings >> 2, part, n) for part in paid]).astype(np.int64)
 
 
+def _numbered(doc_ids: np.ndarray, variants: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each pair of id and variant, and the distinct pairs as two rows."""
+    (id_numbers, ids), (variant_numbers, kinds) = map(pd.factorize, (doc_ids, variants))
+    numbers, pairs = pd.factorize(id_numbers << 32 | variant_numbers)
+    return numbers, np.stack([ids[pairs >> 32], kinds[pairs & 0xFFFFFFFF]])
+
+
 def _questions(docs: DataFrame, model: BigramModel) -> DataFrame:
     """Per `batch` and `shard`, the keys that are `asked` for, with their `postings`.
 
@@ -443,29 +449,39 @@ def _questions(docs: DataFrame, model: BigramModel) -> DataFrame:
         shards = space.bigram_shards(words, *numbers.reshape(2, -1))
         yield bigrams[held], postings[held] & ~_PREDICTED | _CONTEXT, shards
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         common = pd.Index(common_keys)
         for doc_ids, variants, texts in small_batches(batches, _BATCH_BYTES):
-            doc_ids, variants, n = doc_ids.to_numpy(), variants.to_numpy(), len(texts)
-            (words, n_words), batch = _word_keys(texts), zlib.crc32(doc_ids)
-            costs, others = 0, []
+            names, n = np.stack([doc_ids.to_numpy(), variants.to_numpy()]), len(texts)
+            (words, n_words), costs, others = _word_keys(texts), 0, []
             for keys, postings, shards in occurrences(words, n_words):
                 found = common.get_indexer(keys)
                 known = found >= 0
                 costs += _sum_costs(postings[known], common_costs[found[known]], n)
-                others.append((keys[~known], postings[~known], shards[~known]))
-            own = *_pack_table(doc_ids, variants), None, None, pack(n_words), _pack_signed(costs)
-            rows = [(batch % space.n_shards, batch, *own)]
-            keys, postings, shards = map(np.concatenate, zip(*others))
-            for shard, part in _by_shard(shards):
-                part = part[np.argsort(keys[part])]
-                # A shard is told only of the texts that ask it something.
-                owners, roles = np.divmod(postings[part], 4)
-                asks = np.bincount(owners, minlength=n) > 0
-                asked = _pack_table(keys[part], (np.cumsum(asks) - 1)[owners] << 2 | roles)
-                asking = _pack_table(doc_ids[asks], variants[asks])
-                rows.append((shard, batch, *asking, *asked, None, None))
-            yield list(zip(*rows))
+                owners, roles = np.divmod(postings[~known], 4)
+                others.append(np.vstack([shards[~known], keys[~known], roles, names[:, owners]]))
+            own = [
+                np.vstack([names[0] % space.n_shards, sums, np.full(n, role), names])
+                for role, sums in zip(_OWN_SUMS, [n_words, *costs.reshape(2, -1)])
+            ]
+            yield np.hstack(own + others)
+
+    def address(entries: np.ndarray) -> Iterator[tuple]:
+        shards, keys, roles, *names = entries
+        owners, named = _numbered(*names)
+        batch, is_own = zlib.crc32(named[0].tobytes()), roles >= _OWN_SUMS[0]
+        sums = np.zeros((len(_OWN_SUMS), named.shape[1]), np.int64)
+        np.add.at(sums, (roles[is_own] - _OWN_SUMS[0], owners[is_own]), keys[is_own])
+        texts = np.unique(owners[is_own])
+        own = None, None, pack(sums[0, texts]), _pack_signed(sums[1:, texts].ravel())
+        yield batch % space.n_shards, batch, *_pack_table(*named[:, texts]), *own
+        asking = np.flatnonzero(~is_own)
+        for shard, part in by_shard(shards[asking]):
+            part = asking[part][np.argsort(keys[asking[part]])]
+            # A shard is told only of the texts that ask it something.
+            texts, numbers = np.unique(owners[part], return_inverse=True)
+            asked = _pack_table(keys[part], numbers << 2 | roles[part])
+            yield shard, batch, *_pack_table(*named[:, texts]), *asked, None, None
 
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id")
     named = docs.select(doc_id, F.col("variant").cast("long"), "text")
@@ -473,7 +489,8 @@ def _questions(docs: DataFrame, model: BigramModel) -> DataFrame:
         "shard int, batch long, doc_ids binary, variants binary, "
         "asked binary, postings binary, n_words binary, costs binary"
     )
-    return map_batches(with_text_last(named, ["id", "variant"]), ask, schema)
+    texts = with_text_last(named, ["id", "variant"])
+    return routed(texts, ask, address, schema, space.n_shards, space.fan_out)
 
 
 def _answers(questions: DataFrame, model: BigramModel) -> DataFrame:

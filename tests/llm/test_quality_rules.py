@@ -10,13 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fleetwarden.llm import quality_rules
-from fleetwarden.llm.kneser_ney import fit_bigram_model, pack, perplexities, unpack
+from fleetwarden.llm.kneser_ney import fit_bigram_model, perplexities
 from fleetwarden.llm.quality_rules import QualityRules, apply_quality_rules, text_measures
 from fleetwarden.llm.queries import quality_verdicts
+from fleetwarden.llm.routing import pack, unpack
 from fleetwarden.llm.statements import TEXT_MEASURES_SQL
 from fleetwarden.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, assert_agrees_with_sql, documents, prose, table
-from tests.support import rows_of
+from tests.support import measuring, rows_of
 
 WITH_LANGUAGE = "doc_id long, text string, lang string"
 
@@ -152,6 +153,22 @@ def test_texts_of_one_id_have_their_own_lower_order_perplexity(spark):
     assert list(Counter(found).values()) == [3, 3]
 
 
+def test_relays_keep_rows_from_growing_with_the_square_of_the_shards(spark):
+    rng = Random(7)
+    texts = [prose(rng, 500) for _ in range(60)]
+    docs, n_bytes = documents(spark, [*enumerate(texts), (None, "")]), sum(map(len, texts))
+
+    def scored(**layout):
+        with measuring(spark) as work:
+            found = rows_of(perplexities(docs, fit_bigram_model(docs, 2, n_common=64, **layout)))
+        return found, work.rows_shuffled
+
+    (expected, least_rows), n_shards = scored(), 49
+    relayed, n_rows = scored(shard_bytes=n_bytes // n_shards + 1, fan_out=7)
+    assert relayed == expected
+    assert n_rows - least_rows < n_shards**2
+
+
 def test_bands_equal_those_of_numpy_and_a_perplexity_on_a_band_is_kept(spark):
     random = np.random.default_rng(6)
     logs = {"wide": random.normal(6, 1, 99), "narrow": random.normal(5, 0.01, 50)}
