@@ -33,8 +33,8 @@ _PROSE_TAGS = _HEADINGS | _PARAGRAPHS | {TEXT}
 # Text counts as part of the template once it was the same on this many pages.
 _TEMPLATE_PAGES = 2
 # Such text still weighs a little, for all pages of a host may be copies of one. Text in repeated
-# boxes, as comments and teasers are, weighs less than running text.
-_TEMPLATE_WEIGHT, _RECORD_WEIGHT = 0.05, 0.3
+# boxes, as comments and teasers are, weighs less than running text, and so does a box with a mark.
+_TEMPLATE_WEIGHT, _RECORD_WEIGHT, _MARKED_WEIGHT = 0.05, 0.3, 0.5
 # A host's page shapes are aligned in this many groups, then those in fewer, and at last in one.
 _GROUPS_PER_LEVEL = (1024, 32, 1)
 _BATCH_BYTES = 8 << 20
@@ -122,6 +122,8 @@ class _Evidence(NamedTuple):
     prose: float = 0
     free_prose: float = 0
     mains: int = 0
+    # Single `article` elements that have a heading.
+    articles: int = 0
     n_paragraphs: int = 0
 
 
@@ -173,8 +175,11 @@ class _Extractor:
             return _Evidence(headings=total.text + total.headings)
         if tag in _PARAGRAPHS:
             total = total._replace(prose=total.text, free_prose=total.text)
+        is_article = tag == "article" and total.headings > 0 and not part.repeated
         return total._replace(
-            mains=total.mains + (tag == "main"), n_paragraphs=total.n_paragraphs + (tag == "p")
+            mains=total.mains + (tag == "main"),
+            articles=total.articles + is_article,
+            n_paragraphs=total.n_paragraphs + (tag == "p"),
         )
 
     def _add_up(self, part: Wrapper) -> _Content:
@@ -197,16 +202,22 @@ class _Extractor:
         own, page = self.evidence[part], self.evidence[self.wrapper]
         if tag in ("article", "div", "form", "main", "section"):
             is_titled = titles and own.n_paragraphs and "head" not in part.label.lower()
-            if is_titled or own.mains:
+            if mark == FURNITURE:
+                is_all = own.headings and own.text and not (page.headings or page.text)
+            else:
+                is_all = own.articles == page.articles == 1 and 2 * own.text > page.text
+            if is_titled or own.mains or is_all:
                 return False
         if mark == HINT:
             is_main = 2 * own.text > page.text and not page.free_prose
-            return not (is_main or own.prose or own.headings and not own.text)
+            is_running = own.prose or own.text and tag != "div" or own.headings and not own.text
+            return not (is_main or is_running)
         # The layout's names are overruled only where the page has no prose anywhere else.
         return not (mark == LAYOUT and 2 * own.prose > page.text and not page.free_prose)
 
     def _weight(self, part: Wrapper) -> float:
-        return self._content(part).weight / part.pages
+        prior = _MARKED_WEIGHT if part.label[0] in MARKS else 1
+        return prior * self._content(part).weight / part.pages
 
     def _children(self, own: Wrapper, known: Wrapper) -> list[tuple[Wrapper, Wrapper]]:
         """A page's parts with the host's. One that the wrapper lacks stands for itself."""
@@ -277,6 +288,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     The text is the article with its headline, one block per line, without menus, headers, footers,
     sidebars, notices, adverts, forms and comments. It is empty if there is none or `html` is null.
+    If two unmarked boxes tie for the most prose, both are the article.
 
     The wrappers are inferred from these pages unless those of `infer_wrappers` are given. A page
     whose host has none is its own wrapper. Pages without a host in their `url` share one.

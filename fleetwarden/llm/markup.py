@@ -80,12 +80,16 @@ class Element:
     children: list["Element | Block"] = field(default_factory=list)
 
 
-def _mark_of(name: str) -> str:
-    words = {word.lower() for word in _NAME_WORD.findall(name)} - _NEUTRAL_WORDS
-    listed = (words & _FOREIGN_WORDS) | (words & _LAYOUT_WORDS)
-    if not listed or name.startswith(_DESCRIPTIVE):
+def _mark_of(name: str, tag: str) -> str:
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    words = [word for word in words if word not in _NEUTRAL_WORDS]
+    listed = [word in _FOREIGN_WORDS or word in _LAYOUT_WORDS for word in words]
+    if not any(listed) or name.startswith(_DESCRIPTIVE):
         return ""
-    return HINT if listed != words else FURNITURE if words & _FOREIGN_WORDS else LAYOUT
+    if all(listed):
+        return LAYOUT if _FOREIGN_WORDS.isdisjoint(words) else FURNITURE
+    # The last word says what a box is: `acme-comments` are comments, and `comments-open` is not.
+    return FURNITURE if tag == "div" and words[-1] in _FOREIGN_WORDS else HINT
 
 
 def label_of(tag: str, attributes: str) -> str:
@@ -101,7 +105,7 @@ def label_of(tag: str, attributes: str) -> str:
             or values.get("aria-hidden") == "true"
             or bool(_HIDING_STYLE.search(values.get("style", "")))
         )
-        marks = mark + FURNITURE * is_hidden + "".join(map(_mark_of, names))
+        marks = mark + FURNITURE * is_hidden + "".join(_mark_of(name, tag) for name in names)
         mark = min(marks, key=MARKS.index, default="")
         tag = values["role"] if values.get("role") in ("main", "article") else tag
     return mark + ".".join([tag, *names[:1]])

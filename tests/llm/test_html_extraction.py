@@ -177,13 +177,25 @@ def assert_only_the_article_comes_back(layout, n_pages):
         '<div class="related-posts"><p>{x}</div><div class="share"><p>{x} {x}</div></article>',
         '<article><h1>{a}</h1><p>{b}<p>{c}<div id="acme-comments"><div class="c"><p>{x}</div>'
         '<div class="c"><p>{x}</div></div></article>',
+        '<div class="main right-sidebar"><article><h2>{a}</h2><p>{b}<p>{c}</article></div>'
+        '<div class="bio"><p>{a}</div>',
+        '<div class="content-sidebar-wrap"><article><h2>{a}</h2>{b}<br>{c}</article></div>',
+        '<article class="sponsored"><h2>{a}</h2><p>{b}<p>{c}</article>',
+        '<article><h1>{a}</h1><p>{b}<table class="market-share"><tr><td>{c}</table></article>',
+        '<article><h1>{a}</h1><p>{b}<p>{c}<div class="acme-comments"><p>{x}</div></article>',
+        '<div class="story"><h2>{a}</h2><p>{b}<p>{c}</div><div class="td-sidebar"><p>{x}</div>',
     ],
-    ids=range(10),
+    ids=range(16),
 )
 def test_a_name_alone_drops_no_prose_of_the_article(layout, n_pages):
     assert_only_the_article_comes_back(layout, n_pages)
 
 
+def test_boxes_that_tie_are_both_kept():
+    html = '<div class="one"><p>abc def</p></div><div class="two"><p>ghi jkl</p></div>'
+    assert _Extractor(learned([html])).main_text(html) == "abc def\nghi jkl"
+
+
 @pytest.mark.parametrize("depth", [5, 5000])
 def test_the_depth_of_a_page_does_not_matter(depth):
     page = '<div id="menu">{x}</div><article><h1>{a}</h1><p>{b}<p>{c}</article><aside>{x}</aside>'
