@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-What is written here outlives any executor. It is never deleted by this library, because a result
-may still be reading from it; give the folder an expiry rule.
+What is written here outlives any executor. Nothing here deletes it, because a result may still be
+reading from it; give the folder an expiry rule.
 """
 
 import re
