@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from fleetwarden.operators.bloom import bloom_filter, may_hold
-from fleetwarden.operators.keyed import lookup_join
+from fleetwarden.operators.keyed import fits_broadcast, lookup_join
 from fleetwarden.sources.scratch import materialize
 from fleetwarden.tasks import ship_with_tasks
 
@@ -164,6 +164,9 @@ class PatternIndex:
             F.struct(*others.columns).alias("row"), F.make_valid_utf8(text).alias("text")
         )
         hits = given.mapInArrow(scan, StructType([given.schema["row"], *from_arrow_schema(_HIT)]))
+        if not (rows.isStreaming or fits_broadcast(self._anchors)):
+            # Once the planner knows that hits are few, it takes them to the anchors.
+            hits = materialize(hits, "anchor-hits")
         candidates = lookup_join(hits, self._anchors, _ANCHOR, spread_by=["row", "snippet"])
         return candidates.where(self._is_match()).select("row.*", "pattern")
 
