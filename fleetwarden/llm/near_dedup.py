@@ -10,7 +10,7 @@ candidates. The pairs of a bucket are never listed, for a bucket may hold a thir
 3. Whatever is still outside a bucket's largest component visits every block of that bucket.
 
 Before steps 2 and 3, a crowded bucket loses the nodes that provably have no link left in it, and a
-block with many visitors is copied to several tasks. In the end any two nodes of a bucket were
+block's meeting with its visitors is cut into tiles. In the end any two nodes of a bucket were
 compared, or are connected anyway, or cannot be near copies.
 """
 
@@ -39,6 +39,8 @@ BLOCK_SHINGLES = 1_000_000
 _LEAST_WEIGHT = 1000
 # Counting shingles is cheaper than visiting once a bucket's guests would fill this much of a block.
 _CROWDED_SHARE = 0.5
+# A tile has about this share of a full block's residents, and as many visitors.
+_TILE_SHARE = 0.25
 # Small enough for a batch's shingles to stay in the processor's cache through all permutations.
 _BATCH_BYTES = 1 << 19
 
@@ -105,6 +107,8 @@ def _merge_block(
 ) -> list[tuple[str, str]]:
     parts = (part for _, part in groupby(members, attrgetter("visiting")))
     residents = list(next(parts))
+    if residents[0].visiting:
+        return []
     block = _Block(residents, similarity)
     for number in range(1, len(residents)) if among_residents else ():
         block.link(residents[number], among=number)
@@ -125,7 +129,10 @@ def _merges(members: DataFrame, similarity: Similarity, among_residents: bool) -
             if edges := _merge_block(block, similarity, among_residents):
                 yield list(zip(*edges))
 
-    dealt = members.select(*_Member._fields).repartition("block")
+    # The tiles of a block have consecutive numbers, which spreads them over the tasks.
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod("block", F.lit(n_tasks)).cast("int")
+    dealt = members.select(*_Member._fields).repartitionById(n_tasks, task)
     ordered = dealt.sortWithinPartitions("block", "visiting", "component")
     return map_batches(ordered, run, "node string, neighbor string")
 
@@ -205,18 +212,24 @@ def _remaining_visits(seats: DataFrame, unsettled: DataFrame) -> DataFrame:
 def _meetings(visits: DataFrame, members: DataFrame, block_nodes: int) -> DataFrame:
     """The visitors and the residents of each visited `block`, with their components.
 
-    A block is there once, under a new number, for about every `block_nodes` of its visitors.
+    Both are cut into groups, and each pair of groups is a *tile* with a block number of its own.
     """
-    visits = materialize(visits.distinct(), "visits")
-    n_copies = F.ceil(F.count("*") / block_nodes).alias("n_copies")
-    visited = materialize(visits.groupBy("block").agg(n_copies), "visited-blocks")
-    guests = lookup_join(visits, visited, ["block"], spread_by=["node"]).select(
-        "node", "block", F.lit(True).alias("visiting"), F.pmod(F.xxhash64("node"), "n_copies")
+    visits, tile_nodes = materialize(visits.distinct(), "visits"), max(block_nodes * _TILE_SHARE, 1)
+    hosts = members.select("node", "block").join(visits.select("block").distinct(), "block")
+    present = visits.withColumn("visiting", F.lit(True)).unionByName(
+        hosts.withColumn("visiting", F.lit(False))
     )
-    copies = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
-    hosts = members.join(visited, "block").select("node", "block", F.lit(False), copies)
-    present = guests.union(hosts).toDF("node", "block", "visiting", "copy")
-    present = present.select("node", F.xxhash64("block", "copy").alias("block"), "visiting")
+    visiting, across, down = F.col("visiting"), F.col("across"), F.col("down")
+    grids = present.groupBy("block").agg(
+        F.ceil(F.count_if(visiting) / tile_nodes).alias("across"),
+        F.ceil(F.count_if(~visiting) / tile_nodes).alias("down"),
+    )
+    own = F.pmod(F.hash("node"), F.when(visiting, across).otherwise(down))
+    row, column = (own * across, (own + 1) * across - 1), (own, across * down - 1, across)
+    tiles = F.explode(F.when(visiting, F.sequence(*column)).otherwise(F.sequence(*row)))
+    present = lookup_join(present, materialize(grids, "tiles"), ["block"], spread_by=["node"])
+    number = (F.shiftright("block", 1) + F.col("tile")).alias("block")
+    present = present.withColumn("tile", tiles).select("node", number, "visiting")
     return materialize(present.join(members.select("node", "component"), "node"), "present")
 
 
