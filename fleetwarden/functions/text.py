@@ -1,7 +1,7 @@
 """Text expressions with byte-oriented rules: ASCII case only, and lines that end at line feeds."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import groupby
 from os.path import commonprefix
 from string import ascii_lowercase, ascii_uppercase
@@ -52,7 +52,7 @@ def mentions(text: ColumnOrName, *words: str) -> Column:
     return matches(text, f"(?i){re.escape(stem)}(?:{endings})")
 
 
-def pattern_for_any(literals: Iterable[str], escape: Callable[[str], str] = re.escape) -> str:
+def pattern_for_any(literals: Iterable[str]) -> str:
     """A pattern that occurs wherever one of the literals does; with none, it never does.
 
     Literals share their common beginnings, so thousands of them cost little more than a few.
@@ -60,9 +60,9 @@ def pattern_for_any(literals: Iterable[str], escape: Callable[[str], str] = re.e
     literals = sorted(literals)
     stem = commonprefix(literals)
     if not literals or literals[0] == stem:
-        return escape(stem) if literals else "(?!)"
+        return re.escape(stem) if literals else "(?!)"
     branches = groupby((literal[len(stem) :] for literal in literals), lambda rest: rest[0])
-    return f"{escape(stem)}(?:{'|'.join(pattern_for_any(rests, escape) for _, rests in branches)})"
+    return f"{re.escape(stem)}(?:{'|'.join(pattern_for_any(rests) for _, rests in branches)})"
 
 
 def contains_any(text: ColumnOrName, literals: Sequence[str]) -> Column:

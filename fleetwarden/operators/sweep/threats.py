@@ -60,14 +60,19 @@ def in_scan(rules: Rules) -> tuple[str, ...]:
 class Threats:
     """Plugin folder names, code signatures and attacker domains: any number, all in exact case.
 
-    Each is a short tuple, which becomes part of the scan, or a one-column table, which stays on the
-    cluster and is joined. Either way gives the same results, and no whole file is shuffled.
+    Each is a tuple or a one-column table. A short tuple becomes part of the scan, and anything else
+    is joined on the cluster. Either way gives the same results, and no whole file is shuffled.
     """
 
     slugs: Rules = ()
     signatures: Rules = ()
     c2_domains: Rules = ()
 
+    def __post_init__(self):
+        for (name, rules), few in zip(vars(self).items(), _FEW_RULES.values()):
+            if len(in_scan(rules)) > few:
+                object.__setattr__(self, name, rule_table(SparkSession.active(), rules))
+
     @classmethod
     def from_table(cls, threat_list: DataFrame) -> "Threats":
         """Load a table of `kind` and `pattern`, fetching no more than its first few rows."""

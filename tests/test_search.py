@@ -82,6 +82,7 @@ def test_a_long_threat_list_stays_a_table(spark):
     loaded = Threats.from_table(spark.range(1000).selectExpr(kind, "string(id) pattern"))
     assert loaded.slugs == ("0", "1", "2")
     assert isinstance(loaded.signatures, DataFrame) and isinstance(loaded.c2_domains, DataFrame)
+    assert isinstance(Threats(signatures=tuple(map(str, range(17)))).signatures, DataFrame)
 
 
 def test_the_sweep_gives_the_same_rows_with_its_rules_in_tables(
