@@ -28,6 +28,7 @@ from fleetwarden.queries.catalog import all_queries
 from fleetwarden.session import build_session
 from fleetwarden.sources.fleet import Fleet
 from fleetwarden.sources.jdbc import DatabaseSource, LiveServer, fetch_databases, fetch_panel_tables
+from fleetwarden.sources.store import superseded_folders
 from fleetwarden.streaming.audit import track_compliance
 from fleetwarden.streaming.monitor import catch_up, monitor_polls, track_poll_health
 from fleetwarden.streaming.sweep import track_verdicts
@@ -382,6 +383,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     stream.awaitTermination()
 
 
+@_job("leftovers", OUTPUT)
+def _leftovers(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a stopped job's output that nothing reads and that may be deleted."""
+    for folder in superseded_folders(spark, args.output):
+        print(folder)
+
+
 @_job(
     "query",
     _option("name", "one of: %(choices)s", choices=all_queries(), metavar="NAME"),

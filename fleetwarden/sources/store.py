@@ -178,5 +178,15 @@ class Table:
         return {name: batch for name, batch in last.items() if batch}
 
 
+def superseded_folders(spark: SparkSession, output: str) -> Iterator[str]:
+    """What `Table.superseded` lists for each of the tables in a job's output folder."""
+    root = Folder(spark, output)
+    for name in sorted(root.find_backwards("*")):
+        if root.has(f"{name}/{_MARKERS}"):
+            is_partitioned = any(root.find_backwards(f"{escape_glob(name)}/{PARTITION}=*"))
+            layout = {"partition_by": PARTITION} if is_partitioned else {}
+            yield from Table(spark, f"{root.path}/{name}", StructType(), **layout).superseded()
+
+
 def _folder(partition: str, batch: str) -> str:
     return f"{PARTITION}={partition}/" * bool(partition) + f"{BATCH}={batch}"

@@ -74,6 +74,18 @@ def test_a_stored_snapshot_feeds_the_monitor(run):
     assert run("monitor-snapshots {io} --snapshots {tmp}/out") == (0, "action ALERT: 1\n")
 
 
+def test_leftovers_are_the_replaced_batches_of_every_table(run):
+    run("monitor {io} --as-of 2026-04-20")
+    assert run("leftovers --output {tmp}/out")[1].count("\n") == 1
+    run("monitor {io} --as-of 2026-04-21")
+    listed = run("leftovers --output {tmp}/out")[1].splitlines()
+    assert [folder.split("/out/")[1].split("-")[0] for folder in listed] == [
+        "state/part=all.0/batch=00000001",
+        "state/part=all.0/batch=00000002",
+        "unaddressed/batch=00000001",
+    ]
+
+
 def test_a_backup_can_be_restored(spark, run, tmp_path):
     assert run("backup {io}") == (0, "status OK: 1\n")
     run("restore --backups {tmp}/out --server web --database shop --output {tmp}/back")
