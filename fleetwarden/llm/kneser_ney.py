@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from fleetwarden.llm.batches import Columns, map_batches, rows_of, small_batches, with_text_last
 from fleetwarden.llm.routing import FAN_OUT, by_shard, pack, routed, unpack
 from fleetwarden.llm.words import GOLDEN, mix, offsets_of, split_words
+from fleetwarden.llm.working_tables import WorkingTable
 from fleetwarden.operators.bloom import bloom_filter, may_hold
 from fleetwarden.sources.scratch import materialize
 
@@ -253,7 +254,7 @@ def _frequent_words(sample: DataFrame, n_most: int) -> np.ndarray:
     return np.append(_START, words[words != _START])
 
 
-def _count_bigrams(docs: DataFrame, space: KeySpace, min_count: int) -> DataFrame:
+def _count_bigrams(docs: DataFrame, space: KeySpace, min_count: int) -> WorkingTable:
     """Per `shard`, its kept `bigrams`, the `summary` of its counts, and its words' `tally`.
 
     One more column of that tally is 1 plus the shard if it has kept a bigram of the word, else 0.
@@ -312,10 +313,10 @@ def _count_bigrams(docs: DataFrame, space: KeySpace, min_count: int) -> DataFram
     schema = (
         "shard int, words binary, tally binary, bigrams binary, counts binary, summary array<long>"
     )
-    return materialize(_map_shards(counted, space, merge, schema), "bigrams")
+    return WorkingTable(_map_shards(counted, space, merge, schema), "bigrams")
 
 
-def _tally_words(counted: DataFrame, space: KeySpace) -> DataFrame:
+def _tally_words(counted: DataFrame, space: KeySpace) -> WorkingTable:
     """Per `shard`, the whole `tally` of its `words`, and again of those `wanted` elsewhere."""
 
     def add(shard: int, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -336,7 +337,7 @@ def _tally_words(counted: DataFrame, space: KeySpace) -> DataFrame:
     schema = (
         "shard int, words binary, tally binary, wanted binary, replies binary, summary array<long>"
     )
-    return materialize(_map_shards(parts, space, add, schema), "word-tallies")
+    return WorkingTable(_map_shards(parts, space, add, schema), "word-tallies")
 
 
 def _cost_shards(
@@ -402,9 +403,11 @@ def fit_bigram_model(
     n_shards = math.ceil(max(n_full, min(32 * n_full, n_partitions)))
     space = KeySpace(_frequent_words(sample, n_common // 16), n_shards, fan_out)
     counted = _count_bigrams(docs, space, min_count)
-    tallies = _tally_words(counted, space)
-    smoothing = Smoothing.of(_total_summary(counted), _total_summary(tallies))
-    shards = _cost_shards(counted, tallies, space, smoothing, n_common)
+    tallies = _tally_words(counted.rows, space)
+    smoothing = Smoothing.of(_total_summary(counted.rows), _total_summary(tallies.rows))
+    shards = _cost_shards(counted.rows, tallies.rows, space, smoothing, n_common)
+    counted.discard()
+    tallies.discard()
     unknown = smoothing.word_costs(np.zeros((1, _TALLY_WIDTH), np.int64))
     tops = shards.select("common_keys", "common_costs").collect()
     common = [(np.zeros(0, np.int64), unknown[:0]), *(_unpack_table(*top, 2) for top in tops)]
