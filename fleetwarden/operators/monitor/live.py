@@ -1,6 +1,5 @@
 """Each domain's changes as its polls stream in, with its last status in Spark's state store."""
 
-import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,6 +18,7 @@ from fleetwarden.operators.monitor.polls import (
     action_for,
     status_of,
 )
+from fleetwarden.operators.ordered import ChunkedOrder
 from fleetwarden.sources.scratch import materialize
 from fleetwarden.tasks import ship_with_tasks
 
@@ -99,19 +99,26 @@ def stored_statuses(state: DataFrame) -> DataFrame:
     )
 
 
-def batch_ends(polls: DataFrame, polls_per_batch: int = POLLS_PER_BATCH) -> list[int]:
-    """The `seq`s after which to cut stored polls, so that a batch has at most that many per domain.
-
-    They are quantiles over the domains that have more in all. Without such a domain there are none.
-    """
+def crowded_domains(polls: DataFrame, polls_per_batch: int) -> DataFrame | None:
+    """The domains with more polls than a batch should hold, if any, and the `last_seq` of each."""
     if polls.count() <= polls_per_batch:
-        return []
-    counted = polls.groupBy(*DOMAIN).count()
-    hot = materialize(counted.where(F.col("count") > polls_per_batch), "hot-domains")
-    # Aiming at half the limit leaves room for the error of the quantiles.
-    n_batches = math.ceil(2 * (hot.select(F.sum("count")).first()[0] or 0) / polls_per_batch)
-    if not n_batches:
-        return []
-    shares = [number / n_batches for number in range(1, n_batches)]
-    crowded = lookup_join(polls, hot, DOMAIN, "left_semi", spread_by=["seq"], salts=MANY_SALTS)
-    return sorted(set(crowded.select(F.percentile_approx("seq", shares, 8 * n_batches)).first()[0]))
+        return None
+    counted = polls.groupBy(*DOMAIN).agg(F.count("*").alias("n"), F.max("seq").alias("last_seq"))
+    crowded = materialize(counted.where(F.col("n") > polls_per_batch).drop("n"), "crowded-domains")
+    return None if crowded.isEmpty() else crowded
+
+
+def split_backlog(polls: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The crowded domains' valid polls up to their `last_seq`, and all others. Streams too."""
+    joined = lookup_join(polls, crowded, DOMAIN, "left", spread_by=["seq"], salts=MANY_SALTS)
+    is_valid = status_of(F.col("raw_value")).isNotNull()
+    is_backlog = (is_valid & (F.col("seq") <= F.col("last_seq"))).eqNullSafe(True)
+    return tuple(joined.where(side).select(*polls.columns) for side in (is_backlog, ~is_backlog))
+
+
+def in_batches(polls: DataFrame, polls_per_batch: int) -> Iterator[DataFrame]:
+    """Cut each domain's polls by `seq`. Cuts come from a sample, so they aim at half the limit."""
+    cut = ChunkedOrder(DOMAIN, ["seq"], chunk="batch").cut(polls.distinct(), polls_per_batch // 2)
+    stored = materialize(cut.repartitionByRange("batch", *DOMAIN), "poll-backlog")
+    for number in range((stored.select(F.max("batch")).first()[0] or 0) + 1):
+        yield stored.where(F.col("batch") == number).drop("batch")

@@ -5,7 +5,8 @@ WITH attempts AS (
     FROM http_captures GROUP BY ALL
 ), judged AS (
     SELECT scan_id, target, 'HEAD' AS method, if(check_no = 3, path_ord, 0) AS path_ord,
-           count(*) FILTER (severity = 'PASS') AS passes, count(*) FILTER (severity = 'FAIL') AS fails,
+           count(*) FILTER (severity = 'PASS') AS passes,
+           count(*) FILTER (severity = 'FAIL') AS fails,
            count(*) FILTER (severity = 'WARN') AS warnings
     FROM audit_findings WHERE check_no IN (1, 3, 4) GROUP BY ALL
 )

@@ -5,7 +5,8 @@ WITH entries AS (
                 WHEN kind = 'file' AND ends_with(name, '.php') AND content IS NULL THEN 'CONTENT'
                 WHEN kind = 'file' AND (size_bytes IS NULL OR mtime IS NULL) THEN 'METADATA'
            END AS reason,
-           regexp_matches(path || '/', '^/var/www/vhosts/[^./][^/]*/wordpress-backups/') AS is_backup
+           regexp_matches(path || '/', '^/var/www/vhosts/[^./][^/]*/wordpress-backups/')
+               AS is_backup
     FROM distinct_entries JOIN fleet_servers USING (server)
 ), places AS (
     SELECT server, 'entry' AS level, path, reason FROM entries WHERE reason IS NOT NULL

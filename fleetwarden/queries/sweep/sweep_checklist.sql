@@ -10,7 +10,8 @@ WITH found AS (
     WHERE kind <> 'file' OR size_bytes IS NULL OR content IS NULL
     UNION
     SELECT s.server, site_dir, 'c2', true
-    FROM site_configs s JOIN php_files f ON f.server = s.server AND starts_with(f.path, site_dir || '/')
+    FROM site_configs s
+    JOIN php_files f ON f.server = s.server AND starts_with(f.path, site_dir || '/')
     WHERE f.content IS NULL AND NOT contains(f.path, '/wp-content/plugins/')
 )
 SELECT server, site_dir, check_name, '' AS slug,

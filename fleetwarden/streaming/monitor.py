@@ -6,7 +6,6 @@ the watchlist can change without touching that state.
 """
 
 from datetime import timedelta
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +17,16 @@ from fleetwarden.operators.monitor.alerts import address_messages
 from fleetwarden.operators.monitor.history import hourly_health
 from fleetwarden.operators.monitor.live import (
     POLLS_PER_BATCH,
-    batch_ends,
+    crowded_domains,
+    in_batches,
     live_transitions,
+    split_backlog,
     stored_statuses,
 )
 from fleetwarden.operators.monitor.polls import validate_polls
 from fleetwarden.plans.monitor import OUTBOX, POLL_COLUMNS, QUARANTINE, STATE
 from fleetwarden.sources.fleet import SCHEMAS, Fleet
-from fleetwarden.sources.scratch import materialize, scratch_folder
+from fleetwarden.sources.scratch import scratch_folder
 from fleetwarden.sources.state import KeyedState
 from fleetwarden.sources.store import no_rows
 from fleetwarden.streaming.runner import ParquetSink, Streams, start_stream
@@ -88,23 +89,20 @@ def catch_up(
 ) -> LiveMonitor:
     """Stream all of a fleet's stored polls through `monitor_polls`, in whatever order they lie.
 
-    They are one batch unless a domain has more than `polls_per_batch` new ones. Then they are
-    sorted and delivered a range of `seq` at a time, so no task ever holds more than that many.
+    Domains with more than `polls_per_batch` new ones go first, a range of `seq` at a time, so that
+    no task gets more than that many of one domain. All other polls are then one batch.
     """
-    spark, name, seq = fleet.spark, "setting_polls", F.col("seq")
-    live = LiveMonitor(spark, output)
-    done = live.statuses().select(F.max(seq)).first()[0]
-    unseen = fleet[name] if done is None else fleet[name].where(seq > done)
-    if ends := batch_ends(unseen, polls_per_batch):
-        in_order = fleet[name].repartitionByRange(len(ends) + 1, seq).sortWithinPartitions(seq)
-        backlog = materialize(in_order, "poll-backlog")
+    spark, name = fleet.spark, "setting_polls"
+    live, stored, stream = LiveMonitor(spark, output), fleet[name], fleet.stream(name)
+    done = live.statuses().select(F.max("seq")).first()[0]
+    unseen = stored if done is None else stored.where(F.col("seq") > done)
+    if crowded := crowded_domains(unseen, polls_per_batch):
+        (backlog, _), (_, stream) = split_backlog(stored, crowded), split_backlog(stream, crowded)
         inbox = Fleet(spark, scratch_folder(spark, "poll-inbox"))
-        for before, until in pairwise([F.lit(False), *(seq <= end for end in ends), F.lit(True)]):
-            delivery = backlog.where(until & ~before)
+        for delivery in in_batches(backlog, polls_per_batch):
             delivery.write.parquet(f"{inbox.data_dir}/{name}.parquet", mode="append")
-            monitor_polls(inbox.stream(name), output, watchlist).awaitTermination()
-    else:
-        monitor_polls(fleet.stream(name), output, watchlist).awaitTermination()
+            monitor_polls(inbox.stream(name), output).awaitTermination()
+    monitor_polls(stream, output, watchlist).awaitTermination()
     return live
 
 

@@ -11,11 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetwarden.operators.monitor.live import batch_ends, follow_domain
+from fleetwarden.operators.monitor.live import follow_domain
 from fleetwarden.queries.statements import statement
 from fleetwarden.sources.fleet import Fleet
+from fleetwarden.streaming import monitor
 from fleetwarden.streaming.monitor import LiveMonitor, catch_up, monitor_polls
-from tests.support import NOW, assert_matches_sql, deliver, rows_of, write_fleet
+from tests.support import NOW, Stopped, assert_matches_sql, deliver, rows_of, write_fleet
 from tests.test_streams import Feed
 
 
@@ -123,21 +124,34 @@ def test_a_limit_on_bytes_makes_a_batch_of_each_delivery(spark, tmp_path, like_a
     feed.assert_equals(LiveMonitor(spark, feed.output).changes.read(), "on_time_transitions")
 
 
-def test_a_hot_domains_backlog_comes_in_bounded_batches(spark, tmp_path, like_a_cluster):
+def test_a_hot_domains_backlog_comes_in_bounded_batches_even_across_a_stop(
+    spark, tmp_path, like_a_cluster, monkeypatch
+):
     rng = np.random.default_rng(1)
     polls = [
-        (seq, "web", "hot" if 2000 <= seq < 4000 else f"d{seq % 50}", ts, value)
-        for seq in rng.permutation(6000).tolist()
+        (seq, "web", "hot" if 200 <= seq < 3200 else f"d{seq % 50}", ts, value)
+        for seq in rng.permutation(3400).tolist()
         for ts in [NOW + timedelta(seconds=seq + int(rng.integers(3)))]
         for value in [str(rng.choice(["true", "false", "?"]))]
     ]
-    fleet = Fleet(spark, write_fleet(tmp_path, setting_polls=polls[:3000]))
-    deliver(tmp_path, "setting_polls", polls[3000:])
-    ends = batch_ends(fleet["setting_polls"], 1500)
-    assert 1 < len(ends) < 4 and np.diff([2000, *ends, 4000]).max() <= 1500
-    assert batch_ends(fleet["setting_polls"], 2000) == []
-
-    live = catch_up(fleet, f"{tmp_path}/out", polls_per_batch=1500)
+    fleet = Fleet(spark, write_fleet(tmp_path, setting_polls=polls[:1700]))
+    deliver(tmp_path, "setting_polls", polls[1700:])
+    sizes = []
+
+    def watched(*arguments):
+        (streams := monitor_polls(*arguments)).awaitTermination()
+        sizes.append(streams.queries[0].lastProgress.numInputRows)
+        if len(sizes) == 1:
+            raise Stopped
+        return streams
+
+    monkeypatch.setattr(monitor, "monitor_polls", watched)
+    with pytest.raises(Stopped):
+        catch_up(fleet, f"{tmp_path}/out", polls_per_batch=1200)
+    live = catch_up(fleet, f"{tmp_path}/out", fleet["watchlist"], polls_per_batch=1200)
+    *of_backlog, of_table = sizes
+    assert len(of_backlog) > 2 and max(of_backlog) <= 1200 and of_table == len(polls)
+    assert live.rejected.read().count() == sum(value == "?" for *_, value in polls)
     assert assert_matches_sql(live.changes.read(), statement("on_time_transitions"), tmp_path)
     deliver(tmp_path, "setting_polls", [(6000, "web", "new", NOW, "false")])
     monitor_polls(fleet.stream("setting_polls"), f"{tmp_path}/out").awaitTermination()
