@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from fleetwarden.llm.language_id import UNDETERMINED
 from fleetwarden.llm.occurrences import RUN_WORDS, Candidates
+from fleetwarden.llm.working_tables import WorkingTable
 from fleetwarden.operators.bloom import may_match
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
-from fleetwarden.sources.folders import escape_glob
-from fleetwarden.sources.scratch import materialize, scratch_folder
+from fleetwarden.sources.scratch import materialize
 
 SCORE_SCALE = 1_000_000
 
@@ -46,7 +46,8 @@ def _frequent_groups(candidates: Candidates, min_count: int) -> DataFrame:
     """The groups that occur often enough, each with its `count` and a number, `item`."""
     counted = candidates.groups().groupBy(*candidates.key).agg(F.sum("count").alias("count"))
     frequent = counted.where(F.col("count") >= min_count)
-    return materialize(frequent.withColumn("item", F.monotonically_increasing_id()), "frequent")
+    numbered = frequent.withColumn("item", F.monotonically_increasing_id())
+    return WorkingTable(numbered, "frequent-groups").rows
 
 
 def _extend_frequent(candidates: Candidates, frequent: DataFrame) -> Candidates:
@@ -78,7 +79,7 @@ def _spelled(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
         F.array_append("head.head_counts", F.col("head.count")).alias("head_counts"),
         F.array_prepend("tail.tail_counts", F.col("tail.count")).alias("tail_counts"),
     )
-    return materialize(spelled, "phrases")
+    return WorkingTable(spelled, "phrases").rows
 
 
 def frequent_phrases(
@@ -101,16 +102,12 @@ def frequent_phrases(
     frequent, uncut = _frequent_groups(candidates, mining.min_count), F.array().cast("array<long>")
     by_length = [frequent.withColumns({"head_counts": uncut, "tail_counts": uncut})]
     while len(by_length) < mining.max_words:
-        shorter, candidates = candidates, _extend_frequent(candidates, frequent)
-        shorter.discard()
+        candidates = _extend_frequent(candidates, frequent)
         frequent = _frequent_groups(candidates, mining.min_count)
         by_length.append(_spelled(frequent, by_length[-1]))
-    candidates.discard()
+    candidates.table.discard()
     phrases = reduce(DataFrame.unionByName, by_length).drop("item")
-    phrases = lookup_join(phrases, totals, ["lang"], spread_by=["phrase"], salts=MANY_SALTS)
-    # By way of a table, the result comes to belong to the caller's session.
-    phrases.write.parquet(folder := scratch_folder(docs.sparkSession, "frequent-phrases"))
-    return docs.sparkSession.read.schema(phrases.schema).parquet(escape_glob(folder))
+    return lookup_join(phrases, totals, ["lang"], spread_by=["phrase"], salts=MANY_SALTS)
 
 
 def _weakest_cut() -> Column:

@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwarden.llm.batches import (
@@ -27,8 +27,7 @@ from fleetwarden.llm.batches import (
     with_text_last,
 )
 from fleetwarden.llm.words import offsets_of, ranges, split_words
-from fleetwarden.sources.folders import escape_glob
-from fleetwarden.sources.scratch import materialize, scratch_folder
+from fleetwarden.llm.working_tables import WorkingTable
 
 RUN_WORDS = 2_000_000
 
@@ -62,7 +61,9 @@ class Run(NamedTuple):
         phrases that are one word longer, and for each of their codes those of its head and tail.
         """
         left = np.flatnonzero((np.diff(self.piece) == 0) & (np.diff(self.position) == 1))
-        code, pairs = pd.factorize(self.code[left].astype(np.int64) << 32 | self.code[left + 1])
+        joined = self.code[left].astype(np.int64) << 32 | self.code[left + 1]
+        # Sorted, the groups take less space in a shuffle.
+        code, pairs = pd.factorize(joined, sort=True)
         return Run(self.piece[left], self.position[left], code), pairs >> 32, pairs & 0xFFFFFFFF
 
 
@@ -88,29 +89,12 @@ def _word_run(parts: list[tuple]) -> Columns:
     return [[run.packed()], *(pa.ListArray.from_arrays([0, len(pairs)], own) for own in groups)]
 
 
-def _tidy_session(caller: SparkSession) -> SparkSession:
-    """A copy of a session in which shuffle files go as soon as their query has ended."""
-    spark = caller.newSession()
-    for key, value in caller.conf.getAll.items():
-        if spark.conf.get(key, None) != value:
-            spark.conf.set(key, value)
-    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
-    return spark
-
-
 class Candidates:
     """Occurrences that are yet to be counted: of words, or of the stored runs' extensions."""
 
-    def __init__(self, spark: SparkSession, runs: DataFrame, are_words: bool):
-        self._folder, self.are_words = scratch_folder(spark, "occurrences"), are_words
-        runs.write.options(**LARGE_ROWS).parquet(self._folder)
-        self.runs = spark.read.schema(runs.schema).parquet(escape_glob(self._folder))
-
-    def discard(self) -> None:
-        """Remove the scratch folder that this object made, which is about the corpus's size."""
-        spark = self.runs.sparkSession
-        own = spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+    def __init__(self, runs: DataFrame, are_words: bool):
+        self.table, self.are_words = WorkingTable(runs, "occurrences", LARGE_ROWS), are_words
+        self.runs = self.table.rows
 
     @classmethod
     def of_words(cls, docs: DataFrame, run_words: int = RUN_WORDS) -> "Candidates":
@@ -129,8 +113,7 @@ class Candidates:
 
         schema = "occurrences binary, lang array<string>, phrase array<string>, count array<long>"
         runs = map_batches(with_text_last(docs, ["lang"]), cut, schema)
-        numbered = runs.withColumn("run", F.monotonically_increasing_id())
-        return cls(_tidy_session(docs.sparkSession), numbered, are_words=True)
+        return cls(runs.withColumn("run", F.monotonically_increasing_id()), are_words=True)
 
     @property
     def key(self) -> list[str]:
@@ -155,7 +138,7 @@ class Candidates:
         return map_batches(self.runs, count, "run long, code int, head long, tail long, count long")
 
     def extend(self, chosen: DataFrame) -> "Candidates":
-        """Store the occurrences of each chosen `run` and `code`, which is now known as `item`."""
+        """Replace these by the occurrences of each chosen `run` and `code`, now known as `item`."""
         are_words = self.are_words
 
         def keep(runs: pa.Table, chosen: pa.Table) -> pa.Table:
@@ -169,7 +152,11 @@ class Candidates:
             items = chosen["item"].to_numpy().astype("<i8").tobytes()
             return pa.table({"run": runs["run"], "occurrences": [kept], "items": [items]})
 
-        listed = materialize(chosen.select("run", "code", "item"), "frequent-codes").groupBy("run")
-        together = self.runs.select("run", "occurrences").groupBy("run").cogroup(listed)
-        kept = together.applyInArrow(keep, "run long, occurrences binary, items binary")
-        return Candidates(kept.sparkSession, kept, are_words=False)
+        codes = WorkingTable(chosen.select("run", "code", "item"), "frequent-codes")
+        runs = self.runs.select("run", "occurrences").groupBy("run")
+        schema = "run long, occurrences binary, items binary"
+        kept = runs.cogroup(codes.rows.groupBy("run")).applyInArrow(keep, schema)
+        longer = Candidates(kept, are_words=False)
+        codes.discard()
+        self.table.discard()
+        return longer
