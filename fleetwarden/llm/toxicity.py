@@ -5,7 +5,7 @@ The field learns from texts whose toxic spans are marked. Where only whole docum
 squares gives a document's score by a logistic link.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,17 +60,18 @@ class ToxicityTagger:
     link: np.ndarray
 
 
-def _spellings(words: Words) -> list[np.ndarray]:
+def _spellings(words: Words) -> Iterator[np.ndarray]:
     """64-bit hashes of each whole token and of its beginnings."""
+    yield words.hashes()
     padded = np.concatenate([words.data, np.zeros(8, np.uint8)])
     heads = np.ndarray(len(words.data), "<u8", padded, strides=(1,))[words.starts]
-    unused_bits = [64 - 8 * np.minimum(words.lengths, n).view(np.uint64) for n in _STEM_BYTES]
-    return [words.hashes(), *(mix(heads << bits) for bits in unused_bits)]
+    for n_bytes in _STEM_BYTES:
+        yield mix(heads << (64 - 8 * np.minimum(words.lengths, n_bytes).view(np.uint64)))
 
 
 def token_features(words: Words) -> list[np.ndarray]:
     """The weight numbers of each token's spellings, its two neighbours and the bias."""
-    spellings, follows = _spellings(words), chain_crf.follows_a_token(words.counts)
+    spellings, follows = [*_spellings(words)], chain_crf.follows_a_token(words.counts)
     before, after = np.roll(spellings[0], 1) * follows, np.roll(spellings[0] * follows, -1)
     kinds = [*spellings, before, after, np.zeros_like(before)]
     return [
