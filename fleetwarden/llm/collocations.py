@@ -57,21 +57,21 @@ def _extend_frequent(candidates: Candidates, frequent: DataFrame) -> Candidates:
     return candidates.extend(likely.join(frequent.select(*key, "item").hint("merge"), key))
 
 
-def _with_part(phrases: DataFrame, shorter: DataFrame, side: str) -> DataFrame:
-    """Replace the item in the column `side` by its row. A common part is spread over salts."""
-    salted = phrases.withColumn("salt", F.pmod(F.hash("item"), F.lit(MANY_SALTS)))
-    parts = shorter.select(F.col("item").alias(side), F.struct("*").alias("part"))
-    needed = salted.select(side, "salt").distinct().join(parts, side)
-    return salted.join(needed, [side, "salt"]).drop(side, "salt").withColumnRenamed("part", side)
+def _with_parts(phrases: DataFrame, **shorter: DataFrame) -> DataFrame:
+    """Replace the item in each named column by its row. A common part is spread over salts."""
+    joined = salted = phrases.withColumn("salt", F.pmod(F.hash("item"), F.lit(MANY_SALTS)))
+    for side, rows in shorter.items():
+        parts = rows.select(F.col("item").alias(side), F.struct("*").alias("part"))
+        needed = salted.select(side, "salt").distinct().join(parts, side)
+        joined = joined.join(needed, [side, "salt"]).drop(side).withColumnRenamed("part", side)
+    return joined
 
 
 def _spelled(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
     heads = shorter.select("item", *_PHRASE, "count", "head_counts")
     last_word = F.substring_index("phrase", " ", -1).alias("last_word")
     tails = shorter.select("item", last_word, "count", "tail_counts")
-    with_tails = _with_part(frequent.select("item", "tail"), tails, "tail")
-    both = _with_part(frequent.drop("tail"), heads, "head").join(with_tails, "item")
-    spelled = both.select(
+    spelled = _with_parts(frequent, head=heads, tail=tails).select(
         "head.lang",
         F.concat_ws(" ", "head.phrase", "tail.last_word").alias("phrase"),
         "count",
@@ -97,8 +97,7 @@ def frequent_phrases(
     """
     lang = F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang")
     candidates = Candidates.of_words(docs.select("text", lang), run_words)
-    totals = candidates.groups().groupBy("lang").agg(F.sum("count").alias("n"))
-    totals = materialize(totals, "word-totals")
+    totals = materialize(candidates.word_totals(), "word-totals")
     frequent, uncut = _frequent_groups(candidates, mining.min_count), F.array().cast("array<long>")
     by_length = [frequent.withColumns({"head_counts": uncut, "tail_counts": uncut})]
     while len(by_length) < mining.max_words:

@@ -36,22 +36,26 @@ _GROUPS_PER_BATCH = 1 << 17
 
 
 class Run(NamedTuple):
-    """The columns of a run."""
+    """The columns of a run. Pieces count from 1, and positions within each from 0."""
 
     piece: np.ndarray
     position: np.ndarray
     code: np.ndarray
 
     def packed(self) -> bytes:
-        """The columns, compressed with like bytes together."""
-        columns = np.stack([np.diff(self.piece, prepend=0), *self[1:]], dtype="<i4")
+        """The columns as steps from row to row, compressed with like bytes together."""
+        steps = np.diff(self.piece, prepend=np.int32(0))
+        skipped = self.position - (steps == 0) * (np.roll(self.position, 1) + 1)
+        columns = np.stack([steps, skipped, self.code], dtype="<i4")
         return zstandard.compress(columns.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
     @classmethod
     def unpack(cls, packed: bytes) -> "Run":
         """The run that `packed` wrote."""
         planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-        steps, position, code = np.stack(planes, axis=1).view("<i4").reshape(3, -1)
+        steps, skipped, code = np.stack(planes, axis=1).view("<i4").reshape(3, -1)
+        place = np.cumsum(skipped + 1, dtype=np.int32) - 1
+        position = place - np.maximum.accumulate((steps > 0) * (place - skipped))
         return cls(np.cumsum(steps, dtype=np.int32), position, code)
 
     def extended(self) -> tuple["Run", np.ndarray, np.ndarray]:
@@ -86,7 +90,9 @@ def _word_run(parts: list[tuple]) -> Columns:
     run = Run(piece, ranges(0, np.bincount(piece)), code)
     spelled = words.dictionary.take(pairs & 0xFFFFFFFF).cast(pa.string())
     groups = langs.dictionary.take(pairs >> 32), spelled, pa.array(np.bincount(code))
-    return [[run.packed()], *(pa.ListArray.from_arrays([0, len(pairs)], own) for own in groups)]
+    totals = list(zip(langs.dictionary.to_pylist(), np.bincount(of_word).tolist()))
+    lists = [pa.ListArray.from_arrays([0, len(pairs)], column) for column in groups]
+    return [[run.packed()], [totals], *lists]
 
 
 class Candidates:
@@ -111,7 +117,10 @@ class Candidates:
             if n_words:
                 yield _word_run(parts)
 
-        schema = "occurrences binary, lang array<string>, phrase array<string>, count array<long>"
+        schema = (
+            "occurrences binary, n_words map<string, long>, "
+            "lang array<string>, phrase array<string>, count array<long>"
+        )
         runs = map_batches(with_text_last(docs, ["lang"]), cut, schema)
         return cls(runs.withColumn("run", F.monotonically_increasing_id()), are_words=True)
 
@@ -120,6 +129,11 @@ class Candidates:
         """What identifies a phrase: a word's text, or the items of a longer one's head and tail."""
         return ["phrase", "lang"] if self.are_words else ["head", "tail"]
 
+    def word_totals(self) -> DataFrame:
+        """The `n` words of each `lang`, of the candidates that `of_words` made."""
+        per_run = self.runs.select(F.explode("n_words").alias("lang", "n"))
+        return per_run.groupBy("lang").agg(F.sum("n").alias("n"))
+
     def groups(self) -> DataFrame:
         """One row per `run` and `code`, with the phrase's key and its `count` in that run."""
         if self.are_words:
