@@ -94,7 +94,8 @@ class Fleet:
         Either limit bounds a batch, which has at least one file. Of a loaded table the stream has
         the writes that are current now, and all later ones.
         """
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default, a file is skipped if it is a week older than the newest one that was read.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if bytes_per_batch:

@@ -136,6 +136,8 @@ def test_a_hot_domains_backlog_comes_in_bounded_batches_even_across_a_stop(
     ]
     fleet = Fleet(spark, write_fleet(tmp_path, setting_polls=polls[:1700]))
     deliver(tmp_path, "setting_polls", polls[1700:])
+    for file in tmp_path.glob("setting_polls.parquet/*"):
+        os.utime(file, (0, 0))
     sizes = []
 
     def watched(*arguments):
