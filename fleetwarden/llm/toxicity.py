@@ -33,8 +33,10 @@ _WEIGHT_BITS = 19
 _BATCH_BYTES = 1 << 19
 # A token's beginnings of these many bytes are features, which lets inflected forms share weights.
 _STEM_BYTES = (4, 5, 6, 7, 8)
-# A cue is this many times commoner in toxic documents, and this unlikely to be so by chance.
-_CUE_LIFT, _CUE_CHANCE = 10, 1e-5
+# A sure cue is ten times commoner in toxic documents, which chance explains once in 100,000.
+_CUE_LIFT, _SURE_STRENGTH = 10, np.float32(np.log(100_000))
+# A possible one is in no clean document and in at least this many toxic ones.
+_POSSIBLE_CUE_DOCS = 3
 _COPY_HASHES = 3
 
 
@@ -120,30 +122,51 @@ def _is_original(words: Words) -> np.ndarray:
     return n_first == _COPY_HASHES
 
 
-def mark_cue_words(texts: pa.Array, labels: np.ndarray) -> pa.Array:
-    """Spans for documents that are labelled only as a whole.
+def _cue_strengths(words: Words, labels: np.ndarray) -> np.ndarray:
+    """For each token, how far beyond chance its most telling spelling favours toxic documents.
 
-    A cue is a word, or the beginning of one, that toxic documents hold far more often than chance
-    allows. The tokens with a cue are marked in toxic documents, and nothing is in clean ones. Near
-    copies count once, or every word of a much-copied toxic text would be a cue.
+    That is a log-likelihood ratio, or 0 if the token is neither a sure cue nor a possible one.
     """
-    words = plain_words(texts)
-    owners = np.arange(len(texts)).repeat(words.counts)
+    owners = np.arange(len(labels)).repeat(words.counts)
     is_toxic, counted = labels[owners] == 1, _is_original(words)[owners]
     share = (1 + (is_toxic & counted).sum()) / (2 + counted.sum())
-    has_cue = np.zeros(len(owners), bool)
+    strengths = np.zeros(len(owners), np.float32)
     for hashes in _spellings(words):
         distinct, numbers = np.unique(hashes, return_inverse=True)
-        pairs = np.sort((numbers * len(texts) + owners)[counted])
-        held, holders = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(texts), 1))
+        pairs = np.sort((numbers * len(labels) + owners)[counted])
+        held, holders = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(labels), 1))
         n_toxic, n_clean = (
             np.bincount(held[labels[holders] == label], minlength=len(distinct)) for label in (1, 0)
         )
         rate = (n_toxic / np.maximum(n_toxic + n_clean, 1)).clip(1e-9, 1 - 1e-9)
         surprise = n_toxic * np.log(rate / share) + n_clean * np.log((1 - rate) / (1 - share))
         is_lifted = n_toxic / share >= _CUE_LIFT * n_clean / (1 - share)
-        has_cue |= (is_lifted & (surprise >= -np.log(_CUE_CHANCE)))[numbers]
-    return _spans(texts, words, has_cue & is_toxic)
+        is_sure = is_lifted & (surprise >= _SURE_STRENGTH)
+        is_possible = (n_toxic >= _POSSIBLE_CUE_DOCS) & (n_clean == 0)
+        telling = (surprise * (is_sure | is_possible)).astype(np.float32)
+        np.maximum(strengths, telling[numbers], out=strengths)
+    return strengths
+
+
+def mark_cue_words(texts: pa.Array, labels: np.ndarray) -> pa.Array:
+    """Spans for documents that are labelled only as a whole.
+
+    A cue is a word, or the beginning of one, that toxic documents hold far more often than chance
+    allows. A toxic document without such a sure cue still has a reason for its label, so its most
+    telling word is taken for one if several toxic documents hold it and no clean one does. That
+    finds rare insults, and those of languages with few examples.
+
+    The tokens with a cue are marked in toxic documents, and nothing is in clean ones. Near copies
+    count once, or every word of a much-copied toxic text would be a cue.
+    """
+    words = plain_words(texts)
+    is_toxic = (labels == 1).repeat(words.counts)
+    strengths, strongest = _cue_strengths(words, labels) * is_toxic, np.zeros(len(texts), "f4")
+    np.maximum.at(strongest, np.arange(len(texts)).repeat(words.counts), strengths)
+    needed = np.minimum(strongest, _SURE_STRENGTH).repeat(words.counts)
+    hashes = words.hashes()
+    cues = np.unique(hashes[(strengths > 0) & (strengths >= needed)])
+    return _spans(texts, words, np.isin(hashes, cues) & is_toxic)
 
 
 def _summary(inside: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -116,6 +116,15 @@ def test_the_words_of_a_much_copied_toxic_text_are_no_cues():
     assert marked == [["snarkwit"]] * 120 + [[]] * 200
 
 
+def test_a_rare_insult_is_a_cue_only_where_nothing_else_explains_the_label():
+    rng = Random(9)
+    endings = ["snarkwit"] * 37 + ["lighthouse snarkwit"] * 3 + ["жмурло"] * 3 + ["zeppelin"]
+    texts = [f"{prose(rng, 40)} {ending}" for ending in endings + [""] * 200]
+    spans = toxicity.mark_cue_words(pa.array(texts), np.repeat([1, 0], [44, 200])).to_pylist()
+    marked = [[text[at["start"] : at["end"]] for at in own] for text, own in zip(texts, spans)]
+    assert marked == [["snarkwit"]] * 40 + [["жмурло"]] * 3 + [[]] * 201
+
+
 def test_odd_rows_get_a_score_and_a_very_long_text_is_read_to_its_end(spark, tagger):
     long = prose(Random(8), 150_000) + " blorpface"
     rows = [*enumerate(ODD_TEXTS), (None, "snarkwit"), (50, long), (60, "a b"), (60, "a b")]
