@@ -93,6 +93,13 @@ def unshred(rows: DataFrame) -> DataFrame:
     return joined.drop("names", "layout", *_SLOTS, "more")
 
 
+def with_payload_bytes(rows: DataFrame) -> DataFrame:
+    """Add the size that each payload would come back with, without putting it together."""
+    parts = F.concat_ws("", "layout", *_SLOTS, "more")
+    size = F.coalesce(F.octet_length("whole"), F.octet_length(parts) - F.array_size("names"))
+    return rows.withColumn("payload_bytes", size)
+
+
 def _position(name: Column) -> Column:
     """The place from 0 of the last member of that name; beyond all values if there is none."""
     return (F.array_size("names") - F.array_position(F.reverse("names"), name)).cast("int")

@@ -63,11 +63,11 @@ def rows_of(rows: DataFrame, databases: DataFrame) -> DataFrame:
 
 
 def export_outcomes(checked: DataFrame, exported: DataFrame) -> DataFrame:
-    """Add to each checked database the size of what is to be published of it, or 0."""
+    """Add to each checked database its exported tables, rows and their `payload_bytes`, or 0."""
     measures = exported.groupBy(*DATABASE).agg(
         F.count_distinct("table_name").alias("n_tables"),
         F.count("*").alias("n_rows"),
-        F.sum(F.octet_length("payload")).alias("payload_bytes"),
+        F.sum("payload_bytes").alias("payload_bytes"),
     )
     measured = checked.join(measures, DATABASE, "left").fillna(0, MEASURES)
     sizes = [F.when(F.col("ok"), F.col(name)).otherwise(0).alias(name) for name in MEASURES]

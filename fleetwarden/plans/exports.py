@@ -13,7 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwarden.operators.backups.columnar import SHREDDED, member_columns, shred, unshred
+from fleetwarden.operators.backups.columnar import (
+    SHREDDED,
+    member_columns,
+    shred,
+    unshred,
+    with_payload_bytes,
+)
 from fleetwarden.operators.backups.databases import DATABASE
 from fleetwarden.operators.backups.exports import (
     ROW,
@@ -73,7 +79,7 @@ class ExportStore:
             self.rows.replace(shred(good).withColumn("run", F.lit(run)), partitions=[name])
             written = self.rows.read([name])
             checked = with_faults(checked, faults(written)) if faults else checked
-            outcomes = export_outcomes(checked, unshred(written))
+            outcomes = export_outcomes(checked, with_payload_bytes(written))
             self.outcomes.write_once(name, outcomes.withColumn("run", F.lit(run)))
         return self.outcomes.read([name]).drop("run")
 
