@@ -18,6 +18,7 @@ from fleetwarden.functions.times import in_utc, stamp
 from fleetwarden.operators.audit.profiles import PROFILES, REPORTING, STANDARD
 from fleetwarden.operators.backups.databases import dump_files
 from fleetwarden.operators.backups.retention import VHOSTS_ROOT, Retention
+from fleetwarden.operators.monitor.delivery import ABANDONED, RECEIPTS, Retries
 from fleetwarden.operators.monitor.polls import setting_transitions
 from fleetwarden.operators.sweep.known_threats import KNOWN_THREATS
 from fleetwarden.operators.sweep.threats import Threats
@@ -27,10 +28,16 @@ from fleetwarden.plans.table_exports import TableExportStore
 from fleetwarden.queries.catalog import all_queries
 from fleetwarden.session import build_session
 from fleetwarden.sources.fleet import Fleet
+from fleetwarden.sources.folders import escape_glob
 from fleetwarden.sources.jdbc import DatabaseSource, LiveServer, fetch_databases, fetch_panel_tables
 from fleetwarden.sources.store import superseded_folders
 from fleetwarden.streaming.audit import track_compliance
-from fleetwarden.streaming.monitor import catch_up, monitor_polls, track_poll_health
+from fleetwarden.streaming.monitor import (
+    catch_up,
+    monitor_polls,
+    queued_messages,
+    track_poll_health,
+)
 from fleetwarden.streaming.sweep import track_verdicts
 
 Job = Callable[[SparkSession, Namespace], bool | None]
@@ -219,6 +226,21 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
     _print_counts(outbox.read(), "action")
 
 
+@_job(
+    "deliveries",
+    OUTPUT,
+    AS_OF,
+    _option("--receipts", "the folder of the mailer's receipts, as Parquet", required=True),
+    _option("--attempts", "give up after this many", type=int, default=Retries.max_attempts),
+)
+def _deliveries(spark: SparkSession, args: Namespace) -> bool:
+    """List the due messages in a monitor's output folder. Trouble: one was given up."""
+    receipts = spark.read.schema(RECEIPTS).parquet(escape_glob(args.receipts))
+    outbox, retries = queued_messages(spark, args.output), Retries(max_attempts=args.attempts)
+    tables = monitor.plan_deliveries(outbox, receipts, args.output, args.as_of, retries)
+    return ABANDONED in _print_counts(tables.states.read(), "state")
+
+
 @_job("snapshot", DATA, OUTPUT, AS_OF)
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Store the day's snapshot of the control-panel tables."""

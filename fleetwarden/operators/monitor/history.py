@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.times import (
@@ -30,18 +30,19 @@ from fleetwarden.operators.monitor.polls import (
 POLL_INTERVAL = timedelta(minutes=15)
 
 
-def disabled_periods(polls: DataFrame) -> DataFrame:
-    """Every stretch of disabled polls. Those that share their next enabled poll form one."""
+def _disabled_polls(polls: DataFrame) -> DataFrame:
+    """Each disabled poll with the `end` of its period, which is the next enabled poll."""
     enabled_at = F.when(F.col("status") == ENABLED, F.struct("ts", "seq"))
-    periods = (
-        TIMELINE.running(TIMELINE.cut(valid_polls(polls)), "end", "min", enabled_at, backwards=True)
-        .where(F.col("status") == DISABLED)
-        .groupBy(*DOMAIN, "end")
-        .agg(
-            F.min(F.struct("ts", "seq")).alias("start"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("n_polls"),
-        )
+    chunked = TIMELINE.cut(valid_polls(polls))
+    ended = TIMELINE.running(chunked, "end", "min", enabled_at, backwards=True)
+    return ended.where(F.col("status") == DISABLED)
+
+
+def _periods(disabled: DataFrame, **measures: Column) -> DataFrame:
+    periods = disabled.groupBy(*DOMAIN, "end").agg(
+        F.min(F.struct("ts", "seq")).alias("start"),
+        F.count("*").alias("n_polls"),
+        *[measure.alias(name) for name, measure in measures.items()],
     )
     return periods.select(
         F.col("start.seq").alias("start_seq"),
@@ -49,8 +50,38 @@ def disabled_periods(polls: DataFrame) -> DataFrame:
         F.col("start.ts").alias("started_at"),
         F.col("end.ts").alias("ended_at"),
         "n_polls",
-        whole_units_between("start.ts", F.coalesce("end.ts", "last_ts"), SECOND).alias("seconds"),
+        *measures,
+    )
+
+
+def disabled_periods(polls: DataFrame) -> DataFrame:
+    """Every stretch of disabled polls. Those that share their next enabled poll form one."""
+    periods = _periods(_disabled_polls(polls), last_ts=F.max("ts"))
+    seconds = whole_units_between("started_at", F.coalesce("ended_at", "last_ts"), SECOND)
+    return periods.withColumn("seconds", seconds).drop("last_ts")
+
+
+def outage_alerts(polls: DataFrame, raised: DataFrame) -> DataFrame:
+    """Every disabled period with its first ALERT among the changes that a live monitor `raised`.
+
+    That monitor ignores late polls, and this shows what it costs. The `outcome` is AT_ONCE if the
+    period's first poll raised the alert, and DELAYED if a later one did. It is NOT_RAISED if all of
+    its polls were late, or if the end of the period before was, so that the two looked like one.
+    """
+    alerts = raised.where(F.col("action") == ALERT).select("seq", "action").distinct()
+    first_alert = F.min(F.when(F.col("action") == ALERT, F.struct("ts", "seq")))
+    periods = _periods(_disabled_polls(polls).join(alerts, "seq", "left"), alert=first_alert)
+    outcome = (
+        F.when(F.col("alert").isNull(), "NOT_RAISED")
+        .when(F.col("alert.seq") == F.col("start_seq"), "AT_ONCE")
+        .otherwise("DELAYED")
     )
+    described = {
+        "outcome": outcome,
+        "alerted_at": F.col("alert.ts"),
+        "delay_seconds": whole_units_between("started_at", "alert.ts", SECOND),
+    }
+    return periods.withColumns(described).drop("alert")
 
 
 def poll_gaps(

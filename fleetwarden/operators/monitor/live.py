@@ -99,21 +99,46 @@ def stored_statuses(state: DataFrame) -> DataFrame:
     )
 
 
-def crowded_domains(polls: DataFrame, polls_per_batch: int) -> DataFrame | None:
-    """The domains with more polls than a batch should hold, if any, and the `last_seq` of each."""
+def crowded_domains(
+    polls: DataFrame, statuses: DataFrame, polls_per_batch: int
+) -> DataFrame | None:
+    """The domains with more new polls than a batch should hold, if there are any.
+
+    Each has the `last_seq` of its polls and the `seen_seq` of its stored status. Domains advance
+    independently, so how far one has come says nothing of another.
+    """
     if polls.count() <= polls_per_batch:
         return None
-    counted = polls.groupBy(*DOMAIN).agg(F.count("*").alias("n"), F.max("seq").alias("last_seq"))
-    crowded = materialize(counted.where(F.col("n") > polls_per_batch).drop("n"), "crowded-domains")
+    n_polls, is_crowded = F.count("*").alias("n"), F.col("n") > polls_per_batch
+    counted = polls.groupBy(*DOMAIN).agg(n_polls, F.max("seq").alias("last_seq"))
+    seen = statuses.select(*DOMAIN, F.col("seq").alias("seen_seq"))
+    large = counted.where(is_crowded).drop("n").join(seen, DOMAIN, "left")
+    crowded = materialize(large, "large-domains")
+    if not crowded.where(F.col("seen_seq").isNotNull()).isEmpty():
+        still = backlog_of(polls, crowded).groupBy(*DOMAIN).agg(n_polls).where(is_crowded)
+        crowded = materialize(crowded.join(still, DOMAIN, "left_semi"), "crowded-domains")
     return None if crowded.isEmpty() else crowded
 
 
-def split_backlog(polls: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The crowded domains' valid polls up to their `last_seq`, and all others. Streams too."""
-    joined = lookup_join(polls, crowded, DOMAIN, "left", spread_by=["seq"], salts=MANY_SALTS)
-    is_valid = status_of(F.col("raw_value")).isNotNull()
-    is_backlog = (is_valid & (F.col("seq") <= F.col("last_seq"))).eqNullSafe(True)
-    return tuple(joined.where(side).select(*polls.columns) for side in (is_backlog, ~is_backlog))
+def _beside_bounds(polls: DataFrame, crowded: DataFrame, how: str) -> DataFrame:
+    return lookup_join(polls, crowded, DOMAIN, how, spread_by=["seq"], salts=MANY_SALTS)
+
+
+def _is_counted() -> Column:
+    return status_of(F.col("raw_value")).isNotNull() & (F.col("seq") <= F.col("last_seq"))
+
+
+def backlog_of(polls: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The crowded domains' valid polls after their `seen_seq` and up to their `last_seq`."""
+    is_new = F.col("seen_seq").isNull() | (F.col("seq") > F.col("seen_seq"))
+    backlog = _beside_bounds(polls, crowded, "inner").where(_is_counted() & is_new)
+    return backlog.select(*polls.columns)
+
+
+def after_backlog(polls: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The polls, or the stream of them, that are left once the backlog is worked off."""
+    others = _beside_bounds(polls, crowded, "left").where(~_is_counted().eqNullSafe(True))
+    return others.select(*polls.columns)
 
 
 def in_batches(polls: DataFrame, polls_per_batch: int) -> Iterator[DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetwarden.functions.times import stamp, utc_date
 from fleetwarden.operators.keyed import lookup_join
 from fleetwarden.operators.monitor import alerts, panel
+from fleetwarden.operators.monitor.delivery import Retries, delivery_states, due_messages
 from fleetwarden.operators.monitor.polls import (
     ALERT,
     DOMAIN,
@@ -34,6 +35,11 @@ DECISIONS = (
     "server string, domain string, raw_value string, prev_status string, status string, "
     "action string, run string, run_at timestamp, ts timestamp, seq bigint"
 )
+DELIVERY_STATES = (
+    "alert_id string, seq bigint, server string, domain string, recipient string, ts timestamp, "
+    "action string, state string, n_attempts bigint, delivered_at timestamp, "
+    "next_attempt_at timestamp, last_error string"
+)
 PANEL_SNAPSHOT = (
     "server string, dom_id bigint, name string, asp_dot_net string, link string, snapshot_date date"
 )
@@ -78,6 +84,28 @@ def queue_messages(transitions: DataFrame, watchlist: DataFrame, output: str) ->
     return outbox
 
 
+class DeliveryTables:
+    """What `plan_deliveries` writes below its output folder."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.states = Table(spark, f"{output}/delivery_states", DELIVERY_STATES)
+        self.due = Table(spark, f"{output}/due_messages", OUTBOX)
+
+
+def plan_deliveries(
+    outbox: DataFrame,
+    receipts: DataFrame,
+    output: str,
+    as_of: datetime,
+    retries: Retries = Retries(),
+) -> DeliveryTables:
+    """Write where each queued message stands, and those that the mailer should send now."""
+    tables = DeliveryTables(outbox.sparkSession, output)
+    tables.states.replace(delivery_states(outbox, receipts, as_of, retries))
+    tables.due.replace(due_messages(outbox, tables.states.read()))
+    return tables
+
+
 def _finish_last_run(tables: MonitorTables, watchlist: DataFrame) -> None:
     """Queue the messages of the last recorded run and store its statuses, unless that is done."""
     run, action = tables.decisions.last_note(), F.col("action")

@@ -98,6 +98,12 @@ def disabled_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.disabled_periods(_polls(spark, data_dir))
 
 
+def outage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the streaming monitor reported each outage at once, with a delay or not at all."""
+    raised = setting_transitions_stream(spark, data_dir)
+    return history.outage_alerts(_polls(spark, data_dir), raised)
+
+
 def poll_gaps(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The stretches of over half an hour in which the monitor was blind to a domain."""
     return history.poll_gaps(_polls(spark, data_dir), as_of)

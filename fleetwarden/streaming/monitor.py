@@ -17,15 +17,17 @@ from fleetwarden.operators.monitor.alerts import address_messages
 from fleetwarden.operators.monitor.history import hourly_health
 from fleetwarden.operators.monitor.live import (
     POLLS_PER_BATCH,
+    after_backlog,
+    backlog_of,
     crowded_domains,
     in_batches,
     live_transitions,
-    split_backlog,
     stored_statuses,
 )
 from fleetwarden.operators.monitor.polls import validate_polls
-from fleetwarden.plans.monitor import OUTBOX, POLL_COLUMNS, QUARANTINE, STATE
+from fleetwarden.plans.monitor import OUTBOX, POLL_COLUMNS, QUARANTINE, STATE, MonitorTables
 from fleetwarden.sources.fleet import SCHEMAS, Fleet
+from fleetwarden.sources.folders import Folder
 from fleetwarden.sources.scratch import scratch_folder
 from fleetwarden.sources.state import KeyedState
 from fleetwarden.sources.store import no_rows
@@ -56,6 +58,12 @@ class LiveMonitor:
         return self.rejected.read().distinct()
 
 
+def queued_messages(spark: SparkSession, output: str) -> DataFrame:
+    """The outbox in a monitor's output folder, whether a stream or batch jobs fill it."""
+    is_live = Folder(spark, output).has("outbox/_spark_metadata")
+    return (LiveMonitor if is_live else MonitorTables)(spark, output).outbox.read()
+
+
 def monitor_polls(
     polls: DataFrame,
     output: str,
@@ -90,14 +98,13 @@ def catch_up(
     """Stream all of a fleet's stored polls through `monitor_polls`, in whatever order they lie.
 
     Domains with more than `polls_per_batch` new ones go first, a range of `seq` at a time, so that
-    no task gets more than that many of one domain. All other polls are then one batch.
+    no task gets more than that many of one domain. All other polls are then one batch. After a
+    stop, each domain goes on from its own stored status.
     """
     spark, name = fleet.spark, "setting_polls"
     live, stored, stream = LiveMonitor(spark, output), fleet[name], fleet.stream(name)
-    done = live.statuses().select(F.max("seq")).first()[0]
-    unseen = stored if done is None else stored.where(F.col("seq") > done)
-    if crowded := crowded_domains(unseen, polls_per_batch):
-        (backlog, _), (_, stream) = split_backlog(stored, crowded), split_backlog(stream, crowded)
+    if crowded := crowded_domains(stored, live.statuses(), polls_per_batch):
+        backlog, stream = backlog_of(stored, crowded), after_backlog(stream, crowded)
         inbox = Fleet(spark, scratch_folder(spark, "poll-inbox"))
         for delivery in in_batches(backlog, polls_per_batch):
             delivery.write.parquet(f"{inbox.data_dir}/{name}.parquet", mode="append")

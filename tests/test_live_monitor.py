@@ -11,12 +11,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetwarden.operators.monitor.live import follow_domain
+from fleetwarden.operators.monitor.live import (
+    after_backlog,
+    backlog_of,
+    crowded_domains,
+    follow_domain,
+)
+from fleetwarden.queries.monitor import outage_alerts
 from fleetwarden.queries.statements import statement
 from fleetwarden.sources.fleet import Fleet
 from fleetwarden.streaming import monitor
 from fleetwarden.streaming.monitor import LiveMonitor, catch_up, monitor_polls
-from tests.support import NOW, Stopped, assert_matches_sql, deliver, rows_of, write_fleet
+from tests.support import NOW, Stopped, assert_matches_sql, deliver, frame, rows_of, write_fleet
 from tests.test_streams import Feed
 
 
@@ -160,6 +166,42 @@ def test_a_hot_domains_backlog_comes_in_bounded_batches_even_across_a_stop(
     assert_matches_sql(live.changes.read(), statement("on_time_transitions"), tmp_path)
 
 
+def test_a_backlog_is_cut_although_another_domain_has_come_further(spark, like_a_cluster):
+    spans = {"behind": range(0, 50), "nearly": range(50, 100), "new": range(100, 150)}
+    rows = [(seq, "web", domain, NOW, "true") for domain, seqs in spans.items() for seq in seqs]
+    polls = frame(spark, "setting_polls", [*rows, (900, "web", "ahead", NOW, "true")])
+    reached = [("web", "behind", 9), ("web", "nearly", 95), ("web", "ahead", 900)]
+    statuses = spark.createDataFrame(reached, "server string, domain string, seq long")
+    crowded = crowded_domains(polls, statuses, polls_per_batch=20)
+    assert rows_of(crowded, "domain", "seen_seq", "last_seq") == [
+        ("behind", 9, 49),
+        ("new", None, 149),
+    ]
+    backlog = [seq for (seq,) in rows_of(backlog_of(polls, crowded), "seq")]
+    assert backlog == [*range(10, 50), *spans["new"]]
+    others = [seq for (seq,) in rows_of(after_backlog(polls, crowded), "seq")]
+    assert others == [*spans["nearly"], 900]
+
+
+def test_each_outage_says_whether_late_polls_delayed_or_hid_its_alert(spark, tmp_path):
+    readings = {
+        "prompt": [(0, "true"), (10, "false"), (20, "false")],
+        "delayed": [(0, "true"), (30, "false"), (10, "false"), (40, "true")],
+        "hidden": [(0, "true"), (20, "true"), (10, "false")],
+    }
+    arrived = [(domain, *reading) for domain, own in readings.items() for reading in own]
+    polls = [
+        (seq, "web", domain, NOW + timedelta(seconds=second), value)
+        for seq, (domain, second, value) in enumerate(arrived)
+    ]
+    found = outage_alerts(spark, write_fleet(tmp_path, setting_polls=polls * 2))
+    assert rows_of(found, "domain", "n_polls", "outcome", "delay_seconds") == [
+        ("delayed", 2, "DELAYED", 20),
+        ("hidden", 1, "NOT_RAISED", None),
+        ("prompt", 2, "AT_ONCE", 0),
+    ]
+
+
 def test_a_running_monitor_queues_messages_as_polls_arrive(spark, tmp_path, like_a_cluster):
     fleet = Fleet(spark, write_fleet(tmp_path, watchlist=[("web", "d", "ops@example.org", None)]))
     output, polls = f"{tmp_path}/out", fleet.stream("setting_polls")
