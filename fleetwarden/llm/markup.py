@@ -43,6 +43,14 @@ _NEUTRAL_WORDS = frozenset(
     posts primary reader right secondary section site slot text thread title top unit user wrap
     wrapper""".split()
 )
+# The formats and placements of adverts, which say no more of a box than the neutral words do.
+_FORMAT_WORDS = frozenset(
+    """billboard desktop holder infeed leaderboard mobile placeholder placement rectangle
+    skyscraper sticky zone""".split()
+)
+# Parts of a layout that consist of links. As the id of a chapter they may be its title instead.
+_LINK_LISTS = frozenset("breadcrumbs menu navigation pagination toolbar".split())
+_CHAPTER_TAGS = frozenset("section h2 h3 h4 h5 h6".split())
 # How a label begins if its element is furniture, is named as part of the layout, or has only a hint
 # of either in a longer name, as `market-share` has.
 FURNITURE, LAYOUT, HINT = MARKS = "!~?"
@@ -82,7 +90,7 @@ class Element:
 
 def _mark_of(name: str, tag: str) -> str:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
-    words = [word for word in words if word not in _NEUTRAL_WORDS]
+    words = [word for word in words if word not in _NEUTRAL_WORDS and word not in _FORMAT_WORDS]
     listed = [word in _FOREIGN_WORDS or word in _LAYOUT_WORDS for word in words]
     if not any(listed) or name.startswith(_DESCRIPTIVE):
         return ""
@@ -105,8 +113,9 @@ def label_of(tag: str, attributes: str) -> str:
             or values.get("aria-hidden") == "true"
             or bool(_HIDING_STYLE.search(values.get("style", "")))
         )
-        marks = mark + FURNITURE * is_hidden + "".join(_mark_of(name, tag) for name in names)
-        mark = min(marks, key=MARKS.index, default="")
+        is_anchor = tag in _CHAPTER_TAGS and names == [values["id"]] and names[0] in _LINK_LISTS
+        named = HINT if is_anchor else "".join(_mark_of(name, tag) for name in names)
+        mark = min(mark + FURNITURE * is_hidden + named, key=MARKS.index, default="")
         tag = values["role"] if values.get("role") in ("main", "article") else tag
     return mark + ".".join([tag, *names[:1]])
 

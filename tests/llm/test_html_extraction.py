@@ -184,8 +184,12 @@ def assert_only_the_article_comes_back(layout, n_pages):
         '<article><h1>{a}</h1><p>{b}<table class="market-share"><tr><td>{c}</table></article>',
         '<article><h1>{a}</h1><p>{b}<p>{c}<div class="acme-comments"><p>{x}</div></article>',
         '<div class="story"><h2>{a}</h2><p>{b}<p>{c}</div><div class="td-sidebar"><p>{x}</div>',
+        '<article><h1>{a}</h1><p>{b}<section id="navigation"><p>{c}</section></article>',
+        '<article><h1>{a}</h1><h2 id="menu">{b}</h2><p>{c}'
+        '<section id="pagination"><a href="/2">{x}</a></section></article>',
+        '<article><h1>{a}</h1><p>{b}<div class="ad-leaderboard"><p>{x}</div><p>{c}</article>',
     ],
-    ids=range(16),
+    ids=range(19),
 )
 def test_a_name_alone_drops_no_prose_of_the_article(layout, n_pages):
     assert_only_the_article_comes_back(layout, n_pages)
