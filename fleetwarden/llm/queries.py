@@ -32,7 +32,13 @@ from fleetwarden.llm.tables import (
 from fleetwarden.llm.token_ids import Encoder
 from fleetwarden.llm.toxicity import fit_tagger, tag_documents
 from fleetwarden.llm.warc import read_archives, write_archives
-from fleetwarden.llm.whitening import fit_whitening, identity_error, index_rows, whiten
+from fleetwarden.llm.whitening import (
+    exact_deviation,
+    fit_whitening,
+    identity_error,
+    index_rows,
+    whiten,
+)
 from fleetwarden.sources.fleet import DEFAULT_AS_OF
 from fleetwarden.sources.scratch import materialize, scratch_folder
 
@@ -169,17 +175,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = index_rows(vectors, "x", keep=["vec_id", "x"])
     model = fit_whitening(blocks, WHITENED_COMPONENTS)
     rows = materialize(whiten(blocks, model), "whitened")
-
-    entries = rows.select(F.posexplode(F.col("x").cast("array<decimal(28, 0)>")))
-    sums = [str(total) for _, total in sorted(entries.groupBy("pos").sum("col").collect())]
-    exact = F.lit(sums).cast("array<decimal(38, 0)>")
-    gaps = F.zip_with("x", exact, lambda x, total: x.cast("decimal(19, 0)") * model.n - total)
-    deviation = F.aggregate(
-        F.transform(gaps, lambda gap: gap.try_cast("long")),
-        F.lit(0).cast("long"),
-        lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)),
-    )
-    measured = rows.select("vec_id", deviation.alias("deviation"), "whitened")
+    measured = rows.select("vec_id", exact_deviation(rows, "x").alias("deviation"), "whitened")
     return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),

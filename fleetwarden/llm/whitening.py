@@ -32,6 +32,8 @@ BLOCK_ENTRIES = 1 << 18
 _BLOCKS_PER_TASK = 32
 # A direction with less than this share of the largest variance is rounding noise.
 _FLAT = 1e-10
+# Integers are summed as three digits of this size, which two trillion rows cannot overflow.
+_DIGIT_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -234,6 +236,31 @@ def whiten(blocks: RowBlocks, model: Whitening) -> DataFrame:
     return unfilled.select(F.inline(F.arrays_zip("kept", "whitened"))).select(*kept, "whitened")
 
 
+def exact_deviation(rows: DataFrame, column: str) -> Column:
+    """For `n` integer vectors with sums S, each one's sum of (n * x - S) squared over dimensions.
+
+    That is n * n times its squared distance from the mean: exact, or null beyond 64 bits. It is
+    computed as n * (x - S // n) - S % n, where no step overflows unless the result would.
+    """
+    entry, mask = F.col("col"), (1 << _DIGIT_BITS) - 1
+    low, middle, high = (F.shiftright(entry, place * _DIGIT_BITS) for place in range(3))
+    digits = map(F.sum, [low.bitwiseAND(mask), middle.bitwiseAND(mask), high])
+    totals = rows.select(F.posexplode(column)).groupBy("pos").agg(F.count("*"), *digits).collect()
+    n, means = 0, []
+    for _, n, *sums in sorted(totals):
+        means.append(divmod(sum(own << place * _DIGIT_BITS for place, own in enumerate(sums)), n))
+    whole, rest = (F.lit([mean[part] for mean in means]).cast("array<long>") for part in (0, 1))
+
+    def gap(x: Column, pos: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.try_subtract(x, whole[pos]), F.lit(n)), rest[pos])
+
+    return F.aggregate(
+        F.transform(column, gap),
+        F.lit(0).cast("long"),
+        lambda total, own: F.try_add(total, F.try_multiply(own, own)),
+    )
+
+
 def identity_error(whitened: DataFrame) -> float:
     """The largest absolute entry of the `whitened` vectors' covariance less the identity, or 0."""
     vectors = whitened.select("whitened")

@@ -7,7 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetwarden.llm.queries import whitened_embeddings
-from fleetwarden.llm.whitening import fit_whitening, identity_error, index_rows, whiten
+from fleetwarden.llm.whitening import (
+    exact_deviation,
+    fit_whitening,
+    identity_error,
+    index_rows,
+    whiten,
+)
 from tests.llm.support import table
 from tests.support import rows_of
 
@@ -63,6 +69,16 @@ def test_the_identity_error_is_measured_on_the_rows(spark):
     assert identity_error(rows) == pytest.approx(3.0)
 
 
+@pytest.mark.parametrize("centre", [0, 2**63 - 2**41, 2**41 - 2**63])
+def test_deviations_are_exact_where_sums_pass_64_bits_and_null_where_they_do(spark, centre):
+    vectors = [[centre + step, step % 7 - 5] for step in (-(2**40), -9, 0, 4, 4, 2**40)]
+    sums = [sum(entries) for entries in zip(*vectors)]
+    exact = [sum((6 * x - total) ** 2 for x, total in zip(own, sums)) for own in vectors]
+    rows = spark.createDataFrame(enumerate(vectors), "id long, x array<long>")
+    found = rows_of(rows.select("id", exact_deviation(rows, "x").alias("deviation")))
+    assert found == list(enumerate([None, *exact[1:-1], None]))
+
+
 @pytest.mark.parametrize("vectors", [[], UNUSABLE[:5] + [[1e30, 0.0]], [[1.0, 2.0]]])
 def test_the_query_has_no_rows_without_variance(spark, tmp_path, vectors):
     table(spark, VECTORS, enumerate(vectors)).write.parquet(f"{tmp_path}/embeddings.parquet")
