@@ -113,9 +113,12 @@ def _blocks_of(matrix: BlockMatrix) -> DataFrame:
 
 
 def is_finite_vector(vector: Column) -> Column:
-    """Whether a vector has entries, all of them finite numbers."""
-    is_finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < math.inf)
-    return F.coalesce((F.size(vector) > 0) & is_finite, F.lit(False))
+    """Whether an array of doubles has entries, all of them finite numbers.
+
+    Unlike `forall`, these tests are compiled. An empty array or a null entry makes one null.
+    """
+    is_bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    return F.coalesce(is_bounded & ~F.array_contains(vector, math.nan), F.lit(False))
 
 
 def index_rows(
@@ -132,9 +135,10 @@ def index_rows(
     quoted = [F.col("`" + name.replace("`", "``") + "`") for name in keep]
     # Parquet stores no struct without fields.
     fields = [value.alias(f"c{number}") for number, value in enumerate(quoted or [F.lit(0)])]
-    usable = rows.where(is_finite_vector(F.col(column))).select(
-        F.struct(*fields).alias("kept"), F.col(column).cast("array<double>").alias("vector")
-    )
+    # No filter is pushed below a generator, so a derived vector is not computed anew for each test.
+    vector = F.explode(F.array(F.col(column).cast("array<double>"))).alias("vector")
+    given = rows.select(F.struct(*fields).alias("kept"), vector)
+    usable = given.where(is_finite_vector(F.col("vector")))
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     width = lengths.select(F.max(F.struct("count", "length"))["length"]).first()[0] or 0
     most_rows = max(1, block_entries // max(width, 1))
