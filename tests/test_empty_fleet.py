@@ -32,6 +32,7 @@ from tests.support import write_fleet
         "read_coverage",
         "audit_refetch_plan",
         "alert_outbox_stream",
+        "outage_alerts",
     ],
 )
 def test_no_input_gives_no_rows(spark, tmp_path, name):
