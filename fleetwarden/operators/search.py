@@ -1,13 +1,17 @@
 """Which of any number of patterns occur in which texts, by a join on q-grams.
 
 Each pattern is anchored at one literal gram of up to 16 characters that few other patterns share.
-Tasks roll a hash over their texts and look it up in a Bloom filter of the anchors. Only the few
-characters around each hit leave the task, to be joined with that anchor's patterns and checked.
-So the patterns stay a table, and a text without a hit costs the same however many there are.
+Tasks roll a hash over their texts and look it up in a Bloom filter of the anchors. With many
+patterns, most short grams of a text are some pattern's. So where a gram is found, the literal
+characters that its patterns have around it must pass the filter too. Only the few characters of
+such a hit leave the task, to be joined with that anchor's patterns and checked. So the patterns
+stay a table, and what is shuffled grows with the matches, not with patterns times texts.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +32,25 @@ _COMMONNESS = {16: 1, 8: 2, 4: 16, 2: 1024, 1: 16_384, 0: 1 << 20}
 _CHOICES_PER_PATTERN = 8
 _BLOCK_CHARS = 1 << 15
 _ROWS_PER_BATCH = 4096
+_BUSY_ANCHORS = 1 << 15
 # Arbitrary odd numbers with well-mixed bits.
 _LOW, _HIGH = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
-# `reach` bounds how far a pattern extends to either side of its gram, which lies `offset` into it.
-_ANCHOR = ["gram", "reach"]
-_ANCHOR_FIELDS = {"gram": pa.string(), "reach": pa.int64()}
-_CHOICE = pa.schema(_ANCHOR_FIELDS | {"offset": pa.int32(), "pattern": pa.string()})
-_HASHES = [pa.field(name, pa.int64()) for name in ("commonness", "gram_hash", "anchor_hash")]
-_HIT = pa.schema(_ANCHOR_FIELDS | {"at": pa.int32(), "snippet": pa.string()})
+# A pattern's shape tells what to compare around its gram, which lies `offset` into it. `before` and
+# `after` bound how far the pattern extends, and `mask` has a bit for each literal among the `_SIDE`
+# characters to either side. Tasks hold about `_MAX_SHAPES` shapes at most, which take 12 MiB.
+# Any further pattern is found by its bare gram, with `reach` as the bound to both sides.
+_SIDE, _MAX_SHAPES = 32, 1 << 19
+_WINDOW = 2 * _SIDE + 16
+_PLACE = {"gram": pa.string(), "offset": pa.int32(), "pattern": pa.string(), "reach": pa.int64()}
+_SHAPE = {"before": pa.int32(), "after": pa.int32(), "mask": pa.int64()}
+_CHOICE = pa.schema(_PLACE | _SHAPE)
+_HASHES = pa.schema(
+    dict.fromkeys(("commonness", "gram_hash", "bare_hash", "shaped_hash"), pa.int64())
+)
+_HIT = pa.schema({"anchor_hash": pa.int64(), "at": pa.int32(), "snippet": pa.string()})
+# For each eight bits of a mask, the number that keeps those bytes of eight characters.
+_KEPT_BYTES = (np.unpackbits(np.arange(256, dtype=np.uint8), bitorder="little") * 255).view("<u8")
 
 
 def _eight_at_a_time(text: str) -> np.ndarray:
@@ -55,32 +69,60 @@ def _gram_hashes(eights: np.ndarray, width: int) -> np.ndarray:
     return grams ^ (grams >> 32)
 
 
-def _anchor_hashes(gram_hashes: np.ndarray, reach: np.ndarray | int) -> np.ndarray:
-    mixed = (gram_hashes + np.uint64(reach)) * _HIGH
+def _context_hashes(
+    eights: np.ndarray, places: np.ndarray, widths: np.ndarray | int, masks: np.ndarray
+) -> np.ndarray:
+    """A hash of the characters that each mask keeps around the gram at its place."""
+    hashes = np.zeros(len(places), np.uint64)
+    for bit in range(0, 2 * _SIDE, 8):
+        starts = places + (bit - _SIDE + widths * (bit >= _SIDE))
+        hashes += eights[starts] & _KEPT_BYTES[(masks >> bit) & 255]
+        hashes ^= hashes >> 29
+        hashes *= _LOW
+    return hashes
+
+
+def _anchor_hashes(
+    hashes: np.ndarray, before: np.ndarray | int, after: np.ndarray | int
+) -> np.ndarray:
+    mixed = (hashes + (np.uint64(before) << np.uint64(32)) + np.uint64(after)) * _HIGH
     return (mixed ^ (mixed >> 32)).view(np.int64)
 
 
-def _choices(pattern: str, wildcard: str | None) -> Iterator[tuple[str, int, int, str]]:
+def _choices(pattern: str, wildcard: str | None) -> Iterator[tuple]:
     """A few grams that could anchor a pattern. One without a literal gets the empty gram."""
-    places, start = [], 0
+    places, start, literals = [], 0, 0
     for run in pattern.split(wildcard) if wildcard else [pattern]:
         if width := next(width for width in _COMMONNESS if width <= len(run)):
             last = start + len(run) - width
             places += [(offset, width) for offset in (*range(start, last, -(-width // 2)), last)]
+            literals |= ((1 << len(run)) - 1) << (start + _SIDE)
         start += len(run) + 1
     for offset, width in places[:: -len(places) // _CHOICES_PER_PATTERN] if places else [(0, 0)]:
-        farthest = max(offset, len(pattern) - offset - width)
-        yield pattern[offset : offset + width], 1 << (farthest | 15).bit_length(), offset, pattern
+        sides = offset, len(pattern) - offset - width
+        reach = 1 << (max(sides) | 15).bit_length()
+        before, after = (n if n <= _SIDE else 1 << n.bit_length() for n in sides)
+        left, right = ((literals >> n) % (1 << _SIDE) for n in (offset, offset + width + _SIDE))
+        # The farthest character is left out, as its bit would be the sign.
+        mask = (left | right << _SIDE) % (1 << 63)
+        yield pattern[offset : offset + width], offset, pattern, reach, before, after, mask
 
 
 def _hashed(choices: Iterable[tuple]) -> pa.RecordBatch:
-    grams, reaches, *_ = columns = list(zip(*choices))
-    widths, eights = np.array([len(gram) for gram in grams]), _eight_at_a_time("".join(grams))
-    starts, hashes = np.cumsum(widths) - widths, np.zeros(len(grams), np.uint64)
+    grams, offsets, patterns, *numbers = columns = list(zip(*choices))
+    reaches, before, after, masks = map(np.array, numbers)
+    around = (
+        pattern[max(at - _SIDE, 0) : at].rjust(_SIDE) + pattern[at : at + 16 + _SIDE]
+        for pattern, at in zip(patterns, offsets)
+    )
+    eights = _eight_at_a_time("".join(piece.ljust(_WINDOW) for piece in around))
+    widths = np.array([len(gram) for gram in grams])
+    starts, hashes = np.arange(len(grams)) * _WINDOW + _SIDE, np.zeros(len(grams), np.uint64)
     for width in set(widths.tolist()) - {0}:
         hashes[widths == width] = _gram_hashes(eights, width)[starts[widths == width]]
-    commonness = [_COMMONNESS[len(gram)] for gram in grams]
-    more = [commonness, hashes.view(np.int64), _anchor_hashes(hashes, np.array(reaches))]
+    bare = _anchor_hashes(hashes, reaches, reaches)
+    shaped = _anchor_hashes(hashes + _context_hashes(eights, starts, widths, masks), before, after)
+    more = [[_COMMONNESS[len(gram)] for gram in grams], hashes.view(np.int64), bare, shaped]
     return pa.record_batch([*map(list, columns), *more], pa.schema([*_CHOICE, *_HASHES]))
 
 
@@ -91,27 +133,81 @@ def _passing(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return likely[may_hold(words, hashes[likely].view(np.int64))]
 
 
-def _hits(texts: list[str], words: np.ndarray, reaches: dict[int, list[int]]) -> Iterator[tuple]:
+class _Sieve(NamedTuple):
+    """What every task knows of the anchors. Each part has a bounded size.
+
+    `words` is the Bloom filter. `shapes` has the columns of `_SHAPE` for the sorted hashes `grams`.
+    `reaches` has all widths in use, each with the reaches of its bare grams, powers of two.
+    """
+
+    words: np.ndarray
+    grams: np.ndarray
+    shapes: list[np.ndarray]
+    reaches: dict[int, list[int]]
+
+
+def _trials(eights: np.ndarray, n_places: int, width: int, sieve: _Sieve) -> Iterator[tuple]:
+    """Arrays of the place, hash, `before` and `after` of each anchor to look for in a block."""
+    hashes = _gram_hashes(eights, width)[_SIDE : _SIDE + n_places]
+    places = _passing(hashes, sieve.words)
+    hashes = hashes[places]
+    for reach in sieve.reaches[width]:
+        sides = np.full(len(places), reach)
+        yield places, _anchor_hashes(hashes, reach, reach), sides, sides
+    first, stop = (sieve.grams.searchsorted(hashes, side) for side in ("left", "right"))
+    ends, n_trials = np.cumsum(stop - first), np.sum(stop - first)
+    # A gram may have many shapes, so its places are paired with them a block at a time.
+    for start in range(0, n_trials, _BLOCK_CHARS):
+        trials = np.arange(start, min(start + _BLOCK_CHARS, n_trials))
+        own = np.searchsorted(ends, trials, "right")
+        shapes = stop[own] - ends[own] + trials
+        before, after, masks = (column[shapes] for column in sieve.shapes)
+        contexts = _context_hashes(eights, places[own] + _SIDE, width, masks)
+        yield places[own], _anchor_hashes(hashes[own] + contexts, before, after), before, after
+
+
+def _hits(texts: list[str], sieve: _Sieve) -> Iterator[tuple]:
     """A text's number and the columns of `_HIT`, wherever a text may hold an anchor."""
-    joined, ends = "".join(texts), np.cumsum([len(text) for text in texts])
-    for first in range(0, len(joined), _BLOCK_CHARS):
-        eights, found = _eight_at_a_time(joined[first : first + _BLOCK_CHARS + 15]), set()
-        for width in reaches.keys() - {0}:
-            hashes = _gram_hashes(eights, width)[:_BLOCK_CHARS]
-            grams = _passing(hashes, words)
-            for reach in reaches[width]:
-                places = first + grams[may_hold(words, _anchor_hashes(hashes[grams], reach))]
-                owners = np.searchsorted(ends, places, "right")
-                for owner, left in zip(owners.tolist(), (ends[owners] - places).tolist()):
+    ends, n_chars = np.cumsum([len(text) for text in texts]), sum(map(len, texts))
+    padded = "".join([" " * _SIDE, *texts, " " * (_SIDE + 15)])
+    for first in range(0, n_chars, _BLOCK_CHARS):
+        eights = _eight_at_a_time(padded[first : first + _BLOCK_CHARS + 2 * _SIDE + 15])
+        n_places, found = min(_BLOCK_CHARS, n_chars - first), set()
+        for width in sieve.reaches.keys() - {0}:
+            for places, hashes, *sides in _trials(eights, n_places, width, sieve):
+                passes = may_hold(sieve.words, hashes)
+                starts = first + places[passes]
+                owners = np.searchsorted(ends, starts, "right")
+                columns = owners, ends[owners] - starts, *(c[passes] for c in (hashes, *sides))
+                for owner, left, anchor, before, after in zip(*[c.tolist() for c in columns]):
                     text = texts[owner]
                     at = len(text) - left
-                    snippet = text[max(at - reach, 0) : at + width + reach]
-                    found.add((owner, text[at : at + width], reach, min(at, reach), snippet))
-        yield from found
+                    snippet = text[max(at - before, 0) : at + width + after]
+                    found.add((owner, anchor, min(at, before), snippet))
+        yield from sorted(found)
     # Wildcards alone fit the longest line if they fit any.
-    for owner, text in enumerate(texts if 0 in reaches else ()):
+    reaches = sieve.reaches.get(0, [])
+    anchors = [_anchor_hashes(np.zeros(1, np.uint64), reach, reach).item() for reach in reaches]
+    for owner, text in enumerate(texts if reaches else ()):
         line = max(text.split("\n"), key=len)
-        yield from ((owner, "", reach, 0, line[:reach]) for reach in reaches[0])
+        yield from ((owner, anchor, 0, line[:reach]) for anchor, reach in zip(anchors, reaches))
+
+
+def _allot_shapes(anchors: DataFrame) -> tuple[Column, dict[int, list[int]]]:
+    """The condition under which an anchor gets its shape, and the others' reaches by width.
+
+    Short grams come first, since they are the ones that texts hold by chance.
+    """
+    width, room = F.length("gram"), _MAX_SHAPES
+    is_shaped, reaches = F.lit(False), {}
+    by_width = anchors.groupBy(width).agg(F.count("*"), F.collect_set("reach"))
+    for own_width, n_anchors, own_reaches in sorted(by_width.collect()):
+        n_shaped = min(n_anchors, room) if own_width else 0
+        is_drawn = F.pmod(F.xxhash64("pattern"), F.lit(n_anchors)) < n_shaped
+        is_shaped |= (width == own_width) & is_drawn
+        reaches[own_width] = own_reaches if n_shaped < n_anchors else []
+        room -= n_shaped
+    return is_shaped, reaches
 
 
 class PatternIndex:
@@ -129,20 +225,27 @@ class PatternIndex:
         listed = patterns.toDF("pattern").dropna().select(F.make_valid_utf8("pattern"))
         schema = from_arrow_schema(pa.schema([*_CHOICE, *_HASHES]))
         choices = materialize(listed.mapInArrow(choose, schema), "anchor-choices")
-        n_sharing = choices.groupBy("gram").count()
-        shared = lookup_join(choices, n_sharing, ["gram"], spread_by=["pattern"])
-        cost = (F.col("count") * F.col("commonness")).alias("cost")
-        best = F.min(F.struct(cost, "gram_hash", "anchor_hash", *_ANCHOR, "offset")).alias("best")
+        n_sharing = materialize(choices.groupBy("gram").count().where("count > 1"), "shared-grams")
+        shared = lookup_join(choices, n_sharing, ["gram"], "left", spread_by=["pattern"])
+        cost = (F.coalesce("count", F.lit(1)) * F.col("commonness")).alias("cost")
+        kept = "gram_hash", "bare_hash", "shaped_hash", "gram", "reach", "offset", *_SHAPE
+        best = F.min(F.struct(cost, *kept)).alias("best")
         anchors = shared.groupBy("pattern").agg(best).select("pattern", "best.*")
         anchors = materialize(anchors, "anchors")
+        is_shaped, reaches = _allot_shapes(anchors)
+        anchor_hash = F.when(is_shaped, F.col("shaped_hash")).otherwise(F.col("bare_hash"))
+        anchors = anchors.withColumn("anchor_hash", anchor_hash)
         hashes = anchors.select(F.explode(F.array("gram_hash", "anchor_hash")).alias("hash"))
-        reaches = anchors.groupBy(F.length("gram")).agg(F.collect_set("reach"))
+        shaped = anchors.where(is_shaped).select("gram_hash", *_SHAPE).distinct().toArrow()
+        grams = shaped["gram_hash"].to_numpy().view(np.uint64)
+        order = grams.argsort()
+        shapes = [shaped[name].to_numpy()[order] for name in _SHAPE]
+        sieve = _Sieve(bloom_filter(hashes, hashes.hash), grams[order], shapes, reaches)
 
         self._wildcard = wildcard
-        self._anchors = anchors.select(*_ANCHOR, "offset", "pattern")
-        # Both are bounded: the filter by its size, and the reaches by being powers of two.
-        self._filter = hashes.sparkSession.sparkContext.broadcast(bloom_filter(hashes, hashes.hash))
-        self._reaches = dict(reaches.collect())
+        self._anchors = anchors.select("anchor_hash", "offset", "pattern")
+        # A plain tuple can be unpickled where this package is not installed.
+        self._sieve = anchors.sparkSession.sparkContext.broadcast(tuple(sieve))
 
     def matches(self, rows: DataFrame, text: str) -> DataFrame:
         """The other columns of the rows, with each `pattern` that their column `text` holds.
@@ -150,11 +253,11 @@ class PatternIndex:
         A pattern that occurs several times may get several rows, and a null text gets none. The
         rows may be a stream.
         """
-        others, words, reaches = rows.drop(text), self._filter, self._reaches
+        others, sieve = rows.drop(text), self._sieve
 
         def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = _hits(batch["text"].to_pylist(), words.value, reaches)
+                found = _hits(batch["text"].to_pylist(), _Sieve(*sieve.value))
                 for hits in batched(found, _ROWS_PER_BATCH):
                     owners, *columns = map(list, zip(*hits))
                     typed = map(pa.array, columns, _HIT.types)
@@ -164,11 +267,25 @@ class PatternIndex:
             F.struct(*others.columns).alias("row"), F.make_valid_utf8(text).alias("text")
         )
         hits = given.mapInArrow(scan, StructType([given.schema["row"], *from_arrow_schema(_HIT)]))
-        if not (rows.isStreaming or fits_broadcast(self._anchors)):
-            # Once the planner knows that hits are few, it takes them to the anchors.
-            hits = materialize(hits, "anchor-hits")
-        candidates = lookup_join(hits, self._anchors, _ANCHOR, spread_by=["row", "snippet"])
-        return candidates.where(self._is_match()).select("row.*", "pattern")
+        return self._with_patterns(hits).where(self._is_match()).select("row.*", "pattern")
+
+    def _with_patterns(self, hits: DataFrame) -> DataFrame:
+        on, anchors = ["anchor_hash"], self._anchors
+        join = partial(lookup_join, on=on, spread_by=["row", "snippet"])
+        if hits.isStreaming or fits_broadcast(anchors):
+            return join(hits, anchors)
+        # Once the planner knows that hits are few, it takes them to the anchors.
+        hits = materialize(hits, "anchor-hits")
+        if fits_broadcast(hits):
+            return join(hits, anchors)
+        # The short patterns that are hit most go to their hits, so that only the other hits move.
+        n_hits = hits.where(F.length("snippet") <= _WINDOW).groupBy(on).count()
+        most = n_hits.where("count > 1").orderBy(F.desc("count"), *on).limit(_BUSY_ANCHORS)
+        busy = materialize(anchors.join(F.broadcast(most), on, "left_semi"), "busy-anchors")
+        if not fits_broadcast(busy):
+            return join(hits, anchors)
+        others = hits.join(F.broadcast(busy), on, "left_anti")
+        return join(hits, busy).unionByName(join(others, anchors))
 
     def _is_match(self) -> Column:
         pattern, start = F.col("pattern"), F.col("at") - F.col("offset")

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from fleetwarden.operators import bloom
+from fleetwarden.operators.keyed import FEW_SALTS
 from fleetwarden.operators.search import PatternIndex
 from fleetwarden.operators.sweep import threats
 from fleetwarden.operators.sweep.threats import Threats, rule_table, signature_pattern
 from fleetwarden.queries.catalog import all_queries
 from fleetwarden.queries.statements import statement
 from fleetwarden.sources.scratch import materialize
-from tests.support import assert_matches_sql, measuring, rows_of
+from tests.support import assert_matches_sql, measuring, rows_of, settings
 from tests.test_queries_match_sql import STATEMENTS
 
 # The Cyrillic letter has the same low byte as the digit 0.
@@ -77,6 +78,43 @@ def test_only_snippets_of_hits_move_however_many_similar_patterns_there_are(spar
     assert many.bytes_shuffled - few.bytes_shuffled < 200_000
 
 
+def test_texts_that_hold_only_the_short_grams_of_patterns_move_nothing(spark, like_a_cluster):
+    words = ["".join(Random(n).choices("abcdefghijklmnopqrstuvwxyz", k=6)) for n in range(100)]
+    index = PatternIndex(rule_table(spark, tuple(f"'.{word}'" for word in words)), ".")
+    near_misses = "; ".join(f"echo '{word}'" for word in words)
+    rows = pa.table({"n": range(500), "text": [f"'x{words[0]}'", *[near_misses] * 499]})
+    texts, expected = materialize(spark.createDataFrame(rows), "t"), [(0, f"'.{words[0]}'")]
+    with measuring(spark) as few:
+        assert rows_of(index.matches(texts.where("n = 0"), "text")) == expected
+    with measuring(spark) as many:
+        assert rows_of(index.matches(texts, "text")) == expected
+    assert many.rows_shuffled - few.rows_shuffled < 500
+
+
+@pytest.mark.parametrize("n_shapes", [0, 150, 1000])
+def test_matches_equal_brute_force_however_few_shapes_the_tasks_hold(spark, monkeypatch, n_shapes):
+    monkeypatch.setattr("fleetwarden.operators.search._MAX_SHAPES", n_shapes)
+    monkeypatch.setattr("fleetwarden.operators.search._BLOCK_CHARS", 101)
+    rng = Random(2)
+    texts = ["".join(rng.choices(ALPHABET, [9, 9, *[1] * 8], k=n)) for n in range(150)]
+    patterns = ["..."]
+    for text in rng.choices(texts, k=400):
+        piece = text[rng.randrange(len(text) + 1) :][: rng.randrange(1, 120)]
+        patterns.append("".join(rng.choice("..b") if rng.random() < 0.1 else c for c in piece))
+    assert search(spark, patterns, texts, ".") == by_brute_force(patterns, texts, ".")
+
+
+def test_the_hits_of_the_commonest_patterns_are_not_shuffled(spark):
+    index = PatternIndex(spark.range(3000).selectExpr("md5(string(id))"))
+    text = "concat_ws(' ', md5(string(id % 3)), if(id < 100, md5(string(id + 3)), null)) t"
+    texts = materialize(spark.range(20_000).selectExpr("id", text), "t")
+    too_small_for_all = {"spark.sql.autoBroadcastJoinThreshold": "30k"}
+    with settings(spark, too_small_for_all), measuring(spark) as work:
+        found = rows_of(index.matches(texts, "t"))
+    assert found == rows_of(texts.selectExpr("id", "explode(split(t, ' '))"))
+    assert work.rows_shuffled < 3000 * FEW_SALTS + 1000
+
+
 def test_a_long_threat_list_stays_a_table(spark):
     kind = "if(id < 3, 'slug', if(id < 20, 'signature', 'c2_domain')) kind"
     loaded = Threats.from_table(spark.range(1000).selectExpr(kind, "string(id) pattern"))
