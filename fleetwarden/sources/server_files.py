@@ -12,6 +12,7 @@ from fleetwarden.functions.paths import folder_name
 from fleetwarden.operators.keyed import MANY_SALTS, lookup_join
 from fleetwarden.operators.ordered import ChunkedOrder
 from fleetwarden.sources.folders import escape_glob
+from fleetwarden.sources.scratch import materialize
 
 LISTING_TITLE = "Database"
 LINES_PER_PART = 100_000
@@ -63,6 +64,8 @@ def read_database_listings(folder: str, servers: DataFrame) -> DataFrame:
     A listing that is missing or starts with anything but the title, such as an error message, has
     failed. Its server gets one row with `listed` false and the `error`. A server with an empty
     listing gets one with `listed` true; `db_name` is null in both.
+
+    Opening the many small files is most of the work, so they are read once, right away.
     """
     place = F.struct("block", "position")
     lines = (
@@ -70,11 +73,13 @@ def read_database_listings(folder: str, servers: DataFrame) -> DataFrame:
         .groupBy("server", "line")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
     )
+    lines = materialize(lines, "listed-lines")
     listings = lines.groupBy("server").agg(
         (F.min_by("line", "first") == LISTING_TITLE).alias("has_title"),
         F.min("first").alias("top"),
         F.max(F.when(F.col("line") != "", F.col("last"))).alias("bottom"),
     )
+    listings = materialize(listings, "listings")
     named = (
         lookup_join(lines, listings, ["server"], spread_by=["line"], salts=MANY_SALTS)
         .where("has_title AND line != '' AND last > top")

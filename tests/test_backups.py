@@ -154,6 +154,43 @@ def test_a_missing_listing_is_not_an_empty_one(servers, tmp_path):
     ]
 
 
+def write_listings(folder, listings):
+    for server, text in listings.items():
+        (folder / f"host={server}").mkdir(parents=True)
+        (folder / f"host={server}/list.txt").write_text(text)
+
+
+def test_each_listing_is_read_once(spark, servers, tmp_path):
+    write_listings(tmp_path / "in", {"web": "Database\n" + "shop\n" * 1000})
+    with measuring(spark) as work:
+        load_catalog(f"{tmp_path}/in", servers, f"{tmp_path}/out")
+    assert 1000 < work.rows_read < 1100
+
+
+def test_odd_listings_and_repeated_or_null_servers(spark, tmp_path, like_a_cluster):
+    listings = {
+        "web": "Database\nshop\nShop\n shop\nshop\n",
+        "blank": "Database\n\n\n",
+        "late": "\nDatabase\nshop\n",
+        "void": "",
+        "stranger": "Database\nshop\n",
+    }
+    write_listings(tmp_path / "in", listings)
+    names = ["web", "web", "blank", "blank", "late", "void", None]
+    servers = frame(spark, "fleet_servers", [(name, *LINUX[1:]) for name in names])
+    catalog = load_catalog(f"{tmp_path}/in", servers, f"{tmp_path}/out").read()
+    assert rows_of(catalog, "server", "db_name", "listed") == [
+        (None, None, False),
+        ("blank", None, True),
+        ("blank", None, True),
+        ("late", None, False),
+        ("void", None, False),
+        ("web", " shop", True),
+        ("web", "Shop", True),
+        ("web", "shop", True),
+    ]
+
+
 @pytest.mark.parametrize("days", [0, 365])
 def test_a_backup_expires_one_whole_day_after_its_retention(spark, days):
     limit = timedelta(days=days + 1)
