Let the small listings of database_catalog share tasks

Symptom: Loading the catalogue spent most of its CPU on starting tasks rather than on reading lines.
Evidence: For 2,910 listings (0.8 MB), Spark ran 2,910 tasks to find the files and 728 to read them, each with a sort of its own; those two stages took 16.3 of 29.7 JVM CPU seconds.
Fix: While listings are read, folders are listed by four tasks per core and a file counts as 128 KiB more than its size instead of 4 MiB. The byte limit per task and a session's own settings stay. A line's place is now a number, so the fuller tasks need no sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1560 -> 1280 s, shuffle 0.18 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 74 -> 91 s, peak JVM execution memory of a task 73 -> 69 MB; at 6 GB of input CPU 6782 -> 4782 s, shuffle 1.08 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.37 GB, longest task 431 -> 424 s, peak JVM execution memory of a task 159 -> 84 MB; with hot keys, at 1 GB of input CPU 1688 -> 916 s, shuffle 0.17 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 86 -> 75 s, peak JVM execution memory of a task 73 -> 70 MB.

@@ -3,9 +3,10 @@
 A server whose name cannot be a folder name is filed under a hash of it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwarden.functions.paths import folder_name
@@ -17,6 +18,11 @@ from fleetwarden.sources.scratch import materialize
 LISTING_TITLE = "Database"
 LINES_PER_PART = 100_000
 
+# Spark counts every file as 4 MiB more than it is, so that a handful of listings fills a task.
+_OPEN_COST_BYTES = 128 << 10
+_LISTING_TASKS_PER_CORE = 4
+_LAST_PLACE = (1 << 63) - 1
+
 
 def write_server_files(
     lines: DataFrame, folder: str, order: Sequence[str], lines_per_part: int = LINES_PER_PART
@@ -58,6 +64,27 @@ def read_server_files(folder: str, servers: DataFrame) -> DataFrame:
     return named.drop("host")
 
 
+@contextmanager
+def _many_files_per_task(spark: SparkSession) -> Iterator[None]:
+    """Let small folders and files share tasks within the block, unless the session says otherwise.
+
+    The limit on the bytes of a task stays, so a long file is still read in several blocks.
+    """
+    n_listers = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    wanted = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": n_listers,
+    }
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, wanted[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def read_database_listings(folder: str, servers: DataFrame) -> DataFrame:
     """The catalogue in a folder of listings, each a title line and then one database per line.
 
@@ -67,13 +94,15 @@ def read_database_listings(folder: str, servers: DataFrame) -> DataFrame:
 
     Opening the many small files is most of the work, so they are read once, right away.
     """
-    place = F.struct("block", "position")
-    lines = (
-        read_server_files(folder, servers)
-        .groupBy("server", "line")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    )
-    lines = materialize(lines, "listed-lines")
+    # Only a file's first block can hold its title. A plain number is aggregated without a sort.
+    place = F.when(F.col("block") == 0, F.col("position")).otherwise(_LAST_PLACE)
+    with _many_files_per_task(servers.sparkSession):
+        lines = (
+            read_server_files(folder, servers)
+            .groupBy("server", "line")
+            .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        )
+        lines = materialize(lines, "listed-lines")
     listings = lines.groupBy("server").agg(
         (F.min_by("line", "first") == LISTING_TITLE).alias("has_title"),
         F.min("first").alias("top"),

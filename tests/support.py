@@ -133,6 +133,7 @@ class Work:
     rows_read: int = 0
     bytes_shuffled: int = 0
     rows_shuffled: int = 0
+    tasks: int = 0
 
 
 @contextmanager
@@ -148,6 +149,7 @@ def measuring(spark: SparkSession) -> Iterator[Work]:
         work.rows_read += stage.inputRecords()
         work.bytes_shuffled += stage.shuffleWriteBytes()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.tasks += stage.numCompleteTasks()
 
 
 class Stopped(Exception):

@@ -25,7 +25,9 @@ from tests.support import (
     file,
     folder,
     frame,
+    measuring,
     rows_of,
+    settings,
     stopping_before_commit_of,
 )
 
@@ -167,6 +169,42 @@ def test_each_listing_is_read_once(spark, servers, tmp_path):
     assert 1000 < work.rows_read < 1100
 
 
+def test_small_listings_share_tasks_and_the_session_stays_as_it_was(spark, tmp_path):
+    names = [f"web{number}" for number in range(200)]
+    write_listings(tmp_path / "in", dict.fromkeys(names, "Database\nshop\n"))
+    servers = frame(spark, "fleet_servers", [(name, *LINUX[1:]) for name in names]).coalesce(1)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}), measuring(spark) as work:
+        before = spark.conf.getAll
+        catalog = load_catalog(f"{tmp_path}/in", servers, f"{tmp_path}/out")
+        assert spark.conf.getAll == before
+    assert rows_of(catalog.read(), "server", "db_name") == sorted((name, "shop") for name in names)
+    assert work.tasks < 50 + 8 * spark.sparkContext.defaultParallelism
+
+
+def test_only_the_first_line_of_a_listing_in_many_blocks_is_its_title(spark, tmp_path):
+    names = "shop\n\n" * 40
+    listings = {
+        "again": f"Database\n{names}Database\n",
+        "blank": "Database" + "\n" * 200,
+        "far": "Database" + "\n" * 200 + "shop",
+        "late": "shop\n" + "Database\n" * 40,
+        "once": f"Database\n{names}",
+    }
+    write_listings(tmp_path / "in", listings)
+    known = [(name, *LINUX[1:]) for name in [*listings, "once", None]]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        catalog = load_catalog(f"{tmp_path}/in", frame(spark, "fleet_servers", known), tmp_path)
+    assert rows_of(catalog.read(), "server", "db_name", "listed") == [
+        (None, None, False),
+        ("again", "Database", True),
+        ("again", "shop", True),
+        ("blank", None, True),
+        ("far", "shop", True),
+        ("late", None, False),
+        ("once", "shop", True),
+    ]
+
+
 def test_odd_listings_and_repeated_or_null_servers(spark, tmp_path, like_a_cluster):
     listings = {
         "web": "Database\nshop\nShop\n shop\nshop\n",
