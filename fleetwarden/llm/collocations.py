@@ -27,6 +27,8 @@ _PHRASE = ["lang", "phrase"]
 # A language's phrases are ranked in this many groups, then the best of those in fewer, and so on.
 _RANKING_GROUPS = (4096, 64, 2, 1)
 _EXACT = "decimal(38, 0)"
+# What `monotonically_increasing_id` sets aside for each partition.
+_IDS_PER_PARTITION = 1 << 33
 
 
 @dataclass(frozen=True)
@@ -42,19 +44,26 @@ class Mining:
     absorbed_percent: int = 50
 
 
-def _frequent_groups(candidates: Candidates, min_count: int) -> DataFrame:
-    """The groups that occur often enough, each with its `count` and a number, `item`."""
+def _frequent_groups(candidates: Candidates, min_count: int) -> tuple[DataFrame, int]:
+    """The groups that occur often enough, each with its `count` and a number, `item`.
+
+    With them comes a bound on those numbers. Hash partitions are even, so few numbers stay unused.
+    """
     counted = candidates.groups().groupBy(*candidates.key).agg(F.sum("count").alias("count"))
     frequent = counted.where(F.col("count") >= min_count)
-    numbered = frequent.withColumn("item", F.monotonically_increasing_id())
-    return WorkingTable(numbered, "frequent-groups").rows
+    row = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    place = {"partition": F.spark_partition_id().cast("long"), "row": row}
+    stored = WorkingTable(frequent.withColumns(place), "frequent-groups").rows
+    n_partitions, n_rows = ((last or 0) + 1 for last in stored.agg(*map(F.max, place)).first())
+    numbered = stored.withColumn("item", F.col("partition") * n_rows + F.col("row"))
+    return numbered.drop(*place), n_partitions * n_rows
 
 
-def _extend_frequent(candidates: Candidates, frequent: DataFrame) -> Candidates:
+def _extend_frequent(candidates: Candidates, frequent: DataFrame, n_items: int) -> Candidates:
     """The semi-join, whose shuffle a Bloom filter spares most of the infrequent groups."""
     key = candidates.key
     likely = candidates.groups().where(may_match(frequent, key))
-    return candidates.extend(likely.join(frequent.select(*key, "item").hint("merge"), key))
+    return candidates.extend(likely.join(frequent.select(*key, "item").hint("merge"), key), n_items)
 
 
 def _with_parts(phrases: DataFrame, **shorter: DataFrame) -> DataFrame:
@@ -98,12 +107,13 @@ def frequent_phrases(
     lang = F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang")
     candidates = Candidates.of_words(docs.select("text", lang), run_words)
     totals = materialize(candidates.word_totals(), "word-totals")
-    frequent, uncut = _frequent_groups(candidates, mining.min_count), F.array().cast("array<long>")
+    frequent, n_items = _frequent_groups(candidates, mining.min_count)
+    uncut = F.array().cast("array<long>")
     by_length = [frequent.withColumns({"head_counts": uncut, "tail_counts": uncut})]
     while len(by_length) < mining.max_words:
-        candidates = _extend_frequent(candidates, frequent)
-        frequent = _frequent_groups(candidates, mining.min_count)
-        by_length.append(_spelled(frequent, by_length[-1]))
+        candidates = _extend_frequent(candidates, frequent, n_items)
+        frequent, n_items = _frequent_groups(candidates, mining.min_count)
+        by_length.append(_spelled(candidates.decoded(frequent), by_length[-1]))
     candidates.table.discard()
     phrases = reduce(DataFrame.unionByName, by_length).drop("item")
     return lookup_join(phrases, totals, ["lang"], spread_by=["phrase"], salts=MANY_SALTS)

@@ -4,8 +4,12 @@ A *run* is the part of the relation that stems from some two million consecutive
 by piece and position, and its columns are packed into one row. No piece spans two runs, so the
 merge join needs no shuffle, and no run depends on a word, a language or a source. Within a run a
 phrase has a `code`, and across runs a frequent one has an `item` number.
+
+The merge join numbers the pairs of items that it finds as the cells of a square table. That code is
+the same in all runs, so it is all that a longer phrase takes through the count and the semi-join.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -33,6 +37,8 @@ RUN_WORDS = 2_000_000
 
 _PIECE_ENDS, _BLANKS = ".,;:!?\n\v\f\r", " \t"
 _GROUPS_PER_BATCH = 1 << 17
+# The pairs of more items than this, some three billion, are numbered with decimals.
+_MOST_ITEMS_FOR_LONGS = math.isqrt(1 << 63)
 
 
 class Run(NamedTuple):
@@ -58,17 +64,17 @@ class Run(NamedTuple):
         position = place - np.maximum.accumulate((steps > 0) * (place - skipped))
         return cls(np.cumsum(steps, dtype=np.int32), position, code)
 
-    def extended(self) -> tuple["Run", np.ndarray, np.ndarray]:
+    def extended(self, items: bytes, n_items: int) -> "Run":
         """The merge join with itself on the same piece and the next position.
 
         As the run is sorted, a row's only possible partner is the next one. The result has the
-        phrases that are one word longer, and for each of their codes those of its head and tail.
+        phrases that are one word longer, coded by the `items` of their head and tail.
         """
         left = np.flatnonzero((np.diff(self.piece) == 0) & (np.diff(self.position) == 1))
-        joined = self.code[left].astype(np.int64) << 32 | self.code[left + 1]
-        # Sorted, the groups take less space in a shuffle.
-        code, pairs = pd.factorize(joined, sort=True)
-        return Run(self.piece[left], self.position[left], code), pairs >> 32, pairs & 0xFFFFFFFF
+        exact = np.int64 if n_items <= _MOST_ITEMS_FOR_LONGS else object
+        item = np.frombuffer(items, "<i8").astype(exact)
+        code = item[self.code[left]] * n_items + item[self.code[left + 1]]
+        return Run(self.piece[left], self.position[left], code)
 
 
 def _words(langs: pa.Array, texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]:
@@ -96,11 +102,14 @@ def _word_run(parts: list[tuple]) -> Columns:
 
 
 class Candidates:
-    """Occurrences that are yet to be counted: of words, or of the stored runs' extensions."""
+    """Occurrences that are yet to be counted: of words, or of the stored runs' extensions.
+
+    In the second case, all items in the runs are below `n_items`.
+    """
 
-    def __init__(self, runs: DataFrame, are_words: bool):
-        self.table, self.are_words = WorkingTable(runs, "occurrences", LARGE_ROWS), are_words
-        self.runs = self.table.rows
+    def __init__(self, runs: DataFrame, n_items: int | None = None):
+        self.table, self.n_items = WorkingTable(runs, "occurrences", LARGE_ROWS), n_items
+        self.runs, self.are_words = self.table.rows, n_items is None
 
     @classmethod
     def of_words(cls, docs: DataFrame, run_words: int = RUN_WORDS) -> "Candidates":
@@ -122,12 +131,18 @@ class Candidates:
             "lang array<string>, phrase array<string>, count array<long>"
         )
         runs = map_batches(with_text_last(docs, ["lang"]), cut, schema)
-        return cls(runs.withColumn("run", F.monotonically_increasing_id()), are_words=True)
+        return cls(runs.withColumn("run", F.monotonically_increasing_id()))
 
     @property
     def key(self) -> list[str]:
-        """What identifies a phrase: a word's text, or the items of a longer one's head and tail."""
-        return ["phrase", "lang"] if self.are_words else ["head", "tail"]
+        """What identifies a phrase: a word's text, or a longer one's code."""
+        return ["phrase", "lang"] if self.are_words else ["code"]
+
+    def decoded(self, groups: DataFrame) -> DataFrame:
+        """Replace the `code` of longer phrases by the items of their `head` and `tail`."""
+        code, n_items = F.col("code"), F.lit(self.n_items)
+        head, tail = F.call_function("div", code, n_items), (code % n_items).cast("long")
+        return groups.withColumns({"head": head, "tail": tail}).drop("code")
 
     def word_totals(self) -> DataFrame:
         """The `n` words of each `lang`, of the candidates that `of_words` made."""
@@ -140,37 +155,38 @@ class Candidates:
             listed = F.posexplode(F.arrays_zip(*self.key, "count")).alias("code", "group")
             return self.runs.select("run", listed).select("run", "code", "group.*")
 
+        n_items = self.n_items
+
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
             for run, packed, items in rows_of(batches):
-                longer, head, tail = Run.unpack(packed).extended()
-                counts, items = np.bincount(longer.code), np.frombuffer(items, "<i8")
-                for first in range(0, len(counts), _GROUPS_PER_BATCH):
-                    code = np.arange(first, min(first + _GROUPS_PER_BATCH, len(counts)))
-                    keys = items[head[code]], items[tail[code]]
-                    yield [np.full(len(code), run), code, *keys, counts[code]]
+                longer = Run.unpack(packed).extended(items, n_items)
+                # Sorted, the groups take less space in a shuffle.
+                codes, counts = np.unique(longer.code, return_counts=True)
+                for first in range(0, len(codes), _GROUPS_PER_BATCH):
+                    batch = slice(first, first + _GROUPS_PER_BATCH)
+                    yield [np.full(len(codes[batch]), run), codes[batch], counts[batch]]
 
-        return map_batches(self.runs, count, "run long, code int, head long, tail long, count long")
+        code_type = "long" if n_items <= _MOST_ITEMS_FOR_LONGS else "decimal(38, 0)"
+        return map_batches(self.runs, count, f"run long, code {code_type}, count long")
 
-    def extend(self, chosen: DataFrame) -> "Candidates":
+    def extend(self, chosen: DataFrame, n_items: int) -> "Candidates":
         """Replace these by the occurrences of each chosen `run` and `code`, now known as `item`."""
-        are_words = self.are_words
+        are_words, n_shorter = self.are_words, self.n_items
 
         def keep(runs: pa.Table, chosen: pa.Table) -> pa.Table:
             run, chosen = Run.unpack(runs["occurrences"][0].as_py()), chosen.sort_by("code")
-            run = run if are_words else run.extended()[0]
-            new_codes = np.full(len(run.code), -1, np.int32)
-            new_codes[chosen["code"].to_numpy()] = np.arange(len(chosen))
-            run = run._replace(code=new_codes[run.code])
+            run = run if are_words else run.extended(runs["items"][0].as_py(), n_shorter)
+            run = run._replace(code=pd.Index(chosen["code"].to_numpy()).get_indexer(run.code))
             kept = Run(*(column[run.code >= 0] for column in run)).packed()
             release_memory()
             items = chosen["item"].to_numpy().astype("<i8").tobytes()
             return pa.table({"run": runs["run"], "occurrences": [kept], "items": [items]})
 
         codes = WorkingTable(chosen.select("run", "code", "item"), "frequent-codes")
-        runs = self.runs.select("run", "occurrences").groupBy("run")
+        runs = (self.runs.select("run", "occurrences") if are_words else self.runs).groupBy("run")
         schema = "run long, occurrences binary, items binary"
         kept = runs.cogroup(codes.rows.groupBy("run")).applyInArrow(keep, schema)
-        longer = Candidates(kept, are_words=False)
+        longer = Candidates(kept, n_items)
         codes.discard()
         self.table.discard()
         return longer

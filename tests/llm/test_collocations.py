@@ -7,12 +7,14 @@ from random import Random
 
 import pytest
 
+from fleetwarden.llm import collocations
 from fleetwarden.llm.collocations import (
     Mining,
     best_collocations,
     frequent_phrases,
     score_collocations,
 )
+from fleetwarden.llm.occurrences import Candidates
 from fleetwarden.llm.queries import top_collocations
 from fleetwarden.llm.statements import TOP_COLLOCATIONS_SQL
 from tests.llm.support import ODD_TEXTS, assert_agrees_with_sql, table
@@ -99,5 +101,34 @@ def test_a_phrase_that_fills_the_corpus_is_shuffled_once_per_run(spark):
     assert work.rows_shuffled < 100
 
 
+def test_a_longer_phrase_is_counted_and_joined_as_one_number(spark, monkeypatch):
+    groups, seen = Candidates.groups, set()
+
+    def watched(candidates):
+        rows = groups(candidates)
+        if not candidates.are_words:
+            seen.add((*candidates.key, rows.schema.simpleString()))
+        return rows
+
+    monkeypatch.setattr(Candidates, "groups", watched)
+    rows = [("en", "a b c. c b a"), (None, "a b c"), ("und", "a b c"), ("en", None), ("", "")] * 2
+    mining = Mining(min_count=2)
+    assert mined(spark, rows, mining, 9, run_words=3) == by_counting(rows, mining, 9) != []
+    assert seen == {("code", "struct<run:bigint,code:bigint,count:bigint>")}
+
+
+@pytest.mark.parametrize("bound", [3_037_000_499, 3_037_000_500, 1 << 62])
+def test_phrases_stay_apart_up_to_and_beyond_codes_of_64_bits(spark, monkeypatch, bound):
+    frequent_groups = collocations._frequent_groups
+
+    def numbered_from_the_top(*arguments):
+        frequent, _ = frequent_groups(*arguments)
+        return frequent.withColumn("item", bound - 1 - frequent["item"]), bound
+
+    monkeypatch.setattr(collocations, "_frequent_groups", numbered_from_the_top)
+    rows, mining = odd_corpus(), Mining(min_count=3)
+    assert mined(spark, rows, mining, 10_000, run_words=300) == by_counting(rows, mining, 10_000)
+
+
 def test_the_query_agrees_with_sql(spark, sample_dir):
     assert_agrees_with_sql(top_collocations(spark, sample_dir), TOP_COLLOCATIONS_SQL, sample_dir)
