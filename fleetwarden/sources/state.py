@@ -28,6 +28,18 @@ def buckets_for(n_rows: float) -> int:
     return 1 << int(min(n_rows / _LEAST_BUCKET_ROWS, math.sqrt(n_rows) / 8)).bit_length()
 
 
+def _rows_by_size(stored: DataFrame, batch: DataFrame, n_batch_rows: int) -> int:
+    """About how many rows are stored, going by the size of their files.
+
+    A computed, cached batch of whole rows tells what a row takes. That errs on the low side, as
+    files are compressed. Without one, all that is known is that there are fewer rows than bytes.
+    """
+    has_whole_rows = batch.is_cached and batch.columns == stored.columns
+    # Only a fresh plan sees the true size of the cache.
+    row_bytes = planned_bytes(batch.select("*")) // n_batch_rows if has_whole_rows else 1
+    return planned_bytes(stored) // max(row_bytes, 1)
+
+
 class KeyedState:
     """One stored row per `key`. Every write can be repeated without changing the result.
 
@@ -82,7 +94,7 @@ class KeyedState:
     def rewrite(self, around: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the buckets of the rows `around` by what `change` makes of their stored rows.
 
-        If there are so many rows in them that more buckets are due, all buckets are split first.
+        If both their size and their number of rows call for more buckets, all are split first.
         """
         n_buckets = self.n_buckets
         bucket = self._bucket(n_buckets)
@@ -95,8 +107,8 @@ class KeyedState:
         def due_with(n_stored: int) -> int:
             return buckets_for((n_stored + sum(counts)) / len(set(groups)))
 
-        # There are fewer rows than bytes, which mostly spares counting them.
-        may_be_due = due_with(planned_bytes(stored)) > n_buckets
+        # Counting is a second scan of the stored buckets, so it waits until a split is likely.
+        may_be_due = due_with(_rows_by_size(stored, around, sum(counts))) > n_buckets
         if may_be_due and (due := due_with(stored.count())) > n_buckets:
             n_buckets, names, stored = due, self.table.partitions(), self.read()
             bucket = self._bucket(due)

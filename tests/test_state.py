@@ -55,6 +55,38 @@ def test_a_batch_rewrites_only_its_buckets_and_a_read_is_a_plain_scan(spark, tmp
     assert work.rows_shuffled == 0
 
 
+def pages(spark, *bounds, version=0):
+    return numbered(spark, *bounds, version=version).selectExpr("*", "sha2(string(id), 512) body")
+
+
+def test_a_batch_that_splits_nothing_reads_the_stored_rows_once(spark, tmp_path):
+    state = KeyedState(spark, tmp_path, f"{SCHEMA}, body string", ["id"])
+    state.upsert_newer(pages(spark, 5000), "version")
+    with measuring(spark) as work:
+        state.upsert_newer(pages(spark, 4500, 5500, version=1), "version")
+    assert work.rows_read < 5000 + 1000 + 100
+    assert rows_of(state.read().groupBy("version").count()) == [(0, 4500), (1, 1000)]
+
+
+def test_buckets_split_as_batches_add_up_but_not_for_a_batch_of_short_rows(spark, tmp_path):
+    state = KeyedState(spark, tmp_path, f"{SCHEMA}, body string", ["id"])
+    state.upsert_newer(pages(spark, 3000), "version")
+    state.upsert_newer(numbered(spark, 100, version=1).selectExpr("*", "'' body"), "version")
+    assert state.n_buckets == 2
+    for first in (3000, 6000, 9000):
+        state.upsert_newer(pages(spark, first, first + 3000), "version")
+    assert (state.n_buckets, state.read().count()) == (8, 12_000)
+
+
+def test_null_keys_and_repeated_or_empty_batches_keep_the_newest_row(spark, tmp_path, rows):
+    state = KeyedState(spark, tmp_path, SCHEMA, ["area", "id"], within="area")
+    batch = [(None, 1, 2), (None, 1, 2), ("", None, 1), ("a", 1, 5)]
+    for values in [[], [(None, None, None)], batch, [("", None, 3), ("a", 1, 4)], [], batch]:
+        state.upsert_newer(rows(*values), "version")
+    expected = [(None, None, None), (None, 1, 2), ("", None, 3), ("a", 1, 5)]
+    assert rows_of(state.read()) == rows_of(rows(*expected))
+
+
 def test_a_stop_while_buckets_are_split_leaves_the_state_as_it_was(spark, tmp_path, rows):
     state = KeyedState(spark, tmp_path / "state", SCHEMA, ["id"])
     state.upsert(numbered(spark, 3))
